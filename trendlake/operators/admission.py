@@ -5,7 +5,7 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.clock import micros_or_never
@@ -54,7 +54,7 @@ def one_at_a_time(candidates: DataFrame, keys: Sequence[str], start: str, end: C
     """
     place = [*keys, "slice"]
     timed = candidates.withColumn("_end", micros_or_never(end))
-    columns = [*timed.columns, "slice"]
+    columns = [*timed.columns, "slice", "last_slice"]
 
     def walk(bundle: pa.Table) -> pa.Table:
         rows = ordered(bundle, [*place, start])
@@ -62,13 +62,21 @@ def one_at_a_time(candidates: DataFrame, keys: Sequence[str], start: str, end: C
         admitted, last_admitted = [], []
         for span in group_ranges(rows, place).values():
             following = starts[span].searchsorted(np.maximum(starts[span], ends[span]), "right").tolist()
-            at = 0
+            at, chain = following[0] if was_handed[span.start] else 0, []
             while at < len(following):
-                admitted.append(span.start + at)
+                chain.append(span.start + at)
                 at = following[at]
-            last_admitted.append(admitted[-1])
-        own = [row for row in admitted if not was_handed[row]]
-        handed_on = pa.array([False] * len(own) + [True] * len(last_admitted))
-        return rows.select(columns).take(own + last_admitted).append_column("handed_on", handed_on)
-
-    return relay(Slices(timed, keys, [start]), timed, walk, timed.schema).drop("_end")
+            admitted += chain
+            last_admitted += chain[-1:]
+        handed_on = pa.array([False] * len(admitted) + [True] * len(last_admitted), pa.bool_())
+        chosen = rows.select(columns).take(pa.array(admitted + last_admitted, pa.int64()))
+        return chosen.append_column("handed_on", handed_on)
+
+    def deliver(handed: DataFrame) -> DataFrame:
+        """Tell every slice at once the latest end so far, because one candidate may block many slices."""
+        in_order = Window.partitionBy(*keys).orderBy("slice")
+        receivers = F.sequence(F.col("slice") + 1, F.coalesce(F.lead("slice").over(in_order), "last_slice"))
+        latest = handed.withColumns({"_end": F.max("_end").over(in_order), "slice": receivers})
+        return latest.withColumn("slice", F.explode("slice"))
+
+    return relay(Slices(timed, keys, [start]), timed, walk, timed.schema, deliver).drop("_end")

@@ -74,7 +74,7 @@ def _hold_positions(bundle: pa.Table, strategy: Strategy) -> pa.Table:
     can_open = np.append(np.flatnonzero(rows["signal"].fill_null(True).to_numpy()), len(rows))
     raises_per_candle = max(strategy.period // strategy.refresh_seconds, 1)
     opened, closed, targets, handed_on = [], [], [], []
-    for (_, slice_number), span in group_ranges(rows, ["quote", "slice"]).items():
+    for (_, this_slice, last_slice), span in group_ranges(rows, ["quote", "slice", "last_slice"]).items():
         at = span.start
         while at < span.stop and (entry := can_open[can_open.searchsorted(at)]) < span.stop:
             target, at = first_targets[entry], entry + 1
@@ -85,11 +85,12 @@ def _hold_positions(bundle: pa.Table, strategy: Strategy) -> pa.Table:
             opened.append(entry)
             closed.append(at if at < span.stop else None)
             targets.append(target)
-            handed_on.append(at == span.stop and slice_number < rows["last_slice"][at - 1].as_py())
+            handed_on.append(at == span.stop and this_slice < last_slice)
             at += 1
     entries, exits = rows.take(pa.array(opened, pa.int64())), rows.take(pa.array(closed, pa.int64()))
     return pa.table(
         {name: entries[name] for name in ("quote", "open_at", "open")}
         | {"target": pa.array(targets, pa.float64()), "close_at": exits["open_at"], "close": exits["open"]}
-        | {"slice": entries["slice"], "handed_on": pa.array(handed_on, pa.bool_())}
+        | {name: entries[name] for name in ("slice", "last_slice")}
+        | {"handed_on": pa.array(handed_on, pa.bool_())}
     )

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import trendlake
@@ -23,14 +24,29 @@ from trendlake.session import materialize
 cloudpickle.register_pickle_by_value(trendlake)
 
 
-def bundled(slices: Slices, tagged: DataFrame, *more_keys: str) -> GroupedData:
-    """Group tagged rows into bundles. Equal keys and slices of two tables meet in the same bundle."""
-    cores = tagged.sparkSession.sparkContext.defaultParallelism
-    bundles = max(4 * cores, math.ceil(slices.row_count / slices.size))
-    bundle = F.pmod(F.xxhash64(*slices.keys, "slice", *more_keys), F.lit(bundles))
+def map_bundles(
+    slices: Slices,
+    tagged: Sequence[DataFrame],
+    compute: Callable[..., pa.Table],
+    schema: StructType | str,
+    more_keys: Sequence[str] = (),
+) -> DataFrame:
+    """Apply ``compute`` to each bundle of one tagged table, or to the matching bundles of two.
+
+    Rows with equal keys, slice and ``more_keys`` share a bundle, and reach ``compute`` in no particular order.
+    """
+    schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+    # Timestamps arrive labelled with the session's time zone but must go back labelled UTC.
+    result = to_arrow_schema(schema)
+    cores = tagged[0].sparkSession.sparkContext.defaultParallelism
+    count = max(4 * cores, math.ceil(slices.row_count / slices.size))
+    bundle = F.pmod(F.xxhash64(*slices.keys, "slice", *more_keys), F.lit(count)).alias("bundle")
     # Fresh aliases keep the two sides of a cogroup apart when both come from one table.
-    columns = [F.col(name).alias(name) for name in tagged.columns]
-    return tagged.select(*columns, bundle.alias("bundle")).groupBy("bundle")
+    first, *second = (rows.select(*(F.col(name).alias(name) for name in rows.columns), bundle) for rows in tagged)
+    if not second:
+        return first.groupBy("bundle").applyInArrow(lambda rows: compute(rows).cast(result), schema)
+    both = first.groupBy("bundle").cogroup(second[0].groupBy("bundle"))
+    return both.applyInArrow(lambda left, right: compute(left, right).cast(result), schema)
 
 
 def ordered(table: pa.Table, columns: Sequence[str]) -> pa.Table:
@@ -60,28 +76,42 @@ def group_ranges(table: pa.Table, columns: Sequence[str]) -> dict[tuple, slice]:
     return dict(zip(keys, map(slice, starts.tolist(), [*starts[1:].tolist(), len(table)])))
 
 
-def relay(slices: Slices, rows: DataFrame, walk: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
-    """Run a walk whose state passes from each slice to the next, on all slices at once.
+def to_next_slice(handed: DataFrame) -> DataFrame:
+    return handed.withColumn("slice", F.col("slice") + 1)
+
+
+def relay(
+    slices: Slices,
+    rows: DataFrame,
+    walk: Callable[[pa.Table], pa.Table],
+    schema: StructType,
+    deliver: Callable[[DataFrame], DataFrame] = to_next_slice,
+) -> DataFrame:
+    """Run a walk whose state passes from each slice to later ones, on all slices at once.
 
-    ``walk`` returns rows of ``schema`` followed by their ``slice`` and ``handed_on``. Rows that are handed on are no
-    results but state, which the walk of the next slice finds among its input, marked the same way. Every slice first
-    assumes that it is handed nothing, and cut groups are walked again until the handovers stop changing. Pass n
-    settles at least the first n slices, so the result is exact; a walk that soon forgets its start needs two or three.
+    ``walk`` returns rows of ``schema`` followed by ``slice``, ``last_slice`` and ``handed_on``. Rows that are handed
+    on are no results but state: ``deliver`` gives them to later slices, whose walks find them among their input.
+    Every slice first assumes that it is handed nothing, and cut groups are walked again until the handovers stop
+    changing. Pass n settles at least the first n slices, so the result is exact; a walk that soon forgets its start
+    needs only a few passes.
     """
-    walk_schema = StructType([*schema.toNullable()]).add("slice", "integer").add("handed_on", "boolean")
+    schema = StructType([*schema, *StructType.fromDDL("slice int, last_slice int, handed_on boolean")])
+    tagged = slices.tag(rows).withColumn("handed_on", F.lit(False))
 
-    def walked(part: DataFrame, handed: DataFrame | None = None) -> DataFrame:
-        given = part if handed is None else part.unionByName(handed, allowMissingColumns=True)
-        return bundled(slices, given).applyInArrow(walk, walk_schema)
+    def given(handed: DataFrame | None) -> DataFrame:
+        return tagged if handed is None else tagged.unionByName(handed, allowMissingColumns=True)
 
-    def handovers(handed: DataFrame | None = None) -> DataFrame:
-        states = walked(tagged.filter("slice < last_slice"), handed).filter("handed_on")
-        return materialize(states.withColumn("slice", F.col("slice") + 1))
+    def handovers(handed: DataFrame | None) -> DataFrame:
+        walked = map_bundles(slices, [given(handed).filter("slice < last_slice")], walk, schema)
+        return materialize(deliver(walked.filter("handed_on")))
 
-    tagged, settled = slices.tag(rows).withColumn("handed_on", F.lit(False)), None
+    settled = None
     if slices.split:
         tagged = materialize(tagged)
-        latest = handovers()
-        while settled is None or not latest.subtract(settled).union(settled.subtract(latest)).isEmpty():
-            settled, latest = latest, handovers(latest)
-    return walked(tagged, settled).filter(~F.col("handed_on")).select(schema.names)
+        settled = handovers(None)
+        for _ in range(slices.most_slices - 2):
+            assumed, settled = settled, handovers(settled)
+            if settled.subtract(assumed).union(assumed.subtract(settled)).isEmpty():
+                break
+    results = map_bundles(slices, [given(settled)], walk, schema).filter(~F.col("handed_on"))
+    return results.drop("slice", "last_slice", "handed_on")

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators.bundles import bundled, group_starts, numbers, ordered
+from trendlake.operators.bundles import group_starts, map_bundles, numbers, ordered
 from trendlake.operators.slices import Slices
 from trendlake.settings import Strategy
 from trendlake.sources.schemas import CANDLE_KEY, SERIES_KEY
@@ -37,7 +37,7 @@ def exponential_means(candles: DataFrame, strategy: Strategy) -> DataFrame:
 
     def smoothed(tagged: DataFrame) -> DataFrame:
         schema = f"{_SLICE_SCHEMA}, timestamp timestamp, first_price double, steps bigint, {means_schema}"
-        return bundled(slices, tagged).applyInArrow(smooth, schema)
+        return map_bundles(slices, [tagged], smooth, schema)
 
     tagged = slices.tag(priced)
     if not slices.split:

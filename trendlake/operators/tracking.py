@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.prices import bid_moved, entry_spread, exit_spread, market_name, positive
 from trendlake.operators.book import is_snapshot
-from trendlake.operators.bundles import bundled, group_ranges, group_starts, numbers, ordered
+from trendlake.operators.bundles import group_ranges, group_starts, map_bundles, numbers, ordered
 from trendlake.operators.slices import Slices, count_leading, nearest
 from trendlake.operators.stops import LIVE, OPEN, PENDING, REJECTED, Position, Tape
 from trendlake.session import materialize
@@ -167,12 +167,8 @@ class _Follower:
         shares = live.groupBy(*place).agg(load.alias("shares"))
         shared = live.join(shares, place).withColumn("share", F.pmod(F.xxhash64(*columns), "shares"))
         copied = events.join(shares, place).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        return (
-            bundled(self.slices, shared.drop("shares"), "share")
-            .cogroup(bundled(self.slices, copied.drop("shares", "last_slice"), "share"))
-            .applyInArrow(advance_bundle, live.schema.toNullable())
-            .withColumns(self.reset)
-        )
+        sides = [shared.drop("shares"), copied.drop("shares", "last_slice")]
+        return map_bundles(self.slices, sides, advance_bundle, live.schema, ["share"]).withColumns(self.reset)
 
     def _outlines(self, busy: DataFrame) -> DataFrame:
         """For each cut market, an array with an outline of every slice."""
