@@ -1,12 +1,10 @@
-"""Strict JSON and number parsing that gives null for bad text instead of failing or guessing."""
+"""Strict JSON parsing that gives null for bad text instead of failing or guessing."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import LAST_MILLISECOND
-
 NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
@@ -28,18 +26,6 @@ def strict_json(text: Column, schema: str) -> Column:
     return let(parsed, lambda fields: F.when(fields["whole"] & fields["corrupt"].isNull(), fields["value"]))
 
 
-def finite_number(text: Column) -> Column:
-    """Decimal text as a double; null for anything else, and for a value too large for a double."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(rf"\A{NUMBER}\z") & (F.abs(value) < float("inf")), value)
-
-
-def epoch_millis(text: Column) -> Column:
-    """Digits as epoch milliseconds up to the year 9999; null for anything else."""
-    value = text.try_cast("long")
-    return F.when(text.rlike(r"\A\d+\z") & (value <= LAST_MILLISECOND), value)
-
-
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are computed once per row.
 

@@ -35,7 +35,7 @@ def shapes(candles: DataFrame) -> DataFrame:
 
     tests = fault_tests()
     impossible = F.coalesce(*(F.when(tests[name], name) for name in IMPOSSIBLE))
-    measured = Slices(candles, SERIES_KEY, ["timestamp"], reach=_CONTEXT_ROWS).rolling(candles, compute)
+    measured = Slices(candles, SERIES_KEY, ["timestamp"], behind=_CONTEXT_ROWS).rolling(candles, compute)
     return measured.select(*CANDLE_KEY, "measures", impossible.alias("impossible"))
 
 

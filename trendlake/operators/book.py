@@ -14,9 +14,9 @@ from trendlake.functions.clock import HOUR, QUARTER_HOUR, floor_time
 from trendlake.functions.prices import EPSILON
 from trendlake.operators.frames import DELTA, SNAPSHOT
 from trendlake.operators.slices import Slices, nearest, total
-from trendlake.sources.schemas import MESSAGE_KEY, MESSAGE_ORDER
+from trendlake.session import materialize, measured
+from trendlake.sources.schemas import LEVEL, MESSAGE_KEY, MESSAGE_ORDER
 
-LEVEL = ("side", "price", "size")
 LEVEL_LIFETIMES = (
     "market string, seq bigint, msg_idx int, price decimal(28,8), side string, size double, "
     "end_seq bigint, end_msg_idx int, ended_by string"
@@ -48,23 +48,19 @@ def last_writes(events: DataFrame, *keys: str) -> DataFrame:
     return events.filter(touches_level()).groupBy(*keys, "price").agg(write).select(*keys, "price", "write.*")
 
 
-def _snapshot_bounds(events: DataFrame) -> DataFrame:
-    return (
-        events.filter(is_snapshot())
-        .groupBy("market")
-        .agg(F.min(position()).alias("first_snapshot"), F.max(position()).alias("last_snapshot"))
-    )
+def _first_snapshots(events: DataFrame) -> DataFrame:
+    return measured(events.filter(is_snapshot()).groupBy("market").agg(F.min(position()).alias("snapshot")))
 
 
-def _from_snapshot(events: DataFrame, bound: str) -> DataFrame:
-    """The rows from each market's 'first_snapshot' or 'last_snapshot' on."""
-    return events.join(_snapshot_bounds(events), "market").filter(position() >= F.col(bound)).select(events.columns)
+def _from_snapshot(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    return rows.join(snapshots, "market").filter(position() >= F.col("snapshot")).drop("snapshot")
 
 
 def final_levels(events: DataFrame) -> DataFrame:
-    """The levels that stand after the last message. Only the last snapshot and what follows it are aggregated."""
-    writes = last_writes(_from_snapshot(events, "last_snapshot"), "market")
-    return writes.filter(~deletes_level()).select("market", "price", "side", "size")
+    """The levels that stand after the last message: each price's last write, unless a snapshot came after it."""
+    last_snapshots = events.filter(is_snapshot()).groupBy("market").agg(F.max(position()).alias("snapshot"))
+    standing = _from_snapshot(last_writes(events, "market").filter(~deletes_level()), last_snapshots)
+    return standing.select("market", "price", "side", "size")
 
 
 def final_tops(events: DataFrame) -> DataFrame:
@@ -98,58 +94,46 @@ def closing_messages(events: DataFrame) -> DataFrame:
     return last.join(final_levels(events), "market", "left").select("market", "last.*", kind.alias("kind"), *LEVEL)
 
 
+def _with_roles(events: DataFrame) -> DataFrame:
+    """The rows that touch a level and, ahead of each snapshot's, rows that clear the book. Repeats stay."""
+    roles = F.array(F.when(is_snapshot(), _RESET), F.when(touches_level(), _WRITE))
+    level = [F.when(F.col("role") == _WRITE, F.col(name)).alias(name) for name in LEVEL]
+    return events.withColumn("role", F.explode(roles)).dropna(subset="role").select(*MESSAGE_KEY, "role", "kind", *level)
+
+
+def _role_slices(events: DataFrame) -> Slices:
+    return Slices(events.withColumn("role", F.lit(_RESET)), ["market"], [*MESSAGE_ORDER, "role"])
+
+
 def _with_ends(rows: DataFrame, slices: Slices, *labels: str) -> DataFrame:
-    """Add ``end`` to rows that touch a level: the next message that clears the book or touches the same price.
+    """Add ``end``, the next message that clears the book or touches the same price, to rows that have roles.
 
-    ``end`` holds that message's position, ``ended_by`` and its ``labels``. Snapshots are found by the rows that
-    ``_with_resets`` adds. Those sort ahead of the snapshot's own levels, which therefore see only later ones.
+    ``end`` holds that message's position, ``ended_by`` and its ``labels``.
     """
     ended_by = F.when(is_snapshot(), "snapshot").when(deletes_level(), "delete").otherwise("update")
     message = F.struct(*MESSAGE_ORDER, ended_by.alias("ended_by"), *labels)
+    rows = slices.tag(slices.thinned(rows))
     rows = slices.running(rows, backwards=True, next_reset=nearest(F.when(F.col("role") == _RESET, message)))
     rows = slices.running(rows, backwards=True, within=["price"], next_write=nearest(message))
-    return rows.withColumn("end", F.least("next_reset", "next_write")).drop("next_reset", "next_write")
-
-
-def _with_resets(events: DataFrame) -> tuple[DataFrame, Slices]:
-    """The distinct rows that touch a level and one more per snapshot, each with its ``role``, and their slices."""
-    slices = Slices(events.withColumn("role", F.lit(_RESET)), ["market"], [*MESSAGE_ORDER, "role"])
-    roles = F.array(F.when(is_snapshot(), _RESET), F.when(touches_level(), _WRITE))
-    level = [F.when(F.col("role") == _WRITE, F.col(name)).alias(name) for name in LEVEL]
-    rows = (
-        _from_snapshot(events, "first_snapshot")
-        .withColumn("role", F.explode(roles))
-        .filter(F.isnotnull("role"))
-        .select(*MESSAGE_KEY, "role", "kind", *level)
-    )
-    return rows, slices
+    return rows.withColumn("end", F.least("next_reset", "next_write"))
 
 
 def _sets_level() -> Column:
-    return (F.col("role") == _WRITE) & ~deletes_level()
+    """Whether a row with an ``end`` sets a level. Of a repeated row, only the last copy outlasts its own message."""
+    is_repeated = (F.col("end.seq") == F.col("seq")) & (F.col("end.msg_idx") == F.col("msg_idx"))
+    return (F.col("role") == _WRITE) & ~deletes_level() & (F.isnull("end") | ~is_repeated)
 
 
 def level_lifetimes(events: DataFrame) -> DataFrame:
     """Every level that was set, with the message that ended it; null for levels that stand at the end."""
-    rows, slices = _with_resets(events)
-    return (
-        _with_ends(slices.distinct(rows), slices)
-        .filter(_sets_level())
-        .select(
-            *MESSAGE_KEY,
-            "price",
-            "side",
-            "size",
-            F.col("end.seq").alias("end_seq"),
-            F.col("end.msg_idx").alias("end_msg_idx"),
-            "end.ended_by",
-        )
-    )
+    rows = _with_roles(_from_snapshot(events, _first_snapshots(events)))
+    ends = ("end.seq AS end_seq", "end.msg_idx AS end_msg_idx", "end.ended_by")
+    levels = _with_ends(rows, _role_slices(events)).filter(_sets_level())
+    return levels.selectExpr(*MESSAGE_KEY, "price", "side", "size", *ends)
 
 
 def snapshot_drift(events: DataFrame) -> DataFrame:
     """Compare each snapshot after a market's first with the book that the deltas had built just before it."""
-    rows, slices = _with_resets(events)
 
     def seen(at: Column, source: str) -> Column:
         return F.struct(at["seq"].alias("seq"), at["msg_idx"].alias("msg_idx"), F.lit(source).alias("source"))
@@ -159,8 +143,9 @@ def snapshot_drift(events: DataFrame) -> DataFrame:
         F.when(_sets_level() & (F.col("end.ended_by") == "snapshot"), seen(F.col("end"), "rebuilt")),
     )
     level = F.when(F.isnotnull("price"), F.struct("side", "size"))
+    first_snapshots = _first_snapshots(events)
     compared = (
-        _with_ends(slices.distinct(rows), slices)
+        _with_ends(_with_roles(_from_snapshot(events, first_snapshots)), _role_slices(events))
         .select("market", *LEVEL, F.inline(sightings))
         .filter(F.isnotnull("source"))
         .groupBy(*MESSAGE_KEY, "price")
@@ -173,8 +158,7 @@ def snapshot_drift(events: DataFrame) -> DataFrame:
         F.count_if(sent.isNotNull() & rebuilt.isNull()).alias("missing"),
         F.count_if(sent.isNull() & rebuilt.isNotNull()).alias("stale"),
     )
-    later = drift.join(_snapshot_bounds(events), "market").filter(position() > F.col("first_snapshot"))
-    return later.select(drift.columns)
+    return drift.join(first_snapshots, "market").filter(position() > F.col("snapshot")).drop("snapshot")
 
 
 def depth_near_top(events: DataFrame, distance: float, every_seconds: int = QUARTER_HOUR) -> DataFrame:
@@ -183,19 +167,18 @@ def depth_near_top(events: DataFrame, distance: float, every_seconds: int = QUAR
     Those last messages are the readings. Counting the readings that are still to come at each row tells which of
     them a level stands through, so no book is replayed.
     """
-    rows, slices = _with_resets(events)
-    readings = (
-        _from_snapshot(events, "first_snapshot")
-        .groupBy("market", floor_time("ts", every_seconds).alias("bucket"))
+    slices, started = _role_slices(events), _from_snapshot(events, _first_snapshots(events))
+    readings = materialize(
+        started.groupBy("market", floor_time("ts", every_seconds).alias("bucket"))
         .agg(F.max(position()).alias("last"))
         .select("market", "bucket", "last.*", F.lit(_READING).alias("role"))
     )
     is_reading = F.col("role") == _READING
-    rows = slices.distinct(rows.unionByName(readings, allowMissingColumns=True))
+    rows = slices.tag(_with_roles(started).unionByName(readings, allowMissingColumns=True))
     rows = slices.running(rows, backwards=True, inclusive=True, to_come=total(is_reading.cast("int")))
     after_end = F.when(is_reading, F.col("to_come") - 1).otherwise(F.coalesce("end.to_come", F.lit(0)))
     read = (
-        _with_ends(rows, slices, "to_come")
+        _with_ends(materialize(rows) if slices.split else rows, slices, "to_come")
         .filter((is_reading | _sets_level()) & (F.col("to_come") > after_end))
         .select("market", "bucket", *LEVEL, F.explode(F.sequence(after_end + 1, "to_come")).alias("reading"))
     )

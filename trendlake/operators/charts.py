@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import floor_div, from_micros
-from trendlake.functions.payloads import epoch_millis, finite_number, strict_json, with_parsed
+from trendlake.functions.clock import LAST_MILLISECOND, floor_div, from_micros
+from trendlake.functions.payloads import NUMBER, strict_json, with_parsed
 from trendlake.sources.schemas import CANDLE_COLUMNS, CANDLE_KEY, SERIES_KEY
 
 # The numeric fields of a chart element, and the column that each becomes.
@@ -25,6 +25,8 @@ VERSION_ORDER = ("run_at", "fetch_id", "element_idx")
 REVISION_TOLERANCE = 1e-6
 RUNS_PER_GROUP = 36
 
+_ELEMENT_TEXTS = rf"\A\d++ (?:{NUMBER} ){{{len(NUMERIC_FIELDS)}}}\z"
+
 
 def parse_responses(raw_charts: DataFrame) -> DataFrame:
     """Add each response's typed ``elements``, or its ``error``: 'http' for a failed call, else 'payload'.
@@ -34,7 +36,7 @@ def parse_responses(raw_charts: DataFrame) -> DataFrame:
     fields = ", ".join(f"{field}: string" for field in ("date", *NUMERIC_FIELDS))
     answered = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
     typed = F.transform(strict_json(F.col("payload"), f"array<struct<{fields}>>"), _typed_element)
-    error = F.when(~answered, "http").when(F.forall("elements", _is_complete), None).otherwise("payload")
+    error = F.when(~answered, "http").when(F.forall("elements", _is_in_range), None).otherwise("payload")
     return (
         with_parsed(raw_charts, elements=F.when(answered, typed))
         .withColumn("error", error)
@@ -43,12 +45,15 @@ def parse_responses(raw_charts: DataFrame) -> DataFrame:
 
 
 def _typed_element(element: Column) -> Column:
-    values = (finite_number(element[field]).alias(column) for field, column in NUMERIC_FIELDS.items())
-    return F.struct(epoch_millis(element["date"]).alias("millis"), *values)
+    """The element's numbers, or null unless all its fields are there and spelled as numbers."""
+    texts = F.concat(*(part for field in ("date", *NUMERIC_FIELDS) for part in (element[field], F.lit(" "))))
+    values = (element[field].try_cast("double").alias(column) for field, column in NUMERIC_FIELDS.items())
+    return F.when(texts.rlike(_ELEMENT_TEXTS), F.struct(element["date"].try_cast("long").alias("millis"), *values))
 
 
-def _is_complete(element: Column) -> Column:
-    return F.forall(F.array(*(element[name] for name in ("millis", *NUMERIC_FIELDS.values()))), F.isnotnull)
+def _is_in_range(element: Column) -> Column:
+    largest = F.greatest(*(F.abs(element[column]) for column in NUMERIC_FIELDS.values()))
+    return (element["millis"] <= LAST_MILLISECOND) & (largest < float("inf"))
 
 
 def _is_candle(element: Column) -> Column:
@@ -106,13 +111,11 @@ def response_summary(responses: DataFrame) -> DataFrame:
     )
 
 
-def revisions(responses: DataFrame, stored: DataFrame) -> DataFrame:
+def revisions(distinct_responses: DataFrame, stored: DataFrame) -> DataFrame:
     """Candles whose latest fetched version differs in average or volume from the version that was kept."""
     values, arrival = F.struct("average", "volume"), F.struct(*VERSION_ORDER)
     fetched = (
-        fetched_versions(responses)
-        .select(*CANDLE_KEY, *VERSION_ORDER, "average", "volume")
-        .distinct()
+        fetched_versions(distinct_responses)
         .groupBy(*CANDLE_KEY)
         .agg(
             F.count("*").alias("fetched"),

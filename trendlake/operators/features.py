@@ -99,7 +99,7 @@ def range_examples(candles: DataFrame, strategy: Strategy) -> DataFrame:
         return rows.withColumn("features", F.when(has_history, means))
 
     return (
-        Slices(ranges, ["quote"], ["timestamp"], reach=strategy.medium_rows)
+        Slices(ranges, ["quote"], ["timestamp"], behind=strategy.medium_rows)
         .rolling(ranges, compute)
         .filter(F.isnotnull("features"))
         .withColumns({"known_at": F.col("timestamp"), "settled_at": F.col("timestamp")})
@@ -112,9 +112,9 @@ def bid_move_examples(ticks: DataFrame, strategy: Strategy) -> DataFrame:
     imbalance = (F.col("bid_size") - F.col("ask_size")) / (F.col("bid_size") + F.col("ask_size"))
     is_wide = (entry_spread() > strategy.max_spread).cast("double")
     # Of a repeated tick only the last copy can be followed by another bid, so each counts once.
+    slices = Slices(sized, ["market"], MESSAGE_ORDER)
     return (
-        Slices(sized, ["market"], MESSAGE_ORDER)
-        .running(sized, backwards=True, next=nearest(F.struct("bid", "ts")))
+        slices.running(slices.thinned(sized), backwards=True, next=nearest(F.struct("bid", "ts")))
         .filter(bid_moved(F.col("next.bid")))
         .select(
             *MESSAGE_KEY,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.clock import MICROS, QUARTER_HOUR, floor_time, time_cell
 from trendlake.operators.frames import ARRIVAL_ORDER, frame_messages, kept_frames, snapshot_count, subscribed_channels
 from trendlake.operators.slices import Slices, highest, nearest
+from trendlake.session import measured
 
 HEALTH_WINDOW_SECONDS = 1800
 MAX_SILENCE_SECONDS = 120
@@ -34,20 +35,27 @@ def sequence_gaps(headers: DataFrame) -> DataFrame:
 def in_arrival_order(frames: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The distinct data frames of each market's channel, marked ``late`` if the same or a higher ``seq`` came earlier.
 
-    ``subscriptions`` holds the ``channel`` and ``last_seq`` of the markets that had frames before these.
+    ``subscriptions`` says where the markets that had frames before these stand; see ``subscriptions_after``.
     """
-    markets = (
+    markets = measured(
         subscribed_channels(frames)
         .withColumnRenamed("channel", "first_channel")
         .join(subscriptions, "market", "left")
-        .select("market", F.coalesce("channel", "first_channel").alias("channel"), "last_seq")
+        .select("market", F.coalesce("channel", "first_channel").alias("channel"), "last_seq", "last_frame_id")
     )
     slices = Slices(frames, ["market"], ARRIVAL_ORDER)
-    arrived = slices.running(slices.distinct(frames.join(markets, ["market", "channel"])), top_seq=highest("seq"))
+    subscribed = frames.join(markets, ["market", "channel"]).filter("frame_id IS DISTINCT FROM last_frame_id")
+    arrived = slices.running(slices.distinct(subscribed), top_seq=highest("seq"))
     late = F.coalesce(F.col("seq") <= F.greatest("top_seq", "last_seq"), F.lit(False))
     return arrived.select(*frames.columns, late.alias("late"))
 
 
+def subscriptions_after(timely: DataFrame) -> DataFrame:
+    """The channel and the last frame of each market among frames that were not late."""
+    last = (F.max("seq").alias("last_seq"), F.max_by("frame_id", "seq").alias("last_frame_id"))
+    return timely.groupBy("market", "channel").agg(*last)
+
+
 def delay_quantiles(frames: DataFrame, accuracy: int = 5000) -> DataFrame:
     """Per quarter hour, how many milliseconds after their own time the messages of distinct ``frames`` arrived."""
     delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / 1000
@@ -91,7 +99,7 @@ def extend_sessions(sessions: DataFrame, frames: DataFrame, max_silence: int = M
     )
     spells = sessions.unionByName(bursts.select(sessions.columns))
     slices = Slices(spells, ["market"], ["first_at", "last_at", "frames"])
-    heard = slices.running(spells, heard_until=highest("last_at"))
+    heard = slices.running(slices.tag(spells), heard_until=highest("last_at"))
     continues = F.unix_micros("first_at") - F.unix_micros("heard_until") <= max_silence * MICROS
     opens_at = F.when(continues, None).otherwise(F.col("first_at"))
     return (

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.payloads import let, strict_json, with_parsed
-from trendlake.sources.schemas import MESSAGE_KEY
+from trendlake.session import measured
+from trendlake.sources.schemas import LEVEL, MESSAGE_KEY
 
 HEARTBEAT_CHANNEL = 1010
 SNAPSHOT, DELTA = "i", "o"
@@ -18,28 +19,29 @@ ARRIVAL_ORDER = ("received_at", "frame_id")
 
 
 def _listed(item: str) -> str:
-    """A pattern for items between commas. Possessive loops keep long snapshots off the matcher's stack."""
-    return rf"(?:{item}(?:,{item})*+)?+"
+    """A pattern for one or more items between commas. Possessive loops keep long snapshots off the matcher's stack."""
+    return rf"(?:{item}(?:,{item})*+)"
 
 
 _WHOLE = r"(?:0|[1-9]\d*+)"
 _PRICE = r'"-?+\d{1,20}+(?:\.\d++)?+"'
 _SIZE = r'"-?+\d{1,200}+(?:\.\d++)?+(?:[eE][+-]?+\d\d?+)?+"'
 _MILLIS = r'(?:,"\d{1,14}+")?+'
-_SIDE = r"\{" + _listed(f"{_PRICE}:{_SIZE}") + r"\}"
+_SIDE = r"\{" + _listed(f"{_PRICE}:{_SIZE}") + r"?+\}"
 _BOOK = rf"\[{_SIDE},{_SIDE}\]"
 _DELTA = rf'\["{DELTA}",-?+{_WHOLE},{_PRICE},{_SIZE}{_MILLIS}\]'
 _OTHER_KIND = rf'\[(?!"[{SNAPSHOT}{DELTA}]")'
 
-# Nearly all frames are written compactly and without escapes. Matching those is ten times faster than parsing JSON.
-_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+# Nearly all frames are written compactly and without escapes. Matching and splitting those is several times faster
+# than parsing them as JSON.
+_PLAIN_TEXT = r'"[\w .:-]*+"'
 _PLAIN_SNAPSHOT = rf'\["{SNAPSHOT}",\{{"currencyPair":{_PLAIN_TEXT},"orderBook":{_BOOK}\}}{_MILLIS}\]'
 _PLAIN_OTHER = rf"{_OTHER_KIND}{_PLAIN_TEXT}(?:,(?:{_PLAIN_TEXT}|{_WHOLE}))*+\]"
 _PLAIN_MESSAGE = f"(?:{_DELTA}|{_PLAIN_SNAPSHOT}|{_PLAIN_OTHER})"
 _PLAIN_FRAME = rf"\A\[{_WHOLE},{_WHOLE},\[{_listed(_PLAIN_MESSAGE)}\]\]\z"
 
-_HEADER = r"\A\s*+\[\s*+(\d++)\s*+,\s*+(\d++)\s*+,\s*+\["
-_FIRST_NUMBER = r"\A\s*+\[\s*+([\d.eE+-]++)"
+_HEADER = r"\A\s*+\[\s*+\d++\s*+,\s*+\d++\s*+,\s*+\["
+_STARTS_WITH_NUMBER = r"\A\s*+\[\s*+\d"
 
 
 def parse_frames(raw_frames: DataFrame) -> DataFrame:
@@ -49,28 +51,30 @@ def parse_frames(raw_frames: DataFrame) -> DataFrame:
     the whole frame malformed. ``payload`` is kept only for malformed frames. Works on streams too.
     """
     payload = F.col("payload")
-    plain_messages = F.regexp_extract_all(payload, F.lit(_PLAIN_MESSAGE), 0)
-    parsed = with_parsed(
-        raw_frames,
-        heartbeat=_is_heartbeat(payload),
-        channel=F.regexp_extract(payload, _HEADER, 1).try_cast("long"),
-        seq=F.regexp_extract(payload, _HEADER, 2).try_cast("long"),
-        messages=F.when(payload.rlike(_PLAIN_FRAME), plain_messages).when(payload.rlike(_HEADER), _messages(payload)),
+    plain_body = payload.substr(F.instr(payload, ",[") + 2, F.length(payload) - F.instr(payload, ",[") - 3)
+    plain_messages = F.split(F.replace(plain_body, F.lit("],["), F.lit("]\n[")), "\n")
+    messages = F.when(payload.rlike(_PLAIN_FRAME), plain_messages).when(payload.rlike(_HEADER), _messages(payload))
+    data = {
+        "channel": F.substring_index(F.substring_index(payload, ",", 1), "[", -1).try_cast("long"),
+        "seq": F.substring_index(F.substring_index(payload, ",", 2), ",", -1).try_cast("long"),
+        "messages": F.col("messages"),
+    }
+    shape = (
+        F.when(F.isnull("messages"), F.when(_is_heartbeat(payload), "heartbeat").otherwise("malformed"))
+        .when(data["channel"] == HEARTBEAT_CHANNEL, "heartbeat")
+        .when((data["channel"] < 2**32) & (data["seq"] < 2**32), "data")
+        .otherwise("malformed")
     )
-    sound = F.col("messages").isNotNull() & (F.col("channel") < 2**32) & (F.col("seq") < 2**32)
-    is_data = F.col("shape") == "data"
     return (
-        parsed.withColumn("shape", F.when(F.col("heartbeat"), "heartbeat").when(sound, "data").otherwise("malformed"))
-        .withColumns({name: F.when(is_data, F.col(name)) for name in ("channel", "seq", "messages")})
+        with_parsed(with_parsed(raw_frames, messages=messages), shape=shape)
+        .withColumns({name: F.when(F.col("shape") == "data", value) for name, value in data.items()})
         .withColumn("payload", F.when(F.col("shape") == "malformed", payload))
-        .drop("heartbeat")
     )
 
 
 def _is_heartbeat(payload: Column) -> Column:
-    starts_like_one = F.regexp_extract(payload, _FIRST_NUMBER, 1).try_cast("double") == HEARTBEAT_CHANNEL
-    is_json = (payload == f"[{HEARTBEAT_CHANNEL}]") | strict_json(payload, "array<string>").isNotNull()
-    return starts_like_one & is_json
+    first = F.when(payload.rlike(_STARTS_WITH_NUMBER), F.get(strict_json(payload, "array<string>"), 0))
+    return (payload == f"[{HEARTBEAT_CHANNEL}]") | (first.try_cast("double") == HEARTBEAT_CHANNEL)
 
 
 def _messages(payload: Column) -> Column:
@@ -130,7 +134,7 @@ def subscribed_channels(frames: DataFrame) -> DataFrame:
 
 def kept_frames(frames: DataFrame, channels: DataFrame | None = None) -> DataFrame:
     """The data frames that count: on their market's channel, and the first to arrive with their ``seq``."""
-    channels = subscribed_channels(frames) if channels is None else channels
+    channels = measured(subscribed_channels(frames)) if channels is None else channels
     arrival = F.row_number().over(Window.partitionBy("market", "seq").orderBy(*ARRIVAL_ORDER))
     subscribed = frames.join(channels, ["market", "channel"], "left_semi")
     return subscribed.withColumn("arrival", arrival).filter("arrival = 1").drop("arrival")
@@ -138,7 +142,7 @@ def kept_frames(frames: DataFrame, channels: DataFrame | None = None) -> DataFra
 
 def frame_verdicts(frames: DataFrame) -> DataFrame:
     """Why each frame is used or dropped: 'kept', 'resent', 'foreign', 'heartbeat' or 'malformed'."""
-    channels = subscribed_channels(frames)
+    channels = measured(subscribed_channels(frames))
     kept = kept_frames(frames, channels).select("frame_id", F.lit(True).alias("kept"))
     verdict = (
         F.when(F.col("shape") != "data", F.col("shape"))
@@ -158,21 +162,14 @@ def frame_verdicts(frames: DataFrame) -> DataFrame:
 def frame_messages(frames: DataFrame) -> DataFrame:
     """One row per message: ``msg_idx``, ``kind``, the text ``msg``, and ``sent_at`` if it carries its own time."""
     message = F.col("msg")
-    kind = (
-        F.when(is_kind(message, DELTA), DELTA)
-        .when(is_kind(message, SNAPSHOT), SNAPSHOT)
-        .otherwise(F.get_json_object(message, "$[0]"))
-    )
-    last_text = F.when(message.endswith('"]'), F.substring_index(F.substring_index(message, '"', -2), '"', 1))
-    millis = F.when(is_kind(message, DELTA), _delta_text(message, 3)).when(is_kind(message, SNAPSHOT), last_text)
+    is_delta, is_snapshot = is_kind(message, DELTA), is_kind(message, SNAPSHOT)
+    kind = F.when(is_delta, DELTA).when(is_snapshot, SNAPSHOT).otherwise(F.get_json_object(message, "$[0]"))
+    has_fifth_field = F.substring_index(message, ",", 4) != message
+    has_time = (is_delta & has_fifth_field) | (is_snapshot & message.endswith('"]'))
+    last_text = F.substring_index(F.substring_index(message, '"', -2), '"', 1)
     return frames.select(
         "frame_id", "market", "received_at", "channel", "seq", F.posexplode("messages").alias("msg_idx", "msg")
-    ).withColumns({"kind": kind, "sent_at": F.timestamp_millis(millis.cast("long"))})
-
-
-def _delta_text(message: Column, place: int) -> Column:
-    """A sound delta's quoted texts are its kind (0), price (1), size (2) and time (3)."""
-    return F.get(F.split(message, '"'), 2 * place + 1)
+    ).withColumns({"kind": kind, "sent_at": F.when(has_time, F.timestamp_millis(last_text.try_cast("long")))})
 
 
 def book_events(frames: DataFrame) -> DataFrame:
@@ -181,19 +178,24 @@ def book_events(frames: DataFrame) -> DataFrame:
     A snapshot without levels keeps one empty row, because it still clears the book.
     """
     message = F.col("msg")
+
+    def quoted_text(number: int) -> Column:
+        return F.substring_index(F.substring_index(message, '"', 2 * number), '"', -1)
+
     side = F.when(message.startswith(f'["{DELTA}",{BID_FLAG},'), "bid").otherwise("ask")
-    delta = F.array(_typed_level(side, _delta_text(message, 1), _delta_text(message, 2)))
+    delta = _typed_level(side, price=quoted_text(2), size=quoted_text(3))
     sides = F.from_json(F.get_json_object(message, "$[1].orderBook"), "array<map<string, string>>")
-    levels = F.when(F.col("kind") == DELTA, delta).when(F.col("kind") == SNAPSHOT, _snapshot_levels(sides))
+    level = (F.when(F.col("kind") == DELTA, delta[name]).otherwise(F.col(name)).alias(name) for name in LEVEL)
     return (
         frame_messages(frames)
-        .select(*MESSAGE_KEY, F.coalesce("sent_at", "received_at").alias("ts"), "kind", F.inline_outer(levels))
-        .select(*MESSAGE_KEY, "ts", "kind", "side", "price", "size")
+        .select("*", F.when(F.col("kind") == SNAPSHOT, _snapshot_levels(sides)).alias("levels"))
+        .select("*", F.inline_outer("levels"))
+        .select(*MESSAGE_KEY, F.coalesce("sent_at", "received_at").alias("ts"), "kind", *level)
     )
 
 
 def _typed_level(side: Column, price: Column, size: Column) -> Column:
-    return F.struct(price.try_cast("decimal(28,8)").alias("price"), side.alias("side"), size.cast("double").alias("size"))
+    return F.struct(price.try_cast("decimal(28,8)").alias("price"), side.alias("side"), size.try_cast("double").alias("size"))
 
 
 def _snapshot_levels(sides: Column) -> Column:

@@ -6,7 +6,7 @@ Null values are skipped, and an aggregate over none is null.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendlake.functions.prices import candle_range, turnover
@@ -20,11 +20,9 @@ INDICATORS = ("ma_short", "ma_med", "ma_long", "base_volume_med", "volatility_me
 OverLast = Callable[[Callable[[Column], Column], Column, int], Column]
 
 
-def _indicators(over_last: OverLast, strategy: Strategy) -> dict[str, Column]:
+def _recent_indicators(over_last: OverLast, strategy: Strategy) -> dict[str, Column]:
     return {
         "ma_short": steady_mean(over_last, strategy.short_rows),
-        "ma_med": over_last(F.avg, F.col("average"), strategy.medium_rows),
-        "ma_long": over_last(F.avg, F.col("average"), strategy.long_rows),
         "base_volume_med": over_last(F.sum, turnover(), strategy.medium_rows),
         "volatility_med": over_last(F.max, candle_range(), strategy.medium_rows),
     }
@@ -39,6 +37,29 @@ def sliding(window: WindowSpec) -> OverLast:
     return lambda aggregate, value, rows: aggregate(value).over(window.rowsBetween(1 - rows, 0))
 
 
+def with_means(candles: DataFrame, window: WindowSpec, lengths: dict[str, int], **more: Column) -> DataFrame:
+    """Add the mean price over each of the named ``lengths`` of candles, and ``more`` columns in the same pass.
+
+    Spark sums a sliding frame anew for every row. Only the shortest frame slides here; longer ones add up its earlier
+    sums and a remainder. Unlike a difference of running totals, that loses no precision after a spike.
+    """
+    block, price = min(lengths.values()), F.coalesce("average", F.lit(0.0))
+    parts = {
+        "_block": F.sum(price).over(window.rowsBetween(1 - block, 0)),
+        "_priced": F.count("average").over(window.rowsBetween(Window.unboundedPreceding, 0)),
+    }
+    means = {}
+    for name, length in lengths.items():
+        covered = length - length % block
+        terms = [F.lag("_block", back, 0.0).over(window) for back in range(block, covered, block)]
+        if covered < length:
+            parts[f"_rest_{name}"] = F.sum(price).over(window.rowsBetween(1 - length, -covered))
+            terms.append(F.coalesce(f"_rest_{name}", F.lit(0.0)))
+        count = F.col("_priced") - F.lag("_priced", length, 0).over(window)
+        means[name] = F.try_divide(sum(terms, F.col("_block")), count)
+    return candles.withColumns(parts | more).withColumns(means).drop(*parts)
+
+
 def trending(short: str = "ma_short", medium: str = "ma_med", long: str = "ma_long") -> Column:
     """Whether the price and its three means are stacked strictly upwards; null if that hinges on a null."""
     return (F.col("average") > F.col(short)) & (F.col(short) > F.col(medium)) & (F.col(medium) > F.col(long))
@@ -49,9 +70,9 @@ def confidence() -> Column:
     return F.try_divide("average", "ma_med")
 
 
-def series_slices(candles: DataFrame, keys: Sequence[str], strategy: Strategy) -> Slices:
+def series_slices(candles: DataFrame, keys: Sequence[str], strategy: Strategy, ahead: int = 0) -> Slices:
     """Slices of the series that are long enough for the strategy's frames."""
-    return Slices(candles, keys, ["timestamp"], reach=max(strategy.long_rows - 1, 1))
+    return Slices(candles, keys, ["timestamp"], behind=max(strategy.long_rows - 1, 1), ahead=ahead)
 
 
 def rolling(
@@ -60,11 +81,12 @@ def rolling(
     strategy: Strategy,
     **more: Callable[[WindowSpec], Column],
 ) -> DataFrame:
-    """Add the indicators at every candle, and any ``more`` columns over the same window and reach."""
+    """Add the indicators at every candle, and any ``more`` columns over the same window."""
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
         extra = {name: column(window) for name, column in more.items()}
-        return rows.withColumns(_indicators(sliding(window), strategy) | extra)
+        lengths = {"ma_med": strategy.medium_rows, "ma_long": strategy.long_rows}
+        return with_means(rows, window, lengths, **_recent_indicators(sliding(window), strategy), **extra)
 
     return slices.rolling(candles, compute)
 
@@ -81,5 +103,7 @@ def from_ages(aged: DataFrame, keys: Sequence[str], strategy: Strategy) -> DataF
         return aggregate(F.when(F.col("age") <= rows, value))
 
     own = {name: over_last(F.max, F.col(name), 1) for name in ("timestamp", "average", "volume")}
-    columns = own | _indicators(over_last, strategy)
-    return aged.groupBy(*keys).agg(*(column.alias(name) for name, column in columns.items()))
+    columns = own | _recent_indicators(over_last, strategy)
+    columns["ma_med"] = over_last(F.avg, F.col("average"), strategy.medium_rows)
+    columns["ma_long"] = over_last(F.avg, F.col("average"), strategy.long_rows)
+    return aged.groupBy(*keys).agg(*(columns[name].alias(name) for name in (*own, *INDICATORS)))

@@ -41,7 +41,7 @@ def scorecard(trades: DataFrame) -> DataFrame:
         .select(group.alias("group"), "id", "open", "close", F.try_divide("close", "open").alias("ratio"))
     )
     slices = Slices(rows, ["group"], ["ratio", "id"])
-    rows = slices.running(rows, inclusive=True, from_worst=total(F.lit(1)))
+    rows = slices.running(slices.tag(rows), inclusive=True, from_worst=total(F.lit(1)))
     rows = slices.running(rows, inclusive=True, backwards=True, from_best=total(F.lit(1)))
     is_middle = F.abs(F.col("from_worst") - F.col("from_best")) <= 1
     figures = {
@@ -60,7 +60,7 @@ def equity(trades: DataFrame) -> DataFrame:
     """The running result of staking one unit on every settled trade of a base, and its high-water mark."""
     gains = trades.filter(is_settled()).select("id", "base", "close_at", (F.try_divide("close", "open") - 1).alias("gain"))
     slices = Slices(gains, ["base"], ["close_at", "id"])
-    curve = slices.running(gains, inclusive=True, gained=total("gain")).withColumn("equity", 1 + F.col("gained"))
+    curve = slices.running(slices.tag(gains), inclusive=True, gained=total("gain")).withColumn("equity", 1 + F.col("gained"))
     return slices.running(curve, inclusive=True, best=highest("equity")).select(
         "id", "base", "close_at", "equity", F.greatest("best", F.lit(1.0)).alias("peak")
     )

@@ -64,38 +64,44 @@ def count_leading(rows: DataFrame, name: str, array: str, holds: Callable[[Colum
 class Slices:
     """Where to cut the groups of ``rows``, which share ``keys`` and are ordered by ``order``.
 
-    Making one runs a count over the key columns. Rows that tie in ``order`` stay in one slice. ``reach`` is the most
-    rows that ``rolling`` will look back or ahead.
+    Making one runs a count over the key columns. Rows that tie in ``order`` stay in one slice. ``behind`` and
+    ``ahead`` are the most rows that ``rolling`` will look in each direction.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 0):
-        self.keys = list(keys)
-        self.order = list(order)
-        self.reach = reach
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], behind: int = 0, ahead: int = 0):
+        self.keys, self.order = list(keys), list(order)
+        self.behind, self.ahead = behind, ahead
         row_count, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
         self.row_count = row_count or 0
-        self.size = max(slice_rows(rows.sparkSession), reach + 1, math.ceil(self.row_count / MAX_SLICES))
-        self.split = (largest or 0) > self.size
+        self.size = max(slice_rows(rows.sparkSession), behind + 1, ahead + 1, math.ceil(self.row_count / MAX_SLICES))
+        self.split = (largest or 0) > 2 * self.size
         self.partition = [*keys, "slice"] if self.split else self.keys
+        self.most_slices, self._has_crowds = 1, False
         if self.split:
-            self._cuts = materialize(self._choose_cuts(rows))
-            self.most_slices = 1 + (self._cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0)
+            self._choose_cuts(rows)
 
-    def _choose_cuts(self, rows: DataFrame) -> DataFrame:
-        """Cut at every n-th row of a sample. With n above ``reach``, borrowing from the next slice is always enough."""
-        samples = min(self.size, max(SAMPLES_PER_SLICE, self.reach + 1))
+    def _choose_cuts(self, rows: DataFrame) -> None:
+        """Cut at every n-th row of a sample. Every slice then has n rows, so one neighbour can lend all that is needed."""
+        samples = min(self.size, max(SAMPLES_PER_SLICE, self.behind + 1, self.ahead + 1))
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_cut")) - 1
-        return (
+        cuts = materialize(
             rows.select(*self.keys, F.struct(*self.order).alias("_cut"))
             .sample(samples / self.size, seed=0)
             .withColumn("_place", place)
             .filter((F.col("_place") > 0) & (F.col("_place") % samples == 0))
             .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+            .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"), F.count("*").alias("_wanted"))
         )
+        most, tied = cuts.agg(F.max(F.size("_cuts")), F.bool_or(F.size("_cuts") < F.col("_wanted"))).first()
+        self._cuts, self.most_slices, self._has_crowds = cuts.drop("_wanted"), 1 + (most or 0), bool(tied)
 
     def tag(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``slice`` and its group's ``last_slice``. Both are 0 in a group that is not cut."""
+        """Add each row's ``slice`` and its group's ``last_slice``. Both are 0 in a group that is not cut.
+
+        Rows that are tagged beforehand keep their tags through ``running`` and ``rolling``, and so share one shuffle.
+        """
+        if "slice" in rows.columns:
+            return rows
         if not self.split:
             return rows.withColumns({"slice": F.lit(0), "last_slice": F.lit(0)})
         position = F.struct(*self.order)
@@ -103,9 +109,13 @@ class Slices:
         rows = count_leading(rows, "slice", "_cuts", lambda cut: cut <= position, self.most_slices)
         return rows.withColumn("last_slice", F.coalesce(F.array_size("_cuts"), F.lit(0))).drop("_cuts")
 
+    def thinned(self, rows: DataFrame) -> DataFrame:
+        """Drop repeated rows if the sample found so many copies of one that they would overfill a slice."""
+        return rows.distinct() if self._has_crowds else rows
+
     def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop repeated rows. Where no group is oversized, this shares its shuffle with the windows that follow."""
-        return rows.distinct() if self.split else rows.repartition(*self.keys).distinct()
+        """Drop repeated rows and tag the others, in the same shuffle that the windows after it need."""
+        return self.tag(self.thinned(rows)).repartition(*self.partition).distinct()
 
     def running(
         self,
@@ -162,7 +172,7 @@ class Slices:
         )
 
     def rolling(self, rows: DataFrame, compute: Callable[[DataFrame, WindowSpec], DataFrame]) -> DataFrame:
-        """Apply ``compute``, which adds columns that look at most ``reach`` rows either way in the window it is given.
+        """Apply ``compute``, which adds columns over the window it is given, no further than ``behind`` and ``ahead``.
 
         ``rows`` must be the rows that were measured, and ``order`` must be unique within a group.
         """
@@ -171,15 +181,15 @@ class Slices:
             return compute(rows, window)
 
         tagged = self.tag(rows).withColumn("_borrowed", F.lit(False))
-        tails = self._lend(tagged.filter("slice < last_slice"), F.desc, +1)
-        heads = self._lend(tagged.filter("slice > 0"), F.asc, -1)
-        padded = tagged.unionByName(tails).unionByName(heads)
-        return compute(padded, window).filter(~F.col("_borrowed")).drop("slice", "last_slice", "_borrowed")
+        tails = self._lend(tagged.filter("slice < last_slice"), F.desc, self.behind, +1)
+        heads = self._lend(tagged.filter("slice > 0"), F.asc, self.ahead, -1)
+        computed = compute(tagged.unionByName(tails).unionByName(heads), window)
+        return computed.filter(~F.col("_borrowed")).drop(*set(tagged.columns).difference(rows.columns))
 
-    def _lend(self, tagged: DataFrame, direction: Callable[[str], Column], step: int) -> DataFrame:
-        """The ``reach`` rows at one end of each slice, as rows of the neighbouring slice."""
+    def _lend(self, tagged: DataFrame, direction: Callable[[str], Column], count: int, step: int) -> DataFrame:
+        """The ``count`` rows at one end of each slice, as rows of the neighbouring slice."""
         place = F.row_number().over(Window.partitionBy(*self.partition).orderBy(*map(direction, self.order)))
-        edge = tagged.withColumn("_place", place).filter(F.col("_place") <= self.reach).drop("_place")
+        edge = tagged.withColumn("_place", place).filter(F.col("_place") <= count).drop("_place")
         return edge.withColumns({"slice": F.col("slice") + step, "_borrowed": F.lit(True)})
 
 

@@ -1,10 +1,12 @@
 """The entry check and the trailing stop over one slice of a market's ticks, as array operations inside a task.
 
-A position reads ahead in stretches of doubling length and stops where it ends, so its cost follows its lifetime
-and not the length of the recording. Times are epoch microseconds here.
+A position reads a block of ticks at a time, passes over blocks that cannot reach its stop, and stops where it ends.
+Times are epoch microseconds here.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,7 +16,7 @@ from trendlake.settings import Strategy
 PENDING, OPEN, CLOSED, TOO_LOW, TOO_HIGH = "pending", "open", "closed", "too_low", "too_high"
 LIVE = (PENDING, OPEN)
 REJECTED = (TOO_LOW, TOO_HIGH)
-_FIRST_STRETCH = 256
+BLOCK_TICKS = 512
 
 
 @dataclass
@@ -39,6 +41,16 @@ class Position:
     seen_until: int | None  # the latest time among the ticks offered to it
 
 
+class _Blocks(NamedTuple):
+    """An outline of each block of a tape. A move is a tradable tick whose bid differs from the one before."""
+
+    earliest: np.ndarray
+    low: np.ndarray  # the lowest bid among its moves; minus infinity if it holds a raise
+    high: np.ndarray
+    last_move: np.ndarray  # the place of the last move in or before it
+    last_bid: np.ndarray
+
+
 class Tape:
     """The distinct ticks and stop raises of one slice, in order. A raise carries the candle price as its ``bid``."""
 
@@ -56,15 +68,15 @@ class Tape:
         if at == len(self.ts):
             return
         judged_era = -1 if not position.paused else self.era[at - 1] if at else 0
-        at = max(at, self.reach.searchsorted(position.since))
-        stretch, ended_at = _FIRST_STRETCH, None
+        at = int(max(at, self.reach.searchsorted(position.since)))
+        ended_at = None
         while at < len(self.ts) and ended_at is None:
-            end = min(at + stretch, self.breaks[self.breaks.searchsorted(at)])
+            end = min((at // BLOCK_TICKS + 1) * BLOCK_TICKS, int(self.breaks[self.breaks.searchsorted(at)]))
             if end == at:
                 self._raise_stop(position, at)
                 at += 1
                 continue
-            seen = at + np.flatnonzero(self.tradable[at:end] & (self.ts[at:end] >= position.since))
+            seen = at + (self.tradable[at:end] & (self.ts[at:end] >= position.since)).nonzero()[0]
             if position.status == PENDING and len(seen):
                 judged = seen
                 if self.wait_for_snapshot:
@@ -74,7 +86,9 @@ class Tape:
                 seen = seen if decided is None else seen[seen > decided]
             if position.status == OPEN and len(seen):
                 ended_at = self._trail(position, seen)
-            at, stretch = end, max(stretch, 2 * (end - at))
+            at = end
+            if position.status == OPEN and at % BLOCK_TICKS == 0 and at + BLOCK_TICKS < len(self.ts):
+                at = BLOCK_TICKS * self._pass_quiet_blocks(position, at // BLOCK_TICKS)
 
         last = len(self.ts) - 1 if ended_at is None else ended_at
         position.paused = bool(position.status == PENDING and judged_era == self.era[last])
@@ -128,3 +142,37 @@ class Tape:
         position.status, position.close_at = CLOSED, self.ts[moves[held]]
         position.close = position.last_bid = bid[held]
         return moves[held]
+
+    def _pass_quiet_blocks(self, position: Position, first: int) -> int:
+        """Trail the stop through the blocks from ``first`` on that hold no breach, and return the block after them."""
+        blocks = self._blocks
+        if position.last_bid != blocks.last_bid[first - 1]:
+            return first
+        stops = np.maximum(position.target, position.stop_factor * np.maximum.accumulate(blocks.high[first:]))
+        quiet = (blocks.low[first:] >= stops) & (blocks.earliest[first:] >= position.since)
+        after = first + int(np.append(quiet, False).argmin())
+        if after > first:
+            position.target, position.last_bid = stops[after - first - 1], blocks.last_bid[after - 1]
+            if (move := blocks.last_move[after - 1]) >= first * BLOCK_TICKS:
+                position.highest_bid, position.updated_at = self.bid[move], self.ts[move]
+        return after
+
+    @cached_property
+    def _blocks(self) -> _Blocks:
+        places = np.arange(len(self.ts))
+        starts = places[::BLOCK_TICKS]
+        is_move = self.tradable.copy()
+        is_move[self.tradable] = np.abs(np.diff(self.bid[self.tradable], prepend=np.inf)) > EPSILON
+        low = np.minimum.reduceat(np.where(is_move, self.bid, np.inf), starts)
+        low[self.breaks[:-1] // BLOCK_TICKS] = -np.inf
+
+        def last_where(holds: np.ndarray) -> np.ndarray:
+            return np.maximum.accumulate(np.maximum.reduceat(np.where(holds, places, -1), starts))
+
+        return _Blocks(
+            earliest=np.minimum.reduceat(self.ts, starts),
+            low=low,
+            high=np.maximum.reduceat(np.where(is_move, self.bid, -np.inf), starts),
+            last_move=last_where(is_move),
+            last_bid=np.append(self.bid, np.nan)[last_where(self.tradable)],
+        )

@@ -50,14 +50,16 @@ def spreads(ticks: DataFrame, strategy: Strategy) -> DataFrame:
 def bid_moves(ticks: DataFrame) -> DataFrame:
     """The two-sided ticks whose bid differs from ``previous_bid``. A repeat follows its twin, so it never does."""
     rows = two_sided(ticks)
-    paired = Slices(rows, ["market"], MESSAGE_ORDER).running(rows, previous_bid=nearest("bid"))
+    slices = Slices(rows, ["market"], MESSAGE_ORDER)
+    paired = slices.running(slices.thinned(rows), previous_bid=nearest("bid"))
     return paired.filter(bid_moved(F.col("previous_bid")))
 
 
 def hourly_spread_time(ticks: DataFrame, strategy: Strategy) -> DataFrame:
     """Per market and hour: how long it was quoted, how long narrowly enough to enter, and the time-weighted spread."""
     rows = quotes(ticks).withColumn("start", F.unix_micros("ts"))
-    stood = Slices(rows, ["market"], ["ts", *MESSAGE_ORDER]).running(rows, backwards=True, end=nearest("start"))
+    slices = Slices(rows, ["market"], ["ts", *MESSAGE_ORDER])
+    stood = slices.running(slices.thinned(rows), backwards=True, end=nearest("start"))
     hour = HOUR * MICROS
     hours = F.sequence(floor_div(F.col("start"), hour), floor_div(F.col("end") - 1, hour))
     micros = F.least("end", (F.col("hour") + 1) * hour) - F.greatest("start", F.col("hour") * hour)

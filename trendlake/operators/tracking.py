@@ -131,19 +131,18 @@ class _Follower:
         self.slices = Slices(events, ["market"], order)
 
     def run(self, live: DataFrame) -> DataFrame:
-        columns, tagged = live.columns, self.slices.tag(self.events)
+        events = self.slices.tag(self.slices.thinned(self.events))
         if not self.slices.split:
-            return self._advance(self.slices.tag(live), tagged).select(columns)
+            return self._advance(self.slices.tag(live), events).select(live.columns)
 
-        busy = materialize(tagged.filter("last_slice > 0").join(live.select("market"), "market", "left_semi").distinct())
+        busy = events.filter("last_slice > 0")
         outlines = F.broadcast(materialize(self._outlines(busy)))
         goes_on = F.col("status").isin(*LIVE) & (F.col("slice") < F.col("last_slice"))
-        advanced = materialize(self._advance(self._place(live, outlines), tagged.filter("last_slice = 0").unionByName(busy)))
-        finished = [advanced.filter(~goes_on)]
-        while not advanced.filter(goes_on).isEmpty():
-            advanced = materialize(self._advance(materialize(self._skip_ahead(advanced.filter(goes_on), outlines)), busy))
-            finished.append(advanced.filter(~goes_on))
-        return reduce(DataFrame.unionByName, finished).select(columns)
+        passes = [materialize(self._advance(self._place(live, outlines), events))]
+        while not passes[-1].filter(goes_on).isEmpty():
+            survivors = materialize(self._skip_ahead(passes[-1].filter(goes_on), outlines))
+            passes.append(materialize(self._advance(survivors, busy)))
+        return reduce(DataFrame.unionByName, passes).filter(~goes_on).select(live.columns)
 
     def _advance(self, live: DataFrame, events: DataFrame) -> DataFrame:
         """Take each position through its slice. A slice with very many is copied so that tasks can share them."""
@@ -173,7 +172,7 @@ class _Follower:
     def _outlines(self, busy: DataFrame) -> DataFrame:
         """For each cut market, an array with an outline of every slice."""
         quoted_bid, position = F.when(F.col("tradable"), F.col("bid")), F.struct(*self.slices.order)
-        rows = self.slices.running(busy, previous_bid=nearest(quoted_bid))
+        rows = self.slices.running(self.slices.distinct(busy), previous_bid=nearest(quoted_bid))
         moved = F.col("tradable") & F.coalesce(bid_moved(F.col("previous_bid")), F.lit(True))
         limit = self.strategy.max_spread
         summary = {

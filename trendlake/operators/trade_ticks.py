@@ -14,7 +14,7 @@ from trendlake.operators.ledger import DELETE, INSERT, is_settled, is_unclosed
 from trendlake.operators.slices import Slices, highest, nearest
 from trendlake.operators.stops import OPEN, PENDING, REJECTED
 from trendlake.operators.ticks import quotes, two_sided
-from trendlake.session import materialize
+from trendlake.session import materialize, measured
 from trendlake.settings import Strategy
 from trendlake.sources.schemas import MESSAGE_KEY, MESSAGE_ORDER
 
@@ -96,7 +96,7 @@ def stop_trace(trades: DataFrame, ticks: DataFrame, strategy: Strategy) -> DataF
     """
     held = trades.filter(is_unclosed(strategy) & F.isnotnull("open")).withColumn("stored", F.struct("target", "highest_bid"))
     last_message = F.struct(F.col("last_seq").alias("seq"), F.col("last_msg_idx").alias("msg_idx"))
-    lives = (
+    lives = measured(
         tracking.follow(tracking.trade_positions(held, strategy), ticks, strategy)
         .filter(F.isnotnull("seen_until"))
         .withColumns({"start": F.col("since"), "end": F.col("seen_until"), "last_message": last_message})
@@ -104,7 +104,7 @@ def stop_trace(trades: DataFrame, ticks: DataFrame, strategy: Strategy) -> DataF
     )
     slices = Slices(two_sided(ticks), ["market"], MESSAGE_ORDER)
     seen = join_during(lives, two_sided(ticks)).filter(position() <= F.col("last_message"))
-    seen = seen.drop("start", "end", "last_message")
+    seen = slices.tag(slices.thinned(seen.drop("start", "end", "last_message")))
     paired = slices.running(materialize(seen) if slices.split else seen, within=["id"], previous_bid=nearest("bid"))
     changes = paired.filter(F.coalesce(bid_moved(F.coalesce("previous_bid", "stored.highest_bid")), F.lit(True)))
     stop = F.greatest("stored.target", F.col("peak") * strategy.stop_factor)
@@ -147,7 +147,7 @@ def against_written_stops(trades: DataFrame, changes: DataFrame, ticks: DataFram
     # A row without a time sorts first and stands for the target in the ledger.
     writes = written.unionByName(lives.select("id"), allowMissingColumns=True)
     spans = (
-        slices.running(slices.distinct(writes), backwards=True, replaced_at=nearest("changed_at"))
+        slices.running(slices.thinned(writes), backwards=True, replaced_at=nearest("changed_at"))
         .join(lives, "id")
         .select(
             "id",

@@ -42,8 +42,8 @@ def forward_returns(entries: DataFrame, candles: DataFrame, hours: Sequence[int]
 
 def episodes(candles: DataFrame, strategy: Strategy) -> DataFrame:
     """Every unbroken run of trending candles in every series. A run is named by the last candle that did not trend."""
-    slices = indicators.series_slices(candles, SERIES_KEY, strategy)
-    rolled = indicators.rolling(candles, slices, strategy, next_at=F.lead("timestamp").over)
+    slices = indicators.series_slices(candles, SERIES_KEY, strategy, ahead=1)
+    rolled = indicators.rolling(slices.tag(candles), slices, strategy, next_at=F.lead("timestamp").over)
     broke_at = F.when(indicators.trending(), None).otherwise(F.col("timestamp"))
     return (
         slices.running(rolled, after=highest(broke_at))
@@ -96,11 +96,11 @@ def compare_windows(
     longest = max(*shorts, *mediums, *longs)
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        over_last = indicators.sliding(window)
-        means = {f"mean_{length}": over_last(F.avg, F.col("average"), length + 1) for length in (*mediums, *longs)}
-        means |= {f"mean_{length}": indicators.steady_mean(over_last, length + 1) for length in shorts}
-        ratio = F.try_divide(F.lead("average", horizon_rows).over(window), "average")
-        return rows.withColumns(means | {"ratio": ratio, "oldest": F.lag("average", longest).over(window)})
+        columns = {f"mean_{length}": indicators.steady_mean(indicators.sliding(window), length + 1) for length in shorts}
+        columns["ratio"] = F.try_divide(F.lead("average", horizon_rows).over(window), "average")
+        columns["oldest"] = F.lag("average", longest).over(window)
+        lengths = {f"mean_{length}": length + 1 for length in (*mediums, *longs)}
+        return indicators.with_means(rows, window, lengths, **columns)
 
     def result(short: int, medium: int, long: int) -> Column:
         ratio = F.when(indicators.trending(f"mean_{short}", f"mean_{medium}", f"mean_{long}"), F.col("ratio"))
@@ -114,7 +114,7 @@ def compare_windows(
         )
 
     return (
-        Slices(priced, ["quote"], ["timestamp"], reach=max(longest, horizon_rows))
+        Slices(priced, ["quote"], ["timestamp"], behind=longest, ahead=horizon_rows)
         .rolling(priced, compute)
         .dropna(subset=["ratio", "oldest"])
         .agg(F.array(*(result(*lengths) for lengths in product(shorts, mediums, longs))).alias("results"))

@@ -15,6 +15,8 @@ from trendlake.sources.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_LAYOUT,
 from trendlake.sources.table import run_id
 from trendlake.sources.warehouse import Warehouse
 
+ARCHIVE_APPENDS = 3
+
 
 def market_universe(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION) -> DataFrame:
     """List the markets that the exchange's market documents name, and when. Bad documents are quarantined."""
@@ -94,7 +96,8 @@ def candle_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def candle_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the candles that the exchange restated after their first version had been kept."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return charts.revisions(charts.parse_responses(warehouse.input("raw_charts")), warehouse.read("candles"))
+    responses = charts.parse_responses(warehouse.input("raw_charts").distinct())
+    return charts.revisions(responses, warehouse.read("candles"))
 
 
 def candle_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day: date | None = None, strategy: Strategy = PRODUCTION) -> DataFrame:
@@ -113,13 +116,13 @@ def compact_candles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return candles.daily_inventory(store.read())
 
 
-def candle_store_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, appends: int = 3) -> DataFrame:
-    """Copy the landed candles to ``candle_archive`` in resumable ``appends``, compact it and return its inventory."""
+def candle_store_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the landed candles to ``candle_archive`` in several resumable appends, compact it and return its inventory."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     archive = warehouse.table("candle_archive", CANDLES, time_column="timestamp", sort_by=CANDLE_LAYOUT)
     landed = warehouse.input("candles")
-    for part in range(appends):
-        share = landed.filter(F.pmod(F.xxhash64(*CANDLE_KEY), F.lit(appends)) == part)
-        archive.append_new(share, CANDLE_KEY, run_id("copy", part, appends))
+    for part in range(ARCHIVE_APPENDS):
+        share = landed.filter(F.pmod(F.xxhash64(*CANDLE_KEY), F.lit(ARCHIVE_APPENDS)) == part)
+        archive.append(share, run_id("copy", part))
     compact(archive)
     return candles.daily_inventory(archive.read())

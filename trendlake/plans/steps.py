@@ -11,22 +11,26 @@ from trendlake.operators.ledger import is_unclosed
 from trendlake.operators.stops import CLOSED, OPEN, PENDING, REJECTED
 from trendlake.session import materialize
 from trendlake.settings import Strategy
+from trendlake.sources.landing import spread
 from trendlake.sources.schemas import CANDLE_KEY
 from trendlake.sources.table import Table, run_id
 from trendlake.sources.warehouse import Ledger, Warehouse
 
 
+def _without_good_payloads(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("payload", F.when(F.isnotnull("error"), F.col("payload")))
+
+
 def accepted_markets(warehouse: Warehouse, raw_tickers: DataFrame, strategy: Strategy) -> DataFrame:
     """Quarantine the bad market lists and return the markets that the others name."""
-    documents = materialize(tickers.parse_market_lists(raw_tickers))
+    documents = materialize(_without_good_payloads(tickers.parse_market_lists(spread(raw_tickers))))
     warehouse.reject("raw_tickers", documents, "error")
     return tickers.listed_markets(documents, strategy.base)
 
 
 def checked_responses(warehouse: Warehouse, raw_charts: DataFrame) -> DataFrame:
     """Parse chart responses once, and quarantine those that failed or are malformed."""
-    parsed = charts.parse_responses(raw_charts).withColumn("payload", F.when(F.isnotnull("error"), F.col("payload")))
-    responses = materialize(parsed, warehouse.spark)
+    responses = materialize(_without_good_payloads(charts.parse_responses(spread(raw_charts))), warehouse.spark)
     warehouse.reject("raw_charts", responses, "error")
     return responses
 
@@ -62,7 +66,7 @@ def raise_stops(ledger: Ledger, candles: DataFrame, as_of: datetime, strategy: S
 
 def refresh(warehouse: Warehouse, as_of: datetime, strategy: Strategy) -> DataFrame:
     """Raise the stops, replace the shortlist and return it as read back."""
-    candles = warehouse.candles().read()
+    candles = warehouse.read("candles")
     raise_stops(warehouse.ledger(), candles, as_of, strategy)
     entries = screen.shortlist(screen.standings(candles, as_of, strategy), strategy)
     return warehouse.shortlist().replace(entries, cycle_id(as_of, strategy))

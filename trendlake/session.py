@@ -57,3 +57,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """Write a ``summary`` that is to be joined back to a large table, so that Spark plans with its true size.
+
+    Under the broadcast threshold the large table is then not shuffled at all; above it the join is an ordinary one.
+    """
+    return materialize(summary)

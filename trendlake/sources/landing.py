@@ -16,9 +16,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(payloads: DataFrame) -> DataFrame:
-    """Parsing costs far more than reading, so spread a scan that is too small to fill the cores by its first column."""
+    """Spread a small scan over all cores by its first column, since parsing costs far more than reading.
+
+    Spark cuts a small input into about one split per core, but most of them may hold no row group.
+    """
     cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if 2 * payloads.rdd.getNumPartitions() > cores:
+    if payloads.rdd.getNumPartitions() > cores:
         return payloads
     return payloads.repartition(cores, payloads.columns[0])
 

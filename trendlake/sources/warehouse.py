@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,21 +52,22 @@ class Warehouse:
         self.data_dir = data_dir
         self._out_dir = out_dir
 
-    @cached_property
+    @property
     def folder(self) -> str:
-        return self._out_dir or scratch_folder(self.spark)
+        if self._out_dir is None:
+            self._out_dir = scratch_folder(self.spark)
+        return self._out_dir
 
     def input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
     def read(self, name: str) -> DataFrame:
         """An input table as the jobs have left it in ``out_dir``, or as it was landed if they have not written it."""
-        if self._out_dir and name == "trades":
-            return self.ledger().trades().select(*schemas.column_types(schemas.TRADES))
-        maintained = {"candles": self.candles, "book_events": self.book_events, "ticks": self.ticks}
-        if self._out_dir and name in maintained and not (table := maintained[name]()).is_new:
-            return table.read()
-        return self.input(name)
+        maintained = {"candles": self.candles, "trades": self.ledger, "book_events": self.book_events, "ticks": self.ticks}
+        if self._out_dir is None or (table := maintained[name]()).is_new:
+            return self.input(name)
+        rows = table.trades() if isinstance(table, Ledger) else table.read()
+        return rows.select(*schemas.column_types(schemas.INPUTS[name]))
 
     def table(self, name: str, schema: str, **options) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, **options)

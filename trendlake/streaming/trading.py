@@ -19,7 +19,7 @@ from trendlake.sources.schemas import BOOK_EVENTS
 from trendlake.sources.warehouse import Warehouse
 from trendlake.streaming.runner import DRAIN, Pace, arrivals, run_stream
 
-SUBSCRIPTIONS = "market string, channel bigint, last_seq bigint"
+SUBSCRIPTIONS = "market string, channel bigint, last_seq bigint, last_frame_id bigint"
 POSITION_SUMMARY = "base string, quote string, n_pending bigint, n_open bigint, n_closed bigint, mean_ratio double"
 
 
@@ -95,6 +95,8 @@ def live_trade_tracking(spark: SparkSession, data_dir: str, out_dir: str | None
     subscriptions = warehouse.keyed_table("state/subscriptions", SUBSCRIPTIONS, ["market"])
 
     def handle(batch: DataFrame, run: str) -> None:
+        if subscriptions.has_run(run):
+            return
         parsed = materialize(frames.parse_frames(spread(batch)), spark)
         arrived = materialize(feed.in_arrival_order(parsed, subscriptions.read()))
         late = arrived.filter("late").withColumns({"payload": frames.frame_text(), "reason": F.lit("late")})
@@ -104,7 +106,7 @@ def live_trade_tracking(spark: SparkSession, data_dir: str, out_dir: str | None
         books = LiveBooks(warehouse, "feed_books", materialize(frames.book_events(timely)))
         _track_batch(warehouse, materialize(books.ticks()), run, strategy, wait_for_snapshot=True)
         books.save(run)
-        subscriptions.upsert(timely.groupBy("market", "channel").agg(F.max("seq").alias("last_seq")), run)
+        subscriptions.upsert(feed.subscriptions_after(timely), run)
 
     run_stream(warehouse, "tracking", arrivals(warehouse, "raw_frames", pace), handle, pace)
     return steps.tracked_outcomes(warehouse.ledger().read(), strategy)
