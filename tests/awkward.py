@@ -50,7 +50,7 @@ def _candles(random: Random) -> list[dict]:
         for step in range(2 - count, 2):
             price += random.choice((-1, 0, 1, 1, 2, 2, _mostly(random, 1, 24))) / 16
             shape = {"high": price + random.randrange(8) / 16, "low": _mostly(random, price - 0.25, None, 0.0, price + 1)}
-            shape |= {"open": _mostly(random, price, None), "volume": _mostly(random, 8.0 + step % 5, None, -1.0)}
+            shape |= {"open": _mostly(random, price, None), "volume": _mostly(random, 10.0 * weight + step % 5, None, -1.0)}
             average = 0.0 if (quote, step) == ("TINY", -230) else _mostly(random, price, price, price, None)
             if random.random() < 0.99:
                 rows.append(candle(quote, 900 * step + _mostly(random, 0, 0, 0, 0.5), average, **shape))

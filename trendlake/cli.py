@@ -10,7 +10,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.plans import books, ingest, ledger, models, research, screening, trading
 from trendlake.session import build_session
@@ -70,12 +70,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save = JOBS[options.pop("job")], options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("trendlake").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = job(spark or build_session(), **options)
     if save:
         result.write.parquet(save)
     else:

@@ -86,9 +86,12 @@ def fit_segments(profiles: DataFrame, segments: int, restarts: int = 3) -> DataF
     if not count:
         return spark.createDataFrame([], SEGMENT_MODEL)
     scale = [1 / deviation if deviation else 0.0 for deviation in spread]
-    points = profiles.select(array_to_vector(F.array(*_scaled(scale))).alias("features"))
-    fits = (KMeans(k=segments, seed=seed, maxIter=100).fit(points) for seed in range(restarts))
-    centres = sorted(centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters())
+    centres = [[0.0] * len(scale)]
+    if any(scale):
+        points = profiles.select(array_to_vector(F.array(*_scaled(scale))).alias("features"))
+        fits = (KMeans(k=segments, seed=seed, maxIter=100).fit(points) for seed in range(restarts))
+        best = min(fits, key=lambda fit: fit.summary.trainingCost)
+        centres = sorted(centre.tolist() for centre in best.clusterCenters())
     return spark.range(1).select(F.posexplode(F.lit(centres)).alias("segment", "centre"), F.lit(scale).alias("scale"))
 
 
