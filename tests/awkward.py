@@ -49,8 +49,14 @@ def _candles(random: Random) -> list[dict]:
         price, count = 60.0 if weight > 1 else 90.0, 260 + 200 * (weight - 1)
         for step in range(2 - count, 2):
             price += random.choice((-1, 0, 1, 1, 2, 2, _mostly(random, 1, 24))) / 16
-            shape = {"high": price + random.randrange(8) / 16, "low": _mostly(random, price - 0.25, None, 0.0, price + 1)}
-            shape |= {"open": _mostly(random, price, None), "volume": _mostly(random, 10.0 * weight + step % 5, None, -1.0)}
+            shape = {
+                "high": price + random.randrange(8) / 16,
+                "low": _mostly(random, price - 0.25, None, 0.0, price + 1),
+            }
+            shape |= {
+                "open": _mostly(random, price, None),
+                "volume": _mostly(random, 10.0 * weight + step % 5, None, -1.0),
+            }
             average = 0.0 if (quote, step) == ("TINY", -230) else _mostly(random, price, price, price, None)
             if random.random() < 0.99:
                 rows.append(candle(quote, 900 * step + _mostly(random, 0, 0, 0, 0.5), average, **shape))
@@ -66,7 +72,9 @@ def _tickers() -> list[dict]:
     names = [f"USDT_{quote}" for quote in ("BIG", "AAA", "ΩBB", "NEW_X", "")] + ["USDT", "usdt_aaa", "BIG_AAA"]
     whole = json.dumps({name: {"id": number} for number, name in enumerate(names)})
     payloads = [whole, whole, whole[:-5], None, "{}", '{"USDT_DAI":{"id":1},"USDT_aaa":{}}', '{"USDT_aaa":{"id":2}}']
-    return [{"fetch_id": number, "run_at": at(300 + 1500 * number), "payload": text} for number, text in enumerate(payloads)]
+    return [
+        {"fetch_id": number, "run_at": at(300 + 1500 * number), "payload": text} for number, text in enumerate(payloads)
+    ]
 
 
 def _responses(random: Random) -> list[dict]:
@@ -111,7 +119,9 @@ def _events(random: Random) -> list[dict]:
             seconds = 60 * (place - 40 * weight) + _mostly(random, 0, -1000, 1000) - DAY
             where = {"market": f"USDT_{quote}", "msg_idx": place % 2, "ts": at(seconds)}
             for side, price, size in levels or [(None, None, None)]:
-                rows.append(event(place // 2, kind, _mostly(random, side, None), price, _mostly(random, size, None), **where))
+                rows.append(
+                    event(place // 2, kind, _mostly(random, side, None), price, _mostly(random, size, None), **where)
+                )
     return rows
 
 
@@ -132,7 +142,11 @@ def _frames(random: Random) -> list[dict]:
         messages = _messages(random, 120 * weight)
         for seq in range(60 * weight):
             seconds = 120 * seq / weight
-            frame = [channel, seq, [_wire_message(random, *message, seconds) for message in messages[2 * seq : 2 * seq + 2]]]
+            frame = [
+                channel,
+                seq,
+                [_wire_message(random, *message, seconds) for message in messages[2 * seq : 2 * seq + 2]],
+            ]
             strays = ([1010], None, "[7,", [channel, seq, [["o", 1]]], [99, seq, []], json.dumps(frame))
             for payload in _mostly(random, [frame], []) + random.sample(strays, random.choice((0, 0, 0, 1))):
                 arrival = at(seconds + _mostly(random, 0, 0.001, 400))
@@ -173,7 +187,9 @@ def _changes(random: Random) -> list[dict]:
     rows = []
     for number in range(70):
         for version in random.sample(range(90), 60 if number == 6 else random.randrange(4)):
-            op = "update" if number == 6 else random.choice(("insert", "update", "update", "update", "delete", "UPDATE"))
+            op = "update" if number == 6 else random.choice(
+                ("insert", "update", "update", "update", "delete", "UPDATE")
+            )
             values = {"base": "USDT", "quote": random.choice(list(WEIGHTS)), "target": 99 + version / 16, "open": 100.0}
             values = {name: random.choice((value, value, None)) for name, value in values.items()}
             values |= _mostly(random, {}, {"close_at": at(900), "close": 101.0})

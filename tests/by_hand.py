@@ -21,7 +21,10 @@ def best_prices(events: list[dict]) -> list[tuple]:
                 book[row["price"]] = row
                 if kind == "o" and row["size"] < 1e-10:
                     del book[row["price"]]
-        bids, asks = ([(float(price), row["size"]) for price, row in book.items() if row["side"] == side] for side in ("bid", "ask"))
+        bids, asks = (
+            [(float(price), row["size"]) for price, row in book.items() if row["side"] == side]
+            for side in ("bid", "ask")
+        )
         ticks.append((market, seq, msg_idx, *max(bids, default=(None, None)), *min(asks, default=(None, None))))
     return ticks
 
@@ -66,7 +69,8 @@ class HandTrade:
     def live_through(self, ticks: list[dict], raises: list[tuple] = ()) -> "HandTrade":
         """See ticks and (time, average) raises in time order, raises first."""
         steps = [((row["ts"], 1, row["seq"], row["msg_idx"]), row) for row in ticks]
-        for (when, is_tick, *_), step in sorted(steps + [((when, 0), average) for when, average in raises], key=lambda pair: pair[0]):
+        steps += [((when, 0), average) for when, average in raises]
+        for (when, is_tick, *_), step in sorted(steps, key=lambda pair: pair[0]):
             if is_tick:
                 self.see(step)
             else:

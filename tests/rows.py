@@ -86,7 +86,9 @@ def entry(quote: str, seconds: float, target: float = 99.5, confidence: float =
     return {"quote": quote, "timestamp": at(seconds), "average": 100.0, "target": target, "confidence": confidence}
 
 
-def event(seq: int, kind: str, side: str | None = None, price: float | None = None, size: float | None = None, **values) -> dict:
+def event(
+    seq: int, kind: str, side: str | None = None, price: float | None = None, size: float | None = None, **values
+) -> dict:
     level = {"side": side, "price": None if price is None else Decimal(f"{price:.8f}"), "size": size}
     return {"market": "USDT_AAA", "seq": seq, "msg_idx": 0, "ts": at(seq), "kind": kind} | level | values
 

@@ -14,13 +14,25 @@ def snapshot(asks: dict, bids: dict, *time: str) -> list:
 
 
 def parse(spark, *payloads):
-    return frames.parse_frames(frame_of(spark, "raw_frames", [feed_frame(*numbered) for numbered in enumerate(payloads)]))
+    return frames.parse_frames(
+        frame_of(spark, "raw_frames", [feed_frame(*numbered) for numbered in enumerate(payloads)])
+    )
 
 
 def test_a_market_list_counts_only_if_every_entry_has_an_integer_id(spark):
     good = r'{"USDT_A":{"id":1,"more":[]},"USDT_B_C":{"id":2},"USDT_Ω":{"id":3},"USDT":{"id":4},"usdt_d":{"id":5}}'
-    bad = [None, "", "[]", '[{"USDT_X":{"id":1}}]', '{"USDT_X":{"id":1}} x', '{"USDT_X":{"id":1}', "{'USDT_X':{'id':1}}"]
-    bad += ['{"USDT_X":{"id":1},"USDT_Y":%s}' % value for value in ("{}", "null", "1", '{"id":"2"}', '{"id":2.5}', '""')]
+    bad = [
+        None,
+        "",
+        "[]",
+        '[{"USDT_X":{"id":1}}]',
+        '{"USDT_X":{"id":1}} x',
+        '{"USDT_X":{"id":1}',
+        "{'USDT_X':{'id':1}}",
+    ]
+    bad += [
+        '{"USDT_X":{"id":1},"USDT_Y":%s}' % value for value in ("{}", "null", "1", '{"id":"2"}', '{"id":2.5}', '""')
+    ]
     rows = [{"fetch_id": number, "run_at": at(), "payload": text} for number, text in enumerate([good, "{}", *bad])]
     documents = tickers.parse_market_lists(frame_of(spark, "raw_tickers", rows))
     assert [error for _, error in tuples(documents, "fetch_id", "error")] == [None, None] + ["payload"] * len(bad)
@@ -35,7 +47,9 @@ def test_one_bad_element_rejects_a_whole_chart_response(spark):
     rejected = [[good, good | fault] for fault in spoilt] + [[good, None], [good, 1], [good, [good]], None, "", "null"]
     rejected += [json.dumps(good), json.dumps([good])[:-1], json.dumps([good]) + "]", '{"error":"busy"}']
     rows = [response(number, "AAA", 0, payload) for number, payload in enumerate(accepted + rejected)]
-    rows += [response(100 + number, "AAA", 0, [good], http_status=status) for number, status in enumerate((None, 199, 300))]
+    rows += [
+        response(100 + number, "AAA", 0, [good], http_status=status) for number, status in enumerate((None, 199, 300))
+    ]
     parsed = charts.parse_responses(frame_of(spark, "raw_charts", rows))
     errors = [None] * len(accepted) + ["payload"] * len(rejected) + ["http"] * 3
     assert [error for _, error in tuples(parsed, "fetch_id", "error")] == errors
@@ -66,21 +80,36 @@ def test_frames_are_told_apart_in_any_json_spelling(spark):
             *([channel, 1, []] for channel in ("7", -7, 7.5, 2**32, 10**30)),
             *([7, 1, "[]"], [7, 1, [], []], '[7,1,[["t"],]]', [7, 2**32, [DELTA]]),
             *([7, 1, [DELTA, bad]] for bad in (None, [], [1], "t", '["t"]', ["o"], ["i"], ["i", {}], [*DELTA, "1"])),
-            *([7, 1, [["o", *fields]]] for fields in (["1", "1.0", "1"], [1, 1.0, "1"], [1, "n/a", "1"], [1, "1", "1", 5])),
+            *(
+                [7, 1, [["o", *fields]]]
+                for fields in (["1", "1.0", "1"], [1, 1.0, "1"], [1, "n/a", "1"], [1, "1", "1", 5])
+            ),
             *([7, 1, [bad]] for bad in (snapshot({"1.0": 1}, {}), snapshot({"x": "1"}, {}), [*book, 5], [*book, {}])),
         ],
     }
     parsed = parse(spark, *(payload for payloads in shapes.values() for payload in payloads))
     wanted = [shape for shape, payloads in shapes.items() for _ in payloads]
     assert tuples(parsed, "frame_id", "shape") == list(enumerate(wanted))
-    assert {reason for (reason,) in tuples(frames.malformed(parsed), "reason")} == {"no_payload", "not_json", "not_a_frame", "bad_content"}
+    assert {reason for (reason,) in tuples(frames.malformed(parsed), "reason")} == {
+        "no_payload",
+        "not_json",
+        "not_a_frame",
+        "bad_content",
+    }
 
 
 def test_messages_survive_a_round_trip(spark):
-    messages = [DELTA, ["t", "a b", 3], snapshot({}, {"1.00000000": "0"}, "7"), ["nöte", 'é\n"],["', {"a": [1.5, None]}]]
+    messages = [
+        DELTA,
+        ["t", "a b", 3],
+        snapshot({}, {"1.00000000": "0"}, "7"),
+        ["nöte", 'é\n"],["', {"a": [1.5, None]}],
+    ]
     for sent in (messages[:3], messages):
         decoded = frames.frame_messages(parse(spark, [7, 1, sent]))
-        assert [(kind, json.loads(text)) for _, kind, text in tuples(decoded, "msg_idx", "kind", "msg")] == [(message[0], message) for message in sent]
+        assert [(kind, json.loads(text)) for _, kind, text in tuples(decoded, "msg_idx", "kind", "msg")] == [
+            (message[0], message) for message in sent
+        ]
 
 
 def test_the_first_data_frame_picks_the_channel_for_good(spark):
@@ -91,7 +120,9 @@ def test_the_first_data_frame_picks_the_channel_for_good(spark):
 
 def test_events_of_snapshots_deltas_and_other_kinds(spark):
     both_sides = snapshot({"10.00000000": "1", "11.00000000": "0"}, {"10.00000000": "3"}, "1709640005000")
-    events = frames.book_events(parse(spark, [7, 1, [both_sides, snapshot({}, {}), ["o", 2, "9.00000001", "0"], ["t"]]]))
+    events = frames.book_events(
+        parse(spark, [7, 1, [both_sides, snapshot({}, {}), ["o", 2, "9.00000001", "0"], ["t"]]])
+    )
     assert tuples(events, "msg_idx", "price", "side", "size", "ts") == [
         (0, 10, "bid", 3, at(5)),
         (0, 11, "ask", 0, at(5)),

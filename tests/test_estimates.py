@@ -30,7 +30,8 @@ def assert_quantiles(row: dict, values: np.ndarray, shares: dict[str, float], er
 
 
 def test_spread_quantiles(spark, data_dir):
-    statement = f"SELECT unnest([market, NULL]) AS market, (ask - bid) / bid AS value FROM ({plain_sql('tradable_ticks')})"
+    ticks = plain_sql("tradable_ticks")
+    statement = f"SELECT unnest([market, NULL]) AS market, (ask - bid) / bid AS value FROM ({ticks})"
     groups = grouped_values(run_sql(data_dir, statement), "market")
     for row in dicts(books.spread_quantiles(spark, data_dir)):
         values = groups.pop((row["market"],))

@@ -40,7 +40,9 @@ def test_the_direction_model_beats_the_short_mean_on_later_candles(spark, sample
         FROM priced c JOIN priced later ON later.quote = c.quote AND later.timestamp = c.timestamp + INTERVAL 1 HOUR
         WHERE c.n > 30 AND c.timestamp >= '{DEFAULT_TRAIN_UNTIL}'
     """
-    assert_beats_baseline(models.direction_model(spark, sample_dir, str(tmp_path)), run_sql(sample_dir, statement), "rose")
+    assert_beats_baseline(
+        models.direction_model(spark, sample_dir, str(tmp_path)), run_sql(sample_dir, statement), "rose"
+    )
     assert list(tmp_path.glob("models/direction/*/metadata"))
 
 
@@ -59,7 +61,9 @@ def test_features_do_not_depend_on_later_candles(spark, awkward_dir):
     rewritten = candles.withColumn("average", F.when(F.col("timestamp") >= at(-900), 3).otherwise(1) * F.col("average"))
 
     def known_before_the_change(history):
-        directions = features.direction_examples(history, timedelta(hours=1), PRODUCTION).filter(F.col("known_at") < at(-900))
+        directions = features.direction_examples(history, timedelta(hours=1), PRODUCTION).filter(
+            F.col("known_at") < at(-900)
+        )
         entries = features.trade_examples(trades, history, PRODUCTION).filter(F.col("known_at") < at())
         return tuples(directions, "quote", "timestamp", "features"), tuples(entries, "id", "features")
 

@@ -27,13 +27,28 @@ def shuffles(plan: str) -> list[str]:
 def test_the_screen_filters_at_the_scan_and_limits_before_its_shuffle(spark, awkward_dir, plan_of):
     plan = plan_of(JOBS["screen_funnel"](spark, awkward_dir))
     for pushed in re.findall(r"PushedFilters: .*", plan):
-        assert all(part in pushed for part in ("EqualTo(base,USDT)", "EqualTo(period,900)", "LessThanOrEqual(timestamp"))
+        assert all(
+            part in pushed for part in ("EqualTo(base,USDT)", "EqualTo(period,900)", "LessThanOrEqual(timestamp")
+        )
     assert "close:double" not in plan
     assert "201, Partial" in plan
     assert "Python" not in plan and "Arrow" not in plan
 
 
-@pytest.mark.parametrize("name", ["latest_indicators", "rolling_indicators", "trend_episodes", "bid_changes", "time_weighted_spread", "snapshot_reconciliation", "book_depth", "equity_curve", "trade_performance"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "latest_indicators",
+        "rolling_indicators",
+        "trend_episodes",
+        "bid_changes",
+        "time_weighted_spread",
+        "snapshot_reconciliation",
+        "book_depth",
+        "equity_curve",
+        "trade_performance",
+    ],
+)
 def test_all_windows_and_aggregates_share_one_shuffle(spark, awkward_dir, plan_of, name):
     assert len(shuffles(plan_of(JOBS[name](spark, awkward_dir)))) == 1
 

@@ -18,7 +18,10 @@ WRITERS = """
 """.split()
 REJECTS = {
     "candle_ingest": ("raw_charts", f"SELECT fetch_id FROM ({plain_sql('chart_responses')}) WHERE error IS NOT NULL"),
-    "book_feed_ingest": ("raw_frames", f"SELECT frame_id FROM ({plain_sql('parsed_frames')}) WHERE shape = 'malformed'"),
+    "book_feed_ingest": (
+        "raw_frames",
+        f"SELECT frame_id FROM ({plain_sql('parsed_frames')}) WHERE shape = 'malformed'",
+    ),
 }
 
 
@@ -26,7 +29,9 @@ REJECTS = {
 def survived(spark, awkward_dir, tmp_path_factory):
     out_dirs = {name: str(tmp_path_factory.mktemp(name)) for name in WRITERS}
     with Crashes().installed() as crashes, ThreadPoolExecutor(6) as pool:
-        results = {name: pool.submit(crashes.survive, JOBS[name], spark, awkward_dir, out_dirs[name]) for name in WRITERS}
+        results = {
+            name: pool.submit(crashes.survive, JOBS[name], spark, awkward_dir, out_dirs[name]) for name in WRITERS
+        }
     return {name: (results[name], Warehouse(spark, awkward_dir, out_dirs[name])) for name in WRITERS}
 
 
@@ -46,7 +51,9 @@ def test_tracking_removes_rejected_trades_and_leaves_others_untouched(survived):
     rejected = tuples(followed.filter("status LIKE 'too%'"), "id", "status")
     assert rejected and tuples(warehouse.ledger().read().dropna(subset="removed"), "id", "removed") == rejected
     assert warehouse.read("trades").count() == warehouse.input("trades").count() - len(rejected)
-    assert_same_rows(*(trades.join(followed, "id", "left_anti") for trades in (warehouse.read("trades"), warehouse.input("trades"))))
+    assert_same_rows(
+        *(trades.join(followed, "id", "left_anti") for trades in (warehouse.read("trades"), warehouse.input("trades")))
+    )
 
 
 def test_a_deleted_id_stays_deleted_and_stray_changes_are_quarantined(spark, tmp_path):
@@ -54,7 +61,10 @@ def test_a_deleted_id_stays_deleted_and_stray_changes_are_quarantined(spark, tmp
         return {"trade_id": number, "version": 1, "op": op, "changed_at": at(), "target": 5.0}
 
     out_dir = str(tmp_path / "out")
-    first = {"trades": [trade(1, "AAA", 1)], "trade_changes": [change(1, "Update"), change(2, "delete"), change(3, "update")]}
+    first = {
+        "trades": [trade(1, "AAA", 1)],
+        "trade_changes": [change(1, "Update"), change(2, "delete"), change(3, "update")],
+    }
     ledger.ledger_merge(spark, land_all(tmp_path / "first", first), out_dir)
     second = land_all(tmp_path / "second", first | {"trade_changes": [change(2, "insert"), change(4, "insert")]})
     assert tuples(ledger.ledger_merge(spark, second, out_dir), "id", "target") == [(1, 1), (4, 5)]
@@ -63,7 +73,8 @@ def test_a_deleted_id_stays_deleted_and_stray_changes_are_quarantined(spark, tmp
 
 
 def test_the_queue_offers_each_entry_once(spark, tmp_path):
-    folders = land_all(tmp_path / "in", {"shortlist_entries": [entry("AAA", 0), entry("AAA", 300)]}), str(tmp_path / "out")
+    entries = [entry("AAA", 0), entry("AAA", 300)]
+    folders = land_all(tmp_path / "in", {"shortlist_entries": entries}), str(tmp_path / "out")
     assert [trading.consume_shortlist(spark, *folders).count() for _ in range(2)] == [2, 0]
     assert Warehouse(spark, *folders).shortlist_reads().read().count() == 2
 
@@ -71,10 +82,12 @@ def test_the_queue_offers_each_entry_once(spark, tmp_path):
 def test_the_jobs_hand_a_trade_from_the_screen_to_its_exit(spark, tmp_path):
     def book(seq: int, seconds: int, bid: float) -> dict:
         sides = [{f"{bid + 0.125:.8f}": "1"}, {f"{bid:.8f}": "1"}]
-        return feed_frame(seq, [7, seq, [["i", {"currencyPair": "USDT_AAA", "orderBook": sides}]]], received_at=at(seconds))
+        return feed_frame(
+            seq, [7, seq, [["i", {"currencyPair": "USDT_AAA", "orderBook": sides}]]], received_at=at(seconds)
+        )
 
-    data_dir = tmp_path / "in"
-    folders = land_all(data_dir, {"candles": uptrend("AAA"), "raw_frames": [book(1, 130, 127.5)]}), str(tmp_path / "out")
+    data_dir, tables = tmp_path / "in", {"candles": uptrend("AAA"), "raw_frames": [book(1, 130, 127.5)]}
+    folders = land_all(data_dir, tables), str(tmp_path / "out")
     screening.shortlist_refresh(spark, *folders)
     assert tuples(trading.trade_admission(spark, *folders), "id", "origin") == [(1, "admitted")]
     assert tuples(trading.trade_tracking(spark, *folders, trade_ids=[1]), "status", "open") == [("open", 127.625)]

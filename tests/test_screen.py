@@ -1,7 +1,6 @@
 from datetime import date
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -65,7 +64,9 @@ def test_a_raise_trails_the_newest_candle_or_adds_its_fixed_share(spark):
     candles = [candle("LOW", 0, 90), candle("HIGH", -9e6, 110), candle("BLANK", 0, None), candle("BLANK", -900, 500)]
     trades = [trade(number, quote, 100) for number, quote in enumerate(("LOW", "HIGH", "BLANK", "NONE"))]
     trades += [trade(8, "HIGH", 100, close_at=at()), trade(9, "HIGH", 100, base="LOW")]
-    raised = ratchet.raise_once(frame_of(spark, "trades", trades), frame_of(spark, "candles", candles), at(), PRODUCTION)
+    raised = ratchet.raise_once(
+        frame_of(spark, "trades", trades), frame_of(spark, "candles", candles), at(), PRODUCTION
+    )
     assert dict(tuples(raised, "id", "target")) == pytest.approx({0: 100.25, 1: 109.45, 2: 100.25})
 
 
@@ -76,13 +77,27 @@ def test_an_empty_screen_replaces_the_shortlist(spark, tmp_path):
     assert Warehouse(spark, *folders).shortlist().read().isEmpty()
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "500"], ids=["small store", "large store"])
+def test_a_cycle_reaches_back_for_candles_however_old(spark, tmp_path, split_bytes):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    ancient = [candle("SPOILT", -9e7, 1e6), candle("SOUND", -9e7, 1.0), candle("GONE", -9e7, 200.0)]
+    tables = {"candles": uptrend("SPOILT", 200) + uptrend("SOUND", 200) + ancient, "trades": [trade(1, "GONE", 100)]}
+    folders = land_all(tmp_path / "in", tables), str(tmp_path / "out")
+    assert tuples(screening.shortlist_refresh(spark, *folders), "quote") == [("SOUND",)]
+    assert tuples(Warehouse(spark, *folders).read("trades"), "target") == [(199,)]
+
+
 def test_a_missing_candle_table_fails_instead_of_emptying_the_shortlist(spark, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
         screening.shortlist_refresh(spark, str(tmp_path / "mistyped"), str(tmp_path / "out"))
 
 
 def test_another_base_and_period_can_be_screened(spark, tmp_path):
-    rows = [row | {"base": "BIG", "period": 300, "timestamp": at(300 * (step - 219))} for step, row in enumerate(uptrend("AAA"))]
+    rows = [
+        row | {"base": "BIG", "period": 300, "timestamp": at(300 * (step - 219))}
+        for step, row in enumerate(uptrend("AAA"))
+    ]
     data_dir = land_all(tmp_path, {"candles": rows + uptrend("BBB")})
     entries = screening.shortlist_refresh(spark, data_dir, strategy=Strategy(base="BIG", period=300))
     assert tuples(entries, "quote") == [("AAA",)]

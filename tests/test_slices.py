@@ -21,7 +21,9 @@ def test_a_hot_key_is_cut_evenly_however_its_order_is_spread(spark):
 
 def test_running_aggregates_cross_slices_that_hold_only_nulls(sliced_spark):
     values = [number % 7 if number % 60 == 5 else None for number in range(200)]
-    rows = sliced_spark.createDataFrame([("k", *pair) for pair in enumerate(values)], "key string, place int, value int")
+    rows = sliced_spark.createDataFrame(
+        [("k", *pair) for pair in enumerate(values)], "key string, place int, value int"
+    )
     slices = Slices(rows, ["key"], ["place"])
     assert slices.most_slices > 10
     ran = slices.running(rows, sum=total("value"), max=highest("value"), last=nearest("value"))
@@ -39,7 +41,9 @@ def test_admission_is_exact_even_if_no_slice_can_guess_its_start(sliced_spark, l
 
 
 def test_an_open_interval_is_not_laid_out_over_empty_centuries(spark):
-    intervals = spark.createDataFrame([("m", at(), None), ("m", at(), at(300)), ("m", at(9), at(8))], "market string, start timestamp, end timestamp")
+    intervals = spark.createDataFrame(
+        [("m", at(), None), ("m", at(), at(300)), ("m", at(9), at(8))], "market string, start timestamp, end timestamp"
+    )
     times = [at(-1), at(), at(300), at(300.000001), at(2e11)]
     events = spark.createDataFrame([("m", moment) for moment in times], "market string, ts timestamp")
     wanted = [(None, moment) for moment in times[1:]] + [(at(300), moment) for moment in times[1:3]]

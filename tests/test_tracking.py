@@ -1,4 +1,4 @@
-import dataclasses
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -37,7 +37,9 @@ def test_entry_and_exit_at_their_boundaries(spark):
     ]
     trades = [trade(number, f"Q{number}", target, **stored) for number, (target, stored, _, _) in enumerate(cases)]
     ticks = [tick(f"Q{number}", seq, *sides) for number, case in enumerate(cases) for seq, sides in enumerate(case[2])]
-    assert tuples(follow(spark, trades, ticks), "id", "status") == [(number, case[3]) for number, case in enumerate(cases)]
+    assert tuples(follow(spark, trades, ticks), "id", "status") == [
+        (number, case[3]) for number, case in enumerate(cases)
+    ]
 
 
 def test_a_wide_spread_pauses_entry_until_the_next_snapshot(spark):
@@ -59,33 +61,53 @@ def calm_ticks(random: Random, quote: str, count: int) -> list[dict]:
     return rows
 
 
-@pytest.mark.parametrize("seed", range(40))
+def tape_of(rows: list[dict]) -> stops.Tape:
+    columns = {name: np.array([row[name] for row in rows]) for name in ("ts", "seq", "msg_idx", "is_raise")}
+    bid, ask = (np.array([row[name] for row in rows], dtype=float) for name in ("bid", "ask"))
+    return stops.Tape(
+        **columns,
+        bid=bid,
+        ask=ask,
+        tradable=(ask > 0) & ~columns["is_raise"],
+        can_enter=(ask - bid) / bid <= 0.0025,
+        can_exit=(ask - bid) / ask <= 0.0025,
+        is_snapshot=np.array([row["kind"] == "i" and not row["is_raise"] for row in rows]),
+        reach=np.maximum.accumulate(columns["ts"]),
+    )
+
+
+def positions_of(trades: list[HandTrade]) -> stops.Positions:
+    blanks = {"double": np.nan, "boolean": False}
+    state = {name: np.full(len(trades), blanks.get(kind, stops.UNSET)) for name, kind in tracking.STATE.items()}
+    for name, kind in {"status": object, "since": int, "target": float, "open": float, "waited": int}.items():
+        state[name] = np.array([getattr(trade, name) for trade in trades], dtype=kind)
+    return stops.Positions(**state | {"stop_factor": np.array([trade.keep for trade in trades])})
+
+
+@pytest.mark.parametrize("seed", range(60))
 def test_a_tape_in_pieces_and_blocks_equals_one_tick_at_a_time(monkeypatch, seed):
     monkeypatch.setattr(stops, "BLOCK_TICKS", 8)
     random, waits = Random(seed), seed % 2 == 1
-    rows = [row | {"ts": int(row["ts"].timestamp()), "is_raise": random.random() < 0.01} for row in calm_ticks(random, "A", 400)]
-    columns = {name: np.array([row[name] for row in rows]) for name in ("ts", "seq", "msg_idx", "is_raise")}
-    columns |= {name: np.array([row[name] for row in rows], dtype=float) for name in ("bid", "ask")}
-    columns["tradable"] = (columns["ask"] > 0) & ~columns["is_raise"]
-    columns["is_snapshot"] = np.array([row["kind"] == "i" for row in rows]) & ~columns["is_raise"]
-
-    for start in random.sample(rows, 25):
-        given = {"since": start["ts"], "target": start["bid"] - random.random(), "open": random.choice((None, 100.0))}
-        wanted = HandTrade(**given, keep=random.choice((0.995, 0.98)), waits_for_snapshot=waits)
-        blank = dict.fromkeys(field.name for field in dataclasses.fields(stops.Position))
-        position = stops.Position(**blank | given | {"status": wanted.status, "stop_factor": wanted.keep, "waited": 0})
-        cut = random.randrange(10, 390)
-        for piece in (slice(0, cut), slice(cut - random.choice((0, 5)), None), slice(0, cut)):
-            if position.status in stops.LIVE:
-                stops.Tape({name: values[piece] for name, values in columns.items()}, PRODUCTION, waits).advance(position)
-        for row in rows:
-            if row["is_raise"]:
-                wanted.raise_stop(row["ts"], row["bid"])
-            else:
-                wanted.see(row)
-        for name in ("status", "open", "target", "highest_bid", "close", "waited"):
-            assert getattr(position, name) == getattr(wanted, name)
-        assert position.updated_at == wanted.followed_at
+    rows = calm_ticks(random, "AAA", 400)
+    rows = [row | {"ts": int(row["ts"].timestamp()), "is_raise": random.random() < 0.01} for row in rows]
+    wanted = [
+        HandTrade(start["ts"], start["bid"] - random.random(), keep, price, waits_for_snapshot=waits)
+        for start, keep, price in product(random.sample(rows, 20), (0.995, 0.98), (None, 100.0))
+    ]
+    held, cut = positions_of(wanted), random.randrange(10, 390)
+    for piece in (rows[:cut], rows[cut - random.choice((0, 5)) :], rows[:cut]):
+        end = len(piece) * np.isin(held.status, stops.LIVE)
+        stops.Advance(held, np.zeros_like(end), end, tape_of(piece), PRODUCTION, waits).run()
+
+    for hand, row in product(wanted, rows):
+        if row["is_raise"]:
+            hand.raise_stop(row["ts"], row["bid"])
+        else:
+            hand.see(row)
+    assert list(held.status) == [hand.status for hand in wanted]
+    assert list(held.updated_at) == [hand.followed_at or stops.UNSET for hand in wanted]
+    for name in ("open", "target", "highest_bid", "close", "waited"):
+        np.testing.assert_array_equal(getattr(held, name), np.array([getattr(hand, name) for hand in wanted], float))
 
 
 @pytest.mark.parametrize("waits", [False, True])
@@ -99,7 +121,19 @@ def test_positions_that_outlive_many_slices(sliced_spark, waits):
             hand = HandTrade(start["ts"], target, open=price, waits_for_snapshot=waits)
             for row in rows:
                 hand.see(row)
-            wanted.append((len(trades), hand.status, hand.target, hand.highest_bid, hand.followed_at or start["ts"], hand.close, hand.waited))
+            wanted.append(
+                (
+                    len(trades),
+                    hand.status,
+                    hand.target,
+                    hand.highest_bid,
+                    hand.followed_at or start["ts"],
+                    hand.close,
+                    hand.waited,
+                )
+            )
             trades.append(trade(len(trades), quote, target, open=price, open_at=start["ts"], updated_at=start["ts"]))
-    followed = follow(sliced_spark, trades, [row for rows in markets.values() for row in rows + rows[::7]], wait_for_snapshot=waits)
+    followed = follow(
+        sliced_spark, trades, [row for rows in markets.values() for row in rows + rows[::7]], wait_for_snapshot=waits
+    )
     assert tuples(followed, "id", "status", "target", "highest_bid", "updated_at", "close", "waited") == wanted

@@ -57,7 +57,11 @@ def step_through_time(data_dir: str) -> list[tuple]:
                 trade.raise_stop(now, row["average"])
             elif step == TICK:
                 trade.see(row)
-    return [(market, trade.since, trade.status, trade.target, trade.open, trade.ended_at, trade.close) for market in trades for trade in trades[market]]
+    return [
+        (market, trade.since, trade.status, trade.target, trade.open, trade.ended_at, trade.close)
+        for market in trades
+        for trade in trades[market]
+    ]
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
@@ -85,18 +89,23 @@ def test_a_setting_trades_as_it_would_alone(spark, awkward_dir):
         paths[row["market"]].append(row)
     for row in awkward_tables()["candles"]:
         if (row["base"], row["period"]) == ("USDT", 900):
-            raises[row["quote"]] += [(row["timestamp"] + timedelta(minutes=delay), row["average"]) for delay in (15, 20, 25)]
+            raises[row["quote"]] += [
+                (row["timestamp"] + timedelta(minutes=delay), row["average"]) for delay in (15, 20, 25)
+            ]
 
     wanted, last_trade = [], {}
-    for signal in run_sql(awkward_dir, f"FROM ({plain_sql('shortlist_history')}) ORDER BY quote, timestamp").to_pylist():
+    signals = run_sql(awkward_dir, f"FROM ({plain_sql('shortlist_history')}) ORDER BY quote, timestamp")
+    for signal in signals.to_pylist():
         quote, since = signal["quote"], signal["timestamp"] + timedelta(minutes=15)
         if quote not in last_trade or (last_trade[quote].ended_at or since) < since:
-            trade = HandTrade(since, 0.99 * signal["average"], keep=0.99).live_through(paths[f"USDT_{quote}"], raises[quote])
+            trade = HandTrade(since, 0.99 * signal["average"], keep=0.99).live_through(
+                paths[f"USDT_{quote}"], raises[quote]
+            )
             last_trade[quote] = trade
             if trade.close:
                 wanted.append((quote, since, trade.ended_at, trade.close / trade.open - 1))
 
-    setting = "short_rows = 6 AND long_rows = 201 AND min_turnover = 6000 AND max_volatility = 0.02 AND stop_loss = 0.01"
+    setting = "(short_rows, long_rows, min_turnover, max_volatility, stop_loss) = (6, 201, 6000D, 0.02D, 0.01D)"
     traded = tuning.trades_by_setting(candles, ticks, tuning.DEFAULT_GRID, PRODUCTION).filter(setting)
     assert len(wanted) > 50
     assert tuples(traded, "quote", "timestamp", "ended_at", "gain") == wanted

@@ -50,7 +50,7 @@ def replay_queue(entries: DataFrame, ticks: DataFrame, strategy: Strategy) -> Da
 
 
 def on_candles(candles: DataFrame, strategy: Strategy) -> DataFrame:
-    """Enter at trending candles that have a full history, hold one position per quote, and exit under the rising stop."""
+    """Enter at trending candles with a full history, one position per quote, and exit under the rising stop."""
     priced = priced_series(candles, strategy)
     slices = indicators.series_slices(priced, ["quote"], strategy)
     rolled = indicators.rolling(priced, slices, strategy, oldest=F.lag("average", strategy.long_rows - 1).over)
@@ -64,7 +64,9 @@ def on_candles(candles: DataFrame, strategy: Strategy) -> DataFrame:
         F.col("average").alias("open"),
         (F.col("average") * strategy.stop_factor).alias("target"),
     )
-    return relay(slices, openings, lambda bundle: _hold_positions(bundle, strategy), StructType.fromDDL(CANDLE_POSITIONS))
+    return relay(
+        slices, openings, lambda bundle: _hold_positions(bundle, strategy), StructType.fromDDL(CANDLE_POSITIONS)
+    )
 
 
 def _hold_positions(bundle: pa.Table, strategy: Strategy) -> pa.Table:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trendlake.operators.candles import fault_tests
 from trendlake.operators.slices import Slices
+from trendlake.session import materialize
 from trendlake.sources.schemas import CANDLE_KEY, SERIES_KEY
 
 # How a candle can be extreme, each as a log ratio, with the least spread that is assumed for it. Without that floor,
@@ -30,7 +31,9 @@ def shapes(candles: DataFrame) -> DataFrame:
             recent = F.sort_array(F.filter(F.array(*earlier), lambda value: value > 0))
             return F.log(F.try_divide(name, F.get(recent, F.shiftright(F.size(recent), 1))))
 
-        measures = F.array(F.log(F.try_divide("high", "low")), F.abs(against_recent("average")), against_recent("volume"))
+        measures = F.array(
+            F.log(F.try_divide("high", "low")), F.abs(against_recent("average")), against_recent("volume")
+        )
         return rows.withColumn("measures", measures)
 
     tests = fault_tests()
@@ -47,16 +50,20 @@ def learn_profiles(candle_shapes: DataFrame) -> DataFrame:
     places = range(len(MIN_SPREADS))
     sound = F.when(F.isnull("impossible"), F.col("measures"))
     quantiles = [F.percentile_approx(sound[at], [0.5, 0.9], 1000) for at in places]
-    own = candle_shapes.groupBy(*SERIES_KEY).agg(
-        (F.count(sound) >= _MIN_CANDLES).alias("is_long"),
-        F.array(*(pair[0] for pair in quantiles)).alias("typical"),
-        F.array(*(pair[1] - pair[0] for pair in quantiles)).alias("spread"),
+    own = materialize(
+        candle_shapes.groupBy(*SERIES_KEY).agg(
+            (F.count(sound) >= _MIN_CANDLES).alias("is_long"),
+            F.array(*(pair[0] for pair in quantiles)).alias("typical"),
+            F.array(*(pair[1] - pair[0] for pair in quantiles)).alias("spread"),
+        )
     )
     parts = ("typical", "spread")
     medians = (F.array(*(F.percentile_approx(F.col(part)[at], 0.5) for at in places)).alias(part) for part in parts)
     pooled = own.filter("is_long").groupBy("period").agg(F.struct(*medians).alias("pooled"))
     borrowed = F.when(~F.col("is_long"), F.col("pooled"))
-    return own.join(pooled, "period", "left").select(*SERIES_KEY, *(F.coalesce(borrowed[part], part).alias(part) for part in parts))
+    return own.join(pooled, "period", "left").select(
+        *SERIES_KEY, *(F.coalesce(borrowed[part], part).alias(part) for part in parts)
+    )
 
 
 def flag(candle_shapes: DataFrame, profiles: DataFrame, max_score: float) -> DataFrame:
@@ -66,7 +73,8 @@ def flag(candle_shapes: DataFrame, profiles: DataFrame, max_score: float) -> Dat
     """
 
     def scored(at: int, reason: str) -> Column:
-        score = (F.col("measures")[at] - F.col("typical")[at]) / F.greatest(F.col("spread")[at], F.lit(MIN_SPREADS[reason]))
+        spread = F.greatest(F.col("spread")[at], F.lit(MIN_SPREADS[reason]))
+        score = (F.col("measures")[at] - F.col("typical")[at]) / spread
         return F.struct(score.alias("score"), F.lit(reason).alias("reason"))
 
     worst = F.greatest(*(scored(at, reason) for at, reason in enumerate(MIN_SPREADS)))

@@ -98,7 +98,11 @@ def _with_roles(events: DataFrame) -> DataFrame:
     """The rows that touch a level and, ahead of each snapshot's, rows that clear the book. Repeats stay."""
     roles = F.array(F.when(is_snapshot(), _RESET), F.when(touches_level(), _WRITE))
     level = [F.when(F.col("role") == _WRITE, F.col(name)).alias(name) for name in LEVEL]
-    return events.withColumn("role", F.explode(roles)).dropna(subset="role").select(*MESSAGE_KEY, "role", "kind", *level)
+    return (
+        events.withColumn("role", F.explode(roles))
+        .dropna(subset="role")
+        .select(*MESSAGE_KEY, "role", "kind", *level)
+    )
 
 
 def _role_slices(events: DataFrame) -> Slices:
@@ -178,7 +182,7 @@ def depth_near_top(events: DataFrame, distance: float, every_seconds: int = QUAR
     rows = slices.running(rows, backwards=True, inclusive=True, to_come=total(is_reading.cast("int")))
     after_end = F.when(is_reading, F.col("to_come") - 1).otherwise(F.coalesce("end.to_come", F.lit(0)))
     read = (
-        _with_ends(materialize(rows) if slices.split else rows, slices, "to_come")
+        _with_ends(slices.reusable(rows), slices, "to_come")
         .filter((is_reading | _sets_level()) & (F.col("to_come") > after_end))
         .select("market", "bucket", *LEVEL, F.explode(F.sequence(after_end + 1, "to_come")).alias("reading"))
     )

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -43,10 +43,14 @@ def map_bundles(
     bundle = F.pmod(F.xxhash64(*slices.keys, "slice", *more_keys), F.lit(count)).alias("bundle")
     # Fresh aliases keep the two sides of a cogroup apart when both come from one table.
     first, *second = (rows.select(*(F.col(name).alias(name) for name in rows.columns), bundle) for rows in tagged)
+
+    def computed(*tables: pa.Table) -> pa.Table:
+        return compute(*tables).select(result.names).cast(result)
+
     if not second:
-        return first.groupBy("bundle").applyInArrow(lambda rows: compute(rows).cast(result), schema)
+        return first.groupBy("bundle").applyInArrow(lambda rows: computed(rows), schema)
     both = first.groupBy("bundle").cogroup(second[0].groupBy("bundle"))
-    return both.applyInArrow(lambda left, right: compute(left, right).cast(result), schema)
+    return both.applyInArrow(lambda left, right: computed(left, right), schema)
 
 
 def ordered(table: pa.Table, columns: Sequence[str]) -> pa.Table:

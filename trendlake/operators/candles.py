@@ -32,11 +32,11 @@ def only_quotes(rows: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def newest(candles: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """Each group's newest ``count`` candles, with ``age`` counting from 1.
+    """Each group's newest ``count`` candles, with ``age`` counting from 1. Copies of a candle share their age.
 
     Spark applies the limit in every task before the shuffle, so a long history is never moved.
     """
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("timestamp")))
+    age = F.dense_rank().over(Window.partitionBy(*keys).orderBy(F.desc("timestamp")))
     return candles.withColumn("age", age).filter(F.col("age") <= count)
 
 

@@ -22,7 +22,7 @@ from trendlake.operators.trends import priced_series
 from trendlake.session import materialize
 from trendlake.settings import Strategy
 
-# The chance that hashing may miss a pair right at the threshold, and one that is ten times closer to a correlation of 1.
+# The chance that hashing may miss a pair right at the threshold, and one ten times closer to a correlation of 1.
 MISS_AT_THRESHOLD, MISS_WHEN_CLOSE = 1e-4, 1e-12
 _ROWS_PER_VECTOR = 25  # a vector counts as this many rows towards a task's load
 _PRODUCT_ROWS = 512
@@ -102,7 +102,9 @@ def linked_groups(vectors: DataFrame, threshold: float) -> DataFrame:
         linked = np.flatnonzero(root != np.arange(len(tiles)))
         return pa.table({"node": tiles["quote"].take(linked), "root": tiles["quote"].take(root[linked])})
 
-    links = _tile_pairs(vectors.withColumn("bucket", F.size("returns"))).applyInArrow(spanning_forest, "node string, root string")
+    links = _tile_pairs(vectors.withColumn("bucket", F.size("returns"))).applyInArrow(
+        spanning_forest, "node string, root string"
+    )
     roots = connected_components(links)
     sizes = roots.groupBy(F.col("root").alias("group_quote")).agg((F.count("*") + 1).alias("group_size"))
     return (
@@ -114,7 +116,7 @@ def linked_groups(vectors: DataFrame, threshold: float) -> DataFrame:
 
 
 def _bands(bits: int, correlation: float, miss: float) -> int:
-    """How many independent codes of ``bits`` signs make a pair of this ``correlation`` agree in one, but for ``miss``."""
+    """How many codes of ``bits`` signs it takes for a pair to share none with a chance of at most ``miss``."""
     agree = (1 - math.acos(correlation) / math.pi) ** bits
     return 1 if agree == 1 else math.ceil(math.log(miss) / math.log1p(-agree))
 
@@ -148,7 +150,7 @@ def _unit_rows(returns: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _links(tiles: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The linked rows ``a < b`` of a group of ``_tile_pairs`` and their correlations, a strip of the product at a time."""
+    """The linked rows ``a < b`` of two tiles and their correlations, a strip of the product at a time."""
     units, tile = _unit_rows(tiles["returns"]), numbers(tiles, "tile")
     left, right = (np.flatnonzero(tile == numbers(tiles, end)) for end in ("low", "high"))
     others = units[right].T

@@ -22,7 +22,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _is_flat(edges: DataFrame) -> bool:
     """Whether every node has one edge and none is both a node and a root."""
     ends = edges.select("node", F.lit(1).alias("own")).union(edges.select("root", F.lit(0)))
-    return ends.groupBy("node").agg(F.sum("own").alias("own"), F.count("*").alias("n")).filter("own > 0 AND n > 1").isEmpty()
+    return (
+        ends.groupBy("node")
+        .agg(F.sum("own").alias("own"), F.count("*").alias("n"))
+        .filter("own > 0 AND n > 1")
+        .isEmpty()
+    )
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -38,4 +43,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_least_neighbours(edges), "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return (
+        edges.join(_least_neighbours(edges), "node")
+        .select(moved.alias("node"), F.col("least").alias("root"))
+        .distinct()
+    )

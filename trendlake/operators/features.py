@@ -59,7 +59,7 @@ def direction_examples(candles: DataFrame, horizon: timedelta, strategy: Strateg
 
 
 def trade_examples(trades: DataFrame, candles: DataFrame, strategy: Strategy) -> DataFrame:
-    """Settled trades and whether they ``won``, with the entry's slippage and the momentum of the last finished candle."""
+    """Settled trades and whether they ``won``, with their entry slippage and the last finished candle's momentum."""
     entries = trades.filter((F.col("base") == strategy.base) & is_settled() & positive("open_average")).select(
         "id",
         "quote",

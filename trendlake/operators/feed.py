@@ -18,7 +18,7 @@ def frame_headers(frames: DataFrame) -> DataFrame:
 
 
 def sequence_gaps(headers: DataFrame) -> DataFrame:
-    """Each run of lost ``seq`` values between two kept frames, and the first later snapshot, which repaired the book."""
+    """Each run of lost ``seq`` values between two kept frames, and the next snapshot, which repaired the book."""
     repair = F.when(F.col("snapshots") > 0, F.struct("seq", "received_at"))
     slices = Slices(headers.filter(F.isnotnull("seq")), ["market"], ["seq"])
     ahead = slices.running(kept_frames(headers), backwards=True, next_seq=nearest("seq"), repair=nearest(repair))

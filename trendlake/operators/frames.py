@@ -195,7 +195,9 @@ def book_events(frames: DataFrame) -> DataFrame:
 
 
 def _typed_level(side: Column, price: Column, size: Column) -> Column:
-    return F.struct(price.try_cast("decimal(28,8)").alias("price"), side.alias("side"), size.try_cast("double").alias("size"))
+    return F.struct(
+        price.try_cast("decimal(28,8)").alias("price"), side.alias("side"), size.try_cast("double").alias("size")
+    )
 
 
 def _snapshot_levels(sides: Column) -> Column:

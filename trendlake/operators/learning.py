@@ -22,8 +22,10 @@ SEGMENT_FEATURES = ("log_turnover", "log_range")
 SEGMENT_MODEL = "segment int, centre array<double>, scale array<double>"
 
 
-def probabilities(examples: DataFrame, label: str, train_until: datetime, model_dir: str, penalty: float = 0.0) -> DataFrame:
-    """Fit a logistic model to the examples settled before ``train_until`` and give the later ones their ``probability``.
+def probabilities(
+    examples: DataFrame, label: str, train_until: datetime, model_dir: str, penalty: float = 0.0
+) -> DataFrame:
+    """Fit a logistic model to the examples settled before ``train_until`` and give later ones a ``probability``.
 
     With nothing to learn from, every probability is one half.
     """
@@ -51,7 +53,9 @@ def _fit(
 ) -> tuple[Model | None, DataFrame]:
     """The model as read back from ``model_dir``, and the examples that it has not seen."""
     examples = materialize(examples).withColumn("features", array_to_vector(F.col("features")))
-    training = examples.filter(F.col("settled_at") < train_until).select("features", F.col(label).cast("double").alias("label"))
+    training = examples.filter(F.col("settled_at") < train_until).select(
+        "features", F.col(label).cast("double").alias("label")
+    )
     later = examples.filter(F.col("known_at") >= train_until).drop("known_at", "settled_at")
     if training.isEmpty():
         log.warning("no example was settled before %s, so no model is fitted", train_until)
@@ -97,10 +101,10 @@ def fit_segments(profiles: DataFrame, segments: int, restarts: int = 3) -> DataF
 
 def assign_segments(profiles: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``segment`` whose centre is nearest. ``model`` has one row per segment."""
-    distances = [
-        F.struct(sum((value - at) ** 2 for value, at in zip(_scaled(row.scale), row.centre)), F.lit(row.segment).alias("segment"))
-        for row in model.collect()
-    ]
+    distances = []
+    for segment, centre, scale in model.collect():
+        squared = sum((value - at) ** 2 for value, at in zip(_scaled(scale), centre))
+        distances.append(F.struct(squared, F.lit(segment).alias("segment")))
     return profiles.withColumn("segment", F.array_min(F.array(*distances))["segment"] if distances else F.lit(0))
 
 

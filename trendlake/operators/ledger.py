@@ -27,7 +27,8 @@ def net_changes(changes: DataFrame) -> DataFrame:
     """
     op = F.col("op")
     values = (
-        F.max_by(name, F.when((op != DELETE) & F.isnotnull(name), F.col("version"))).alias(name) for name in TRADE_VALUES
+        F.max_by(name, F.when((op != DELETE) & F.isnotnull(name), F.col("version"))).alias(name)
+        for name in TRADE_VALUES
     )
     return (
         changes.filter(op.isin(*OPERATIONS))

@@ -26,9 +26,8 @@ def replay(standings: DataFrame, trades: DataFrame, ticks: DataFrame, strategy:
     resumed = trades.filter(is_unclosed(strategy))
     raises = standings.select(market_name(F.lit(strategy.base)).alias("market"), F.col("as_of").alias("ts"), "average")
     live = tracking.trade_positions(resumed.unionByName(offered, allowMissingColumns=True), strategy)
-    followed = materialize(
-        tracking.follow_in_time(live, ticks, strategy, raises, wait_for_snapshot=True).withColumn("ended_at", tracking.ended_at())
-    )
+    followed = tracking.follow_in_time(live, ticks, strategy, raises, wait_for_snapshot=True)
+    followed = materialize(followed.withColumn("ended_at", tracking.ended_at()))
 
     resumed, offered = followed.filter(F.isnotnull("id")), followed.filter(F.isnull("id"))
     occupied = resumed.groupBy("quote").agg(F.max(micros_or_never("ended_at")).alias("busy_until"))

@@ -53,14 +53,22 @@ def scorecard(trades: DataFrame) -> DataFrame:
         "best_ratio": F.max("ratio"),
         "worst_ratio": F.min("ratio"),
     }
-    return rows.groupBy("group").agg(*(value.alias(name) for name, value in figures.items())).select("group.*", *figures)
+    return (
+        rows.groupBy("group")
+        .agg(*(value.alias(name) for name, value in figures.items()))
+        .select("group.*", *figures)
+    )
 
 
 def equity(trades: DataFrame) -> DataFrame:
     """The running result of staking one unit on every settled trade of a base, and its high-water mark."""
-    gains = trades.filter(is_settled()).select("id", "base", "close_at", (F.try_divide("close", "open") - 1).alias("gain"))
+    gains = trades.filter(is_settled()).select(
+        "id", "base", "close_at", (F.try_divide("close", "open") - 1).alias("gain")
+    )
     slices = Slices(gains, ["base"], ["close_at", "id"])
-    curve = slices.running(slices.tag(gains), inclusive=True, gained=total("gain")).withColumn("equity", 1 + F.col("gained"))
+    curve = slices.running(slices.tag(gains), inclusive=True, gained=total("gain")).withColumn(
+        "equity", 1 + F.col("gained")
+    )
     return slices.running(curve, inclusive=True, best=highest("equity")).select(
         "id", "base", "close_at", "equity", F.greatest("best", F.lit(1.0)).alias("peak")
     )

@@ -12,7 +12,8 @@ from trendlake.functions.clock import shifted
 from trendlake.functions.prices import turnover
 from trendlake.operators import indicators
 from trendlake.operators.candles import newest, only_quotes, traded_series, up_to
-from trendlake.operators.slices import highest, numbered
+from trendlake.operators.slices import Slices, count_leading, highest, numbered
+from trendlake.session import materialize
 from trendlake.settings import Strategy
 
 
@@ -59,6 +60,24 @@ def eligible(candles: DataFrame, as_of: datetime, strategy: Strategy) -> DataFra
     )
 
 
+def short_of_history(recent: DataFrame, unclosed: DataFrame, first_run: datetime, strategy: Strategy) -> DataFrame:
+    """The quotes for which cycles from ``first_run`` on may need older candles than the ``recent`` traded ones.
+
+    Those are the quotes that could be complete but lack a whole long frame, and those of ``unclosed`` trades that have
+    no recent candle. Only candles without a ``run_at``, which were stored beforehand, are sure to be seen.
+    """
+    sure = F.count_if((F.col("timestamp") <= first_run) & F.isnull("run_at"))
+    is_short = (sure < strategy.long_rows) & (F.count("timestamp") >= strategy.min_candles)
+    is_unpriced = (sure == 0) & (F.count("id") > 0)
+    return (
+        recent.unionByName(unclosed.select("quote", "id"), allowMissingColumns=True)
+        .groupBy("quote")
+        .agg((is_short | is_unpriced).alias("needs_more"))
+        .filter("needs_more")
+        .select("quote")
+    )
+
+
 def standings(candles: DataFrame, as_of: datetime, strategy: Strategy) -> DataFrame:
     """All that the gates ask about each quote at ``as_of``: its newest candle, indicators and lookback coverage."""
     series = traded_series(candles, strategy)
@@ -76,14 +95,11 @@ def standings_by_run(candles: DataFrame, runs: Sequence[datetime], strategy: Str
     that were stored before all runs have a null ``run_at``.
     """
 
-    def runs_before(moment: Column) -> Column:
-        return sum((moment > run).cast("int") for run in runs)
+    def with_runs_before(rows: DataFrame, name: str, moment: Column) -> DataFrame:
+        return count_leading(rows, name, F.lit(list(runs)), lambda run: run < moment, len(runs))
 
-    series = (
-        traded_series(candles, strategy)
-        .filter(F.col("timestamp") <= runs[-1])
-        .withColumn("first_run", runs_before(F.greatest("timestamp", "run_at")))
-    )
+    series = up_to(traded_series(candles, strategy), runs[-1])
+    series = with_runs_before(series, "first_run", F.greatest("timestamp", "run_at"))
 
     # Only the newest candles of each arrival can ever be among the newest overall, so this window is bounded.
     newer = Window.partitionBy("quote").orderBy(F.desc("timestamp")).rowsBetween(Window.unboundedPreceding, 0)
@@ -96,12 +112,12 @@ def standings_by_run(candles: DataFrame, runs: Sequence[datetime], strategy: Str
         .filter(F.col("run") >= F.col("first_run"))
     )
 
+    in_any_lookback = series.filter(F.col("timestamp") > runs[0] - strategy.lookback)
     covered = (
-        series.filter(F.col("timestamp") > runs[0] - strategy.lookback)
-        .groupBy("quote", "first_run", (runs_before(shifted("timestamp", strategy.lookback)) - 1).alias("last_run"))
+        with_runs_before(in_any_lookback, "end_run", shifted("timestamp", strategy.lookback))
+        .groupBy("quote", "first_run", "end_run")
         .agg(F.count("*").alias("n_candles"), F.min("average").alias("min_average"))
-        .filter("first_run <= last_run")
-        .withColumn("run", F.explode(F.sequence("first_run", "last_run")))
+        .withColumn("run", F.expr("explode(if(first_run < end_run, sequence(first_run, end_run - 1), NULL))"))
         .groupBy("quote", "run")
         .agg(F.sum("n_candles").alias("n_candles"), F.min("min_average").alias("min_average"))
     )
@@ -134,34 +150,37 @@ def funnel(market_standings: DataFrame, strategy: Strategy) -> DataFrame:
     return market_standings.select("quote", F.coalesce(*failures, F.lit("passed")).alias("outcome"))
 
 
-def eligible_trends(candles: DataFrame, strategy: Strategy, since: datetime | None = None) -> DataFrame:
-    """Every candle at which its quote was eligible and trending, with the indicators as they stood then.
+def screenable_series(candles: DataFrame, strategy: Strategy) -> DataFrame:
+    return traded_series(candles, strategy).filter(is_screenable(strategy))
 
-    With ``since``, only candles from then on are judged and only the history that they need is windowed.
-    """
-    series = traded_series(candles, strategy).filter(is_screenable(strategy))
-    if since:
-        is_recent = F.col("timestamp") > since - strategy.lookback
-        older = newest(series.filter(~is_recent), ["quote"], strategy.long_rows).drop("age")
-        series = series.filter(is_recent).unionByName(older)
 
-    # The lookback is complete if the oldest candle that it needs lies inside it, and priced high enough if the latest
-    # tiny price lies outside it. That replaces two frames over time by a lag and a running maximum.
-    slices = indicators.series_slices(series, ["quote"], strategy)
-    needed = max(strategy.min_candles - 1, 0)
-    rolled = indicators.rolling(series, slices, strategy, oldest_needed=F.lag("timestamp", needed).over)
+def eligible_trends(series: DataFrame, slices: Slices, strategy: Strategy) -> DataFrame:
+    """Every screenable candle at which its quote was eligible and trending, with the indicators as they stood then.
+
+    The lookback is complete if the oldest candle that it needs lies inside it, and priced high enough if the latest
+    tiny price lies outside it. That replaces two sliding frames over time by a lag and a running maximum.
+    """
+    oldest_needed = F.lag("timestamp", max(strategy.min_candles - 1, 0))
+    rolled = indicators.rolling(slices.tag(series), slices, strategy, oldest_needed=oldest_needed.over)
     tiny_at = F.when(F.col("average") <= strategy.min_price, F.col("timestamp"))
     horizon = shifted("timestamp", -strategy.lookback)
-    judged = slices.running(rolled, inclusive=True, tiny_at=highest(tiny_at)).filter(
-        (F.col("oldest_needed") > horizon) & (F.isnull("tiny_at") | (F.col("tiny_at") <= horizon)) & indicators.trending()
-    )
-    return judged.filter(F.col("timestamp") >= since) if since else judged
+    is_eligible = (F.col("oldest_needed") > horizon) & (F.isnull("tiny_at") | (F.col("tiny_at") <= horizon))
+    judged = slices.running(rolled, inclusive=True, summarise=series, tiny_at=highest(tiny_at))
+    return judged.filter(is_eligible & indicators.trending())
 
 
 def past_shortlists(candles: DataFrame, strategy: Strategy, since: datetime | None = None) -> DataFrame:
-    """The entries that the production screen would have made at each stored candle."""
-    passing = eligible_trends(candles, strategy, since).filter(_passes(strategy, "turnover", "volatility"))
-    return _entries(passing, "timestamp", strategy)
+    """The entries that the production screen would have made at each stored candle.
+
+    With ``since``, only candles from then on are judged, and only the history that they need is windowed.
+    """
+    series, is_judged = screenable_series(candles, strategy), F.lit(True)
+    if since:
+        is_judged, is_recent = F.col("timestamp") >= since, F.col("timestamp") > since - strategy.lookback
+        older = newest(series.filter(~is_recent), ["quote"], strategy.long_rows).drop("age")
+        series = materialize(series.filter(is_recent).unionByName(older))
+    trends = eligible_trends(series, indicators.series_slices(series, ["quote"], strategy), strategy)
+    return _entries(trends.filter(is_judged & _passes(strategy, "turnover", "volatility")), "timestamp", strategy)
 
 
 def daily_activity(candles: DataFrame, as_of: datetime, strategy: Strategy) -> DataFrame:

@@ -52,7 +52,9 @@ def _last_set(value: Column | str) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def count_leading(rows: DataFrame, name: str, array: str, holds: Callable[[Column], Column], longest: int) -> DataFrame:
+def count_leading(
+    rows: DataFrame, name: str, array: Column | str, holds: Callable[[Column], Column], longest: int
+) -> DataFrame:
     """Add ``name``: how many leading elements of a sorted ``array`` satisfy ``holds``, found by binary search."""
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(longest.bit_length())):
@@ -81,7 +83,7 @@ class Slices:
             self._choose_cuts(rows)
 
     def _choose_cuts(self, rows: DataFrame) -> None:
-        """Cut at every n-th row of a sample. Every slice then has n rows, so one neighbour can lend all that is needed."""
+        """Cut at every n-th row of a sample. Each slice then has n rows or more, enough to lend to a neighbour."""
         samples = min(self.size, max(SAMPLES_PER_SLICE, self.behind + 1, self.ahead + 1))
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_cut")) - 1
         cuts = materialize(
@@ -117,6 +119,10 @@ class Slices:
         """Drop repeated rows and tag the others, in the same shuffle that the windows after it need."""
         return self.tag(self.thinned(rows)).repartition(*self.partition).distinct()
 
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Compute costly rows only once if ``running`` is going to pass over them twice."""
+        return materialize(rows) if self.split else rows
+
     def running(
         self,
         rows: DataFrame,
@@ -124,11 +130,13 @@ class Slices:
         inclusive: bool = False,
         backwards: bool = False,
         within: Sequence[str] = (),
+        summarise: DataFrame | None = None,
         **columns: Running,
     ) -> DataFrame:
         """Add aggregates over all earlier rows of the group, or all later ones if ``backwards``; null over none.
 
-        ``inclusive`` adds the row itself. ``within`` names further columns that divide each group.
+        ``inclusive`` adds the row itself. ``within`` names further columns that divide each group. The slices'
+        summaries take a second pass over ``rows``, or over ``summarise`` if that gives the same ones more cheaply.
         """
         direction = F.desc if backwards else F.asc
         frame = (
@@ -141,7 +149,8 @@ class Slices:
             return rows.withColumns(own)
 
         tagged = self.tag(rows)
-        carried = self._carried(tagged, [*self.keys, *within], backwards, columns)
+        source = tagged if summarise is None else self.tag(summarise)
+        carried = self._carried(source, [*self.keys, *within], backwards, columns)
         merged = {name: column.merge(own[name], F.col("_carried")[name]) for name, column in columns.items()}
         return (
             tagged.join(carried if within else F.broadcast(carried), [*self.partition, *within], "left")

@@ -1,12 +1,12 @@
-"""The entry check and the trailing stop over one slice of a market's ticks, as array operations inside a task.
+"""The entry check and the trailing stop inside a task, as array operations over many positions at once.
 
-A position reads a block of ticks at a time, passes over blocks that cannot reach its stop, and stops where it ends.
-Times are epoch microseconds here.
+Each step lays the next few ticks of every live position out as one row of a matrix and applies the rules along the
+rows. Positions drop out where they end and pass over blocks of ticks that cannot end them, so their cost does not
+grow with the length of the recording. Times are epoch microseconds; null is NaN or ``UNSET``.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 
@@ -16,163 +16,225 @@ from trendlake.settings import Strategy
 PENDING, OPEN, CLOSED, TOO_LOW, TOO_HIGH = "pending", "open", "closed", "too_low", "too_high"
 LIVE = (PENDING, OPEN)
 REJECTED = (TOO_LOW, TOO_HIGH)
-BLOCK_TICKS = 512
+
+UNSET = np.iinfo(np.int64).min
+BLOCK_TICKS = 128
+_LOOKAHEAD_BLOCKS = 256
+_POSITIONS_PER_STEP = 1024
 
 
 @dataclass
-class Position:
-    status: str
-    since: int  # earlier ticks are not its business
-    stop_factor: float
-    target: float
-    open_at: int | None
-    open: float | None
-    highest_bid: float | None
-    updated_at: int | None
-    close_at: int | None
-    close: float | None
-    last_bid: float | None  # the bid that the next tick must differ from
-    paused: bool  # waiting for a snapshot
-    waited: int
-    decided_at: int | None
-    decided_bid: float | None
-    last_seq: int | None  # the last message offered to it
-    last_msg_idx: int | None
-    seen_until: int | None  # the latest time among the ticks offered to it
-
-
-class _Blocks(NamedTuple):
-    """An outline of each block of a tape. A move is a tradable tick whose bid differs from the one before."""
-
-    earliest: np.ndarray
-    low: np.ndarray  # the lowest bid among its moves; minus infinity if it holds a raise
-    high: np.ndarray
-    last_move: np.ndarray  # the place of the last move in or before it
-    last_bid: np.ndarray
+class Positions:
+    """The state of many positions, one array per field."""
+
+    status: np.ndarray
+    since: np.ndarray  # earlier ticks do not count
+    stop_factor: np.ndarray
+    target: np.ndarray
+    open_at: np.ndarray
+    open: np.ndarray
+    highest_bid: np.ndarray
+    updated_at: np.ndarray
+    close_at: np.ndarray
+    close: np.ndarray
+    last_bid: np.ndarray  # the bid that the next tick must differ from
+    paused: np.ndarray  # waiting for a snapshot
+    waited: np.ndarray
+    decided_at: np.ndarray
+    decided_bid: np.ndarray
+    last_seq: np.ndarray  # the last message offered
+    last_msg_idx: np.ndarray
+    seen_until: np.ndarray  # the latest time among the ticks offered
 
 
+@dataclass
 class Tape:
-    """The distinct ticks and stop raises of one slice, in order. A raise carries the candle price as its ``bid``."""
-
-    def __init__(self, columns: dict[str, np.ndarray], strategy: Strategy, wait_for_snapshot: bool):
+    """The distinct ticks and stop raises of many slices, each in order. A raise has its candle price as ``bid``."""
+
+    ts: np.ndarray
+    seq: np.ndarray
+    msg_idx: np.ndarray
+    bid: np.ndarray
+    ask: np.ndarray
+    tradable: np.ndarray
+    can_enter: np.ndarray  # the spread is narrow enough
+    can_exit: np.ndarray
+    is_snapshot: np.ndarray
+    is_raise: np.ndarray
+    reach: np.ndarray  # the latest time so far in the slice
+
+
+def _first(marks: np.ndarray) -> np.ndarray:
+    """The column of each row's first mark, or the number of columns if it has none."""
+    return np.where(marks.any(axis=1), marks.argmax(axis=1), marks.shape[1])
+
+
+def _previous(values: np.ndarray, marks: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The last marked value before each column of a row, and after its last column; ``start`` while there is none."""
+    columns = np.where(np.column_stack([np.ones(len(marks), bool), marks]), np.arange(marks.shape[1] + 1), 0)
+    return np.take_along_axis(np.column_stack([start, values]), np.maximum.accumulate(columns, axis=1), axis=1)
+
+
+class Advance:
+    """Moves each of ``held`` over its own range of ``tape``, from ``start`` up to ``end``."""
+
+    def __init__(
+        self,
+        held: Positions,
+        start: np.ndarray,
+        end: np.ndarray,
+        tape: Tape,
+        strategy: Strategy,
+        wait_for_snapshot: bool,
+    ):
+        self.held, self.tape, self.end = held, tape, end
         self.strategy, self.wait_for_snapshot = strategy, wait_for_snapshot
-        self.ts, self.seq, self.msg_idx = columns["ts"], columns["seq"], columns["msg_idx"]
-        self.bid, self.ask, self.tradable = columns["bid"], columns["ask"], columns["tradable"]
-        self.reach = np.maximum.accumulate(self.ts)
-        self.era = columns["is_snapshot"].cumsum()
-        self.breaks = np.append(np.flatnonzero(columns["is_raise"]), len(self.ts))
-
-    def advance(self, position: Position) -> None:
-        """Move ``position`` to the end of the tape, or to the tick that ends it."""
-        at = self._after_cursor(position)
-        if at == len(self.ts):
-            return
-        judged_era = -1 if not position.paused else self.era[at - 1] if at else 0
-        at = int(max(at, self.reach.searchsorted(position.since)))
-        ended_at = None
-        while at < len(self.ts) and ended_at is None:
-            end = min((at // BLOCK_TICKS + 1) * BLOCK_TICKS, int(self.breaks[self.breaks.searchsorted(at)]))
-            if end == at:
-                self._raise_stop(position, at)
-                at += 1
-                continue
-            seen = at + (self.tradable[at:end] & (self.ts[at:end] >= position.since)).nonzero()[0]
-            if position.status == PENDING and len(seen):
-                judged = seen
-                if self.wait_for_snapshot:
-                    judged, judged_era = seen[np.diff(self.era[seen], prepend=judged_era) != 0], self.era[seen[-1]]
-                decided = self._check_entry(position, judged)
-                ended_at = decided if position.status in REJECTED else None
-                seen = seen if decided is None else seen[seen > decided]
-            if position.status == OPEN and len(seen):
-                ended_at = self._trail(position, seen)
-            at = end
-            if position.status == OPEN and at % BLOCK_TICKS == 0 and at + BLOCK_TICKS < len(self.ts):
-                at = BLOCK_TICKS * self._pass_quiet_blocks(position, at // BLOCK_TICKS)
-
-        last = len(self.ts) - 1 if ended_at is None else ended_at
-        position.paused = bool(position.status == PENDING and judged_era == self.era[last])
-        position.last_seq, position.last_msg_idx = self.seq[last], self.msg_idx[last]
-        if position.seen_until is None or position.seen_until < self.reach[last]:
-            position.seen_until = self.reach[last]
-
-    def _after_cursor(self, position: Position) -> int:
-        if position.last_seq is None:
-            return 0
-        first, end = self.seq.searchsorted(position.last_seq), self.seq.searchsorted(position.last_seq, "right")
-        return first + self.msg_idx[first:end].searchsorted(position.last_msg_idx, "right")
-
-    def _raise_stop(self, position: Position, at: int) -> None:
-        if self.ts[at] > position.since:
-            position.target = np.fmax(position.stop_factor * self.bid[at], self.strategy.rise_factor * position.target)
-
-    def _check_entry(self, position: Position, ticks: np.ndarray) -> int | None:
-        """Reject or open the position at the first of ``ticks`` that does not just wait, and return that tick."""
-        bid, ask = self.bid[ticks], self.ask[ticks]
-        too_low = bid < position.target
-        too_high = bid / position.target > self.strategy.entry_ceiling if position.target else ~too_low
-        deciding = np.flatnonzero(too_low | too_high | ((ask - bid) / bid <= self.strategy.max_spread))
-        if not len(deciding):
-            position.waited += len(ticks)
-            return None
-        first = deciding[0]
-        position.waited += first
-        position.decided_at, position.decided_bid = self.ts[ticks[first]], bid[first]
-        position.status = TOO_LOW if too_low[first] else TOO_HIGH if too_high[first] else OPEN
-        if position.status == OPEN:
-            position.open_at, position.open, position.last_bid = position.decided_at, ask[first], bid[first]
-            position.target = position.stop_factor * ask[first]
-        return ticks[first]
-
-    def _trail(self, position: Position, ticks: np.ndarray) -> int | None:
-        """Trail the stop under the bid moves among ``ticks``. Returns the tick that closes the position, if any."""
-        bids = np.concatenate(([np.inf if position.last_bid is None else position.last_bid], self.bid[ticks]))
-        moves = ticks[np.abs(bids[1:] - bids[:-1]) > EPSILON]
-        bid, ask = self.bid[moves], self.ask[moves]
-        stops = np.maximum.accumulate(np.concatenate(([position.target], position.stop_factor * bid)))
-        breached = bid < stops[:-1]
-        exits = np.flatnonzero(breached & ((ask - bid) / ask <= self.strategy.max_spread))
-        held = exits[0] if len(exits) else len(moves)
-        followed = moves[:held][~breached[:held]]
-        position.target, position.last_bid = stops[held], bids[-1]
-        if len(followed):
-            position.highest_bid, position.updated_at = self.bid[followed[-1]], self.ts[followed[-1]]
-        if not len(exits):
-            return None
-        position.status, position.close_at = CLOSED, self.ts[moves[held]]
-        position.close = position.last_bid = bid[held]
-        return moves[held]
-
-    def _pass_quiet_blocks(self, position: Position, first: int) -> int:
-        """Trail the stop through the blocks from ``first`` on that hold no breach, and return the block after them."""
-        blocks = self._blocks
-        if position.last_bid != blocks.last_bid[first - 1]:
-            return first
-        stops = np.maximum(position.target, position.stop_factor * np.maximum.accumulate(blocks.high[first:]))
-        quiet = (blocks.low[first:] >= stops) & (blocks.earliest[first:] >= position.since)
-        after = first + int(np.append(quiet, False).argmin())
-        if after > first:
-            position.target, position.last_bid = stops[after - first - 1], blocks.last_bid[after - 1]
-            if (move := blocks.last_move[after - 1]) >= first * BLOCK_TICKS:
-                position.highest_bid, position.updated_at = self.bid[move], self.ts[move]
-        return after
-
-    @cached_property
-    def _blocks(self) -> _Blocks:
-        places = np.arange(len(self.ts))
-        starts = places[::BLOCK_TICKS]
-        is_move = self.tradable.copy()
-        is_move[self.tradable] = np.abs(np.diff(self.bid[self.tradable], prepend=np.inf)) > EPSILON
-        low = np.minimum.reduceat(np.where(is_move, self.bid, np.inf), starts)
-        low[self.breaks[:-1] // BLOCK_TICKS] = -np.inf
-
-        def last_where(holds: np.ndarray) -> np.ndarray:
-            return np.maximum.accumulate(np.maximum.reduceat(np.where(holds, places, -1), starts))
-
-        return _Blocks(
-            earliest=np.minimum.reduceat(self.ts, starts),
-            low=low,
-            high=np.maximum.reduceat(np.where(is_move, self.bid, -np.inf), starts),
-            last_move=last_where(is_move),
-            last_bid=np.append(self.bid, np.nan)[last_where(self.tradable)],
-        )
+        self.raises = np.append(np.flatnonzero(tape.is_raise), len(tape.ts))
+        self.blocks = _Blocks(tape)
+
+        def was_offered(at: np.ndarray) -> np.ndarray:
+            same_frame = (tape.seq[at] == held.last_seq) & (tape.msg_idx[at] <= held.last_msg_idx)
+            return (tape.seq[at] < held.last_seq) | same_frame
+
+        self.first_new = self._search(start, was_offered)
+        self.at = self._search(self.first_new, lambda at: tape.reach[at] < held.since)
+        # A pending position is judged once per era, which every tick starts unless it waits for snapshots.
+        self.era_before = np.append(0, (tape.is_snapshot | (not wait_for_snapshot)).cumsum())
+        self.judged_era = np.where(held.paused, self.era_before[self.first_new], -1)
+
+    def run(self) -> None:
+        held, tape = self.held, self.tape
+        live, width = np.flatnonzero(self.at < self.end), 2
+        while len(live):
+            for who in np.array_split(live, len(live) // _POSITIONS_PER_STEP + 1):
+                self._step(who, width)
+            live = live[np.isin(held.status[live], LIVE) & (self.at[live] < self.end[live])]
+            width = min(4 * width, BLOCK_TICKS)
+
+        offered = self.first_new < self.end
+        last = self.at[offered] - 1
+        is_paused = self.wait_for_snapshot & (held.status == PENDING) & (self.judged_era == self.era_before[self.at])
+        held.paused[offered] = is_paused[offered]
+        held.last_seq[offered], held.last_msg_idx[offered] = tape.seq[last], tape.msg_idx[last]
+        held.seen_until[offered] = np.maximum(held.seen_until[offered], tape.reach[last])
+
+    def _search(self, start: np.ndarray, is_past: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Each position's first place from ``start`` on that is not past, by binary search."""
+        at = start
+        for bit in reversed(range(len(self.tape.ts).bit_length())):
+            further = np.minimum(at + (1 << bit), self.end)
+            at = np.where(is_past(further - 1), further, at)
+        return at
+
+    def _step(self, who: np.ndarray, width: int) -> None:
+        """Apply a raise if one is next, then at most ``width`` ticks, stopping at the next raise or block."""
+        held, tape = self.held, self.tape
+        at = self.at[who]
+        raised = who[tape.is_raise[at] & (tape.ts[at] > held.since[who])]
+        floor = held.stop_factor[raised] * tape.bid[self.at[raised]]
+        held.target[raised] = np.fmax(floor, self.strategy.rise_factor * held.target[raised])
+
+        at = at + tape.is_raise[at]
+        limits = [at + width, (at // BLOCK_TICKS + 1) * BLOCK_TICKS, self.raises[self.raises.searchsorted(at)]]
+        self.at[who] = np.minimum.reduce([*limits, self.end[who]])
+        ticks = at[:, None] + np.arange(width)
+        inside = ticks < self.at[who, None]
+        ticks *= inside
+        seen = inside & tape.tradable[ticks] & (tape.ts[ticks] >= held.since[who, None])
+
+        pending = held.status[who] == PENDING
+        self._check_entry(who[pending], ticks[pending], seen[pending])
+        self._trail(who[~pending], ticks[~pending], seen[~pending])
+        at_block = (self.at[who] % BLOCK_TICKS == 0) & (self.at[who] + BLOCK_TICKS <= self.end[who])
+        self._pass_quiet_blocks(who[at_block & (held.status[who] == OPEN)])
+
+    def _check_entry(self, who: np.ndarray, ticks: np.ndarray, seen: np.ndarray) -> None:
+        """Reject or open each position at its first judged tick that does not just wait."""
+        held, tape = self.held, self.tape
+        era = self.era_before[ticks + 1]
+        eras_judged = _previous(era, seen, self.judged_era[who])
+        judged, self.judged_era[who] = seen & (era != eras_judged[:, :-1]), eras_judged[:, -1]
+
+        bid, target = tape.bid[ticks], held.target[who, None]
+        ratio = np.divide(bid, target, out=np.full_like(bid, np.inf), where=target != 0)
+        too_high = ratio > self.strategy.entry_ceiling
+        column = _first(judged & ((bid < target) | too_high | tape.can_enter[ticks]))
+        held.waited[who] += (judged & (np.arange(ticks.shape[1]) < column[:, None])).sum(axis=1)
+
+        rows = np.flatnonzero(column < ticks.shape[1])
+        decided, tick = who[rows], ticks[rows, column[rows]]
+        reasons = [tape.bid[tick] < held.target[decided], too_high[rows, column[rows]]]
+        held.status[decided], self.at[decided] = np.select(reasons, REJECTED, OPEN), tick + 1
+        held.decided_at[decided], held.decided_bid[decided] = tape.ts[tick], tape.bid[tick]
+
+        enters = held.status[decided] == OPEN
+        opened, tick = decided[enters], tick[enters]
+        held.open_at[opened], held.open[opened], held.last_bid[opened] = tape.ts[tick], tape.ask[tick], tape.bid[tick]
+        held.target[opened] = held.stop_factor[opened] * tape.ask[tick]
+
+    def _trail(self, who: np.ndarray, ticks: np.ndarray, seen: np.ndarray) -> None:
+        """Trail each stop under the bid moves, and close at the first move under it whose spread allows that."""
+        held, tape = self.held, self.tape
+        bid = tape.bid[ticks]
+        bids_before = _previous(bid, seen, held.last_bid[who])
+        moved = seen & ~(np.abs(bid - bids_before[:, :-1]) <= EPSILON)
+        floors = np.where(moved, held.stop_factor[who, None] * bid, -np.inf)
+        stops = np.maximum.accumulate(np.column_stack([held.target[who], floors]), axis=1)
+        breached = bid < stops[:, :-1]
+        column = _first(moved & breached & tape.can_exit[ticks])
+        held.target[who], held.last_bid[who] = stops[np.arange(len(who)), column], bids_before[:, -1]
+        self._follow(who, np.where(moved & ~breached & (np.arange(ticks.shape[1]) < column[:, None]), ticks, -1))
+
+        rows = np.flatnonzero(column < ticks.shape[1])
+        closed, tick = who[rows], ticks[rows, column[rows]]
+        held.status[closed], held.close_at[closed], self.at[closed] = CLOSED, tape.ts[tick], tick + 1
+        held.close[closed] = held.last_bid[closed] = tape.bid[tick]
+
+    def _follow(self, who: np.ndarray, followed: np.ndarray) -> None:
+        """Record the last of each row's ``followed`` places, where -1 is none."""
+        last = followed.max(axis=1)
+        who, last = who[last >= 0], last[last >= 0]
+        self.held.highest_bid[who], self.held.updated_at[who] = self.tape.bid[last], self.tape.ts[last]
+
+    def _pass_quiet_blocks(self, who: np.ndarray) -> None:
+        """Trail each stop through the next blocks in which no move that could be sold on is under it."""
+        held, blocks, columns = self.held, self.blocks, np.arange(_LOOKAHEAD_BLOCKS)
+        who = who[held.last_bid[who] == blocks.bid_before[self.at[who] // BLOCK_TICKS]]
+        ahead = self.at[who, None] // BLOCK_TICKS + columns
+        inside = (ahead + 1) * BLOCK_TICKS <= self.end[who, None]
+        ahead *= inside
+        floors = held.stop_factor[who, None] * blocks.high[ahead]
+        stops = np.maximum.accumulate(np.column_stack([held.target[who], floors]), axis=1)
+        counts_whole = inside & (blocks.earliest[ahead] >= held.since[who, None])
+        count = _first(~counts_whole | (blocks.lowest_exit[ahead] < stops[:, 1:]))
+
+        # The last followed move is known only if its block holds no breach. Otherwise that block must be read.
+        follows = (columns < count[:, None]) & (blocks.high[ahead] >= stops[:, :-1])
+        is_last = columns == np.where(follows, columns, -1).max(axis=1, keepdims=True)
+        has_breach = blocks.low[ahead] < stops[:, 1:]
+        count = np.minimum(count, _first(is_last & has_breach))
+        self._follow(who, np.where(is_last & ~has_breach, blocks.last_move[ahead], -1))
+        self.at[who] += count * BLOCK_TICKS
+        held.target[who] = stops[np.arange(len(who)), count]
+        held.last_bid[who] = blocks.bid_before[self.at[who] // BLOCK_TICKS]
+
+
+class _Blocks:
+    """An outline of the bid moves in each block of a tape."""
+
+    def __init__(self, tape: Tape):
+        places = np.arange(len(tape.ts))
+        moved = tape.tradable.copy()
+        moved[tape.tradable] = np.abs(np.diff(tape.bid[tape.tradable], prepend=np.inf)) > EPSILON
+
+        def per_block(combine: np.ufunc, holds: np.ndarray, values: np.ndarray, otherwise: float) -> np.ndarray:
+            return combine.reduceat(np.where(holds, values, otherwise), places[::BLOCK_TICKS])
+
+        # A raise counts as earlier than any position, so that its block is never passed.
+        self.earliest = per_block(np.minimum, ~tape.is_raise, tape.ts, UNSET)
+        self.low = per_block(np.minimum, moved, tape.bid, np.inf)
+        self.high = per_block(np.maximum, moved, tape.bid, -np.inf)
+        self.lowest_exit = per_block(np.minimum, moved & tape.can_exit, tape.bid, np.inf)
+        self.last_move = per_block(np.maximum, moved, places, -1)
+        last_quote = np.maximum.accumulate(per_block(np.maximum, tape.tradable, places, -1))
+        self.bid_before = np.append(tape.bid, np.nan)[np.append(-1, last_quote)]

@@ -10,23 +10,26 @@ are cogrouped with the slice of ticks in which they stand, and stop reading wher
 slice of a busy market skip the slices whose outline shows that nothing decisive happens, and go on from there.
 """
 
-import dataclasses
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.prices import bid_moved, entry_spread, exit_spread, market_name, positive
+from trendlake.functions.prices import entry_spread, exit_spread, market_name, positive
+from trendlake.operators import skipping
 from trendlake.operators.book import is_snapshot
-from trendlake.operators.bundles import group_ranges, group_starts, map_bundles, numbers, ordered
-from trendlake.operators.slices import Slices, count_leading, nearest
-from trendlake.operators.stops import LIVE, OPEN, PENDING, REJECTED, Position, Tape
+from trendlake.operators.bundles import group_ranges, group_starts, map_bundles, numbers, ordered, to_next_slice
+from trendlake.operators.slices import Slices
+from trendlake.operators.stops import LIVE, OPEN, PENDING, REJECTED, UNSET, Advance, Positions, Tape
 from trendlake.session import materialize
 from trendlake.settings import Strategy
 from trendlake.sources.schemas import MESSAGE_ORDER, column_types
 
-# The fields of ``Position`` as columns.
+# The fields of ``Positions`` as columns.
 STATE = column_types(
     "status string, since timestamp, stop_factor double, target double, open_at timestamp, open double, "
     "highest_bid double, updated_at timestamp, close_at timestamp, close double, last_bid double, paused boolean, "
@@ -34,10 +37,10 @@ STATE = column_types(
 )
 OUTCOME = ("id", "status", "open_at", "open", "target", "highest_bid", "updated_at", "close_at", "close")
 
-_TAPE = ("ts", *MESSAGE_ORDER, "bid", "ask", "tradable", "is_snapshot", "is_raise")
-_BEFORE_ANY_SEQ = -(2**63)
-_TICKS_PER_POSITION = 20  # a position counts as this many ticks towards a task's load
-_LOOKAHEAD_SLICES = 4096
+_FLAGS = ("tradable", "can_enter", "can_exit", "is_snapshot", "is_raise")
+_EVENT = ("ts", *MESSAGE_ORDER, "bid", "ask", *_FLAGS)
+_PLACE = ["market", "slice"]
+_TICKS_PER_POSITION = 10  # a position counts as this many ticks towards a task's load
 
 
 def positions(rows: DataFrame, strategy: Strategy) -> DataFrame:
@@ -78,7 +81,7 @@ def follow(live: DataFrame, ticks: DataFrame, strategy: Strategy, *, wait_for_sn
     Messages at or before the last one that a position was offered are ignored. With ``wait_for_snapshot``, a position
     that has waited on a wide spread is not judged again before its market's next snapshot.
     """
-    return _Follower(_tick_events(ticks), MESSAGE_ORDER, strategy, wait_for_snapshot).run(live)
+    return _follow(live, _tick_events(ticks, strategy), MESSAGE_ORDER, strategy, wait_for_snapshot)
 
 
 def follow_in_time(
@@ -93,179 +96,90 @@ def follow_in_time(
 
     A raise comes before the ticks of its instant and applies to positions that began strictly earlier.
     """
-    events = _tick_events(ticks)
+    events = _tick_events(ticks, strategy)
     if raises is not None:
-        fixed = {"seq": _BEFORE_ANY_SEQ, "msg_idx": 0, "tradable": False, "is_snapshot": False, "is_raise": True}
-        constants = (F.lit(value).alias(name) for name, value in fixed.items())
-        raised = raises.select("market", "ts", F.col("average").alias("bid"), *constants)
+        raised = raises.select("market", "ts", F.col("average").alias("bid"))
+        constants = {"seq": UNSET, "msg_idx": 0} | {name: name == "is_raise" for name in _FLAGS}
+        raised = raised.withColumns({name: F.lit(value) for name, value in constants.items()})
         events = events.unionByName(raised, allowMissingColumns=True)
-    no_cursor = {name: F.lit(None).cast(STATE[name]) for name in ("last_seq", "last_msg_idx")}
-    follower = _Follower(events, ("ts", *MESSAGE_ORDER), strategy, wait_for_snapshot, reset=no_cursor)
-    return follower.run(live.withColumns(no_cursor))
+    return _follow(live, events, ("ts", *MESSAGE_ORDER), strategy, wait_for_snapshot)
 
 
-def _tick_events(ticks: DataFrame) -> DataFrame:
+def _tick_events(ticks: DataFrame, strategy: Strategy) -> DataFrame:
     flags = {
-        "tradable": F.coalesce(positive("bid", "ask"), F.lit(False)),
+        "tradable": positive("bid", "ask"),
+        "can_enter": entry_spread() <= strategy.max_spread,
+        "can_exit": exit_spread() <= strategy.max_spread,
         "is_snapshot": is_snapshot(),
         "is_raise": F.lit(False),
     }
-    return ticks.withColumns(flags).select("market", *_TAPE)
-
-
-class _Follower:
-    """Takes positions through ``events`` in ``order``. The columns in ``reset`` are overwritten after every slice."""
-
-    def __init__(
-        self,
-        events: DataFrame,
-        order: tuple[str, ...],
-        strategy: Strategy,
-        wait_for_snapshot: bool,
-        reset: dict[str, Column] | None = None,
-    ):
-        self.events = events
-        self.strategy = strategy
-        self.wait_for_snapshot = wait_for_snapshot
-        self.reset = reset or {}
-        self.slices = Slices(events, ["market"], order)
-
-    def run(self, live: DataFrame) -> DataFrame:
-        events = self.slices.tag(self.slices.thinned(self.events))
-        if not self.slices.split:
-            return self._advance(self.slices.tag(live), events).select(live.columns)
-
-        busy = events.filter("last_slice > 0")
-        outlines = F.broadcast(materialize(self._outlines(busy)))
-        goes_on = F.col("status").isin(*LIVE) & (F.col("slice") < F.col("last_slice"))
-        passes = [materialize(self._advance(self._place(live, outlines), events))]
-        while not passes[-1].filter(goes_on).isEmpty():
-            survivors = materialize(self._skip_ahead(passes[-1].filter(goes_on), outlines))
-            passes.append(materialize(self._advance(survivors, busy)))
-        return reduce(DataFrame.unionByName, passes).filter(~goes_on).select(live.columns)
-
-    def _advance(self, live: DataFrame, events: DataFrame) -> DataFrame:
-        """Take each position through its slice. A slice with very many is copied so that tasks can share them."""
-        place, order = ["market", "slice"], self.slices.order
-        strategy, wait_for_snapshot, columns = self.strategy, self.wait_for_snapshot, live.columns
-
-        def advance_bundle(held: pa.Table, ticks: pa.Table) -> pa.Table:
-            ticks = ordered(ticks, [*place, *order])
-            ticks = ticks.filter(group_starts(ticks, [*place, *order]))
-            arrays, spans = {name: numbers(ticks, name) for name in _TAPE}, group_ranges(ticks, place)
-            held = ordered(held, place)
-            states = _unpack(held)
-            for key, span in group_ranges(held, place).items():
-                if key in spans:
-                    tape = Tape({name: array[spans[key]] for name, array in arrays.items()}, strategy, wait_for_snapshot)
-                    for state in states[span]:
-                        tape.advance(state)
-            return _repack(held.select(columns), states)
-
-        load = F.ceil(F.count("*") * _TICKS_PER_POSITION / max(self.slices.size, _TICKS_PER_POSITION))
-        shares = live.groupBy(*place).agg(load.alias("shares"))
-        shared = live.join(shares, place).withColumn("share", F.pmod(F.xxhash64(*columns), "shares"))
-        copied = events.join(shares, place).withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        sides = [shared.drop("shares"), copied.drop("shares", "last_slice")]
-        return map_bundles(self.slices, sides, advance_bundle, live.schema, ["share"]).withColumns(self.reset)
-
-    def _outlines(self, busy: DataFrame) -> DataFrame:
-        """For each cut market, an array with an outline of every slice."""
-        quoted_bid, position = F.when(F.col("tradable"), F.col("bid")), F.struct(*self.slices.order)
-        rows = self.slices.running(self.slices.distinct(busy), previous_bid=nearest(quoted_bid))
-        moved = F.col("tradable") & F.coalesce(bid_moved(F.col("previous_bid")), F.lit(True))
-        limit = self.strategy.max_spread
-        summary = {
-            "first_ts": F.min("ts"),
-            "last_ts": F.max("ts"),
-            "last_message": F.max(F.struct(*MESSAGE_ORDER)),
-            "has_raise": F.bool_or("is_raise"),
-            "has_snapshot": F.bool_or("is_snapshot"),
-            "can_enter": F.bool_or(F.col("tradable") & (entry_spread() <= limit)),
-            "can_exit": F.bool_or(moved & (exit_spread() <= limit)),
-            "quotes": F.count(quoted_bid),
-            "low": F.min(quoted_bid),
-            "high": F.max(quoted_bid),
-            "bid_before": F.min_by("previous_bid", position),
-            "bid_after": F.max_by(F.coalesce(quoted_bid, "previous_bid"), position),
-            "top_move": F.max(F.when(moved, F.col("bid"))),
-            "last_move": F.max_by(F.struct("bid", "ts"), F.when(moved, position)),
-        }
-        return (
-            rows.groupBy("market", "slice")
-            .agg(*(value.alias(name) for name, value in summary.items()))
-            .withColumn("reach", F.max("last_ts").over(Window.partitionBy("market").orderBy("slice")))
-            .groupBy("market")
-            .agg(F.sort_array(F.collect_list(F.struct("slice", "reach", *summary))).alias("outlines"))
-        )
-
-    def _place(self, live: DataFrame, outlines: DataFrame) -> DataFrame:
-        """Give each position the first slice that can matter to it."""
-        cursor = F.struct(F.col("last_seq").alias("seq"), F.col("last_msg_idx").alias("msg_idx"))
-
-        def is_past(outline: Column) -> Column:
-            return (outline["last_message"] <= cursor) | ((outline["reach"] < F.col("since")) & ~F.col("paused"))
-
-        placed = count_leading(live.join(outlines, "market", "left"), "past", "outlines", is_past, self.slices.most_slices)
-        last_slice = F.coalesce(F.try_element_at("outlines", F.lit(-1))["slice"], F.lit(0))
-        first_slice = F.coalesce(F.get("outlines", "past")["slice"], last_slice)
-        return placed.select(*live.columns, first_slice.alias("slice"), last_slice.alias("last_slice"))
-
-    def _skip_ahead(self, live: DataFrame, outlines: DataFrame) -> DataFrame:
-        """Move positions that have finished their slice on to the next one whose ticks they must read."""
-        moving = ("target", "highest_bid", "updated_at", "last_bid", "waited", "seen_until")
-        start = F.struct((F.col("slice") + 1).alias("slice"), *moving)
-        before_last = F.least(F.col("last_slice") - F.col("slice") - 1, F.lit(_LOOKAHEAD_SLICES))
-        ahead = F.slice("outlines", F.col("slice") + 2 - F.col("outlines")[0]["slice"], before_last)
-        return (
-            live.join(outlines, "market")
-            .withColumn("moved", F.aggregate(ahead, start, self._skip))
-            .withColumns({name: F.col("moved")[name] for name in ("slice", *moving)})
-            .select(live.columns)
-        )
-
-    def _skip(self, state: Column, outline: Column) -> Column:
-        """The state after the outlined slice if the outline settles it, else the same state, which blocks later skips."""
-        plain = (state["slice"] == outline["slice"]) & ~outline["has_raise"] & (outline["first_ts"] >= F.col("since"))
-        passed = state.withField("slice", state["slice"] + 1).withField(
-            "seen_until", F.greatest(state["seen_until"], outline["last_ts"])
-        )
-        target, is_open = state["target"], F.col("status") == OPEN
-
-        asleep = F.when(F.col("paused"), ~outline["has_snapshot"]).otherwise(outline["quotes"] == 0)
-        in_band = (outline["low"] >= target) & (F.try_divide(outline["high"], target) <= self.strategy.entry_ceiling)
-        waits = ~is_open & F.lit(not self.wait_for_snapshot) & ~outline["can_enter"] & in_band
-
-        in_step = is_open & state["last_bid"].eqNullSafe(outline["bid_before"])
-        stop = F.greatest(target, F.col("stop_factor") * outline["top_move"])
-        watched = passed.withField("last_bid", outline["bid_after"])
-        trailed = (
-            watched.withField("target", stop)
-            .withField("highest_bid", F.coalesce(outline["last_move"]["bid"], state["highest_bid"]))
-            .withField("updated_at", F.coalesce(outline["last_move"]["ts"], state["updated_at"]))
-        )
-        return (
-            F.when(~plain, state)
-            .when(asleep, passed)
-            .when(waits, passed.withField("waited", state["waited"] + outline["quotes"]))
-            .when(in_step & (outline["low"] >= stop), trailed)
-            .when(in_step & (outline["high"] < target) & ~outline["can_exit"], watched)
-            .otherwise(state)
-        )
-
-
-def _plain_type(column: pa.ChunkedArray) -> pa.DataType:
-    return pa.int64() if pa.types.is_timestamp(column.type) else column.type
-
-
-def _unpack(held: pa.Table) -> list[Position]:
-    columns = (held[field.name] for field in dataclasses.fields(Position))
-    return list(map(Position, *(column.cast(_plain_type(column)).to_pylist() for column in columns)))
-
-
-def _repack(held: pa.Table, states: list[Position]) -> pa.Table:
-    columns = dict(zip(held.column_names, held.columns))
-    for name in STATE:
-        values = [getattr(state, name) for state in states]
-        columns[name] = pa.array(values, _plain_type(held[name])).cast(held[name].type)
-    return pa.table(columns)
+    return ticks.withColumns({name: flag.eqNullSafe(True) for name, flag in flags.items()}).select("market", *_EVENT)
+
+
+def _follow(
+    live: DataFrame, events: DataFrame, order: tuple[str, ...], strategy: Strategy, wait_for_snapshot: bool
+) -> DataFrame:
+    slices = Slices(events, ["market"], order)
+    events = slices.tag(slices.thinned(events))
+    compute = partial(_advance_bundle, order=order, strategy=strategy, wait_for_snapshot=wait_for_snapshot)
+    if not slices.split:
+        return _through_slice(slices.tag(live), events, slices, compute).select(live.columns)
+
+    busy, outlines = events.filter("last_slice > 0"), None
+    goes_on = F.col("status").isin(*LIVE) & (F.col("slice") < F.col("last_slice"))
+    passes = [materialize(_through_slice(skipping.place(live, busy, slices), events, slices, compute))]
+    while not (survivors := to_next_slice(passes[-1].filter(goes_on))).isEmpty():
+        # Most survivors end in their second slice, so outlines are made only for those that do not.
+        if len(passes) == 2:
+            outlines = skipping.outline(busy.join(survivors, "market", "left_semi"), slices)
+        if outlines is not None:
+            survivors = materialize(skipping.skip_ahead(survivors, outlines, slices, strategy, wait_for_snapshot))
+        passes.append(materialize(_through_slice(survivors, busy, slices, compute)))
+    return reduce(DataFrame.unionByName, passes).filter(~goes_on).select(live.columns)
+
+
+def _through_slice(live: DataFrame, events: DataFrame, slices: Slices, compute: Callable[..., pa.Table]) -> DataFrame:
+    """Take each position through its slice. A slice with very many is copied, so that several tasks share them."""
+    load = F.ceil(F.count("*") * _TICKS_PER_POSITION / max(slices.size, _TICKS_PER_POSITION))
+    shares = live.groupBy(_PLACE).agg(load.alias("shares"))
+    shared = live.join(shares, _PLACE).select(*live.columns, F.pmod(F.xxhash64(*live.columns), "shares").alias("share"))
+    copies = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    copied = events.join(shares, _PLACE).select(*_PLACE, *_EVENT, copies.alias("share"))
+    return map_bundles(slices, [shared, copied], compute, live.schema, ["share"])
+
+
+def _advance_bundle(
+    live: pa.Table, events: pa.Table, *, order: tuple[str, ...], strategy: Strategy, wait_for_snapshot: bool
+) -> pa.Table:
+    if not len(live) or not len(events):
+        return live
+    events = ordered(events, [*_PLACE, *order])
+    events = events.filter(group_starts(events, [*_PLACE, *order]))
+    reach = pd.Series(numbers(events, "ts")).groupby(group_starts(events, _PLACE).cumsum()).cummax().to_numpy()
+    tape = Tape(**{name: numbers(events, name) for name in _EVENT}, reach=reach)
+
+    live, ticks_of = ordered(live, _PLACE), group_ranges(events, _PLACE)
+    start, end = np.zeros((2, len(live)), dtype=int)
+    for place, rows in group_ranges(live, _PLACE).items():
+        if place in ticks_of:
+            start[rows], end[rows] = ticks_of[place].start, ticks_of[place].stop
+
+    held = Positions(**{name: _to_state(live[name]) for name in STATE})
+    if order != MESSAGE_ORDER:
+        # The last message offered marks a place only in message order.
+        held.last_seq[:] = held.last_msg_idx[:] = UNSET
+    Advance(held, start, end, tape, strategy, wait_for_snapshot).run()
+    changed = {name: _from_state(getattr(held, name), live[name].type) for name in STATE}
+    return pa.table(dict(zip(live.column_names, live.columns)) | changed)
+
+
+def _is_whole(kind: pa.DataType) -> bool:
+    return pa.types.is_integer(kind) or pa.types.is_timestamp(kind)
+
+
+def _to_state(column: pa.ChunkedArray) -> np.ndarray:
+    return (column.cast(pa.int64()).fill_null(UNSET) if _is_whole(column.type) else column).to_numpy().copy()
+
+
+def _from_state(values: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return pa.array(values, mask=values == UNSET if _is_whole(kind) else pd.isna(values)).cast(kind)

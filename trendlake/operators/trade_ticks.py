@@ -14,7 +14,7 @@ from trendlake.operators.ledger import DELETE, INSERT, is_settled, is_unclosed
 from trendlake.operators.slices import Slices, highest, nearest
 from trendlake.operators.stops import OPEN, PENDING, REJECTED
 from trendlake.operators.ticks import quotes, two_sided
-from trendlake.session import materialize, measured
+from trendlake.session import measured
 from trendlake.settings import Strategy
 from trendlake.sources.schemas import MESSAGE_KEY, MESSAGE_ORDER
 
@@ -22,7 +22,9 @@ _INSTANT = timedelta(microseconds=1)
 
 
 def _lives(trades: DataFrame) -> DataFrame:
-    return trades.select("id", market_name().alias("market"), F.col("open_at").alias("start"), F.col("close_at").alias("end"))
+    return trades.select(
+        "id", market_name().alias("market"), F.col("open_at").alias("start"), F.col("close_at").alias("end")
+    )
 
 
 def routed(trades: DataFrame, ticks: DataFrame) -> DataFrame:
@@ -94,7 +96,9 @@ def stop_trace(trades: DataFrame, ticks: DataFrame, strategy: Strategy) -> DataF
 
     Following the trades first tells where each ends, so a trade is paired with no tick after that.
     """
-    held = trades.filter(is_unclosed(strategy) & F.isnotnull("open")).withColumn("stored", F.struct("target", "highest_bid"))
+    held = trades.filter(is_unclosed(strategy) & F.isnotnull("open")).withColumn(
+        "stored", F.struct("target", "highest_bid")
+    )
     last_message = F.struct(F.col("last_seq").alias("seq"), F.col("last_msg_idx").alias("msg_idx"))
     lives = measured(
         tracking.follow(tracking.trade_positions(held, strategy), ticks, strategy)
@@ -105,7 +109,7 @@ def stop_trace(trades: DataFrame, ticks: DataFrame, strategy: Strategy) -> DataF
     slices = Slices(two_sided(ticks), ["market"], MESSAGE_ORDER)
     seen = join_during(lives, two_sided(ticks)).filter(position() <= F.col("last_message"))
     seen = slices.tag(slices.thinned(seen.drop("start", "end", "last_message")))
-    paired = slices.running(materialize(seen) if slices.split else seen, within=["id"], previous_bid=nearest("bid"))
+    paired = slices.running(slices.reusable(seen), within=["id"], previous_bid=nearest("bid"))
     changes = paired.filter(F.coalesce(bid_moved(F.coalesce("previous_bid", "stored.highest_bid")), F.lit(True)))
     stop = F.greatest("stored.target", F.col("peak") * strategy.stop_factor)
     action = F.when(F.col("bid") >= stop, "follow").when(exit_spread() > strategy.max_spread, "hold").otherwise("exit")
@@ -142,7 +146,9 @@ def against_written_stops(trades: DataFrame, changes: DataFrame, ticks: DataFram
     The as-of match is made on the small side: every write becomes the interval in which it was the newest.
     """
     lives = _logged_lives(trades, changes)
-    written = changes.filter(F.isnotnull("target")).select(F.col("trade_id").alias("id"), "changed_at", "version", "target")
+    written = changes.filter(F.isnotnull("target")).select(
+        F.col("trade_id").alias("id"), "changed_at", "version", "target"
+    )
     slices = Slices(written, ["id"], ["changed_at", "version"])
     # A row without a time sorts first and stands for the target in the ledger.
     writes = written.unionByName(lives.select("id"), allowMissingColumns=True)

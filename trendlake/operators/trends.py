@@ -12,7 +12,7 @@ from trendlake.operators import indicators
 from trendlake.operators.candles import traded_series
 from trendlake.operators.slices import Slices, highest
 from trendlake.settings import Strategy
-from trendlake.sources.schemas import SERIES_KEY
+from trendlake.sources.schemas import CANDLE_KEY, SERIES_KEY
 
 
 def priced_series(candles: DataFrame, strategy: Strategy) -> DataFrame:
@@ -43,11 +43,14 @@ def forward_returns(entries: DataFrame, candles: DataFrame, hours: Sequence[int]
 def episodes(candles: DataFrame, strategy: Strategy) -> DataFrame:
     """Every unbroken run of trending candles in every series. A run is named by the last candle that did not trend."""
     slices = indicators.series_slices(candles, SERIES_KEY, strategy, ahead=1)
-    rolled = indicators.rolling(slices.tag(candles), slices, strategy, next_at=F.lead("timestamp").over)
-    broke_at = F.when(indicators.trending(), None).otherwise(F.col("timestamp"))
+    rolled = indicators.rolling(candles, slices, strategy, next_at=F.lead("timestamp").over)
+    judged = rolled.select(
+        *CANDLE_KEY, "average", indicators.trending().alias("trends"), F.isnull("next_at").alias("is_last")
+    )
+    broke_at = F.when(F.col("trends"), None).otherwise(F.col("timestamp"))
     return (
-        slices.running(rolled, after=highest(broke_at))
-        .filter(indicators.trending())
+        slices.running(slices.reusable(judged), after=highest(broke_at))
+        .filter("trends")
         .groupBy(*SERIES_KEY, "after")
         .agg(
             F.min("timestamp").alias("start_at"),
@@ -56,7 +59,7 @@ def episodes(candles: DataFrame, strategy: Strategy) -> DataFrame:
             F.min_by("average", "timestamp").alias("start_average"),
             F.max_by("average", "timestamp").alias("end_average"),
             F.max("average").alias("peak_average"),
-            F.bool_or(F.isnull("next_at")).alias("ongoing"),
+            F.bool_or("is_last").alias("ongoing"),
         )
         .drop("after")
     )
@@ -96,7 +99,9 @@ def compare_windows(
     longest = max(*shorts, *mediums, *longs)
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        columns = {f"mean_{length}": indicators.steady_mean(indicators.sliding(window), length + 1) for length in shorts}
+        columns = {
+            f"mean_{length}": indicators.steady_mean(indicators.sliding(window), length + 1) for length in shorts
+        }
         columns["ratio"] = F.try_divide(F.lead("average", horizon_rows).over(window), "average")
         columns["oldest"] = F.lag("average", longest).over(window)
         lengths = {f"mean_{length}": length + 1 for length in (*mediums, *longs)}
@@ -128,7 +133,9 @@ def betas(candles: DataFrame, min_returns: int, strategy: Strategy) -> DataFrame
     micros = F.unix_micros("timestamp")
     now = priced.select("quote", micros.alias("at"), "average")
     before = priced.select("quote", (micros + strategy.period * MICROS).alias("at"), F.col("average").alias("before"))
-    moves = now.join(before, ["quote", "at"]).select("quote", "at", F.log(F.try_divide("average", "before")).alias("own"))
+    moves = now.join(before, ["quote", "at"]).select(
+        "quote", "at", F.log(F.try_divide("average", "before")).alias("own")
+    )
     market = moves.groupBy("at").agg(F.avg("own").alias("market"))
 
     def varies(name: str) -> Column:
@@ -152,7 +159,9 @@ def gate_distribution(candles: DataFrame, strategy: Strategy, accuracy: int = 10
     """Per day, sketched quantiles of rolling turnover and volatility, and how many values pass their gate."""
     series = traded_series(candles, strategy)
     value = F.col("value")
-    passes = F.when(F.col("measure") == "turnover", value > strategy.min_turnover).otherwise(value < strategy.max_volatility)
+    passes = F.when(F.col("measure") == "turnover", value > strategy.min_turnover).otherwise(
+        value < strategy.max_volatility
+    )
     return (
         indicators.rolling(series, indicators.series_slices(series, ["quote"], strategy), strategy)
         .withColumnsRenamed({"base_volume_med": "turnover", "volatility_med": "volatility"})

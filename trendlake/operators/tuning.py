@@ -19,6 +19,7 @@ from trendlake.operators import screen, tracking
 from trendlake.operators.admission import one_at_a_time
 from trendlake.operators.candles import traded_series
 from trendlake.operators.frames import DELTA
+from trendlake.operators.slices import Slices
 from trendlake.operators.ticks import two_sided
 from trendlake.session import materialize
 from trendlake.settings import Strategy
@@ -46,15 +47,18 @@ def _each(values: tuple[float, ...]) -> Column:
 
 def _signals(candles: DataFrame, grid: Grid, strategy: Strategy) -> DataFrame:
     """The eligible trends under each frame that pass the loosest gates, dated at the end of their candle."""
+    series = screen.screenable_series(candles, strategy)
+    slices = Slices(series, ["quote"], ["timestamp"], behind=max(map(max, grid.frames)))
 
     def under(frame: tuple[int, int, int]) -> DataFrame:
         rows = dict(zip(FRAME_SETTINGS, frame))
-        trends = screen.eligible_trends(candles, dataclasses.replace(strategy, **rows))
+        trends = screen.eligible_trends(series, slices, dataclasses.replace(strategy, **rows))
         return trends.withColumns({name: F.lit(count) for name, count in rows.items()})
 
     return (
         reduce(DataFrame.unionByName, map(under, grid.frames))
-        .filter((F.col("base_volume_med") > min(grid.min_turnovers)) & (F.col("volatility_med") < max(grid.max_volatilities)))
+        .filter(F.col("base_volume_med") > min(grid.min_turnovers))
+        .filter(F.col("volatility_med") < max(grid.max_volatilities))
         .groupBy("quote", shifted("timestamp", timedelta(seconds=strategy.period)).alias("timestamp"), "average")
         .agg(F.collect_list(F.struct(*FRAME_SETTINGS, "base_volume_med", "volatility_med")).alias("frames"))
     )
@@ -69,7 +73,11 @@ def price_path(series: DataFrame, ticks: DataFrame, strategy: Strategy) -> DataF
     recordings = (
         two_sided(ticks)
         .groupBy("market")
-        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.percentile_approx(entry_spread(), 0.5).alias("spread"))
+        .agg(
+            F.min("ts").alias("first"),
+            F.max("ts").alias("last"),
+            F.percentile_approx(entry_spread(), 0.5).alias("spread"),
+        )
     )
     rose = F.col("close") >= F.col("open")
     path = F.when(rose, F.array("open", "low", "high", "close")).otherwise(F.array("open", "high", "low", "close"))
@@ -91,7 +99,9 @@ def _raises(series: DataFrame, strategy: Strategy) -> DataFrame:
     """The raises of the period after each candle, during which it is the newest finished one."""
     delays = list(range(strategy.period, 2 * strategy.period, strategy.refresh_seconds))
     at = F.timestamp_micros(F.unix_micros("timestamp") + F.col("delay").cast("long") * MICROS)
-    return series.withColumn("delay", F.explode(F.lit(delays))).select(market_name().alias("market"), at.alias("ts"), "average")
+    return series.withColumn("delay", F.explode(F.lit(delays))).select(
+        market_name().alias("market"), at.alias("ts"), "average"
+    )
 
 
 def trades_by_setting(candles: DataFrame, ticks: DataFrame, grid: Grid, strategy: Strategy) -> DataFrame:
@@ -104,7 +114,8 @@ def trades_by_setting(candles: DataFrame, ticks: DataFrame, grid: Grid, strategy
         .withColumn("target", F.col("average") * F.col("stop_factor"))
     )
     path = materialize(price_path(series, ticks, strategy))
-    followed = tracking.follow_in_time(tracking.entry_positions(variants, strategy), path, strategy, _raises(series, strategy))
+    live = tracking.entry_positions(variants, strategy)
+    followed = tracking.follow_in_time(live, path, strategy, _raises(series, strategy))
     outcomes = followed.withColumns({"ended_at": tracking.ended_at(), "gain": F.try_divide("close", "open") - 1})
     candidates = (
         materialize(outcomes.select("quote", "timestamp", "stop_loss", "ended_at", "gain", F.inline("frames")))
@@ -131,7 +142,9 @@ def walk_forward(trades: DataFrame, train_days: int, min_trades: int, strategy:
     )
     # Rounding lets settings with the same trades tie, whatever the order in which their gains were summed.
     merit = F.struct(F.col("train_trades") >= min_trades, F.round("train_gain", 12), *SETTINGS)
-    chosen = training.groupBy("day").agg(F.max_by(F.struct(*SETTINGS, "train_trades", "train_gain"), merit).alias("best"))
+    chosen = training.groupBy("day").agg(
+        F.max_by(F.struct(*SETTINGS, "train_trades", "train_gain"), merit).alias("best")
+    )
 
     def gain_of(setting: dict[str, Column | float]) -> Column:
         return F.when(reduce(operator.and_, (F.col(name) == setting[name] for name in SETTINGS)), F.col("gain"))

@@ -53,7 +53,9 @@ def book_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return table.read()
 
 
-def book_state(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_BOOK_AS_OF) -> DataFrame:
+def book_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_BOOK_AS_OF
+) -> DataFrame:
     """Rebuild every market's full order book as it stood at ``as_of``."""
     return book.final_levels(Warehouse(spark, data_dir, out_dir).read("book_events").filter(F.col("ts") <= as_of))
 
@@ -76,7 +78,9 @@ def level_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return history.replace(book.level_lifetimes(warehouse.read("book_events")))
 
 
-def book_depth(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION) -> DataFrame:
+def book_depth(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+) -> DataFrame:
     """Measure, each quarter hour, how much money rests within one stop distance of the best prices."""
     return book.depth_near_top(Warehouse(spark, data_dir, out_dir).read("book_events"), strategy.stop_loss)
 
@@ -91,7 +95,9 @@ def distinct_levels(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return book.level_counts(Warehouse(spark, data_dir, out_dir).read("book_events"))
 
 
-def quote_spreads(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION) -> DataFrame:
+def quote_spreads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+) -> DataFrame:
     """Measure each tick's spread, and whether it is too wide to enter or to exit."""
     return ticks.spreads(Warehouse(spark, data_dir, out_dir).read("ticks"), strategy)
 
@@ -101,11 +107,15 @@ def bid_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return ticks.bid_moves(Warehouse(spark, data_dir, out_dir).read("ticks"))
 
 
-def time_weighted_spread(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION) -> DataFrame:
+def time_weighted_spread(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+) -> DataFrame:
     """Measure per market and hour how long the spread was narrow enough to enter."""
     return ticks.hourly_spread_time(Warehouse(spark, data_dir, out_dir).read("ticks"), strategy)
 
 
-def spread_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION) -> DataFrame:
+def spread_quantiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+) -> DataFrame:
     """Estimate typical and extreme spreads per market and overall, to judge the spread limit."""
     return ticks.spread_distribution(Warehouse(spark, data_dir, out_dir).read("ticks"), strategy)

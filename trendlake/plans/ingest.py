@@ -18,13 +18,22 @@ from trendlake.sources.warehouse import Warehouse
 ARCHIVE_APPENDS = 3
 
 
-def market_universe(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION) -> DataFrame:
+def market_universe(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+) -> DataFrame:
     """List the markets that the exchange's market documents name, and when. Bad documents are quarantined."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     return steps.accepted_markets(warehouse, warehouse.input("raw_tickers"), strategy)
 
 
-def resume_cursors(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_FIRST_REFRESH, strategy: Strategy = PRODUCTION) -> DataFrame:
+def resume_cursors(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_FIRST_REFRESH,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Plan the next fetch: the time range that each listed market still needs."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     documents = tickers.parse_market_lists(warehouse.input("raw_tickers").filter(F.col("run_at") <= as_of))
@@ -52,7 +61,14 @@ def candle_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return store.read()
 
 
-def fetch_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_LAST_REFRESH, strategy: Strategy = PRODUCTION) -> DataFrame:
+def fetch_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_LAST_REFRESH,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Run the scheduled cycle: list markets, store their new candles, raise stops and replace the shortlist.
 
     Returns one row per listed or shortlisted quote with the candles ``added``, its new shortlist entry and the
@@ -100,16 +116,27 @@ def candle_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return charts.revisions(responses, warehouse.read("candles"))
 
 
-def candle_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day: date | None = None, strategy: Strategy = PRODUCTION) -> DataFrame:
+def candle_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    day: date | None = None,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Publish hourly, four-hour and daily candles as ``rolled_candles``: all of them, or those of one UTC ``day``."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     fine = warehouse.candles().read(day and day_bounds(day)).filter(F.col("period") == strategy.period)
-    table = warehouse.table("rolled_candles", f"{CANDLES}, n_candles bigint", time_column="timestamp", sort_by=CANDLE_LAYOUT)
+    table = warehouse.table(
+        "rolled_candles", f"{CANDLES}, n_candles bigint", time_column="timestamp", sort_by=CANDLE_LAYOUT
+    )
     table.replace(candles.rollup(fine), day=day)
     return table.read()
 
 
-def compact_candles(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day: date | None = None) -> DataFrame:
+def compact_candles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day: date | None = None
+) -> DataFrame:
     """Rewrite the candle store, or one UTC ``day`` of it, into few large files and return its inventory."""
     store = Warehouse(spark, data_dir, out_dir).candles()
     compact(store, day)
@@ -117,7 +144,7 @@ def compact_candles(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def candle_store_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Copy the landed candles to ``candle_archive`` in several resumable appends, compact it and return its inventory."""
+    """Copy the landed candles to ``candle_archive`` in resumable appends, compact it and return its inventory."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     archive = warehouse.table("candle_archive", CANDLES, time_column="timestamp", sort_by=CANDLE_LAYOUT)
     landed = warehouse.input("candles")

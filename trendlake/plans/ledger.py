@@ -25,12 +25,26 @@ def ledger_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return ledger.trades().select("id", *TRADE_VALUES)
 
 
-def ledger_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF, strategy: Strategy = PRODUCTION) -> DataFrame:
+def ledger_audit(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Find the trades that break the ledger's rules, or that no tracking job seems to follow."""
     return performance.faults(Warehouse(spark, data_dir, out_dir).read("trades"), as_of - strategy.freshness)
 
 
-def open_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF, strategy: Strategy = PRODUCTION) -> DataFrame:
+def open_positions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """List the unclosed trades, valued at the latest bid, with their distance to the stop."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     return trade_ticks.marked_to_market(warehouse.read("trades"), warehouse.read("ticks"), as_of, strategy)

@@ -10,35 +10,70 @@ from trendlake.settings import DEFAULT_AS_OF, DEFAULT_TRAIN_UNTIL, PRODUCTION, S
 from trendlake.sources.warehouse import Warehouse
 
 
-def direction_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, train_until: datetime = DEFAULT_TRAIN_UNTIL, strategy: Strategy = PRODUCTION) -> DataFrame:
+def direction_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    train_until: datetime = DEFAULT_TRAIN_UNTIL,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Learn the chance that a coin is higher an hour later, and score the candles from ``train_until`` on."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     examples = features.direction_examples(warehouse.read("candles"), timedelta(hours=1), strategy)
     return learning.probabilities(examples, "rose", train_until, warehouse.new_model_dir("direction"), penalty=0.001)
 
 
-def trade_win_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, train_until: datetime = DEFAULT_TRAIN_UNTIL, strategy: Strategy = PRODUCTION) -> DataFrame:
+def trade_win_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    train_until: datetime = DEFAULT_TRAIN_UNTIL,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Learn from closed trades which entries end with a gain, and score those opened from ``train_until`` on."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     examples = features.trade_examples(warehouse.read("trades"), warehouse.read("candles"), strategy)
     return learning.probabilities(examples, "won", train_until, warehouse.new_model_dir("trade_win"), penalty=0.01)
 
 
-def bid_move_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, train_until: datetime = DEFAULT_AS_OF, strategy: Strategy = PRODUCTION) -> DataFrame:
+def bid_move_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    train_until: datetime = DEFAULT_AS_OF,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Learn from the sizes at the top of the book whether the bid moves up or down next, to time entries."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     examples = features.bid_move_examples(warehouse.read("ticks"), strategy)
     return learning.probabilities(examples, "rose", train_until, warehouse.new_model_dir("bid_move"))
 
 
-def range_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, train_until: datetime = DEFAULT_TRAIN_UNTIL, strategy: Strategy = PRODUCTION) -> DataFrame:
+def range_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    train_until: datetime = DEFAULT_TRAIN_UNTIL,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Forecast each candle's price range from earlier ones, as a volatility gate that looks forward."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     examples = features.range_examples(warehouse.read("candles"), strategy)
     return learning.forecasts(examples, "actual", train_until, warehouse.new_model_dir("range"))
 
 
-def market_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, segments: int = 4, strategy: Strategy = PRODUCTION) -> DataFrame:
+def market_segments(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    segments: int = 4,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Cluster the markets by turnover and volatility, so that gates can be set per segment."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     profiles = materialize(learning.market_profiles(warehouse.read("candles"), strategy))
@@ -46,8 +81,10 @@ def market_segments(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return learning.assign_segments(profiles, saved.replace(learning.fit_segments(profiles, segments)))
 
 
-def bad_print_detector(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_score: float = 8.0) -> DataFrame:
-    """Learn each series' normal candle shape, and list the spikes and impossible candles that would distort a screen."""
+def bad_print_detector(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, max_score: float = 8.0
+) -> DataFrame:
+    """Learn each series' normal candle shape, and list the spikes and impossible candles that distort screens."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     shapes = materialize(bad_prints.shapes(warehouse.read("candles")))
     saved = warehouse.table("models/candle_shapes", bad_prints.PROFILES)

@@ -11,68 +11,136 @@ from trendlake.settings import DEFAULT_AS_OF, PRODUCTION, Strategy
 from trendlake.sources.warehouse import Warehouse
 
 
-def signal_forward_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, hours: Sequence[int] = (1, 2, 4), strategy: Strategy = PRODUCTION) -> DataFrame:
+def signal_forward_returns(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    hours: Sequence[int] = (1, 2, 4),
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Measure where the price went in the ``hours`` after each shortlist entry."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     return trends.forward_returns(warehouse.input("shortlist_entries"), warehouse.read("candles"), hours, strategy)
 
 
-def trend_episodes(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION) -> DataFrame:
+def trend_episodes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+) -> DataFrame:
     """Find every unbroken uptrend, with its length and how far it carried."""
     return trends.episodes(Warehouse(spark, data_dir, out_dir).read("candles"), strategy)
 
 
-def market_breadth(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION) -> DataFrame:
+def market_breadth(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+) -> DataFrame:
     """Track over time how many markets trend at once, and which one leads."""
     return trends.breadth(Warehouse(spark, data_dir, out_dir).read("candles"), strategy)
 
 
-def window_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shorts: Sequence[int] = (5, 10), mediums: Sequence[int] = (20, 30, 50), longs: Sequence[int] = (100, 200), horizon_rows: int = 4, strategy: Strategy = PRODUCTION) -> DataFrame:
+def window_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    shorts: Sequence[int] = (5, 10),
+    mediums: Sequence[int] = (20, 30, 50),
+    longs: Sequence[int] = (100, 200),
+    horizon_rows: int = 4,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Compare moving-average lengths by how the price behaved after their trend signals."""
     candles = Warehouse(spark, data_dir, out_dir).read("candles")
     return trends.compare_windows(candles, shorts, mediums, longs, horizon_rows, strategy)
 
 
-def gate_quantiles(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION) -> DataFrame:
+def gate_quantiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+) -> DataFrame:
     """Estimate each day's distribution of rolling turnover and volatility, to calibrate the screen's gates."""
     return trends.gate_distribution(Warehouse(spark, data_dir, out_dir).read("candles"), strategy)
 
 
-def market_betas(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_returns: int = 30, strategy: Strategy = PRODUCTION) -> DataFrame:
+def market_betas(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    min_returns: int = 30,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Measure how much of each coin's movement is just the whole market moving."""
     return trends.betas(Warehouse(spark, data_dir, out_dir).read("candles"), min_returns, strategy)
 
 
-def correlated_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF, returns: int = 96, threshold: float = 0.9, strategy: Strategy = PRODUCTION) -> DataFrame:
+def correlated_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    returns: int = 96,
+    threshold: float = 0.9,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Find nearly all pairs of coins whose last so many ``returns`` correlate by at least ``threshold``."""
     candles = Warehouse(spark, data_dir, out_dir).read("candles")
     return comovement.close_pairs(comovement.return_vectors(candles, as_of, returns, strategy), threshold)
 
 
-def comovement_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF, returns: int = 96, threshold: float = 0.9, strategy: Strategy = PRODUCTION) -> DataFrame:
+def comovement_groups(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    returns: int = 96,
+    threshold: float = 0.9,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Group the coins that move together, so that several positions can be recognised as one bet."""
     candles = Warehouse(spark, data_dir, out_dir).read("candles")
     return comovement.linked_groups(comovement.return_vectors(candles, as_of, returns, strategy), threshold)
 
 
-def stop_loss_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stops_bps: Sequence[int] = (25, 50, 100, 200), strategy: Strategy = PRODUCTION) -> DataFrame:
+def stop_loss_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    stops_bps: Sequence[int] = (25, 50, 100, 200),
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Compare trailing-stop distances by following every shortlist entry over the recorded ticks."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     return backtests.compare_stops(warehouse.input("shortlist_entries"), warehouse.read("ticks"), stops_bps, strategy)
 
 
-def signal_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION) -> DataFrame:
+def signal_replay(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+) -> DataFrame:
     """Replay the shortlist queue against the recorded ticks with one trade per market at a time."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     return backtests.replay_queue(warehouse.input("shortlist_entries"), warehouse.read("ticks"), strategy)
 
 
-def candle_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION) -> DataFrame:
+def candle_backtest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+) -> DataFrame:
     """Backtest trend entry with the rising stop over all stored candles, where no book was recorded."""
     return backtests.on_candles(Warehouse(spark, data_dir, out_dir).read("candles"), strategy)
 
 
-def walk_forward_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, grid: tuning.Grid = tuning.DEFAULT_GRID, train_days: int = 3, min_trades: int = 10, strategy: Strategy = PRODUCTION) -> DataFrame:
+def walk_forward_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    grid: tuning.Grid = tuning.DEFAULT_GRID,
+    train_days: int = 3,
+    min_trades: int = 10,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Choose windows, gates and the stop on past days, and score each choice on the following day."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     trades = tuning.trades_by_setting(warehouse.read("candles"), warehouse.read("ticks"), grid, strategy)

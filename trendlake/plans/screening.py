@@ -17,18 +17,39 @@ from trendlake.sources.warehouse import Warehouse
 RESEARCH_SHORTLIST = "quote string, timestamp timestamp, average double, confidence double"
 
 
-def shortlist_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF, strategy: Strategy = PRODUCTION) -> DataFrame:
+def shortlist_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Raise the stops, then screen all markets for liquid, calm uptrends and replace the shortlist with them."""
     return steps.refresh(Warehouse(spark, data_dir, out_dir), as_of, strategy)
 
 
-def screen_funnel(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF, strategy: Strategy = PRODUCTION) -> DataFrame:
+def screen_funnel(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Say for every market which gate of the production screen stops it first."""
     candles = Warehouse(spark, data_dir, out_dir).read("candles")
     return screen.funnel(screen.standings(candles, as_of, strategy), strategy)
 
 
-def shortlist_history(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, day: date | None = None, strategy: Strategy = PRODUCTION) -> DataFrame:
+def shortlist_history(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    day: date | None = None,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Publish what the production screen would have listed at every past candle, or at those of one UTC ``day``."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     candles = warehouse.read("candles")
@@ -42,35 +63,67 @@ def shortlist_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     return history.read()
 
 
-def eligible_symbols(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF, strategy: Strategy = PRODUCTION) -> DataFrame:
+def eligible_symbols(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Find the markets whose recent candles are fresh, complete and priced high enough to be screened."""
     return screen.eligible(Warehouse(spark, data_dir, out_dir).read("candles"), as_of, strategy)
 
 
-def liquid_symbols_24h(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF, strategy: Strategy = RESEARCH) -> DataFrame:
+def liquid_symbols_24h(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    strategy: Strategy = RESEARCH,
+) -> DataFrame:
     """Find the fresh markets that were active enough in the last day, by raw volume and by turnover."""
     return screen.daily_activity(Warehouse(spark, data_dir, out_dir).read("candles"), as_of, strategy)
 
 
-def latest_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF, strategy: Strategy = PRODUCTION) -> DataFrame:
+def latest_indicators(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Give each market's newest price and indicators, which every screen starts from."""
     series = traded_series(Warehouse(spark, data_dir, out_dir).read("candles"), strategy)
     return indicators.latest(up_to(series, as_of), ["quote"], strategy)
 
 
-def rolling_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION) -> DataFrame:
+def rolling_indicators(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+) -> DataFrame:
     """Compute the moving averages, rolling turnover and rolling volatility at every candle of every series."""
     candles = Warehouse(spark, data_dir, out_dir).read("candles")
     slices = indicators.series_slices(candles, SERIES_KEY, strategy)
     return indicators.rolling(candles, slices, strategy).select(*CANDLE_KEY, *indicators.INDICATORS)
 
 
-def exponential_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION) -> DataFrame:
+def exponential_trend(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+) -> DataFrame:
     """Compute exponentially weighted versions of the three trend averages over each series' whole history."""
     return smoothing.exponential_means(Warehouse(spark, data_dir, out_dir).read("candles"), strategy)
 
 
-def trend_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF, strategy: Strategy = RESEARCH) -> DataFrame:
+def trend_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    strategy: Strategy = RESEARCH,
+) -> DataFrame:
     """Rank the liquid markets that are in an uptrend, strongest first, and show their volatility."""
     trends = screen.active_trends(Warehouse(spark, data_dir, out_dir).read("candles"), as_of, strategy, "turnover")
     return screen.ranked(materialize(trends.withColumn("timestamp", F.lit(as_of)))).select(
@@ -78,7 +131,14 @@ def trend_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     )
 
 
-def volume_shortlist(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF, strategy: Strategy = RESEARCH) -> DataFrame:
+def volume_shortlist(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    strategy: Strategy = RESEARCH,
+) -> DataFrame:
     """Screen on a day's raw volume and a slower short average, and replace ``research_shortlist`` with the result."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     trends = screen.active_trends(warehouse.read("candles"), as_of, strategy, "volume")
@@ -90,19 +150,41 @@ def _watched_candles(warehouse: Warehouse) -> DataFrame:
     return only_quotes(warehouse.read("candles"), warehouse.input("watchlist"))
 
 
-def watchlist_volumes(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF, seconds: int = 7200, strategy: Strategy = RESEARCH) -> DataFrame:
+def watchlist_volumes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    seconds: int = 7200,
+    strategy: Strategy = RESEARCH,
+) -> DataFrame:
     """Show the volume of the watched coins' candles in the last so many ``seconds``."""
     series = traded_series(_watched_candles(Warehouse(spark, data_dir, out_dir)), strategy)
     return up_to(series, as_of, timedelta(seconds=seconds)).select("quote", "timestamp", "volume")
 
 
-def mid_price_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF, seconds: int = 9000) -> DataFrame:
+def mid_price_turnover(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    seconds: int = 9000,
+) -> DataFrame:
     """Value the watched coins' recent volume, in every base and period, at each candle's mid price."""
     watched = _watched_candles(Warehouse(spark, data_dir, out_dir))
     return with_mid_price_turnover(up_to(watched, as_of, timedelta(seconds=seconds)))
 
 
-def trend_probe(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_AS_OF, strategy: Strategy = RESEARCH) -> DataFrame:
+def trend_probe(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    strategy: Strategy = RESEARCH,
+) -> DataFrame:
     """Show each watched coin's newest moving averages, and as ``f`` whether they are stacked upwards."""
     series = traded_series(_watched_candles(Warehouse(spark, data_dir, out_dir)), strategy)
     return indicators.latest(up_to(series, as_of), ["quote"], strategy).selectExpr(

@@ -1,5 +1,6 @@
 """Steps that several batch and streaming jobs share. Repeating any of them changes nothing."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,12 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.clock import time_span
 from trendlake.operators import book_replay, charts, frames, ratchet, screen, tickers, tracking
+from trendlake.operators.candles import newest, only_quotes, traded_series
 from trendlake.operators.ledger import is_unclosed
 from trendlake.operators.stops import CLOSED, OPEN, PENDING, REJECTED
-from trendlake.session import materialize
+from trendlake.session import materialize, measured
 from trendlake.settings import Strategy
-from trendlake.sources.landing import spread
+from trendlake.sources.landing import is_small, spread
 from trendlake.sources.schemas import CANDLE_KEY
 from trendlake.sources.table import Table, run_id
 from trendlake.sources.warehouse import Ledger, Warehouse
@@ -64,10 +66,38 @@ def raise_stops(ledger: Ledger, candles: DataFrame, as_of: datetime, strategy: S
     return ledger.upsert(ratchet.raise_once(ledger.trades(), candles, as_of, strategy), cycle_id(as_of, strategy))
 
 
+def cycle_candles(
+    store: Table, trades: DataFrame, runs: Sequence[datetime], strategy: Strategy, fetched: DataFrame | None = None
+) -> DataFrame:
+    """All the candles that the cycles at ``runs`` depend on, among the stored ones and those newly ``fetched``.
+
+    In a large store those are the last few days', and older ones for the rare quote that has too few of them. When no
+    quote does, the history is not read at all, so a cycle's cost does not grow with the age of the store.
+    """
+
+    def with_fetched(stored: DataFrame) -> DataFrame:
+        stored = stored.withColumn("run_at", F.lit(None).cast("timestamp"))
+        return traded_series(stored if fetched is None else stored.unionByName(fetched), strategy)
+
+    if is_small(history := store.read()):
+        return with_fetched(history)
+    since = runs[0] - 2 * strategy.lookback
+    recent = with_fetched(store.read((since, runs[-1])))
+    needy = measured(screen.short_of_history(recent, trades.filter(is_unclosed(strategy)), runs[0], strategy))
+    if needy.isEmpty():
+        return recent
+    older = only_quotes(traded_series(history, strategy).filter(F.col("timestamp") < since), needy)
+    needed = materialize(newest(older, ["quote"], strategy.long_rows).drop("age"))
+    return recent.unionByName(needed, allowMissingColumns=True)
+
+
 def refresh(warehouse: Warehouse, as_of: datetime, strategy: Strategy) -> DataFrame:
     """Raise the stops, replace the shortlist and return it as read back."""
-    candles = warehouse.read("candles")
-    raise_stops(warehouse.ledger(), candles, as_of, strategy)
+    store, ledger = warehouse.candles(), warehouse.ledger()
+    if store.is_new:
+        raise FileNotFoundError(f"there are no candles in {warehouse.data_dir} or {store.path}")
+    candles = cycle_candles(store, ledger.trades(), [as_of], strategy)
+    raise_stops(ledger, candles, as_of, strategy)
     entries = screen.shortlist(screen.standings(candles, as_of, strategy), strategy)
     return warehouse.shortlist().replace(entries, cycle_id(as_of, strategy))
 

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +15,13 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams run the same plans in every batch. These two let generated code be compiled once and kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+_made_in_scope: ContextVar[list | None] = ContextVar("scratch folders", default=None)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library gives the same results without them."""
@@ -40,14 +48,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared one. It is removed when this application ends."""
+    """Make a new folder inside the shared one. It is removed when this application, or a ``scratch_scope``, ends."""
     folder = f"{shared_folder(spark).rstrip('/')}/scratch-{uuid.uuid4().hex}"
     file_system, location = hadoop_path(spark, folder)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if (made_in_scope := _made_in_scope.get()) is None:
+        file_system.deleteOnExit(location)
+    else:
+        made_in_scope.append((file_system, location))
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made inside this block when it ends, so that a stream leaves none behind."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, location in made:
+            file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back, through ``spark`` if it is given.
 

@@ -14,7 +14,7 @@ class CompactionError(RuntimeError):
 
 
 def compact(table: Table, day: date | None = None) -> None:
-    """Rewrite ``table``, or one ``day`` of it. Readers switch only after the new files are found to hold the same rows."""
+    """Rewrite ``table``, or one ``day`` of it. Readers switch only once the new files prove to hold the same rows."""
     rows = table.read(day and day_bounds(day))
 
     def check(rewritten: DataFrame) -> None:

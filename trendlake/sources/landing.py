@@ -15,15 +15,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_small(scan: DataFrame) -> bool:
+    """Whether the cluster reads all of ``scan`` in one wave of tasks."""
+    return scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(payloads: DataFrame) -> DataFrame:
     """Spread a small scan over all cores by its first column, since parsing costs far more than reading.
 
     Spark cuts a small input into about one split per core, but most of them may hold no row group.
     """
     cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() > cores:
-        return payloads
-    return payloads.repartition(cores, payloads.columns[0])
+    return payloads.repartition(cores, payloads.columns[0]) if is_small(payloads) else payloads
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:

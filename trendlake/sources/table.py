@@ -161,7 +161,9 @@ class Table:
         return self._opening is not None and all(commit.replaces != EVERYTHING for commit in self._commits)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in column_types(self.schema).items()))
+        return rows.selectExpr(
+            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in column_types(self.schema).items())
+        )
 
     def _commit(
         self, rows: DataFrame, run: str | None, replaces: str, check: Callable[[DataFrame], None] | None = None

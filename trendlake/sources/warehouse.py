@@ -63,7 +63,12 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """An input table as the jobs have left it in ``out_dir``, or as it was landed if they have not written it."""
-        maintained = {"candles": self.candles, "trades": self.ledger, "book_events": self.book_events, "ticks": self.ticks}
+        maintained = {
+            "candles": self.candles,
+            "trades": self.ledger,
+            "book_events": self.book_events,
+            "ticks": self.ticks,
+        }
         if self._out_dir is None or (table := maintained[name]()).is_new:
             return self.input(name)
         rows = table.trades() if isinstance(table, Ledger) else table.read()

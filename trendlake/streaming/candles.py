@@ -23,7 +23,14 @@ CURRENT_INDICATORS = (
 )
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN, strategy: Strategy = PRODUCTION) -> DataFrame:
+def incremental_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    pace: Pace = DRAIN,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Run a refresh cycle for every fetch run that arrives: append candles, raise stops and replace the shortlist.
 
     Runs must arrive whole and in order; responses of a run that is over still add their candles. ``cycles`` logs
@@ -51,13 +58,17 @@ def _run_cycles(warehouse: Warehouse, responses: DataFrame, runs: list[datetime]
     """Run several cycles as one plan, so that catching up does not scan the history once per cycle."""
     run, store, ledger = steps.cycle_id(runs[-1], strategy), warehouse.candles(), warehouse.ledger()
     new_candles = materialize(steps.unstored_candles(store, responses))
-    candles = store.read().unionByName(new_candles, allowMissingColumns=True)
+    candles = steps.cycle_candles(store, ledger.trades(), runs, strategy, new_candles)
     standings = materialize(screen.standings_by_run(candles, runs, strategy))
     entries = screen.shortlist(standings, strategy).withColumn("run_at", F.col("timestamp"))
     raised = ratchet.raise_by_run(ledger.trades(), standings, runs, strategy)
     stops = raised.groupBy("run_at", "quote").agg(F.max("target").alias("trade_target"))
     every_run = warehouse.spark.range(1).select(F.explode(F.lit(runs)).alias("run_at"))
-    counts = entries.unionByName(every_run, allowMissingColumns=True).groupBy("run_at").agg(F.count("quote").alias("entries"))
+    counts = (
+        entries.unionByName(every_run, allowMissingColumns=True)
+        .groupBy("run_at")
+        .agg(F.count("quote").alias("entries"))
+    )
 
     is_last = F.col("run_at") == runs[-1]
     warehouse.table("cycle_reports", CYCLE_REPORTS).append(entries.join(stops, ["run_at", "quote"], "full"), run)
@@ -67,7 +78,14 @@ def _run_cycles(warehouse: Warehouse, responses: DataFrame, runs: list[datetime]
     warehouse.table("cycles", CYCLES).append(counts, run)
 
 
-def stream_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN, strategy: Strategy = PRODUCTION) -> DataFrame:
+def stream_indicators(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    pace: Pace = DRAIN,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Keep every series' newest indicators current in ``indicators`` as candles arrive, in any order.
 
     The state is each series' newest long frame of candles. An older one can never matter, however late it comes.
@@ -77,11 +95,11 @@ def stream_indicators(spark: SparkSession, data_dir: str, out_dir: str | None =
     state = warehouse.keyed_table("state/indicator_frames", f"{CANDLES}, age int", SERIES_KEY)
 
     def handle(batch: DataFrame, run: str) -> None:
-        candles = materialize(batch, spark).distinct()
+        candles = materialize(batch, spark)
         if not state.is_new:
-            kept = state.read().drop("age").join(candles, list(SERIES_KEY), "left_semi")
+            kept = state.read().drop("age").join(candles.select(*SERIES_KEY).distinct(), list(SERIES_KEY), "left_semi")
             candles = kept.unionByName(candles.join(kept, list(CANDLE_KEY), "left_anti"))
-        frames = state.upsert(newest(candles, SERIES_KEY, strategy.long_rows), run)
+        frames = state.upsert(newest(candles, SERIES_KEY, strategy.long_rows).distinct(), run)
         trending = F.coalesce(indicators.trending(), F.lit(False))
         current.upsert(indicators.from_ages(frames, SERIES_KEY, strategy).withColumn("trending", trending), run)
 

@@ -71,7 +71,9 @@ def _refresh_windows(
     else:
         days = archive.read(time_span(arrived, time_column, margin=width))
         nearby = _within(days, time_column, _reach(arrived, time_column, width, width))
-        changed = _within(aggregate(nearby.distinct()), windows.key[-1], _reach(arrived, time_column, width, timedelta()))
+        changed = _within(
+            aggregate(nearby.distinct()), windows.key[-1], _reach(arrived, time_column, width, timedelta())
+        )
     windows.upsert(changed, run)
     return arrived
 
@@ -81,7 +83,15 @@ def _upsert_updates(warehouse: Warehouse, name: str, updates: DataFrame, table:
     run_stream(warehouse, name, updates, lambda batch, run: table.upsert(materialize(batch), run), pace, "update")
 
 
-def stream_tick_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN, watermark: str | None = None, strategy: Strategy = PRODUCTION) -> DataFrame:
+def stream_tick_bars(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    pace: Pace = DRAIN,
+    watermark: str | None = None,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Build quarter-hour bid candles in ``tick_bars`` from the live ticks, correcting them when late ticks arrive.
 
     With a ``watermark`` such as "1 hour", no archive is kept and ticks later than that may be left out.
@@ -105,7 +115,9 @@ def stream_tick_bars(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return bars.read()
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN, watermark: str | None = None) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN, watermark: str | None = None
+) -> DataFrame:
     """Count each subscription's traffic over a sliding half hour in ``feed_health``, and quarantine malformed frames.
 
     With a ``watermark`` such as "1 hour", frames are only counted, and those later than that may be left out.
@@ -129,7 +141,14 @@ def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None =
     return health.read()
 
 
-def stream_feed_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN, max_silence: int = feed.MAX_SILENCE_SECONDS) -> DataFrame:
+def stream_feed_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    pace: Pace = DRAIN,
+    max_silence: int = feed.MAX_SILENCE_SECONDS,
+) -> DataFrame:
     """Keep in ``feed_sessions`` the spells in which each market's connection was alive.
 
     A silence of more than ``max_silence`` seconds ends a spell, unless a late frame fills it afterwards.
@@ -148,7 +167,14 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str, out_dir: str | None
     return sessions.read()
 
 
-def stream_signal_quotes(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN, strategy: Strategy = PRODUCTION) -> DataFrame:
+def stream_signal_quotes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    pace: Pace = DRAIN,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Match arriving shortlist entries with the quotes that follow them, and keep the result in ``entry_chances``.
 
     Both streams go into one archive, in which an entry is a window that starts at its own timestamp.
@@ -157,7 +183,9 @@ def stream_signal_quotes(spark: SparkSession, data_dir: str, out_dir: str | None
     chances = warehouse.keyed_table("entry_chances", ENTRY_CHANCES, ENTRY_KEY)
     archive = warehouse.table("state/signal_quotes", f"{QUOTES}, quote string, target double", time_column="ts")
     market = market_name(F.lit(strategy.base)).alias("market")
-    entries = arrivals(warehouse, "shortlist_entries", pace).select(market, F.col("timestamp").alias("ts"), "quote", "target")
+    entries = arrivals(warehouse, "shortlist_entries", pace).select(
+        market, F.col("timestamp").alias("ts"), "quote", "target"
+    )
     both = ticks.two_sided(arrivals(warehouse, "ticks", pace)).unionByName(entries, allowMissingColumns=True)
 
     def match(rows: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from trendlake.session import scratch_scope
 from trendlake.sources.landing import stream_input
-from trendlake.sources.table import run_id
+from trendlake.sources.table import ConcurrentWriteError, run_id
 from trendlake.sources.warehouse import Warehouse
 
 
@@ -19,6 +20,7 @@ class Pace:
 
 
 DRAIN = Pace()
+CONFLICT_ATTEMPTS = 5  # other jobs write to the ledger too, and a batch that loses to one starts over
 
 
 def arrivals(warehouse: Warehouse, name: str, pace: Pace) -> DataFrame:
@@ -38,11 +40,22 @@ def run_stream(
     Tables ignore a second write by the same run. A handler that writes several tables is therefore safe to stop
     anywhere, provided that it writes each table before the tables that it was computed from.
     """
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        for attempts_left in reversed(range(CONFLICT_ATTEMPTS)):
+            try:
+                with scratch_scope():
+                    handle(batch, run_id(name, number))
+                return
+            except ConcurrentWriteError:
+                if not attempts_left:
+                    raise
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
         rows.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{warehouse.folder}/checkpoints/{name}")
-        .foreachBatch(lambda batch, number: handle(batch, run_id(name, number)))
+        .foreachBatch(on_batch)
         .trigger(**trigger)
         .start()
     )

@@ -30,7 +30,7 @@ class LiveBooks:
         self._state = warehouse.keyed_table(f"state/{name}", BOOK_EVENTS, ["market"])
         self._events, self._applied = events, None
         if not self._state.is_new:
-            stored = materialize(self._state.read().join(events, "market", "left_semi"))
+            stored = materialize(self._state.read().join(events.select("market").distinct(), "market", "left_semi"))
             self._applied = stored.groupBy("market").agg(F.max(book.position()).alias("applied"))
             self._events = materialize(stored.unionByName(self._only_new(events)))
 
@@ -55,7 +55,9 @@ def _track_batch(warehouse: Warehouse, ticks: DataFrame, run: str, strategy: Str
     steps.track(ledger, trades, ticks, strategy, run, wait_for_snapshot=wait_for_snapshot)
 
 
-def stream_top_of_book(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN) -> DataFrame:
+def stream_top_of_book(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN
+) -> DataFrame:
     """Keep every order book live, and append the best bid and ask after each message to ``ticks``.
 
     Batches must hold whole messages. A message at or before the last one applied to its market is ignored.
@@ -71,7 +73,14 @@ def stream_top_of_book(spark: SparkSession, data_dir: str, out_dir: str | None =
     return warehouse.ticks().read()
 
 
-def stream_trade_lifecycle(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN, strategy: Strategy = PRODUCTION) -> DataFrame:
+def stream_trade_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    pace: Pace = DRAIN,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Track the ledger's unclosed trades over ticks that arrive in each market's order.
 
     Every batch logs its entries, stop moves, exits and rejections as one write to the ledger.
@@ -85,7 +94,14 @@ def stream_trade_lifecycle(spark: SparkSession, data_dir: str, out_dir: str | No
     return steps.tracked_outcomes(warehouse.ledger().read(), strategy)
 
 
-def live_trade_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN, strategy: Strategy = PRODUCTION) -> DataFrame:
+def live_trade_tracking(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    pace: Pace = DRAIN,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
     """Follow the raw book feed in arrival order and keep the ledger current.
 
     A frame whose ``seq`` is not above all earlier ones of its market is quarantined as 'late', so it never rewrites a
@@ -112,7 +128,9 @@ def live_trade_tracking(spark: SparkSession, data_dir: str, out_dir: str | None
     return steps.tracked_outcomes(warehouse.ledger().read(), strategy)
 
 
-def stream_ledger_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN) -> DataFrame:
+def stream_ledger_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN
+) -> DataFrame:
     """Keep the ledger and ``position_summary`` current from trade writes that arrive late, repeated and in any order.
 
     A streaming aggregation holds one row per trade with the highest version of each column.
