@@ -50,6 +50,7 @@ def test_tracking_removes_rejected_trades_and_leaves_others_untouched(survived):
     followed = result.result()
     rejected = tuples(followed.filter("status LIKE 'too%'"), "id", "status")
     assert rejected and tuples(warehouse.ledger().read().dropna(subset="removed"), "id", "removed") == rejected
+    assert tuples(warehouse.trade_events().read().filter("event LIKE 'too%'"), "id", "event") == rejected
     assert warehouse.read("trades").count() == warehouse.input("trades").count() - len(rejected)
     assert_same_rows(
         *(trades.join(followed, "id", "left_anti") for trades in (warehouse.read("trades"), warehouse.input("trades")))
@@ -99,6 +100,8 @@ def test_the_jobs_hand_a_trade_from_the_screen_to_its_exit(spark, tmp_path):
     trading.trade_tracking(spark, *folders)
     assert tuples(ledger.trade_returns(spark, *folders), "return_ratio", "held_seconds") == [(127.25 / 127.625, 270)]
     assert trading.trade_admission(spark, *folders, as_of=at(480)).isEmpty()
+    logged = tuples(Warehouse(spark, *folders).trade_events().read(), "ts", "event", "price")
+    assert logged == [(at(130), "entered", 127.625), (at(400), "closed", 127.25)]
 
     books.book_feed_ingest(spark, *folders)
     books.top_of_book_series(spark, *folders)

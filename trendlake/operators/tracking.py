@@ -24,8 +24,8 @@ from trendlake.operators import skipping
 from trendlake.operators.book import is_snapshot
 from trendlake.operators.bundles import group_ranges, group_starts, map_bundles, numbers, ordered, to_next_slice
 from trendlake.operators.slices import Slices
-from trendlake.operators.stops import LIVE, OPEN, PENDING, REJECTED, UNSET, Advance, Positions, Tape
-from trendlake.session import materialize
+from trendlake.operators.stops import CLOSED, LIVE, OPEN, PENDING, REJECTED, UNSET, Advance, Positions, Tape
+from trendlake.session import materialize, measured
 from trendlake.settings import Strategy
 from trendlake.sources.schemas import MESSAGE_ORDER, column_types
 
@@ -75,6 +75,27 @@ def ended_at() -> Column:
     return F.when(F.col("status").isin(*REJECTED), F.col("decided_at")).otherwise(F.col("close_at"))
 
 
+def events_of(followed: DataFrame, target_before: str) -> DataFrame:
+    """What happened to each position while it was followed: the ``event``, its time ``ts`` and its ``price``.
+
+    An event is 'entered', 'too_low', 'too_high', 'closed', or 'stop_moved', which stands for all moves of the stop.
+    """
+    status, is_rejected = F.col("status"), F.col("status").isin(*REJECTED)
+    has_entered = F.isnotnull("decided_at") & ~is_rejected
+    first_stop = F.when(has_entered, F.col("open") * F.col("stop_factor")).otherwise(F.col(target_before))
+
+    def event(name: Column | str, ts: str, price: str) -> Column:
+        return F.struct(F.lit(name).alias("event"), F.col(ts).alias("ts"), F.col(price).alias("price"))
+
+    events = F.array(
+        F.when(is_rejected, event(status, "decided_at", "decided_bid")),
+        F.when(has_entered, event("entered", "open_at", "open")),
+        F.when(F.col("target") > first_stop, event("stop_moved", "updated_at", "target")),
+        F.when(status == CLOSED, event(CLOSED, "close_at", "close")),
+    )
+    return followed.select("id", "market", F.inline(events)).dropna(subset="event")
+
+
 def follow(live: DataFrame, ticks: DataFrame, strategy: Strategy, *, wait_for_snapshot: bool = False) -> DataFrame:
     """Advance each position, by itself, over ticks in message order. The result can be followed further.
 
@@ -141,7 +162,7 @@ def _follow(
 def _through_slice(live: DataFrame, events: DataFrame, slices: Slices, compute: Callable[..., pa.Table]) -> DataFrame:
     """Take each position through its slice. A slice with very many is copied, so that several tasks share them."""
     load = F.ceil(F.count("*") * _TICKS_PER_POSITION / max(slices.size, _TICKS_PER_POSITION))
-    shares = live.groupBy(_PLACE).agg(load.alias("shares"))
+    shares = measured(live.groupBy(_PLACE).agg(load.alias("shares")))
     shared = live.join(shares, _PLACE).select(*live.columns, F.pmod(F.xxhash64(*live.columns), "shares").alias("share"))
     copies = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
     copied = events.join(shares, _PLACE).select(*_PLACE, *_EVENT, copies.alias("share"))

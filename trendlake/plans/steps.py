@@ -1,6 +1,6 @@
 """Steps that several batch and streaming jobs share. Repeating any of them changes nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -103,20 +103,25 @@ def refresh(warehouse: Warehouse, as_of: datetime, strategy: Strategy) -> DataFr
 
 
 def track(
-    ledger: Ledger,
-    trades: DataFrame,
+    warehouse: Warehouse,
     ticks: DataFrame,
     strategy: Strategy,
     run: str | None = None,
     *,
+    choose: Callable[[DataFrame], DataFrame] = lambda positions: positions,
     wait_for_snapshot: bool = False,
 ) -> None:
-    """Follow the unclosed ones among the ledger's ``trades`` over ``ticks`` and write where each then stands.
+    """Follow the ledger's unclosed trades over ``ticks``, log what happens to them and write where each then stands.
 
-    A rejected trade is removed, with its status as the reason.
+    ``choose`` may narrow the trades down. A rejected trade is removed from the ledger, with its status as the reason.
     """
-    live = tracking.trade_positions(trades.filter(is_unclosed(strategy)), strategy)
-    followed = tracking.follow(live, ticks, strategy, wait_for_snapshot=wait_for_snapshot)
+    ledger, log = warehouse.ledger(), warehouse.trade_events()
+    if run and ledger.has_run(run):
+        return
+    live = choose(tracking.trade_positions(ledger.trades().filter(is_unclosed(strategy)), strategy))
+    live = live.withColumn("stored_target", F.col("target"))
+    followed = materialize(tracking.follow(live, ticks, strategy, wait_for_snapshot=wait_for_snapshot))
+    log.append_new(tracking.events_of(followed, "stored_target"), log.columns)
     ledger.upsert(followed.withColumn("removed", F.when(F.col("status").isin(*REJECTED), F.col("status"))), run)
 
 

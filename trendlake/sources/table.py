@@ -16,7 +16,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import utc_day
+from trendlake.functions.clock import time_span, utc_day
 from trendlake.session import hadoop_path
 from trendlake.sources.schemas import column_types
 
@@ -94,15 +94,12 @@ class Table:
         """Add ``rows`` unless ``run`` has written already. Returns what the run wrote."""
         return self._commit(rows, run, NOTHING)
 
-    def append_new(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        run: str | None = None,
-        span: tuple[datetime, datetime] | None = None,
-    ) -> DataFrame:
-        """Add the rows whose ``key`` is not stored. Only stored rows in ``span`` are searched, if it is given."""
-        return self.append(rows if self.is_new else rows.join(self.read(span), list(key), "left_anti"), run)
+    def append_new(self, rows: DataFrame, key: Sequence[str], run: str | None = None) -> DataFrame:
+        """Add the rows whose ``key`` is not stored. If it holds the time column, only the rows' days are searched."""
+        if self.is_new:
+            return self.append(rows, run)
+        span = time_span(rows, self.time_column) if self.time_column in key else None
+        return self.append(rows.join(self.read(span), list(key), "left_anti"), run)
 
     def replace(
         self,

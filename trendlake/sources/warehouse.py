@@ -87,6 +87,9 @@ class Warehouse:
     def ledger(self) -> Ledger:
         return Ledger(self.spark, f"{self.folder}/ledger", self._opening("trades"))
 
+    def trade_events(self) -> Table:
+        return self.table("trade_events", schemas.TRADE_EVENTS, time_column="ts")
+
     def shortlist(self) -> Table:
         return self.table("shortlist", schemas.SHORTLIST, opening=self._opening("shortlist_entries"))
 
@@ -94,7 +97,7 @@ class Warehouse:
         return self.table("shortlist_reads", schemas.SHORTLIST_READS, opening=self._opening("shortlist_reads"))
 
     def book_events(self) -> Table:
-        return self.table("book_events", schemas.BOOK_EVENTS, time_column="ts")
+        return self.table("book_events", schemas.BOOK_EVENTS, time_column="ts", sort_by=schemas.MESSAGE_KEY)
 
     def ticks(self) -> Table:
         return self.table("ticks", schemas.TICKS, time_column="ts")

@@ -158,8 +158,7 @@ def stream_feed_sessions(
     counted = warehouse.table("state/session_frames", FRAME_TIMES, time_column="received_at")
 
     def handle(batch: DataFrame, run: str) -> None:
-        span = None if counted.is_new else time_span(batch, "received_at")
-        unseen = counted.append_new(batch.distinct(), ["frame_id"], run, span)
+        unseen = counted.append_new(batch.distinct(), ["frame_id", "received_at"], run)
         known = sessions.read().join(unseen.select("market").distinct(), "market", "left_semi")
         sessions.upsert(feed.extend_sessions(known, unseen, max_silence), run)
 

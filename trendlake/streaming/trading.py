@@ -8,11 +8,10 @@ admit trades and raise their stops.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.functions.prices import market_name
 from trendlake.operators import book, book_replay, feed, frames
 from trendlake.operators.ledger import changed_rows, net_changes, position_summary
 from trendlake.plans import steps
-from trendlake.session import materialize
+from trendlake.session import materialize, measured
 from trendlake.settings import PRODUCTION, Strategy
 from trendlake.sources.landing import spread
 from trendlake.sources.schemas import BOOK_EVENTS
@@ -50,9 +49,11 @@ class LiveBooks:
 
 def _track_batch(warehouse: Warehouse, ticks: DataFrame, run: str, strategy: Strategy, wait_for_snapshot: bool) -> None:
     """Advance the trades of the markets in ``ticks``. Reading the ledger anew picks up admissions and raised stops."""
-    ledger = warehouse.ledger()
-    trades = ledger.trades().join(ticks.select("market").distinct(), market_name() == F.col("market"), "left_semi")
-    steps.track(ledger, trades, ticks, strategy, run, wait_for_snapshot=wait_for_snapshot)
+
+    def with_ticks(live: DataFrame) -> DataFrame:
+        return live.join(measured(ticks.select("market").distinct()), "market", "left_semi")
+
+    steps.track(warehouse, ticks, strategy, run, choose=with_ticks, wait_for_snapshot=wait_for_snapshot)
 
 
 def stream_top_of_book(
