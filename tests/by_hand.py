@@ -1,5 +1,7 @@
-"""The order book and the trading rules, one message at a time, to check the distributed operators against."""
+"""The feed, the order book and the trading rules, one message at a time, to check the distributed operators against."""
 
+import json
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 from datetime import datetime
@@ -76,3 +78,35 @@ class HandTrade:
             else:
                 self.raise_stop(when, step)
         return self
+
+
+def read_frame(payload: str) -> tuple[str, list | None]:
+    """A frame's shape and, if it is a data frame, its channel, seq and messages."""
+    try:
+        frame = json.loads(payload)
+    except ValueError:
+        return "malformed", None
+    match frame:
+        case [1010, *_]:
+            return "heartbeat", None
+        case [int(channel), int(seq), list(messages)] if all(map(_is_sound, messages)):
+            if 0 <= channel < 2**32 and 0 <= seq < 2**32:
+                return "data", frame
+    return "malformed", None
+
+
+def _spelled(pattern: str, *texts) -> bool:
+    return all(isinstance(text, str) and re.fullmatch(pattern, text) for text in texts)
+
+
+def _is_sound(message) -> bool:
+    match message:
+        case ["o", int(), price, size, *time]:
+            numbers = [price, size]
+        case ["i", {"currencyPair": str(), "orderBook": [dict(asks), dict(bids)]}, *time]:
+            numbers = [*asks, *asks.values(), *bids, *bids.values()]
+        case [str(kind), *_]:
+            return kind not in ("i", "o")
+        case _:
+            return False
+    return len(time) <= 1 and _spelled(r"\d+", *time) and _spelled(r"-?\d+(\.\d+)?", *numbers)

@@ -2,7 +2,9 @@
 
 import json
 from decimal import Decimal
+from random import Random
 
+from tests import by_hand
 from tests.rows import at, chart_element, dicts, feed_frame, frame_of, response, tuples
 from trendlake.operators import charts, frames, tickers
 
@@ -98,6 +100,31 @@ def test_frames_are_told_apart_in_any_json_spelling(spark):
     }
 
 
+def test_randomly_corrupted_frames_are_read_like_a_json_parser_reads_them(spark):
+    random = Random(0)
+    delta, book = ["o", 1, "1.5", "2", "17"], snapshot({"2.5": "1", "3.5": "0"}, {"1.5": "4"}, "17")
+    originals = [
+        [1010],
+        [1010, 1],
+        [7, 1, []],
+        [7, 12, [delta]],
+        [7, 12, [book]],
+        [7, 12, [delta, ["t", "x", 3], book]],
+    ]
+    payloads = []
+    for _ in range(20_000):
+        text = json.dumps(random.choice(originals), separators=(",", ":"))
+        for _ in range(random.choice((1, 1, 2, 3))):
+            place = random.randrange(len(text) + 1)
+            text = text[:place] + random.choice(["", *' \n[]{}",:.-01io\\é']) + text[place + random.randrange(3) :]
+        payloads.append(text)
+
+    parsed = tuples(parse(spark, *payloads), "frame_id", "shape", "channel", "seq", "messages")
+    for number, shape, channel, seq, messages in parsed:
+        frame = None if messages is None else [channel, seq, list(map(json.loads, messages))]
+        assert (shape, frame) == by_hand.read_frame(payloads[number]), payloads[number]
+
+
 def test_messages_survive_a_round_trip(spark):
     messages = [
         DELTA,

@@ -46,6 +46,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if dataclasses.is_dataclass(kind):
         fields = ", ".join(field.name for field in dataclasses.fields(kind))
         how = {"type": _overrides(default), "metavar": "JSON", "help": f"an object that sets any of: {fields}"}
+    elif parameter.name == "as_of":
+        how, default = {"type": instant, "help": "default: now; give it if the run may be retried"}, datetime.now(UTC)
     elif typing.get_origin(kind) is Sequence:
         how = {"type": typing.get_args(kind)[0], "nargs": "+", "help": f"default: {default}"}
     else:

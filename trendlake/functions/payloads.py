@@ -19,16 +19,20 @@ def strict_json(text: Column, schema: str) -> Column:
     """``text`` as one value of type ``schema``, or null if it is anything else.
 
     On its own ``from_json`` ignores trailing text, wraps a lone object in an array and keeps the part before an
-    error. Parsing the text as a field of an envelope, whose last field must be reached, rules all three out.
+    error. Parsing the text inside an envelope, whose last field must be reached, rules all three out.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
-    parsed = F.from_json(envelope, f"value {schema}, whole boolean, corrupt string", _STRICT)
-    return let(parsed, lambda fields: F.when(fields["whole"] & fields["corrupt"].isNull(), fields["value"]))
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"whole":true}'))
 
+    def only_value(fields: Column) -> Column:
+        is_one_value = fields["whole"] & fields["corrupt"].isNull() & (F.array_size(fields["values"]) == 1)
+        return F.when(is_one_value, F.get(fields["values"], 0))
 
-def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that they are computed once per row.
+    return let(F.from_json(envelope, f"values array<{schema}>, whole boolean, corrupt string", _STRICT), only_value)
 
-    The optimizer copies a projected expression into every filter that uses it, but never a generator's.
+
+def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column so that it is computed once per row.
+
+    The optimizer copies a projected expression into every filter that uses it, unless it passes through a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    return rows.withColumn("_once", value).select(*rows.columns, F.explode(F.array("_once")).alias(name))

@@ -7,7 +7,7 @@ holds it. Other kinds, incomplete rows and everything before a market's first sn
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.clock import HOUR, QUARTER_HOUR, floor_time
@@ -187,13 +187,13 @@ def depth_near_top(events: DataFrame, distance: float, every_seconds: int = QUAR
         .select("market", "bucket", *LEVEL, F.explode(F.sequence(after_end + 1, "to_come")).alias("reading"))
     )
 
-    book = Window.partitionBy("market", "reading")
+    book = ["market", "reading"]
     bid, ask = (F.when(F.col("side") == side, F.col("price")) for side in ("bid", "ask"))
     margin = Decimal(str(distance))
     money = F.col("price").cast("double") * F.col("size")
     return (
-        read.withColumns({"best_bid": F.max(bid).over(book), "best_ask": F.min(ask).over(book)})
-        .groupBy("market", "reading")
+        slices.with_totals(read, book, best_bid=F.max(bid), best_ask=F.min(ask))
+        .groupBy(book)
         .agg(
             F.max("bucket").alias("bucket"),
             F.sum(F.when(bid >= F.col("best_bid") * (1 - margin), money).otherwise(0.0)).alias("bid_depth"),

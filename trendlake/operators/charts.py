@@ -38,7 +38,7 @@ def parse_responses(raw_charts: DataFrame) -> DataFrame:
     typed = F.transform(strict_json(F.col("payload"), f"array<struct<{fields}>>"), _typed_element)
     error = F.when(~answered, "http").when(F.forall("elements", _is_in_range), None).otherwise("payload")
     return (
-        with_parsed(raw_charts, elements=F.when(answered, typed))
+        with_parsed(raw_charts, "elements", F.when(answered, typed))
         .withColumn("error", error)
         .withColumn("elements", F.when(F.col("error").isNull(), F.col("elements")))
     )

@@ -51,8 +51,10 @@ def parse_frames(raw_frames: DataFrame) -> DataFrame:
     the whole frame malformed. ``payload`` is kept only for malformed frames. Works on streams too.
     """
     payload = F.col("payload")
-    plain_body = payload.substr(F.instr(payload, ",[") + 2, F.length(payload) - F.instr(payload, ",[") - 3)
-    plain_messages = F.split(F.replace(plain_body, F.lit("],["), F.lit("]\n[")), "\n")
+    # A plain frame is ASCII, so it can be cut as bytes, which saves counting characters.
+    head = F.instr(payload, ",[") + 1
+    plain_body = payload.cast("binary").substr(head + 1, F.octet_length(payload) - head - 2).cast("string")
+    plain_messages = F.split(plain_body, r',(?=\[")')
     messages = F.when(payload.rlike(_PLAIN_FRAME), plain_messages).when(payload.rlike(_HEADER), _messages(payload))
     data = {
         "channel": F.substring_index(F.substring_index(payload, ",", 1), "[", -1).try_cast("long"),
@@ -66,7 +68,7 @@ def parse_frames(raw_frames: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     return (
-        with_parsed(with_parsed(raw_frames, messages=messages), shape=shape)
+        with_parsed(with_parsed(raw_frames, "messages", messages), "shape", shape)
         .withColumns({name: F.when(F.col("shape") == "data", value) for name, value in data.items()})
         .withColumn("payload", F.when(F.col("shape") == "malformed", payload))
     )

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from trendlake.session import materialize
+from trendlake.session import materialize, measured
 
 SLICE_ROWS_SETTING = "spark.trendlake.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
@@ -123,6 +123,14 @@ class Slices:
         """Compute costly rows only once if ``running`` is going to pass over them twice."""
         return materialize(rows) if self.split else rows
 
+    def with_totals(self, rows: DataFrame, keys: list[str], **aggregates: Column) -> DataFrame:
+        """Add ``aggregates`` over all rows that share ``keys``, which include the group's own."""
+        if not self.split:
+            return rows.withColumns({name: value.over(Window.partitionBy(keys)) for name, value in aggregates.items()})
+        rows = materialize(rows)
+        totals = rows.groupBy(keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+        return rows.join(measured(totals), keys)
+
     def running(
         self,
         rows: DataFrame,

@@ -53,12 +53,15 @@ def _signals(candles: DataFrame, grid: Grid, strategy: Strategy) -> DataFrame:
     def under(frame: tuple[int, int, int]) -> DataFrame:
         rows = dict(zip(FRAME_SETTINGS, frame))
         trends = screen.eligible_trends(series, slices, dataclasses.replace(strategy, **rows))
-        return trends.withColumns({name: F.lit(count) for name, count in rows.items()})
+        return materialize(
+            trends.filter(F.col("base_volume_med") > min(grid.min_turnovers))
+            .filter(F.col("volatility_med") < max(grid.max_volatilities))
+            .select("quote", "timestamp", "average", "base_volume_med", "volatility_med")
+            .withColumns({name: F.lit(count) for name, count in rows.items()})
+        )
 
     return (
         reduce(DataFrame.unionByName, map(under, grid.frames))
-        .filter(F.col("base_volume_med") > min(grid.min_turnovers))
-        .filter(F.col("volatility_med") < max(grid.max_volatilities))
         .groupBy("quote", shifted("timestamp", timedelta(seconds=strategy.period)).alias("timestamp"), "average")
         .agg(F.collect_list(F.struct(*FRAME_SETTINGS, "base_volume_med", "volatility_med")).alias("frames"))
     )

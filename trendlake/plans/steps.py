@@ -72,7 +72,7 @@ def cycle_candles(
     """All the candles that the cycles at ``runs`` depend on, among the stored ones and those newly ``fetched``.
 
     In a large store those are the last few days', and older ones for the rare quote that has too few of them. When no
-    quote does, the history is not read at all, so a cycle's cost does not grow with the age of the store.
+    quote does, the history is not scanned at all.
     """
 
     def with_fetched(stored: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ class Table:
     """A table as it stood when this object was made, plus the object's own writes.
 
     ``opening`` is existing data that the table starts from and reads in place. With ``time_column`` the files are
-    partitioned by its UTC day; ``sort_by`` orders the rows in them so that filters can skip row groups.
+    partitioned by its UTC day; ``sort_by`` orders the rows in them so that filters can skip row groups, and
+    ``shards`` lets that many tasks share a day that would fit in one file.
     """
 
     def __init__(
@@ -60,6 +61,7 @@ class Table:
         opening: DataFrame | None = None,
         time_column: str | None = None,
         sort_by: Sequence[str] = (),
+        shards: int = 1,
     ):
         self.spark = spark
         self.path = path
@@ -68,6 +70,7 @@ class Table:
         self.time_column = time_column
         self._opening = opening
         self._sort_by = sort_by
+        self._shards = shards
         self._commits = self._list_commits()
 
     @property
@@ -184,7 +187,8 @@ class Table:
         rows = rows.withColumn("day", utc_day(self.time_column))
         if self._sort_by:
             # Rebalancing merges small days into few tasks and splits large ones over many.
-            rows = rows.hint("rebalance", "day").sortWithinPartitions("day", *self._sort_by)
+            rows = rows.withColumn("shard", F.pmod(F.xxhash64(*self._sort_by), F.lit(self._shards)))
+            rows = rows.hint("rebalance", "day", "shard").drop("shard").sortWithinPartitions("day", *self._sort_by)
         rows.write.partitionBy("day").parquet(folder)
 
     def _publish(self, commit: Commit) -> None:

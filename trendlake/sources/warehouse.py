@@ -16,6 +16,7 @@ _BOOKKEEPING = (
     "removed string, listed_at timestamp, since timestamp, last_bid double, paused boolean, "
     "last_seq bigint, last_msg_idx int"
 )
+_FEED_LAYOUT = {"time_column": "ts", "sort_by": schemas.MESSAGE_KEY, "shards": 32}
 _QUARANTINE_KEYS = {
     "raw_tickers": ["fetch_id"],
     "raw_charts": ["fetch_id"],
@@ -97,10 +98,10 @@ class Warehouse:
         return self.table("shortlist_reads", schemas.SHORTLIST_READS, opening=self._opening("shortlist_reads"))
 
     def book_events(self) -> Table:
-        return self.table("book_events", schemas.BOOK_EVENTS, time_column="ts", sort_by=schemas.MESSAGE_KEY)
+        return self.table("book_events", schemas.BOOK_EVENTS, **_FEED_LAYOUT)
 
     def ticks(self) -> Table:
-        return self.table("ticks", schemas.TICKS, time_column="ts")
+        return self.table("ticks", schemas.TICKS, **_FEED_LAYOUT)
 
     def quarantine(self, source: str) -> Table:
         """The rejected rows of the input table ``source``, each with its ``reason``."""
