@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from trendlake.cli import JOBS
 from trendlake.functions.clock import day_bounds
+from trendlake.operators.slices import Slices
 from trendlake.settings import DEFAULT_AS_OF
 from trendlake.sources.warehouse import Warehouse
 
@@ -65,6 +67,15 @@ def test_an_oversized_series_is_never_shuffled_whole(sliced_spark, awkward_dir,
     assert set(shuffles(plan)) == {"base, quote, period, slice"}
 
 
+def test_the_plan_stays_small_with_hundreds_of_slices(sliced_spark, plan_of):
+    rows = sliced_spark.range(8000).selectExpr("'hot' AS key", "id")
+    slices = Slices(rows, ["key"], ["id"], behind=2)
+    rolled = slices.rolling(rows, lambda padded, window: padded.withColumn("before", F.lag("id", 2).over(window)))
+    assert slices.most_slices == 500
+    assert len(plan_of(rolled)) < 50_000
+    assert rolled.filter("before = id - 2").count() == 7998
+
+
 def test_reading_a_span_prunes_day_partitions(spark, awkward_dir, tmp_path, plan_of):
     store = Warehouse(spark, str(tmp_path), str(tmp_path)).candles()
     store.append(Warehouse(spark, awkward_dir).input("candles"))

@@ -63,6 +63,10 @@ def test_compaction_leaves_the_same_rows_in_one_file_per_day(spark, tmp_path):
     before = warehouse.candles().read()
     compact_candles(spark, *folders, day=at().date())
     assert same_rows(warehouse.candles().read(), before)
+    assert len(warehouse.candles().live_folders()) == 4
+    compact_candles(spark, *folders, day=at(86400).date())
+    assert same_rows(warehouse.candles().read(), before)
+    assert len(warehouse.candles().live_folders()) == 2
     compact_candles(spark, *folders)
     after = warehouse.candles().read()
     assert (len(before.inputFiles()), len(after.inputFiles())) == (6, 2)

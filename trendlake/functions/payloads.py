@@ -1,20 +1,15 @@
 """Strict JSON parsing that gives null for bad text instead of failing or guessing."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trendlake.functions.once import let
+
 NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def strict_json(text: Column, schema: str) -> Column:
     """``text`` as one value of type ``schema``, or null if it is anything else.
 
@@ -28,11 +23,3 @@ def strict_json(text: Column, schema: str) -> Column:
         return F.when(is_one_value, F.get(fields["values"], 0))
 
     return let(F.from_json(envelope, f"values array<{schema}>, whole boolean, corrupt string", _STRICT), only_value)
-
-
-def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is computed once per row.
-
-    The optimizer copies a projected expression into every filter that uses it, unless it passes through a generator.
-    """
-    return rows.withColumn("_once", value).select(*rows.columns, F.explode(F.array("_once")).alias(name))

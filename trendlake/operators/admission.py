@@ -12,6 +12,7 @@ from trendlake.functions.clock import micros_or_never
 from trendlake.operators.bundles import group_ranges, numbers, ordered, relay
 from trendlake.operators.ledger import is_unclosed
 from trendlake.operators.slices import Slices, numbered
+from trendlake.session import materialize
 from trendlake.settings import Strategy
 
 ENTRY_KEY = ["quote", "timestamp"]
@@ -42,7 +43,7 @@ def pending_trades(entries: DataFrame, admitted_at: Column | datetime, strategy:
 
 def with_ids(new_trades: DataFrame, last_id: int) -> DataFrame:
     """Number new trades on from ``last_id``: by run, then by falling confidence, then by quote."""
-    placed = numbered(new_trades, ["base"], ["listed_at", -F.col("confidence"), "quote"], "id")
+    placed = numbered(materialize(new_trades), ["base"], ["listed_at", -F.col("confidence"), "quote"], "id")
     return placed.withColumn("id", F.col("id") + last_id)
 
 

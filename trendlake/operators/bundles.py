@@ -1,7 +1,7 @@
 """Running array code on slices, for the few recurrences that window functions cannot state.
 
 Calling Python once per market would cost more than the work on a quiet market. Slices are therefore hashed into
-bundles of about one full slice's rows, and each bundle crosses into Python as one Arrow table.
+bundles, enough of them that full slices seldom meet, and each bundle crosses into Python as one Arrow table.
 """
 
 import math
@@ -39,7 +39,7 @@ def map_bundles(
     # Timestamps arrive labelled with the session's time zone but must go back labelled UTC.
     result = to_arrow_schema(schema)
     cores = tagged[0].sparkSession.sparkContext.defaultParallelism
-    count = max(4 * cores, math.ceil(slices.row_count / slices.size))
+    count = 4 * max(cores, math.ceil(slices.row_count / slices.size))
     bundle = F.pmod(F.xxhash64(*slices.keys, "slice", *more_keys), F.lit(count)).alias("bundle")
     # Fresh aliases keep the two sides of a cogroup apart when both come from one table.
     first, *second = (rows.select(*(F.col(name).alias(name) for name in rows.columns), bundle) for rows in tagged)

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.clock import LAST_MILLISECOND, floor_div, from_micros
-from trendlake.functions.payloads import NUMBER, strict_json, with_parsed
+from trendlake.functions.once import with_column_once
+from trendlake.functions.payloads import NUMBER, strict_json
 from trendlake.sources.schemas import CANDLE_COLUMNS, CANDLE_KEY, SERIES_KEY
 
 # The numeric fields of a chart element, and the column that each becomes.
@@ -38,7 +39,7 @@ def parse_responses(raw_charts: DataFrame) -> DataFrame:
     typed = F.transform(strict_json(F.col("payload"), f"array<struct<{fields}>>"), _typed_element)
     error = F.when(~answered, "http").when(F.forall("elements", _is_in_range), None).otherwise("payload")
     return (
-        with_parsed(raw_charts, "elements", F.when(answered, typed))
+        with_column_once(raw_charts, "elements", F.when(answered, typed))
         .withColumn("error", error)
         .withColumn("elements", F.when(F.col("error").isNull(), F.col("elements")))
     )

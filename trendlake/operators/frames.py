@@ -8,7 +8,8 @@ its kind: ``["i", {"currencyPair": ..., "orderBook": [asks, bids]}, millis]`` is
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions.payloads import let, strict_json, with_parsed
+from trendlake.functions.once import let, with_column_once
+from trendlake.functions.payloads import strict_json
 from trendlake.session import measured
 from trendlake.sources.schemas import LEVEL, MESSAGE_KEY
 
@@ -68,7 +69,7 @@ def parse_frames(raw_frames: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     return (
-        with_parsed(with_parsed(raw_frames, "messages", messages), "shape", shape)
+        with_column_once(with_column_once(raw_frames, "messages", messages), "shape", shape)
         .withColumns({name: F.when(F.col("shape") == "data", value) for name, value in data.items()})
         .withColumn("payload", F.when(F.col("shape") == "malformed", payload))
     )

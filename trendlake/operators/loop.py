@@ -36,7 +36,7 @@ def replay(standings: DataFrame, trades: DataFrame, ticks: DataFrame, strategy:
         .filter(F.isnull("busy_until") | (F.col("busy_until") < F.unix_micros("since")))
         .select(offered.columns)
     )
-    admitted = materialize(admission.one_at_a_time(unblocked, ["quote"], "since", F.col("ended_at")))
+    admitted = admission.one_at_a_time(unblocked, ["quote"], "since", F.col("ended_at"))
     last_id = trades.agg(F.max("id")).first()[0] or 0
     return (
         resumed.withColumn("origin", F.lit("resumed"))

@@ -7,6 +7,7 @@ entry per slice, which bounds them and makes them safe to broadcast.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.functions.once import with_column_once
 from trendlake.functions.prices import bid_moved
 from trendlake.operators.slices import Slices, count_leading, nearest
 from trendlake.operators.stops import OPEN
@@ -14,7 +15,7 @@ from trendlake.session import materialize
 from trendlake.settings import Strategy
 from trendlake.sources.schemas import MESSAGE_ORDER
 
-_LOOKAHEAD_SLICES = 4096
+_LOOKAHEAD_SLICES = 1024
 _MOVING = ("slice", "target", "highest_bid", "updated_at", "last_bid", "waited", "seen_until")
 
 
@@ -110,8 +111,8 @@ def skip_ahead(
     before_last = F.least(F.col("last_slice") - F.col("slice"), F.lit(_LOOKAHEAD_SLICES))
     ahead = F.slice("outlines", F.col("slice") + 1 - F.col("outlines")[0]["slice"], before_last)
     return (
-        live.join(outlines, "market")
-        .withColumn("moved", F.aggregate(ahead, F.struct(*_MOVING), skip))
+        with_column_once(live.join(outlines, "market"), "outlines", ahead)
+        .withColumn("moved", F.aggregate("outlines", F.struct(*_MOVING), skip))
         .withColumns({name: F.col("moved")[name] for name in _MOVING})
         .select(live.columns)
     )

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from trendlake.functions.once import with_column_once
 from trendlake.session import materialize, measured
 
 SLICE_ROWS_SETTING = "spark.trendlake.sliceRows"
@@ -60,7 +61,8 @@ def count_leading(
     for bit in reversed(range(longest.bit_length())):
         count = F.col(name) + (1 << bit)
         rows = rows.withColumn(name, F.when(holds(F.get(array, count - 1)), count).otherwise(F.col(name)))
-    return rows
+    # Copied into a filter, the chained steps would triple in size with each step.
+    return with_column_once(rows, name, F.col(name))
 
 
 class Slices:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.payloads import strict_json, with_parsed
+from trendlake.functions.once import with_column_once
+from trendlake.functions.payloads import strict_json
 
 
 def parse_market_lists(raw_tickers: DataFrame) -> DataFrame:
     """Add the ``markets`` that each document names, or an ``error`` unless every entry has an integer id."""
-    parsed = with_parsed(raw_tickers, "entries", strict_json(F.col("payload"), "map<string, struct<id: bigint>>"))
+    parsed = with_column_once(raw_tickers, "entries", strict_json(F.col("payload"), "map<string, struct<id: bigint>>"))
     sound = F.forall(F.map_values("entries"), lambda entry: entry["id"].isNotNull())
     return (
         parsed.withColumn("markets", F.when(sound, F.map_keys("entries")))

@@ -1,14 +1,14 @@
 """Output tables: Parquet folders that readers see only once they are whole.
 
-Every write goes to a new folder, ``commit=<name>``, and is published by an empty marker, ``_published/<name>``.
-Nothing is overwritten or deleted, so a failed write leaves the table as it was. The name holds the id of the run
+Every write goes to a new folder, ``commit=<name>``, and is published by an empty marker file in ``_published``.
+Nothing is overwritten or deleted, so a failed write leaves the table as it was. The marker is named after the run
 that wrote it, so a retried run finds its own write and does not repeat it.
 """
 
 import copy
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, date, datetime
 from itertools import takewhile
 from typing import NamedTuple, Self
@@ -28,14 +28,23 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Commit(NamedTuple):
+    """One write. Its marker's name is these fields, joined by dots."""
+
     number: str
     replaces: str  # NOTHING, EVERYTHING or an ISO day
+    first_day: str  # of its rows; empty if it has none or is not partitioned by day
+    last_day: str
     run: str
     attempt: str
 
     @property
     def name(self) -> str:
-        return ".".join(self)
+        return f"{self.number}.{self.run}.{self.attempt}"
+
+    def days(self) -> Iterator[str]:
+        if self.first_day:
+            first, last = (date.fromisoformat(day).toordinal() for day in (self.first_day, self.last_day))
+            yield from (date.fromordinal(day).isoformat() for day in range(first, last + 1))
 
 
 def run_id(*parts: object) -> str:
@@ -118,21 +127,31 @@ class Table:
         return self._commit(rows.filter(utc_day(self.time_column) == day), run, day.isoformat(), check)
 
     def live_folders(self) -> list[str]:
-        """The folders that readers use. Any other is history, which a retention policy may expire."""
+        """The folders that readers depend on. A retention policy may expire any other, together with its marker."""
         return [self._folder(commit) for commit in self._live_commits()]
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.name}"
 
+    def _names_in(self, folder: str) -> list[str]:
+        file_system, location = hadoop_path(self.spark, folder)
+        entries = file_system.listStatus(location) if file_system.exists(location) else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
     def _list_commits(self) -> list[Commit]:
-        file_system, markers = hadoop_path(self.spark, f"{self.path}/_published")
-        if not file_system.exists(markers):
-            return []
-        return sorted(Commit(*marker.getPath().getName().split(".")) for marker in file_system.listStatus(markers))
+        return [Commit(*name.split(".")) for name in self._names_in(f"{self.path}/_published")]
 
     def _live_commits(self) -> list[Commit]:
-        replacements = [at for at, commit in enumerate(self._commits) if commit.replaces == EVERYTHING]
-        return self._commits[max(replacements, default=0) :]
+        """The commits since the last full replacement, without those whose days have all been replaced since."""
+        live, replaced_days = [], set()
+        for commit in reversed(self._commits):
+            if commit.replaces == EVERYTHING:
+                return [commit, *reversed(live)]
+            days = commit.days() if commit.replaces == NOTHING else [commit.replaces]
+            if not self.time_column or any(day not in replaced_days for day in days):
+                live.append(commit)
+            replaced_days.add(commit.replaces)
+        return live[::-1]
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = f"{self.schema}, commit string" + (", day date" if self.time_column else "")
@@ -173,11 +192,11 @@ class Table:
             raise ValueError(f"{run!r} cannot be part of a folder name; build run ids with run_id()")
         if not self.has_run(run):
             number = int(self._commits[-1].number) + 1 if self._commits else 1
-            commit = Commit(f"{number:010d}", replaces, run, uuid.uuid4().hex[:8])
+            commit = Commit(f"{number:010d}", replaces, "", "", run, uuid.uuid4().hex[:8])
             self._write(self._conform(rows), self._folder(commit))
             if check:
                 check(self._scan([commit]).select(self.columns))
-            self._publish(commit)
+            self._publish(self._with_days(commit))
         return self.written_by(run)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
@@ -191,10 +210,17 @@ class Table:
             rows = rows.hint("rebalance", "day", "shard").drop("shard").sortWithinPartitions("day", *self._sort_by)
         rows.write.partitionBy("day").parquet(folder)
 
+    def _with_days(self, commit: Commit) -> Commit:
+        names = self._names_in(self._folder(commit)) if self.time_column else []
+        days = [name.removeprefix("day=") for name in names if name.startswith("day=")]
+        if not all(re.fullmatch(r"[1-9]\d{3}-\d\d-\d\d", day) for day in days):
+            days = [date.min.isoformat(), date.max.isoformat()]
+        return commit._replace(first_day=days[0], last_day=days[-1]) if days else commit
+
     def _publish(self, commit: Commit) -> None:
         if self._list_commits()[-1:] != self._commits[-1:]:
             raise ConcurrentWriteError(f"{self.path} changed while this job was working on it")
-        file_system, marker = hadoop_path(self.spark, f"{self.path}/_published/{commit.name}")
+        file_system, marker = hadoop_path(self.spark, f"{self.path}/_published/{'.'.join(commit)}")
         file_system.create(marker, False).close()
         self._commits.append(commit)
 
