@@ -38,12 +38,13 @@ class HandTrade:
     keep: float = 0.995
     open: float | None = None
     highest_bid: float | None = None
+    close: float | None = None
     waits_for_snapshot: bool = False
 
     def __post_init__(self):
         self.status = "pending" if self.open is None else "open"
         self.last_bid = self.highest_bid
-        self.ended_at = self.close = self.followed_at = None
+        self.ended_at = self.followed_at = None
         self.paused, self.waited = False, 0
 
     def raise_stop(self, when, average: float | None) -> None:

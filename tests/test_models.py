@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, candle, land_all, tick, tuples
-from trendlake.operators import features
+from trendlake.operators import features, learning
 from trendlake.plans import models
 from trendlake.settings import DEFAULT_AS_OF, DEFAULT_TRAIN_UNTIL, PRODUCTION
 from trendlake.sources.landing import read_input
@@ -125,6 +125,27 @@ def test_models_cope_with_one_outcome_and_constant_features(spark, tmp_path):
     assert tuples(models.market_segments(spark, data_dir), "segment") == [(0,)]
 
 
+@pytest.mark.parametrize(
+    "training",
+    [
+        pytest.param([([0.5, 0.0], True)], id="one example"),
+        pytest.param(
+            [([-0.5, 0.0], False), ([0.1, 1.0], False), ([0.2, 0.0], True), ([0.9, 1.0], True)], id="separable"
+        ),
+        pytest.param([([0.1, 0.0], False), ([0.1, 0.0], True), ([0.1, 1.0], True)], id="partly separable"),
+        pytest.param(
+            [([0.0, 0.0], False), ([0.0, 0.0], True), ([1.0, 1.0], True), ([1.0, 1.0], False)], id="collinear"
+        ),
+    ],
+)
+def test_a_fit_that_is_not_unique_still_gives_numbers(spark, tmp_path, training):
+    rows = [(*example, at(seconds), at(seconds)) for example in training for seconds in (-1, 0)]
+    examples = spark.createDataFrame(rows, ["features", "rose", "known_at", "settled_at"])
+    chances = tuples(learning.probabilities(examples, "rose", at(), str(tmp_path / "logistic")), "probability")
+    assert len(chances) == len(training) and all(0 <= chance <= 1 for (chance,) in chances)
+    assert np.isfinite(tuples(learning.forecasts(examples, "rose", at(), str(tmp_path / "linear")), "forecast")).all()
+
+
 def test_segments_are_at_least_as_tight_as_quadrants(spark, sample_dir):
     rows = models.market_segments(spark, sample_dir).toArrow().to_pandas()
     points = rows[["log_turnover", "log_range"]] / rows[["log_turnover", "log_range"]].std()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import at, candle, frame_of, tuples
 from trendlake.plans.ingest import compact_candles
-from trendlake.session import shared_folder
+from trendlake.session import hadoop_path, scratch_folder, scratch_scope, shared_folder
 from trendlake.sources.compaction import same_rows
 from trendlake.sources.table import ConcurrentWriteError, KeyedTable, Table, run_id
 from trendlake.sources.warehouse import Warehouse
@@ -78,6 +78,17 @@ def test_the_row_check_notices_a_value_that_moved_to_a_null_column(spark):
     assert not same_rows(one, other)
 
 
+def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
+    def exists(folder: str) -> bool:
+        file_system, location = hadoop_path(spark, folder)
+        return file_system.exists(location)
+
+    outside = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+    assert exists(outside) and not exists(inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"

@@ -46,7 +46,7 @@ def step_through_time(data_dir: str) -> list[tuple]:
 
     trades = defaultdict(list)
     for row in run_sql(data_dir, plain_sql("unclosed_trades")).to_pylist():
-        stored = {name: row[name] for name in ("since", "target", "open", "highest_bid")}
+        stored = {name: row[name] for name in ("since", "target", "open", "highest_bid", "close")}
         trades[row["market"]].append(HandTrade(**stored, waits_for_snapshot=True))
     for now, step, market, row in sorted(timeline, key=lambda item: item[:2]):
         live = [trade for trade in trades[market] if trade.ended_at is None]

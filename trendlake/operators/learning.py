@@ -3,11 +3,10 @@
 import logging
 from datetime import datetime
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Predictor
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +28,9 @@ def probabilities(
 
     With nothing to learn from, every probability is one half.
     """
-    estimator = LogisticRegression(family="binomial", regParam=penalty, tol=1e-6 if penalty else 1e-12, maxIter=200)
-    model, later = _fit(estimator, examples, label, train_until, model_dir)
-    if model is None:
-        return later.drop("features").withColumn("probability", F.lit(0.5))
-    chance = vector_to_array(F.col("probability"))[1]
-    return model.transform(later).select(*later.drop("features").columns, chance.alias("probability"))
+    # This solver takes Newton steps, so it reaches the optimum in fewer passes than a quasi-Newton one, and closer.
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=penalty, predictionCol="probability")
+    return _fit_and_score(estimator, examples, label, train_until, model_dir, untrained=0.5)
 
 
 def forecasts(examples: DataFrame, label: str, train_until: datetime, model_dir: str) -> DataFrame:
@@ -42,28 +38,29 @@ def forecasts(examples: DataFrame, label: str, train_until: datetime, model_dir:
 
     With nothing to learn from, the forecast is null.
     """
-    model, later = _fit(LinearRegression(solver="normal"), examples, label, train_until, model_dir)
-    if model is None:
-        return later.drop("features").withColumn("forecast", F.lit(None).cast("double"))
-    return model.transform(later).drop("features").withColumnRenamed("prediction", "forecast")
+    estimator = LinearRegression(solver="normal", predictionCol="forecast")
+    return _fit_and_score(estimator, examples, label, train_until, model_dir, untrained=None)
 
 
-def _fit(
-    estimator: Estimator, examples: DataFrame, label: str, train_until: datetime, model_dir: str
-) -> tuple[Model | None, DataFrame]:
-    """The model as read back from ``model_dir``, and the examples that it has not seen."""
+def _fit_and_score(
+    estimator: Predictor,
+    examples: DataFrame,
+    label: str,
+    train_until: datetime,
+    model_dir: str,
+    untrained: float | None,
+) -> DataFrame:
+    """Score the examples that the model has not seen, with the model as read back from ``model_dir``."""
     examples = materialize(examples).withColumn("features", array_to_vector(F.col("features")))
-    training = examples.filter(F.col("settled_at") < train_until).select(
-        "features", F.col(label).cast("double").alias("label")
-    )
+    training = examples.filter(F.col("settled_at") < train_until).withColumn("label", F.col(label).cast("double"))
     later = examples.filter(F.col("known_at") >= train_until).drop("known_at", "settled_at")
     if training.isEmpty():
         log.warning("no example was settled before %s, so no model is fitted", train_until)
-        return None, later
+        return later.withColumn(estimator.getPredictionCol(), F.lit(untrained).cast("double")).drop("features")
     model = estimator.fit(training)
     model.save(model_dir)
     log.info("saved the model to %s", model_dir)
-    return type(model).load(model_dir), later
+    return type(model).load(model_dir).transform(later).drop("features")
 
 
 def market_profiles(candles: DataFrame, strategy: Strategy) -> DataFrame:

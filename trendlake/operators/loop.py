@@ -41,5 +41,5 @@ def replay(standings: DataFrame, trades: DataFrame, ticks: DataFrame, strategy:
     return (
         resumed.withColumn("origin", F.lit("resumed"))
         .unionByName(admission.with_ids(admitted, last_id).withColumn("origin", F.lit("admitted")))
-        .withColumn("return_ratio", F.try_divide("close", "open"))
+        .withColumn("return_ratio", F.when(F.isnotnull("close_at"), F.try_divide("close", "open")))
     )

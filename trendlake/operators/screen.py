@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.clock import shifted
-from trendlake.functions.prices import turnover
+from trendlake.functions.prices import positive, turnover
 from trendlake.operators import indicators
 from trendlake.operators.candles import newest, only_quotes, traded_series, up_to
 from trendlake.operators.slices import Slices, count_leading, highest, numbered
@@ -144,6 +144,17 @@ def shortlist(market_standings: DataFrame, strategy: Strategy) -> DataFrame:
     return _entries(market_standings.filter(_passes(strategy)), "as_of", strategy)
 
 
+def hand_picked(candles: DataFrame, as_of: datetime, strategy: Strategy) -> DataFrame:
+    """An entry for every quote of ``candles``, whatever the gates say, with its newest price as its target too."""
+    return (
+        up_to(traded_series(candles, strategy), as_of)
+        .filter(positive("average"))
+        .groupBy("quote")
+        .agg(F.lit(as_of).alias("timestamp"), F.max_by("average", "timestamp").alias("average"))
+        .withColumns({"target": F.col("average"), "confidence": F.lit(1.0)})
+    )
+
+
 def funnel(market_standings: DataFrame, strategy: Strategy) -> DataFrame:
     """Each quote's ``outcome``: the first gate that it fails, or 'passed'."""
     failures = (F.when(gate, None).otherwise(name) for name, gate in _gates(strategy).items())

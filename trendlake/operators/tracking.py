@@ -75,8 +75,8 @@ def ended_at() -> Column:
     return F.when(F.col("status").isin(*REJECTED), F.col("decided_at")).otherwise(F.col("close_at"))
 
 
-def events_of(followed: DataFrame, target_before: str) -> DataFrame:
-    """What happened to each position while it was followed: the ``event``, its time ``ts`` and its ``price``.
+def happenings(target_before: str) -> Column:
+    """What happened to a position while it was followed, as an array of ``event``, time ``ts`` and ``price``.
 
     An event is 'entered', 'too_low', 'too_high', 'closed', or 'stop_moved', which stands for all moves of the stop.
     """
@@ -93,7 +93,7 @@ def events_of(followed: DataFrame, target_before: str) -> DataFrame:
         F.when(F.col("target") > first_stop, event("stop_moved", "updated_at", "target")),
         F.when(status == CLOSED, event(CLOSED, "close_at", "close")),
     )
-    return followed.select("id", "market", F.inline(events)).dropna(subset="event")
+    return F.array_compact(events)
 
 
 def follow(live: DataFrame, ticks: DataFrame, strategy: Strategy, *, wait_for_snapshot: bool = False) -> DataFrame:

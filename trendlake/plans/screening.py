@@ -150,6 +150,19 @@ def _watched_candles(warehouse: Warehouse) -> DataFrame:
     return only_quotes(warehouse.read("candles"), warehouse.input("watchlist"))
 
 
+def seed_shortlist(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
+    """Replace the shortlist with the watched coins at their newest prices, to try trading them without a screen."""
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    return warehouse.shortlist().replace(screen.hand_picked(_watched_candles(warehouse), as_of, strategy))
+
+
 def watchlist_volumes(
     spark: SparkSession,
     data_dir: str,

@@ -1,5 +1,6 @@
 """Steps that several batch and streaming jobs share. Repeating any of them changes nothing."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.clock import time_span
+from trendlake.functions.prices import market_name
 from trendlake.operators import book_replay, charts, frames, ratchet, screen, tickers, tracking
 from trendlake.operators.candles import newest, only_quotes, traded_series
 from trendlake.operators.ledger import is_unclosed
@@ -18,6 +20,8 @@ from trendlake.sources.schemas import CANDLE_KEY
 from trendlake.sources.table import Table, run_id
 from trendlake.sources.warehouse import Ledger, Warehouse
 
+_TRACKING_RUN = "follow-"
+
 
 def _without_good_payloads(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("payload", F.when(F.isnotnull("error"), F.col("payload")))
@@ -110,19 +114,27 @@ def track(
     *,
     choose: Callable[[DataFrame], DataFrame] = lambda positions: positions,
     wait_for_snapshot: bool = False,
-) -> None:
-    """Follow the ledger's unclosed trades over ``ticks``, log what happens to them and write where each then stands.
+) -> DataFrame:
+    """Follow the ledger's unclosed trades over ``ticks``, write where each then stands, and return those records.
 
     ``choose`` may narrow the trades down. A rejected trade is removed from the ledger, with its status as the reason.
     """
-    ledger, log = warehouse.ledger(), warehouse.trade_events()
-    if run and ledger.has_run(run):
-        return
-    live = choose(tracking.trade_positions(ledger.trades().filter(is_unclosed(strategy)), strategy))
-    live = live.withColumn("stored_target", F.col("target"))
-    followed = materialize(tracking.follow(live, ticks, strategy, wait_for_snapshot=wait_for_snapshot))
-    log.append_new(tracking.events_of(followed, "stored_target"), log.columns)
-    ledger.upsert(followed.withColumn("removed", F.when(F.col("status").isin(*REJECTED), F.col("status"))), run)
+    ledger, run = warehouse.ledger(), _TRACKING_RUN + (run or uuid.uuid4().hex)
+    if not ledger.has_run(run):
+        unclosed = ledger.trades().filter(is_unclosed(strategy)).drop("events")
+        live = choose(tracking.trade_positions(unclosed, strategy)).withColumn("stored_target", F.col("target"))
+        followed = tracking.follow(live, ticks, strategy, wait_for_snapshot=wait_for_snapshot)
+        removed = F.when(F.col("status").isin(*REJECTED), F.col("status"))
+        ledger.upsert(followed.withColumns({"removed": removed, "events": tracking.happenings("stored_target")}), run)
+    _log_events(ledger, warehouse.trade_events())
+    return ledger.written_by(run)
+
+
+def _log_events(ledger: Ledger, log: Table) -> None:
+    """Copy events out of the ledger writes that hold them. The log thus never tells of a write that failed."""
+    for run in sorted(ledger.runs - log.runs):
+        if run.startswith(_TRACKING_RUN):
+            log.append(ledger.written_by(run).select("id", market_name().alias("market"), F.inline("events")), run)
 
 
 def tracked_outcomes(records: DataFrame, strategy: Strategy) -> DataFrame:

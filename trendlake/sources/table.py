@@ -86,8 +86,12 @@ class Table:
     def is_new(self) -> bool:
         return self._opening is None and not self._commits
 
+    @property
+    def runs(self) -> set[str]:
+        return {commit.run for commit in self._commits}
+
     def has_run(self, run: str) -> bool:
-        return any(commit.run == run for commit in self._commits)
+        return run in self.runs
 
     def read(self, span: tuple[datetime, datetime] | None = None) -> DataFrame:
         """All rows, or those whose time lies in the inclusive ``span``."""

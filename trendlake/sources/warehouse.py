@@ -11,10 +11,11 @@ from trendlake.sources import schemas
 from trendlake.sources.landing import has_input, read_input
 from trendlake.sources.table import KeyedTable, Table
 
-# Beyond a trade's own columns: why it was removed, the shortlist run that it came from, and where tracking stands.
+# Beyond a trade's own columns: why it was removed, the shortlist run that it came from, where tracking stands and what
+# it last saw happen.
 _BOOKKEEPING = (
     "removed string, listed_at timestamp, since timestamp, last_bid double, paused boolean, "
-    "last_seq bigint, last_msg_idx int"
+    "last_seq bigint, last_msg_idx int, events array<struct<event:string,ts:timestamp,price:double>>"
 )
 _FEED_LAYOUT = {"time_column": "ts", "sort_by": schemas.MESSAGE_KEY, "shards": 32}
 _QUARANTINE_KEYS = {

@@ -84,7 +84,7 @@ def stream_trade_lifecycle(
 ) -> DataFrame:
     """Track the ledger's unclosed trades over ticks that arrive in each market's order.
 
-    Every batch logs its entries, stop moves, exits and rejections as one write to the ledger.
+    Every batch updates the ledger and logs its entries, stop moves, exits and rejections in ``trade_events``.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
 
