@@ -48,6 +48,7 @@ def test_the_screen_filters_at_the_scan_and_limits_before_its_shuffle(spark, awk
         "snapshot_reconciliation",
         "book_depth",
         "equity_curve",
+        "signal_forward_returns",
         "trade_performance",
     ],
 )
@@ -55,7 +56,7 @@ def test_all_windows_and_aggregates_share_one_shuffle(spark, awkward_dir, plan_o
     assert len(shuffles(plan_of(JOBS[name](spark, awkward_dir)))) == 1
 
 
-@pytest.mark.parametrize("name", ["route_ticks", "target_as_of", "trade_excursions", "signal_forward_returns"])
+@pytest.mark.parametrize("name", ["route_ticks", "target_as_of", "trade_excursions"])
 def test_joins_over_time_are_keyed_by_time(spark, awkward_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark, awkward_dir))
     assert "NestedLoop" not in plan and "Cartesian" not in plan

@@ -1,5 +1,6 @@
 from itertools import product
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -137,3 +138,14 @@ def test_positions_that_outlive_many_slices(sliced_spark, waits):
         sliced_spark, trades, [row for rows in markets.values() for row in rows + rows[::7]], wait_for_snapshot=waits
     )
     assert tuples(followed, "id", "status", "target", "highest_bid", "updated_at", "close", "waited") == wanted
+
+
+def test_a_long_life_takes_few_passes(sliced_spark, monkeypatch):
+    rising = [tick("AAA", seq, 100 + seq / 1024) for seq in range(400)]
+    hovering = [tick("AAA", seq, 99.5 + seq % 2, 102) for seq in range(400, 800)]
+    held = [tick("AAA", seq, 99 + seq % 2 / 8, 102) for seq in range(800, 1200)]
+    through_slice = Mock(wraps=tracking._through_slice)
+    monkeypatch.setattr(tracking, "_through_slice", through_slice)
+    followed = follow(sliced_spark, [trade(1, "AAA", 99.5)], [*rising, *hovering, *held, tick("AAA", 1200, 98)])
+    assert tuples(followed, "status", "highest_bid", "updated_at", "close") == [("closed", 100.5, at(799), 98)]
+    assert through_slice.call_count == 4

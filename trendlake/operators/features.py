@@ -13,6 +13,7 @@ from trendlake.functions.clock import shifted
 from trendlake.functions.prices import bid_moved, candle_range, entry_spread, positive
 from trendlake.operators import indicators
 from trendlake.operators.candles import traded_series
+from trendlake.operators.intervals import join_as_of
 from trendlake.operators.ledger import is_settled
 from trendlake.operators.slices import Slices, nearest
 from trendlake.operators.trends import priced_series
@@ -73,15 +74,9 @@ def trade_examples(trades: DataFrame, candles: DataFrame, strategy: Strategy) ->
         shifted("timestamp", timedelta(seconds=strategy.period)).alias("known_at"),
         F.array(_move("average", "ma_short"), _move("average", "ma_med")).alias("momentum"),
     )
-    # Candles have no id, so they sort ahead of the trades of their instant.
-    timeline = entries.unionByName(finished, allowMissingColumns=True)
-    features = F.concat(F.array("slippage"), F.coalesce("last_momentum", F.lit([0.0, 0.0])))
-    return (
-        Slices(timeline, ["quote"], ["known_at", "id"])
-        .running(timeline, last_momentum=nearest("momentum"))
-        .filter(F.isnotnull("id"))
-        .select("id", "won", features.alias("features"), "known_at", "settled_at")
-    )
+    features = F.concat(F.array("slippage"), F.coalesce("momentum", F.lit([0.0, 0.0])))
+    examples = join_as_of(entries, finished, "quote", "known_at")
+    return examples.select("id", "won", features.alias("features"), "known_at", "settled_at")
 
 
 def range_examples(candles: DataFrame, strategy: Strategy) -> DataFrame:

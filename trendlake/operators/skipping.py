@@ -61,7 +61,7 @@ def outline(busy: DataFrame, slices: Slices) -> DataFrame:
         "has_raise": F.bool_or("is_raise"),
         "has_snapshot": F.bool_or("is_snapshot"),
         "can_enter": F.bool_or(F.col("tradable") & F.col("can_enter")),
-        "can_exit": F.bool_or(moved & F.col("can_exit")),
+        "lowest_exit": F.min(F.when(moved & F.col("can_exit"), F.col("bid"))),
         "quotes": F.count(quoted_bid),
         "low": F.min(quoted_bid),
         "high": F.max(quoted_bid),
@@ -74,13 +74,22 @@ def outline(busy: DataFrame, slices: Slices) -> DataFrame:
     return _per_market(rows.groupBy("market", "slice").agg(*(value.alias(name) for name, value in summary.items())))
 
 
+def _progress(state: Column, reread: Column | None = None) -> Column:
+    return F.struct(state.alias("state"), (F.when(F.lit(False), state) if reread is None else reread).alias("reread"))
+
+
 def skip_ahead(
     live: DataFrame, outlines: DataFrame, slices: Slices, strategy: Strategy, wait_for_snapshot: bool
 ) -> DataFrame:
     """Move positions from the start of their slice on to the next one that they must read, at most to the last."""
 
-    def skip(state: Column, outline: Column) -> Column:
-        """The state after a slice if its outline settles it, else the same state, which ends the skipping."""
+    def skip(progress: Column, outline: Column) -> Column:
+        """Pass one more slice if its outline shows that the position survives it. Once one is not passed, none is.
+
+        An outline cannot say which move was followed last if others were held. ``reread`` is the state before the
+        latest such slice, to which the position returns unless a later slice settles that.
+        """
+        state, reread = progress["state"], progress["reread"]
         is_unseen = F.coalesce(outline["first_message"] > _cursor(slices), F.lit(True))
         counts_whole = is_unseen & (outline["first_ts"] >= F.col("since")) & ~outline["has_raise"]
         passed = state.withField("slice", state["slice"] + 1)
@@ -91,28 +100,28 @@ def skip_ahead(
         in_band = (outline["low"] >= target) & (F.try_divide(outline["high"], target) <= strategy.entry_ceiling)
         waits = ~is_open & F.lit(not wait_for_snapshot) & ~outline["can_enter"] & in_band
 
-        in_step = is_open & state["last_bid"].eqNullSafe(outline["bid_before"])
         stop = F.greatest(target, F.col("stop_factor") * outline["top_move"])
-        watched = passed.withField("last_bid", outline["bid_after"])
-        trailed = (
-            watched.withField("target", stop)
-            .withField("highest_bid", F.coalesce(outline["last_move"]["bid"], state["highest_bid"]))
-            .withField("updated_at", F.coalesce(outline["last_move"]["ts"], state["updated_at"]))
-        )
+        in_step = is_open & state["last_bid"].eqNullSafe(outline["bid_before"])
+        survives = in_step & F.coalesce(outline["lowest_exit"] >= stop, F.lit(True))
+        follows_some = survives & (outline["top_move"] >= target)
+        trailed = passed.withField("last_bid", outline["bid_after"]).withField("target", stop)
+        move = outline["last_move"]
+        followed = trailed.withField("highest_bid", move["bid"]).withField("updated_at", move["ts"])
         return (
-            F.when((state["slice"] != outline["slice"]) | ~counts_whole, state)
-            .when(asleep, passed)
-            .when(waits, passed.withField("waited", state["waited"] + outline["quotes"]))
-            .when(in_step & (outline["low"] >= stop), trailed)
-            .when(in_step & (outline["high"] < target) & ~outline["can_exit"], watched)
-            .otherwise(state)
+            F.when((state["slice"] != outline["slice"]) | ~counts_whole, progress)
+            .when(asleep, _progress(passed, reread))
+            .when(waits, _progress(passed.withField("waited", state["waited"] + outline["quotes"])))
+            .when(follows_some & (outline["low"] >= stop), _progress(followed))
+            .when(follows_some, _progress(trailed, reread=state))
+            .when(survives, _progress(trailed, reread))
+            .otherwise(progress)
         )
 
     before_last = F.least(F.col("last_slice") - F.col("slice"), F.lit(_LOOKAHEAD_SLICES))
     ahead = F.slice("outlines", F.col("slice") + 1 - F.col("outlines")[0]["slice"], before_last)
     return (
         with_column_once(live.join(outlines, "market"), "outlines", ahead)
-        .withColumn("moved", F.aggregate("outlines", F.struct(*_MOVING), skip))
-        .withColumns({name: F.col("moved")[name] for name in _MOVING})
+        .withColumn("moved", F.aggregate("outlines", _progress(F.struct(*_MOVING)), skip))
+        .withColumns({name: F.coalesce("moved.reread", "moved.state")[name] for name in _MOVING})
         .select(live.columns)
     )

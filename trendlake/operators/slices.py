@@ -110,8 +110,8 @@ class Slices:
             return rows.withColumns({"slice": F.lit(0), "last_slice": F.lit(0)})
         position = F.struct(*self.order)
         rows = rows.join(F.broadcast(self._cuts), self.keys, "left")
-        rows = count_leading(rows, "slice", "_cuts", lambda cut: cut <= position, self.most_slices)
-        return rows.withColumn("last_slice", F.coalesce(F.array_size("_cuts"), F.lit(0))).drop("_cuts")
+        rows = rows.withColumn("last_slice", F.coalesce(F.array_size("_cuts"), F.lit(0)))
+        return count_leading(rows, "slice", "_cuts", lambda cut: cut <= position, self.most_slices).drop("_cuts")
 
     def thinned(self, rows: DataFrame) -> DataFrame:
         """Drop repeated rows if the sample found so many copies of one that they would overfill a slice."""

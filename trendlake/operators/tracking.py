@@ -40,6 +40,7 @@ OUTCOME = ("id", "status", "open_at", "open", "target", "highest_bid", "updated_
 _FLAGS = ("tradable", "can_enter", "can_exit", "is_snapshot", "is_raise")
 _EVENT = ("ts", *MESSAGE_ORDER, "bid", "ask", *_FLAGS)
 _PLACE = ["market", "slice"]
+_FEW_MARKETS = 1000
 _TICKS_PER_POSITION = 10  # a position counts as this many ticks towards a task's load
 
 
@@ -149,10 +150,14 @@ def _follow(
     busy, outlines = events.filter("last_slice > 0"), None
     goes_on = F.col("status").isin(*LIVE) & (F.col("slice") < F.col("last_slice"))
     passes = [materialize(_through_slice(skipping.place(live, busy, slices), events, slices, compute))]
-    while not (survivors := to_next_slice(passes[-1].filter(goes_on))).isEmpty():
+    while markets := passes[-1].filter(goes_on).select("market").distinct().take(_FEW_MARKETS + 1):
+        survivors = to_next_slice(passes[-1].filter(goes_on))
+        if len(markets) <= _FEW_MARKETS:
+            # Unlike a join, a list of names lets the scan skip the other markets' row groups.
+            busy = busy.filter(F.col("market").isin([row.market for row in markets]))
         # Most survivors end in their second slice, so outlines are made only for those that do not.
         if len(passes) == 2:
-            outlines = skipping.outline(busy.join(survivors, "market", "left_semi"), slices)
+            outlines = skipping.outline(busy.join(survivors.select("market").distinct(), "market", "left_semi"), slices)
         if outlines is not None:
             survivors = materialize(skipping.skip_ahead(survivors, outlines, slices, strategy, wait_for_snapshot))
         passes.append(materialize(_through_slice(survivors, busy, slices, compute)))

@@ -6,10 +6,11 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import HOUR, MICROS, floor_div, utc_day
+from trendlake.functions.clock import HOUR, MICROS, utc_day
 from trendlake.functions.prices import positive
 from trendlake.operators import indicators
 from trendlake.operators.candles import traded_series
+from trendlake.operators.intervals import join_as_of
 from trendlake.operators.slices import Slices, highest
 from trendlake.settings import Strategy
 from trendlake.sources.schemas import CANDLE_KEY, SERIES_KEY
@@ -22,21 +23,20 @@ def priced_series(candles: DataFrame, strategy: Strategy) -> DataFrame:
 
 def forward_returns(entries: DataFrame, candles: DataFrame, hours: Sequence[int], strategy: Strategy) -> DataFrame:
     """The newest fresh price so many ``hours`` after each shortlist entry, if there is one, against the entry's."""
-    fresh = strategy.fresh_seconds * MICROS
+    micros = F.unix_micros("timestamp")
     prices = priced_series(candles, strategy).select(
-        F.col("quote").alias("priced_quote"), F.unix_micros("timestamp").alias("at"), F.col("average").alias("price")
+        "quote", micros.alias("due"), micros.alias("priced_at"), F.col("average").alias("price")
     )
-    due, at = F.unix_micros("timestamp") + F.col("horizon_hours").cast("long") * HOUR * MICROS, F.col("at")
-    # A fresh price lies in the cell of the due time or in the one before it.
-    nearby = (F.col("priced_quote") == F.col("quote")) & (floor_div(at, fresh) == F.col("cell"))
-    return (
-        entries.withColumn("horizon_hours", F.explode(F.lit(list(hours))))
-        .withColumn("cell", F.explode(F.array(floor_div(due, fresh) - 1, floor_div(due, fresh))))
-        .join(prices, nearby & (at <= due) & (at > due - fresh), "left")
-        .groupBy("quote", "timestamp", "horizon_hours", "confidence", "average")
-        .agg(F.max_by("price", "at").alias("later_average"))
-        .withColumn("return_ratio", F.try_divide("later_average", "average"))
-        .drop("average")
+    questions = entries.withColumn("horizon_hours", F.explode(F.lit(list(hours))))
+    questions = questions.withColumn("due", micros + F.col("horizon_hours").cast("long") * HOUR * MICROS)
+    price = F.when(F.col("due") - F.col("priced_at") < strategy.fresh_seconds * MICROS, F.col("price"))
+    return join_as_of(questions, prices, "quote", "due").select(
+        "quote",
+        "timestamp",
+        "horizon_hours",
+        "confidence",
+        price.alias("later_average"),
+        F.try_divide(price, "average").alias("return_ratio"),
     )
 
 

@@ -42,10 +42,12 @@ def run_stream(
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
+        # Batch numbers start over with a new checkpoint, but that also gives the query a new id.
+        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         for attempts_left in reversed(range(CONFLICT_ATTEMPTS)):
             try:
                 with scratch_scope():
-                    handle(batch, run_id(name, number))
+                    handle(batch, run_id(name, query_id, number))
                 return
             except ConcurrentWriteError:
                 if not attempts_left:
