@@ -84,14 +84,13 @@ def test_candles_stand_in_for_ticks_only_outside_the_recording(spark):
 
 def test_a_setting_trades_as_it_would_alone(spark, awkward_dir):
     candles, ticks = (read_input(spark, awkward_dir, name) for name in ("candles", "ticks"))
-    paths, raises = defaultdict(list), defaultdict(list)
+    paths, raises = defaultdict(list), defaultdict(dict)
     for row in dicts(tuning.price_path(traded_series(candles, PRODUCTION), ticks, PRODUCTION)):
         paths[row["market"]].append(row)
-    for row in awkward_tables()["candles"]:
+    for row in sorted(awkward_tables()["candles"], key=itemgetter("timestamp")):
         if (row["base"], row["period"]) == ("USDT", 900):
-            raises[row["quote"]] += [
-                (row["timestamp"] + timedelta(minutes=delay), row["average"]) for delay in (15, 20, 25)
-            ]
+            first = row["timestamp"] + timedelta(seconds=900 + -row["timestamp"].timestamp() % 300)
+            raises[row["quote"]] |= {first + timedelta(minutes=delay): row["average"] for delay in (0, 5, 10)}
 
     wanted, last_trade = [], {}
     signals = run_sql(awkward_dir, f"FROM ({plain_sql('shortlist_history')}) ORDER BY quote, timestamp")
@@ -99,7 +98,7 @@ def test_a_setting_trades_as_it_would_alone(spark, awkward_dir):
         quote, since = signal["quote"], signal["timestamp"] + timedelta(minutes=15)
         if quote not in last_trade or (last_trade[quote].ended_at or since) < since:
             trade = HandTrade(since, 0.99 * signal["average"], keep=0.99).live_through(
-                paths[f"USDT_{quote}"], raises[quote]
+                paths[f"USDT_{quote}"], raises[quote].items()
             )
             last_trade[quote] = trade
             if trade.close:

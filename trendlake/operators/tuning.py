@@ -99,11 +99,14 @@ def price_path(series: DataFrame, ticks: DataFrame, strategy: Strategy) -> DataF
 
 
 def _raises(series: DataFrame, strategy: Strategy) -> DataFrame:
-    """The raises of the period after each candle, during which it is the newest finished one."""
+    """One raise per market at each refresh that has a candle finished within the last period, from the newest one."""
     delays = list(range(strategy.period, 2 * strategy.period, strategy.refresh_seconds))
-    at = F.timestamp_micros(F.unix_micros("timestamp") + F.col("delay").cast("long") * MICROS)
-    return series.withColumn("delay", F.explode(F.lit(delays))).select(
-        market_name().alias("market"), at.alias("ts"), "average"
+    due = F.unix_micros("timestamp") + F.col("delay").cast("long") * MICROS
+    next_refresh = F.timestamp_micros(due + F.pmod(-due, F.lit(strategy.refresh_seconds * MICROS)))
+    return (
+        series.withColumn("delay", F.explode(F.lit(delays)))
+        .groupBy(market_name().alias("market"), next_refresh.alias("ts"))
+        .agg(F.max_by("average", "timestamp").alias("average"))
     )
 
 
@@ -118,7 +121,7 @@ def trades_by_setting(candles: DataFrame, ticks: DataFrame, grid: Grid, strategy
     )
     path = materialize(price_path(series, ticks, strategy))
     live = tracking.entry_positions(variants, strategy)
-    followed = tracking.follow_in_time(live, path, strategy, _raises(series, strategy))
+    followed = tracking.follow_in_time(live, path, strategy, materialize(_raises(series, strategy)))
     outcomes = followed.withColumns({"ended_at": tracking.ended_at(), "gain": F.try_divide("close", "open") - 1})
     candidates = (
         materialize(outcomes.select("quote", "timestamp", "stop_loss", "ended_at", "gain", F.inline("frames")))
