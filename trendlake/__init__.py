@@ -1,5 +1,12 @@
 """Market data ingest, trend screening, order books and paper-trade tracking on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from trendlake.settings import Strategy
 
 __all__ = ["Strategy"]
+
+# Task functions travel with their code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,19 +10,14 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import trendlake
 from trendlake.operators.slices import Slices
 from trendlake.session import materialize
 
-# Task functions travel with their code, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(trendlake)
-
 
 def map_bundles(
     slices: Slices,

@@ -1,8 +1,9 @@
-"""Connected components of a graph of quotes."""
+"""Connected components of a graph."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.operators.skew import salted_join
 from trendlake.session import materialize
 
 
@@ -11,11 +12,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` are edges from a ``node`` to a lesser ``root``. The alternating large-star and small-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), flatten even long chains in a few passes.
-    Each step is an aggregate and a join, so no node's neighbours are ever gathered.
+    Each step is an aggregate and a salted join, so no node's neighbours ever meet in one task.
     """
     edges = materialize(links.distinct())
     while not _is_flat(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
@@ -37,14 +38,12 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the greater neighbours of every node to its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root")).distinct()
+    linked = salted_join(edges, least, ["root"], spread_by="node", how="left")
+    return linked.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return (
-        edges.join(_least_neighbours(edges), "node")
-        .select(moved.alias("node"), F.col("least").alias("root"))
-        .distinct()
-    )
+    linked = salted_join(edges, _least_neighbours(edges), ["node"], spread_by="root", how="inner")
+    return linked.select(moved.alias("node"), F.col("least").alias("root")).distinct()
