@@ -1,13 +1,33 @@
 """The corpus jobs. Each applies one operator to a whole table of a data folder and returns a row per input row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import decontamination, mixing, quality, simhash, token_records, topics
+from trendlake.llm import (
+    decontamination,
+    extraction,
+    lm_scoring,
+    mixing,
+    pii,
+    quality,
+    simhash,
+    token_records,
+    topics,
+    warc,
+)
 from trendlake.llm.corpus import read_spread, read_table
+from trendlake.llm.page_examples import labelled_pages
+from trendlake.llm.pii_candidates import BASE_KINDS
+from trendlake.llm.pii_examples import labelled_texts
+from trendlake.operators.skew import broadcast_if_small
 from trendlake.session import scratch_folder
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, with a model trained on the starter set of labelled pages."""
+    return extraction.extract(read_spread(spark, data_dir, "pages"), extraction.train(labelled_pages(spark)))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that hold a benchmark item with at most a fifth of its words edited."""
     docs, benchmark = read_spread(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
@@ -22,6 +42,36 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *counts, "base_failed", "kept", broken_rules, "level", "risk_bound")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spans of personal data in every document, with a model trained on the starter set of labelled texts."""
+    found = pii.detect(read_spread(spark, data_dir, "documents"), pii.train(labelled_texts(spark)), with_redacted=False)
+    base = F.filter("spans", lambda span: span.is_base)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    digest = F.sha2(pii.listed(base), 256).alias("base_sha256")
+    n_spans = F.size("spans").cast("bigint").alias("n_spans")
+    return found.select("doc_id", *map(count, BASE_KINDS), digest, pii.listed(F.col("spans")).alias("spans"), n_spans)
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by how much more it is like the good, non-toxic labelled ones than like the corpus."""
+    docs = read_spread(spark, data_dir, "documents")
+    wanted = read_table(spark, data_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id")
+    return lm_scoring.cross_entropy_difference(docs, docs.join(broadcast_if_small(wanted), "doc_id", "left_semi"))
+
+
+def page_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives and list the records as read back.
+
+    Without ``out_dir`` the archives vanish with the application.
+    """
+    folder = out_dir or scratch_folder(spark)
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).drop("url", "file", "offset")
+
+
 def token_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all documents as binary token records, and give each one's place, length and checksum as read back."""
     return written_tokens(read_table(spark, data_dir, "documents"), out_dir)
