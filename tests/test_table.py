@@ -1,14 +1,18 @@
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.rows import at, candle, frame_of, tuples
+from tests.rows import at, candle, frame_of, land_all, tuples, uptrend
 from trendlake.plans.ingest import compact_candles
+from trendlake.plans.screening import screen_funnel
 from trendlake.session import hadoop_path, scratch_folder, scratch_scope, shared_folder
 from trendlake.sources.compaction import same_rows
-from trendlake.sources.table import ConcurrentWriteError, KeyedTable, Table, run_id
+from trendlake.sources.keyed_table import KeyedTable
+from trendlake.sources.table import ConcurrentWriteError, Table, run_id
 from trendlake.sources.warehouse import Warehouse
 
 SCHEMA = "id bigint, value string"
@@ -44,11 +48,42 @@ def test_a_write_from_a_stale_view_is_refused(spark, tmp_path):
         stale.append(values(spark, "lost", 1))
 
 
+def test_exactly_one_of_two_racing_writers_wins(spark, tmp_path):
+    both_written = Barrier(2)
+
+    def write(value: str) -> None:
+        Table(spark, str(tmp_path), SCHEMA).replace(values(spark, value, 1), check=lambda _: both_written.wait(60))
+
+    with ThreadPoolExecutor(2) as pool:
+        writes = {value: pool.submit(write, value) for value in ("one", "other")}
+    ((winner,),) = tuples(Table(spark, str(tmp_path), SCHEMA).read(), "value")
+    assert writes.pop(winner).exception() is None
+    assert isinstance(writes.popitem()[1].exception(), ConcurrentWriteError)
+
+
+def test_a_write_that_stopped_right_after_its_claim_counts(spark, tmp_path):
+    Table(spark, str(tmp_path), SCHEMA).append(values(spark, "claimed", 1))
+    next((tmp_path / "_published").iterdir()).rmdir()
+    Table(spark, str(tmp_path), SCHEMA).append(values(spark, "next", 2))
+    assert tuples(Table(spark, str(tmp_path), SCHEMA).read(), "value") == [("claimed",), ("next",)]
+
+
+def test_compacting_a_day_twice_repeats_no_landed_candle(spark, tmp_path):
+    candles = uptrend("AAA", 150)
+    folders = land_all(tmp_path / "in", {"candles": candles[::2]}), str(tmp_path / "out")
+    warehouse = Warehouse(spark, *folders)
+    warehouse.candles().append(frame_of(spark, "candles", candles[1::2]))
+    for _ in range(2):
+        compact_candles(spark, *folders, day=at(-86400).date())
+        assert same_rows(warehouse.read("candles"), frame_of(spark, "candles", candles))
+        assert tuples(screen_funnel(spark, *folders), "outcome") == [("completeness",)]
+
+
 def test_upserts_overlay_the_opening_rows_and_are_merged_in_time(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(KeyedTable, "MAX_UPSERTS", 2)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], opening=values(spark, "opening", 0, 1))
     wanted = {0: "opening"}
-    for number in range(1, 5):
+    for number in range(1, 10):
         table.upsert(values(spark, f"write {number}", number, number + 1))
         wanted |= dict.fromkeys((number, number + 1), f"write {number}")
         assert tuples(table.read(), "id", "value") == sorted(wanted.items())

@@ -15,10 +15,11 @@ class CompactionError(RuntimeError):
 
 def compact(table: Table, day: date | None = None) -> None:
     """Rewrite ``table``, or one ``day`` of it. Readers switch only once the new files prove to hold the same rows."""
-    rows = table.read(day and day_bounds(day))
+    span = day and day_bounds(day)
+    rows = table.read(span)
 
-    def check(rewritten: DataFrame) -> None:
-        if not same_rows(rows, rewritten):
+    def check(afterwards: Table) -> None:
+        if not same_rows(rows, afterwards.read(span)):
             raise CompactionError(f"compacting {table.path} would change its rows")
 
     table.replace(rows, day=day, check=check)

@@ -1,19 +1,22 @@
 """Output tables: Parquet folders that readers see only once they are whole.
 
-Every write goes to a new folder, ``commit=<name>``, and is published by an empty marker file in ``_published``.
-Nothing is overwritten or deleted, so a failed write leaves the table as it was. The marker is named after the run
-that wrote it, so a retried run finds its own write and does not repeat it.
+Every write goes to a new folder, ``commit=<name>``. It is published by claiming the table's next number, which only
+one writer can do, and is listed by an empty marker in ``_published``. Nothing is overwritten or deleted, so a
+failed write leaves the table as it was. The marker is named after the run that wrote it, so a retried run finds its
+own write and does not repeat it.
 """
 
 import copy
+import operator
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from datetime import UTC, date, datetime
+from collections.abc import Callable, Collection, Iterator, Sequence
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.clock import time_span, utc_day
@@ -41,6 +44,9 @@ class Commit(NamedTuple):
     def name(self) -> str:
         return f"{self.number}.{self.run}.{self.attempt}"
 
+    def is_by(self, run: str) -> bool:
+        return self.run == run or self.run.startswith(f"{run}--")
+
     def days(self) -> Iterator[str]:
         if self.first_day:
             first, last = (date.fromisoformat(day).toordinal() for day in (self.first_day, self.last_day))
@@ -53,6 +59,11 @@ def run_id(*parts: object) -> str:
     return "-".join(re.sub(r"\W", lambda odd: f"~{ord(odd[0]):x}", text, flags=re.ASCII) for text in texts)
 
 
+def part_of(run: str) -> str:
+    """A new id for one of several writes that a table counts as those of ``run``."""
+    return f"{run}--{uuid.uuid4().hex[:8]}"
+
+
 class Table:
     """A table as it stood when this object was made, plus the object's own writes.
 
@@ -91,20 +102,26 @@ class Table:
         return {commit.run for commit in self._commits}
 
     def has_run(self, run: str) -> bool:
-        return run in self.runs
+        return any(commit.is_by(run) for commit in self._commits)
 
     def read(self, span: tuple[datetime, datetime] | None = None) -> DataFrame:
         """All rows, or those whose time lies in the inclusive ``span``."""
-        return self._current(span).select(self.columns)
+        if span is None:
+            return self._current(None).select(self.columns)
+        first, last = (moment.astimezone(UTC).date() for moment in span)
+        return self._current([(first, last)]).filter(F.col(self.time_column).between(*span)).select(self.columns)
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of some UTC days, however far apart."""
+        firsts, lasts = (sorted(day for day in days if day + timedelta(step) not in days) for step in (-1, 1))
+        return self._current(list(zip(firsts, lasts))).select(self.columns)
 
     def before(self, run: str) -> Self:
         """The table as it stood before ``run`` wrote to it, for reading."""
-        earlier = copy.copy(self)
-        earlier._commits = list(takewhile(lambda commit: commit.run != run, self._commits))
-        return earlier
+        return self._view(list(takewhile(lambda commit: not commit.is_by(run), self._commits)))
 
     def written_by(self, run: str) -> DataFrame:
-        return self._scan([commit for commit in self._commits if commit.run == run]).select(self.columns)
+        return self._scan([commit for commit in self._commits if commit.is_by(run)]).select(self.columns)
 
     def append(self, rows: DataFrame, run: str | None = None) -> DataFrame:
         """Add ``rows`` unless ``run`` has written already. Returns what the run wrote."""
@@ -123,9 +140,9 @@ class Table:
         run: str | None = None,
         *,
         day: date | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Callable[[Self], None] | None = None,
     ) -> DataFrame:
-        """Replace all rows, or those of one ``day``. ``check`` sees the files before readers do, and may raise."""
+        """Replace all rows, or those of one ``day``. ``check`` sees the outcome before readers do, and may raise."""
         if day is None:
             return self._commit(rows, run, EVERYTHING, check)
         return self._commit(rows.filter(utc_day(self.time_column) == day), run, day.isoformat(), check)
@@ -134,6 +151,11 @@ class Table:
         """The folders that readers depend on. A retention policy may expire any other, together with its marker."""
         return [self._folder(commit) for commit in self._live_commits()]
 
+    def _view(self, commits: list[Commit]) -> Self:
+        view = copy.copy(self)
+        view._commits = commits
+        return view
+
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.name}"
 
@@ -143,7 +165,12 @@ class Table:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def _list_commits(self) -> list[Commit]:
-        return [Commit(*name.split(".")) for name in self._names_in(f"{self.path}/_published")]
+        commits = [Commit(*name.split(".")) for name in self._names_in(f"{self.path}/_published")]
+        # A writer may have stopped between its claim and its marker.
+        while claimed := self._claimant(_number_after(commits)):
+            self._touch(f"_published/{'.'.join(claimed)}")
+            commits.append(claimed)
+        return commits
 
     def _live_commits(self) -> list[Commit]:
         """The commits since the last full replacement, without those whose days have all been replaced since."""
@@ -164,21 +191,25 @@ class Table:
             return self.spark.range(1).select(nulls).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, commits))
 
-    def _current(self, span: tuple[datetime, datetime] | None) -> DataFrame:
-        """The rows that no later write has replaced, each with the name of its commit."""
+    def _current(self, ranges: Sequence[tuple[date, date]] | None) -> DataFrame:
+        """The rows, of all days or some ``ranges`` of them, that no later write has replaced, each with its commit."""
+
+        def is_wanted(commit: Commit) -> bool:
+            return any(commit.first_day <= str(last) and str(first) <= commit.last_day for first, last in ranges)
+
         live = self._live_commits()
-        rows = self._scan(live)
+        rows = self._scan(live if ranges is None else list(filter(is_wanted, live)))
+        if self._reads_opening():
+            day = {"day": utc_day(self.time_column)} if self.time_column else {}
+            rows = rows.unionByName(self._conform(self._opening).withColumns({"commit": F.lit("")} | day))
         rewritten = {commit.replaces: commit.name for commit in live if commit.replaces not in (NOTHING, EVERYTHING)}
         if rewritten:
             newest = F.map_from_arrays(F.lit(list(rewritten)), F.lit(list(rewritten.values())))
             oldest_valid = F.coalesce(F.try_element_at(newest, F.col("day").cast("string")), F.lit(""))
             rows = rows.filter(F.col("commit") >= oldest_valid)
-        if span:
-            rows = rows.filter(F.col("day").between(*(moment.astimezone(UTC).date() for moment in span)))
-        rows = rows.select(*self.columns, "commit")
-        if self._reads_opening():
-            rows = rows.unionByName(self._conform(self._opening).withColumn("commit", F.lit("")))
-        return rows.filter(F.col(self.time_column).between(*span)) if span else rows
+        if ranges is not None:
+            rows = rows.filter(reduce(operator.or_, (F.col("day").between(*days) for days in ranges), F.lit(False)))
+        return rows.select(*self.columns, "commit")
 
     def _reads_opening(self) -> bool:
         return self._opening is not None and all(commit.replaces != EVERYTHING for commit in self._commits)
@@ -189,18 +220,18 @@ class Table:
         )
 
     def _commit(
-        self, rows: DataFrame, run: str | None, replaces: str, check: Callable[[DataFrame], None] | None = None
+        self, rows: DataFrame, run: str | None, replaces: str, check: Callable[[Self], None] | None = None
     ) -> DataFrame:
         run = run or uuid.uuid4().hex
         if not re.fullmatch(r"[\w~-]+", run, re.ASCII):
             raise ValueError(f"{run!r} cannot be part of a folder name; build run ids with run_id()")
         if not self.has_run(run):
-            number = int(self._commits[-1].number) + 1 if self._commits else 1
-            commit = Commit(f"{number:010d}", replaces, "", "", run, uuid.uuid4().hex[:8])
+            commit = Commit(_number_after(self._commits), replaces, "", "", run, uuid.uuid4().hex[:8])
             self._write(self._conform(rows), self._folder(commit))
+            commit = self._with_days(commit)
             if check:
-                check(self._scan([commit]).select(self.columns))
-            self._publish(self._with_days(commit))
+                check(self._view([*self._commits, commit]))
+            self._publish(commit)
         return self.written_by(run)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
@@ -222,42 +253,24 @@ class Table:
         return commit._replace(first_day=days[0], last_day=days[-1]) if days else commit
 
     def _publish(self, commit: Commit) -> None:
-        if self._list_commits()[-1:] != self._commits[-1:]:
+        """Claim the commit's number by renaming a folder to it. A loser's folder stays, or lands inside the winner's."""
+        self._touch(f"_claims/_{commit.attempt}/{'.'.join(commit)}")
+        file_system, draft = hadoop_path(self.spark, f"{self.path}/_claims/_{commit.attempt}")
+        file_system.rename(draft, hadoop_path(self.spark, f"{self.path}/_claims/{commit.number}")[1])
+        if self._claimant(commit.number) != commit:
             raise ConcurrentWriteError(f"{self.path} changed while this job was working on it")
-        file_system, marker = hadoop_path(self.spark, f"{self.path}/_published/{'.'.join(commit)}")
-        file_system.create(marker, False).close()
+        self._touch(f"_published/{'.'.join(commit)}")
         self._commits.append(commit)
 
+    def _claimant(self, number: str) -> Commit | None:
+        names = self._names_in(f"{self.path}/_claims/{number}")
+        return next((Commit(*name.split(".")) for name in names if name.startswith(number)), None)
 
-class KeyedTable(Table):
-    """A table in which a write replaces all earlier rows with the same ``key``.
-
-    An upsert writes only its own rows and readers merge them. Once more than ``MAX_UPSERTS`` have piled up, the
-    merged table is written too, which keeps reading cheap.
-    """
+    def _touch(self, name: str) -> None:
+        # An empty folder serves as well as an empty file, and two writers can make the same one without harm.
+        file_system, location = hadoop_path(self.spark, f"{self.path}/{name}")
+        file_system.mkdirs(location)
 
-    MAX_UPSERTS = 24
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], *, opening: DataFrame | None = None
-    ):
-        super().__init__(spark, path, schema, opening=opening)
-        self.key = list(key)
-
-    def upsert(self, rows: DataFrame, run: str | None = None) -> DataFrame:
-        """Replace the rows of every key in ``rows`` unless ``run`` has written already. Returns what the run wrote."""
-        written = self.append(rows, run)
-        if len(self._live_commits()) > self.MAX_UPSERTS:
-            self.replace(self.read().hint("rebalance"))
-        return written
-
-    def _current(self, span: tuple[datetime, datetime] | None) -> DataFrame:
-        rows = super()._current(span)
-        layers = ([""] if self._reads_opening() else []) + [commit.name for commit in self._live_commits()]
-        if len(layers) < 2:
-            return rows
-        upserts = rows.filter(F.col("commit") > layers[0])
-        if len(layers) > 2:
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-            upserts = upserts.withColumn("_age", age).filter("_age = 1").drop("_age")
-        return rows.filter(F.col("commit") == layers[0]).join(upserts, self.key, "left_anti").unionByName(upserts)
+def _number_after(commits: Sequence[Commit]) -> str:
+    return f"{int(commits[-1].number) + 1 if commits else 1:010d}"

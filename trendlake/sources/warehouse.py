@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from trendlake.session import scratch_folder
 from trendlake.sources import schemas
+from trendlake.sources.keyed_table import KeyedTable
 from trendlake.sources.landing import has_input, read_input
-from trendlake.sources.table import KeyedTable, Table
+from trendlake.sources.table import Table
 
 # Beyond a trade's own columns: why it was removed, the shortlist run that it came from, where tracking stands and what
 # it last saw happen.
@@ -79,8 +80,8 @@ class Warehouse:
     def table(self, name: str, schema: str, **options) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, **options)
 
-    def keyed_table(self, name: str, schema: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def keyed_table(self, name: str, schema: str, key: Sequence[str], **options) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, **options)
 
     def candles(self) -> Table:
         layout = {"time_column": "timestamp", "sort_by": schemas.CANDLE_LAYOUT}

@@ -17,8 +17,9 @@ from trendlake.operators import feed, frames, ticks, trade_ticks
 from trendlake.operators.admission import ENTRY_KEY
 from trendlake.session import materialize
 from trendlake.settings import PRODUCTION, Strategy
+from trendlake.sources.keyed_table import KeyedTable
 from trendlake.sources.landing import spread
-from trendlake.sources.table import KeyedTable, Table
+from trendlake.sources.table import Table
 from trendlake.sources.warehouse import Warehouse
 from trendlake.streaming.runner import DRAIN, Pace, arrivals, run_stream
 
