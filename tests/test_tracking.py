@@ -6,9 +6,12 @@ import numpy as np
 import pytest
 
 from tests.by_hand import HandTrade
-from tests.rows import at, frame_of, tick, trade, tuples
-from trendlake.operators import stops, tracking
+from tests.rows import at, candle, frame_of, land, land_all, tick, trade, tuples
+from trendlake.cli import JOBS
+from trendlake.operators import admission, stops, tracking
 from trendlake.settings import PRODUCTION
+from trendlake.sources.warehouse import Warehouse
+from trendlake.streaming.runner import Pace
 
 
 def follow(spark, trades, ticks, **options):
@@ -149,3 +152,50 @@ def test_a_long_life_takes_few_passes(sliced_spark, monkeypatch):
     followed = follow(sliced_spark, [trade(1, "AAA", 99.5)], [*rising, *hovering, *held, tick("AAA", 1200, 98)])
     assert tuples(followed, "status", "highest_bid", "updated_at", "close") == [("closed", 100.5, at(799), 98)]
     assert through_slice.call_count == 4
+
+
+@pytest.mark.parametrize("is_open", [False, True], ids=["waiting", "open"])
+def test_a_raised_position_takes_few_passes_over_a_hundred_slices(sliced_spark, monkeypatch, is_open):
+    """Every slice holds snapshots and raises, and the bid climbs just ahead of the target."""
+    bids = [100.5 * 1.0025 ** (seq / 5) for seq in range(1330)]
+    ticks = [tick("AAA", seq, bid, bid * (1.001 if is_open else 1.01), kind="io"[seq % 7 > 0]) for seq, bid in enumerate(bids)]
+    raises = [(at(seq), 50.0) for seq in range(5, 1330, 5)]
+    price = 100.0 if is_open else None
+    hand = HandTrade(at(), 100, open=price, waits_for_snapshot=True).live_through(ticks, raises)
+    monkeypatch.setattr(tracking, "_through_slice", Mock(wraps=tracking._through_slice))
+    live = tracking.trade_positions(frame_of(sliced_spark, "trades", [trade(1, "AAA", 100, open=price)]), PRODUCTION)
+    schedule = sliced_spark.createDataFrame([("USDT_AAA", *one) for one in raises], "market string, ts timestamp, average double")
+    followed = tracking.follow_in_time(live, frame_of(sliced_spark, "ticks", ticks), PRODUCTION, schedule, wait_for_snapshot=True)
+    wanted = hand.status, pytest.approx(hand.target, rel=1e-11), hand.highest_bid, hand.waited
+    assert hand.ended_at is None and tuples(followed, "status", "target", "highest_bid", "waited") == [wanted]
+    assert tracking._through_slice.call_count == 4
+
+
+def test_evenly_overlapping_entries_are_read_twice_however_many_slices_they_fill(sliced_spark, monkeypatch):
+    monkeypatch.setattr(admission, "map_bundles", Mock(wraps=admission.map_bundles))
+    length = "CASE WHEN id = 700 THEN 202 WHEN id < 1500 THEN 6 END"
+    entries = sliced_spark.range(1600).selectExpr("'AAA' AS quote", "id", "timestamp_seconds(id) AS since", f"timestamp_seconds(id + {length}) AS until")
+    admitted = admission.one_at_a_time(entries, ["quote"], "since", entries["until"])
+    assert [number for (number,) in tuples(admitted, "id")] == [*range(0, 701, 7), *range(903, 1506, 7)]
+    assert admission.map_bundles.call_count == 2
+
+
+@pytest.mark.parametrize(("session", "batches"), [("spark", 1), ("spark", 3), ("sliced_spark", 1)])
+def test_every_stop_move_is_logged_at_its_own_tick(request, tmp_path, session, batches):
+    spark, bids = request.getfixturevalue(session), [100 + seq / 64 - seq % 3 / 16 for seq in range(600)]
+    folders = land_all(tmp_path, {"trades": [trade(1, "AAA", 99, open=100.0)]}), str(tmp_path / "out")
+    for part in np.array_split(range(len(bids)), batches):
+        land(tmp_path, "ticks", [tick("AAA", seq, bids[seq]) for seq in part.tolist()])
+    JOBS["stream_trade_lifecycle"](spark, *folders, pace=Pace(max_files=1))
+    logged = tuples(Warehouse(spark, *folders).trade_events().read(), "ts", "event", "price")
+    assert logged == [(at(seq), "stop_moved", 0.995 * bids[seq]) for seq in range(0, len(bids), 3)]
+
+
+def test_the_stop_history_answers_for_any_instant_and_is_written_once(spark, tmp_path):
+    ticks = [tick("AAA", 10, 100), tick("AAA", 20, 101), tick("AAA", 400, 90)]
+    tables = {"trades": [trade(1, "AAA", 99.9)], "ticks": ticks, "candles": [candle("AAA", 0, 50)]}
+    folders = land_all(tmp_path, tables), str(tmp_path / "out")
+    for _ in range(2):
+        assert tuples(JOBS["stop_history"](spark, *folders), "move_no", "cause") == list(enumerate(["stored", "entry", "trail", "raise"]))
+    found = [tuples(JOBS["stops_in_force"](spark, *folders, as_of=at(second)), "target") for second in (9, 20, 399, 400)]
+    assert found == [[(99.9,)], [(0.995 * 101,)], [(0.995 * 101 * 1.0025,)], []]

@@ -5,17 +5,19 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.clock import micros_or_never
-from trendlake.operators.bundles import group_ranges, numbers, ordered, relay
+from trendlake.operators.bundles import group_ranges, map_bundles, numbers, ordered
 from trendlake.operators.ledger import is_unclosed
-from trendlake.operators.slices import Slices, numbered
+from trendlake.operators.skew import salted_join
+from trendlake.operators.slices import Slices, nearest, numbered
 from trendlake.session import materialize
 from trendlake.settings import Strategy
 
 ENTRY_KEY = ["quote", "timestamp"]
+_ALWAYS = -(2**63)  # epoch microseconds before every timestamp
 
 
 def unread(entries: DataFrame, reads: DataFrame) -> DataFrame:
@@ -53,31 +55,63 @@ def one_at_a_time(candidates: DataFrame, keys: Sequence[str], start: str, end: C
     Candidates come with the ``end`` that they would have if admitted; null never comes and blocks all later ones.
     ``start`` must be unique in a group.
     """
-    place = [*keys, "slice"]
-    timed = candidates.withColumn("_end", micros_or_never(end))
-    columns = [*timed.columns, "slice", "last_slice"]
+    begins = F.unix_micros(start)
+    timed = candidates.withColumns({"_start": begins, "_end": F.greatest(begins, micros_or_never(end))})
+    slices = Slices(timed, keys, ["_start"])
+    tagged = slices.reusable(slices.tag(timed))
+    if slices.split:
+        tagged = tagged.join(F.broadcast(_first_admitted(tagged.filter("last_slice > 0"), slices)), slices.partition, "left")
+        tagged = tagged.filter("last_slice = 0 OR _start >= _first")
 
     def walk(bundle: pa.Table) -> pa.Table:
-        rows = ordered(bundle, [*place, start])
-        starts, ends, was_handed = numbers(rows, start), numbers(rows, "_end"), numbers(rows, "handed_on")
-        admitted, last_admitted = [], []
-        for span in group_ranges(rows, place).values():
-            following = starts[span].searchsorted(np.maximum(starts[span], ends[span]), "right").tolist()
-            at, chain = following[0] if was_handed[span.start] else 0, []
-            while at < len(following):
-                chain.append(span.start + at)
-                at = following[at]
-            admitted += chain
-            last_admitted += chain[-1:]
-        handed_on = pa.array([False] * len(admitted) + [True] * len(last_admitted), pa.bool_())
-        chosen = rows.select(columns).take(pa.array(admitted + last_admitted, pa.int64()))
-        return chosen.append_column("handed_on", handed_on)
-
-    def deliver(handed: DataFrame) -> DataFrame:
-        """Tell every slice at once the latest end so far, because one candidate may block many slices."""
-        in_order = Window.partitionBy(*keys).orderBy("slice")
-        receivers = F.sequence(F.col("slice") + 1, F.coalesce(F.lead("slice").over(in_order), "last_slice"))
-        latest = handed.withColumns({"_end": F.max("_end").over(in_order), "slice": receivers})
-        return latest.withColumn("slice", F.explode("slice"))
-
-    return relay(Slices(timed, keys, [start]), timed, walk, timed.schema, deliver).drop("_end")
+        rows, firsts, following = _successions(bundle, keys)
+        admitted, current = [firsts], firsts
+        while len(current := following[current][following[current] != current]):
+            admitted.append(current)
+        return rows.take(np.concatenate(admitted))
+
+    return map_bundles(slices, [tagged], walk, candidates.schema)
+
+
+def _successions(bundle: pa.Table, keys: Sequence[str]) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The rows in order, the first of each slice, and for each row the next that could follow it there, else itself."""
+    rows = ordered(bundle, [*keys, "slice", "_start"])
+    starts, ends, following = numbers(rows, "_start"), numbers(rows, "_end"), np.arange(len(rows))
+    spans = group_ranges(rows, [*keys, "slice"]).values()
+    for span in spans:
+        later = span.start + starts[span].searchsorted(ends[span], "right")
+        following[span] = np.where(later < span.stop, later, following[span])
+    return rows, np.array([span.start for span in spans]), following
+
+
+def _first_admitted(cut: DataFrame, slices: Slices) -> DataFrame:
+    """The start, as ``_first``, of the first candidate admitted in each slice of the ``cut`` groups that admits any.
+
+    Tasks work out, for every candidate, when its slice would leave the group free if it came first. Each such time
+    leads to the next candidate and so to the next such time. Doubling those jumps finds all that are really taken in a
+    logarithmic number of passes, none of which reads the candidates.
+    """
+    keys = slices.keys
+
+    def with_exits(bundle: pa.Table) -> pa.Table:
+        rows, _, last = _successions(bundle, keys)
+        while not np.array_equal(last, last[last]):
+            last = last[last]
+        return rows.append_column("_exit", rows["_end"].take(last))
+
+    times = cut.select(*keys, "slice", "_start", "_end")
+    exits = materialize(map_bundles(slices, [times], with_exits, times.withColumnRenamed("_end", "_exit").schema))
+    free = exits.select(*keys, F.explode(F.array("_exit", F.lit(_ALWAYS))).alias("_free")).distinct()
+    entry = F.struct("slice", F.col("_start").alias("_first"), "_exit").alias("_entry")
+    timeline = exits.select(*keys, F.col("_start").alias("_free"), entry).unionByName(free, allowMissingColumns=True)
+    timeline = timeline.withColumn("_asks", F.isnull("_entry"))
+    matched = Slices(timeline, keys, ["_free", "_asks"]).running(timeline, backwards=True, _next=nearest("_entry"))
+    jumps = matched.filter("_asks AND _next IS NOT NULL").select(*keys, "_free", "_next.*")
+    jumps = materialize(jumps.withColumn("_taken", F.col("_free") == _ALWAYS))
+    for _ in range((slices.most_slices - 1).bit_length()):
+        onward = jumps.select(*keys, F.col("_free").alias("_exit"), F.col("_exit").alias("_further"))
+        reached = jumps.filter("_taken").select(*keys, F.col("_exit").alias("_free"), F.lit(True).alias("_reached"))
+        doubled = salted_join(jumps, onward, [*keys, "_exit"], "_free", "left").join(reached, [*keys, "_free"], "left")
+        changed = {"_exit": F.col("_further"), "_taken": F.col("_taken") | F.isnotnull("_reached")}
+        jumps = materialize(doubled.withColumns(changed).select(jumps.columns))
+    return jumps.filter("_taken").select(*keys, "slice", "_first")

@@ -1,21 +1,21 @@
 """What the trading rules would have made of past signals."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from trendlake.operators import indicators, tracking
 from trendlake.operators.admission import one_at_a_time
-from trendlake.operators.bundles import group_ranges, numbers, ordered, relay
+from trendlake.operators.bundles import group_starts, map_bundles, numbers, ordered
 from trendlake.operators.trends import priced_series
 from trendlake.session import materialize
 from trendlake.settings import Strategy
 
-CANDLE_POSITIONS = "quote string, open_at timestamp, open double, target double, close_at timestamp, close double"
+CANDLE_POSITION = ("quote", "open_at", "open", "target", "close_at", "close")
 
 
 def compare_stops(entries: DataFrame, ticks: DataFrame, stops_bps: Sequence[int], strategy: Strategy) -> DataFrame:
@@ -50,49 +50,54 @@ def replay_queue(entries: DataFrame, ticks: DataFrame, strategy: Strategy) -> Da
 
 
 def on_candles(candles: DataFrame, strategy: Strategy) -> DataFrame:
-    """Enter at trending candles with a full history, one position per quote, and exit under the rising stop."""
+    """Enter at trending candles with a full history, one position per quote, and exit under the rising stop.
+
+    As in ``replay_queue``, every signal is held by itself, and those are kept that find their quote free.
+    """
     priced = priced_series(candles, strategy)
     slices = indicators.series_slices(priced, ["quote"], strategy)
     rolled = indicators.rolling(priced, slices, strategy, oldest=F.lag("average", strategy.long_rows - 1).over)
     signal = F.coalesce(F.isnotnull("oldest") & indicators.trending(), F.lit(False))
-    # Every candle is the position that would open at it, which gives a handed-on position the same columns.
-    openings = rolled.select(
-        "quote",
-        "timestamp",
-        signal.alias("signal"),
-        F.col("timestamp").alias("open_at"),
-        F.col("average").alias("open"),
-        (F.col("average") * strategy.stop_factor).alias("target"),
-    )
-    return relay(
-        slices, openings, lambda bundle: _hold_positions(bundle, strategy), StructType.fromDDL(CANDLE_POSITIONS)
-    )
+    # Every candle is the position that would open at it, which gives a position from an earlier slice its columns.
+    opening = {
+        "is_held": signal,
+        "is_candle": F.lit(True),
+        "open_at": F.col("timestamp"),
+        "open": F.col("average"),
+        "target": F.col("average") * strategy.stop_factor,
+        "close_at": F.lit(None).cast("timestamp"),
+        "close": F.lit(None).cast("double"),
+    }
+    openings = slices.reusable(slices.tag(rolled).withColumns(opening).select("quote", "slice", "last_slice", *opening))
+
+    def held(rows: DataFrame) -> DataFrame:
+        return materialize(map_bundles(slices, [rows], partial(_hold_positions, strategy=strategy), openings.schema))
+
+    goes_on = F.isnull("close_at") & (F.col("slice") < F.col("last_slice"))
+    passes = [held(openings)]
+    # The stop compounds at every candle, so hardly any position outlives a second slice.
+    while slices.split and not (survivors := passes[-1].filter(goes_on)).isEmpty():
+        survivors = survivors.withColumns({"slice": F.col("slice") + 1, "is_candle": F.lit(False)})
+        ahead = openings.join(survivors, slices.partition, "left_semi").withColumn("is_held", F.lit(False))
+        passes.append(held(ahead.unionByName(survivors)))
+    outcomes = reduce(DataFrame.unionByName, passes).filter(~goes_on).select(*CANDLE_POSITION)
+    return one_at_a_time(outcomes, ["quote"], "open_at", F.col("close_at"))
 
 
 def _hold_positions(bundle: pa.Table, strategy: Strategy) -> pa.Table:
-    """Jump from each exit to the next signal; only the few candles during which a position is held are visited."""
+    """Advance all held rows together, a candle at a time, each until it exits or its slice ends."""
     rows = ordered(bundle, ["quote", "slice", "open_at"])
-    prices, first_targets = numbers(rows, "open"), numbers(rows, "target")
-    can_open = np.append(np.flatnonzero(rows["signal"].fill_null(True).to_numpy()), len(rows))
-    raises_per_candle = max(strategy.period // strategy.refresh_seconds, 1)
-    opened, closed, targets, handed_on = [], [], [], []
-    for (_, this_slice, last_slice), span in group_ranges(rows, ["quote", "slice", "last_slice"]).items():
-        at = span.start
-        while at < span.stop and (entry := can_open[can_open.searchsorted(at)]) < span.stop:
-            target, at = first_targets[entry], entry + 1
-            while at < span.stop and prices[at] >= target:
-                for _ in range(raises_per_candle):
-                    target = max(strategy.stop_factor * prices[at], strategy.rise_factor * target)
-                at += 1
-            opened.append(entry)
-            closed.append(at if at < span.stop else None)
-            targets.append(target)
-            handed_on.append(at == span.stop and this_slice < last_slice)
-            at += 1
-    entries, exits = rows.take(pa.array(opened, pa.int64())), rows.take(pa.array(closed, pa.int64()))
-    return pa.table(
-        {name: entries[name] for name in ("quote", "open_at", "open")}
-        | {"target": pa.array(targets, pa.float64()), "close_at": exits["open_at"], "close": exits["open"]}
-        | {name: entries[name] for name in ("slice", "last_slice")}
-        | {"handed_on": pa.array(handed_on, pa.bool_())}
-    )
+    prices, candles = numbers(rows, "open"), np.flatnonzero(numbers(rows, "is_candle"))
+    new_slice = group_starts(rows, ["quote", "slice"])
+    held = np.flatnonzero(numbers(rows, "is_held"))
+    end = np.append(np.flatnonzero(new_slice), len(rows))[new_slice.cumsum()[held]]
+    at, targets = np.append(candles, len(rows))[candles.searchsorted(held, "right")], numbers(rows, "target")[held]
+    live = np.flatnonzero(at < end)
+    while len(live := live[prices[at[live]] >= targets[live]]):
+        for _ in range(max(strategy.period // strategy.refresh_seconds, 1)):
+            targets[live] = np.maximum(strategy.stop_factor * prices[at[live]], strategy.rise_factor * targets[live])
+        at[live] += 1
+        live = live[at[live] < end[live]]
+    entries, exits = rows.take(held), rows.take(pa.array(at, mask=at >= end))
+    ended = {"target": pa.array(targets), "close_at": exits["open_at"], "close": exits["open"]}
+    return pa.table(dict(zip(entries.column_names, entries.columns)) | ended)

@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trendlake.operators.slices import Slices
-from trendlake.session import materialize
 
 
 def map_bundles(
@@ -73,44 +72,3 @@ def group_ranges(table: pa.Table, columns: Sequence[str]) -> dict[tuple, slice]:
     starts = np.flatnonzero(group_starts(table, columns))
     keys = zip(*(table[column].take(starts).to_pylist() for column in columns))
     return dict(zip(keys, map(slice, starts.tolist(), [*starts[1:].tolist(), len(table)])))
-
-
-def to_next_slice(handed: DataFrame) -> DataFrame:
-    return handed.withColumn("slice", F.col("slice") + 1)
-
-
-def relay(
-    slices: Slices,
-    rows: DataFrame,
-    walk: Callable[[pa.Table], pa.Table],
-    schema: StructType,
-    deliver: Callable[[DataFrame], DataFrame] = to_next_slice,
-) -> DataFrame:
-    """Run a walk whose state passes from each slice to later ones, on all slices at once.
-
-    ``walk`` returns rows of ``schema`` followed by ``slice``, ``last_slice`` and ``handed_on``. Rows that are handed
-    on are no results but state: ``deliver`` gives them to later slices, whose walks find them among their input.
-    Every slice first assumes that it is handed nothing, and cut groups are walked again until the handovers stop
-    changing. Pass n settles at least the first n slices, so the result is exact; a walk that soon forgets its start
-    needs only a few passes.
-    """
-    schema = StructType([*schema, *StructType.fromDDL("slice int, last_slice int, handed_on boolean")])
-    tagged = slices.tag(rows).withColumn("handed_on", F.lit(False))
-
-    def given(handed: DataFrame | None) -> DataFrame:
-        return tagged if handed is None else tagged.unionByName(handed, allowMissingColumns=True)
-
-    def handovers(handed: DataFrame | None) -> DataFrame:
-        walked = map_bundles(slices, [given(handed).filter("slice < last_slice")], walk, schema)
-        return materialize(deliver(walked.filter("handed_on")))
-
-    settled = None
-    if slices.split:
-        tagged = materialize(tagged)
-        settled = handovers(None)
-        for _ in range(slices.most_slices - 2):
-            assumed, settled = settled, handovers(settled)
-            if settled.subtract(assumed).union(assumed.subtract(settled)).isEmpty():
-                break
-    results = map_bundles(slices, [given(settled)], walk, schema).filter(~F.col("handed_on"))
-    return results.drop("slice", "last_slice", "handed_on")

@@ -1,22 +1,27 @@
-"""Moving positions past the slices of a busy market that they need not read.
+"""Taking a position through many slices of a busy market at once.
 
-Without this, a position that lives through a thousand slices would need a thousand passes. The tables here have one
-entry per slice, which bounds them and makes them safe to broadcast.
+One slice after the other, a position that lives through a thousand would need a thousand passes. But as long as it
+survives, its state at the start of each slice follows from small outlines of the slices before. ``spread`` sends a
+copy with that predicted state to each of the next slices, and ``gather`` keeps the results up to the first that ends
+the position or contradicts a prediction. So a wrong prediction costs a pass and never changes a result.
+
+The tables of outlines have one entry per slice, which bounds them and makes them safe to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions.once import with_column_once
-from trendlake.functions.prices import bid_moved
-from trendlake.operators.slices import Slices, count_leading, nearest
+from trendlake.operators.slices import Slices, count_leading
 from trendlake.operators.stops import OPEN
-from trendlake.session import materialize
+from trendlake.session import materialize, measured
 from trendlake.settings import Strategy
 from trendlake.sources.schemas import MESSAGE_ORDER
 
-_LOOKAHEAD_SLICES = 1024
-_MOVING = ("slice", "target", "highest_bid", "updated_at", "last_bid", "waited", "seen_until")
+# What a slice's outcome depends on, and what slices only add to.
+_CARRIED = ("status", "target", "last_bid", "paused")
+_GATHERED = ("highest_bid", "updated_at", "seen_until", "waited")
+# Raises are predicted by one power, which rounds differently from multiplying one by one.
+_ROUNDING = 1e-12
 
 
 def _per_market(summaries: DataFrame) -> DataFrame:
@@ -50,78 +55,78 @@ def _cursor(slices: Slices) -> Column:
     return F.when(F.lit(slices.order == list(MESSAGE_ORDER)), message)
 
 
-def outline(busy: DataFrame, slices: Slices) -> DataFrame:
-    """What a position needs to know about each slice of the ``busy`` events in order to skip it."""
-    quoted_bid, position = F.when(F.col("tradable"), F.col("bid")), F.struct(*slices.order)
-    moved = F.col("tradable") & F.coalesce(bid_moved(F.col("previous_bid")), F.lit(True))
+def outline(busy: DataFrame, slices: Slices, strategy: Strategy) -> DataFrame:
+    """What each slice of the ``busy`` events does to a position that survives it.
+
+    A slice takes a stop to ``growth * max(stop, stop_factor * top)``. For that, ``growth`` compounds its raises, and
+    each price counts towards the top divided by the growth up to its own place.
+    """
+    position, is_quoted = F.struct(*slices.order), F.col("tradable")
+    growth = F.lit(1.0)
+    if slices.order != list(MESSAGE_ORDER):
+        so_far = Window.partitionBy("market", "slice").orderBy(*slices.order)
+        growth = F.pow(F.lit(strategy.rise_factor), F.count_if("is_raise").over(so_far))
     summary = {
-        "first_ts": F.min("ts"),
-        "last_ts": F.max("ts"),
-        "first_message": F.min(F.struct(*MESSAGE_ORDER)),
-        "has_raise": F.bool_or("is_raise"),
-        "has_snapshot": F.bool_or("is_snapshot"),
-        "can_enter": F.bool_or(F.col("tradable") & F.col("can_enter")),
-        "lowest_exit": F.min(F.when(moved & F.col("can_exit"), F.col("bid"))),
-        "quotes": F.count(quoted_bid),
-        "low": F.min(quoted_bid),
-        "high": F.max(quoted_bid),
-        "bid_before": F.min_by("previous_bid", position),
-        "bid_after": F.max_by(F.coalesce(quoted_bid, "previous_bid"), position),
-        "top_move": F.max(F.when(moved, F.col("bid"))),
-        "last_move": F.max_by(F.struct("bid", "ts"), F.when(moved, position)),
+        "growth": F.max("growth"),
+        "top_raise": F.max(F.when(F.col("is_raise"), F.col("bid") / F.col("growth"))),
+        "top_bid": F.max(F.when(is_quoted, F.col("bid") / F.col("growth"))),
+        "only_bid": F.when(F.min(F.when(is_quoted, F.col("bid"))) == (high := F.max(F.when(is_quoted, F.col("bid")))), high),
+        "last_bid": F.max_by("bid", F.when(is_quoted, position)),
+        "ends_paused": F.max_by(is_quoted, F.when(is_quoted | F.col("is_snapshot"), position)),
     }
-    rows = slices.running(slices.distinct(busy), summarise=busy, previous_bid=nearest(quoted_bid))
-    return _per_market(rows.groupBy("market", "slice").agg(*(value.alias(name) for name, value in summary.items())))
-
-
-def _progress(state: Column, reread: Column | None = None) -> Column:
-    return F.struct(state.alias("state"), (F.when(F.lit(False), state) if reread is None else reread).alias("reread"))
-
-
-def skip_ahead(
-    live: DataFrame, outlines: DataFrame, slices: Slices, strategy: Strategy, wait_for_snapshot: bool
-) -> DataFrame:
-    """Move positions from the start of their slice on to the next one that they must read, at most to the last."""
-
-    def skip(progress: Column, outline: Column) -> Column:
-        """Pass one more slice if its outline shows that the position survives it. Once one is not passed, none is.
-
-        An outline cannot say which move was followed last if others were held. ``reread`` is the state before the
-        latest such slice, to which the position returns unless a later slice settles that.
-        """
-        state, reread = progress["state"], progress["reread"]
-        is_unseen = F.coalesce(outline["first_message"] > _cursor(slices), F.lit(True))
-        counts_whole = is_unseen & (outline["first_ts"] >= F.col("since")) & ~outline["has_raise"]
-        passed = state.withField("slice", state["slice"] + 1)
-        passed = passed.withField("seen_until", F.greatest(state["seen_until"], outline["last_ts"]))
-        target, is_open = state["target"], F.col("status") == OPEN
-
-        asleep = F.when(F.col("paused"), ~outline["has_snapshot"]).otherwise(outline["quotes"] == 0)
-        in_band = (outline["low"] >= target) & (F.try_divide(outline["high"], target) <= strategy.entry_ceiling)
-        waits = ~is_open & F.lit(not wait_for_snapshot) & ~outline["can_enter"] & in_band
-
-        stop = F.greatest(target, F.col("stop_factor") * outline["top_move"])
-        in_step = is_open & state["last_bid"].eqNullSafe(outline["bid_before"])
-        survives = in_step & F.coalesce(outline["lowest_exit"] >= stop, F.lit(True))
-        follows_some = survives & (outline["top_move"] >= target)
-        trailed = passed.withField("last_bid", outline["bid_after"]).withField("target", stop)
-        move = outline["last_move"]
-        followed = trailed.withField("highest_bid", move["bid"]).withField("updated_at", move["ts"])
-        return (
-            F.when((state["slice"] != outline["slice"]) | ~counts_whole, progress)
-            .when(asleep, _progress(passed, reread))
-            .when(waits, _progress(passed.withField("waited", state["waited"] + outline["quotes"])))
-            .when(follows_some & (outline["low"] >= stop), _progress(followed))
-            .when(follows_some, _progress(trailed, reread=state))
-            .when(survives, _progress(trailed, reread))
-            .otherwise(progress)
-        )
-
-    before_last = F.least(F.col("last_slice") - F.col("slice"), F.lit(_LOOKAHEAD_SLICES))
+    grouped = busy.withColumn("growth", growth).groupBy("market", "slice")
+    return _per_market(grouped.agg(*(value.alias(name) for name, value in summary.items())))
+
+
+def spread(live: DataFrame, outlines: DataFrame, reach: int, wait_for_snapshot: bool) -> DataFrame:
+    """Copy each position to its slice and the next, ``reach`` in all, as it would arrive there.
+
+    Copies share a ``_position``, and ``_expected`` is the state that the next copy starts from.
+    """
+
+    def after(state: Column, outline: Column) -> Column:
+        is_open = state["status"] == OPEN
+        top_bid = F.when(is_open & ~(outline["only_bid"] == state["last_bid"]).eqNullSafe(True), outline["top_bid"])
+        floor = F.col("stop_factor") * F.greatest(outline["top_raise"], top_bid)
+        changed = {
+            "status": state["status"],
+            "target": outline["growth"] * F.greatest(state["target"], floor),
+            "last_bid": F.coalesce(F.when(is_open, outline["last_bid"]), state["last_bid"]),
+            "paused": ~is_open & F.lit(wait_for_snapshot) & F.coalesce(outline["ends_paused"], state["paused"]),
+            "slice": outline["slice"] + 1,
+        }
+        return F.struct(*(value.alias(name) for name, value in changed.items()))
+
+    before_last = F.least(F.col("last_slice") - F.col("slice"), F.lit(reach - 1))
     ahead = F.slice("outlines", F.col("slice") + 1 - F.col("outlines")[0]["slice"], before_last)
-    return (
-        with_column_once(live.join(outlines, "market"), "outlines", ahead)
-        .withColumn("moved", F.aggregate("outlines", _progress(F.struct(*_MOVING)), skip))
-        .withColumns({name: F.coalesce("moved.reread", "moved.state")[name] for name in _MOVING})
-        .select(live.columns)
+    states = F.aggregate(
+        ahead,
+        F.array(F.struct(*_CARRIED, "slice")),
+        lambda so_far, outline: F.array_append(so_far, after(F.element_at(so_far, -1), outline)),
+    )
+    steps = F.transform("_states", lambda state, at: F.struct(state.alias("own"), F.get("_states", at + 1).alias("next")))
+    fresh = {name: F.when(F.col("_copy") == 0, F.col(name)) for name in _GATHERED}
+    copies = (
+        materialize(live.withColumn("_position", F.monotonically_increasing_id()))
+        .join(outlines, "market")
+        .withColumn("_states", states)
+        .select(*live.columns, "_position", F.posexplode(steps).alias("_copy", "_step"))
+        .withColumns(fresh | {name: F.col("_step.own")[name] for name in (*_CARRIED, "slice")})
     )
+    return materialize(copies.fillna(0, ["waited"]).select(*live.columns, "_position", F.col("_step.next").alias("_expected")))
+
+
+def gather(advanced: DataFrame) -> DataFrame:
+    """Each position as it stands after its last copy that started from the true state, with the moves up to there."""
+    expected, is_move = F.col("_expected"), F.isnotnull("move")
+    as_expected = F.abs(F.col("target") - expected["target"]) <= _ROUNDING * F.abs("target")
+    for name in ("status", "last_bid", "paused"):
+        as_expected &= F.col(name).eqNullSafe(expected[name])
+    copies = Window.partitionBy("_position")
+    last_true = F.min(F.when(as_expected, None).otherwise(F.col("slice"))).over(copies)
+    so_far = copies.orderBy("slice")
+    gathered = {name: F.last(name, ignorenulls=True).over(so_far) for name in ("highest_bid", "updated_at")}
+    gathered |= {"seen_until": F.max("seen_until").over(so_far), "waited": F.sum("waited").over(so_far)}
+    positions = measured(advanced.filter(~is_move).withColumns(gathered | {"_last": last_true}).filter("slice = _last"))
+    moves = advanced.filter(is_move).join(positions.select("_position", "_last"), "_position").filter("slice <= _last")
+    return positions.unionByName(moves).drop("_position", "_expected", "_last")

@@ -16,6 +16,9 @@ from trendlake.settings import Strategy
 PENDING, OPEN, CLOSED, TOO_LOW, TOO_HIGH = "pending", "open", "closed", "too_low", "too_high"
 LIVE = (PENDING, OPEN)
 REJECTED = (TOO_LOW, TOO_HIGH)
+# Why a stop moved. Only an entry counts as a move if it changes the stop by no more than this share.
+ENTRY, TRAIL, RAISE = "entry", "trail", "raise"
+LEAST_MOVE = 1e-9
 
 UNSET = np.iinfo(np.int64).min
 BLOCK_TICKS = 128
@@ -76,7 +79,10 @@ def _previous(values: np.ndarray, marks: np.ndarray, start: np.ndarray) -> np.nd
 
 
 class Advance:
-    """Moves each of ``held`` over its own range of ``tape``, from ``start`` up to ``end``."""
+    """Moves each of ``held`` over its own range of ``tape``, from ``start`` up to ``end``, while its status is ``live``.
+
+    If ``moves`` is a list, it gets every move of a stop, in batches of positions, places on the tape, stops and causes.
+    """
 
     def __init__(
         self,
@@ -86,9 +92,11 @@ class Advance:
         tape: Tape,
         strategy: Strategy,
         wait_for_snapshot: bool,
+        live: tuple[str, ...] = LIVE,
+        moves: list[tuple[np.ndarray, ...]] | None = None,
     ):
         self.held, self.tape, self.end = held, tape, end
-        self.strategy, self.wait_for_snapshot = strategy, wait_for_snapshot
+        self.strategy, self.wait_for_snapshot, self.live, self.moves = strategy, wait_for_snapshot, live, moves
         self.raises = np.append(np.flatnonzero(tape.is_raise), len(tape.ts))
         self.blocks = _Blocks(tape)
 
@@ -108,7 +116,7 @@ class Advance:
         while len(live):
             for who in np.array_split(live, len(live) // _POSITIONS_PER_STEP + 1):
                 self._step(who, width)
-            live = live[np.isin(held.status[live], LIVE) & (self.at[live] < self.end[live])]
+            live = live[np.isin(held.status[live], self.live) & (self.at[live] < self.end[live])]
             width = min(4 * width, BLOCK_TICKS)
 
         offered = self.first_new < self.end
@@ -132,7 +140,9 @@ class Advance:
         at = self.at[who]
         raised = who[tape.is_raise[at] & (tape.ts[at] > held.since[who])]
         floor = held.stop_factor[raised] * tape.bid[self.at[raised]]
-        held.target[raised] = np.fmax(floor, self.strategy.rise_factor * held.target[raised])
+        before = held.target[raised]
+        held.target[raised] = np.fmax(floor, self.strategy.rise_factor * before)
+        self._record(RAISE, raised, self.at[raised], held.target[raised], before)
 
         at = at + tape.is_raise[at]
         limits = [at + width, (at // BLOCK_TICKS + 1) * BLOCK_TICKS, self.raises[self.raises.searchsorted(at)]]
@@ -171,6 +181,7 @@ class Advance:
         opened, tick = decided[enters], tick[enters]
         held.open_at[opened], held.open[opened], held.last_bid[opened] = tape.ts[tick], tape.ask[tick], tape.bid[tick]
         held.target[opened] = held.stop_factor[opened] * tape.ask[tick]
+        self._record(ENTRY, opened, tick, held.target[opened], before=np.nan)
 
     def _trail(self, who: np.ndarray, ticks: np.ndarray, seen: np.ndarray) -> None:
         """Trail each stop under the bid moves, and close at the first move under it whose spread allows that."""
@@ -183,13 +194,21 @@ class Advance:
         breached = bid < stops[:, :-1]
         column = _first(moved & breached & tape.can_exit[ticks])
         held.target[who], held.last_bid[who] = stops[np.arange(len(who)), column], bids_before[:, -1]
-        self._follow(who, np.where(moved & ~breached & (np.arange(ticks.shape[1]) < column[:, None]), ticks, -1))
+        followed = moved & ~breached & (np.arange(ticks.shape[1]) < column[:, None])
+        self._follow(who, np.where(followed, ticks, -1))
+        self._record(TRAIL, who[:, None], ticks, np.where(followed, stops[:, 1:], stops[:, :-1]), stops[:, :-1])
 
         rows = np.flatnonzero(column < ticks.shape[1])
         closed, tick = who[rows], ticks[rows, column[rows]]
         held.status[closed], held.close_at[closed], self.at[closed] = CLOSED, tape.ts[tick], tick + 1
         held.close[closed] = held.last_bid[closed] = tape.bid[tick]
 
+    def _record(self, cause: str, who: np.ndarray, places: np.ndarray, after: np.ndarray, before) -> None:
+        if self.moves is not None:
+            moved = ~(np.abs(after - before) <= LEAST_MOVE * np.abs(before))
+            movers = np.broadcast_to(who, moved.shape)[moved]
+            self.moves.append((movers, places[moved], after[moved], np.full(len(movers), cause)))
+
     def _follow(self, who: np.ndarray, followed: np.ndarray) -> None:
         """Record the last of each row's ``followed`` places, where -1 is none."""
         last = followed.max(axis=1)
@@ -206,7 +225,8 @@ class Advance:
         floors = held.stop_factor[who, None] * blocks.high[ahead]
         stops = np.maximum.accumulate(np.column_stack([held.target[who], floors]), axis=1)
         counts_whole = inside & (blocks.earliest[ahead] >= held.since[who, None])
-        count = _first(~counts_whole | (blocks.lowest_exit[ahead] < stops[:, 1:]))
+        has_moves = (stops[:, 1:] > stops[:, :-1]) & (self.moves is not None)
+        count = _first(~counts_whole | has_moves | (blocks.lowest_exit[ahead] < stops[:, 1:]))
 
         # The last followed move is known only if its block holds no breach. Otherwise that block must be read.
         follows = (columns < count[:, None]) & (blocks.high[ahead] >= stops[:, :-1])

@@ -7,10 +7,11 @@ stop up behind it.
 
 Positions are never joined to ticks row by row, which would be quadratic in a market that has many of both. They
 are cogrouped with the slice of ticks in which they stand, and stop reading where they end. The few that outlive a
-slice of a busy market skip the slices whose outline shows that nothing decisive happens, and go on from there.
+slice of a busy market go through ten times as many slices in each further pass; see ``skipping``.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 from trendlake.functions.prices import entry_spread, exit_spread, market_name, positive
 from trendlake.operators import skipping
 from trendlake.operators.book import is_snapshot
-from trendlake.operators.bundles import group_ranges, group_starts, map_bundles, numbers, ordered, to_next_slice
+from trendlake.operators.bundles import group_ranges, group_starts, map_bundles, numbers, ordered
 from trendlake.operators.slices import Slices
-from trendlake.operators.stops import CLOSED, LIVE, OPEN, PENDING, REJECTED, UNSET, Advance, Positions, Tape
+from trendlake.operators.stops import CLOSED, LIVE, OPEN, PENDING, REJECTED, TRAIL, UNSET, Advance, Positions, Tape
 from trendlake.session import materialize, measured
 from trendlake.settings import Strategy
 from trendlake.sources.schemas import MESSAGE_ORDER, column_types
@@ -42,6 +43,17 @@ _EVENT = ("ts", *MESSAGE_ORDER, "bid", "ask", *_FLAGS)
 _PLACE = ["market", "slice"]
 _FEW_MARKETS = 1000
 _TICKS_PER_POSITION = 10  # a position counts as this many ticks towards a task's load
+_MAX_REACH = 1000  # the most slices that a position goes through in one pass
+_MOVE = "struct<cause: string, target: double, ts: timestamp, seq: bigint, msg_idx: int>"
+
+
+@dataclass(frozen=True)
+class Manner:
+    """How positions are followed; ``follow`` and ``follow_in_time`` take these as keywords."""
+
+    wait_for_snapshot: bool = False  # after waiting on a wide spread, judge a position only from the next snapshot on
+    while_in: tuple[str, ...] = LIVE  # the statuses in which a position is followed further
+    with_moves: bool = False  # add a copy of a position for each move of its stop, told in the column ``move``
 
 
 def positions(rows: DataFrame, strategy: Strategy) -> DataFrame:
@@ -76,43 +88,36 @@ def ended_at() -> Column:
     return F.when(F.col("status").isin(*REJECTED), F.col("decided_at")).otherwise(F.col("close_at"))
 
 
-def happenings(target_before: str) -> Column:
-    """What happened to a position while it was followed, as an array of ``event``, time ``ts`` and ``price``.
+def happenings(followed: DataFrame) -> DataFrame:
+    """What happened to trades that were followed ``with_moves``: each ``event`` with its time ``ts`` and ``price``.
 
-    An event is 'entered', 'too_low', 'too_high', 'closed', or 'stop_moved', which stands for all moves of the stop.
+    An event is 'entered', 'too_low', 'too_high', 'closed', or 'stop_moved' at each tick that dragged the stop up.
     """
     status, is_rejected = F.col("status"), F.col("status").isin(*REJECTED)
-    has_entered = F.isnotnull("decided_at") & ~is_rejected
-    first_stop = F.when(has_entered, F.col("open") * F.col("stop_factor")).otherwise(F.col(target_before))
 
     def event(name: Column | str, ts: str, price: str) -> Column:
         return F.struct(F.lit(name).alias("event"), F.col(ts).alias("ts"), F.col(price).alias("price"))
 
-    events = F.array(
+    outcomes = F.array(
         F.when(is_rejected, event(status, "decided_at", "decided_bid")),
-        F.when(has_entered, event("entered", "open_at", "open")),
-        F.when(F.col("target") > first_stop, event("stop_moved", "updated_at", "target")),
+        F.when(F.isnotnull("decided_at") & ~is_rejected, event("entered", "open_at", "open")),
         F.when(status == CLOSED, event(CLOSED, "close_at", "close")),
     )
-    return F.array_compact(events)
+    trailed = F.array(event("stop_moved", "move.ts", "move.target"))
+    events = F.when(F.isnull("move"), F.array_compact(outcomes)).when(F.col("move.cause") == TRAIL, trailed)
+    return followed.select("id", "market", F.inline(events))
 
 
-def follow(live: DataFrame, ticks: DataFrame, strategy: Strategy, *, wait_for_snapshot: bool = False) -> DataFrame:
+def follow(live: DataFrame, ticks: DataFrame, strategy: Strategy, **manner) -> DataFrame:
     """Advance each position, by itself, over ticks in message order. The result can be followed further.
 
-    Messages at or before the last one that a position was offered are ignored. With ``wait_for_snapshot``, a position
-    that has waited on a wide spread is not judged again before its market's next snapshot.
+    Messages at or before the last one that a position was offered are ignored.
     """
-    return _follow(live, _tick_events(ticks, strategy), MESSAGE_ORDER, strategy, wait_for_snapshot)
+    return _follow(live, _tick_events(ticks, strategy), MESSAGE_ORDER, strategy, Manner(**manner))
 
 
 def follow_in_time(
-    live: DataFrame,
-    ticks: DataFrame,
-    strategy: Strategy,
-    raises: DataFrame | None = None,
-    *,
-    wait_for_snapshot: bool = False,
+    live: DataFrame, ticks: DataFrame, strategy: Strategy, raises: DataFrame | None = None, **manner
 ) -> DataFrame:
     """Advance new positions over ticks in time order, between ``raises`` of the stop (``market``, ``ts``, ``average``).
 
@@ -124,7 +129,7 @@ def follow_in_time(
         constants = {"seq": UNSET, "msg_idx": 0} | {name: name == "is_raise" for name in _FLAGS}
         raised = raised.withColumns({name: F.lit(value) for name, value in constants.items()})
         events = events.unionByName(raised, allowMissingColumns=True)
-    return _follow(live, events, ("ts", *MESSAGE_ORDER), strategy, wait_for_snapshot)
+    return _follow(live, events, ("ts", *MESSAGE_ORDER), strategy, Manner(**manner))
 
 
 def _tick_events(ticks: DataFrame, strategy: Strategy) -> DataFrame:
@@ -138,30 +143,32 @@ def _tick_events(ticks: DataFrame, strategy: Strategy) -> DataFrame:
     return ticks.withColumns({name: flag.eqNullSafe(True) for name, flag in flags.items()}).select("market", *_EVENT)
 
 
-def _follow(
-    live: DataFrame, events: DataFrame, order: tuple[str, ...], strategy: Strategy, wait_for_snapshot: bool
-) -> DataFrame:
-    slices = Slices(events, ["market"], order)
+def _follow(live: DataFrame, events: DataFrame, order: tuple[str, ...], strategy: Strategy, manner: Manner) -> DataFrame:
+    columns = live.columns + ["move"] * manner.with_moves
+    live, slices = live.withColumn("move", F.lit(None).cast(_MOVE)), Slices(events, ["market"], order)
     events = slices.tag(slices.thinned(events))
-    compute = partial(_advance_bundle, order=order, strategy=strategy, wait_for_snapshot=wait_for_snapshot)
+    compute = partial(_advance_bundle, order=order, strategy=strategy, manner=manner)
     if not slices.split:
-        return _through_slice(slices.tag(live), events, slices, compute).select(live.columns)
+        return _through_slice(slices.tag(live), events, slices, compute).select(columns)
 
     busy, outlines = events.filter("last_slice > 0"), None
-    goes_on = F.col("status").isin(*LIVE) & (F.col("slice") < F.col("last_slice"))
+    goes_on = F.isnull("move") & F.col("status").isin(*manner.while_in) & (F.col("slice") < F.col("last_slice"))
     passes = [materialize(_through_slice(skipping.place(live, busy, slices), events, slices, compute))]
     while markets := passes[-1].filter(goes_on).select("market").distinct().take(_FEW_MARKETS + 1):
-        survivors = to_next_slice(passes[-1].filter(goes_on))
+        survivors = passes[-1].filter(goes_on).withColumn("slice", F.col("slice") + 1)
         if len(markets) <= _FEW_MARKETS:
             # Unlike a join, a list of names lets the scan skip the other markets' row groups.
             busy = busy.filter(F.col("market").isin([row.market for row in markets]))
         # Most survivors end in their second slice, so outlines are made only for those that do not.
-        if len(passes) == 2:
-            outlines = skipping.outline(busy.join(survivors.select("market").distinct(), "market", "left_semi"), slices)
-        if outlines is not None:
-            survivors = materialize(skipping.skip_ahead(survivors, outlines, slices, strategy, wait_for_snapshot))
-        passes.append(materialize(_through_slice(survivors, busy, slices, compute)))
-    return reduce(DataFrame.unionByName, passes).filter(~goes_on).select(live.columns)
+        if len(passes) == 1:
+            passes.append(materialize(_through_slice(survivors, busy, slices, compute)))
+            continue
+        if outlines is None:
+            ahead = busy.join(survivors.select("market").distinct(), "market", "left_semi")
+            outlines = skipping.outline(ahead, slices, strategy)
+        copies = skipping.spread(survivors, outlines, min(10 ** (len(passes) - 1), _MAX_REACH), manner.wait_for_snapshot)
+        passes.append(skipping.gather(materialize(_through_slice(copies, busy, slices, compute))))
+    return reduce(DataFrame.unionByName, passes).filter(~goes_on).select(columns)
 
 
 def _through_slice(live: DataFrame, events: DataFrame, slices: Slices, compute: Callable[..., pa.Table]) -> DataFrame:
@@ -175,7 +182,7 @@ def _through_slice(live: DataFrame, events: DataFrame, slices: Slices, compute:
 
 
 def _advance_bundle(
-    live: pa.Table, events: pa.Table, *, order: tuple[str, ...], strategy: Strategy, wait_for_snapshot: bool
+    live: pa.Table, events: pa.Table, *, order: tuple[str, ...], strategy: Strategy, manner: Manner
 ) -> pa.Table:
     if not len(live) or not len(events):
         return live
@@ -194,9 +201,19 @@ def _advance_bundle(
     if order != MESSAGE_ORDER:
         # The last message offered marks a place only in message order.
         held.last_seq[:] = held.last_msg_idx[:] = UNSET
-    Advance(held, start, end, tape, strategy, wait_for_snapshot).run()
+    moves = [] if manner.with_moves else None
+    Advance(held, start, end, tape, strategy, manner.wait_for_snapshot, manner.while_in, moves).run()
     changed = {name: _from_state(getattr(held, name), live[name].type) for name in STATE}
-    return pa.table(dict(zip(live.column_names, live.columns)) | changed)
+    advanced = pa.table(dict(zip(live.column_names, live.columns)) | changed)
+    return pa.concat_tables([advanced, _move_rows(advanced, events, moves)]) if moves else advanced
+
+
+def _move_rows(advanced: pa.Table, events: pa.Table, moves: list[tuple[np.ndarray, ...]]) -> pa.Table:
+    movers, places, targets, causes = map(np.concatenate, zip(*moves))
+    times = (events[name].take(places).combine_chunks() for name in ("ts", *MESSAGE_ORDER))
+    kind = advanced["move"].type
+    told = pa.StructArray.from_arrays([pa.array(causes, pa.string()), pa.array(targets), *times], kind.names)
+    return advanced.take(movers).set_column(advanced.column_names.index("move"), "move", told.cast(kind))
 
 
 def _is_whole(kind: pa.DataType) -> bool:

@@ -80,7 +80,7 @@ def entry_verdicts(trades: DataFrame, ticks: DataFrame, strategy: Strategy) -> D
     """For each pending trade, the ``decision`` of the first tick that did not wait, and how many ``waited`` before."""
     pending = trades.filter(is_unclosed(strategy) & F.isnull("open")).withColumn("stored_target", F.col("target"))
     status = F.col("status")
-    return tracking.follow(tracking.trade_positions(pending, strategy), ticks, strategy).select(
+    return tracking.follow(tracking.trade_positions(pending, strategy), ticks, strategy, while_in=(PENDING,)).select(
         "id",
         F.when(status == PENDING, "waiting").when(status.isin(*REJECTED), status).otherwise("enter").alias("decision"),
         "decided_at",

@@ -1,16 +1,3 @@
 WITH starts AS ${unclosed_trades},
-events AS (
-    SELECT id, ts, seq, msg_idx, bid, ask FROM ${ticks_in_order}
-    UNION ALL
-    SELECT id, ts, NULL, NULL, average, NULL
-    FROM (
-        SELECT *, to_timestamp(epoch(TIMESTAMPTZ '2024-03-05 12:00:00+00') + 300 * unnest(range(1, 25))) AS ts
-        FROM starts
-    ) s
-    ASOF JOIN (FROM candles WHERE base = 'USDT' AND period = 900) c ON c.quote = s.quote AND c.timestamp <= s.ts
-    WHERE ts > since
-),
-steps AS MATERIALIZED (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts, seq NULLS FIRST, msg_idx) AS n, n AS era FROM events
-)
+steps AS MATERIALIZED ${ticks_and_raises}
 SELECT id, status, open_at, open, target, highest_bid, updated_at, close_at, close FROM ${stepped_trades}

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.clock import time_span
-from trendlake.functions.prices import market_name
 from trendlake.operators import book_replay, charts, frames, ratchet, screen, tickers, tracking
 from trendlake.operators.candles import newest, only_quotes, traded_series
 from trendlake.operators.ledger import is_unclosed
@@ -17,10 +16,8 @@ from trendlake.session import materialize, measured
 from trendlake.settings import Strategy
 from trendlake.sources.landing import is_small, spread
 from trendlake.sources.schemas import CANDLE_KEY
-from trendlake.sources.table import Table, run_id
-from trendlake.sources.warehouse import Ledger, Warehouse
-
-_TRACKING_RUN = "follow-"
+from trendlake.sources.table import Table, part_of, run_id
+from trendlake.sources.warehouse import EventLog, Ledger, Warehouse
 
 
 def _without_good_payloads(parsed: DataFrame) -> DataFrame:
@@ -106,37 +103,40 @@ def refresh(warehouse: Warehouse, as_of: datetime, strategy: Strategy) -> DataFr
     return warehouse.shortlist().replace(entries, cycle_id(as_of, strategy))
 
 
+def resumed_positions(ledger: Ledger, recording: str, strategy: Strategy) -> DataFrame:
+    """The unclosed trades as positions in ``recording``. One that followed another goes on from its last write."""
+    is_same = F.col("recording") == recording
+    cursor = {name: F.when(is_same, F.col(name)) for name in ("since", "paused", "last_seq", "last_msg_idx")}
+    unclosed = ledger.trades().filter(is_unclosed(strategy)).withColumns(cursor | {"recording": F.lit(recording)})
+    return tracking.trade_positions(unclosed, strategy)
+
+
 def track(
     warehouse: Warehouse,
     ticks: DataFrame,
+    recording: str,
     strategy: Strategy,
     run: str | None = None,
     *,
     choose: Callable[[DataFrame], DataFrame] = lambda positions: positions,
     wait_for_snapshot: bool = False,
 ) -> DataFrame:
-    """Follow the ledger's unclosed trades over ``ticks``, write where each then stands, and return those records.
+    """Follow the ledger's unclosed trades over ``ticks`` of a ``recording``, log what happens, and update the ledger.
 
-    ``choose`` may narrow the trades down. A rejected trade is removed from the ledger, with its status as the reason.
+    Returns the written records. ``choose`` may narrow the trades down. A rejected trade is removed from the ledger,
+    with its status as the reason.
     """
-    ledger, run = warehouse.ledger(), _TRACKING_RUN + (run or uuid.uuid4().hex)
+    ledger, run = warehouse.ledger(), f"{EventLog.TRACKING}-{run or uuid.uuid4().hex}"
     if not ledger.has_run(run):
-        unclosed = ledger.trades().filter(is_unclosed(strategy)).drop("events")
-        live = choose(tracking.trade_positions(unclosed, strategy)).withColumn("stored_target", F.col("target"))
-        followed = tracking.follow(live, ticks, strategy, wait_for_snapshot=wait_for_snapshot)
+        live, attempt = choose(resumed_positions(ledger, recording, strategy)), part_of(run)
+        followed = tracking.follow(live, ticks, strategy, wait_for_snapshot=wait_for_snapshot, with_moves=True)
+        followed = materialize(followed, warehouse.spark)
+        warehouse.trade_events().append(tracking.happenings(followed), attempt)
         removed = F.when(F.col("status").isin(*REJECTED), F.col("status"))
-        ledger.upsert(followed.withColumns({"removed": removed, "events": tracking.happenings("stored_target")}), run)
-    _log_events(ledger, warehouse.trade_events())
+        ledger.upsert(followed.filter(F.isnull("move")).withColumn("removed", removed), attempt)
     return ledger.written_by(run)
 
 
-def _log_events(ledger: Ledger, log: Table) -> None:
-    """Copy events out of the ledger writes that hold them. The log thus never tells of a write that failed."""
-    for run in sorted(ledger.runs - log.runs):
-        if run.startswith(_TRACKING_RUN):
-            log.append(ledger.written_by(run).select("id", market_name().alias("market"), F.inline("events")), run)
-
-
 def tracked_outcomes(records: DataFrame, strategy: Strategy) -> DataFrame:
     """The status and values of the ledger records that tracking has followed or still has to."""
     status = F.when(F.isnotnull("close_at"), CLOSED).when(F.isnotnull("open"), OPEN).otherwise(PENDING)

@@ -20,6 +20,10 @@ _TRADE_VALUES = (
 TRADES = f"id bigint, {_TRADE_VALUES}"
 TRADE_CHANGES = f"trade_id bigint, version int, op string, changed_at timestamp, {_TRADE_VALUES}"
 TRADE_EVENTS = "id bigint, market string, event string, ts timestamp, price double"
+STOP_HISTORY = (
+    "id bigint, move_no bigint, cause string, target double, valid_from timestamp, valid_to timestamp, "
+    "seq bigint, msg_idx int"
+)
 
 SHORTLIST = "quote string, timestamp timestamp, average double, target double, confidence double"
 SHORTLIST_READS = "quote string, timestamp timestamp, read_at timestamp"

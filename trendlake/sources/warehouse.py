@@ -10,13 +10,13 @@ from trendlake.session import scratch_folder
 from trendlake.sources import schemas
 from trendlake.sources.keyed_table import KeyedTable
 from trendlake.sources.landing import has_input, read_input
-from trendlake.sources.table import Table
+from trendlake.sources.table import Commit, Table
 
-# Beyond a trade's own columns: why it was removed, the shortlist run that it came from, where tracking stands and what
-# it last saw happen.
+# Beyond a trade's own columns: why it was removed, the shortlist run that it came from, and where in which recording
+# tracking stands.
 _BOOKKEEPING = (
     "removed string, listed_at timestamp, since timestamp, last_bid double, paused boolean, "
-    "last_seq bigint, last_msg_idx int, events array<struct<event:string,ts:timestamp,price:double>>"
+    "recording string, last_seq bigint, last_msg_idx int"
 )
 _FEED_LAYOUT = {"time_column": "ts", "sort_by": schemas.MESSAGE_KEY, "shards": 32}
 _QUARANTINE_KEYS = {
@@ -43,6 +43,20 @@ class Ledger(KeyedTable):
         return super()._conform(rows.withColumns(unset))
 
 
+class EventLog(Table):
+    """What happened to trades. Events are written ahead of the ledger, and count once the same run has written that."""
+
+    TRACKING = "follow"
+
+    def __init__(self, spark: SparkSession, path: str, ledger: Ledger):
+        super().__init__(spark, path, schemas.TRADE_EVENTS, time_column="ts")
+        self._confirmed = ledger.runs
+
+    def _live_commits(self) -> list[Commit]:
+        live = super()._live_commits()
+        return [commit for commit in live if commit.run in self._confirmed or not commit.run.startswith(self.TRACKING)]
+
+
 class Warehouse:
     """Input tables in ``data_dir``, which are never written to, and maintained tables in ``out_dir``.
 
@@ -90,8 +104,11 @@ class Warehouse:
     def ledger(self) -> Ledger:
         return Ledger(self.spark, f"{self.folder}/ledger", self._opening("trades"))
 
-    def trade_events(self) -> Table:
-        return self.table("trade_events", schemas.TRADE_EVENTS, time_column="ts")
+    def trade_events(self) -> EventLog:
+        return EventLog(self.spark, f"{self.folder}/trade_events", self.ledger())
+
+    def stop_history(self) -> KeyedTable:
+        return self.keyed_table("stop_history", schemas.STOP_HISTORY, ["id"])
 
     def shortlist(self) -> Table:
         return self.table("shortlist", schemas.SHORTLIST, opening=self._opening("shortlist_entries"))

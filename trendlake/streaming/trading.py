@@ -47,13 +47,14 @@ class LiveBooks:
         self._state.upsert(book.closing_messages(self._events), run)
 
 
-def _track_batch(warehouse: Warehouse, ticks: DataFrame, run: str, strategy: Strategy, wait_for_snapshot: bool) -> None:
+def _track_batch(warehouse: Warehouse, ticks: DataFrame, recording: str, run: str, strategy: Strategy) -> None:
     """Advance the trades of the markets in ``ticks``. Reading the ledger anew picks up admissions and raised stops."""
 
     def with_ticks(live: DataFrame) -> DataFrame:
         return live.join(measured(ticks.select("market").distinct()), "market", "left_semi")
 
-    steps.track(warehouse, ticks, strategy, run, choose=with_ticks, wait_for_snapshot=wait_for_snapshot)
+    waits = recording == "raw_frames"
+    steps.track(warehouse, ticks, recording, strategy, run, choose=with_ticks, wait_for_snapshot=waits)
 
 
 def stream_top_of_book(
@@ -89,7 +90,7 @@ def stream_trade_lifecycle(
     warehouse = Warehouse(spark, data_dir, out_dir)
 
     def handle(batch: DataFrame, run: str) -> None:
-        _track_batch(warehouse, materialize(batch, spark), run, strategy, wait_for_snapshot=False)
+        _track_batch(warehouse, materialize(batch, spark), "ticks", run, strategy)
 
     run_stream(warehouse, "lifecycle", arrivals(warehouse, "ticks", pace).drop("bid_size", "ask_size"), handle, pace)
     return steps.tracked_outcomes(warehouse.ledger().read(), strategy)
@@ -121,7 +122,7 @@ def live_trade_tracking(
 
         timely = arrived.filter(~F.col("late"))
         books = LiveBooks(warehouse, "feed_books", materialize(frames.book_events(timely)))
-        _track_batch(warehouse, materialize(books.ticks()), run, strategy, wait_for_snapshot=True)
+        _track_batch(warehouse, materialize(books.ticks()), "raw_frames", run, strategy)
         books.save(run)
         subscriptions.upsert(feed.subscriptions_after(timely), run)
 
