@@ -72,7 +72,8 @@ def test_the_sample_is_flagged_where_it_holds_an_item(spark, sample_dir):
 
     items = plain("benchmark")
     copied = {(doc, item) for doc, text in plain("documents") for item, words in items if words in text}
-    found = {(row.doc_id, item) for row in jobs.benchmark_contamination(spark, sample_dir).collect() for item in row.item_ids}
+    flagged = jobs.benchmark_contamination(spark, sample_dir).collect()
+    found = {(row.doc_id, item) for row in flagged for item in row.item_ids}
     assert copied and found == copied
 
 

@@ -25,11 +25,13 @@ LAYOUTS = [
     <main><article>{STORY}<div class="share">{LINKS}</div><section id="comments"><h3>2 comments</h3>
     <div class="comment"><p>{REMARK}</p></div></section></article><aside><p>{REMARK}</p></aside></main>
     <footer><p>© The Courier</p></footer>""",
-    f"""<div id="top">{LINKS}</div><div class="wrap"><div class="postBody">{STORY}<div class="adSlot">{REMARK}</div></div>
+    f"""<div id="top">{LINKS}</div><div class="wrap">
+    <div class="postBody">{STORY}<div class="adSlot">{REMARK}</div></div>
     <div class="commentList">{f"<div><b>Ann</b><p>{REMARK}</p></div>" * 9}</div>
     <form><p>{REMARK}</p><label>Name</label><input></form></div><div class="foot">Imprint and terms apply.</div>""",
     f"""<div class="a"><div class="b">{LINKS}</div><div class="c"><div class="d">{STORY}</div>
-    <div class="e"><h3>More</h3><ul><li><a href="/1">{FIRST}</a></li></ul></div></div><div class="f">© 2020</div></div>""",
+    <div class="e"><h3>More</h3><ul><li><a href="/1">{FIRST}</a></li></ul></div></div>
+    <div class="f">© 2020</div></div>""",
     f"<table><tr><td>{LINKS}</td><td>{STORY}</td></tr><tr><td>© The Courier, {LINKS}</td></tr></table>",
     STORY,
 ]
@@ -103,7 +105,8 @@ def test_odd_pages_have_defined_results(spark, weights):
         *[(5, "u", STORY)] * 2,
     ]
     texts = ["", "", "😀 is one code point.", STORY_TEXT, long_text, STORY_TEXT, STORY_TEXT]
-    assert extracted(spark, weights, rows) == in_any_order((*row[:2], text, len(text)) for row, text in zip(rows, texts))
+    expected = [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
+    assert extracted(spark, weights, rows) == in_any_order(expected)
     assert extracted(spark, weights, []) == []
 
 

@@ -62,5 +62,6 @@ def test_held_out_good_documents_score_lower_than_bad_ones(spark, sample_dir):
 
 def test_empty_tables_have_defined_results(spark):
     docs = documents(spark, [(1, "some text")])
-    assert lm_scoring.cross_entropy_difference(docs, docs.limit(0)).first().target_loss == pytest.approx(math.log2(OUTCOMES))
+    (untargeted,) = lm_scoring.cross_entropy_difference(docs, docs.limit(0)).collect()
+    assert untargeted.target_loss == pytest.approx(math.log2(OUTCOMES))
     assert lm_scoring.cross_entropy_difference(docs.limit(0), docs).isEmpty()

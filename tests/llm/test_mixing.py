@@ -26,7 +26,8 @@ def test_rates_equal_plain_raking_and_the_draw_meets_every_marginal(shuffling_sp
     tokens = np.zeros((3, 2, 2))
     for _, *cell, n_tokens in profiles:
         tokens[tuple(map(int, cell))] += n_tokens
-    wanted = [0.2 * tokens.sum() * np.array(list(target.values())) / sum(target.values()) for target in TARGETS.values()]
+    weights = [np.array(list(target.values())) for target in TARGETS.values()]
+    wanted = [0.2 * tokens.sum() * column / column.sum() for column in weights]
     raked = tokens.copy()
     for axis in [0, 1, 2] * 200:
         others = tuple({0, 1, 2} - {axis})
@@ -49,7 +50,8 @@ def test_a_short_source_gives_all_it_may_and_the_others_fill_the_budget(spark, p
     assert set(map(tuple, drawn.filter("source > '0'").select("source", "copies").collect())) == {("1", 0), ("2", 2)}
     assert drawn.selectExpr("sum(rate * n_tokens)").first()[0] == pytest.approx(0.6 * total, rel=1e-3)
     copies = +Counter(dict(drawn.select("doc_id", "copies").collect()))
-    assert Counter(row.doc_id for row in mixing.resample(table, mixing.draw(table.repartition(3), mix)).collect()) == copies
+    resampled = mixing.resample(table, mixing.draw(table.repartition(3), mix))
+    assert Counter(row.doc_id for row in resampled.collect()) == copies
 
 
 def test_topics_follow_the_most_keywords(spark):

@@ -35,7 +35,8 @@ def binomial_cdf(successes: int, trials: int, chance: float) -> float:
 def test_binomial_tails_and_bounds_are_exact(spark):
     cases = spark.createDataFrame([(0, 1), (0, 90), (3, 200), (9, 10), (930, 20_000)], "k bigint, n bigint")
     k, n = F.col("k"), F.col("n")
-    for successes, trials, tail, bound in cases.select(k, n, binomial.cdf(k, n, F.lit(0.05)), binomial.upper_bound(k, n, 0.01)).collect():
+    rows = cases.select(k, n, binomial.cdf(k, n, F.lit(0.05)), binomial.upper_bound(k, n, 0.01)).collect()
+    for successes, trials, tail, bound in rows:
         assert tail == pytest.approx(binomial_cdf(successes, trials, 0.05), rel=1e-8)
         assert binomial_cdf(successes, trials, bound) == pytest.approx(0.01, rel=1e-4)
 
@@ -44,14 +45,15 @@ def test_the_sample_matches_plain_sql_and_loses_junk_but_few_good_documents(spar
     verdicts = jobs.quality_verdicts(spark, sample_dir)
     connection = duckdb.connect()
     connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-    assert in_any_order(verdicts.select(COUNTS).collect()) == in_any_order(connection.sql(plain_sql("quality_counts")).fetchall())
+    wanted = connection.sql(plain_sql("quality_counts")).fetchall()
+    assert in_any_order(verdicts.select(COUNTS).collect()) == in_any_order(wanted)
     labelled = verdicts.filter("level > 0 AND NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
     kept = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] >= 0.99 and kept[0] <= 0.1
 
 
 def test_cutoffs_keep_the_guarantee_in_every_stratum_where_errors_alone_would_break_it(spark):
-    """Good documents have up to 0.5 symbols per word, evenly spread, and the more numerous bad ones have 0.3 or more."""
+    """Good documents have up to 0.5 symbols per word, evenly spread. The more numerous bad ones have 0.3 or more."""
     random, rows, labels = Random(0), [], []
     for number in range(18_000):
         is_good = random.random() < 0.4
@@ -69,8 +71,10 @@ def test_cutoffs_keep_the_guarantee_in_every_stratum_where_errors_alone_would_br
 
 def test_odd_rows_have_defined_results(shuffling_spark):
     spark = shuffling_spark
-    rows = [*ODD_ROWS, (20, "a " * 12), (21, "x y\nx y\n \n \nx y\r\n<b> 5%"), (22, f"a b c d e f {prose(1)} a b c d e")]
-    docs, labels = documents(spark, rows), spark.createDataFrame([(6, 1), (6, 0), (7, None), (None, 1), (99, 0)], LABELS)
+    texts = "a " * 12, "x y\nx y\n \n \nx y\r\n<b> 5%", f"a b c d e f {prose(1)} a b c d e"
+    rows = [*ODD_ROWS, *enumerate(texts, 20)]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(6, 1), (6, 0), (7, None), (None, 1), (99, 0)], LABELS)
     for given in (labels, labels.limit(0)):
         found = quality.judge(docs, given).select(*COUNTS, "kept").collect()
         assert in_any_order(found) == in_any_order((*(c := counts_by_hand(*row[:2])), not c[-1]) for row in rows)

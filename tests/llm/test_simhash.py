@@ -57,7 +57,8 @@ def test_full_buckets_and_long_chains_lose_no_link(shuffling_spark):
         walker ^= sum(1 << bit for bit in random.sample(range(64), random.choice([3] * 20 + [4])))
         values |= {walker - 2**63, (centre ^ sum(1 << bit for bit in random.sample(range(40, 64), 5))) - 2**63}
     distinct = shuffling_spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
-    found = dict(connected_components(simhash.spanning_links(distinct, 3, bucket_rows=8)).select("node", "root").collect())
+    links = simhash.spanning_links(distinct, 3, bucket_rows=8)
+    found = dict(connected_components(links).select("node", "root").collect())
     assert found == {value: min(group) for value, group in groups_by_hand(values).items() if value != min(group)}
 
 

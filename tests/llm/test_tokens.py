@@ -99,7 +99,8 @@ def test_records_round_trip_in_id_order_and_shuffled(spark, encode, tmp_path):
     found = token_records.read_records(spark, folder).orderBy("start").select("doc_id", "ids", "start").collect()
     assert list(map(tuple, found)) == [(*sequence, start) for sequence, start in zip(sequences, starts)]
 
-    first, again, other = (token_records.read_shuffled(spark, folder, seed).drop("draw").collect() for seed in (1, 1, 2))
+    reads = (token_records.read_shuffled(spark, folder, seed) for seed in (1, 1, 2))
+    first, again, other = (read.drop("draw").collect() for read in reads)
     assert in_any_order(first) == in_any_order(sequences)
     assert first == again != other
 

@@ -85,7 +85,7 @@ def tuned(shortest: int, longest: int, edit_rate: float, recall: float, seed: in
         if len(parts) * _WALKS_PER_TRIAL >= MAX_WALKS:
             raise ValueError(f"{MAX_WALKS} walks do not reach a recall of {recall} at an edit rate of {edit_rate}")
         parts.append(part := Hashing.random(shortest, _WALKS_PER_TRIAL, random))
-        ours, theirs = (part.sequence_keys([sequences[trial] for trial in missed]) for sequences in (originals, windows))
+        ours, theirs = (part.sequence_keys([side[trial] for trial in missed]) for side in (originals, windows))
         missed = missed[(ours != theirs).all(axis=1)]
     coins, steps, weights = zip(*parts)
     return Hashing(np.concatenate(coins, axis=1), np.concatenate(steps), np.concatenate(weights))
@@ -93,8 +93,8 @@ def tuned(shortest: int, longest: int, edit_rate: float, recall: float, seed: in
 
 def _edited(original: np.ndarray, edits: int, length: int, random: np.random.Generator) -> list[int]:
     copy = original.tolist()
-    for kind, where, symbol in zip(random.integers(0, 3, edits), random.random(edits), random.integers(1, 2**24, edits)):
-        at = int(where * len(copy))
+    for kind, symbol in zip(random.integers(0, 3, edits), random.integers(1, 2**24, edits)):
+        at = int(random.random() * len(copy))
         deleted, inserted = ((1, [symbol]), (1, []), (0, [symbol]))[kind]
         copy[at : at + deleted] = inserted
     return (copy + random.integers(1, 2**24, length).tolist())[:length]

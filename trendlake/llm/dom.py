@@ -44,7 +44,9 @@ _HINTS = {
     "comments": "comment commentlist comments discussion disqus feedback replies reply respond responses thread",
     "credits": "author byline copyright date meta tags",
 }
-_NOTICE = re.compile(r"©|\b(?:cookies?|subscribe|newsletter|advertisement|sponsored|sign (?:in|up)|comments?|reply)\b", re.I)
+_NOTICE = re.compile(
+    r"©|\b(?:cookies?|subscribe|newsletter|advertisement|sponsored|sign (?:in|up)|comments?|reply)\b", re.I
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr html head body".split())
 _RAW_TEXT = frozenset("script style textarea title".split())
 _NOT_TEXT = _RAW_TEXT | frozenset("audio canvas iframe noscript object select svg template video".split())
@@ -191,7 +193,8 @@ class Pages:
         """A row per node: what element it is, what its attributes hint, and how much of what kind of text it holds."""
         forest, parts, hints, total = self.forest, self._parts, self._hints, self.forest.subtree_sums
         sizes = np.diff(self.bounds)
-        root, parent = np.repeat(self.bounds[:-1], sizes), np.maximum(forest.parents, np.repeat(self.bounds[:-1], sizes))
+        root = np.repeat(self.bounds[:-1], sizes)
+        parent = np.maximum(forest.parents, root)
         own_chars = np.array([len(text) for text in self.texts])
         is_sentence = np.array([text.endswith((".", "!", "?", "。", '"', "”")) for text in self.texts])
         is_notice = np.array([0 < len(text) < 200 and bool(_NOTICE.search(text)) for text in self.texts])

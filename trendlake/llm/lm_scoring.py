@@ -71,7 +71,7 @@ class Grams:
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """One row per ``gram``. For each model: its ``count``, and as a context its ``total`` and distinct ``followers``."""
+    """One row per ``gram``, with each model's ``count`` of it and, as a context, ``total`` and ``followers``."""
 
     table: DataFrame
     grams: Grams
@@ -173,7 +173,8 @@ def _block_losses(block: pa.Table, counts: pa.Table, *, grams: Grams) -> pa.Tabl
         for model in MODELS:
             # An unseen context has no followers and no total, and passes the shorter context's chance on.
             followers = np.maximum(context[f"{model}_followers"], 1)
-            chances[model] = (own[f"{model}_count"] + followers * chances[model]) / (context[f"{model}_total"] + followers)
+            count, total = own[f"{model}_count"], context[f"{model}_total"]
+            chances[model] = (count + followers * chances[model]) / (total + followers)
     n_tokens = lengths + 1
     losses = {
         f"{model}_loss": np.add.reduceat(-np.log2(chance)[found.indices], np.cumsum(n_tokens) - n_tokens) / n_tokens

@@ -39,7 +39,8 @@ class Mix:
     max_sweeps: int = 200
 
     def __post_init__(self):
-        weights = [weight for target in self.targets.values() if isinstance(target, Mapping) for weight in target.values()]
+        listed = [target for target in self.targets.values() if isinstance(target, Mapping)]
+        weights = [weight for target in listed for weight in target.values()]
         if not self.targets or self.token_share <= 0 or self.max_copies < 1 or min(weights, default=0) < 0:
             raise ValueError("a mix needs targets without negative weights, a positive token_share and max_copies")
 
@@ -68,8 +69,9 @@ def draw(profiles: DataFrame, mix: Mix = Mix()) -> DataFrame:
 def resample(docs: DataFrame, drawn: DataFrame) -> DataFrame:
     """Each row of ``docs``, with all its columns, as often as its id was ``drawn``. Rows with a null id go."""
     copies = drawn.filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    picks = broadcast_if_small(materialize(copies.select(F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))))))
-    return docs.join(picks, docs["doc_id"] == picks["col"]).select(docs["*"])
+    picks = copies.select(F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))).alias("pick"))
+    picks = broadcast_if_small(materialize(picks))
+    return docs.join(picks, docs["doc_id"] == picks["pick"]).select(docs["*"])
 
 
 def rake(cells: DataFrame, mix: Mix) -> DataFrame:
@@ -97,7 +99,8 @@ def rake(cells: DataFrame, mix: Mix) -> DataFrame:
     for _ in range(0, mix.max_sweeps, _SWEEPS_PER_JOB):
         state = gathered(state).withColumn("earlier", rate)
         for correction in corrections * _SWEEPS_PER_JOB:
-            state = state.withColumn("weight", F.least(F.col("weight") * F.nvl(correction, F.lit(1)), F.lit(_MAX_WEIGHT)))
+            corrected = F.col("weight") * F.nvl(correction, F.lit(1))
+            state = state.withColumn("weight", F.least(corrected, F.lit(_MAX_WEIGHT)))
         misfit = F.greatest(F.lit(0.0), *(F.abs(correction - 1) for correction in corrections))
         state = materialize(state.withColumn("misfit", misfit))
         worst, moved = state.agg(F.max("misfit"), F.max(F.abs(rate - F.col("earlier")))).first()
@@ -157,4 +160,5 @@ def _fill_level(values: DataFrame, budget: float) -> float:
 def _listed_weight(value: Column, weights: Mapping[str | None, float]) -> Column:
     named = {str(key): float(weight) for key, weight in weights.items() if key is not None}
     table = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values()))).cast("map<string,double>")
-    return F.when(value.isNull(), float(weights.get(None, 0))).otherwise(F.nvl(F.try_element_at(table, value), F.lit(0.0)))
+    weight = F.nvl(F.try_element_at(table, value), F.lit(0.0))
+    return F.when(value.isNull(), float(weights.get(None, 0))).otherwise(weight)

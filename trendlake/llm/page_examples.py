@@ -30,7 +30,14 @@ _MARKINGS = {
     "comment": ("article", "comment reply comment-body"),
     "form": ("form", "newsletter search signup"),
 }
-_NOTICES = ("We use cookies.", "Subscribe to our newsletter", "Advertisement", "Sponsored", "Sign in", "© All rights reserved.")
+_NOTICES = (
+    "We use cookies.",
+    "Subscribe to our newsletter",
+    "Advertisement",
+    "Sponsored",
+    "Sign in",
+    "© All rights reserved.",
+)
 
 
 def labelled_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataFrame:
@@ -116,11 +123,13 @@ class _Page:
         return self.sentences(1, 7)
 
     def inset(self) -> str:
-        kind, count = self.random.choice(["h2", "h3", "ul", "table", "blockquote", "pre", "section", "figure"]), self.random.randint(2, 4)
+        kind = self.random.choice(["h2", "h3", "ul", "table", "blockquote", "pre", "section", "figure"])
+        count = self.random.randint(2, 4)
         if kind == "ul":
             inner = "".join(self.block("li", self.words(1, 14)) for _ in range(count))
         elif kind == "table":
-            inner = "".join(f"<tr>{self.block('td', self.words(1, 2))}{self.block('td', self.words(1, 5))}</tr>" for _ in range(count))
+            rows = (self.block("td", self.words(1, 2)) + self.block("td", self.words(1, 5)) for _ in range(count))
+            inner = "".join(f"<tr>{row}</tr>" for row in rows)
         elif kind == "section":
             inner = self.block("h2", self.words(1, 6)) + "".join(self.block("p", self.prose()) for _ in range(count))
         elif kind == "figure":
@@ -156,7 +165,8 @@ class _Page:
         return self.marked("masthead", name.format(self.words(1, 5)) + self.some(self.menu, self.form, each=0.4))
 
     def sidebar(self) -> str:
-        return self.marked("sidebar", self.some(self.caption, each=0.6) + self.some(self.links, self.blurb, self.blurb, each=0.6))
+        caption = self.some(self.caption, each=0.6)
+        return self.marked("sidebar", caption + self.some(self.links, self.blurb, self.blurb, each=0.6))
 
     def footer(self) -> str:
         return self.marked("footer", self.blurb() + self.some(self.menu, each=0.3))
@@ -171,7 +181,8 @@ class _Page:
         return self.marked("links", self.some(self.caption, each=0.5) + self.link_list(9))
 
     def byline(self) -> str:
-        return self.marked("byline", self.random.choice(['By <a href="/">{}</a>', "By {}, 3 May"]).format(self.words(2, 2)))
+        form = self.random.choice(['By <a href="/">{}</a>', "By {}, 3 May"])
+        return self.marked("byline", form.format(self.words(2, 2)))
 
     def form(self) -> str:
         fields = f"<label>{self.words(1, 3)}</label><input><button>{self.words(1, 1)}</button>"

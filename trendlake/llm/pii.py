@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.llm import tasks
@@ -78,7 +78,8 @@ def train(
 
     curve = IsotonicRegression(featuresCol="margin", predictionCol="probability").fit(with_margin(calibrating))
     thresholds = _thresholds(curve.transform(with_margin(choosing)), min_precision)
-    return SpanModel(_as_arrays(labelled.sparkSession, boosted), curve.boundaries.toArray(), curve.predictions.toArray(), thresholds)
+    margins, probabilities = curve.boundaries.toArray(), curve.predictions.toArray()
+    return SpanModel(_as_arrays(labelled.sparkSession, boosted), margins, probabilities, thresholds)
 
 
 def detect(docs: DataFrame, model: SpanModel, with_redacted: bool = True) -> DataFrame:
@@ -97,7 +98,8 @@ def detect(docs: DataFrame, model: SpanModel, with_redacted: bool = True) -> Dat
             whole = chunk["text"].to_pylist()
             accepted = _accepted(model, whole, find_spans(chunk["text"], GENERATORS))
             spans = list(map(_resolved, map(len, whole), find_spans(chunk["text"], BASE_FINDERS), accepted))
-            yield (chunk["doc_id"], spans, list(map(_redacted, whole, spans))) if with_redacted else (chunk["doc_id"], spans)
+            columns = chunk["doc_id"], spans
+            yield (*columns, list(map(_redacted, whole, spans))) if with_redacted else columns
 
     return tasks.map_chunks(texts(docs), compute, f"doc_id bigint, spans {SPANS}" + ", redacted string" * with_redacted)
 
@@ -113,7 +115,8 @@ def _labelled_candidates(labelled: DataFrame, max_texts: int) -> DataFrame:
             rows = []
             for example, proposed in zip(chunk.to_pylist(), find_spans(chunk["text"], GENERATORS)):
                 true = {Span(span["kind"], span["start"], span["end"]) for span in example["spans"] or () if span}
-                rows += [(example["text_hash"], span.kind, float(span in true), features(example["text"], span)) for span in sorted(proposed)]
+                for span in sorted(proposed):
+                    rows.append((example["text_hash"], span.kind, float(span in true), features(example["text"], span)))
             if rows:
                 yield zip(*rows)
 
@@ -129,16 +132,18 @@ def _as_arrays(spark: SparkSession, boosted: GBTClassificationModel) -> list[Tre
     rows = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect()
     trees = []
     for number, weight in enumerate(boosted.treeWeights):
-        nodes = [
-            (0, 0.0, node.id, node.id, weight * node.prediction)
-            if node.leftChild < 0
-            else (node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], node.leftChild, node.rightChild, 0.0)
-            for node in sorted((row for row in rows if row.treeID == number), key=lambda row: row.id)
-        ]
-        trees.append(Tree(*map(np.array, zip(*nodes))))
+        nodes = sorted((row for row in rows if row.treeID == number), key=lambda row: row.id)
+        splits = map(np.array, zip(*map(_split_of, nodes)))
+        trees.append(Tree(*splits, value=weight * np.array([node.prediction for node in nodes])))
     return trees
 
 
+def _split_of(node: Row) -> tuple[int, float, int, int]:
+    if node.leftChild < 0:
+        return 0, 0.0, node.id, node.id
+    return node.split.featureIndex, node.split.leftCategoriesOrThreshold[0], node.leftChild, node.rightChild
+
+
 def _thresholds(scored: DataFrame, min_precision: float) -> dict[str, float]:
     steps = scored.groupBy("kind", "probability").agg(F.sum("label").alias("true"), F.count("*").alias("all"))
     falling = Window.partitionBy("kind").orderBy(F.desc("probability"))
@@ -147,7 +152,8 @@ def _thresholds(scored: DataFrame, min_precision: float) -> dict[str, float]:
     threshold = (F.col("probability") + F.lead("probability", default=0.0).over(falling)) / 2
     f2 = 5 * found / (4 * F.sum("true").over(Window.partitionBy("kind")) + taken)
     options = steps.select("kind", threshold.alias("threshold"), f2.alias("f2"), (found / taken).alias("precision"))
-    best = options.filter(F.col("precision") >= min_precision).groupBy("kind").agg(F.max_by("threshold", F.struct("f2", "threshold")))
+    precise = options.filter(F.col("precision") >= min_precision)
+    best = precise.groupBy("kind").agg(F.max_by("threshold", F.struct("f2", "threshold")))
     return dict.fromkeys(KINDS, _EVEN_ODDS) | dict(best.collect())
 
 

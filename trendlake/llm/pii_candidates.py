@@ -34,7 +34,7 @@ HARMLESS_CUES = (
 )
 _CUE_SETS = {kind: frozenset(words.split()) for kind, words in (CUES | {"harmless": HARMLESS_CUES}).items()}
 _CONTEXT_CHARS = 48
-_MAX_GROUPS = 7
+_DIGIT_GROUP, _MAX_GROUPS = re.compile(r"[+(]?([0-9]+)"), 7
 # The prefixes by which common services mark their access keys.
 _KEY_PREFIX = re.compile(r"AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|[rs]k[-_]|xox[abps]-|eyJ|-----BEGIN")
 
@@ -78,13 +78,17 @@ def _is_address(value: str) -> bool:
 def _matches(kind: str, pattern: str, accept: Callable[[str], bool] = bool) -> Callable[[str], Iterator[Span]]:
     """Find the first group of each leftmost, non-overlapping match, where it took part and is accepted."""
     compiled = re.compile(pattern)
-    return lambda text: (Span(kind, *match.span(1)) for match in compiled.finditer(text) if match[1] and accept(match[1]))
+
+    def find(text: str) -> Iterator[Span]:
+        return (Span(kind, *match.span(1)) for match in compiled.finditer(text) if match[1] and accept(match[1]))
+
+    return find
 
 
 def _numbers(text: str) -> Iterator[Span]:
     """Every stretch of neighbouring digit groups, as each kind that has so many digits."""
     for run in re.finditer(r"[+(0-9](?:[ ()./-]{0,2}[0-9]){6,}", text):
-        groups = [(run.start() + at.start(), run.start() + at.end(), len(at[1])) for at in re.finditer(r"[+(]?([0-9]+)", run[0])]
+        groups = [(*group.span(), len(group[1])) for group in _DIGIT_GROUP.finditer(text, *run.span())]
         for first, (start, _, _) in enumerate(groups):
             count = 0
             for _, end, size in groups[first : first + _MAX_GROUPS]:
@@ -95,6 +99,9 @@ def _numbers(text: str) -> Iterator[Span]:
 
 
 _AT, _DOT = r"(?:@| @ | ?[\[({](?i:at)[\])}] ?| (?i:at) )", r"(?:\.| ?[\[({](?i:dot)[\])}] ?| (?i:dot) )"
+_SPELLED_EMAIL = rf"[\w.+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)+"
+_NUMERIC_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}"
+_WRITTEN_DATE = r"(?:[0-9]{1,2}\.? [^\W\d]{3,10}|[A-Z][a-z]{2,8} [0-9]{1,2},) [0-9]{4}"
 # Each finder has a cheap pattern that every text with a find matches, so that Python sees few lines.
 BASE_FINDERS = (
     # The second branch skips the rest of a run that cannot start an address, which keeps the search linear.
@@ -104,13 +111,12 @@ BASE_FINDERS = (
     (r"\+[0-9]", _matches("phone", r"(\+[0-9][ ().0-9-]+[0-9])", lambda value: 10 <= len(digits_of(value)) <= 15)),
 )
 GENERATORS = (
-    (r"(?i)@|[\[({]at[\])}]|[ \[({]dot[ \])}]", _matches("email", rf"(?<![\w.+-])([\w.+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)+)")),
+    (r"(?i)@|[\[({]at[\])}]|[ \[({]dot[ \])}]", _matches("email", rf"(?<![\w.+-])({_SPELLED_EMAIL})")),
     (r"[0-9]\[?\.\]?[0-9]+\[?\.", _matches("ip", r"(?<![0-9])([0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3})")),
     (":[0-9A-Fa-f]*:", _matches("ip", r"(?<![\w:])([0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7})\b")),
     ("([ ()./-]*[0-9]){6}", _numbers),
     ("[A-Z]{2}[0-9]{2}", _matches("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b")),
-    ("(19|20)[0-9]{2}", _matches("birth_date", r"\b([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4})\b")),
-    (" (19|20)[0-9]{2}", _matches("birth_date", r"\b((?:[0-9]{1,2}\.? [^\W\d]{3,10}|[A-Z][a-z]{2,8} [0-9]{1,2},) [0-9]{4})\b")),
+    ("(19|20)[0-9]{2}", _matches("birth_date", rf"\b({_NUMERIC_DATE}|{_WRITTEN_DATE})\b")),
     ("[:=]", _matches("secret", r"""(?<=[\w"'] [:=]|.[\w"'][:=]) ?["']?([^\s"',;]{5,}[^\s"',;.])""")),
     ("[A-Z0-9_+/-][A-Za-z]*[A-Z0-9_+/-]", _matches("secret", r"([A-Za-z0-9_+/-]{16,}(?:\.[A-Za-z0-9_-]{16,})*={0,2})")),
 )
@@ -128,8 +134,8 @@ def find_spans(texts: pa.Array, finders) -> list[set[Span]]:
     lines, rows, starts = lines.take(suspects), rows[suspects].tolist(), starts[suspects].tolist()
     for sign, finder in finders:
         for line in pc.indices_nonzero(pc.match_substring_regex(lines, sign)).to_pylist():
-            at = starts[line]
-            found[rows[line]].update(Span(kind, at + start, at + end) for kind, start, end in finder(lines[line].as_py()))
+            at, spans = starts[line], finder(lines[line].as_py())
+            found[rows[line]].update(Span(kind, at + start, at + end) for kind, start, end in spans)
     return found
 
 
@@ -138,7 +144,8 @@ _USUAL_FORM = {
     "email": r".*[\W_][^\W\d_]{2,12}",
     "ip": r".*(?:\[\.\]|::|(?::\w+){7}).*",
     "card": r"[2-6][0-9]{3}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})",
-    "phone": r"(?:1[ -])?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}|0[0-9](?:[ .][0-9]{2}){4}|\(?0[0-9]{2,4}[)/ ]+[0-9 ]{6,9}",
+    "phone": r"(?:1[ -])?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
+    r"|0[0-9](?:[ .][0-9]{2}){4}|\(?0[0-9]{2,4}[)/ ]+[0-9 ]{6,9}",
     "national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "iban": r".{15,}",
     "birth_date": r".*(?:19[0-9]{2}|20[01][0-9]).*",

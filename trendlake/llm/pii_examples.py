@@ -24,14 +24,42 @@ _ALPHABETS = {
     "?": string.ascii_letters + string.digits,
 }
 _EVIDENT = {
-    "email": ("*.*@*.com", "*##@*.example.org", "* [at] * [dot] com", "*(at)*.net", "* at * dot org", "*.* AT * DOT com"),
+    "email": (
+        "*.*@*.com",
+        "*##@*.example.org",
+        "* [at] * [dot] com",
+        "*(at)*.net",
+        "* at * dot org",
+        "*.* AT * DOT com",
+    ),
     "ip": ("1##.%#.%.1##", "%#[.]1##[.]%#[.]%", "2001:db8:~~~~::~~~", "2~~~:~~~~:~~~:~~~~:~:~~~~:~~~:~~~~"),
-    "card": ("4###############", "5### #### #### ####", "4###-####-####-####", "37## ###### #####", "4###.####.####.####"),
-    "phone": ("(%##) %##-####", "%##-%##-####", "%##.%##.####", "1-8##-%##-####", "+%# %## ####", "+1 (###) %##-####", "0% ## ## ## ##", "0%# #### ####"),
+    "card": (
+        "4###############",
+        "5### #### #### ####",
+        "4###-####-####-####",
+        "37## ###### #####",
+        "4###.####.####.####",
+    ),
+    "phone": (
+        "(%##) %##-####",
+        "%##-%##-####",
+        "%##.%##.####",
+        "1-8##-%##-####",
+        "+%# %## ####",
+        "+1 (###) %##-####",
+        "0% ## ## ## ##",
+        "0%# #### ####",
+    ),
     "national_id": ("1##-%#-###%", "4##-#%-%###"),
     "iban": ("DE00 #### #### #### #### ##", "GB00^^^^##############", "FR00 #### #### #### #### #### ###"),
     "birth_date": (),
-    "secret": ("AKIA" + "^" * 16, "ghp_" + "?" * 36, "sk-" + "?" * 32, "xoxb-" + "?" * 24, ".".join(["eyJ" + "?" * 20] * 3)),
+    "secret": (
+        "AKIA" + "^" * 16,
+        "ghp_" + "?" * 36,
+        "sk-" + "?" * 32,
+        "xoxb-" + "?" * 24,
+        ".".join(["eyJ" + "?" * 20] * 3),
+    ),
 }
 _AMBIGUOUS = {
     "email": (),
@@ -44,9 +72,10 @@ _AMBIGUOUS = {
     "secret": ("~" * 40, "~" * 32, "~" * 18, "?" * 24, "?" * 10, "*##!", "*####"),
 }
 _HARMLESS = (
-    *("%.#.#", "%.##.%##.%###", "3##.4##.%#.%", "%.#.#.#.#", "1#:##:##", "20##-0%-1# 1#:##", "19##-20##", "%## ### ###.##"),
-    *("978-#-###-#####-#", "%# ## %## # %### ## %", "%.########", "#####-####", "17########", "* at *.* * dot *", "*@*"),
-    *("https://*.com/*/*", "*_*_*_*", "*-*-*-*-20##", "*/*/*/*", "*: **", "* = **", "*=*####", "<your_*_here>", "******"),
+    *("%.#.#", "%.##.%##.%###", "3##.4##.%#.%", "%.#.#.#.#", "1#:##:##", "20##-0%-1# 1#:##", "19##-20##"),
+    *("%## ### ###.##", "978-#-###-#####-#", "%# ## %## # %### ## %", "%.########", "#####-####", "17########"),
+    *("* at *.* * dot *", "*@*", "https://*.com/*/*", "*_*_*_*", "*-*-*-*-20##", "*/*/*/*"),
+    *("*: **", "* = **", "*=*####", "<your_*_here>", "******"),
 )
 
 
@@ -82,7 +111,8 @@ def _harmless(kind: str, random: Random) -> tuple[str, str]:
         return random.choice(["required", "string", "<password>", "${API_KEY}", "getenv()", "xxxxxxxx"]), CUES["secret"]
     if draw < 0.2:
         long_word = _filled("*****", random)
-        return random.choice([long_word.upper(), long_word.title() + long_word.title(), str(uuid.UUID(int=random.getrandbits(128)))]), ""
+        identifier = str(uuid.UUID(int=random.getrandbits(128)))
+        return random.choice([long_word.upper(), long_word.title() * 2, identifier]), ""
     forms = _AMBIGUOUS[kind] if draw < 0.75 and _AMBIGUOUS[kind] else _HARMLESS
     return _filled(random.choice(forms), random), HARMLESS_CUES * (random.random() < 0.5)
 

@@ -169,7 +169,8 @@ def calibrate(measures: DataFrame, labels: DataFrame, control: RiskControl = Ris
 def apply_cutoffs(measures: DataFrame, calibration: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
     """Add ``kept``, the ``broken_rules`` and the stratum's ``level`` and ``risk_bound`` to ``measures``."""
     levelled = lookup(measures, calibration.select("stratum", "level", "risk_bound"), ["stratum"], spread_by="doc_id")
-    judged = levelled.fillna(0, ["level", "risk_bound"]).withColumn("broken_rules", control.broken_rules(F.col("level")))
+    levelled = levelled.fillna(0, ["level", "risk_bound"])
+    judged = levelled.withColumn("broken_rules", control.broken_rules(F.col("level")))
     kept = ~F.col("base_failed") & (F.size("broken_rules") == 0)
     return judged.select(*measures.columns, kept.alias("kept"), "broken_rules", "level", "risk_bound")
 

@@ -42,7 +42,8 @@ def near_duplicates(
     classes = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
     links = spanning_links(classes.select("fingerprint"), max_distance, bucket_rows)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    rooted = materialize(classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
+    rooted = classes.join(roots, "fingerprint", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"), F.sum("n").alias("n")).filter("n > 1")
     grouped = lookup(rooted, materialize(groups.drop("n")), ["root"], spread_by="fingerprint", how="inner")
     members = lookup(printed, materialize(grouped.select("fingerprint", "component_id")), ["fingerprint"], "doc_id")

@@ -64,7 +64,8 @@ def apply_edits(trees: DataFrame, tokenizer_path: str | None = None) -> DataFram
         for number, text, tree, edits in rows:
             yield number, *_edited(encoder, text, tree, edits or ())
 
-    return tasks.map_rows(trees.select(doc_id(), "text", "tree", F.col("edits").cast(f"array<{_EDIT}>")), produce, EDITED)
+    edits = F.col("edits").cast(f"array<{_EDIT}>")
+    return tasks.map_rows(trees.select(doc_id(), "text", "tree", edits), produce, EDITED)
 
 
 def apply_edit_log(trees: DataFrame, log: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -95,7 +96,8 @@ def apply_edit_log(trees: DataFrame, log: DataFrame, tokenizer_path: str | None
     edit = F.struct("start", "length", "replacement").cast(_EDIT).alias("edit")
     edits = log.select(doc_id(), "version", edit).filter("doc_id IS NOT NULL")
     both = trees.select(doc_id(), "text", "tree").unionByName(edits, allowMissingColumns=True)
-    in_order = both.repartition("doc_id").sortWithinPartitions("doc_id", F.col("text").asc_nulls_last(), "version", "edit")
+    order = "doc_id", F.col("text").asc_nulls_last(), "version", "edit"
+    in_order = both.repartition("doc_id").sortWithinPartitions(*order)
     return tasks.map_rows(in_order.drop("version"), produce, EDITED)
 
 

@@ -12,7 +12,8 @@ class Forest:
 
     def __init__(self, parents: np.ndarray, depths: np.ndarray):
         self.parents, self.depths = parents, depths
-        self.roots, *self.lower_levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])
+        level_ends = np.cumsum(np.bincount(depths))
+        self.roots, *self.lower_levels = np.split(np.argsort(depths, kind="stable"), level_ends[:-1])
 
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         sums = values.astype(float)

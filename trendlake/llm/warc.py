@@ -142,7 +142,7 @@ def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     Copies are found on digests alone, and the verdicts rejoin the pages by id, so no group of copies meets in a task.
     """
     digested = pages.withColumns({"digest": F.sha1("html"), "size": F.octet_length("html")})
-    large = materialize(digested.drop("html").filter((F.col("size") >= min_revisit_bytes) & F.col("page_id").isNotNull()))
+    large = materialize(digested.drop("html").dropna(subset="page_id").filter(F.col("size") >= min_revisit_bytes))
     latest = F.max(F.struct(F.col("page_id").alias("refers_to"), F.col("url").alias("refers_to_url"))).alias("latest")
     copied = large.groupBy("digest").agg(latest, F.count("*").alias("n")).filter("n > 1").select("digest", "latest.*")
     revisits = lookup(large.select("page_id", "digest"), materialize(copied), ["digest"], "page_id", how="inner")
@@ -206,7 +206,7 @@ def _split_header(message: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _write_file(stream, records: Iterator[bytes], file_bytes: int, training_bytes: int, level: int) -> tuple:
-    """Take ``records`` until the file is full. Returns their number and bytes, and the file's and dictionary's bytes."""
+    """Take ``records`` until the file is full, and return the numbers that the manifest holds for it."""
     samples, sampled = [], 0
     for record in records:
         samples.append(record)
