@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.rows import at, candle, frame_of, land_all, trade, tuples, uptrend
 from trendlake.cli import JOBS
 from trendlake.functions.clock import day_bounds
 from trendlake.operators.slices import Slices
-from trendlake.settings import DEFAULT_AS_OF
+from trendlake.plans import history
+from trendlake.settings import DEFAULT_AS_OF, PRODUCTION
 from trendlake.sources.warehouse import Warehouse
 
 
@@ -82,3 +84,34 @@ def test_reading_a_span_prunes_day_partitions(spark, awkward_dir, tmp_path, plan
     store.append(Warehouse(spark, awkward_dir).input("candles"))
     plan = plan_of(store.read(day_bounds(DEFAULT_AS_OF.date())))
     assert re.search(r"PartitionFilters: .*day#\d+ >= 2024-03-05", plan)
+
+
+@pytest.fixture(scope="module")
+def long_store(spark, tmp_path_factory) -> tuple[str, str]:
+    """An old coin and a newly listed one that lacks a whole long frame."""
+    folder = tmp_path_factory.mktemp("long_store")
+    folders = land_all(folder, {"watchlist": [{"quote": "NEW"}]}), str(folder / "out")
+    Warehouse(spark, *folders).candles().append(frame_of(spark, "candles", uptrend("OLD", 1000) + uptrend("NEW", 198)))
+    return folders
+
+
+@pytest.mark.parametrize(
+    "name", "eligible_symbols latest_indicators liquid_symbols_24h screen_funnel trend_probe watchlist_volumes".split()
+)
+def test_every_scan_of_a_screen_is_limited_to_recent_days(spark, long_store, plan_of, name):
+    scans = [scan for scan in plan_of(JOBS[name](spark, *long_store)).split("\n\n") if "out/candles" in scan]
+    assert scans and all(re.search(r"PartitionFilters: .*day#\d+ >= 2024-03-0", scan) for scan in scans)
+
+
+def test_a_cycle_reaches_back_only_for_a_trade_whose_coin_has_nothing_newer(spark, long_store, tmp_path, plan_of):
+    store = Warehouse(spark, *long_store).candles()
+    trades = frame_of(spark, "trades", [trade(1, "NEW", 1), trade(2, "UNKNOWN", 1)])
+    assert plan_of(history.cycle_candles(store, trades, [at()], PRODUCTION)).count("out/candles") == 1
+
+    folders = land_all(tmp_path, {"trades": [trade(1, "GONE", 1)]}), str(tmp_path / "out")
+    candles = [candle("GONE", -1e8, 200), *uptrend("AAA")]
+    Warehouse(spark, *folders).candles().append(frame_of(spark, "candles", candles))
+    JOBS["shortlist_refresh"](spark, *folders)
+    assert tuples(Warehouse(spark, *folders).read("trades"), "target") == [(199,)]
+    newest = tuples(JOBS["latest_indicators"](spark, *folders), "quote", "timestamp")
+    assert newest == [("AAA", at()), ("GONE", at(-1e8))]

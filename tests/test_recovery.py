@@ -14,7 +14,7 @@ from trendlake.sources.warehouse import Warehouse
 
 WRITERS = """
     book_feed_ingest candle_ingest candle_store_compaction fetch_cycle ledger_merge ratchet_targets trade_admission
-    trade_restart trade_tracking
+    trade_restart trade_tracking resubscribed_tracking
 """.split()
 REJECTS = {
     "candle_ingest": ("raw_charts", f"SELECT fetch_id FROM ({plain_sql('chart_responses')}) WHERE error IS NOT NULL"),
@@ -104,5 +104,6 @@ def test_the_jobs_hand_a_trade_from_the_screen_to_its_exit(spark, tmp_path):
     assert logged == [(at(130), "entered", 127.625), (at(400), "closed", 127.25)]
 
     books.book_feed_ingest(spark, *folders)
-    books.top_of_book_series(spark, *folders)
-    assert tuples(books.bid_changes(spark, *folders), "previous_bid", "bid") == [(127.5, 127.25)]
+    books.top_of_book_series(spark, *folders, recording="feed_events")
+    changes = books.bid_changes(spark, *folders, recording="replayed_ticks")
+    assert tuples(changes, "previous_bid", "bid") == [(127.5, 127.25)]

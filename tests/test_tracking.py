@@ -158,14 +158,16 @@ def test_a_long_life_takes_few_passes(sliced_spark, monkeypatch):
 def test_a_raised_position_takes_few_passes_over_a_hundred_slices(sliced_spark, monkeypatch, is_open):
     """Every slice holds snapshots and raises, and the bid climbs just ahead of the target."""
     bids = [100.5 * 1.0025 ** (seq / 5) for seq in range(1330)]
-    ticks = [tick("AAA", seq, bid, bid * (1.001 if is_open else 1.01), kind="io"[seq % 7 > 0]) for seq, bid in enumerate(bids)]
+    spread = 1.001 if is_open else 1.01
+    ticks = [tick("AAA", seq, bid, bid * spread, kind="io"[seq % 7 > 0]) for seq, bid in enumerate(bids)]
     raises = [(at(seq), 50.0) for seq in range(5, 1330, 5)]
     price = 100.0 if is_open else None
     hand = HandTrade(at(), 100, open=price, waits_for_snapshot=True).live_through(ticks, raises)
     monkeypatch.setattr(tracking, "_through_slice", Mock(wraps=tracking._through_slice))
     live = tracking.trade_positions(frame_of(sliced_spark, "trades", [trade(1, "AAA", 100, open=price)]), PRODUCTION)
-    schedule = sliced_spark.createDataFrame([("USDT_AAA", *one) for one in raises], "market string, ts timestamp, average double")
-    followed = tracking.follow_in_time(live, frame_of(sliced_spark, "ticks", ticks), PRODUCTION, schedule, wait_for_snapshot=True)
+    schedule = sliced_spark.createDataFrame([("USDT_AAA", *one) for one in raises], ["market", "ts", "average"])
+    recorded = frame_of(sliced_spark, "ticks", ticks)
+    followed = tracking.follow_in_time(live, recorded, PRODUCTION, schedule, wait_for_snapshot=True)
     wanted = hand.status, pytest.approx(hand.target, rel=1e-11), hand.highest_bid, hand.waited
     assert hand.ended_at is None and tuples(followed, "status", "target", "highest_bid", "waited") == [wanted]
     assert tracking._through_slice.call_count == 4
@@ -174,7 +176,9 @@ def test_a_raised_position_takes_few_passes_over_a_hundred_slices(sliced_spark,
 def test_evenly_overlapping_entries_are_read_twice_however_many_slices_they_fill(sliced_spark, monkeypatch):
     monkeypatch.setattr(admission, "map_bundles", Mock(wraps=admission.map_bundles))
     length = "CASE WHEN id = 700 THEN 202 WHEN id < 1500 THEN 6 END"
-    entries = sliced_spark.range(1600).selectExpr("'AAA' AS quote", "id", "timestamp_seconds(id) AS since", f"timestamp_seconds(id + {length}) AS until")
+    entries = sliced_spark.range(1600).selectExpr(
+        "'AAA' AS quote", "id", "timestamp_seconds(id) AS since", f"timestamp_seconds(id + {length}) AS until"
+    )
     admitted = admission.one_at_a_time(entries, ["quote"], "since", entries["until"])
     assert [number for (number,) in tuples(admitted, "id")] == [*range(0, 701, 7), *range(903, 1506, 7)]
     assert admission.map_bundles.call_count == 2
@@ -196,6 +200,8 @@ def test_the_stop_history_answers_for_any_instant_and_is_written_once(spark, tmp
     tables = {"trades": [trade(1, "AAA", 99.9)], "ticks": ticks, "candles": [candle("AAA", 0, 50)]}
     folders = land_all(tmp_path, tables), str(tmp_path / "out")
     for _ in range(2):
-        assert tuples(JOBS["stop_history"](spark, *folders), "move_no", "cause") == list(enumerate(["stored", "entry", "trail", "raise"]))
-    found = [tuples(JOBS["stops_in_force"](spark, *folders, as_of=at(second)), "target") for second in (9, 20, 399, 400)]
+        moves = tuples(JOBS["stop_history"](spark, *folders), "move_no", "cause")
+        assert moves == [(0, "stored"), (1, "entry"), (2, "trail"), (3, "raise")]
+    lookups = (JOBS["stops_in_force"](spark, *folders, as_of=at(second)) for second in (9, 20, 399, 400))
+    found = [tuples(stop, "target") for stop in lookups]
     assert found == [[(99.9,)], [(0.995 * 101,)], [(0.995 * 101 * 1.0025,)], []]

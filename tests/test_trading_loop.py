@@ -4,7 +4,9 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from operator import itemgetter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.by_hand import HandTrade
@@ -13,6 +15,7 @@ from tests.rows import at, candle, dicts, frame_of, tick, tuples
 from trendlake.operators import tuning
 from trendlake.operators.candles import traded_series
 from trendlake.plain_sql import plain_sql
+from trendlake.plans.research import walk_forward_tuning
 from trendlake.plans.trading import trading_loop
 from trendlake.settings import PRODUCTION
 from trendlake.sources.landing import read_input
@@ -76,10 +79,11 @@ def test_the_loop_equals_stepping_through_time(spark, request, data):
 
 def test_candles_stand_in_for_ticks_only_outside_the_recording(spark):
     shape = {"open": 10.0, "high": 12.0, "low": 8.0}
-    candles = [candle("AAA", -900, 10, close=11.0, **shape), candle("AAA", 0, 10, close=9.0, **shape)]
+    candles = [candle("AAA", seconds, 10, close=close, **shape) for seconds, close in ((-900, 11), (0, 9), (1800, 9))]
     ticks = frame_of(spark, "ticks", [tick("AAA", 0, 50, 50), tick("AAA", 300, 51, 51)])
     path = tuning.price_path(frame_of(spark, "candles", candles), ticks, PRODUCTION)
-    assert [bid for _, bid in tuples(path, "ts", "bid")] == [10, 8, 12, 11, 50, 51, 8, 9]
+    middles = [(bid + ask) / 2 for _, bid, ask in tuples(path, "ts", "bid", "ask")]
+    assert middles == pytest.approx([10, 8, 12, 11, 50, 51, 10, 12, 8, 9])
 
 
 def test_a_setting_trades_as_it_would_alone(spark, awkward_dir):
@@ -101,8 +105,8 @@ def test_a_setting_trades_as_it_would_alone(spark, awkward_dir):
                 paths[f"USDT_{quote}"], raises[quote].items()
             )
             last_trade[quote] = trade
-            if trade.close:
-                wanted.append((quote, since, trade.ended_at, trade.close / trade.open - 1))
+            if trade.open:
+                wanted.append((quote, since, trade.ended_at, trade.close and trade.close / trade.open - 1))
 
     setting = "(short_rows, long_rows, min_turnover, max_volatility, stop_loss) = (6, 201, 6000D, 0.02D, 0.01D)"
     traded = tuning.trades_by_setting(candles, ticks, tuning.DEFAULT_GRID, PRODUCTION).filter(setting)
@@ -111,14 +115,31 @@ def test_a_setting_trades_as_it_would_alone(spark, awkward_dir):
 
 
 def test_each_day_uses_the_setting_that_was_best_before_it(spark):
-    def closed(stop_loss: float, day: int, gain: float, hours: int = 1) -> tuple:
-        return 6, 31, 201, 6000.0, 0.02, stop_loss, at(day * 86400), at(day * 86400 + hours * 3600), gain
+    def closed(stop_loss: float, day: int, gain: float | None, hours: int = 1) -> tuple:
+        return 6, 31, 201, 6000.0, 0.02, stop_loss, at(day * 86400), at(day * 86400 + hours * 3600), gain, day == 2
 
     rows = [closed(0.005, 0, 0.1), closed(0.01, 0, 0.2), closed(0.005, 0, 9.0, hours=20)]
-    rows += [closed(0.005, 1, 0.3), closed(0.01, 1, -0.4), closed(0.005, 2, 0.5)]
-    trades = spark.createDataFrame(rows, [*tuning.SETTINGS, "timestamp", "ended_at", "gain"])
-    report = tuning.walk_forward(trades, train_days=1, min_trades=1, strategy=PRODUCTION)
-    assert tuples(report, "day", "stop_loss", "train_trades", "wins", "mean_gain", "baseline_gain") == [
-        (date(2024, 3, 6), 0.01, 1, 0, -0.4, 0.3),
-        (date(2024, 3, 7), 0.005, 2, 1, 0.5, 0.5),
+    rows += [closed(0.005, 1, 0.3), closed(0.01, 1, -0.4), closed(0.005, 2, 0.5), closed(0.005, 2, None)]
+    trades = spark.createDataFrame(rows, [*tuning.SETTINGS, "timestamp", "ended_at", "gain", "inferred"])
+    days = spark.createDataFrame([(date(2024, 3, day),) for day in range(5, 9)], ["day"])
+    report = tuning.walk_forward(trades, days, train_days=1, min_trades=1, strategy=PRODUCTION)
+    columns = "day stop_loss train_trades wins mean_gain baseline_gain inferred_trades open_trades".split()
+    assert tuples(report, *columns) == [
+        (date(2024, 3, 5), None, None, 0, None, 4.55, 0, 0),
+        (date(2024, 3, 6), 0.01, 1, 0, -0.4, 0.3, 0, 0),
+        (date(2024, 3, 7), 0.005, 2, 1, 0.5, 0.5, 1, 1),
+        (date(2024, 3, 8), 0.005, 1, 0, None, None, 0, 0),
     ]
+
+
+def test_no_choice_depends_on_its_own_day_or_a_later_one(spark, sample_dir, tmp_path):
+    changes = {"candles": ("timestamp", ("open", "high", "low", "close", "average")), "ticks": ("ts", ("ask",))}
+    for name, (time, columns) in (changes | {"tick_archive": changes["ticks"]}).items():
+        factor = f"if({time} >= TIMESTAMPTZ '2024-03-04 00:00:00+00', 1.001, 1)"
+        changed = ", ".join(f"{column} * {factor} AS {column}" for column in columns)
+        pq.write_table(run_sql(sample_dir, f"SELECT * REPLACE ({changed}) FROM {name}"), tmp_path / f"{name}.parquet")
+    reports = (walk_forward_tuning(spark, folder) for folder in (sample_dir, str(tmp_path)))
+    rounded = (report.withColumn("gain", F.round("train_gain", 12)) for report in reports)
+    original, altered = (tuples(report, "day", *tuning.SETTINGS, "gain") for report in rounded)
+    assert original[-2][0] == date(2024, 3, 4) and None not in original[-2]
+    assert original[:-1] == altered[:-1] and original[-1] != altered[-1]

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.plans import books, ingest, ledger, models, research, screening, trading
 from trendlake.session import build_session
+from trendlake.sources.schemas import INPUTS
+from trendlake.sources.warehouse import RECORDINGS
 from trendlake.streaming import candles as live_candles
 from trendlake.streaming import monitoring
 from trendlake.streaming import trading as live_trading
@@ -48,6 +50,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         how = {"type": _overrides(default), "metavar": "JSON", "help": f"an object that sets any of: {fields}"}
     elif parameter.name == "as_of":
         how, default = {"type": instant, "help": "default: now; give it if the run may be retried"}, datetime.now(UTC)
+    elif parameter.name == "recording":
+        how = {"choices": [name for name, schema in (INPUTS | RECORDINGS).items() if schema == INPUTS[default]]}
+    elif default is parameter.empty:
+        how = {"type": kind, "required": True}
     elif typing.get_origin(kind) is Sequence:
         how = {"type": typing.get_args(kind)[0], "nargs": "+", "help": f"default: {default}"}
     else:
@@ -64,6 +70,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--save", metavar="DIR", help="write the result to this new Parquet folder")
+        command.add_argument("--sort", nargs="+", metavar="COLUMN", help="order the result by these columns")
+        command.add_argument("--rows", type=int, default=20, help="how many rows to show; default: 20")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name == "out_dir":
                 command.add_argument("--out-dir", help="the folder of maintained tables; without it nothing is kept")
@@ -74,11 +82,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, save = JOBS[options.pop("job")], options.pop("save")
+    job, save, sort, rows = JOBS[options.pop("job")], *map(options.pop, ("save", "sort", "rows"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("trendlake").setLevel(logging.INFO)
     result = job(spark or build_session(), **options)
+    if sort:
+        result = result.sort(sort)
     if save:
         result.write.parquet(save)
     else:
-        result.show(truncate=False)
+        result.show(rows, truncate=False)

@@ -58,3 +58,8 @@ def time_span(rows: DataFrame, column: str, margin: timedelta = timedelta()) ->
     """The earliest and latest ``column`` in ``rows``, widened by ``margin``; the epoch if there are no rows."""
     first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
     return from_micros(first or 0) - margin, from_micros(last or 0) + margin
+
+
+def days_of(rows: DataFrame, day: Column | str) -> set[date]:
+    """The distinct values of ``day`` in ``rows``, for choosing the partitions to read."""
+    return {row[0] for row in rows.select(day).distinct().collect()}

@@ -60,7 +60,8 @@ def one_at_a_time(candidates: DataFrame, keys: Sequence[str], start: str, end: C
     slices = Slices(timed, keys, ["_start"])
     tagged = slices.reusable(slices.tag(timed))
     if slices.split:
-        tagged = tagged.join(F.broadcast(_first_admitted(tagged.filter("last_slice > 0"), slices)), slices.partition, "left")
+        entrances = _first_admitted(tagged.filter("last_slice > 0"), slices)
+        tagged = tagged.join(F.broadcast(entrances), slices.partition, "left")
         tagged = tagged.filter("last_slice = 0 OR _start >= _first")
 
     def walk(bundle: pa.Table) -> pa.Table:

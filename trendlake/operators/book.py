@@ -165,28 +165,38 @@ def snapshot_drift(events: DataFrame) -> DataFrame:
     return drift.join(first_snapshots, "market").filter(position() > F.col("snapshot")).drop("snapshot")
 
 
-def depth_near_top(events: DataFrame, distance: float, every_seconds: int = QUARTER_HOUR) -> DataFrame:
-    """The money resting within ``distance`` of the best bid and ask, after the last message of each time bucket.
+def _read_books(started: DataFrame, readings: DataFrame, slices: Slices) -> DataFrame:
+    """The distinct messages in ``readings`` and the levels that stand after each, sharing a number as ``reading``.
 
-    Those last messages are the readings. Counting the readings that are still to come at each row tells which of
-    them a level stands through, so no book is replayed.
+    Counting the readings that are still to come at each row tells which of them a level stands through, so no book is
+    replayed. ``started`` holds the events from each market's first snapshot on.
     """
-    slices, started = _role_slices(events), _from_snapshot(events, _first_snapshots(events))
-    readings = materialize(
-        started.groupBy("market", floor_time("ts", every_seconds).alias("bucket"))
-        .agg(F.max(position()).alias("last"))
-        .select("market", "bucket", "last.*", F.lit(_READING).alias("role"))
-    )
     is_reading = F.col("role") == _READING
-    rows = slices.tag(_with_roles(started).unionByName(readings, allowMissingColumns=True))
+    rows = slices.tag(_with_roles(started).unionByName(readings.withColumn("role", F.lit(_READING)), True))
     rows = slices.running(rows, backwards=True, inclusive=True, to_come=total(is_reading.cast("int")))
     after_end = F.when(is_reading, F.col("to_come") - 1).otherwise(F.coalesce("end.to_come", F.lit(0)))
-    read = (
+    return (
         _with_ends(slices.reusable(rows), slices, "to_come")
         .filter((is_reading | _sets_level()) & (F.col("to_come") > after_end))
-        .select("market", "bucket", *LEVEL, F.explode(F.sequence(after_end + 1, "to_come")).alias("reading"))
+        .select(*readings.columns, *LEVEL, F.explode(F.sequence(after_end + 1, "to_come")).alias("reading"))
     )
 
+
+def books_after(events: DataFrame, messages: DataFrame) -> DataFrame:
+    """The levels that stand after each of some ``messages``, under that message's key."""
+    started = _from_snapshot(events, _first_snapshots(events.join(messages, "market", "left_semi")))
+    read = materialize(_read_books(started, messages.select(*MESSAGE_KEY).distinct(), _role_slices(events)))
+    levels = read.filter(F.isnotnull("price")).drop(*MESSAGE_ORDER)
+    return read.filter(F.isnull("price")).drop(*LEVEL).join(levels, ["market", "reading"]).drop("reading")
+
+
+def depth_near_top(events: DataFrame, distance: float, every_seconds: int = QUARTER_HOUR) -> DataFrame:
+    """The money resting within ``distance`` of the best bid and ask, after the last message of each time bucket."""
+    slices, started = _role_slices(events), _from_snapshot(events, _first_snapshots(events))
+    buckets = started.groupBy("market", floor_time("ts", every_seconds).alias("bucket"))
+    readings = materialize(buckets.agg(F.max(position()).alias("last")).select("market", "bucket", "last.*"))
+    read = _read_books(started, readings, slices).drop(*MESSAGE_ORDER)
+
     book = ["market", "reading"]
     bid, ask = (F.when(F.col("side") == side, F.col("price")) for side in ("bid", "ask"))
     margin = Decimal(str(distance))

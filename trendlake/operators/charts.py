@@ -24,7 +24,7 @@ NUMERIC_FIELDS = {
 VERSION_ORDER = ("run_at", "fetch_id", "element_idx")
 # Stored candles were kept in single precision, so smaller relative differences are no revision.
 REVISION_TOLERANCE = 1e-6
-RUNS_PER_GROUP = 36
+RUNS_PER_GROUP = 36  # how many cycles share one plan; no result depends on it
 
 _ELEMENT_TEXTS = rf"\A\d++ (?:{NUMBER} ){{{len(NUMERIC_FIELDS)}}}\z"
 
@@ -75,8 +75,13 @@ def fetched_versions(responses: DataFrame) -> DataFrame:
 
 def first_versions(responses: DataFrame) -> DataFrame:
     """The first fetched version of each candle, which is the one that is kept, and the ``run_at`` that brought it."""
+    return kept_versions(fetched_versions(responses))
+
+
+def kept_versions(versions: DataFrame) -> DataFrame:
+    """``first_versions`` for responses that are already decoded."""
     place = F.row_number().over(Window.partitionBy(*CANDLE_KEY).orderBy(*VERSION_ORDER))
-    return fetched_versions(responses).withColumn("place", place).filter("place = 1").select("run_at", *CANDLE_COLUMNS)
+    return versions.withColumn("place", place).filter("place = 1").select("run_at", *CANDLE_COLUMNS)
 
 
 def with_fetched(stored: DataFrame, responses: DataFrame) -> DataFrame:
@@ -112,6 +117,27 @@ def response_summary(responses: DataFrame) -> DataFrame:
     )
 
 
+def load_summary(responses: DataFrame, added: DataFrame, marks: DataFrame) -> DataFrame:
+    """Per series of a load: its responses, the candles ``added``, and its newest timestamp before and after.
+
+    ``marks`` holds each stored series' ``mark_before``. Candles that were added below it count as ``backfilled``.
+    """
+    key = list(SERIES_KEY)
+    outcomes = responses.select(*key, "fetch_id", "error").distinct()
+    return (
+        outcomes.unionByName(added.select(*CANDLE_KEY), allowMissingColumns=True)
+        .join(marks, key, "left")
+        .groupBy(*key, "mark_before")
+        .agg(
+            F.count("fetch_id").alias("responses"),
+            F.count("error").alias("rejected"),
+            F.count("timestamp").alias("added"),
+            F.count_if(F.col("timestamp") < F.col("mark_before")).alias("backfilled"),
+            F.greatest(F.max("timestamp"), "mark_before").alias("mark_after"),
+        )
+    )
+
+
 def revisions(distinct_responses: DataFrame, stored: DataFrame) -> DataFrame:
     """Candles whose latest fetched version differs in average or volume from the version that was kept."""
     values, arrival = F.struct("average", "volume"), F.struct(*VERSION_ORDER)

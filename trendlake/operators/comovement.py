@@ -11,10 +11,11 @@ from datetime import datetime, timedelta
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import EPOCH, MICROS
+from trendlake.functions.clock import EPOCH, MICROS, floor_div
+from trendlake.functions.once import let, with_column_once
 from trendlake.operators.bundles import numbers, ordered
 from trendlake.operators.components import connected_components
 from trendlake.operators.slices import slice_rows
@@ -26,6 +27,8 @@ from trendlake.settings import Strategy
 MISS_AT_THRESHOLD, MISS_WHEN_CLOSE = 1e-4, 1e-12
 _ROWS_PER_VECTOR = 25  # a vector counts as this many rows towards a task's load
 _PRODUCT_ROWS = 512
+_MIN_BITS, _VECTORS_PER_BUCKET = 4, 1000
+_RINGS_PER_LINK, _MAX_RINGS = 4, 256
 
 
 def return_vectors(candles: DataFrame, as_of: datetime, length: int, strategy: Strategy) -> DataFrame:
@@ -51,11 +54,11 @@ def return_vectors(candles: DataFrame, as_of: datetime, length: int, strategy: S
 def close_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
     """Pairs of quotes whose correlation is at least ``threshold``, with its true value.
 
-    Once the quotes outgrow a tile, only those that share a bucket under random hyperplanes are compared (Charikar,
-    2002), with as many bands as the two miss chances above require.
+    Only quotes that share a bucket under random hyperplanes are compared (Charikar, 2002). However many quotes there
+    are, there are as many bands as the two miss chances above require.
     """
     vectors = materialize(vectors)
-    bits = math.ceil(math.log2(max(vectors.count() / _tile_size(vectors), 1)))
+    bits = math.ceil(math.log2(max(vectors.count() / _VECTORS_PER_BUCKET, 2**_MIN_BITS)))
     bands = max(_bands(bits, threshold, MISS_AT_THRESHOLD), _bands(bits, 1 - (1 - threshold) / 10, MISS_WHEN_CLOSE))
 
     def with_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,8 +88,8 @@ def close_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
 def linked_groups(vectors: DataFrame, threshold: float) -> DataFrame:
     """Group the quotes that chains of correlations of at least ``threshold`` connect.
 
-    No link may be missed, which rules out hashing: every tile meets every other. A pair of tiles passes on only a
-    spanning forest of its links, so even a crowd of identical coins yields no more edges than coins.
+    No link may be missed, which rules out hashing: tiles meet unless an exact bound keeps them apart. A pair of tiles
+    passes on only a spanning forest of its links, so even a crowd of identical coins yields no more edges than coins.
     """
     vectors = materialize(vectors)
 
@@ -102,9 +105,7 @@ def linked_groups(vectors: DataFrame, threshold: float) -> DataFrame:
         linked = np.flatnonzero(root != np.arange(len(tiles)))
         return pa.table({"node": tiles["quote"].take(linked), "root": tiles["quote"].take(root[linked])})
 
-    links = _tile_pairs(vectors.withColumn("bucket", F.size("returns"))).applyInArrow(
-        spanning_forest, "node string, root string"
-    )
+    links = _ring_pairs(vectors, threshold).applyInArrow(spanning_forest, "node string, root string")
     roots = connected_components(links)
     sizes = roots.groupBy(F.col("root").alias("group_quote")).agg((F.count("*") + 1).alias("group_size"))
     return (
@@ -128,14 +129,52 @@ def _tile_size(vectors: DataFrame) -> int:
 def _tile_pairs(vectors: DataFrame) -> GroupedData:
     """Cut each ``bucket`` into tiles and make a group of every two of them, and of every tile alone."""
     counts = vectors.groupBy("bucket").agg(F.ceil(F.count("*") / _tile_size(vectors)).alias("tiles"))
-    return (
-        vectors.join(counts, "bucket")
-        .withColumn("tile", F.pmod(F.xxhash64("quote"), "tiles"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        .drop("tiles", "partner")
-        .groupBy("bucket", "low", "high")
-    )
+    tiled = vectors.join(counts, "bucket").withColumn("tile", F.pmod(F.xxhash64("quote"), "tiles"))
+    return _meeting(tiled, F.lit(0), F.col("tiles") - 1).groupBy("bucket", "low", "high")
+
+
+def _ring_pairs(vectors: DataFrame, threshold: float) -> GroupedData:
+    """Tile the coins in order of their angle to the whole market, and group the tiles that may hold a link.
+
+    Correlation is the cosine of an angle. By the triangle inequality, two coins whose angles to the market differ by
+    more than that of the threshold cannot be linked. Angles are rounded to rings, whose number is bounded.
+    """
+    mean = F.aggregate("returns", F.lit(0.0), _plus) / F.size("returns")
+    vectors = with_column_once(vectors, "centred", let(mean, lambda by: F.transform("returns", lambda one: one - by)))
+    vectors = vectors.withColumn("norm", F.sqrt(_dot(F.col("centred"), F.col("centred"))))
+    sums = vectors.select("norm", F.posexplode("centred")).groupBy("pos").agg(F.sum(F.try_divide("col", "norm")))
+    market = np.array([total or 0.0 for _, total in sorted(sums.collect())])
+    cosine = F.try_divide(_dot(F.col("centred"), F.lit(market)), F.col("norm") * float(np.linalg.norm(market)))
+    # The rings are a little wider than they need be, which absorbs rounding.
+    width = max(math.acos(threshold) / _RINGS_PER_LINK + 1e-6, math.pi / _MAX_RINGS)
+    ring = F.floor(F.acos(F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0))) / width).cast("int")
+    ringed = vectors.select("quote", "returns", ring.alias("ring"))
+
+    counts, size = dict(ringed.groupBy("ring").count().collect()), _tile_size(vectors)
+    before = np.cumsum([counts.get(ring, 0) for ring in range(-_RINGS_PER_LINK - 1, _MAX_RINGS + _RINGS_PER_LINK + 2)])
+
+    def first_place(rings_further: int) -> Column:
+        return F.get(F.lit(before), F.col("ring") + _RINGS_PER_LINK + rings_further)
+
+    place = first_place(0) + F.pmod(F.xxhash64("quote"), first_place(1) - first_place(0))
+    nearest, furthest = first_place(-_RINGS_PER_LINK), first_place(_RINGS_PER_LINK + 1) - 1
+    tiled = ringed.withColumn("tile", floor_div(place, size))
+    return _meeting(tiled, floor_div(nearest, size), floor_div(furthest, size)).groupBy("low", "high")
+
+
+def _meeting(tiled: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Copy each vector for its ``tile`` to meet those from ``first`` to ``last``; a meeting is ``low`` and ``high``."""
+    copies = tiled.withColumn("partner", F.explode(F.sequence(first, last)))
+    meeting = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
+    return copies.withColumns(meeting).drop("partner")
+
+
+def _plus(one: Column, other: Column) -> Column:
+    return one + other
+
+
+def _dot(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda left, right: left * right), F.lit(0.0), _plus)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

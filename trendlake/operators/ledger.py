@@ -8,6 +8,7 @@ from trendlake.settings import Strategy
 from trendlake.sources.schemas import TRADE_VALUES
 
 INSERT, UPDATE, DELETE = OPERATIONS = ("insert", "update", "delete")
+NOT_INSERTED = "not_inserted"  # why a record is no trade while only its updates have arrived
 
 
 def is_unclosed(strategy: Strategy) -> Column:
@@ -23,11 +24,11 @@ def is_settled() -> Column:
 def net_changes(changes: DataFrame) -> DataFrame:
     """The net effect of the writes to each trade, whatever their order and however often they repeat.
 
-    Every column takes the non-null value of the highest version. Works on streams too.
+    Every column takes the non-null ``value`` of the highest ``version``.
     """
     op = F.col("op")
     values = (
-        F.max_by(name, F.when((op != DELETE) & F.isnotnull(name), F.col("version"))).alias(name)
+        F.max(F.when((op != DELETE) & F.isnotnull(name), F.struct("version", F.col(name).alias("value")))).alias(name)
         for name in TRADE_VALUES
     )
     return (
@@ -40,15 +41,25 @@ def net_changes(changes: DataFrame) -> DataFrame:
 def changed_rows(records: DataFrame, net: DataFrame) -> DataFrame:
     """The ledger ``records`` that ``net`` changes touch, as they are afterwards. Null never overwrites.
 
-    A delete is recorded even for an unknown id and is never undone, so a late insert cannot revive the trade.
+    A column takes only a higher version than it has had, so a repeated write never undoes what another job wrote
+    since. Updates and deletes of an unknown id stay on record, to await its insert or to keep that from reviving it.
     """
     change = F.col("change")
-    merged = {name: F.coalesce(change[name], name) for name in TRADE_VALUES}
+    values, versions = {}, []
+    for name in TRADE_VALUES:
+        offered, applied = change[name]["version"], F.col("versions")[name]
+        values[name] = F.when(F.isnull(offered) | (offered <= applied), F.col(name)).otherwise(change[name]["value"])
+        versions.append(F.greatest(offered, applied).alias(name))
+    awaits_insert = (F.isnull("known") | (F.col("removed") == NOT_INSERTED)) & ~change["inserted"]
+    removed = F.coalesce(
+        F.nullif("removed", F.lit(NOT_INSERTED)),
+        F.when(change["deleted"], "deleted"),
+        F.when(awaits_insert, NOT_INSERTED),
+    )
     return (
         net.select("id", F.struct("inserted", "deleted", *TRADE_VALUES).alias("change"))
         .join(records.withColumn("known", F.lit(True)), "id", "left")
-        .filter(F.col("known") | change["inserted"] | change["deleted"])
-        .withColumns(merged | {"removed": F.coalesce("removed", F.when(change["deleted"], "deleted"))})
+        .withColumns(values | {"versions": F.struct(*versions), "removed": removed})
         .select(records.columns)
     )
 
@@ -57,7 +68,8 @@ def unusable_changes(records: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes with an unknown operation, or to a trade that is neither stored nor inserted, with a ``reason``."""
     known_op = F.col("op").isin(*OPERATIONS)
     inserted = changes.filter(F.col("op") == INSERT).select("trade_id")
-    known_ids = records.select(F.col("id").alias("trade_id")).unionByName(inserted)
+    stored = records.filter(~F.col("removed").eqNullSafe(NOT_INSERTED))
+    known_ids = stored.select(F.col("id").alias("trade_id")).unionByName(inserted)
     strays = changes.filter(known_op).join(known_ids, "trade_id", "left_anti")
     unknown_ops = changes.filter(~known_op).withColumn("reason", F.lit("unknown_op"))
     return strays.withColumn("reason", F.lit("unknown_trade")).unionByName(unknown_ops)

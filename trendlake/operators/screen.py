@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.clock import shifted
 from trendlake.functions.prices import positive, turnover
 from trendlake.operators import indicators
-from trendlake.operators.candles import newest, only_quotes, traded_series, up_to
+from trendlake.operators.candles import newest, traded_series, up_to
 from trendlake.operators.slices import Slices, count_leading, highest, numbered
 from trendlake.session import materialize
 from trendlake.settings import Strategy
@@ -207,11 +207,10 @@ def daily_activity(candles: DataFrame, as_of: datetime, strategy: Strategy) -> D
     )
 
 
-def active_trends(candles: DataFrame, as_of: datetime, strategy: Strategy, measure: str) -> DataFrame:
-    """The research screen: the indicators and ``confidence`` of trending quotes that are active by ``measure``."""
-    active = daily_activity(candles, as_of, strategy).filter(F.col("measure") == measure)
-    current = indicators.latest(up_to(traded_series(candles, strategy), as_of), ["quote"], strategy)
-    return only_quotes(current.filter(indicators.trending()), active).withColumn("confidence", indicators.confidence())
+def current_trends(series: DataFrame, strategy: Strategy) -> DataFrame:
+    """The newest indicators and the ``confidence`` of the quotes of ``series`` that are trending."""
+    current = indicators.latest(series, ["quote"], strategy)
+    return current.filter(indicators.trending()).withColumn("confidence", indicators.confidence())
 
 
 def ranked(entries: DataFrame, name: str = "rank", ascending: bool = False) -> DataFrame:

@@ -35,6 +35,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a stored table of flat columns against ``spark.trendlake.broadcastBytes``."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    varying = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    varying = [F.nvl(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
     size = table.agg(F.sum(sum(varying, F.lit(8 * (len(table.columns) + 1))))).first()[0]
     return (size or 0) <= limit

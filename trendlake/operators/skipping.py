@@ -62,15 +62,15 @@ def outline(busy: DataFrame, slices: Slices, strategy: Strategy) -> DataFrame:
     each price counts towards the top divided by the growth up to its own place.
     """
     position, is_quoted = F.struct(*slices.order), F.col("tradable")
-    growth = F.lit(1.0)
+    quoted_bid, growth = F.when(is_quoted, F.col("bid")), F.lit(1.0)
     if slices.order != list(MESSAGE_ORDER):
         so_far = Window.partitionBy("market", "slice").orderBy(*slices.order)
         growth = F.pow(F.lit(strategy.rise_factor), F.count_if("is_raise").over(so_far))
     summary = {
         "growth": F.max("growth"),
         "top_raise": F.max(F.when(F.col("is_raise"), F.col("bid") / F.col("growth"))),
-        "top_bid": F.max(F.when(is_quoted, F.col("bid") / F.col("growth"))),
-        "only_bid": F.when(F.min(F.when(is_quoted, F.col("bid"))) == (high := F.max(F.when(is_quoted, F.col("bid")))), high),
+        "top_bid": F.max(quoted_bid / F.col("growth")),
+        "only_bid": F.when(F.min(quoted_bid) == F.max(quoted_bid), F.max(quoted_bid)),
         "last_bid": F.max_by("bid", F.when(is_quoted, position)),
         "ends_paused": F.max_by(is_quoted, F.when(is_quoted | F.col("is_snapshot"), position)),
     }
@@ -104,7 +104,7 @@ def spread(live: DataFrame, outlines: DataFrame, reach: int, wait_for_snapshot:
         F.array(F.struct(*_CARRIED, "slice")),
         lambda so_far, outline: F.array_append(so_far, after(F.element_at(so_far, -1), outline)),
     )
-    steps = F.transform("_states", lambda state, at: F.struct(state.alias("own"), F.get("_states", at + 1).alias("next")))
+    steps = F.transform("_states", lambda own, at: F.struct(own.alias("own"), F.get("_states", at + 1).alias("next")))
     fresh = {name: F.when(F.col("_copy") == 0, F.col(name)) for name in _GATHERED}
     copies = (
         materialize(live.withColumn("_position", F.monotonically_increasing_id()))
@@ -113,7 +113,8 @@ def spread(live: DataFrame, outlines: DataFrame, reach: int, wait_for_snapshot:
         .select(*live.columns, "_position", F.posexplode(steps).alias("_copy", "_step"))
         .withColumns(fresh | {name: F.col("_step.own")[name] for name in (*_CARRIED, "slice")})
     )
-    return materialize(copies.fillna(0, ["waited"]).select(*live.columns, "_position", F.col("_step.next").alias("_expected")))
+    expected = F.col("_step.next").alias("_expected")
+    return materialize(copies.fillna(0, ["waited"]).select(*live.columns, "_position", expected))
 
 
 def gather(advanced: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def history(live: DataFrame, followed: DataFrame) -> DataFrame:
 
     A stop holds until the next move, and the last one until the trade was closed or rejected, if it was.
     """
-    starts = live.select("id", F.lit(0).alias("stage"), F.lit(STORED).alias("cause"), "target", F.col("since").alias("ts"))
+    starts = live.selectExpr("id", "0 AS stage", f"'{STORED}' AS cause", "target", "since AS ts")
     moves = followed.filter(F.isnotnull("move")).select("id", F.lit(1).alias("stage"), "move.*")
     ends = followed.filter(F.isnull("move")).select("id", F.lit(2).alias("stage"), tracking.ended_at().alias("ts"))
     steps = moves.unionByName(starts, allowMissingColumns=True).unionByName(ends, allowMissingColumns=True)

@@ -79,7 +79,7 @@ def _previous(values: np.ndarray, marks: np.ndarray, start: np.ndarray) -> np.nd
 
 
 class Advance:
-    """Moves each of ``held`` over its own range of ``tape``, from ``start`` up to ``end``, while its status is ``live``.
+    """Moves each of ``held`` over its own range of ``tape``, from ``start`` up to ``end``, while it is ``live``.
 
     If ``moves`` is a list, it gets every move of a stop, in batches of positions, places on the tape, stops and causes.
     """

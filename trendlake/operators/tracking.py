@@ -143,7 +143,9 @@ def _tick_events(ticks: DataFrame, strategy: Strategy) -> DataFrame:
     return ticks.withColumns({name: flag.eqNullSafe(True) for name, flag in flags.items()}).select("market", *_EVENT)
 
 
-def _follow(live: DataFrame, events: DataFrame, order: tuple[str, ...], strategy: Strategy, manner: Manner) -> DataFrame:
+def _follow(
+    live: DataFrame, events: DataFrame, order: tuple[str, ...], strategy: Strategy, manner: Manner
+) -> DataFrame:
     columns = live.columns + ["move"] * manner.with_moves
     live, slices = live.withColumn("move", F.lit(None).cast(_MOVE)), Slices(events, ["market"], order)
     events = slices.tag(slices.thinned(events))
@@ -166,7 +168,8 @@ def _follow(live: DataFrame, events: DataFrame, order: tuple[str, ...], strategy
         if outlines is None:
             ahead = busy.join(survivors.select("market").distinct(), "market", "left_semi")
             outlines = skipping.outline(ahead, slices, strategy)
-        copies = skipping.spread(survivors, outlines, min(10 ** (len(passes) - 1), _MAX_REACH), manner.wait_for_snapshot)
+        reach = min(10 ** (len(passes) - 1), _MAX_REACH)
+        copies = skipping.spread(survivors, outlines, reach, manner.wait_for_snapshot)
         passes.append(skipping.gather(materialize(_through_slice(copies, busy, slices, compute))))
     return reduce(DataFrame.unionByName, passes).filter(~goes_on).select(columns)
 

@@ -9,7 +9,7 @@ from trendlake.functions.clock import shifted
 from trendlake.functions.prices import bid_moved, entry_spread, exit_spread, market_name, positive
 from trendlake.operators import tracking
 from trendlake.operators.book import position
-from trendlake.operators.intervals import join_during
+from trendlake.operators.intervals import aggregate_during, join_crowded, join_during
 from trendlake.operators.ledger import DELETE, INSERT, is_settled, is_unclosed
 from trendlake.operators.slices import Slices, highest, nearest
 from trendlake.operators.stops import OPEN, PENDING, REJECTED
@@ -36,16 +36,10 @@ def excursions(trades: DataFrame, ticks: DataFrame) -> DataFrame:
     """How far the bid ran for and against each settled trade while it was held."""
     settled = trades.filter(is_settled())
     bids = ticks.filter(positive("bid")).select(*MESSAGE_KEY, "ts", "bid").distinct()
-    extremes = (
-        join_during(_lives(settled), bids)
-        .groupBy("id")
-        .agg(
-            F.count("*").alias("n_ticks"),
-            F.max("bid").alias("best"),
-            F.min("bid").alias("worst"),
-            F.min_by("ts", F.struct(-F.col("bid"), "ts")).alias("best_at"),
-        )
-    )
+    peak = F.struct((-F.col("bid")).alias("minus_bid"), "ts")
+    extremes = aggregate_during(
+        _lives(settled), bids, n_ticks=(F.sum, F.lit(1)), worst=(F.min, F.col("bid")), peak=(F.min, peak)
+    ).withColumns({"best": -F.col("peak.minus_bid"), "best_at": F.col("peak.ts")})
     return settled.join(extremes, "id", "left").select(
         "id",
         F.coalesce("n_ticks", F.lit(0)).alias("n_ticks"),
@@ -184,7 +178,7 @@ def entry_chances(entries: DataFrame, distinct_ticks: DataFrame, strategy: Strat
         & (entry_spread() <= strategy.max_spread)
     )
     chances = (
-        join_during(waits, two_sided(distinct_ticks), strategy.admission_seconds)
+        join_crowded(waits, two_sided(distinct_ticks), strategy.admission_seconds)
         .groupBy("quote", F.col("start").alias("timestamp"))
         .agg(
             F.count("*").alias("n_ticks"),

@@ -13,15 +13,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import MICROS, shifted, utc_day
-from trendlake.functions.prices import entry_spread, market_name, positive
+from trendlake.functions.clock import MICROS, floor_time, shifted, utc_day
+from trendlake.functions.prices import market_name, positive
 from trendlake.operators import screen, tracking
 from trendlake.operators.admission import one_at_a_time
 from trendlake.operators.candles import traded_series
 from trendlake.operators.frames import DELTA
 from trendlake.operators.slices import Slices
 from trendlake.operators.ticks import two_sided
-from trendlake.session import materialize
+from trendlake.session import materialize, measured
 from trendlake.settings import Strategy
 
 FRAME_SETTINGS = ("short_rows", "medium_rows", "long_rows")
@@ -68,30 +68,28 @@ def _signals(candles: DataFrame, grid: Grid, strategy: Strategy) -> DataFrame:
 
 
 def price_path(series: DataFrame, ticks: DataFrame, strategy: Strategy) -> DataFrame:
-    """The recorded ticks and, outside each market's recording, four ticks for every sound candle.
+    """The recorded ticks and, where a market had none in the period before, four ticks for every sound candle.
 
-    Those walk from the open over the extreme that lies against the candle's direction and the other extreme to the
-    close, at the market's median recorded spread, or half the allowed spread if it has no recording.
+    Those have a negative ``seq``. They walk from the open over the extreme that lies against the candle's direction
+    and the other extreme to the close, at a constant spread of half the allowed one. No tick depends on a later one.
     """
-    recordings = (
-        two_sided(ticks)
-        .groupBy("market")
-        .agg(
-            F.min("ts").alias("first"),
-            F.max("ts").alias("last"),
-            F.percentile_approx(entry_spread(), 0.5).alias("spread"),
-        )
-    )
+    period = timedelta(seconds=strategy.period)
+    by_cell = two_sided(ticks).groupBy("market", floor_time("ts", strategy.period).alias("cell"))
+    heard = by_cell.agg(F.min("ts").alias("heard_at"))
+    covered = heard.withColumn("cell", F.explode(F.array("cell", shifted("cell", period))))
+    covered = covered.groupBy("market", "cell").agg(F.min("heard_at").alias("heard_at"))
     rose = F.col("close") >= F.col("open")
     path = F.when(rose, F.array("open", "low", "high", "close")).otherwise(F.array("open", "high", "low", "close"))
     micros = F.unix_micros("timestamp") + F.col("msg_idx").cast("long") * (strategy.period * MICROS // 4)
-    half_spread = F.greatest(F.coalesce("spread", F.lit(strategy.max_spread / 2)), F.lit(0.0)) / 2
+    half_spread = strategy.max_spread / 4
     inferred = (
         series.filter(positive("open", "high", "low", "close") & (F.col("high") >= F.col("low")))
         .select(market_name().alias("market"), "timestamp", F.posexplode(path).alias("msg_idx", "price"))
-        .withColumns({"seq": F.unix_micros("timestamp"), "ts": F.timestamp_micros(micros), "kind": F.lit(DELTA)})
-        .join(recordings, "market", "left")
-        .filter(F.isnull("first") | ~F.col("ts").between(F.col("first"), F.col("last")))
+        .withColumn("seq", F.unix_micros("timestamp") - 2**62)
+        .withColumns({"ts": F.timestamp_micros(micros), "kind": F.lit(DELTA)})
+        .withColumn("cell", floor_time("ts", strategy.period))
+        .join(covered, ["market", "cell"], "left")
+        .filter("heard_at IS NULL OR ts < heard_at")
         .withColumns({"bid": F.col("price") * (1 - half_spread), "ask": F.col("price") * (1 + half_spread)})
     )
     recorded = ticks.drop("bid_size", "ask_size")
@@ -111,7 +109,10 @@ def _raises(series: DataFrame, strategy: Strategy) -> DataFrame:
 
 
 def trades_by_setting(candles: DataFrame, ticks: DataFrame, grid: Grid, strategy: Strategy) -> DataFrame:
-    """The closed trades of every setting, with their ``gain``. A signal is followed once per stop, not per setting."""
+    """The trades of every setting, with their ``gain``, null while open, and if an ``inferred`` tick ended them.
+
+    A signal is followed once per stop, not per setting.
+    """
     series = traded_series(candles, strategy)
     variants = (
         materialize(_signals(candles, grid, strategy))
@@ -122,25 +123,30 @@ def trades_by_setting(candles: DataFrame, ticks: DataFrame, grid: Grid, strategy
     path = materialize(price_path(series, ticks, strategy))
     live = tracking.entry_positions(variants, strategy)
     followed = tracking.follow_in_time(live, path, strategy, materialize(_raises(series, strategy)))
-    outcomes = followed.withColumns({"ended_at": tracking.ended_at(), "gain": F.try_divide("close", "open") - 1})
+    gain = F.try_divide("close", "open") - 1
+    results = {"ended_at": tracking.ended_at(), "gain": gain, "inferred": F.col("last_seq") < 0}
+    outcomes = followed.withColumns(results)
     candidates = (
-        materialize(outcomes.select("quote", "timestamp", "stop_loss", "ended_at", "gain", F.inline("frames")))
+        materialize(outcomes.select("quote", "timestamp", "stop_loss", "open", *results, F.inline("frames")))
         .withColumn("min_turnover", _each(grid.min_turnovers))
         .withColumn("max_volatility", _each(grid.max_volatilities))
         .filter("base_volume_med > min_turnover AND volatility_med < max_volatility")
-        .select(*SETTINGS, "quote", "timestamp", "ended_at", "gain")
+        .select(*SETTINGS, "quote", "timestamp", "open", *results)
     )
-    return one_at_a_time(candidates, [*SETTINGS, "quote"], "timestamp", F.col("ended_at")).filter(F.isnotnull("gain"))
+    return one_at_a_time(candidates, [*SETTINGS, "quote"], "timestamp", F.col("ended_at")).filter(F.isnotnull("open"))
 
 
-def walk_forward(trades: DataFrame, train_days: int, min_trades: int, strategy: Strategy) -> DataFrame:
-    """For each day, the setting with the best mean gain over the ``train_days`` before it, and how it then did.
+def walk_forward(trades: DataFrame, days: DataFrame, train_days: int, min_trades: int, strategy: Strategy) -> DataFrame:
+    """For each of ``days``, the setting with the best mean gain over the ``train_days`` before it, and how it then did.
 
     Training uses only trades that had closed before the day, and prefers settings with at least ``min_trades`` of
-    them. ``baseline_trades`` and ``baseline_gain`` show the strategy's own setting, if the grid holds it.
+    them; without any, the day has no setting. Of a day's entries, ``trades`` have closed, ``inferred_trades`` of those
+    at a tick inferred from a candle, and ``open_trades`` have not.
+    ``baseline_trades`` and ``baseline_gain`` show the strategy's own setting, if the grid holds it.
     """
     training = (
-        trades.groupBy(*SETTINGS, utc_day("ended_at").alias("closed_on"))
+        trades.filter(F.isnotnull("gain"))
+        .groupBy(*SETTINGS, utc_day("ended_at").alias("closed_on"))
         .agg(F.count("*").alias("n"), F.sum("gain").alias("gain"))
         .withColumn("day", F.explode(F.sequence(F.date_add("closed_on", 1), F.date_add("closed_on", train_days))))
         .groupBy("day", *SETTINGS)
@@ -152,20 +158,24 @@ def walk_forward(trades: DataFrame, train_days: int, min_trades: int, strategy:
         F.max_by(F.struct(*SETTINGS, "train_trades", "train_gain"), merit).alias("best")
     )
 
-    def gain_of(setting: dict[str, Column | float]) -> Column:
-        return F.when(reduce(operator.and_, (F.col(name) == setting[name] for name in SETTINGS)), F.col("gain"))
+    def is_under(setting: dict[str, Column | float]) -> Column:
+        return reduce(operator.and_, (F.col(name) == setting[name] for name in SETTINGS))
 
-    gain, baseline = gain_of({name: F.col("best")[name] for name in SETTINGS}), gain_of(dataclasses.asdict(strategy))
+    is_chosen = is_under({name: F.col("best")[name] for name in SETTINGS})
+    gain, baseline = F.when(is_chosen, F.col("gain")), F.when(is_under(dataclasses.asdict(strategy)), F.col("gain"))
     scores = {
         "trades": F.count(gain),
         "wins": F.count_if(gain > 0),
         "mean_gain": F.avg(gain),
+        "inferred_trades": F.count_if(F.isnotnull(gain) & F.col("inferred")),
+        "open_trades": F.count_if(is_chosen & F.isnull("gain")),
         "baseline_trades": F.count(baseline),
         "baseline_gain": F.avg(baseline),
     }
     return (
         trades.withColumn("day", utc_day("timestamp"))
-        .join(chosen, "day")
+        .unionByName(days, allowMissingColumns=True)
+        .join(measured(days.join(chosen, "day", "left")), "day")
         .groupBy("day", "best")
         .agg(*(score.alias(name) for name, score in scores.items()))
         .select("day", "best.*", *scores)

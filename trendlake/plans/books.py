@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators import book, book_replay, feed, frames, ticks
-from trendlake.plans import steps
+from trendlake.plans import loads, steps
 from trendlake.session import materialize
 from trendlake.settings import DEFAULT_BOOK_AS_OF, PRODUCTION, Strategy
 from trendlake.sources.landing import read_input, spread
@@ -45,77 +45,112 @@ def feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the snapshot levels, deltas and other messages of new frames to ``book_events`` and return that table."""
+    """Append the snapshot levels, deltas and other messages of newly landed frames to ``feed_events`` and return it."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    kept = frames.kept_frames(steps.checked_frames(warehouse, spread(warehouse.input("raw_frames"))))
-    table = warehouse.book_events()
-    table.append_new(frames.book_events(kept), ["market", "seq"])
-    return table.read()
+    loads.load_feed(warehouse)
+    return warehouse.recording("feed_events").read()
 
 
 def book_state(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: datetime = DEFAULT_BOOK_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    recording: str = "book_events",
+    as_of: datetime = DEFAULT_BOOK_AS_OF,
 ) -> DataFrame:
     """Rebuild every market's full order book as it stood at ``as_of``."""
-    return book.final_levels(Warehouse(spark, data_dir, out_dir).read("book_events").filter(F.col("ts") <= as_of))
+    return book.final_levels(Warehouse(spark, data_dir, out_dir).read(recording).filter(F.col("ts") <= as_of))
 
 
-def top_of_book(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def top_of_book(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recording: str = "book_events"
+) -> DataFrame:
     """Give every market's best bid and ask, and its number of levels, at the end of the recording."""
-    return book.final_tops(Warehouse(spark, data_dir, out_dir).read("book_events"))
+    return book.final_tops(Warehouse(spark, data_dir, out_dir).read(recording))
 
 
-def top_of_book_series(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the books and replace ``ticks`` with the best bid and ask after every message."""
+def top_of_book_series(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recording: str = "book_events"
+) -> DataFrame:
+    """Replay the books and replace ``replayed_ticks`` with the best bid and ask after every message."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return warehouse.ticks().replace(book_replay.best_prices(warehouse.read("book_events")))
+    return warehouse.recording("replayed_ticks").replace(book_replay.best_prices(warehouse.read(recording)))
 
 
-def level_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def level_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recording: str = "book_events"
+) -> DataFrame:
     """Publish from when to when each book level stood, so that any past book can be looked up without a replay."""
     warehouse = Warehouse(spark, data_dir, out_dir)
     history = warehouse.table("level_history", book.LEVEL_LIFETIMES)
-    return history.replace(book.level_lifetimes(warehouse.read("book_events")))
+    return history.replace(book.level_lifetimes(warehouse.read(recording)))
 
 
 def book_depth(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    recording: str = "book_events",
+    strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
     """Measure, each quarter hour, how much money rests within one stop distance of the best prices."""
-    return book.depth_near_top(Warehouse(spark, data_dir, out_dir).read("book_events"), strategy.stop_loss)
+    return book.depth_near_top(Warehouse(spark, data_dir, out_dir).read(recording), strategy.stop_loss)
 
 
-def snapshot_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def snapshot_reconciliation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recording: str = "book_events"
+) -> DataFrame:
     """Check the books rebuilt from deltas against each later snapshot, to find drift from lost messages."""
-    return book.snapshot_drift(Warehouse(spark, data_dir, out_dir).read("book_events"))
+    return book.snapshot_drift(Warehouse(spark, data_dir, out_dir).read(recording))
 
 
-def distinct_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def distinct_levels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recording: str = "book_events"
+) -> DataFrame:
     """Estimate how many different price levels are in use per market, per hour and overall, to spot thin books."""
-    return book.level_counts(Warehouse(spark, data_dir, out_dir).read("book_events"))
+    return book.level_counts(Warehouse(spark, data_dir, out_dir).read(recording))
 
 
 def quote_spreads(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    recording: str = "ticks",
+    strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
     """Measure each tick's spread, and whether it is too wide to enter or to exit."""
-    return ticks.spreads(Warehouse(spark, data_dir, out_dir).read("ticks"), strategy)
+    return ticks.spreads(Warehouse(spark, data_dir, out_dir).read(recording), strategy)
 
 
-def bid_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def bid_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recording: str = "ticks"
+) -> DataFrame:
     """Keep the ticks at which the best bid moved, the only ones that can trigger an exit."""
-    return ticks.bid_moves(Warehouse(spark, data_dir, out_dir).read("ticks"))
+    return ticks.bid_moves(Warehouse(spark, data_dir, out_dir).read(recording))
 
 
 def time_weighted_spread(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    recording: str = "ticks",
+    strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
     """Measure per market and hour how long the spread was narrow enough to enter."""
-    return ticks.hourly_spread_time(Warehouse(spark, data_dir, out_dir).read("ticks"), strategy)
+    return ticks.hourly_spread_time(Warehouse(spark, data_dir, out_dir).read(recording), strategy)
 
 
 def spread_quantiles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    recording: str = "ticks",
+    strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
     """Estimate typical and extreme spreads per market and overall, to judge the spread limit."""
-    return ticks.spread_distribution(Warehouse(spark, data_dir, out_dir).read("ticks"), strategy)
+    return ticks.spread_distribution(Warehouse(spark, data_dir, out_dir).read(recording), strategy)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.clock import day_bounds
 from trendlake.operators import candles, charts, tickers
 from trendlake.operators.ledger import is_unclosed
-from trendlake.plans import steps
+from trendlake.plans import history, loads, steps
 from trendlake.settings import DEFAULT_FIRST_REFRESH, DEFAULT_LAST_REFRESH, PRODUCTION, Strategy
 from trendlake.sources.compaction import compact
 from trendlake.sources.schemas import CANDLE_COLUMNS, CANDLE_KEY, CANDLE_LAYOUT, CANDLES
@@ -38,7 +38,8 @@ def resume_cursors(
     warehouse = Warehouse(spark, data_dir, out_dir)
     documents = tickers.parse_market_lists(warehouse.input("raw_tickers").filter(F.col("run_at") <= as_of))
     markets = tickers.listed_markets(documents, strategy.base)
-    return candles.fetch_ranges(markets, warehouse.read("candles"), as_of, strategy)
+    newest = history.latest_candles(warehouse.stored_candles(), as_of, 1, strategy)
+    return candles.fetch_ranges(markets, newest, as_of, strategy)
 
 
 def decode_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +55,15 @@ def ingest_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def candle_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the candles of all landed responses to the store and return it. The first write of a candle wins."""
+    """Append the candles of newly landed responses to the store and return it. The first write of a candle wins."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    store = warehouse.candles()
-    store.append(steps.unstored_candles(store, steps.checked_responses(warehouse, warehouse.input("raw_charts"))))
-    return store.read()
+    loads.load_candles(warehouse)
+    return warehouse.candles().read()
+
+
+def candle_catch_up(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load like ``candle_ingest``, and return what every load so far did to each series and its high-water mark."""
+    return loads.load_candles(Warehouse(spark, data_dir, out_dir)).read()
 
 
 def fetch_cycle(
@@ -72,17 +77,11 @@ def fetch_cycle(
     """Run the scheduled cycle: list markets, store their new candles, raise stops and replace the shortlist.
 
     Returns one row per listed or shortlisted quote with the candles ``added``, its new shortlist entry and the
-    highest stop among its unclosed trades. Running it again for the same ``as_of`` finishes only the missing steps.
+    highest stop among its unclosed trades. Only newly landed files are parsed. Running it again for the same
+    ``as_of`` stores no candle twice and raises no stop twice.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    has_landed = F.col("run_at") <= as_of
-    listed = steps.accepted_markets(warehouse, warehouse.input("raw_tickers").filter(has_landed), strategy)
-    raw_charts = candles.traded_series(warehouse.input("raw_charts"), strategy).filter(has_landed)
-    responses = steps.checked_responses(warehouse, raw_charts)
-
-    store = warehouse.candles()
-    new_candles = candles.only_quotes(steps.unstored_candles(store, responses), listed)
-    added = store.append(new_candles, steps.cycle_id(as_of, strategy))
+    listed, added = loads.load_listed_candles(warehouse, as_of, strategy)
     entries = steps.refresh(warehouse, as_of, strategy)
 
     unclosed = warehouse.ledger().trades().filter(is_unclosed(strategy))

@@ -1,10 +1,11 @@
 """Maintaining the trade ledger, and reports on it."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.operators import performance, trade_ticks
+from trendlake.operators import fills, performance, trade_ticks
 from trendlake.operators.ledger import changed_rows, net_changes, unusable_changes
 from trendlake.settings import DEFAULT_AS_OF, PRODUCTION, Strategy
 from trendlake.sources.landing import read_input
@@ -15,7 +16,8 @@ from trendlake.sources.warehouse import Warehouse
 def ledger_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the logged inserts, partial updates and deletes into the ledger and return its trades.
 
-    Changes with an unknown operation or trade are quarantined, and deleted ids stay on record.
+    Changes with an unknown operation or trade are quarantined, and deleted ids stay on record. A write that was
+    merged before is not applied again, so it never undoes a later raise.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     ledger, changes = warehouse.ledger(), warehouse.input("trade_changes")
@@ -42,18 +44,21 @@ def open_positions(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    recording: str = "ticks",
     as_of: datetime = DEFAULT_AS_OF,
     strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
     """List the unclosed trades, valued at the latest bid, with their distance to the stop."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return trade_ticks.marked_to_market(warehouse.read("trades"), warehouse.read("ticks"), as_of, strategy)
+    return trade_ticks.marked_to_market(warehouse.read("trades"), warehouse.read(recording), as_of, strategy)
 
 
-def route_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def route_ticks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recording: str = "ticks"
+) -> DataFrame:
     """Give every trade the ticks of its own market during its life."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return trade_ticks.routed(warehouse.read("trades"), warehouse.read("ticks"))
+    return trade_ticks.routed(warehouse.read("trades"), warehouse.read(recording))
 
 
 def target_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +82,26 @@ def equity_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return performance.equity(Warehouse(spark, data_dir, out_dir).read("trades"))
 
 
-def trade_excursions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trade_excursions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, recording: str = "ticks"
+) -> DataFrame:
     """Measure how far the bid ran for and against each closed trade while it was held."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return trade_ticks.excursions(warehouse.read("trades"), warehouse.read("ticks"))
+    return trade_ticks.excursions(warehouse.read("trades"), warehouse.read(recording))
+
+
+def trade_fill_costs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    recording: str = "book_events",
+    stakes: Sequence[int] = (100, 1000, 10_000),
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
+    """Reprice the closed trades against the recorded book depth, as if each of ``stakes`` had really been spent."""
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    return fills.repriced(warehouse.read("trades"), warehouse.read(recording), stakes, strategy)
 
 
 def concurrent_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

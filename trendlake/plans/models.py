@@ -43,12 +43,13 @@ def bid_move_model(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    recording: str = "ticks",
     train_until: datetime = DEFAULT_AS_OF,
     strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
     """Learn from the sizes at the top of the book whether the bid moves up or down next, to time entries."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    examples = features.bid_move_examples(warehouse.read("ticks"), strategy)
+    examples = features.bid_move_examples(warehouse.read(recording), strategy)
     return learning.probabilities(examples, "rose", train_until, warehouse.new_model_dir("bid_move"))
 
 

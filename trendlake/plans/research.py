@@ -1,13 +1,16 @@
 """Studies and backtests of the strategy."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendlake.functions.clock import utc_day
 from trendlake.operators import backtests, comovement, trends, tuning
+from trendlake.operators.candles import traded_series
 from trendlake.session import materialize
 from trendlake.settings import DEFAULT_AS_OF, PRODUCTION, Strategy
+from trendlake.sources.landing import has_input
 from trendlake.sources.warehouse import Warehouse
 
 
@@ -73,6 +76,11 @@ def market_betas(
     return trends.betas(Warehouse(spark, data_dir, out_dir).read("candles"), min_returns, strategy)
 
 
+def _return_vectors(warehouse: Warehouse, as_of: datetime, returns: int, strategy: Strategy) -> DataFrame:
+    span = as_of - timedelta(seconds=(returns + 2) * strategy.period), as_of
+    return comovement.return_vectors(warehouse.stored_candles().read(span), as_of, returns, strategy)
+
+
 def correlated_pairs(
     spark: SparkSession,
     data_dir: str,
@@ -84,8 +92,8 @@ def correlated_pairs(
     strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
     """Find nearly all pairs of coins whose last so many ``returns`` correlate by at least ``threshold``."""
-    candles = Warehouse(spark, data_dir, out_dir).read("candles")
-    return comovement.close_pairs(comovement.return_vectors(candles, as_of, returns, strategy), threshold)
+    vectors = _return_vectors(Warehouse(spark, data_dir, out_dir), as_of, returns, strategy)
+    return comovement.close_pairs(vectors, threshold)
 
 
 def comovement_groups(
@@ -99,8 +107,8 @@ def comovement_groups(
     strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
     """Group the coins that move together, so that several positions can be recognised as one bet."""
-    candles = Warehouse(spark, data_dir, out_dir).read("candles")
-    return comovement.linked_groups(comovement.return_vectors(candles, as_of, returns, strategy), threshold)
+    vectors = _return_vectors(Warehouse(spark, data_dir, out_dir), as_of, returns, strategy)
+    return comovement.linked_groups(vectors, threshold)
 
 
 def stop_loss_sweep(
@@ -108,20 +116,26 @@ def stop_loss_sweep(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    recording: str = "ticks",
     stops_bps: Sequence[int] = (25, 50, 100, 200),
     strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
     """Compare trailing-stop distances by following every shortlist entry over the recorded ticks."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return backtests.compare_stops(warehouse.input("shortlist_entries"), warehouse.read("ticks"), stops_bps, strategy)
+    return backtests.compare_stops(warehouse.input("shortlist_entries"), warehouse.read(recording), stops_bps, strategy)
 
 
 def signal_replay(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strategy: Strategy = PRODUCTION
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    recording: str = "ticks",
+    strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
     """Replay the shortlist queue against the recorded ticks with one trade per market at a time."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return backtests.replay_queue(warehouse.input("shortlist_entries"), warehouse.read("ticks"), strategy)
+    return backtests.replay_queue(warehouse.input("shortlist_entries"), warehouse.read(recording), strategy)
 
 
 def candle_backtest(
@@ -141,7 +155,14 @@ def walk_forward_tuning(
     min_trades: int = 10,
     strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
-    """Choose windows, gates and the stop on past days, and score each choice on the following day."""
+    """Choose windows, gates and the stop on past days, and score each choice on the following day.
+
+    Trades run on ``ticks`` and, if it was landed, ``tick_archive``; elsewhere on ticks inferred from the candles.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    trades = tuning.trades_by_setting(warehouse.read("candles"), warehouse.read("ticks"), grid, strategy)
-    return tuning.walk_forward(materialize(trades), train_days, min_trades, strategy)
+    candles, ticks = warehouse.read("candles"), warehouse.input("ticks")
+    if has_input(spark, data_dir, "tick_archive"):
+        ticks = ticks.unionByName(warehouse.input("tick_archive"))
+    days = traded_series(candles, strategy).select(utc_day("timestamp").alias("day")).distinct()
+    trades = materialize(tuning.trades_by_setting(candles, ticks, grid, strategy))
+    return tuning.walk_forward(trades, days, train_days, min_trades, strategy).sort("day")

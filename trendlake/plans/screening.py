@@ -1,5 +1,7 @@
 """Indicators, the production screen and the research screens."""
 
+import logging
+import math
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +10,17 @@ from pyspark.sql import functions as F
 from trendlake.functions.clock import day_bounds
 from trendlake.operators import indicators, screen, smoothing
 from trendlake.operators.candles import only_quotes, traded_series, up_to, with_mid_price_turnover
-from trendlake.plans import steps
-from trendlake.session import materialize
-from trendlake.settings import DEFAULT_AS_OF, PRODUCTION, RESEARCH, Strategy
+from trendlake.plans import history, steps
+from trendlake.session import materialize, measured
+from trendlake.settings import DEFAULT_ADMISSION_AT, DEFAULT_AS_OF, PRODUCTION, RESEARCH, Strategy
 from trendlake.sources.schemas import CANDLE_KEY, SERIES_KEY, SHORTLIST
+from trendlake.sources.table import run_id
 from trendlake.sources.warehouse import Warehouse
 
 RESEARCH_SHORTLIST = "quote string, timestamp timestamp, average double, confidence double"
 
+logger = logging.getLogger(__name__)
+
 
 def shortlist_refresh(
     spark: SparkSession,
@@ -25,10 +30,30 @@ def shortlist_refresh(
     as_of: datetime = DEFAULT_AS_OF,
     strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
-    """Raise the stops, then screen all markets for liquid, calm uptrends and replace the shortlist with them."""
+    """Raise the stops, then screen all markets for liquid, calm uptrends and replace the shortlist with them.
+
+    Stops rise once per ``as_of``; the screen is run every time. A list for a later instant keeps standing.
+    """
     return steps.refresh(Warehouse(spark, data_dir, out_dir), as_of, strategy)
 
 
+def _recent(warehouse: Warehouse, as_of: datetime, lookback: timedelta) -> DataFrame:
+    return up_to(warehouse.stored_candles().read((as_of - lookback, as_of)), as_of, lookback)
+
+
+def _long_frames(
+    warehouse: Warehouse, as_of: datetime, strategy: Strategy, quotes: DataFrame | None = None
+) -> DataFrame:
+    return history.latest_candles(warehouse.stored_candles(), as_of, strategy.long_rows, strategy, quotes)
+
+
+def _active_trends(warehouse: Warehouse, as_of: datetime, strategy: Strategy, measure: str) -> DataFrame:
+    """The research screen. Only the quotes that were active by ``measure`` in the last day get indicators."""
+    activity = screen.daily_activity(_recent(warehouse, as_of, timedelta(days=1)), as_of, strategy)
+    active = measured(activity.filter(F.col("measure") == measure).select("quote"))
+    return screen.current_trends(_long_frames(warehouse, as_of, strategy, active), strategy)
+
+
 def screen_funnel(
     spark: SparkSession,
     data_dir: str,
@@ -38,7 +63,7 @@ def screen_funnel(
     strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
     """Say for every market which gate of the production screen stops it first."""
-    candles = Warehouse(spark, data_dir, out_dir).read("candles")
+    candles = _long_frames(Warehouse(spark, data_dir, out_dir), as_of, strategy)
     return screen.funnel(screen.standings(candles, as_of, strategy), strategy)
 
 
@@ -72,7 +97,7 @@ def eligible_symbols(
     strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
     """Find the markets whose recent candles are fresh, complete and priced high enough to be screened."""
-    return screen.eligible(Warehouse(spark, data_dir, out_dir).read("candles"), as_of, strategy)
+    return screen.eligible(_recent(Warehouse(spark, data_dir, out_dir), as_of, strategy.lookback), as_of, strategy)
 
 
 def liquid_symbols_24h(
@@ -84,7 +109,8 @@ def liquid_symbols_24h(
     strategy: Strategy = RESEARCH,
 ) -> DataFrame:
     """Find the fresh markets that were active enough in the last day, by raw volume and by turnover."""
-    return screen.daily_activity(Warehouse(spark, data_dir, out_dir).read("candles"), as_of, strategy)
+    last_day = _recent(Warehouse(spark, data_dir, out_dir), as_of, timedelta(days=1))
+    return screen.daily_activity(last_day, as_of, strategy)
 
 
 def latest_indicators(
@@ -96,8 +122,7 @@ def latest_indicators(
     strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
     """Give each market's newest price and indicators, which every screen starts from."""
-    series = traded_series(Warehouse(spark, data_dir, out_dir).read("candles"), strategy)
-    return indicators.latest(up_to(series, as_of), ["quote"], strategy)
+    return indicators.latest(_long_frames(Warehouse(spark, data_dir, out_dir), as_of, strategy), ["quote"], strategy)
 
 
 def rolling_indicators(
@@ -125,10 +150,10 @@ def trend_report(
     strategy: Strategy = RESEARCH,
 ) -> DataFrame:
     """Rank the liquid markets that are in an uptrend, strongest first, and show their volatility."""
-    trends = screen.active_trends(Warehouse(spark, data_dir, out_dir).read("candles"), as_of, strategy, "turnover")
-    return screen.ranked(materialize(trends.withColumn("timestamp", F.lit(as_of)))).select(
-        "quote", "rank", "average", F.col("volatility_med").alias("volatility"), F.col("ma_short").alias("ma10")
-    )
+    trends = _active_trends(Warehouse(spark, data_dir, out_dir), as_of, strategy, "turnover")
+    ranked = screen.ranked(materialize(trends.withColumn("timestamp", F.lit(as_of))))
+    report = ranked.selectExpr("quote", "rank", "average", "volatility_med AS volatility", "ma_short AS ma10")
+    return report.sort("rank")
 
 
 def volume_shortlist(
@@ -141,13 +166,13 @@ def volume_shortlist(
 ) -> DataFrame:
     """Screen on a day's raw volume and a slower short average, and replace ``research_shortlist`` with the result."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    trends = screen.active_trends(warehouse.read("candles"), as_of, strategy, "volume")
+    trends = _active_trends(warehouse, as_of, strategy, "volume")
     table = warehouse.table("research_shortlist", RESEARCH_SHORTLIST)
     return table.replace(trends.withColumn("timestamp", F.lit(as_of)))
 
 
-def _watched_candles(warehouse: Warehouse) -> DataFrame:
-    return only_quotes(warehouse.read("candles"), warehouse.input("watchlist"))
+def _watched_candles(warehouse: Warehouse, as_of: datetime, seconds: int) -> DataFrame:
+    return only_quotes(_recent(warehouse, as_of, timedelta(seconds=seconds)), warehouse.input("watchlist"))
 
 
 def seed_shortlist(
@@ -160,7 +185,34 @@ def seed_shortlist(
 ) -> DataFrame:
     """Replace the shortlist with the watched coins at their newest prices, to try trading them without a screen."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return warehouse.shortlist().replace(screen.hand_picked(_watched_candles(warehouse), as_of, strategy))
+    watched = only_quotes(warehouse.read("candles"), warehouse.input("watchlist"))
+    return warehouse.shortlist().publish(screen.hand_picked(watched, as_of, strategy), as_of)
+
+
+def shortlist_insert(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    quote: str,
+    price: float,
+    as_of: datetime = DEFAULT_ADMISSION_AT,
+) -> DataFrame:
+    """Put one coin on the standing shortlist by hand, with ``price`` as its target, and return the list as read back.
+
+    It needs no candles and passes no screen. A quote that is on the list already is refused, with a warning and a
+    ``reason`` in ``shortlist_inserts``, and its entry stays. Repeating an insert changes nothing.
+    """
+    if not quote or not 0 < price < math.inf:
+        raise ValueError("an insert needs a quote and a positive price")
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    is_free = steps.standing_shortlist(warehouse, as_of).filter(F.col("quote") == quote).isEmpty()
+    inserts = warehouse.shortlist_inserts()
+    values = quote, as_of, price, price, 1, None if is_free else "already_listed"
+    entry = spark.range(1, numPartitions=1).select(*map(F.lit, values)).toDF(*inserts.columns)
+    if reason := inserts.append(entry, run_id("insert", quote, as_of)).select("reason").first().reason:
+        logger.warning("%s was not inserted: %s", quote, reason)
+    return steps.standing_shortlist(warehouse, as_of)
 
 
 def watchlist_volumes(
@@ -173,8 +225,8 @@ def watchlist_volumes(
     strategy: Strategy = RESEARCH,
 ) -> DataFrame:
     """Show the volume of the watched coins' candles in the last so many ``seconds``."""
-    series = traded_series(_watched_candles(Warehouse(spark, data_dir, out_dir)), strategy)
-    return up_to(series, as_of, timedelta(seconds=seconds)).select("quote", "timestamp", "volume")
+    watched = _watched_candles(Warehouse(spark, data_dir, out_dir), as_of, seconds)
+    return traded_series(watched, strategy).select("quote", "timestamp", "volume")
 
 
 def mid_price_turnover(
@@ -186,8 +238,8 @@ def mid_price_turnover(
     seconds: int = 9000,
 ) -> DataFrame:
     """Value the watched coins' recent volume, in every base and period, at each candle's mid price."""
-    watched = _watched_candles(Warehouse(spark, data_dir, out_dir))
-    return with_mid_price_turnover(up_to(watched, as_of, timedelta(seconds=seconds)))
+    watched = _watched_candles(Warehouse(spark, data_dir, out_dir), as_of, seconds)
+    return with_mid_price_turnover(watched).sort("quote", "timestamp")
 
 
 def trend_probe(
@@ -199,8 +251,9 @@ def trend_probe(
     strategy: Strategy = RESEARCH,
 ) -> DataFrame:
     """Show each watched coin's newest moving averages, and as ``f`` whether they are stacked upwards."""
-    series = traded_series(_watched_candles(Warehouse(spark, data_dir, out_dir)), strategy)
-    return indicators.latest(up_to(series, as_of), ["quote"], strategy).selectExpr(
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    series = _long_frames(warehouse, as_of, strategy, warehouse.input("watchlist"))
+    return indicators.latest(series, ["quote"], strategy).selectExpr(
         "quote",
         "timestamp",
         "average - ma_short AS diff",

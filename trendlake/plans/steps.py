@@ -1,7 +1,7 @@
 """Steps that several batch and streaming jobs share. Repeating any of them changes nothing."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.clock import time_span
 from trendlake.operators import book_replay, charts, frames, ratchet, screen, tickers, tracking
-from trendlake.operators.candles import newest, only_quotes, traded_series
+from trendlake.operators.admission import unread
 from trendlake.operators.ledger import is_unclosed
 from trendlake.operators.stops import CLOSED, OPEN, PENDING, REJECTED
-from trendlake.session import materialize, measured
+from trendlake.plans import history
+from trendlake.session import materialize
 from trendlake.settings import Strategy
-from trendlake.sources.landing import is_small, spread
+from trendlake.sources.landing import spread
 from trendlake.sources.schemas import CANDLE_KEY
 from trendlake.sources.table import Table, part_of, run_id
 from trendlake.sources.warehouse import EventLog, Ledger, Warehouse
@@ -26,7 +27,7 @@ def _without_good_payloads(parsed: DataFrame) -> DataFrame:
 
 def accepted_markets(warehouse: Warehouse, raw_tickers: DataFrame, strategy: Strategy) -> DataFrame:
     """Quarantine the bad market lists and return the markets that the others name."""
-    documents = materialize(_without_good_payloads(tickers.parse_market_lists(spread(raw_tickers))))
+    documents = materialize(_without_good_payloads(tickers.parse_market_lists(spread(raw_tickers))), warehouse.spark)
     warehouse.reject("raw_tickers", documents, "error")
     return tickers.listed_markets(documents, strategy.base)
 
@@ -67,40 +68,28 @@ def raise_stops(ledger: Ledger, candles: DataFrame, as_of: datetime, strategy: S
     return ledger.upsert(ratchet.raise_once(ledger.trades(), candles, as_of, strategy), cycle_id(as_of, strategy))
 
 
-def cycle_candles(
-    store: Table, trades: DataFrame, runs: Sequence[datetime], strategy: Strategy, fetched: DataFrame | None = None
-) -> DataFrame:
-    """All the candles that the cycles at ``runs`` depend on, among the stored ones and those newly ``fetched``.
-
-    In a large store those are the last few days', and older ones for the rare quote that has too few of them. When no
-    quote does, the history is not scanned at all.
-    """
+def refresh(warehouse: Warehouse, as_of: datetime, strategy: Strategy) -> DataFrame:
+    """Raise the stops unless that was done for ``as_of``, publish its shortlist anew and return that as read back."""
+    ledger = warehouse.ledger()
+    candles = history.cycle_candles(warehouse.stored_candles(), ledger.trades(), [as_of], strategy)
+    raise_stops(ledger, candles, as_of, strategy)
+    return warehouse.shortlist().publish(screen.shortlist(screen.standings(candles, as_of, strategy), strategy), as_of)
 
-    def with_fetched(stored: DataFrame) -> DataFrame:
-        stored = stored.withColumn("run_at", F.lit(None).cast("timestamp"))
-        return traded_series(stored if fetched is None else stored.unionByName(fetched), strategy)
 
-    if is_small(history := store.read()):
-        return with_fetched(history)
-    since = runs[0] - 2 * strategy.lookback
-    recent = with_fetched(store.read((since, runs[-1])))
-    needy = measured(screen.short_of_history(recent, trades.filter(is_unclosed(strategy)), runs[0], strategy))
-    if needy.isEmpty():
-        return recent
-    older = only_quotes(traded_series(history, strategy).filter(F.col("timestamp") < since), needy)
-    needed = materialize(newest(older, ["quote"], strategy.long_rows).drop("age"))
-    return recent.unionByName(needed, allowMissingColumns=True)
+def standing_shortlist(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """The unread entries of the newest list by ``as_of`` and those inserted since, with that as their ``origin``."""
+    table = warehouse.shortlist()
+    queue = table.read().filter(F.col("timestamp") <= as_of)
+    listed_at = table.listed_at or time_span(queue, "timestamp")[1]
+    standing = unread(queue.filter(F.col("timestamp") == listed_at), warehouse.shortlist_reads().read())
+    inserted = unread_inserts(warehouse).filter(F.col("timestamp").between(listed_at, as_of))
+    inserted = inserted.join(standing, "quote", "left_anti").withColumn("origin", F.lit("inserted"))
+    return standing.withColumn("origin", F.lit("standing")).unionByName(inserted)
 
 
-def refresh(warehouse: Warehouse, as_of: datetime, strategy: Strategy) -> DataFrame:
-    """Raise the stops, replace the shortlist and return it as read back."""
-    store, ledger = warehouse.candles(), warehouse.ledger()
-    if store.is_new:
-        raise FileNotFoundError(f"there are no candles in {warehouse.data_dir} or {store.path}")
-    candles = cycle_candles(store, ledger.trades(), [as_of], strategy)
-    raise_stops(ledger, candles, as_of, strategy)
-    entries = screen.shortlist(screen.standings(candles, as_of, strategy), strategy)
-    return warehouse.shortlist().replace(entries, cycle_id(as_of, strategy))
+def unread_inserts(warehouse: Warehouse) -> DataFrame:
+    accepted = warehouse.shortlist_inserts().read().filter(F.isnull("reason")).drop("reason")
+    return unread(accepted, warehouse.shortlist_reads(with_landed=False).read())
 
 
 def resumed_positions(ledger: Ledger, recording: str, strategy: Strategy) -> DataFrame:

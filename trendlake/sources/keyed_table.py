@@ -22,7 +22,9 @@ class KeyedTable(Table):
 
     MAX_UPSERTS = 24
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], exists: str = "true", **options):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], exists: str = "true", **options
+    ):
         super().__init__(spark, path, schema, **options)
         self.key, self._exists = list(key), exists
 

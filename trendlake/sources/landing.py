@@ -31,7 +31,8 @@ def spread(payloads: DataFrame) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """The table's files as a stream, oldest first and at most ``max_files`` in a batch."""
-    reader = spark.readStream.schema(INPUTS[name])
+    # By default Spark would pass over a file whose modification time is a week behind the newest one's.
+    reader = spark.readStream.schema(INPUTS[name]).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # The file source takes a single file only if a glob names it.

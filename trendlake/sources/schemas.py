@@ -35,6 +35,7 @@ INPUTS = {
     "candles": CANDLES,
     "book_events": BOOK_EVENTS,
     "ticks": TICKS,
+    "tick_archive": TICKS,
     "trades": TRADES,
     "trade_changes": TRADE_CHANGES,
     "shortlist_entries": SHORTLIST,

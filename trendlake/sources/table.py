@@ -24,6 +24,7 @@ from trendlake.session import hadoop_path
 from trendlake.sources.schemas import column_types
 
 NOTHING, EVERYTHING = "nothing", "everything"
+RUN_TIME = "%Y%m%dT%H%M%S%f"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -55,7 +56,7 @@ class Commit(NamedTuple):
 
 def run_id(*parts: object) -> str:
     """A run's id, from whatever tells it apart from other runs."""
-    texts = (f"{part.astimezone(UTC):%Y%m%dT%H%M%S%f}" if isinstance(part, datetime) else str(part) for part in parts)
+    texts = (part.astimezone(UTC).strftime(RUN_TIME) if isinstance(part, datetime) else str(part) for part in parts)
     return "-".join(re.sub(r"\W", lambda odd: f"~{ord(odd[0]):x}", text, flags=re.ASCII) for text in texts)
 
 
@@ -253,7 +254,7 @@ class Table:
         return commit._replace(first_day=days[0], last_day=days[-1]) if days else commit
 
     def _publish(self, commit: Commit) -> None:
-        """Claim the commit's number by renaming a folder to it. A loser's folder stays, or lands inside the winner's."""
+        """Claim the commit's number by renaming a folder to it. A loser's stays, or lands inside the winner's."""
         self._touch(f"_claims/_{commit.attempt}/{'.'.join(commit)}")
         file_system, draft = hadoop_path(self.spark, f"{self.path}/_claims/_{commit.attempt}")
         file_system.rename(draft, hadoop_path(self.spark, f"{self.path}/_claims/{commit.number}")[1])

@@ -2,22 +2,26 @@
 
 import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.session import scratch_folder
 from trendlake.sources import schemas
+from trendlake.sources.candle_store import CandleStore
 from trendlake.sources.keyed_table import KeyedTable
 from trendlake.sources.landing import has_input, read_input
-from trendlake.sources.table import Commit, Table
+from trendlake.sources.table import RUN_TIME, Commit, Table, part_of, run_id
 
-# Beyond a trade's own columns: why it was removed, the shortlist run that it came from, and where in which recording
-# tracking stands.
+# Beyond a trade's own columns: why it was removed, the shortlist run that it came from, where in which recording
+# tracking stands, and the version of the logged write that set each column.
 _BOOKKEEPING = (
-    "removed string, listed_at timestamp, since timestamp, last_bid double, paused boolean, "
-    "recording string, last_seq bigint, last_msg_idx int"
+    "removed string, listed_at timestamp, since timestamp, last_bid double, paused boolean, recording string, "
+    f"last_seq bigint, last_msg_idx int, versions struct<{','.join(f'{name}:int' for name in schemas.TRADE_VALUES)}>"
 )
+# The recordings that jobs derive, and their schemas. The seq values of any two recordings are unrelated.
+RECORDINGS = {"feed_events": schemas.BOOK_EVENTS, "replayed_ticks": schemas.TICKS, "live_ticks": schemas.TICKS}
 _FEED_LAYOUT = {"time_column": "ts", "sort_by": schemas.MESSAGE_KEY, "shards": 32}
 _QUARANTINE_KEYS = {
     "raw_tickers": ["fetch_id"],
@@ -57,6 +61,29 @@ class EventLog(Table):
         return [commit for commit in live if commit.run in self._confirmed or not commit.run.startswith(self.TRACKING)]
 
 
+class Shortlist(Table):
+    """One list for every instant at which one was made, even an empty one. That of the latest instant stands."""
+
+    def publish(self, entries: DataFrame, as_of: datetime) -> DataFrame:
+        """Store the list of ``as_of``, in place of any made for that instant before, and return it as read back."""
+        return self.replace(entries, part_of(run_id("list", as_of)))
+
+    def at(self, as_of: datetime) -> DataFrame:
+        """The list that was published for ``as_of``."""
+        return self.written_by(self._lists()[as_of].run)
+
+    @property
+    def listed_at(self) -> datetime | None:
+        return max(self._lists(), default=None)
+
+    def _lists(self) -> dict[datetime, Commit]:
+        stamps = {commit.run.split("-")[1]: commit for commit in self._commits if commit.run.startswith("list-")}
+        return {datetime.strptime(stamp, RUN_TIME).replace(tzinfo=UTC): commit for stamp, commit in stamps.items()}
+
+    def _live_commits(self) -> list[Commit]:
+        return [lists[max(lists)]] if (lists := self._lists()) else super()._live_commits()
+
+
 class Warehouse:
     """Input tables in ``data_dir``, which are never written to, and maintained tables in ``out_dir``.
 
@@ -79,14 +106,11 @@ class Warehouse:
         return read_input(self.spark, self.data_dir, name)
 
     def read(self, name: str) -> DataFrame:
-        """An input table as the jobs have left it in ``out_dir``, or as it was landed if they have not written it."""
-        maintained = {
-            "candles": self.candles,
-            "trades": self.ledger,
-            "book_events": self.book_events,
-            "ticks": self.ticks,
-        }
-        if self._out_dir is None or (table := maintained[name]()).is_new:
+        """The candles or trades as the jobs have left them, a recording that a job derived, or else a landed table."""
+        if name in RECORDINGS:
+            return self._existing(self.recording(name)).read()
+        maintained = {"candles": self.candles, "trades": self.ledger}
+        if name not in maintained or self._out_dir is None or (table := maintained[name]()).is_new:
             return self.input(name)
         rows = table.trades() if isinstance(table, Ledger) else table.read()
         return rows.select(*schemas.column_types(schemas.INPUTS[name]))
@@ -97,9 +121,12 @@ class Warehouse:
     def keyed_table(self, name: str, schema: str, key: Sequence[str], **options) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, **options)
 
-    def candles(self) -> Table:
-        layout = {"time_column": "timestamp", "sort_by": schemas.CANDLE_LAYOUT}
-        return self.table("candles", schemas.CANDLES, opening=self._opening("candles"), **layout)
+    def candles(self) -> CandleStore:
+        return CandleStore(self.spark, f"{self.folder}/candles", self._opening("candles"))
+
+    def stored_candles(self) -> CandleStore:
+        """The candle store, for a job that would be a mistake without one."""
+        return self._existing(self.candles())
 
     def ledger(self) -> Ledger:
         return Ledger(self.spark, f"{self.folder}/ledger", self._opening("trades"))
@@ -110,17 +137,20 @@ class Warehouse:
     def stop_history(self) -> KeyedTable:
         return self.keyed_table("stop_history", schemas.STOP_HISTORY, ["id"])
 
-    def shortlist(self) -> Table:
-        return self.table("shortlist", schemas.SHORTLIST, opening=self._opening("shortlist_entries"))
+    def shortlist(self) -> Shortlist:
+        opening = self._opening("shortlist_entries")
+        return Shortlist(self.spark, f"{self.folder}/shortlist", schemas.SHORTLIST, opening=opening)
 
-    def shortlist_reads(self) -> Table:
-        return self.table("shortlist_reads", schemas.SHORTLIST_READS, opening=self._opening("shortlist_reads"))
+    def shortlist_inserts(self) -> Table:
+        """Entries made by hand, which stand beside the list until the next one. Refused ones have a ``reason``."""
+        return self.table("shortlist_inserts", f"{schemas.SHORTLIST}, reason string")
 
-    def book_events(self) -> Table:
-        return self.table("book_events", schemas.BOOK_EVENTS, **_FEED_LAYOUT)
+    def shortlist_reads(self, with_landed: bool = True) -> Table:
+        opening = self._opening("shortlist_reads") if with_landed else None
+        return self.table("shortlist_reads", schemas.SHORTLIST_READS, opening=opening)
 
-    def ticks(self) -> Table:
-        return self.table("ticks", schemas.TICKS, **_FEED_LAYOUT)
+    def recording(self, name: str) -> Table:
+        return self.table(name, RECORDINGS[name], **_FEED_LAYOUT)
 
     def quarantine(self, source: str) -> Table:
         """The rejected rows of the input table ``source``, each with its ``reason``."""
@@ -135,5 +165,10 @@ class Warehouse:
     def new_model_dir(self, name: str) -> str:
         return f"{self.folder}/models/{name}/{uuid.uuid4().hex}"
 
+    def _existing(self, table: Table) -> Table:
+        if table.is_new:
+            raise FileNotFoundError(f"{table.path} has not been written, and {self.data_dir} has nothing in its place")
+        return table
+
     def _opening(self, name: str) -> DataFrame | None:
         return self.input(name) if has_input(self.spark, self.data_dir, name) else None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.clock import time_span
 from trendlake.operators import charts, indicators, ratchet, screen
 from trendlake.operators.candles import newest
-from trendlake.plans import steps
+from trendlake.plans import history, steps
 from trendlake.session import materialize
 from trendlake.settings import PRODUCTION, Strategy
 from trendlake.sources.schemas import CANDLE_KEY, CANDLES, SERIES_KEY
@@ -33,9 +33,9 @@ def incremental_refresh(
 ) -> DataFrame:
     """Run a refresh cycle for every fetch run that arrives: append candles, raise stops and replace the shortlist.
 
-    Runs must arrive whole and in order; responses of a run that is over still add their candles. ``cycles`` logs
-    every cycle, even one that lists nothing. The result is ``cycle_reports``: each cycle's shortlist and the highest
-    stop of each traded quote after it.
+    Runs must arrive whole and in order; responses of a run that is over still add their candles. Every cycle
+    publishes its shortlist, even an empty one, and raises the stops unless a batch job did so for the same instant.
+    The result is ``cycle_reports``: each cycle's shortlist and the highest stop of each traded quote after it.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
 
@@ -58,10 +58,12 @@ def _run_cycles(warehouse: Warehouse, responses: DataFrame, runs: list[datetime]
     """Run several cycles as one plan, so that catching up does not scan the history once per cycle."""
     run, store, ledger = steps.cycle_id(runs[-1], strategy), warehouse.candles(), warehouse.ledger()
     new_candles = materialize(steps.unstored_candles(store, responses))
-    candles = steps.cycle_candles(store, ledger.trades(), runs, strategy, new_candles)
+    candles = history.cycle_candles(store, ledger.trades(), runs, strategy, new_candles)
     standings = materialize(screen.standings_by_run(candles, runs, strategy))
     entries = screen.shortlist(standings, strategy).withColumn("run_at", F.col("timestamp"))
-    raised = ratchet.raise_by_run(ledger.trades(), standings, runs, strategy)
+    due = [instant for instant in runs if not ledger.has_run(steps.cycle_id(instant, strategy))]
+    prices = standings.filter(F.col("as_of").isin(due))
+    raised = materialize(ratchet.raise_by_run(ledger.trades(), prices, runs, strategy))
     stops = raised.groupBy("run_at", "quote").agg(F.max("target").alias("trade_target"))
     every_run = warehouse.spark.range(1).select(F.explode(F.lit(runs)).alias("run_at"))
     counts = (
@@ -70,11 +72,12 @@ def _run_cycles(warehouse: Warehouse, responses: DataFrame, runs: list[datetime]
         .agg(F.count("quote").alias("entries"))
     )
 
-    is_last = F.col("run_at") == runs[-1]
     warehouse.table("cycle_reports", CYCLE_REPORTS).append(entries.join(stops, ["run_at", "quote"], "full"), run)
-    warehouse.shortlist().replace(entries.filter(is_last), run)
-    ledger.upsert(raised.filter(is_last), run)
-    store.append(new_candles, run)
+    shortlist = warehouse.shortlist()
+    for instant in runs:
+        ledger.upsert(raised.filter(F.col("run_at") == instant), steps.cycle_id(instant, strategy))
+        shortlist.publish(entries.filter(F.col("run_at") == instant), instant)
+    store.append(new_candles)
     warehouse.table("cycles", CYCLES).append(counts, run)
 
 

@@ -2,7 +2,7 @@
 
 Rows may come in any order, repeated, and arbitrarily late. Remembering every row in a state store would not scale,
 and a watermark would drop the late ones. The jobs therefore archive narrow rows by day, and each batch recomputes
-only the results around its own times. Where a bound on lateness is known, the windowed jobs can use a watermark.
+only the results around its own rows. Archives and results are partitioned by day, and a batch touches only its days.
 """
 
 from collections.abc import Callable
@@ -11,11 +11,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import QUARTER_HOUR, shifted, time_span
+from trendlake.functions.clock import (
+    LAST_MILLISECOND,
+    QUARTER_HOUR,
+    days_of,
+    floor_time,
+    from_micros,
+    shifted,
+    time_span,
+    utc_day,
+)
 from trendlake.functions.prices import market_name
 from trendlake.operators import feed, frames, ticks, trade_ticks
 from trendlake.operators.admission import ENTRY_KEY
-from trendlake.session import materialize
+from trendlake.session import materialize, measured
 from trendlake.settings import PRODUCTION, Strategy
 from trendlake.sources.keyed_table import KeyedTable
 from trendlake.sources.landing import spread
@@ -41,16 +50,9 @@ ENTRY_CHANCES = (
 )
 
 
-def _reach(arrived: DataFrame, time_column: str, before: timedelta, after: timedelta) -> DataFrame:
-    """For each market in a batch, the span from ``before`` its earliest row to ``after`` its latest."""
-    return arrived.groupBy("market").agg(
-        shifted(F.min(time_column), -before).alias("reach_from"), shifted(F.max(time_column), after).alias("reach_to")
-    )
-
-
-def _within(rows: DataFrame, time_column: str, reach: DataFrame) -> DataFrame:
-    inside = F.col(time_column).between(F.col("reach_from"), F.col("reach_to"))
-    return rows.join(reach, "market").filter(inside).select(rows.columns)
+def _within(rows: DataFrame, time_column: str, cells: DataFrame, seconds: int) -> DataFrame:
+    placed = rows.withColumn("cell", floor_time(time_column, seconds))
+    return placed.join(cells, ["market", "cell"], "left_semi").drop("cell")
 
 
 def _refresh_windows(
@@ -58,47 +60,41 @@ def _refresh_windows(
     run: str,
     archive: Table,
     windows: KeyedTable,
-    width: timedelta,
+    seconds: int,
     aggregate: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Archive a batch, recompute the windows that its rows can fall in, and return the batch as archived.
 
-    ``aggregate`` gives rows with a ``market``, and the last column of the windows' key is their start.
+    ``aggregate`` gives windows of ``seconds`` with a ``market``, and the time column of ``windows`` is their start.
     """
     is_first, time_column = archive.is_new, archive.time_column
     arrived = archive.append(batch, run)
     if is_first:
         changed = aggregate(arrived.distinct())
     else:
-        days = archive.read(time_span(arrived, time_column, margin=width))
-        nearby = _within(days, time_column, _reach(arrived, time_column, width, width))
-        changed = _within(
-            aggregate(nearby.distinct()), windows.key[-1], _reach(arrived, time_column, width, timedelta())
-        )
+        # A row falls in windows that start in its own cell of time or the one before, and those end by the next.
+        own = measured(arrived.select("market", floor_time(time_column, seconds).alias("cell")).distinct())
+        before, after = (own.withColumn("cell", shifted("cell", timedelta(seconds=by))) for by in (-seconds, seconds))
+        starts, reach = own.union(before), own.union(before).union(after)
+        ends = shifted("cell", timedelta(seconds=seconds, microseconds=-1))
+        days = archive.read_days(days_of(reach, F.explode(F.sequence(utc_day("cell"), utc_day(ends)))))
+        nearby = _within(days, time_column, reach, seconds)
+        changed = _within(aggregate(nearby.distinct()), windows.time_column, starts, seconds)
     windows.upsert(changed, run)
     return arrived
 
 
-def _upsert_updates(warehouse: Warehouse, name: str, updates: DataFrame, table: KeyedTable, pace: Pace) -> None:
-    # The batch is computed even if the table has it already, because that is what advances the state store.
-    run_stream(warehouse, name, updates, lambda batch, run: table.upsert(materialize(batch), run), pace, "update")
-
-
 def stream_tick_bars(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
     pace: Pace = DRAIN,
-    watermark: str | None = None,
     strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
-    """Build quarter-hour bid candles in ``tick_bars`` from the live ticks, correcting them when late ticks arrive.
-
-    With a ``watermark`` such as "1 hour", no archive is kept and ticks later than that may be left out.
-    """
+    """Build quarter-hour bid candles in ``tick_bars`` from the live ticks, correcting them when late ticks arrive."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    bars = warehouse.keyed_table("tick_bars", BARS, ["market", "bar_start"])
+    bars = warehouse.keyed_table("tick_bars", BARS, ["market", "bar_start"], time_column="bar_start")
     archive = warehouse.table("state/bar_ticks", QUOTES, time_column="ts")
     quotes = ticks.quotes(arrivals(warehouse, "ticks", pace))
 
@@ -106,39 +102,26 @@ def stream_tick_bars(
         return ticks.bid_bars(distinct_quotes, strategy, QUARTER_HOUR)
 
     def handle(batch: DataFrame, run: str) -> None:
-        _refresh_windows(batch, run, archive, bars, timedelta(seconds=QUARTER_HOUR), aggregate)
+        _refresh_windows(batch, run, archive, bars, QUARTER_HOUR, aggregate)
 
-    if watermark:
-        updates = aggregate(quotes.withWatermark("ts", watermark).dropDuplicates())
-        _upsert_updates(warehouse, "watermarked_bars", updates, bars, pace)
-    else:
-        run_stream(warehouse, "bars", quotes, handle, pace)
+    run_stream(warehouse, "bars", quotes, handle, pace)
     return bars.read()
 
 
 def stream_feed_health(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN, watermark: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Count each subscription's traffic over a sliding half hour in ``feed_health``, and quarantine malformed frames.
-
-    With a ``watermark`` such as "1 hour", frames are only counted, and those later than that may be left out.
-    """
+    """Count each subscription's traffic over a sliding half hour in ``feed_health``, and quarantine bad frames."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    health = warehouse.keyed_table("feed_health", HEALTH, ["market", "window_start"])
+    health = warehouse.keyed_table("feed_health", HEALTH, ["market", "window_start"], time_column="window_start")
     archive = warehouse.table("state/frame_headers", FRAME_HEADERS, time_column="received_at")
-    raw_frames, width = arrivals(warehouse, "raw_frames", pace), timedelta(seconds=feed.HEALTH_WINDOW_SECONDS)
 
     def handle(batch: DataFrame, run: str) -> None:
         headers = feed.frame_headers(frames.parse_frames(spread(batch)))
-        arrived = _refresh_windows(headers, run, archive, health, width, feed.traffic_windows)
+        arrived = _refresh_windows(headers, run, archive, health, feed.HEALTH_WINDOW_SECONDS, feed.traffic_windows)
         warehouse.reject("raw_frames", frames.malformed(arrived))
 
-    if watermark:
-        distinct = raw_frames.withWatermark("received_at", watermark).dropDuplicates(["frame_id", "received_at"])
-        updates = feed.traffic_windows(feed.frame_headers(frames.parse_frames(distinct)))
-        _upsert_updates(warehouse, "watermarked_health", updates, health, pace)
-    else:
-        run_stream(warehouse, "health", raw_frames, handle, pace)
+    run_stream(warehouse, "health", arrivals(warehouse, "raw_frames", pace), handle, pace)
     return health.read()
 
 
@@ -154,14 +137,22 @@ def stream_feed_sessions(
 
     A silence of more than ``max_silence`` seconds ends a spell, unless a late frame fills it afterwards.
     """
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    sessions = warehouse.keyed_table("feed_sessions", SESSIONS, ["market"])
+    warehouse, key, silence = Warehouse(spark, data_dir, out_dir), ["market", "last_at"], timedelta(seconds=max_silence)
+    sessions = warehouse.keyed_table("feed_sessions", SESSIONS, key, time_column="last_at", exists="frames > 0")
     counted = warehouse.table("state/session_frames", FRAME_TIMES, time_column="received_at")
 
     def handle(batch: DataFrame, run: str) -> None:
         unseen = counted.append_new(batch.distinct(), ["frame_id", "received_at"], run)
-        known = sessions.read().join(unseen.select("market").distinct(), "market", "left_semi")
-        sessions.upsert(feed.extend_sessions(known, unseen, max_silence), run)
+        reach = unseen.groupBy("market").agg(
+            shifted(F.min("received_at"), -silence).alias("reach_from"),
+            shifted(F.max("received_at"), silence).alias("reach_to"),
+        )
+        recent = sessions.read((time_span(reach, "reach_from")[0], from_micros(LAST_MILLISECOND * 1000)))
+        near = recent.join(reach, "market").filter("last_at >= reach_from AND first_at <= reach_to")
+        near = near.select(recent.columns)
+        extended = materialize(feed.extend_sessions(near, unseen, max_silence))
+        absorbed = near.join(extended, key, "left_anti").withColumn("frames", F.lit(0))
+        sessions.upsert(extended.subtract(near).unionByName(absorbed), run)
 
     run_stream(warehouse, "sessions", arrivals(warehouse, "raw_frames", pace).drop("payload"), handle, pace)
     return sessions.read()
@@ -180,7 +171,7 @@ def stream_signal_quotes(
     Both streams go into one archive, in which an entry is a window that starts at its own timestamp.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    chances = warehouse.keyed_table("entry_chances", ENTRY_CHANCES, ENTRY_KEY)
+    chances = warehouse.keyed_table("entry_chances", ENTRY_CHANCES, ENTRY_KEY, time_column="timestamp")
     archive = warehouse.table("state/signal_quotes", f"{QUOTES}, quote string, target double", time_column="ts")
     market = market_name(F.lit(strategy.base)).alias("market")
     entries = arrivals(warehouse, "shortlist_entries", pace).select(
@@ -193,7 +184,7 @@ def stream_signal_quotes(
         return trade_ticks.entry_chances(listed, rows, strategy).select("*", market)
 
     def handle(batch: DataFrame, run: str) -> None:
-        _refresh_windows(batch, run, archive, chances, timedelta(seconds=strategy.admission_seconds), match)
+        _refresh_windows(batch, run, archive, chances, strategy.admission_seconds, match)
 
     run_stream(warehouse, "signal_quotes", both, handle, pace)
     return chances.read()

@@ -33,7 +33,6 @@ def run_stream(
     rows: DataFrame,
     handle: Callable[[DataFrame, str], object],
     pace: Pace,
-    mode: str = "append",
 ) -> None:
     """Call ``handle`` with every batch of ``rows`` and a run id that a retry of the batch gets again.
 
@@ -55,8 +54,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{warehouse.folder}/checkpoints/{name}")
+        rows.writeStream.option("checkpointLocation", f"{warehouse.folder}/checkpoints/{name}")
         .foreachBatch(on_batch)
         .trigger(**trigger)
         .start()

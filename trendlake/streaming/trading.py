@@ -60,7 +60,7 @@ def _track_batch(warehouse: Warehouse, ticks: DataFrame, recording: str, run: st
 def stream_top_of_book(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Keep every order book live, and append the best bid and ask after each message to ``ticks``.
+    """Keep every order book live, and append the best bid and ask after each message to ``live_ticks``.
 
     Batches must hold whole messages. A message at or before the last one applied to its market is ignored.
     """
@@ -68,11 +68,11 @@ def stream_top_of_book(
 
     def handle(batch: DataFrame, run: str) -> None:
         books = LiveBooks(warehouse, "books", materialize(batch, spark))
-        warehouse.ticks().append(books.ticks(), run)
+        warehouse.recording("live_ticks").append(books.ticks(), run)
         books.save(run)
 
     run_stream(warehouse, "books", arrivals(warehouse, "book_events", pace), handle, pace)
-    return warehouse.ticks().read()
+    return warehouse.recording("live_ticks").read()
 
 
 def stream_trade_lifecycle(
@@ -135,15 +135,21 @@ def stream_ledger_upsert(
 ) -> DataFrame:
     """Keep the ledger and ``position_summary`` current from trade writes that arrive late, repeated and in any order.
 
-    A streaming aggregation holds one row per trade with the highest version of each column.
+    The ledger knows the version of each column, so the stream holds no state. A batch sums up only its own markets.
     """
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    summary = warehouse.table("position_summary", POSITION_SUMMARY, opening=position_summary(warehouse.read("trades")))
-
-    def handle(net: DataFrame, run: str) -> None:
-        ledger = warehouse.ledger()
-        ledger.upsert(changed_rows(ledger.read(), materialize(net, spark)), run)
-        summary.replace(position_summary(ledger.trades()), run)
+    warehouse, market = Warehouse(spark, data_dir, out_dir), ["base", "quote"]
+    summary = warehouse.keyed_table("position_summary", POSITION_SUMMARY, market, exists="n_open IS NOT NULL")
+    summary.replace(position_summary(warehouse.ledger().trades()))
 
-    run_stream(warehouse, "ledger", net_changes(arrivals(warehouse, "trade_changes", pace)), handle, pace, "update")
+    def handle(batch: DataFrame, run: str) -> None:
+        ledger, net = warehouse.ledger(), materialize(net_changes(batch), spark)
+        # Ids rise with time, so their range lets the scan skip the old trades' row groups.
+        is_near = F.col("id").between(*net.agg(F.min("id"), F.max("id")).first())
+        before = ledger.before(run).read().filter(is_near).join(net, "id", "left_semi")
+        after = ledger.upsert(changed_rows(before, net), run)
+        touched = measured(before.select(market).union(after.select(market)).dropna().distinct())
+        sums = position_summary(ledger.trades().join(touched, market, "left_semi"))
+        summary.upsert(touched.join(sums, market, "left"), run)
+
+    run_stream(warehouse, "ledger_changes", arrivals(warehouse, "trade_changes", pace), handle, pace)
     return summary.read()
