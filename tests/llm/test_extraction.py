@@ -33,6 +33,7 @@ LAYOUTS = [
     <div class="e"><h3>More</h3><ul><li><a href="/1">{FIRST}</a></li></ul></div></div>
     <div class="f">© 2020</div></div>""",
     f"<table><tr><td>{LINKS}</td><td>{STORY}</td></tr><tr><td>© The Courier, {LINKS}</td></tr></table>",
+    f"<main><article>{STORY}</article><section><h2>Comments (9)</h2>{f'<p>{REMARK}</p>' * 9}</section></main>",
     STORY,
 ]
 

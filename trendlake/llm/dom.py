@@ -47,6 +47,9 @@ _HINTS = {
 _NOTICE = re.compile(
     r"©|\b(?:cookies?|subscribe|newsletter|advertisement|sponsored|sign (?:in|up)|comments?|reply)\b", re.I
 )
+_THREAD_HEADING = re.compile(
+    r"(?:\w+ )?(?:comments?|responses?|replies|discussion|kommentare|commentaires|comentarios)[\W\d]*", re.I
+)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr html head body".split())
 _RAW_TEXT = frozenset("script style textarea title".split())
 _NOT_TEXT = _RAW_TEXT | frozenset("audio canvas iframe noscript object select svg template video".split())
@@ -191,7 +194,7 @@ class Pages:
 
     def features(self) -> np.ndarray:
         """A row per node: what element it is, what its attributes hint, and how much of what kind of text it holds."""
-        forest, parts, hints, total = self.forest, self._parts, self._hints, self.forest.subtree_sums
+        forest, parts, hints, total = self.forest, self._parts, self._hints.copy(), self.forest.subtree_sums
         sizes = np.diff(self.bounds)
         root = np.repeat(self.bounds[:-1], sizes)
         parent = np.maximum(forest.parents, root)
@@ -206,6 +209,10 @@ class Pages:
         def share_of_page(amounts: np.ndarray) -> np.ndarray:
             return amounts / np.repeat(np.maximum(np.maximum.reduceat(amounts, self.bounds[:-1]), 1e-9), sizes)
 
+        # An element that opens with a heading such as "3 comments" is as good as named after them.
+        headings = np.flatnonzero(is_part("heading")[parent] & (parent == parent[parent] + 1))
+        threads = [node for node in headings if _THREAD_HEADING.fullmatch(self.texts[node])]
+        hints[parent[parent[threads]]] |= _HINT_BITS["comments"]
         is_marked = (hints & _AGAINST > 0) | is_part("navigation", "aside", "header", "footer", "form")
         # Prose is text outside links. It counts less under each element that is marked as something else.
         weight = 0.1 ** np.minimum(forest.path_sums(is_marked), 4)
@@ -216,6 +223,12 @@ class Pages:
         direct_prose = share_of_page(np.bincount(holder, own_prose, len(parts)))
         holds_most = total(direct_prose == 1) > 0
         title = share_of_page(total(is_part("title") * weight))
+        # A story is the smallest element that holds both the best title and a sentence of prose.
+        sentences = is_sentence & (weight == 1) & ~is_part("title")[parent]
+        holds_story = (title > 0.5) & (total(sentences * own_prose) > 0)
+        is_story = holds_story & (total(holds_story) == 1)
+        in_story = forest.path_sums(is_story) > 0
+        titles_so_far = np.cumsum(is_part("title") & (title > 0.5))
         is_semantic = is_part("article", "main")
         semantic_below, semantic_above = total(is_semantic) > 0, forest.path_sums(is_semantic) > 0
         columns = [
@@ -237,6 +250,10 @@ class Pages:
             holds_most,
             title,
             np.bincount(parent, is_part("title"), len(parts)) > 0,
+            (titles_so_far == titles_so_far[root]) & (title[root] > 0) & (title <= 0.5),
+            is_story,
+            in_story,
+            holds_story[root] & ~holds_story & ~in_story,
             semantic_below,
             semantic_above,
             semantic_below[root] & ~semantic_below & ~semantic_above,

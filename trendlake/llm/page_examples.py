@@ -76,25 +76,31 @@ class _Page:
             inner = f"<div>{inner}</div>"
         return inner
 
+    def cell(self, inner: str) -> str:
+        """In a layout table, the cell often stands in for the part's own element."""
+        is_one_division = inner.startswith("<div") and inner.endswith("</div>") and inner.count("<div") == 1
+        return "<td>" + (inner.partition(">")[2].removesuffix("</div>") if is_one_division else inner)
+
     def html(self) -> str:
         column = self.some(self.menu, self.advert, each=0.15) + (self.article() if self.chance(0.97) else "")
         column += self.some(self.comments, self.links, self.advert, self.form, each=0.25)
         if self.chance(0.5):
             column = self.marked("main", column)
         columns = self.random.sample([column, self.some(self.sidebar, each=0.5)], 2)
-        if not self.is_semantic and self.chance(0.15):
-            middle = "<table><tr>" + "".join(f"<td>{cell}</td>" for cell in columns) + "</tr></table>"
-        else:
-            middle = self.wrapped("".join(columns), 0.35)
         top = self.some(self.masthead, self.menu, each=0.7) + self.some(self.notice, self.advert, each=0.4)
-        body = top + middle + self.some(self.footer, each=0.9) + self.some(self.notice, each=0.15)
+        bottom = self.some(self.footer, each=0.9) + self.some(self.notice, each=0.15)
+        if not self.is_semantic and self.chance(0.2):
+            rows = ([top], columns, [bottom])
+            body = "<table>" + "".join("<tr>" + "".join(map(self.cell, row)) for row in rows) + "</table>"
+        else:
+            body = top + self.wrapped("".join(columns), 0.35) + bottom
         if self.chance(0.1):
             # Some sites put everything in a form, or name the wrapper after what else it holds.
             body = self.random.choice(["<form>{}</form>", '<div class="has-sidebar">{}</div>']).format(body)
         return f"<!DOCTYPE html><html><head><title>{self.words(2, 6)}</title></head><body>{self.wrapped(body, 0.25)}"
 
     def article(self) -> str:
-        title = self.block("h1", self.words(2, 10)) if self.chance(0.9) else ""
+        title = self.block("h1" if self.chance(0.85) else "h2", self.words(2, 10)) if self.chance(0.9) else ""
         title += self.some(self.byline, each=0.25)
         if self.chance(0.15):
             title = self.marked("heading", title)
