@@ -10,7 +10,7 @@ from trendlake.functions.clock import from_micros
 from trendlake.operators import screen
 from trendlake.operators.candles import newest, only_quotes, traded_series
 from trendlake.operators.ledger import is_unclosed
-from trendlake.session import measured
+from trendlake.session import materialize, measured
 from trendlake.settings import Strategy
 from trendlake.sources.candle_store import CandleStore
 
@@ -68,5 +68,5 @@ def _with_older(
         needy = measured(needy)
         span = needy.agg(F.min("first"), F.max("last")).first()
         older = only_quotes(store.read(tuple(map(from_micros, span))), needy)
-    needed = newest(traded_series(older, strategy), ["quote"], rows).drop("age")
+    needed = materialize(newest(traded_series(older, strategy), ["quote"], rows).drop("age"))
     return recent.unionByName(needed, allowMissingColumns=True)

@@ -70,8 +70,9 @@ def raise_stops(ledger: Ledger, candles: DataFrame, as_of: datetime, strategy: S
 
 def refresh(warehouse: Warehouse, as_of: datetime, strategy: Strategy) -> DataFrame:
     """Raise the stops unless that was done for ``as_of``, publish its shortlist anew and return that as read back."""
-    ledger = warehouse.ledger()
-    candles = history.cycle_candles(warehouse.stored_candles(), ledger.trades(), [as_of], strategy)
+    store, ledger = warehouse.stored_candles(), warehouse.ledger()
+    store.save_extents()
+    candles = history.cycle_candles(store, ledger.trades(), [as_of], strategy)
     raise_stops(ledger, candles, as_of, strategy)
     return warehouse.shortlist().publish(screen.shortlist(screen.standings(candles, as_of, strategy), strategy), as_of)
 

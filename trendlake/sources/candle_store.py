@@ -1,14 +1,16 @@
 """The candle store, which knows how far each series reaches so that readers can leave its history alone."""
 
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.sources.schemas import CANDLE_LAYOUT, CANDLES, SERIES_KEY
-from trendlake.sources.table import Commit, Table
+from trendlake.sources.table import Commit, ConcurrentWriteError, Table
 
 EXTENTS = "base string, quote string, period int, first timestamp, newest timestamp"
+_OPENING = "0"  # sorts before the number of every commit
 
 
 class CandleStore(Table):
@@ -23,17 +25,27 @@ class CandleStore(Table):
 
     def extents(self) -> DataFrame:
         stored, prefix = self._stored_extents(), self._extents_run("")
-        runs = stored.runs
-        covered = max((commit.number for commit in self._commits if prefix + commit.number in runs), default=None)
+        numbers = {run.removeprefix(prefix) for run in stored.runs}
+        covered = max(numbers.intersection(self._numbers()), default=None)
         rows = self._scan([commit for commit in self._commits if commit.number > covered]) if covered else self.read()
         known = rows.select(*SERIES_KEY, *(F.col("timestamp").alias(name) for name in ("first", "newest")))
         if covered:
             known = known.unionByName(stored.written_by(prefix + covered))
         return known.groupBy(*SERIES_KEY).agg(F.min("first").alias("first"), F.max("newest").alias("newest"))
 
+    def save_extents(self) -> None:
+        """Bring the stored extents up to date, unless they are, or another job is doing so."""
+        stored, run = self._stored_extents(), self._extents_run(self._numbers()[-1])
+        if not stored.has_run(run):
+            with suppress(ConcurrentWriteError):
+                stored.replace(self.extents(), run)
+
     def _publish(self, commit: Commit) -> None:
         super()._publish(commit)
-        self._stored_extents().replace(self.extents(), self._extents_run(commit.number))
+        self.save_extents()
+
+    def _numbers(self) -> list[str]:
+        return [_OPENING, *(commit.number for commit in self._commits)]
 
     def _stored_extents(self) -> Table:
         return Table(self.spark, f"{self.path}_extents", EXTENTS)

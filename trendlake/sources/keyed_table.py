@@ -1,12 +1,11 @@
 """Tables that are updated by key."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlake.sources.table import NOTHING, Commit, Table, part_of
+from trendlake.sources.table import NOTHING, Commit, Days, Table, part_of
 
 _MERGE = "merge"
 
@@ -54,8 +53,8 @@ class KeyedTable(Table):
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
         return rows.withColumn("_age", age).filter("_age = 1").drop("_age")
 
-    def _current(self, ranges: Sequence[tuple[date, date]] | None) -> DataFrame:
-        rows, layers = super()._current(ranges), self._upserts()
+    def _current(self, days: Days | None) -> DataFrame:
+        rows, layers = super()._current(days), self._upserts()
         if not self._reads_opening() and len(layers) == len(self._live_commits()):
             layers = layers[1:]
         if layers:

@@ -7,16 +7,14 @@ own write and does not repeat it.
 """
 
 import copy
-import operator
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
-from datetime import UTC, date, datetime, timedelta
-from functools import reduce
+from datetime import UTC, date, datetime
 from itertools import takewhile
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.clock import time_span, utc_day
@@ -54,6 +52,21 @@ class Commit(NamedTuple):
             yield from (date.fromordinal(day).isoformat() for day in range(first, last + 1))
 
 
+class Days(NamedTuple):
+    """The UTC days from ``first`` to ``last``, or ``only`` some of them."""
+
+    first: date
+    last: date
+    only: Collection[date] | None = None
+
+    def may_be_in(self, commit: Commit) -> bool:
+        ranges = [(self.first, self.last)] if self.only is None else zip(self.only, self.only)
+        return any(commit.first_day <= str(last) and str(first) <= commit.last_day for first, last in ranges)
+
+    def hold(self, day: Column) -> Column:
+        return day.between(self.first, self.last) if self.only is None else day.isin(list(self.only))
+
+
 def run_id(*parts: object) -> str:
     """A run's id, from whatever tells it apart from other runs."""
     texts = (part.astimezone(UTC).strftime(RUN_TIME) if isinstance(part, datetime) else str(part) for part in parts)
@@ -109,13 +122,12 @@ class Table:
         """All rows, or those whose time lies in the inclusive ``span``."""
         if span is None:
             return self._current(None).select(self.columns)
-        first, last = (moment.astimezone(UTC).date() for moment in span)
-        return self._current([(first, last)]).filter(F.col(self.time_column).between(*span)).select(self.columns)
+        days = Days(*(moment.astimezone(UTC).date() for moment in span))
+        return self._current(days).filter(F.col(self.time_column).between(*span)).select(self.columns)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some UTC days, however far apart."""
-        firsts, lasts = (sorted(day for day in days if day + timedelta(step) not in days) for step in (-1, 1))
-        return self._current(list(zip(firsts, lasts))).select(self.columns)
+        return self._current(Days(min(days, default=date.max), max(days, default=date.max), days)).select(self.columns)
 
     def before(self, run: str) -> Self:
         """The table as it stood before ``run`` wrote to it, for reading."""
@@ -192,14 +204,10 @@ class Table:
             return self.spark.range(1).select(nulls).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, commits))
 
-    def _current(self, ranges: Sequence[tuple[date, date]] | None) -> DataFrame:
-        """The rows, of all days or some ``ranges`` of them, that no later write has replaced, each with its commit."""
-
-        def is_wanted(commit: Commit) -> bool:
-            return any(commit.first_day <= str(last) and str(first) <= commit.last_day for first, last in ranges)
-
+    def _current(self, days: Days | None) -> DataFrame:
+        """The rows, of all or some ``days``, that no later write has replaced, each with the name of its commit."""
         live = self._live_commits()
-        rows = self._scan(live if ranges is None else list(filter(is_wanted, live)))
+        rows = self._scan(list(filter(days.may_be_in, live)) if days else live)
         if self._reads_opening():
             day = {"day": utc_day(self.time_column)} if self.time_column else {}
             rows = rows.unionByName(self._conform(self._opening).withColumns({"commit": F.lit("")} | day))
@@ -208,9 +216,7 @@ class Table:
             newest = F.map_from_arrays(F.lit(list(rewritten)), F.lit(list(rewritten.values())))
             oldest_valid = F.coalesce(F.try_element_at(newest, F.col("day").cast("string")), F.lit(""))
             rows = rows.filter(F.col("commit") >= oldest_valid)
-        if ranges is not None:
-            rows = rows.filter(reduce(operator.or_, (F.col("day").between(*days) for days in ranges), F.lit(False)))
-        return rows.select(*self.columns, "commit")
+        return (rows.filter(days.hold(F.col("day"))) if days else rows).select(*self.columns, "commit")
 
     def _reads_opening(self) -> bool:
         return self._opening is not None and all(commit.replaces != EVERYTHING for commit in self._commits)
