@@ -81,7 +81,7 @@ def judge(
     are each judged by their own text. Null labels are ignored, and an id that has both labels counts once, as good.
     Without labels only the base checks apply; an empty table gives no rows. Other columns are ignored.
     """
-    measures = materialize(measure(docs, strata))
+    measures = measure(docs, strata)
     return apply_cutoffs(measures, calibrate(measures, labels, control), control)
 
 
@@ -91,7 +91,7 @@ def drop_rejected(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
 
 
 def measure(docs: DataFrame, strata: Sequence[str] = ("lang",)) -> DataFrame:
-    """Per row: ``doc_id``, ``stratum``, the counts that the rules read, and ``base_failed``.
+    """Store, per row: ``doc_id``, ``stratum``, the counts that the rules read, and ``base_failed``.
 
     Words are parted by ASCII white space. ``n_dup_lines`` counts the lines with a word that equal an earlier line,
     and ``n_repeat_words`` the words in five-word windows that occur twice or more. The base checks need no labels:
@@ -118,7 +118,7 @@ def measure(docs: DataFrame, strata: Sequence[str] = ("lang",)) -> DataFrame:
     }
     measures = parts.select("doc_id", "stratum", *(count.cast("bigint").alias(name) for name, count in counts.items()))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return measures.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
+    return materialize(measures.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive))
 
 
 def calibrate(measures: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
