@@ -120,6 +120,13 @@ def test_large_ids_get_four_bytes_and_no_documents_no_files(spark, encode, tmp_p
     assert jobs.written_tokens(documents(spark, [])).collect() == []
 
 
+def test_written_records_are_never_overwritten(spark, encode, tmp_path):
+    token_records.write_records(documents(spark, [(1, "first")]), str(tmp_path))
+    with pytest.raises(FileExistsError):
+        token_records.write_records(documents(spark, [(1, "second")]), str(tmp_path))
+    assert token_records.read_records(spark, str(tmp_path)).first().ids == [*encode("first"), 0]
+
+
 @pytest.mark.parametrize("place", [2, 30, None], ids=["length", "payload", "cut off"])
 def test_damage_is_detected(spark, tmp_path, place):
     token_records.write_records(documents(spark, [(1, prose(1))]), str(tmp_path))

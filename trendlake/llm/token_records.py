@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from trendlake.llm import tasks
 from trendlake.llm.corpus import texts
 from trendlake.llm.encoding import ENCODING_CHUNK_BYTES, Encoder, share_tokenizer
-from trendlake.session import materialize
+from trendlake.session import hadoop_path, materialize
 
 MANIFEST = "file string, n_records bigint, n_tokens bigint, start bigint"
 _INDEX_ENTRY, _LENGTH, _CHECKSUM, _SEQUENCE = "<qQQ", "<Q", "<I", "<qB"
@@ -50,6 +50,9 @@ def write_records(
     table gives an empty manifest. Other columns are ignored.
     """
     spark = docs.sparkSession
+    file_system, manifest = hadoop_path(spark, f"{folder}/manifest")
+    if file_system.exists(manifest):
+        raise FileExistsError(f"{folder} holds token records already")
     tokenizer, uri = share_tokenizer(spark, tokenizer_path), tasks.task_uri(spark, folder)
 
     def sequences(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
