@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.by_hand import HandTrade
-from tests.rows import at, candle, frame_of, land, land_all, tick, trade, tuples
+from tests.rows import at, candle, event, feed_frame, frame_of, land, land_all, tick, trade, tuples
 from trendlake.cli import JOBS
 from trendlake.operators import admission, stops, tracking
 from trendlake.settings import PRODUCTION
@@ -205,3 +205,28 @@ def test_the_stop_history_answers_for_any_instant_and_is_written_once(spark, tmp
     lookups = (JOBS["stops_in_force"](spark, *folders, as_of=at(second)) for second in (9, 20, 399, 400))
     found = [tuples(stop, "target") for stop in lookups]
     assert found == [[(99.9,)], [(0.995 * 101,)], [(0.995 * 101 * 1.0025,)], []]
+
+
+def test_resubscribing_leaves_a_wrong_channel_and_ends_a_wait(spark, tmp_path):
+    def snapshot(ask: str) -> list:
+        return ["i", {"currencyPair": "USDT_AAA", "orderBook": [{ask: "1"}, {"100": "1"}]}]
+
+    frames = {1: [9, 1, [["t"]]], 2: [7, 1, [snapshot("102")]], 130: [7, 2, [["t"]]]}
+    frames |= {140: [7, 3, [["o", 0, "100.1", "1"]]], 250: [7, 4, [["t"]]]}
+    tables = {"trades": [trade(1, "AAA", 100)], "raw_frames": [feed_frame(*frame) for frame in frames.items()]}
+    folders = land_all(tmp_path, tables), str(tmp_path / "out")
+    assert tuples(JOBS["trade_tracking"](spark, *folders), "status") == [("pending",)]
+    followed = JOBS["resubscribed_tracking"](spark, *folders)
+    assert tuples(followed, "status", "open_at", "open", "switches") == [("open", at(250), 100.1, 1)]
+
+
+def test_a_stake_walks_through_the_book(spark, tmp_path):
+    events = [event(1, "i", "ask", 10, 10.0), event(1, "i", "ask", 20, 50.0), event(1, "i", "bid", 9, 100.0)]
+    events += [event(2, "o", "bid", 9, 4.0), event(3, "o", "bid", 8, 20.0), event(4, "o", "bid", 99, 99.0)]
+    closed = trade(1, "AAA", 1, open=10.0, close=9.0, open_at=at(1), close_at=at(3))
+    costs = JOBS["trade_fill_costs"](spark, land_all(tmp_path, {"trades": [closed], "book_events": events}))
+    assert tuples(costs, "stake", "outcome", "coins", "fill_ratio") == [
+        (100, "filled", 10, 0.84),
+        (1000, "no_exit", 55, None),
+        (10_000, "no_entry", None, None),
+    ]
