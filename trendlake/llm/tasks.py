@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from trendlake.session import hadoop_path
 
 CHUNK_BYTES = 1 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 _BUFFER_BYTES = 1 << 20
 _ROW_BYTES = 64
 
@@ -26,8 +27,14 @@ def map_chunks(
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Give ``compute`` each partition as chunks of about ``chunk_bytes``; it yields the columns of ``schema``."""
-    result = to_arrow_schema(StructType.fromDDL(schema))
+    """Give ``compute`` each partition as chunks of about ``chunk_bytes``; it yields the columns of ``schema``.
+
+    Spark's default Arrow batch suits short rows, and would hold tens of megabytes of text outside the heap and again
+    in Python. Unless the session has its own limit, it is given a smaller one.
+    """
+    result, settings = to_arrow_schema(StructType.fromDDL(schema)), rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -38,10 +45,14 @@ def map_chunks(
                 elif pa.types.is_list(column.type):
                     sizes += 8 * pc.list_value_length(column).fill_null(0).to_numpy()
             yield from (batch[run] for run in runs(sizes, chunk_bytes))
+            pa.default_memory_pool().release_unused()
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(chunks(batches)):
             yield pa.record_batch(list(columns), schema=result)
+        # The worker outlives its task. Trimming the system pool also returns what NumPy and the tokenizer have freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return rows.mapInArrow(computed, schema)
 
