@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.clock import EPOCH, MICROS, floor_div
 from trendlake.functions.once import let, with_column_once
 from trendlake.operators.bundles import numbers, ordered
-from trendlake.operators.components import connected_components
+from trendlake.operators.components import connected_components, unite
 from trendlake.operators.slices import slice_rows
 from trendlake.operators.trends import priced_series
 from trendlake.session import materialize
@@ -97,11 +97,7 @@ def linked_groups(vectors: DataFrame, threshold: float) -> DataFrame:
         tiles = ordered(tiles, ["quote"])
         root = np.arange(len(tiles))
         for a, b, _ in _links(tiles, threshold):
-            while (apart := root[a] != root[b]).any():
-                a, b = root[a[apart]], root[b[apart]]
-                np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-                while (root[root] != root).any():
-                    root = root[root]
+            unite(root, a, b)
         linked = np.flatnonzero(root != np.arange(len(tiles)))
         return pa.table({"node": tiles["quote"].take(linked), "root": tiles["quote"].take(root[linked])})
 

@@ -1,25 +1,50 @@
 """Connected components of a graph."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.operators.bundles import map_bundles
 from trendlake.operators.skew import salted_join
+from trendlake.operators.slices import Slices
 from trendlake.session import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Point every ``node`` of the graph at the least node of its component, as ``root``; roots get no row.
 
-    ``links`` are edges from a ``node`` to a lesser ``root``. The alternating large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), flatten even long chains in a few passes.
-    Each step is an aggregate and a salted join, so no node's neighbours ever meet in one task.
+    ``links`` are edges from a ``node`` to a lesser ``root``. Tasks first flatten bounded ranges of them. What spans
+    ranges is left to the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014), which flatten even long chains in a few passes. Each step is an aggregate and a salted
+    join, so no node's neighbours ever meet in one task.
     """
-    edges = materialize(links.distinct())
+    links = materialize(links.distinct()).withColumn("graph", F.lit(0))
+    slices = Slices(links, ["graph"], ["node", "root"])
+    edges = materialize(map_bundles(slices, [slices.tag(links)], _flattened, links.select("node", "root").schema))
     while not _is_flat(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges
 
 
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join the trees of each pair, leaving every element pointed straight at the least one of its tree."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(roots, higher := roots[roots]):
+            roots[:] = higher
+
+
+def _flattened(edges: pa.Table) -> pa.Table:
+    nodes = pa.chunked_array([*edges["node"].chunks, *edges["root"].chunks]).unique().sort()
+    roots = np.arange(len(nodes))
+    unite(roots, *(pc.index_in(edges[end], nodes).to_numpy() for end in ("node", "root")))
+    linked = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.table({"node": nodes.take(linked), "root": nodes.take(roots[linked])})
+
+
 def _is_flat(edges: DataFrame) -> bool:
     """Whether every node has one edge and none is both a node and a root."""
     ends = edges.select("node", F.lit(1).alias("own")).union(edges.select("root", F.lit(0)))
