@@ -6,14 +6,16 @@ from tokenizers import Tokenizer
 
 from trendlake.llm.encoding import DEFAULT_TOKENIZER
 from trendlake.operators.skew import BROADCAST_BYTES_SETTING
+from trendlake.operators.slices import SLICE_ROWS_SETTING
 
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark):
-    """A session in which nothing is small enough to broadcast, as with a large corpus."""
+    """A session in which nothing is small enough for a broadcast or one task, as with a large corpus."""
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(SLICE_ROWS_SETTING, "100")
     return session
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trendlake.llm import tasks
 from trendlake.llm.corpus import texts, without
-from trendlake.operators.components import connected_components
+from trendlake.operators.components import connected_components, unite
 from trendlake.operators.skew import lookup
 from trendlake.session import materialize
 
@@ -146,15 +146,6 @@ def _spanning_forests(chunks: Iterator[pa.RecordBatch], max_distance: int) -> It
         for gap in range(1, sizes.max()):
             left = left[left + gap < bucket_end[left]]
             near = left[np.bitwise_count((members[left] ^ members[left + gap]).view(np.uint64)) <= max_distance]
-            _unite(roots, near, near + gap)
+            unite(roots, near, near + gap)
         linked = roots != np.arange(len(members))
         yield members[linked], members[roots[linked]]
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Join the trees of each pair, leaving every element pointed straight at the least one of its tree."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(roots, higher := roots[roots]):
-            roots[:] = higher
