@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import time_span
+from trendlake.functions.clock import days_of, time_span, utc_day
 from trendlake.operators import book_replay, charts, frames, ratchet, screen, tickers, tracking
 from trendlake.operators.admission import unread
 from trendlake.operators.ledger import is_unclosed
@@ -54,7 +54,7 @@ def feed_ticks(parsed_frames: DataFrame) -> DataFrame:
 
 def unstored_candles(store: Table, responses: DataFrame) -> DataFrame:
     """The first versions of the fetched candles that ``store`` lacks. Only the days that they fall on are searched."""
-    stored = store.read(time_span(charts.fetched_versions(responses), "timestamp"))
+    stored = store.read_days(days_of(charts.fetched_versions(responses), utc_day("timestamp")))
     return charts.first_versions(responses).join(stored, list(CANDLE_KEY), "left_anti")
 
 

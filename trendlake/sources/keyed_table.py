@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlake.functions.clock import days_of
 from trendlake.sources.table import NOTHING, Commit, Days, Table, part_of
 
 _MERGE = "merge"
@@ -30,20 +31,25 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, run: str | None = None) -> DataFrame:
         """Replace the rows of every key in ``rows`` unless ``run`` has written already. Returns what the run wrote."""
         written = self.append(rows, run)
-        upserts = self._upserts()
-        if self.time_column and len(upserts) > self.MAX_UPSERTS:
-            for (day,) in self._scan(upserts).select("day").distinct().collect():
-                self.replace(self.read_days({day}).hint("rebalance"), day=day)
-        elif not self.time_column and len(self._live_commits()) > self.MAX_UPSERTS:
-            if sum(commit.is_by(_MERGE) for commit in super()._live_commits()) < self.MAX_UPSERTS:
-                self.append(self._newest(self._scan(upserts)).hint("rebalance"), part_of(_MERGE))
-            else:
-                self.replace(self.read().hint("rebalance"))
+        if len(self._upserts() if self.time_column else self._live_commits()) > self.MAX_UPSERTS:
+            self._merge()
         return written
 
+    def _merge(self) -> None:
+        """A merge commit stands in for all upserts before it."""
+        upserts = self._scan(self._upserts())
+        if self.time_column:
+            for day in days_of(upserts, "day"):
+                self.replace(self.read_days({day}).hint("rebalance"), day=day)
+            self.append(upserts.limit(0), part_of(_MERGE))
+        elif sum(commit.is_by(_MERGE) for commit in super()._live_commits()) < self.MAX_UPSERTS:
+            self.append(self._newest(upserts).hint("rebalance"), part_of(_MERGE))
+        else:
+            self.replace(self.read().hint("rebalance"))
+
     def _live_commits(self) -> list[Commit]:
         live = super()._live_commits()
-        merged = max((commit.number for commit in live if commit.is_by(_MERGE)), default="")
+        merged = max((commit.number for commit in self._commits if commit.is_by(_MERGE)), default="")
         return [commit for commit in live if commit.replaces != NOTHING or commit.number >= merged]
 
     def _upserts(self) -> list[Commit]:

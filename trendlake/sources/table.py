@@ -17,7 +17,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import time_span, utc_day
+from trendlake.functions.clock import day_bounds, days_of, utc_day
 from trendlake.session import hadoop_path
 from trendlake.sources.schemas import column_types
 
@@ -127,7 +127,10 @@ class Table:
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some UTC days, however far apart."""
-        return self._current(Days(min(days, default=date.max), max(days, default=date.max), days)).select(self.columns)
+        first, last = min(days, default=date.max), max(days, default=date.max)
+        # The opening data has no day partitions, but its row groups can be skipped by time.
+        is_inside = F.col(self.time_column).between(day_bounds(first)[0], day_bounds(last)[1])
+        return self._current(Days(first, last, days)).filter(is_inside).select(self.columns)
 
     def before(self, run: str) -> Self:
         """The table as it stood before ``run`` wrote to it, for reading."""
@@ -144,8 +147,8 @@ class Table:
         """Add the rows whose ``key`` is not stored. If it holds the time column, only the rows' days are searched."""
         if self.is_new:
             return self.append(rows, run)
-        span = time_span(rows, self.time_column) if self.time_column in key else None
-        return self.append(rows.join(self.read(span), list(key), "left_anti"), run)
+        stored = self.read_days(days_of(rows, utc_day(self.time_column))) if self.time_column in key else self.read()
+        return self.append(rows.join(stored, list(key), "left_anti"), run)
 
     def replace(
         self,
