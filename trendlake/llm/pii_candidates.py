@@ -34,7 +34,7 @@ HARMLESS_CUES = (
 )
 _CUE_SETS = {kind: frozenset(words.split()) for kind, words in (CUES | {"harmless": HARMLESS_CUES}).items()}
 _CONTEXT_CHARS = 48
-_DIGIT_GROUP, _MAX_GROUPS = re.compile(r"[+(]?([0-9]+)"), 7
+_DIGIT_GROUP, _MAX_GROUPS = re.compile(r"(?:\+|\((?=[0-9]{1,5}\)))?([0-9]+)"), 7
 # The prefixes by which common services mark their access keys.
 _KEY_PREFIX = re.compile(r"AKIA|ASIA|AIza|gh[opsu]_|github_pat_|glpat-|[rs]k[-_]|xox[abps]-|eyJ|-----BEGIN")
 
@@ -144,13 +144,15 @@ _USUAL_FORM = {
     "email": r".*[\W_][^\W\d_]{2,12}",
     "ip": r".*(?:\[\.\]|::|(?::\w+){7}).*",
     "card": r"[2-6][0-9]{3}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})",
-    "phone": r"(?:1[ -])?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
-    r"|0[0-9](?:[ .][0-9]{2}){4}|\(?0[0-9]{2,4}[)/ ]+[0-9 ]{6,9}",
+    "phone": r"(?:\+?1[ -])?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
+    r"|0[0-9](?:[ .][0-9]{2}){4}|(?:\(?0[0-9]{2,4}[)/ ]+|\+[0-9]{2,3} )[0-9]{3,4} ?[0-9]{3,4}",
     "national_id": r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     "iban": r".{15,}",
     "birth_date": r".*(?:19[0-9]{2}|20[01][0-9]).*",
     "secret": r"(?=.*[0-9])(?=.*[A-Za-z])[^<>{}()]*",
 }
+# A neighbour that is complete in itself does not make a value part of a longer number.
+_WHOLE_NUMBER = "|".join([_USUAL_FORM["card"], _USUAL_FORM["phone"], r"[0-9]{1,3}(?:\[?\.\]?[0-9]{1,3}){3}|\w+:[\w:]+"])
 _CHECKS = {
     "email": lambda value: bool(re.search(r"(?i)@|[\[({]at| dot ", value)),
     "ip": _is_address,
@@ -175,8 +177,11 @@ def features(text: str, span: Span) -> list[float]:
 
     announced, explained = nearness(words_before[::-1], kind), nearness(words_before[::-1], "harmless")
     is_usual, is_valid = bool(re.fullmatch(_USUAL_FORM[kind], value)), _CHECKS[kind](value)
-    continues_left = bool(re.search(r"(?:[\w+(]|[0-9][ ()./:-]{1,2})\Z", before[-3:]))
+    continues_left = bool(re.search(r"(?:[\w+]|[0-9][ ()./:-]{1,2})\Z", before[-3:]))
     continues_right = bool(re.match(r"\w|[ ()./:-]{1,2}[0-9]", after))
+    is_delimited = (not continues_left or bool(re.search(rf"(?<![0-9])(?:{_WHOLE_NUMBER}) \Z", before))) and (
+        not continues_right or bool(re.match(rf" (?:{_WHOLE_NUMBER})(?![0-9])", after))
+    )
     return [
         float(feature)
         for feature in (
@@ -192,6 +197,8 @@ def features(text: str, span: Span) -> list[float]:
             continues_left,
             continues_right,
             continues_left or continues_right,
+            is_delimited,
+            is_usual and is_valid and is_delimited,
             before.rstrip("\"' ").endswith(("=", ":")),
             announced,
             explained,

@@ -1,7 +1,7 @@
 """A starter set of labelled texts, for training the personal-data model without handling anybody's real data.
 
-Every value here is made up at random. Each text holds a personal value, or a harmless one of a similar look. Values
-that speak for themselves often stand bare; the others count as personal only after a word that announces them.
+Every value here is made up at random. Each text holds personal values, or a harmless one of a similar look. Values
+that speak for themselves often stand bare or in a row; the others are personal only after a word that announces them.
 """
 
 import string
@@ -15,10 +15,11 @@ from trendlake.llm import filler, tasks
 from trendlake.llm.pii_candidates import CUES, HARMLESS_CUES, KINDS, digits_of, iban_remainder, passes_luhn
 
 LABELLED = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
-# In the forms, # is a digit, % one of 2 to 9, ^ a capital or digit, ~ a hex digit, ? a letter or digit, * a word.
+# In the forms, each of these signs stands for one character of its alphabet, and * for a word.
 _ALPHABETS = {
     "#": string.digits,
     "%": "23456789",
+    "&": string.ascii_uppercase,
     "^": string.ascii_uppercase + "234567",
     "~": "0123456789abcdef",
     "?": string.ascii_letters + string.digits,
@@ -55,6 +56,7 @@ _EVIDENT = {
     "birth_date": (),
     "secret": (
         "AKIA" + "^" * 16,
+        "ASIA" + "&" * 16,
         "ghp_" + "?" * 36,
         "sk-" + "?" * 32,
         "xoxb-" + "?" * 24,
@@ -99,8 +101,17 @@ def _example(random: Random) -> tuple[str, list[tuple]]:
     joint = random.choice([" ", " ", ": ", " is ", " number ", "=", ' = "', '": "'])
     lead = filler.words(random, 0, 10) + random.choice([" ", ". ", "\n", " (", ", "])
     lead += random.choice([str.lower, str.capitalize, str.upper])(random.choice(cues.split())) + joint if cues else ""
-    tail = '"' * lead.endswith('"') + random.choice([" ", " ", ". ", ", ", "\n"]) + filler.words(random, 0, 10)
-    return lead + value + tail, [(kind, len(lead), len(lead) + len(value))] * is_personal
+    text = lead + value + '"' * lead.endswith('"')
+    spans = [(kind, len(lead), len(lead) + len(value))] * is_personal
+    # Records list values side by side, so that the digits of one run on into the next.
+    while is_personal and form in _EVIDENT[kind] and random.random() < 0.35:
+        neighbour = random.choice(("ip", "card", "phone"))
+        value = _made_valid(neighbour, _filled(random.choice(_EVIDENT[neighbour]), random))
+        text += f" {value}"
+        spans.append((neighbour, len(text) - len(value), len(text)))
+    while not is_personal and random.random() < 0.25:
+        text += " " + _harmless(kind, random)[0]
+    return text + random.choice([" ", " ", ". ", ", ", "\n"]) + filler.words(random, 0, 10), spans
 
 
 def _harmless(kind: str, random: Random) -> tuple[str, str]:
