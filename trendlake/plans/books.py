@@ -21,12 +21,12 @@ def _frame_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_book_frames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the frames of every channel into single messages of every kind. Malformed frames are quarantined."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    parsed = steps.checked_frames(warehouse, warehouse.input("raw_frames").distinct())
-    return (
-        frames.frame_messages(parsed)
-        .withColumn("n_fields", F.json_array_length("msg"))
-        .select("frame_id", "msg_idx", "market", "received_at", "channel", "seq", "kind", "n_fields", "msg")
-    )
+    with steps.checked_frames(warehouse, warehouse.input("raw_frames").distinct()) as parsed:
+        return (
+            frames.frame_messages(parsed)
+            .withColumn("n_fields", F.json_array_length("msg"))
+            .select("frame_id", "msg_idx", "market", "received_at", "channel", "seq", "kind", "n_fields", "msg")
+        )
 
 
 def subscribed_frames(spark: SparkSession, data_dir: str) -> DataFrame:

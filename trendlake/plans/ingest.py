@@ -51,7 +51,8 @@ def decode_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each series' responses, failures and candles. Rejected responses are quarantined."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    return charts.response_summary(steps.checked_responses(warehouse, warehouse.input("raw_charts")))
+    with steps.checked_responses(warehouse, warehouse.input("raw_charts")) as responses:
+        return charts.response_summary(responses)
 
 
 def candle_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Steps that several batch and streaming jobs share. Repeating any of them changes nothing."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from trendlake.operators.admission import unread
 from trendlake.operators.ledger import is_unclosed
 from trendlake.operators.stops import CLOSED, OPEN, PENDING, REJECTED
 from trendlake.plans import history
-from trendlake.session import materialize
+from trendlake.session import alongside, materialize
 from trendlake.settings import Strategy
 from trendlake.sources.landing import spread
 from trendlake.sources.schemas import CANDLE_KEY
@@ -32,18 +33,20 @@ def accepted_markets(warehouse: Warehouse, raw_tickers: DataFrame, strategy: Str
     return tickers.listed_markets(documents, strategy.base)
 
 
-def checked_responses(warehouse: Warehouse, raw_charts: DataFrame) -> DataFrame:
-    """Parse chart responses once, and quarantine those that failed or are malformed."""
+@contextmanager
+def checked_responses(warehouse: Warehouse, raw_charts: DataFrame) -> Iterator[DataFrame]:
+    """Parse chart responses once, and quarantine those that failed or are malformed while the block uses them."""
     responses = materialize(_without_good_payloads(charts.parse_responses(spread(raw_charts))), warehouse.spark)
-    warehouse.reject("raw_charts", responses, "error")
-    return responses
+    with alongside(warehouse.spark, warehouse.reject, "raw_charts", responses, "error"):
+        yield responses
 
 
-def checked_frames(warehouse: Warehouse, raw_frames: DataFrame) -> DataFrame:
-    """Parse feed frames once, and quarantine the malformed ones."""
+@contextmanager
+def checked_frames(warehouse: Warehouse, raw_frames: DataFrame) -> Iterator[DataFrame]:
+    """Parse feed frames once, and quarantine the malformed ones while the block uses them."""
     parsed = materialize(frames.parse_frames(raw_frames), warehouse.spark)
-    warehouse.reject("raw_frames", frames.malformed(parsed))
-    return parsed
+    with alongside(warehouse.spark, warehouse.reject, "raw_frames", frames.malformed(parsed)):
+        yield parsed
 
 
 def feed_ticks(parsed_frames: DataFrame) -> DataFrame:
@@ -73,8 +76,10 @@ def refresh(warehouse: Warehouse, as_of: datetime, strategy: Strategy) -> DataFr
     store, ledger = warehouse.stored_candles(), warehouse.ledger()
     store.save_extents()
     candles = history.cycle_candles(store, ledger.trades(), [as_of], strategy)
-    raise_stops(ledger, candles, as_of, strategy)
-    return warehouse.shortlist().publish(screen.shortlist(screen.standings(candles, as_of, strategy), strategy), as_of)
+    with alongside(warehouse.spark, raise_stops, ledger, candles, as_of, strategy) as raising:
+        entries = screen.shortlist(screen.standings(candles, as_of, strategy), strategy)
+        # Readers see the new list only once the stops are raised.
+        return warehouse.shortlist().publish(entries, as_of, check=lambda _: raising.result())
 
 
 def standing_shortlist(warehouse: Warehouse, as_of: datetime) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
@@ -78,6 +80,18 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(location, True)
 
 
+@contextmanager
+def alongside(spark: SparkSession, work: Callable[..., object], *arguments) -> Iterator[Future]:
+    """Do independent ``work`` while this block runs, since one small write leaves most cores idle.
+
+    The block ends only when the work has, and fails if that failed.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        started = pool.submit(copy_context().run, inheritable_thread_target(spark)(work), *arguments)
+        yield started
+        started.result()
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them back, through ``spark`` if it is given.
 

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +65,9 @@ class EventLog(Table):
 class Shortlist(Table):
     """One list for every instant at which one was made, even an empty one. That of the latest instant stands."""
 
-    def publish(self, entries: DataFrame, as_of: datetime) -> DataFrame:
+    def publish(self, entries: DataFrame, as_of: datetime, **options) -> DataFrame:
         """Store the list of ``as_of``, in place of any made for that instant before, and return it as read back."""
-        return self.replace(entries, part_of(run_id("list", as_of)))
+        return self.replace(entries, part_of(run_id("list", as_of)), **options)
 
     def at(self, as_of: datetime) -> DataFrame:
         """The list that was published for ``as_of``."""
@@ -95,11 +96,13 @@ class Warehouse:
         self.spark = spark
         self.data_dir = data_dir
         self._out_dir = out_dir
+        self._making_folder = Lock()
 
     @property
     def folder(self) -> str:
-        if self._out_dir is None:
-            self._out_dir = scratch_folder(self.spark)
+        with self._making_folder:
+            if self._out_dir is None:
+                self._out_dir = scratch_folder(self.spark)
         return self._out_dir
 
     def input(self, name: str) -> DataFrame:

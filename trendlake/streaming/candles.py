@@ -40,15 +40,15 @@ def incremental_refresh(
     warehouse = Warehouse(spark, data_dir, out_dir)
 
     def handle(batch: DataFrame, run: str) -> None:
-        responses = steps.checked_responses(warehouse, batch)
         done = warehouse.table("cycles", CYCLES)
         last_cycle = None if done.is_new else time_span(done.read(), "run_at")[1]
-        runs = None
-        for runs in charts.run_groups(responses, after=last_cycle):
-            _run_cycles(warehouse, responses.filter(F.col("run_at") <= runs[-1]), runs, strategy)
-        if runs is None:
-            store = warehouse.candles()
-            store.append(steps.unstored_candles(store, responses), run)
+        with steps.checked_responses(warehouse, batch) as responses:
+            runs = None
+            for runs in charts.run_groups(responses, after=last_cycle):
+                _run_cycles(warehouse, responses.filter(F.col("run_at") <= runs[-1]), runs, strategy)
+            if runs is None:
+                store = warehouse.candles()
+                store.append(steps.unstored_candles(store, responses), run)
 
     run_stream(warehouse, "refresh", arrivals(warehouse, "raw_charts", pace), handle, pace)
     return warehouse.table("cycle_reports", CYCLE_REPORTS).read()
