@@ -79,3 +79,21 @@ def test_odd_rows_have_defined_results(shuffling_spark):
         found = quality.judge(docs, given).select(*COUNTS, "kept").collect()
         assert in_any_order(found) == in_any_order((*(c := counts_by_hand(*row[:2])), not c[-1]) for row in rows)
     assert quality.judge(docs.limit(0), labels).isEmpty()
+
+
+def test_tails_of_large_holdouts_equal_sums_of_whole_numbers(spark):
+    def exact(successes: int, trials: int, one_in: int) -> float:
+        term = total = (one_in - 1) ** trials
+        for count in range(successes):
+            term = term * (trials - count) // ((count + 1) * (one_in - 1))
+            total += term
+        return total / one_in**trials
+
+    counts = [(700, 20_000, 20), (950, 20_000, 20), (1040, 20_000, 20), (20_000, 20_000, 20), (390, 800, 2)]
+    cases = [(*case, exact(*case)) for case in counts]
+    # A fair coin shows heads in less than half of an odd number of tosses with probability one half.
+    cases.append((5 * 10**9, 10**10 + 1, 2, 0.5))
+    table = spark.createDataFrame(cases, "successes bigint, trials bigint, one_in int, wanted double")
+    tail = binomial.cdf(table.successes, table.trials, 1 / table.one_in)
+    for wanted, found in table.select("wanted", tail).collect():
+        assert found == pytest.approx(wanted, rel=1e-8, abs=0)

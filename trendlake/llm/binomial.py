@@ -1,23 +1,33 @@
 """Exact binomial tail probabilities and confidence bounds, as column expressions."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _BISECTIONS = 30
+# From here on, two terms of Stirling's series give a factorial to 13 digits.
+_STIRLING_FROM = 100
 
 
 def cdf(successes: Column, trials: Column, chance: Column) -> Column:
     """The probability of at most ``successes`` in ``trials``, for a ``chance`` strictly between 0 and 1.
 
-    Terms are carried as logarithms, so the sum stays right where the first ones underflow.
+    The sum takes every term that is large enough to change a double, so its length grows with the square root of the
+    counts. Terms are carried as logarithms, so it stays right where the first ones underflow.
     """
 
     def add_term(state: Column, count: Column) -> Column:
         log_next = state.log_term + F.log((trials - count) / (count + 1) * chance / (1 - chance))
         return F.struct(log_next.alias("log_term"), (state.total + F.exp(state.log_term)).alias("total"))
 
-    start = F.struct((trials * F.log1p(-chance)).alias("log_term"), F.lit(0.0).alias("total"))
-    return F.aggregate(F.sequence(F.lit(0), successes), start, add_term, lambda state: F.least(state.total, F.lit(1.0)))
+    peak = F.least(successes, F.floor(trials * chance))
+    reach = F.ceil(12 * F.sqrt(peak)) + 40
+    first = F.when(peak - reach >= _STIRLING_FROM, peak - reach).otherwise(0)
+    log_first = F.when(first == 0, trials * F.log1p(-chance)).otherwise(_log_term(first, trials, chance))
+    start = F.struct(log_first.alias("log_term"), F.lit(0.0).alias("total"))
+    counts = F.sequence(first, F.least(successes, peak + reach))
+    return F.aggregate(counts, start, add_term, lambda state: F.least(state.total, F.lit(1.0)))
 
 
 def upper_bound(successes: Column, trials: Column, significance: float) -> Column:
@@ -28,3 +38,17 @@ def upper_bound(successes: Column, trials: Column, significance: float) -> Colum
         return F.when(cdf(successes, trials, lower) <= significance, lower).otherwise(bound)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(_BISECTIONS)), F.lit(1.0), narrow)
+
+
+def _log_term(hits: Column, trials: Column, chance: Column) -> Column:
+    """The log probability of exactly so many ``hits``, in a form whose large parts cancel before they are computed.
+
+    See Loader, "Fast and Accurate Computation of Binomial Probabilities" (2000).
+    """
+
+    def series(count: Column) -> Column:
+        return 1 / (12.0 * count) - 1 / (360 * F.pow(count, 3))
+
+    misses, mean = trials - hits, trials * chance
+    deviance = hits * F.log1p((hits - mean) / mean) + misses * F.log1p((mean - hits) / (trials - mean))
+    return series(trials) - series(hits) - series(misses) - deviance + F.log(trials / hits / misses / math.tau) / 2
