@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators.skew import broadcast_if_small
-from trendlake.session import hadoop_path, materialize
+from trendlake.llm import id_sets
+from trendlake.session import hadoop_path
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -50,7 +50,6 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``unwanted``.
 
     Verdicts reach a document by its id, so rows with a null id cannot be cleared and go too. The texts are shuffled
-    only if the unwanted ids measure too large to broadcast.
+    only if the unwanted ids, packed into bits, measure too large to broadcast.
     """
-    ids = broadcast_if_small(materialize(unwanted.select("doc_id").distinct()))
-    return docs.filter(docs["doc_id"].isNotNull()).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    return id_sets.outside(docs.filter(F.isnotnull("doc_id")), unwanted)

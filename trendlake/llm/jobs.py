@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trendlake.llm import (
     decontamination,
     extraction,
+    id_sets,
     lm_scoring,
     mixing,
     pii,
@@ -19,7 +20,6 @@ from trendlake.llm.corpus import read_spread, read_table
 from trendlake.llm.page_examples import labelled_pages
 from trendlake.llm.pii_candidates import BASE_KINDS
 from trendlake.llm.pii_examples import labelled_texts
-from trendlake.operators.skew import broadcast_if_small
 from trendlake.session import scratch_folder
 
 
@@ -58,8 +58,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by how much more it is like the good, non-toxic labelled ones than like the corpus."""
     docs = read_spread(spark, data_dir, "documents")
-    wanted = read_table(spark, data_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id")
-    return lm_scoring.cross_entropy_difference(docs, docs.join(broadcast_if_small(wanted), "doc_id", "left_semi"))
+    wanted = read_table(spark, data_dir, "labels").filter("quality = 1 AND toxic = 0")
+    return lm_scoring.cross_entropy_difference(docs, id_sets.among(docs, wanted))
 
 
 def page_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

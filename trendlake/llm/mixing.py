@@ -11,8 +11,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.llm import id_sets
 from trendlake.llm.corpus import doc_id
-from trendlake.operators.skew import broadcast_if_small, lookup
+from trendlake.operators.skew import lookup
 from trendlake.session import materialize
 
 _SWEEPS_PER_JOB = 8
@@ -68,10 +69,7 @@ def draw(profiles: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 def resample(docs: DataFrame, drawn: DataFrame) -> DataFrame:
     """Each row of ``docs``, with all its columns, as often as its id was ``drawn``. Rows with a null id go."""
-    copies = drawn.filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    picks = copies.select(F.explode(F.array_repeat("doc_id", F.col("copies").cast("int"))).alias("pick"))
-    picks = broadcast_if_small(materialize(picks))
-    return docs.join(picks, docs["doc_id"] == picks["pick"]).select(docs["*"])
+    return id_sets.repeated(docs, drawn)
 
 
 def rake(cells: DataFrame, mix: Mix) -> DataFrame:

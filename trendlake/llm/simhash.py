@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm import tasks
+from trendlake.llm import id_sets, tasks
 from trendlake.llm.corpus import texts, without
 from trendlake.operators.components import connected_components, unite
 from trendlake.operators.skew import lookup
@@ -57,9 +57,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     members = near_duplicates(docs, shingle_words, max_distance)
     ids = materialize(members.groupBy("doc_id").agg(F.max("component_id").alias("leader"), F.count("*").alias("n")))
-    kept = without(docs, ids.filter("leader != doc_id"))
-    # Only repeated ids are worth another shuffle of the texts.
-    return kept if ids.filter("n > 1").isEmpty() else kept.dropDuplicates(["doc_id"])
+    single, repeated = without(docs, ids.filter("leader != doc_id OR n > 1")), ids.filter("leader = doc_id AND n > 1")
+    # Only the texts of repeated ids are shuffled.
+    return single if repeated.isEmpty() else single.union(id_sets.among(docs, repeated).dropDuplicates(["doc_id"]))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
