@@ -65,6 +65,14 @@ def test_odd_pages_round_trip(shuffling_spark, tmp_path):
     assert in_any_order(warc.restore_pages(spark, str(tmp_path)).collect()) == in_any_order(restored)
 
 
+def test_an_id_with_several_payloads_revisits_only_for_the_copied_one(spark, tmp_path):
+    copied, other = "a" * 1000, "b" * 1001
+    rows = [(1, "http://a/", html) for html in (copied, other, "short")] + [(2, None, copied), (3, None, copied)]
+    warc.write_archives(spark.createDataFrame(rows, PAGES), str(tmp_path))
+    found = warc.read_archives(spark, str(tmp_path)).select("page_id", "payload_bytes", "refers_to").collect()
+    assert in_any_order(found) == [(1, 1000, 3), (1, 1001, None), (1, 5, None), (2, 1000, 3), (3, 1000, None)]
+
+
 def test_no_pages_give_no_archives(spark, tmp_path):
     assert warc.write_archives(spark.createDataFrame([], PAGES), str(tmp_path)).isEmpty()
     assert warc.read_archives(spark, str(tmp_path)).isEmpty()

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import tasks
+from trendlake.llm import id_sets, tasks
 from trendlake.llm.corpus import markup
 from trendlake.operators.skew import broadcast_if_small, lookup, salted_join
 from trendlake.session import materialize
@@ -139,17 +139,29 @@ def read_frames(stream, offset: int | None = None) -> Iterator[tuple[int, bytes]
 def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Add each page's ``digest`` and ``size`` and, for a revisit, the id and URL of its response.
 
-    Copies are found on digests alone, and the verdicts rejoin the pages by id, so no group of copies meets in a task.
+    Copies are found on digests alone, and a revisit is written without its html, so no group of copies meets in a
+    task. The responses are written where they are read.
     """
-    digested = pages.withColumns({"digest": F.sha1("html"), "size": F.octet_length("html")})
-    large = materialize(digested.drop("html").dropna(subset="page_id").filter(F.col("size") >= min_revisit_bytes))
+
+    def digested(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"digest": F.sha1("html"), "size": F.octet_length("html")})
+
+    listed = materialize(digested(pages).drop("html").dropna(subset="page_id"))
+    large = listed.filter(F.col("size") >= min_revisit_bytes)
     latest = F.max(F.struct(F.col("page_id").alias("refers_to"), F.col("url").alias("refers_to_url"))).alias("latest")
     copied = large.groupBy("digest").agg(latest, F.count("*").alias("n")).filter("n > 1").select("digest", "latest.*")
-    revisits = lookup(large.select("page_id", "digest"), materialize(copied), ["digest"], "page_id", how="inner")
-    revisits = materialize(revisits.filter("page_id < refers_to").distinct())
-    planned = digested.join(broadcast_if_small(revisits), ["page_id", "digest"], "left")
-    payload = F.when(F.col("refers_to").isNull(), F.col("html").cast("binary")).alias("payload")
-    return planned.select("page_id", "url", payload, "digest", "size", "refers_to", "refers_to_url")
+    copies = lookup(large, materialize(copied), ["digest"], "page_id", how="inner")
+    revisits = materialize(copies.filter("page_id < refers_to"))
+
+    # An id says which rows are revisits, unless it stands for several payloads.
+    key = ["page_id", "digest"]
+    ambiguous = listed.select(key).distinct().groupBy("page_id").count().filter("count > 1")
+    by_digest = materialize(revisits.select(key).join(ambiguous, "page_id", "left_semi").distinct())
+    by_digest = broadcast_if_small(by_digest)
+    others = id_sets.outside(pages, revisits.join(by_digest, "page_id", "left_anti"), "page_id")
+    responses = digested(others).join(by_digest, key, "left_anti").withColumn("payload", F.col("html").cast("binary"))
+    planned = responses.unionByName(revisits, allowMissingColumns=True)
+    return planned.select("page_id", "url", "payload", "digest", "size", "refers_to", "refers_to_url")
 
 
 def _record(date, page_id, url, payload, digest, size, refers_to, refers_to_url) -> bytes:
