@@ -50,6 +50,15 @@ def test_losses_of_odd_and_unseen_texts_equal_a_model_in_dictionaries(shuffling_
         assert row[1:] == pytest.approx((len(ids) + 1, ours(ids), theirs(ids), ours(ids) - theirs(ids)))
 
 
+def test_the_size_of_shards_changes_no_score(spark):
+    known, scored = (
+        lm_scoring.encode_blocks(documents(spark, [(seed, prose(seed, 20)) for seed in seeds]), block_bytes=300)
+        for seeds in (range(3), range(2, 8))
+    )
+    models = lm_scoring.fit(known, known)
+    assert sorted(lm_scoring.score(scored, models, 1).collect()) == sorted(lm_scoring.score(scored, models).collect())
+
+
 def test_held_out_good_documents_score_lower_than_bad_ones(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     is_held_out = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0

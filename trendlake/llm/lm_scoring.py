@@ -5,10 +5,13 @@ n-gram models are matched: they have one order, Witten-Bell smoothing and the vo
 is unknown to just one of them and their losses can be subtracted.
 
 The models are one table of exact counts, which is never collected or broadcast. Documents meet it in blocks: a block
-asks once for each of its distinct n-grams, so the commonest n-gram has no more rows than there are blocks.
+sends each shard of the table one packed request for its distinct n-grams, so a common n-gram weighs no more than a
+rare one, and Spark sorts a few rows per block rather than one per n-gram.
 """
 
-from collections.abc import Iterator
+import itertools
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,6 +30,8 @@ from trendlake.session import materialize
 
 MODELS = ("target", "background")
 BLOCK_BYTES = 4 << 20
+SHARD_GRAMS = 250_000
+_COLUMNS = ("gram", *(f"{model}_{name}" for model in MODELS for name in ("count", "total", "followers")))
 
 
 @dataclass(frozen=True)
@@ -137,35 +142,81 @@ def fit(target: TokenBlocks, background: TokenBlocks, order: int = 2) -> Matched
     return MatchedModels(materialize(roles.groupBy(row).agg(*statistics)), grams)
 
 
-def score(blocks: TokenBlocks, models: MatchedModels) -> DataFrame:
+def score(blocks: TokenBlocks, models: MatchedModels, shard_grams: int = SHARD_GRAMS) -> DataFrame:
     """Per document: ``n_tokens`` with the end mark, each model's loss in bits per token, and their difference.
 
     ``score`` is the target loss less the background loss, so the lower it is, the more a document is like the target.
-    A document that the target model was fitted on has a somewhat lower score than it would have as a new one.
+    A document that the target model was fitted on has a somewhat lower score than it would have as a new one. A task
+    holds about ``shard_grams`` rows of the models at a time, which changes no result.
     """
     grams = _shared(models.grams, blocks)
-
-    def wanted(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for chunk in chunks:
-            for block, found in zip(chunk["block"].to_pylist(), _block_grams([chunk], grams)):
-                endings = np.concatenate(grams.endings(pc.unique(found).to_numpy()))
-                distinct = pc.unique(np.concatenate([endings, endings // grams.radix]))
-                yield np.full(len(distinct), block), distinct
-
-    requests = tasks.map_chunks(blocks.table.select("block", "lengths", "ids"), wanted, "block bigint, gram bigint")
-    counts = requests.join(models.table, "gram").groupBy("block")
+    answers = _answers(blocks, models, shard_grams).groupBy("block")
     schema = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
-    losses = blocks.table.groupBy("block").cogroup(counts).applyInArrow(partial(_block_losses, grams=grams), schema)
+    losses = blocks.table.groupBy("block").cogroup(answers).applyInArrow(partial(_block_losses, grams=grams), schema)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _block_losses(block: pa.Table, counts: pa.Table, *, grams: Grams) -> pa.Table:
+def _answers(blocks: TokenBlocks, models: MatchedModels, shard_grams: int) -> DataFrame:
+    """The rows of the models that each ``block`` needs, ``packed`` into one value for each shard that has some."""
+    grams, needed = models.grams, 1 + models.table.count() // shard_grams
+    # Without a factor in common with the radix, every token of an n-gram has a say in its shard.
+    n_shards = next(number for number in itertools.count(needed) if math.gcd(number, grams.radix) == 1)
+    # Every block asks nearly every shard, so few shards are copied until all tasks have one to serve.
+    n_replicas = -(-int(blocks.table.sparkSession.conf.get("spark.sql.shuffle.partitions")) // n_shards)
+
+    def packed_shard(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("gram")
+        return pa.table({"shard": rows["shard"][:1], "packed": [_pack([rows[name].to_numpy() for name in _COLUMNS])]})
+
+    def ask(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for chunk in chunks:
+            for block, found in zip(chunk["block"].to_pylist(), _block_grams([chunk], grams)):
+                endings = np.concatenate(grams.endings(pc.unique(found).to_numpy()))
+                wanted = np.sort(pc.unique(np.concatenate([endings, endings // grams.radix])).to_numpy())
+                wanted = wanted[np.argsort(wanted % n_shards, kind="stable")]
+                shards, firsts = np.unique(wanted % n_shards, return_index=True)
+                yield shards, np.full(len(shards), block), [_pack([part]) for part in np.split(wanted, firsts[1:])]
+
+    def answer(rows: Iterator[tuple]) -> Iterator[tuple]:
+        held = table = None
+        for shard, block, packed in rows:
+            if block is None:
+                held, table = shard, _unpack(packed, len(_COLUMNS))
+            elif shard == held:
+                (wanted,) = _unpack(packed, 1)
+                places = np.searchsorted(table[0], wanted)
+                yield block, _pack(table[:, places[table[0].take(places, mode="clip") == wanted]])
+
+    by_shard = models.table.withColumn("shard", F.col("gram") % n_shards).groupBy("shard")
+    shards = by_shard.applyInArrow(packed_shard, "shard bigint, packed binary")
+    shards = shards.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(n_replicas - 1))))
+    schema = "shard bigint, block bigint, packed binary"
+    requests = tasks.map_chunks(blocks.table.select("block", "lengths", "ids"), ask, schema)
+    requests = requests.withColumn("replica", F.pmod(F.xxhash64("block"), F.lit(n_replicas)))
+    met = requests.unionByName(shards, allowMissingColumns=True).repartition("shard", "replica")
+    # A shard has no block, so it sorts ahead of the requests to it, which then stream past.
+    in_order = met.sortWithinPartitions("shard", "replica", "block").drop("replica")
+    return tasks.map_rows(in_order, answer, "block bigint, packed binary")
+
+
+def _pack(columns: Sequence[np.ndarray]) -> bytes:
+    """Compress equally long columns of integers. Bytes of one significance go together, as most are zero."""
+    return zstandard.compress(np.ascontiguousarray(columns, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), level=1)
+
+
+def _unpack(packed: bytes, n_columns: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return np.stack(planes, axis=1).view("<i8").reshape(n_columns, -1)
+
+
+def _block_losses(block: pa.Table, answers: pa.Table, *, grams: Grams) -> pa.Table:
     lengths = block["lengths"][0].values.to_numpy()
     found = pc.dictionary_encode(grams.of_block(lengths, block["ids"][0].as_py()))
+    unseen = np.array([[-1]] + [[0]] * (len(_COLUMNS) - 1))
+    counts = np.hstack([unseen, *(_unpack(packed, len(_COLUMNS)) for packed in answers["packed"].to_pylist())])
 
     def looked_up(wanted: np.ndarray) -> dict[str, np.ndarray]:
-        rows = counts.take(pc.index_in(wanted, counts["gram"]))
-        return {name: rows[name].fill_null(0).to_numpy() for name in rows.column_names}
+        return dict(zip(_COLUMNS, counts[:, pc.index_in(wanted, pa.array(counts[0])).fill_null(0).to_numpy()]))
 
     chances = dict.fromkeys(MODELS, 1 / (grams.radix - 1))
     for ending in grams.endings(found.dictionary.to_numpy()):
