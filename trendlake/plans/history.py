@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.clock import from_micros
@@ -18,21 +18,31 @@ _FEW_QUOTES = 1000
 
 
 def latest_candles(
-    store: CandleStore, as_of: datetime, rows: int, strategy: Strategy, quotes: DataFrame | None = None
+    store: CandleStore,
+    as_of: datetime,
+    rows: int,
+    strategy: Strategy,
+    quotes: DataFrame | None = None,
+    usable: Column | None = None,
 ) -> DataFrame:
     """Traded candles up to ``as_of`` that hold the newest ``rows`` of every quote, or of ``quotes``, however old.
 
     The last few days are read, and earlier ones only for the quotes that have too few candles there and older ones.
+    With ``usable``, only the candles that meet this condition count.
     """
 
     def wanted(table: DataFrame) -> DataFrame:
         return table if quotes is None else only_quotes(table, quotes)
 
+    def counting(candles: DataFrame) -> DataFrame:
+        return candles if usable is None else candles.filter(usable)
+
     since = as_of - 2 * strategy.lookback
-    recent = wanted(traded_series(store.read((since, as_of)), strategy))
+    recent = counting(traded_series(store.read((since, as_of)), strategy))
     complete = recent.groupBy("quote").count().filter(F.col("count") >= rows)
     needy = wanted(traded_series(store.extents(), strategy)).join(complete, "quote", "left_anti")
-    return _with_older(recent, store, needy, since, rows, strategy)
+    older = _older(store, needy, since, strategy, only_newest=rows == 1 and usable is None)
+    return wanted(recent) if older is None else wanted(recent).unionByName(counting(older))
 
 
 def cycle_candles(
@@ -48,18 +58,22 @@ def cycle_candles(
     recent = traded_series(stored if fetched is None else stored.unionByName(fetched), strategy)
     short = screen.short_of_history(recent, trades.filter(is_unclosed(strategy)), runs[0], strategy)
     needy = only_quotes(traded_series(store.extents(), strategy), short)
-    return _with_older(recent, store, needy, since, strategy.long_rows, strategy)
+    if (older := _older(store, needy, since, strategy, only_newest=strategy.long_rows == 1)) is None:
+        return recent
+    # A cycle passes over its candles several times, but should reach back into the history only once.
+    needed = materialize(newest(older, ["quote"], strategy.long_rows).drop("age"))
+    return recent.unionByName(needed, allowMissingColumns=True)
 
 
-def _with_older(
-    recent: DataFrame, store: CandleStore, needy: DataFrame, since: datetime, rows: int, strategy: Strategy
-) -> DataFrame:
-    """Add the newest ``rows`` candles before ``since`` of the series whose extents are ``needy``."""
+def _older(
+    store: CandleStore, needy: DataFrame, since: datetime, strategy: Strategy, only_newest: bool
+) -> DataFrame | None:
+    """The candles before ``since`` of the series whose extents are ``needy``, or None if these have none."""
     last = F.least(F.unix_micros("newest"), F.unix_micros(F.lit(since)) - 1)
-    first = F.when(F.lit(rows == 1) & (F.col("newest") < since), last).otherwise(F.unix_micros("first"))
+    first = F.when(F.lit(only_newest) & (F.col("newest") < since), last).otherwise(F.unix_micros("first"))
     needy = needy.filter(F.col("first") < since).select("quote", first.alias("first"), last.alias("last"))
     if not (few := needy.take(_FEW_QUOTES + 1)):
-        return recent
+        return None
     if len(few) <= _FEW_QUOTES:
         span = min(row["first"] for row in few), max(row["last"] for row in few)
         # Unlike a join, a list of names lets the scan skip the other quotes' row groups.
@@ -68,5 +82,4 @@ def _with_older(
         needy = measured(needy)
         span = needy.agg(F.min("first"), F.max("last")).first()
         older = only_quotes(store.read(tuple(map(from_micros, span))), needy)
-    needed = materialize(newest(traded_series(older, strategy), ["quote"], rows).drop("age"))
-    return recent.unionByName(needed, allowMissingColumns=True)
+    return traded_series(older, strategy)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.clock import day_bounds
+from trendlake.functions.prices import positive
 from trendlake.operators import indicators, screen, smoothing
 from trendlake.operators.candles import only_quotes, traded_series, up_to, with_mid_price_turnover
 from trendlake.plans import history, steps
@@ -185,7 +186,8 @@ def seed_shortlist(
 ) -> DataFrame:
     """Replace the shortlist with the watched coins at their newest prices, to try trading them without a screen."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    watched = only_quotes(warehouse.read("candles"), warehouse.input("watchlist"))
+    watchlist = warehouse.input("watchlist")
+    watched = history.latest_candles(warehouse.stored_candles(), as_of, 1, strategy, watchlist, positive("average"))
     return warehouse.shortlist().publish(screen.hand_picked(watched, as_of, strategy), as_of)
 
 
