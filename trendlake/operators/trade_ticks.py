@@ -157,6 +157,22 @@ def against_written_stops(trades: DataFrame, changes: DataFrame, ticks: DataFram
             F.coalesce("target", "stored_target").alias("target"),
         )
     )
+    return _against_stops(spans, ticks)
+
+
+def against_stop_history(trades: DataFrame, moves: DataFrame, ticks: DataFrame) -> DataFrame:
+    """``against_written_stops`` for the ``moves`` of a stop history. The last stop also meets the closing tick."""
+    last_moves = moves.groupBy("id").agg(F.max("move_no").alias("last_move"))
+    end = F.when(F.col("move_no") == F.col("last_move"), F.col("valid_to")).otherwise(shifted("valid_to", -_INSTANT))
+    spans = (
+        moves.join(last_moves, "id")
+        .join(trades.select("id", market_name().alias("market")), "id")
+        .select("id", "market", F.col("valid_from").alias("start"), end.alias("end"), "target")
+    )
+    return _against_stops(spans, ticks)
+
+
+def _against_stops(spans: DataFrame, ticks: DataFrame) -> DataFrame:
     return join_during(spans, ticks.select(*MESSAGE_KEY, "ts", "bid").distinct()).select(
         "id", *MESSAGE_ORDER, "ts", "bid", "target", (F.col("bid") < F.col("target")).alias("breached")
     )

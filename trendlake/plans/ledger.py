@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlake.operators import fills, performance, trade_ticks
 from trendlake.operators.ledger import changed_rows, net_changes, unusable_changes
 from trendlake.settings import DEFAULT_AS_OF, PRODUCTION, Strategy
-from trendlake.sources.landing import read_input
 from trendlake.sources.schemas import TRADE_VALUES
 from trendlake.sources.warehouse import Warehouse
 
@@ -61,10 +60,25 @@ def route_ticks(
     return trade_ticks.routed(warehouse.read("trades"), warehouse.read(recording))
 
 
-def target_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit live trades by pairing each of their ticks with the stop that the change log held at that moment."""
-    tables = (read_input(spark, data_dir, name) for name in ("trades", "trade_changes", "ticks"))
-    return trade_ticks.against_written_stops(*tables)
+def target_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    recording: str = "ticks",
+    stops: str = "trade_changes",
+) -> DataFrame:
+    """Audit live trades by pairing each of their ticks with the stop that was on record at that moment.
+
+    ``stops`` names that record: the landed 'trade_changes', or the 'stop_history' that the job of this name wrote.
+    """
+    warehouse = Warehouse(spark, data_dir, out_dir)
+    ticks = warehouse.read(recording)
+    if stops == "trade_changes":
+        return trade_ticks.against_written_stops(warehouse.input("trades"), warehouse.input(stops), ticks)
+    if stops != "stop_history" or (moves := warehouse.stop_history()).is_new:
+        raise ValueError("stops must be 'trade_changes', or 'stop_history' once that has been written")
+    return trade_ticks.against_stop_history(warehouse.ledger().read(), moves.read(), ticks)
 
 
 def trade_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
