@@ -6,6 +6,7 @@ from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, expected
 from tests.rows import (
     at,
+    candle,
     chart_element,
     entry,
     event,
@@ -140,3 +141,36 @@ def test_an_inserted_coin_is_admitted_beside_the_standing_entries(spark, tmp_pat
     assert steps.standing_shortlist(Warehouse(spark, *folders), at(240)).isEmpty()
     alone = screening.shortlist_insert(spark, str(tmp_path / "nothing"), quote="CCC", price=1.0)
     assert tuples(alone, "quote") == [("CCC",)]
+
+
+def test_a_second_frame_load_parses_only_the_new_file(spark, tmp_path):
+    first = [feed_frame(1, [7, 1, [["t"]]]), feed_frame(2, "cut off")]
+    warehouse = Warehouse(spark, land_all(tmp_path, {"raw_frames": first}), str(tmp_path / "out"))
+    loads.load_frames(warehouse)
+    spoil_landed(tmp_path, "raw_frames")
+    land(tmp_path, "raw_frames", [feed_frame(3, [8, 1, [["t"]]], received_at=at(-1e6))])
+    loaded = tuples(loads.load_frames(warehouse), "frame_id", "shape", "channel")
+    assert loaded == [(1, "data", 7), (2, "malformed", None), (3, "data", 8)]
+    assert tuples(warehouse.quarantine("raw_frames").read(), "frame_id", "payload") == [(2, "cut off")]
+
+
+def test_ticks_are_audited_against_the_stored_stop_history(spark, tmp_path):
+    tables = {
+        "candles": uptrend("OTHER"),
+        "trades": [trade(1, "AAA", 99, open=100.0, highest_bid=99.25)],
+        "ticks": [tick("AAA", seq, bid) for seq, bid in enumerate([99.25, 200, 199.5, 198, 197], 1)],
+    }
+    folders = land_all(tmp_path, tables), str(tmp_path / "out")
+    with pytest.raises(ValueError, match="stop_history"):
+        ledger.target_as_of(spark, *folders, stops="stop_history")
+    trading.stop_history(spark, *folders)
+    audit = tuples(ledger.target_as_of(spark, *folders, stops="stop_history"), "seq", "target", "breached")
+    assert audit == [(1, 99, False), (2, 199, False), (3, 199, False), (4, 199, True)]
+
+
+def test_seeding_reaches_back_for_a_coin_without_a_recent_price(spark, tmp_path):
+    unpriced = [candle("OLD", 0, None), candle("GONE", -1e7, 0.0)]
+    candles = uptrend("AAA", 9) + uptrend("OLD", 1, until=-1e8) + uptrend("GONE", 1, until=-1e8) + unpriced
+    data_dir = land_all(tmp_path, {"candles": candles, "watchlist": [{"quote": row["quote"]} for row in candles]})
+    seeded = tuples(screening.seed_shortlist(spark, data_dir), "quote", "average")
+    assert seeded == [("AAA", 101), ("GONE", 100), ("OLD", 100)]
