@@ -1,11 +1,13 @@
-"""The corpus jobs. Each applies one operator to a whole table of a data folder and returns a row per input row."""
+"""The corpus jobs. Each applies one operator to a whole table of a data folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.llm import (
+    collocations,
     decontamination,
     extraction,
+    fill_in_middle,
     id_sets,
     lm_scoring,
     mixing,
@@ -14,6 +16,7 @@ from trendlake.llm import (
     simhash,
     token_records,
     topics,
+    toxicity,
     warc,
 )
 from trendlake.llm.corpus import read_spread, read_table
@@ -94,3 +97,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the least id among its near copies and theirs."""
     members = simhash.near_duplicates(read_spread(spark, data_dir, "documents"), shingle_words=3, max_distance=3)
     return members.withColumn("fingerprint", simhash.as_hex(F.col("fingerprint")))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the 2000 most strongly bound phrases of two to four words in each language."""
+    return collocations.mine(read_spread(spark, data_dir, "documents"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle example, and give the digests of that and of the text restored."""
+    examples = fill_in_middle.restore(fill_in_middle.transform(read_spread(spark, data_dir, "documents")))
+    digests = {f"{name}_sha256": F.sha2(name, 256) for name in ("output", "restored")}
+    return examples.withColumns(digests).drop("output", "restored")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has seen no label of the ``held_out`` fifth."""
+    docs = read_spread(spark, data_dir, "documents")
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").filter(~toxicity.is_held_out()))
+    return toxicity.score(docs, model).select("doc_id", toxicity.is_held_out().alias("held_out"), "score", "predicted")
