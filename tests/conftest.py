@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,37 @@ from tests.rows import land_all
 from trendlake.operators.slices import SLICE_ROWS_SETTING
 from trendlake.session import build_session
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def _is_concurrent(item: pytest.Function) -> bool:
+    needs_the_process = {"monkeypatch", "capsys", "caplog"}.intersection(item.fixturenames)
+    return bool(item.get_closest_marker("concurrent")) and not (needs_the_process or hasattr(item.obj, "hypothesis"))
+
+
+@pytest.fixture(autouse=True)
+def _run_concurrent_tests(request, tmp_path_factory):
+    """Run a module's ``concurrent`` tests several at a time, because one small job leaves most cores idle."""
+
+    def arguments(item: pytest.Function) -> dict:
+        given = {"tmp_path": tmp_path_factory.mktemp("test")} | (item.callspec.params if hasattr(item, "callspec") else {})
+        names = inspect.signature(item.obj).parameters
+        return {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
+
+    if _is_concurrent(request.node) and _OUTCOME not in request.node.stash:
+        items = [item for item in request.session.items if item.module is request.module and _is_concurrent(item)]
+        with ThreadPoolExecutor(6) as pool:
+            for item in items:
+                item.stash[_OUTCOME] = pool.submit(item.obj, **arguments(item))
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark():
