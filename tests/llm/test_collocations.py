@@ -12,6 +12,8 @@ from trendlake.llm import collocations, jobs, phrase_counts
 from trendlake.llm.collocations import Criteria
 from trendlake.plain_sql import plain_sql
 
+pytestmark = pytest.mark.concurrent
+
 
 def count_everything(rows: list[tuple], max_words: int) -> dict[str, Counter]:
     counts = defaultdict(Counter)
@@ -66,12 +68,10 @@ def test_the_sample_gives_the_phrases_of_counting_everything(spark, sample_dir):
     assert_same_rows(jobs.top_collocations(spark, sample_dir), wanted)
 
 
-@pytest.mark.parametrize(
-    ("session", "criteria"), [("spark", Criteria(3, 3)), ("shuffling_spark", Criteria(40, 4, max_words=5))]
-)
-def test_pruning_loses_no_leading_phrase(request, session, criteria):
+@pytest.mark.parametrize(("shuffles", "criteria"), [(False, Criteria(3, 3)), (True, Criteria(40, 4, max_words=5))])
+def test_pruning_loses_no_leading_phrase(spark, shuffling_spark, shuffles, criteria):
     rows = idiomatic_corpus(criteria.top)
-    assert mined(request.getfixturevalue(session), rows, criteria) == by_brute_force(rows, criteria)
+    assert mined(shuffling_spark if shuffles else spark, rows, criteria) == by_brute_force(rows, criteria)
 
 
 def test_the_search_expands_few_phrases_and_its_bounds_hold(spark):
@@ -85,11 +85,12 @@ def test_the_search_expands_few_phrases_and_its_bounds_hold(spark):
         assert row.score <= row.bound <= bounds.get((row.lang, row.phrase.rpartition(" ")[0]), collocations.SCALE)
 
 
-def test_ties_absorption_and_overlaps_at_their_boundaries(spark):
+@pytest.mark.parametrize("top", [3, 7])
+def test_ties_absorption_and_overlaps_at_their_boundaries(spark, top):
     # "a b" lies in "a b c" exactly 80% of the time and goes; "d e" lies in "f d e" less often and stays.
     texts = ["A b\tc"] * 4 + ["a b, c"] + ["f d e"] * 3 + ["d e"] + ["x x x x x"] + ["￮ y. 😀 z. É q! rare é"] * 3
     rows = [(1, text, "en") for text in texts[:-1]] + [(2, "￮ y. 😀 z. É q", "en")]
-    found = collocations.mine(documents(spark, rows), Criteria(top=7, min_count=3)).orderBy("rank")
+    found = collocations.mine(documents(spark, rows), Criteria(top, min_count=3)).orderBy("rank")
     assert [(row.phrase, row.a, row.l, row.r, row.score) for row in found.collect()] == [
         ("d e", 4, 4, 4, 1_000_000),
         ("É q", 3, 3, 3, 1_000_000),
@@ -98,7 +99,7 @@ def test_ties_absorption_and_overlaps_at_their_boundaries(spark):
         ("f d e", 3, 3, 4, 857_142),
         ("a b c", 4, 5, 5, 800_000),
         ("x x", 4, 5, 5, 800_000),
-    ]
+    ][:top]
 
 
 def test_a_full_filter_changes_nothing(spark, monkeypatch):

@@ -8,6 +8,8 @@ from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose
 from trendlake.llm import fill_in_middle, jobs
 from trendlake.llm.fill_in_middle import Recipe
 
+pytestmark = pytest.mark.concurrent
+
 
 def one_by_one(doc_id: int | None, text: str | None, recipe: Recipe = Recipe()) -> tuple:
     text, (before_prefix, before_middle, before_suffix) = text or "", recipe.markers

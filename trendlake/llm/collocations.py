@@ -56,7 +56,8 @@ def mine(docs: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
 
     leading = _reaching(phrases.filter(_survives(criteria)), "score", _thresholds(phrases, criteria, criteria.top))
     ranked = numbered(materialize(leading), ["lang"], [-F.col("score"), -F.col("a"), "phrase"], "rank")
-    return lookup(ranked, totals, ["lang"], "phrase").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    best = lookup(ranked.filter(F.col("rank") <= criteria.top), totals, ["lang"], "phrase")
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
 def search(corpus: DataFrame, words: DataFrame, criteria: Criteria) -> DataFrame:
@@ -151,15 +152,16 @@ def _survives(criteria: Criteria) -> Column:
 
 
 def _thresholds(phrases: DataFrame, criteria: Criteria, reach: int) -> DataFrame:
-    """Per language, the score at which ``top`` phrases are known to survive or, if that is higher, ``reach`` may.
+    """Per language, a score at which ``top`` phrases are known to survive or, if that is higher, ``reach`` may.
 
-    The running sums go over distinct scores, of which a language has at most ``SCALE`` + 1.
+    Scores within 2% of each other are taken together, so the running sums go over fewer than 700 rows a language.
     """
-    so_far = Window.partitionBy("lang").orderBy(F.desc("score"))
+    so_far, grade = Window.partitionBy("lang").orderBy(F.desc("score")), F.floor(F.log1p("score") * 50)
     sure, possible = F.count_if(_survives(criteria)).alias("sure"), F.count_if(_may_survive(criteria)).alias("possible")
     is_enough = (F.sum("sure").over(so_far) >= criteria.top) | (F.sum("possible").over(so_far) >= float(reach))
-    scores = phrases.groupBy("lang", "score").agg(sure, possible).withColumn("is_enough", is_enough)
-    return materialize(scores.filter("is_enough").groupBy("lang").agg(F.max("score").alias("threshold")))
+    grades = phrases.groupBy("lang", grade).agg(sure, possible, F.min("score").alias("score"))
+    enough = grades.withColumn("is_enough", is_enough).filter("is_enough")
+    return materialize(enough.groupBy("lang").agg(F.max("score").alias("threshold")))
 
 
 def _reaching(phrases: DataFrame, measure: str, thresholds: DataFrame) -> DataFrame:
