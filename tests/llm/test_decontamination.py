@@ -9,6 +9,7 @@ from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose
 from trendlake.llm import cgk, decontamination, jobs
 from trendlake.llm.corpus import read_table
 
+pytestmark = pytest.mark.concurrent
 BENCHMARK = "item_id bigint, text string"
 
 
@@ -61,8 +62,24 @@ def test_spans_locate_every_copy_whatever_its_case_and_punctuation(spark):
     found = decontamination.find_matches(documents(spark, [(7, text)]), spark.createDataFrame(items, BENCHMARK))
     copies = [(row.item_id, row.edits, text[row.start : row.end]) for row in found.orderBy("start").collect()]
     assert copies[:2] == [(1, 0, "WHAT is the\ncapital, of france"), (2, 0, "法国的首都是哪里")]
-    assert " ".join(copy for _, _, copy in copies[2:-1]) == long_item
-    assert copies[-1] == (1, 1, "What is a capital of France")
+    assert copies[2:] == [(3, 0, long_item), (1, 1, "What is a capital of France")]
+
+
+def test_long_items_and_their_fragments_agree_with_the_full_table_over_all_pairs(spark):
+    random, items, texts = Random(1), {size: prose(size, size).split() for size in (128, 129, 640)}, []
+    for size, words in items.items():
+        parts = words[:64], words[: size // 5], words[size // 5 :], words[size // 5 + 1 :], words[64:] + words[:64]
+        texts += [*map(" ".join, parts), with_edits(" ".join(words), size // 6, random)]
+    rows = [(number, f"zzz {text} {'zzz ' * number}") for number, text in enumerate(texts)]
+    pairs = ((doc, n, edit_distance(items[n], text.split(), anywhere=True)) for doc, text in rows for n in items)
+    benchmark = spark.createDataFrame([(size, " ".join(words)) for size, words in items.items()], BENCHMARK)
+    found = decontamination.find_matches(documents(spark, rows), benchmark).select("doc_id", "item_id", "edits")
+    assert in_any_order(found.collect()) == in_any_order(pair for pair in pairs if pair[2] <= pair[1] // 5)
+
+
+def test_a_leak_in_a_row_without_an_id_is_flagged(spark):
+    docs, items = documents(spark, [(None, prose(1)), (2, prose(2))]), spark.createDataFrame([(1, prose(1))], BENCHMARK)
+    assert dict(row[:2] for row in decontamination.contamination(docs, items).collect()) == {None: True, 2: False}
 
 
 def test_the_sample_is_flagged_where_it_holds_an_item(spark, sample_dir):

@@ -105,7 +105,7 @@ def occurrences(pattern: Sequence[int], text: Sequence[int], max_edits: int) ->
     ends = sorted((edits, end) for end, edits in enumerate(_distances(pattern, text), 1) if edits <= max_edits)
     taken = bytearray(len(text))
     for edits, end in ends:
-        if taken[end - 1]:
+        if taken.find(1, max(0, end - len(pattern) + edits), end) >= 0:
             continue
         backwards = text[max(0, end - len(pattern) - edits) : end][::-1]
         start = end - 1 - list(_distances(pattern[::-1], backwards, anchored=True)).index(edits)

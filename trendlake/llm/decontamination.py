@@ -5,11 +5,12 @@ similar length form a size class. A window of that size starts at every word of
 CGK embedding (see ``cgk``). Where it collides with an item, the exact edit distance decides.
 """
 
+import math
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache, partial, reduce
-from itertools import chain, islice, pairwise, repeat
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +43,10 @@ def find_matches(
 
     An occurrence is a stretch within ``edit_rate`` word edits per word of the item, given in code points, end
     exclusive. Every row is a true one. Hash tables are added until ``recall`` of simulated copies with the most edits
-    allowed are found; closer copies are found more surely still. Items of over 128 words are searched as equal
-    passages of at most that size, one of which any occurrence of the whole item must contain. The ``benchmark``
-    (``item_id``, ``text``) goes to the executors in blocks of ``block_items`` passages, each for one scan.
+    allowed are found; closer copies are found more surely still. An item of over 128 words is looked for by its equal
+    passages of at most that size, one of which any occurrence must contain, and is then verified whole. The
+    ``benchmark`` (``item_id``, ``text``) goes to the executors in blocks of ``block_items`` passages, each for one
+    scan.
 
     Null or wordless texts and items match nothing. Documents of any length are searched whole. Equal items are each
     reported, and so are repeated documents; null ids are passed on. If either table is empty there are no rows. Other
@@ -54,8 +56,8 @@ def find_matches(
         raise ValueError("edit_rate must be at least 0 and under 0.5, and recall between 0 and 1")
     spark = docs.sparkSession
     hashing_for = cache(partial(cgk.tuned, edit_rate=edit_rate, recall=recall, seed=seed))
-    passages, found = _passages(benchmark, block_items), [spark.createDataFrame([], MATCHES).limit(0)]
-    while block := list(islice(passages, block_items)):
+    found = [spark.createDataFrame([], MATCHES).limit(0)]
+    for block in _blocks(benchmark, block_items):
         index = spark.sparkContext.broadcast(cloudpickle.dumps(BenchmarkIndex(block, edit_rate, hashing_for)))
         found.append(materialize(tasks.map_chunks(texts(docs), partial(_search, shared=index), MATCHES)))
         index.destroy()
@@ -63,14 +65,17 @@ def find_matches(
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """Per row of ``docs``: whether its id is ``contaminated``, by which ``item_ids``, and with how few ``edits``."""
+    """Per row of ``docs``: whether its id is ``contaminated``, by which ``item_ids``, and with how few ``edits``.
+
+    Rows with the same id share their verdict, and so do all rows with a null id.
+    """
     leaks = (
         find_matches(docs, benchmark, **options)
-        .groupBy("doc_id")
+        .groupBy(F.col("doc_id").alias("leaking"))
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("edits"))
     )
     item_ids = F.coalesce("item_ids", F.array()).alias("item_ids")
-    flagged = docs.select(doc_id()).join(leaks, "doc_id", "left")
+    flagged = docs.select(doc_id()).join(leaks, F.col("doc_id").eqNullSafe(F.col("leaking")), "left")
     return flagged.select("doc_id", F.col("edits").isNotNull().alias("contaminated"), item_ids, "edits")
 
 
@@ -84,14 +89,24 @@ def _lowered(text: str) -> str:
     return text.replace("İ", "i").lower()
 
 
-def _passages(benchmark: DataFrame, block_items: int) -> Iterator[tuple[int | None, list[str]]]:
+def _blocks(benchmark: DataFrame, block_items: int) -> Iterator[list[tuple[int | None, list[str]]]]:
     """Stream the items' ids and words, fetching about one block at a time."""
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
+    block, size = [], 0
     for item_id, text in items.repartition(1 + items.count() // block_items).toLocalIterator():
-        words = _WORD.findall(_lowered(text))
-        parts = -(-len(words) // WINDOW_SIZES[-1])
-        for part in range(parts):
-            yield item_id, words[part * len(words) // parts : (part + 1) * len(words) // parts]
+        if words := _WORD.findall(_lowered(text)):
+            block.append((item_id, words))
+            size += len(_passages(words))
+        if size >= block_items:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
+
+
+def _passages(words: Sequence) -> list[Sequence]:
+    parts = -(-len(words) // WINDOW_SIZES[-1])
+    return [words[part * len(words) // parts : (part + 1) * len(words) // parts] for part in range(parts)]
 
 
 def _search(chunks: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[zip]:
@@ -128,7 +143,7 @@ class SizeClass:
 
 
 class BenchmarkIndex:
-    """One block of passages, ready for searching.
+    """One block of items, ready for searching.
 
     Words are numbered by the block's vocabulary. All other words share one number, which changes no distance to a
     passage, since none of them equals any of its words.
@@ -138,12 +153,16 @@ class BenchmarkIndex:
         self.edit_rate = edit_rate
         words = sorted(set(chain.from_iterable(words for _, words in block)))
         self.vocabulary = {word: number for number, word in enumerate(words, _UNKNOWN + 1)}
-        self.items = defaultdict(set)
+        ids_by_words, self.holders = defaultdict(set), defaultdict(set)
         for item_id, words in block:
-            self.items[tuple(map(self.vocabulary.get, words))].add(item_id)
+            ids_by_words[tuple(map(self.vocabulary.get, words))].add(item_id)
+        self.items = list(ids_by_words.items())
+        for number, (item, _) in enumerate(self.items):
+            for passage in _passages(item):
+                self.holders[passage].add(number)
         self.classes, classes_by_pair = [], defaultdict(int, {-1: 0})
         for below, window in pairwise((0, *WINDOW_SIZES)):
-            if passages := [passage for passage in self.items if below < len(passage) <= window]:
+            if passages := [passage for passage in self.holders if below < len(passage) <= window]:
                 for left, right in chain.from_iterable(map(pairwise, passages)):
                     classes_by_pair[left << 32 | right] |= 1 << len(self.classes)
                 self.classes.append(SizeClass(passages, window, edit_rate, hashing_for(below + 1, window)))
@@ -153,31 +172,37 @@ class BenchmarkIndex:
         """The ``(row, item_id, edits, start, end)`` of the occurrences in ``texts``."""
         numbered = [self._numbered(text) for text in texts]
         spans = {}
-        for (row, passage), regions in self._candidates(numbered).items():
-            for first, end in regions:
+        for (row, number), regions in self._candidates(numbered).items():
+            item, item_ids = self.items[number]
+            for first, end in _united(regions):
                 stretch = numbered[row][first:end].tolist()
-                for edits, start, stop in cgk.occurrences(passage, stretch, int(self.edit_rate * len(passage))):
+                for edits, start, stop in cgk.occurrences(item, stretch, int(self.edit_rate * len(item))):
                     if row not in spans:
                         spans[row] = [word.span() for word in _WORD.finditer(_lowered(texts[row]))]
                     place = spans[row][first + start][0], spans[row][first + stop - 1][1]
-                    yield from ((row, item_id, edits, *place) for item_id in self.items[passage])
+                    yield from ((row, item_id, edits, *place) for item_id in item_ids)
 
     def _numbered(self, text: str) -> np.ndarray:
         words = _WORD.findall(_lowered(text))
         return np.fromiter(map(self.vocabulary.get, words, repeat(_UNKNOWN)), np.int64, len(words))
 
-    def _candidates(self, numbered: list[np.ndarray]) -> dict[tuple, list[list[int]]]:
-        """For each row and passage that collide, the disjoint ranges of words around their collisions."""
-        words, bounds = np.concatenate(numbered), np.cumsum([0, *map(len, numbered)])
+    def _candidates(self, numbered: list[np.ndarray]) -> dict[tuple[int, int], list[list[int]]]:
+        """For each row and item with a colliding passage, ranges of words that hold any occurrence around those."""
+        # Windows also start ahead of each text, where they line up with a copy that lacks its first words.
+        margin = np.full(int(self.edit_rate * self.classes[-1].window), _UNKNOWN)
+        words = np.concatenate([part for text in numbered for part in (margin, text)])
+        bounds = np.cumsum([0, *(len(margin) + len(text) for text in numbered)])
         rows = np.repeat(np.arange(len(numbered)), np.diff(bounds))
         symbols, regions = cgk.as_symbols(words), defaultdict(list)
         for size_class, starts in zip(self.classes, self._possible_starts(words)):
             for start, owner in size_class.collisions(symbols, starts, bounds[rows[starts] + 1]):
                 row = int(rows[start])
-                known, at = regions[row, size_class.passages[owner]], start - int(bounds[row])
-                if not known or known[-1][1] < at - size_class.reach:
-                    known.append([max(0, at - size_class.reach), 0])
-                known[-1][1] = at + 2 * size_class.reach
+                for number in self.holders[size_class.passages[owner]]:
+                    known, at = regions[row, number], start - int(bounds[row]) - len(margin)
+                    reach = max(size_class.reach, math.ceil((1 + self.edit_rate) * len(self.items[number][0])))
+                    if not known or not known[-1][0] <= max(0, at - reach) <= known[-1][1]:
+                        known.append([max(0, at - reach), 0])
+                    known[-1][1] = max(known[-1][1], at + 2 * reach)
         return regions
 
     def _possible_starts(self, words: np.ndarray) -> Iterator[np.ndarray]:
@@ -196,5 +221,14 @@ class BenchmarkIndex:
             yield np.flatnonzero(seen[size_class.reach :] - seen[: len(words)] >= size_class.intact_pairs)
 
 
+def _united(ranges: list[list[int]]) -> list[list[int]]:
+    united = []
+    for first, end in sorted(ranges):
+        if not united or united[-1][1] < first:
+            united.append([first, end])
+        united[-1][1] = max(united[-1][1], end)
+    return united
+
+
 def _ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(firsts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
