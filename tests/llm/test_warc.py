@@ -10,6 +10,7 @@ from tests.llm.corpora import in_any_order, prose
 from trendlake.llm import jobs, warc
 from trendlake.plain_sql import plain_sql
 
+pytestmark = pytest.mark.concurrent
 PAGES = "page_id bigint, url string, html string"
 
 
@@ -41,6 +42,19 @@ def test_each_record_is_a_frame_that_needs_only_the_leading_dictionary(archived_
     assert len(data) < 0.85 * sum(len(zstandard.compress(record)) for record in records.values())
 
 
+@pytest.mark.parametrize(("first_words", "others"), [(0, 0), (3, 1), (900_000, 0), (900_000, 300)])
+def test_every_file_has_a_dictionary_whatever_comes_first(spark, tmp_path, first_words, others):
+    rows = [(0, "http://a/", prose(0, first_words // 100) * 100)]
+    rows += [(number, "http://b/", prose(-1, 200) + prose(number, 5)) for number in range(1, others + 1)]
+    (listed,) = warc.write_archives(spark.createDataFrame(rows, PAGES).coalesce(1), str(tmp_path)).collect()
+    assert (tmp_path / listed.file).read_bytes().startswith(warc.DICTIONARY_FRAME)
+    offsets = sorted(row.offset for row in warc.read_archives(spark, str(tmp_path)).collect())
+    assert len(offsets) == len(rows)
+    if others > 1:
+        # The 1,000 bytes that the small pages share are in the dictionary.
+        assert offsets[-1] - offsets[-2] < 250
+
+
 def test_odd_pages_round_trip(shuffling_spark, tmp_path):
     spark, at_limit, below = shuffling_spark, "é" * 500, "x" * 999
     rows = [

@@ -2,7 +2,7 @@
 
 The layout is that of the IIPC's "Zstandard Compression for WARC Files 1.0": a skippable frame that holds the
 dictionary, then one frame per record. A record can thus be read from its offset alone, while the markup that pages
-share is stored once. Every file trains its own dictionary on its first records, inside the task that writes it.
+share is stored once. Every file trains a dictionary on the heads of its first records, in the task that writes it.
 A folder holds ``part-*.warc.zst`` files and a Parquet ``manifest`` that is written last and lists them.
 """
 
@@ -35,6 +35,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=UTC)
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 1 << 14
+_HEAD_BYTES = 32 << 10  # the most of one record that a dictionary learns from
+_HELD_BYTES = 64 << 20  # the records that may wait for their dictionary
 
 
 class CorruptArchiveError(ValueError):
@@ -219,29 +221,26 @@ def _split_header(message: bytes) -> tuple[dict[str, str], bytes]:
 
 def _write_file(stream, records: Iterator[bytes], file_bytes: int, training_bytes: int, level: int) -> tuple:
     """Take ``records`` until the file is full, and return the numbers that the manifest holds for it."""
-    samples, sampled = [], 0
+    held, held_bytes, sampled = [], 0, 0
     for record in records:
-        samples.append(record)
-        if (sampled := sampled + len(record)) >= min(training_bytes, file_bytes):
+        held.append(record)
+        held_bytes, sampled = held_bytes + len(record), sampled + min(len(record), _HEAD_BYTES)
+        if sampled >= min(training_bytes, file_bytes) or held_bytes - len(held[0]) >= _HELD_BYTES:
             break
-    n_records = record_bytes = written = 0
-    if dictionary := _trained_dictionary(samples, level):
-        stored = zstandard.compress(dictionary.as_bytes())
-        written = stream.write(DICTIONARY_FRAME + struct.pack("<I", len(stored)) + stored)
-    dictionary_bytes = written
+    dictionary = _dictionary([record[:_HEAD_BYTES] for record in held], level)
+    stored = zstandard.compress(dictionary.as_bytes())
+    written = dictionary_bytes = stream.write(DICTIONARY_FRAME + struct.pack("<I", len(stored)) + stored)
     compressor = zstandard.ZstdCompressor(level, dict_data=dictionary, write_checksum=True)
-    for record in chain(samples, records):
+    n_records = record_bytes = 0
+    for record in chain(held, records):
         written += stream.write(compressor.compress(record))
         n_records, record_bytes = n_records + 1, record_bytes + len(record)
-        if written >= file_bytes and n_records >= len(samples):
+        if written >= file_bytes and n_records >= len(held):
             break
     return n_records, record_bytes, written, dictionary_bytes
 
 
-def _trained_dictionary(samples: list[bytes], level: int) -> zstandard.ZstdCompressionDict | None:
-    """None if there are too few records to learn from; the format lets such a file go without a dictionary."""
+def _dictionary(samples: list[bytes], level: int) -> zstandard.ZstdCompressionDict:
+    """The trainer wants several samples, so a few are shown to it repeatedly. Even one record gives a dictionary."""
     size = min(max(sum(map(len, samples)) // 32, 1 << 10), 110 << 10)
-    try:
-        return zstandard.train_dictionary(size, samples, k=256, d=8, split_point=1.0, level=level)
-    except zstandard.ZstdError:
-        return None
+    return zstandard.train_dictionary(size, samples * -(-16 // len(samples)), k=256, d=8, split_point=1.0, level=level)
