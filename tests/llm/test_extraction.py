@@ -66,9 +66,10 @@ def test_message_passing_equals_summing_over_all_labellings():
         ('<script>var t="</p>";</script><style>p{}</style><!-- <p>x --><p title="a>b">y</P>', ["y"]),
         ('<p>a<span hidden>b</span><p style="display: none">c</p><svg><text>d</text></svg>1 < 2', ["a", "1 < 2"]),
         ("<p>a</div></b>b<svg>c<script>d", ["a", "bc"]),
+        ('<p>a<script src="a.js"/>var secret = 1;</script>b<svg/>c</svg><style/>d', ["abcd"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
     ],
-    ids=["references", "scripts", "hidden", "unbalanced", "huge reference"],
+    ids=["references", "scripts", "hidden", "unbalanced", "self-closed", "huge reference"],
 )
 def test_markup_is_read_as_blocks(markup, blocks):
     assert [text for text in Pages([markup]).texts if text] == blocks
@@ -87,6 +88,20 @@ def test_unfamiliar_layouts_give_just_the_article(spark, weights):
     assert extracted(spark, weights, rows) == [(number, None, STORY_TEXT, len(STORY_TEXT)) for number, _, _ in rows]
 
 
+@pytest.mark.parametrize("frame", ["<article>{}</article>", f"<nav>{LINKS}</nav><div>{{}}</div>"])
+def test_sections_stay_whatever_they_are_about_and_threads_still_go(spark, weights, frame):
+    topics = {"Discussion": "", "Government response": "", "Prior art": "related-work", "Halving": "binary-search"}
+    topics |= {"Cookies": "cookies", "Public comments": ""}
+    thread = f"<section><h2>Discussion</h2>{f'<div><b>Ann</b><p>{REMARK}</p></div>' * 3}</section>"
+    advert = f'<div id="newsletter"><h3>Never miss a story</h3><p>{REMARK}</p></div>'
+    rows, wanted = [], []
+    for (topic, anchor), after in itertools.product(topics.items(), ("", advert + thread)):
+        section = f'<section id="{anchor}"><h2 id="{anchor}-title">{topic}</h2><p>{SECOND}</p></section>'
+        rows.append((len(rows), None, frame.format(STORY + section + after)))
+        wanted.append((len(wanted), None, text := f"{STORY_TEXT}\n{topic}\n{SECOND}", len(text)))
+    assert extracted(spark, weights, rows) == in_any_order(wanted)
+
+
 def test_the_sample_pages_give_their_article_elements(spark, weights, sample_dir):
     pages = read_table(spark, sample_dir, "pages")
     found = dict(extraction.extract(pages, weights).select("page_id", "text").collect())

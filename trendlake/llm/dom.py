@@ -3,7 +3,9 @@
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from html import unescape
+from operator import or_
 from typing import NamedTuple
 
 import numpy as np
@@ -47,9 +49,14 @@ _HINTS = {
 _NOTICE = re.compile(
     r"©|\b(?:cookies?|subscribe|newsletter|advertisement|sponsored|sign (?:in|up)|comments?|reply)\b", re.I
 )
+# Headings that announce readers' comments, and those that may just as well open a section of an article.
+_COMMENTS = "comments?|kommentare?|commentaires?|comentarios?"
 _THREAD_HEADING = re.compile(
-    r"(?:\w+ )?(?:comments?|responses?|replies|discussion|kommentare|commentaires|comentarios)[\W\d]*", re.I
+    rf"(?:(?:\d+|no|one|all|top|readers?'?|user|leave a|add a) )?(?:{_COMMENTS})[\W\d]*"
+    r"|(?:\d+|leave a) (?:responses?|repl\w+)\W*|(?:responses|replies|discussion) ?\(\d+\)",
+    re.I,
 )
+_TALK_HEADING = re.compile(rf"(?:\w+ )?(?:{_COMMENTS}|responses?|replies|discussion)[\W\d]*", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr html head body".split())
 _RAW_TEXT = frozenset("script style textarea title".split())
 _NOT_TEXT = _RAW_TEXT | frozenset("audio canvas iframe noscript object select svg template video".split())
@@ -61,7 +68,9 @@ _PART = {name: number for number, name in enumerate(_PARTS)}
 _BLOCKS = {tag: _PART[name] for name, tags in _PARTS.items() for tag in tags.split()}
 _HINT_BITS = {word: 1 << bit for bit, words in enumerate(_HINTS.values()) for word in words.split()}
 _AGAINST = (1 << len(_HINTS)) - 1 - _HINT_BITS["content"]
-_HIDDEN, _LINK = 1 << len(_HINTS), 2 << len(_HINTS)
+# Further flags: an id may have words that are no hints, and its hints are kept apart, in the bits above these.
+_HIDDEN, _LINK, _ID_SAYS_MORE = (1 << len(_HINTS) + bit for bit in range(3))
+_ID_SHIFT = len(_HINTS) + 3
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""", re.S
 )
@@ -105,10 +114,10 @@ class _PageReader:
                 self._close(tag)
             elif tag not in _NOT_TEXT:
                 self._open(tag, attributes)
-            elif tag not in never_closed and not attributes.endswith("/"):
+            elif tag not in never_closed and (tag in _RAW_TEXT or not attributes.endswith("/")):
                 if closing := re.compile(rf"</{tag}(?=[\s/>])", re.I).search(html, position):
                     position = closing.start()
-                elif tag in _RAW_TEXT:
+                elif tag in _RAW_TEXT and not attributes.endswith("/"):
                     position = len(html)
                 else:
                     never_closed.add(tag)
@@ -151,7 +160,7 @@ class _PageReader:
         pieces, self._pieces = self._pieces, []
         if pieces and (text := " ".join("".join([piece for piece, _ in pieces]).split())):
             # An inline element's hints go to the block only if it holds all of the text.
-            shared, link_chars = _AGAINST, 0
+            shared, link_chars = _AGAINST | _AGAINST << _ID_SHIFT | _ID_SAYS_MORE, 0
             for piece, flags in pieces:
                 if not piece.isspace():
                     shared &= flags
@@ -168,13 +177,19 @@ def _decoded(text: str) -> str:
     return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)
 
 
+def _word_hints(name: str) -> int:
+    return reduce(or_, (_HINT_BITS.get(word.lower(), _ID_SAYS_MORE) for word in _NAME_PART.findall(name)), 0)
+
+
 def _flags(attributes: str) -> int:
     flags = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role", "itemprop", "aria-label"):
-            for word in _NAME_PART.findall(value):
-                flags |= _HINT_BITS.get(word.lower(), 0)
+        if name in ("class", "role", "itemprop"):
+            flags |= _word_hints(value) & ~_ID_SAYS_MORE
+        elif name in ("id", "aria-label"):
+            hints = _word_hints(value)
+            flags |= hints & _ID_SAYS_MORE | (hints & ~_ID_SAYS_MORE) << _ID_SHIFT
         elif name == "hidden" or name == "style" and re.search(r"display:\s*none|visibility:\s*hidden", value, re.I):
             flags |= _HIDDEN
     return flags
@@ -194,7 +209,7 @@ class Pages:
 
     def features(self) -> np.ndarray:
         """A row per node: what element it is, what its attributes hint, and how much of what kind of text it holds."""
-        forest, parts, hints, total = self.forest, self._parts, self._hints.copy(), self.forest.subtree_sums
+        forest, parts, is_part, total = self.forest, self._parts, self._is_part, self.forest.subtree_sums
         sizes = np.diff(self.bounds)
         root = np.repeat(self.bounds[:-1], sizes)
         parent = np.maximum(forest.parents, root)
@@ -203,16 +218,10 @@ class Pages:
         is_notice = np.array([0 < len(text) < 200 and bool(_NOTICE.search(text)) for text in self.texts])
         chars, blocks = total(own_chars), np.maximum(total(own_chars > 0), 1)
 
-        def is_part(*names: str) -> np.ndarray:
-            return np.isin(parts, [_PART[name] for name in names])
-
         def share_of_page(amounts: np.ndarray) -> np.ndarray:
             return amounts / np.repeat(np.maximum(np.maximum.reduceat(amounts, self.bounds[:-1]), 1e-9), sizes)
 
-        # An element that opens with a heading such as "3 comments" is as good as named after them.
-        headings = np.flatnonzero(is_part("heading")[parent] & (parent == parent[parent] + 1))
-        threads = [node for node in headings if _THREAD_HEADING.fullmatch(self.texts[node])]
-        hints[parent[parent[threads]]] |= _HINT_BITS["comments"]
+        hints, topical_cues = self._cues(parent, own_chars)
         is_marked = (hints & _AGAINST > 0) | is_part("navigation", "aside", "header", "footer", "form")
         # Prose is text outside links. It counts less under each element that is marked as something else.
         weight = 0.1 ** np.minimum(forest.path_sums(is_marked), 4)
@@ -257,5 +266,40 @@ class Pages:
             semantic_below,
             semantic_above,
             semantic_below[root] & ~semantic_below & ~semantic_above,
+            *topical_cues,
         ]
         return np.array(columns, np.float32).T
+
+    def _is_part(self, *names: str) -> np.ndarray:
+        return np.isin(self._parts, [_PART[name] for name in names])
+
+    def _cues(self, parent: np.ndarray, own_chars: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each node's hints, and as features of their own the cues that may only tell what a section is about.
+
+        A class says what an element is for, but an id or a heading often names its topic, as in "related-work" or
+        "Discussion". These count as hints except where the element is built like a part of the prose around it.
+        """
+        forest, is_part, total = self.forest, self._is_part, self.forest.subtree_sums
+        has_heading, is_thread, is_talk = np.zeros((3, len(parent)), bool)
+        echoed = np.zeros(len(parent), int)
+        for node in np.flatnonzero(is_part("heading", "title")[parent] & (own_chars > 0)):
+            heading, text = parent[node], self.texts[node]
+            echoed[node] = echoed[heading] = _word_hints(text)
+            if heading == (opened := parent[heading]) + 1 and self._parts[heading] == _PART["heading"]:
+                has_heading[opened], echoed[opened] = True, echoed[node]
+                is_thread[opened] = bool(_THREAD_HEADING.fullmatch(text))
+                is_talk[opened] = bool(_TALK_HEADING.fullmatch(text))
+
+        # Unlike the comments of a thread, the paragraphs of a section are not wrapped one by one.
+        chars, wrapping = np.maximum(total(own_chars), 1), forest.path_sums(is_part("division", "article", "form"))
+        is_plain = (total(own_chars * wrapping) / chars < wrapping + 0.5) & (total(self._link_chars) < chars / 2)
+        is_titled = np.bincount(parent, is_part("title", "paragraph"), len(parent)) > 0
+        in_prose = (forest.path_sums(is_part("article") | is_titled) > 0)[parent]
+        is_block = is_part("text", "paragraph", "title", "heading", "list", "item", "table", "quotation", "figure")
+        is_section = has_heading & is_part("section", "division") & is_plain & in_prose
+
+        id_hints = self._hints >> _ID_SHIFT
+        names_topic = (id_hints & _AGAINST > 0) & ((self._hints & _ID_SAYS_MORE | id_hints & echoed) > 0)
+        names_topic &= is_section | is_block & is_plain & in_prose
+        hints = self._hints | id_hints * ~names_topic | _HINT_BITS["comments"] * (is_thread | is_talk & ~is_section)
+        return hints, [is_section, names_topic, is_talk & is_section & ~is_thread]

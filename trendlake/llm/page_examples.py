@@ -38,6 +38,8 @@ _NOTICES = (
     "Sign in",
     "© All rights reserved.",
 )
+# Headings of sections of articles, in words that elsewhere mark boilerplate.
+_TOPICS = "Discussion, Immune response, Market share, Social policy, Local search, Informed consent, Side effects"
 
 
 def labelled_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataFrame:
@@ -69,7 +71,8 @@ class _Page:
         name = self.random.choice(names.split()) if self.is_named and self.chance(0.9) else "x1"
         if tag in ("article", "main", "nav", "aside", "header", "footer") and self.chance(0.5):
             return f"<{tag}>{inner}</{tag}>"
-        return f'<{tag} class="{name}">{inner}</{tag}>' if name != "x1" or tag != "p" else f"<div>{inner}</div>"
+        naming = "id" if self.chance(0.2) else "class"
+        return f'<{tag} {naming}="{name}">{inner}</{tag}>' if name != "x1" or tag != "p" else f"<div>{inner}</div>"
 
     def wrapped(self, inner: str, probability: float) -> str:
         while self.chance(probability):
@@ -109,6 +112,8 @@ class _Page:
         for _ in range(self.random.choice([0, 0, 1, 2, 3, 5, 8, 14])):
             body += self.some(self.advert, self.links, self.form, self.notice, self.sidebar, each=0.03)
             body += self.inset() if self.chance(0.25) else self.block(style, self.prose())
+        while self.chance(0.2):
+            body += self.section()
         if self.chance(0.3):
             body = self.marked("body", body)
         whole = title + body + self.some(self.links, self.comments, self.footer, each=0.12)
@@ -137,7 +142,7 @@ class _Page:
             rows = (self.block("td", self.words(1, 2)) + self.block("td", self.words(1, 5)) for _ in range(count))
             inner = "".join(f"<tr>{row}</tr>" for row in rows)
         elif kind == "section":
-            inner = self.block("h2", self.words(1, 6)) + "".join(self.block("p", self.prose()) for _ in range(count))
+            return self.section()
         elif kind == "figure":
             inner = '<img src="a.png">' + self.block("figcaption", self.words(3, 12))
         elif kind == "blockquote" and self.chance(0.5):
@@ -146,6 +151,14 @@ class _Page:
             return self.block(kind, self.words(1, 9))
         return f"<{kind}>{inner}</{kind}>"
 
+    def section(self) -> str:
+        topic = self.random.choice(_TOPICS.split(", ")) if self.chance(0.5) else self.words(1, 6)
+        tag = self.random.choice(["section", "div"])
+        anchor = f' id="{"-".join(topic.lower().split())}"' * self.chance(0.6)
+        heading = self.block("h2", topic)
+        paragraphs = "".join(self.block("p", self.prose()) for _ in range(self.random.randint(1, 4)))
+        return f"<{tag}{anchor}>{heading}{paragraphs}</{tag}>"
+
     def words(self, least: int, most: int) -> str:
         return filler.words(self.random, least, most).capitalize()
 
@@ -200,7 +213,7 @@ class _Page:
             reply = '<a href="/">Reply</a>' * self.chance(0.4)
             return self.marked("comment", f"{author}<p>{self.sentences(1, 6)}</p>{reply}")
 
-        heading = self.random.choice(["<h2>Comments</h2>", self.caption(), ""])
+        heading = self.random.choice(["<h2>Comments</h2>", "<h2>Discussion</h2>", self.caption(), ""])
         thread = [comment() for _ in range(self.random.randint(1, 6))]
         listed = f"<ol>{''.join(f'<li>{one}</li>' for one in thread)}</ol>" if self.chance(0.25) else "".join(thread)
         return self.marked("comments", heading + listed + self.some(self.form, each=0.3))
