@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trendlake.llm import tasks
 from trendlake.llm.corpus import texts, whole_text
-from trendlake.llm.pii_candidates import BASE_FINDERS, GENERATORS, KINDS, Span, features, find_spans
+from trendlake.llm.pii_candidates import BASE_FINDERS, GENERATORS, KINDS, Span, features, find_spans, stream_spans
 from trendlake.session import materialize, scratch_folder
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, is_base: boolean, probability: double>>"
@@ -96,7 +96,7 @@ def detect(docs: DataFrame, model: SpanModel, with_redacted: bool = True) -> Dat
     def compute(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in chunks:
             whole = chunk["text"].to_pylist()
-            accepted = _accepted(model, whole, find_spans(chunk["text"], GENERATORS))
+            accepted = _accepted(model, whole, stream_spans(chunk["text"], GENERATORS))
             spans = list(map(_resolved, map(len, whole), find_spans(chunk["text"], BASE_FINDERS), accepted))
             columns = chunk["doc_id"], spans
             yield (*columns, list(map(_redacted, whole, spans))) if with_redacted else columns
@@ -157,9 +157,9 @@ def _thresholds(scored: DataFrame, min_precision: float) -> dict[str, float]:
     return dict.fromkeys(KINDS, _EVEN_ODDS) | dict(best.collect())
 
 
-def _accepted(model: SpanModel, whole: list[str], proposed: list[set[Span]]) -> list[list[tuple[float, Span]]]:
+def _accepted(model: SpanModel, whole: list[str], pending: Iterator[tuple[int, Span]]) -> list[list[tuple]]:
+    """A table of numbers has more candidates than characters, so they are judged in batches and only few are kept."""
     accepted = [[] for _ in whole]
-    pending = ((row, span) for row, spans in enumerate(proposed) for span in spans)
     while batch := list(islice(pending, _CANDIDATES_AT_ONCE)):
         probabilities = model.probability(np.array([features(whole[row], span) for row, span in batch]))
         for (row, span), probability in zip(batch, probabilities.tolist()):

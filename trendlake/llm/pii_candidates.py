@@ -7,7 +7,7 @@ which may overlap and are mostly harmless; a model decides on those.
 import ipaddress
 import math
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -87,11 +87,12 @@ def _matches(kind: str, pattern: str, accept: Callable[[str], bool] = bool) -> C
 
 def _numbers(text: str) -> Iterator[Span]:
     """Every stretch of neighbouring digit groups, as each kind that has so many digits."""
-    for run in re.finditer(r"[+(0-9](?:[ ()./-]{0,2}[0-9]){6,}", text):
-        groups = [(*group.span(), len(group[1])) for group in _DIGIT_GROUP.finditer(text, *run.span())]
-        for first, (start, _, _) in enumerate(groups):
-            count = 0
-            for _, end, size in groups[first : first + _MAX_GROUPS]:
+    for run in re.finditer(r"[+(0-9](?:[ ()./-]{0,2}[0-9]){6,}+", text):
+        recent = deque(maxlen=_MAX_GROUPS)
+        for group in _DIGIT_GROUP.finditer(text, *run.span()):
+            recent.appendleft((group.start(), len(group[1])))
+            count, end = 0, group.end()
+            for start, size in recent:
                 count += size
                 for kind, least, most in (("phone", 7, 15), ("card", 13, 19), ("national_id", 9, 9)):
                     if least <= count <= most:
@@ -123,20 +124,26 @@ GENERATORS = (
 
 
 def find_spans(texts: pa.Array, finders) -> list[set[Span]]:
-    """For each text, what the ``finders`` find in it. None of them looks across a line feed."""
+    """For each text, what the ``finders`` find in it."""
+    found = [set() for _ in range(len(texts))]
+    for row, span in stream_spans(texts, finders):
+        found[row].add(span)
+    return found
+
+
+def stream_spans(texts: pa.Array, finders) -> Iterator[tuple[int, Span]]:
+    """Each find with the row of its text, one at a time and maybe repeated. No finder looks across a line feed."""
     split = pc.split_pattern(texts, "\n")
     lines, rows = split.flatten(), split.value_parent_indices().to_numpy()
     sizes = pc.utf8_length(lines).to_numpy().astype(np.int64) + 1
     starts = np.cumsum(sizes) - sizes
     starts -= starts[np.searchsorted(rows, rows)]
-    found = [set() for _ in range(len(texts))]
     suspects = pc.indices_nonzero(pc.match_substring_regex(lines, "|".join(f"({sign})" for sign, _ in finders)))
     lines, rows, starts = lines.take(suspects), rows[suspects].tolist(), starts[suspects].tolist()
     for sign, finder in finders:
         for line in pc.indices_nonzero(pc.match_substring_regex(lines, sign)).to_pylist():
             at, spans = starts[line], finder(lines[line].as_py())
-            found[rows[line]].update(Span(kind, at + start, at + end) for kind, start, end in spans)
-    return found
+            yield from ((rows[line], Span(kind, at + start, at + end)) for kind, start, end in spans)
 
 
 # Whether a value has the usual written form of its kind, and whether it passes the kind's own check.
