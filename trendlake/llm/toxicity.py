@@ -9,13 +9,13 @@ The executors turn a bounded sample of labelled texts into terms, on which the m
 the corpus without a shuffle, and a model has at most ``rounds * terms_per_round`` terms.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.llm.corpus import doc_id, texts
@@ -29,6 +29,7 @@ MODEL = "term bigint, weight double, factors array<double>"  # the row without a
 _IN_WORD = byte_class((ascii_lowercase + digits).encode() + bytes(range(128, 256)))
 _OTHER_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
 _LONGEST_ENDING, _SHORTEST_STEM = 4, 3
+_VALUES = 3 - 6 / np.arange(2, 258, dtype=np.float32)  # of a term, by its count
 _SKETCH_TERMS = 8  # texts whose least hashes agree this far are taken for copies
 
 
@@ -59,8 +60,8 @@ def train(
     sizes = examples.groupBy("draw").agg(F.sum("n_terms").alias("n_terms")).filter(F.col("n_terms") <= max_terms)
     so_far = F.sum("n_terms").over(Window.partitionBy(F.isnull("draw")).orderBy("draw"))
     fits = sizes.withColumn("so_far", so_far).filter(F.col("so_far") <= max_terms).select("draw")
-    sample = examples.join(F.broadcast(fits), "draw").select("label", "sketch", "n_terms", "terms", "counts")
-    return fit(*_arrays(sample.toArrow()), fitting)
+    # The rows are fetched one partition after the other, so that the sample is never held twice.
+    return fit(*_arrays(examples.join(F.broadcast(fits), "draw").toLocalIterator()), fitting)
 
 
 def score(docs: DataFrame, model: Machine) -> DataFrame:
@@ -116,26 +117,35 @@ def _word_terms(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def _values(counts: np.ndarray) -> np.ndarray:
-    return 3 - 6 / (counts.astype(np.float32) + 2)
+    return _VALUES[counts.clip(max=len(_VALUES) - 1)]
 
 
 def _term_lists(labelled: DataFrame) -> DataFrame:
+    """Each text's ascending ``terms`` and their ``counts``, packed as four bytes and one."""
+
     def compute(chunks: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for chunk in chunks:
             rows, terms, counts = term_counts(chunk["text"])
-            edges = rows.searchsorted(np.arange(len(chunk) + 1))
-            lists = (pa.ListArray.from_arrays(edges, values.astype(np.int32)) for values in (terms, counts))
-            yield chunk["draw"], chunk["label"], *lists
+            edges, counts = rows.searchsorted(np.arange(1, len(chunk))), counts.clip(max=255).astype(np.uint8)
+            packed = ([part.tobytes() for part in np.split(values, edges)] for values in (terms, counts))
+            yield chunk["draw"], chunk["label"], *packed
 
-    listed = map_chunks(labelled, compute, "draw bigint, label int, terms array<int>, counts array<int>")
-    sketch = F.xxhash64("label", F.slice("terms", 1, _SKETCH_TERMS))
-    return listed.withColumns({"sketch": sketch, "n_terms": F.size("terms")})
+    listed = map_chunks(labelled, compute, "draw bigint, label int, terms binary, counts binary")
+    sketch = F.xxhash64("label", F.substring("terms", 1, 4 * _SKETCH_TERMS))
+    return listed.withColumns({"sketch": sketch, "n_terms": F.length("counts")})
 
 
-def _arrays(sample: pa.Table) -> tuple[Bags, np.ndarray, np.ndarray, np.ndarray]:
+def _arrays(sample: Iterable[Row]) -> tuple[Bags, np.ndarray, np.ndarray, np.ndarray]:
     """The arguments of ``fit``: the bags, the hash of each term in them, the labels and each row's share."""
-    numbered = pc.dictionary_encode(pc.list_flatten(sample["terms"]).combine_chunks())
-    rows = np.repeat(np.arange(len(sample), dtype=np.int32), sample["n_terms"].to_numpy())
-    bags = Bags(len(sample), rows, numbered.indices.to_numpy(), _values(pc.list_flatten(sample["counts"]).to_numpy()))
-    _, groups, copies = np.unique(sample["sketch"].to_numpy(), return_inverse=True, return_counts=True)
-    return bags, numbered.dictionary.to_numpy().view(np.uint32), sample["label"].to_numpy(), 1 / copies[groups]
+    terms, counts, described = bytearray(), bytearray(), []
+    for row in sample:
+        terms += row.terms
+        counts += row.counts
+        described.append((row.label, row.sketch, row.n_terms))
+    labels, sketches, sizes = np.array(described, np.int64).reshape(-1, 3).T
+    numbered = pc.dictionary_encode(np.frombuffer(terms, np.uint32), memory_pool=pa.system_memory_pool())
+    del terms
+    rows = np.repeat(np.arange(len(labels), dtype=np.min_scalar_type(len(labels))), sizes)
+    bags = Bags(len(labels), rows, numbered.indices.to_numpy(), _VALUES[np.frombuffer(counts, np.uint8)])
+    _, groups, copies = np.unique(sketches, return_inverse=True, return_counts=True)
+    return bags, numbered.dictionary.to_numpy(), labels, 1 / copies[groups]
