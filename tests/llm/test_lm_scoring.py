@@ -8,6 +8,7 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 from trendlake.llm import jobs, lm_scoring
 from trendlake.llm.corpus import read_table
 
+pytestmark = pytest.mark.concurrent
 EDGE, OUTCOMES = -1, 50_258
 
 
@@ -50,6 +51,20 @@ def test_losses_of_odd_and_unseen_texts_equal_a_model_in_dictionaries(shuffling_
         assert row[1:] == pytest.approx((len(ids) + 1, ours(ids), theirs(ids), ours(ids) - theirs(ids)))
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_each_document_is_scored_as_by_models_fitted_without_it(shuffling_spark, encode, order):
+    rows = [*ODD_ROWS[:-1], *((number, prose(number, 30)) for number in range(20, 28))]
+    target = [*rows[5:7], *rows[-4:], (20, "Another text under the same id")]
+    found = lm_scoring.cross_entropy_difference(*(documents(shuffling_spark, side) for side in (rows, target)), order)
+    for row in found.collect():
+        ids, corpora = encode(dict(row[:2] for row in rows)[row.doc_id]), []
+        for side in (target, rows):
+            corpora.append([encode(text) for _, text, *_ in side])
+            if ids in corpora[-1]:
+                corpora[-1].remove(ids)
+        assert row[2:4] == pytest.approx([loss_by_hand(corpus, order)(ids) for corpus in corpora])
+
+
 def test_the_size_of_shards_changes_no_score(spark):
     known, scored = (
         lm_scoring.encode_blocks(documents(spark, [(seed, prose(seed, 20)) for seed in seeds]), block_bytes=300)
@@ -69,6 +84,19 @@ def test_held_out_good_documents_score_lower_than_bad_ones(spark, sample_dir):
     assert jobs.target_likeness(spark, sample_dir).filter("NOT isnan(score)").count() == docs.count()
 
 
+def test_the_score_does_not_tell_target_documents_from_others_like_them(spark, sample_dir):
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    good, areas = labels.filter("quality = 1"), []
+    # One split of these few documents varies by several points, so the mean of a few is taken.
+    for seed in range(4):
+        halves = good.select("doc_id", (F.xxhash64("doc_id", F.lit(seed)) > 0).alias("is_target"))
+        target = docs.join(halves.filter("is_target"), "doc_id", "left_semi")
+        rows = lm_scoring.cross_entropy_difference(docs, target).join(halves, "doc_id").collect()
+        fitted, others = ([row.score for row in rows if row.is_target == side] for side in (True, False))
+        areas.append(sum(one < other for one in fitted for other in others) / (len(fitted) * len(others)))
+    assert sum(areas) / len(areas) == pytest.approx(0.5, abs=0.06)
+
+
 def test_empty_tables_have_defined_results(spark):
     docs = documents(spark, [(1, "some text")])
     (untargeted,) = lm_scoring.cross_entropy_difference(docs, docs.limit(0)).collect()

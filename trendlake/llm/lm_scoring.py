@@ -18,6 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,17 +27,19 @@ from pyspark.sql import functions as F
 from trendlake.llm import tasks
 from trendlake.llm.corpus import texts
 from trendlake.llm.encoding import Encoder, share_tokenizer
+from trendlake.operators.skew import lookup
 from trendlake.session import materialize
 
 MODELS = ("target", "background")
 BLOCK_BYTES = 4 << 20
 SHARD_GRAMS = 250_000
+_TOKENS_AT_ONCE = 50_000
 _COLUMNS = ("gram", *(f"{model}_{name}" for model in MODELS for name in ("count", "total", "followers")))
 
 
 @dataclass(frozen=True)
 class TokenBlocks:
-    """Encoded documents, stored as one row per ``block`` with its ``doc_ids``, their ``lengths`` and all ``ids``."""
+    """Encoded documents, as a row per ``block`` with its ``doc_ids``, their ``lengths``, ``digests`` and ``ids``."""
 
     table: DataFrame
     vocabulary_size: int
@@ -87,12 +90,13 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """Fit the target model on all ``target_docs`` and the background model on all ``docs``, and ``score`` the latter.
 
+    Each document is scored by the models as they would be without it, so being in the target earns it nothing.
     A null or empty text is scored on its end mark alone. Texts of any length count whole. Repeated rows count, and
     are scored, once each, and null ids are passed on. Without target documents that model is uniform; an empty
     ``docs`` gives no rows. Other columns are ignored.
     """
-    corpus = encode_blocks(docs, tokenizer_path)
-    return score(corpus, fit(encode_blocks(target_docs, tokenizer_path), corpus, order))
+    corpus, target = encode_blocks(docs, tokenizer_path), encode_blocks(target_docs, tokenizer_path)
+    return score(corpus, fit(target, corpus, order), fitted_on=(target, corpus))
 
 
 def encode_blocks(docs: DataFrame, tokenizer_path: str | None = None, block_bytes: int = BLOCK_BYTES) -> TokenBlocks:
@@ -103,10 +107,12 @@ def encode_blocks(docs: DataFrame, tokenizer_path: str | None = None, block_byte
         encoder = Encoder(tokenizer)
         for block, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
             ids, offsets = encoder.encode(chunk["text"])
-            packed = zstandard.compress(ids.astype(_id_type(encoder.vocabulary_size)).tobytes(), level=1)
-            yield [block], [chunk["doc_id"].to_pylist()], [np.diff(offsets)], [packed]
+            ids = ids.astype(_id_type(encoder.vocabulary_size))
+            digests = np.frombuffer(b"".join(map(xxhash.xxh64_digest, np.split(ids, offsets[1:-1]))), np.int64)
+            packed = zstandard.compress(ids.tobytes(), level=1)
+            yield [block], [chunk["doc_id"].to_pylist()], [np.diff(offsets)], [digests], [packed]
 
-    schema = "block bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary"
+    schema = "block bigint, doc_ids array<bigint>, lengths array<bigint>, digests array<bigint>, ids binary"
     table = materialize(tasks.map_chunks(texts(docs), compute, schema, block_bytes))
     return TokenBlocks(table, Encoder(tokenizer).vocabulary_size)
 
@@ -142,20 +148,36 @@ def fit(target: TokenBlocks, background: TokenBlocks, order: int = 2) -> Matched
     return MatchedModels(materialize(roles.groupBy(row).agg(*statistics)), grams)
 
 
-def score(blocks: TokenBlocks, models: MatchedModels, shard_grams: int = SHARD_GRAMS) -> DataFrame:
+def score(
+    blocks: TokenBlocks, models: MatchedModels, shard_grams: int = SHARD_GRAMS, fitted_on: Sequence[TokenBlocks] = ()
+) -> DataFrame:
     """Per document: ``n_tokens`` with the end mark, each model's loss in bits per token, and their difference.
 
-    ``score`` is the target loss less the background loss, so the lower it is, the more a document is like the target.
-    A document that the target model was fitted on has a somewhat lower score than it would have as a new one. A task
-    holds about ``shard_grams`` rows of the models at a time, which changes no result.
+    ``score`` is the target loss less the background loss, so the lower it is, the more a document is like the target. A
+    model knows its own documents far too well. Given the two corpora that the models were ``fitted_on``, one copy of a
+    document is therefore taken out of the counts of each model that holds its text, while that document is scored. A
+    task holds about ``shard_grams`` rows of the models at a time, which changes no result.
     """
     grams = _shared(models.grams, blocks)
-    answers = _answers(blocks, models, shard_grams).groupBy("block")
+    answers = _answers(blocks, models, shard_grams)
+    for model, corpus in zip(MODELS, fitted_on):
+        answers = answers.unionByName(_members(blocks, corpus, model), allowMissingColumns=True)
+    answers = answers.groupBy("block")
     schema = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
     losses = blocks.table.groupBy("block").cogroup(answers).applyInArrow(partial(_block_losses, grams=grams), schema)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _members(blocks: TokenBlocks, corpus: TokenBlocks, name: str) -> DataFrame:
+    """For each ``block``, the places of its documents whose text is in ``corpus``, as the column ``name``."""
+    if corpus is blocks:
+        return blocks.table.select("block", F.sequence(F.lit(0), F.size("lengths") - 1).alias(name))
+    documents = blocks.table.select("block", F.posexplode("digests").alias("place", "digest"))
+    known = materialize(corpus.table.select(F.explode("digests").alias("digest")).distinct())
+    members = lookup(documents, known, ["digest"], "block", "inner")
+    return members.groupBy("block").agg(F.collect_list("place").alias(name))
+
+
 def _answers(blocks: TokenBlocks, models: MatchedModels, shard_grams: int) -> DataFrame:
     """The rows of the models that each ``block`` needs, ``packed`` into one value for each shard that has some."""
     grams, needed = models.grams, 1 + models.table.count() // shard_grams
@@ -210,30 +232,51 @@ def _unpack(packed: bytes, n_columns: int) -> np.ndarray:
 
 
 def _block_losses(block: pa.Table, answers: pa.Table, *, grams: Grams) -> pa.Table:
-    lengths = block["lengths"][0].values.to_numpy()
-    found = pc.dictionary_encode(grams.of_block(lengths, block["ids"][0].as_py()))
-    unseen = np.array([[-1]] + [[0]] * (len(_COLUMNS) - 1))
-    counts = np.hstack([unseen, *(_unpack(packed, len(_COLUMNS)) for packed in answers["packed"].to_pylist())])
-
-    def looked_up(wanted: np.ndarray) -> dict[str, np.ndarray]:
-        return dict(zip(_COLUMNS, counts[:, pc.index_in(wanted, pa.array(counts[0])).fill_null(0).to_numpy()]))
-
-    chances = dict.fromkeys(MODELS, 1 / (grams.radix - 1))
-    for ending in grams.endings(found.dictionary.to_numpy()):
-        own, context = looked_up(ending), looked_up(ending // grams.radix)
-        for model in MODELS:
-            # An unseen context has no followers and no total, and passes the shorter context's chance on.
-            followers = np.maximum(context[f"{model}_followers"], 1)
-            count, total = own[f"{model}_count"], context[f"{model}_total"]
-            chances[model] = (count + followers * chances[model]) / (total + followers)
-    n_tokens = lengths + 1
-    losses = {
-        f"{model}_loss": np.add.reduceat(-np.log2(chance)[found.indices], np.cumsum(n_tokens) - n_tokens) / n_tokens
-        for model, chance in chances.items()
-    }
+    n_tokens = block["lengths"][0].values.to_numpy() + 1
+    found = pc.dictionary_encode(grams.of_block(n_tokens - 1, block["ids"][0].as_py()))
+    unseen, parts = np.array([[-1]] + [[0]] * (len(_COLUMNS) - 1)), answers["packed"].drop_null().to_pylist()
+    table = dict(zip(_COLUMNS, np.hstack([unseen, *(_unpack(packed, len(_COLUMNS)) for packed in parts)])))
+    is_member = {model: np.zeros(len(n_tokens), bool) for model in MODELS}
+    for model in set(MODELS).intersection(answers.column_names):
+        is_member[model][pc.list_flatten(answers[model]).to_numpy()] = True
+
+    def rows_of(wanted: np.ndarray) -> np.ndarray:
+        return pc.index_in(wanted, pa.array(table["gram"])).fill_null(0).to_numpy()
+
+    endings = grams.endings(found.dictionary.to_numpy())
+    levels = [(rows_of(ending), rows_of(ending // grams.radix)) for ending in endings]
+    bounds, bits = np.append(0, n_tokens.cumsum()), []
+    for run in tasks.runs(n_tokens, _TOKENS_AT_ONCE):
+        tokens = found.indices[bounds[run.start] : bounds[run.stop]].to_numpy()
+        docs = np.repeat(np.arange(run.start, run.stop), n_tokens[run])
+        chances = dict.fromkeys(MODELS, 1 / (grams.radix - 1))
+        for own, context in levels:
+            chances = _interpolated(chances, table, docs, own[tokens], context[tokens], is_member)
+        bits.append([np.bincount(docs - run.start, -np.log2(chances[model])) for model in MODELS])
+    losses = {f"{model}_loss": total / n_tokens for model, total in zip(MODELS, np.hstack(bits))}
     return pa.table({"doc_id": block["doc_ids"][0].values, "n_tokens": n_tokens, **losses})
 
 
+def _interpolated(
+    shorter: dict, table: dict, docs: np.ndarray, own: np.ndarray, context: np.ndarray, is_member: dict
+) -> dict[str, np.ndarray]:
+    """Each model's chance of every token, from the ``table`` rows of its n-gram and context and its ``shorter`` chance.
+
+    For a member of a model, its own occurrences are not counted, nor the followers that only it gives a context.
+    """
+    same_gram, same_context = (pc.dictionary_encode(docs << 32 | rows).indices.to_numpy() for rows in (own, context))
+    repeats, uses = np.bincount(same_gram)[same_gram], np.bincount(same_context)[same_context]
+    chances = {}
+    for model in MODELS:
+        is_out = is_member[model][docs]
+        count, total = table[f"{model}_count"][own] - repeats * is_out, table[f"{model}_total"][context] - uses * is_out
+        lost = np.bincount(same_context, (is_out & (count == 0)) / repeats).round()[same_context]
+        # An unseen context has no followers and no total, and passes the shorter context's chance on.
+        followers = np.maximum(table[f"{model}_followers"][context] - lost, 1)
+        chances[model] = (count + followers * shorter[model]) / (total + followers)
+    return chances
+
+
 def _block_grams(chunks, grams: Grams) -> Iterator[np.ndarray]:
     for chunk in chunks:
         for lengths, ids in zip(chunk["lengths"], chunk["ids"]):
