@@ -70,3 +70,9 @@ def test_odd_rows_have_defined_results(spark, rows):
     drawn = mixing.draw(topics.describe(documents(spark, rows)), Mix(max_sweeps=16)).collect()
     assert Counter(row.doc_id for row in drawn) == Counter(row[0] for row in rows)
     assert all(0 <= row.rate <= 1 and row.copies in (0, 1) for row in drawn)
+
+
+def test_targets_that_contradict_each_other_are_reported(spark, caplog):
+    cells = spark.createDataFrame([("a", "en", 100), ("b", "de", 100)], "source string, lang string, n_tokens bigint")
+    mixing.rake(cells, mixing.Mix({"source": {"a": 3, "b": 1}, "lang": {"en": 1, "de": 3}}, token_share=0.2))
+    assert "targets were not met" in caplog.text

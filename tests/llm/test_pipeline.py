@@ -1,16 +1,24 @@
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_ROWS, documents
-from trendlake.llm import decontamination, quality, simhash, token_records
+from trendlake.llm import decontamination, mixing, quality, simhash, token_records, topics
 from trendlake.llm.corpus import read_table
 from trendlake.session import materialize
 
+pytestmark = pytest.mark.concurrent
+
 
 def ids(rows) -> set[int]:
     return {row.doc_id for row in rows.select("doc_id").collect()}
 
 
+def drawn(docs):
+    return mixing.draw(topics.describe(docs)).filter("copies > 0 AND doc_id IS NOT NULL")
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, encode, tmp_path):
     labels, benchmark, docs = (read_table(spark, sample_dir, name) for name in ("labels", "benchmark", "documents"))
     steps = [docs]
@@ -30,8 +38,17 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_dir, encode,
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
-@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
-def test_stages_pass_on_whole_rows_of_odd_tables(spark, sample_dir, name, rows):
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_stages_keep_exactly_the_right_rows_of_odd_tables(spark, sample_dir, name, rows):
     docs = documents(spark, rows)
     kept = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir))
-    assert kept.dtypes == docs.dtypes and set(kept.collect()) <= set(docs.collect()) and None not in ids(kept)
+    wanted = {
+        "quality_rules": lambda: [-9, 6, 6, 7, 2**62],
+        "simhash_near_dedup": lambda: [-9, 1, 4, 5, 6, 2**62],
+        "decontamination": lambda: [row[0] for row in rows if row[0] is not None],
+        "source_mixing": lambda: [row[0] for row in drawn(docs).collect()],
+        "token_records": lambda: [row[0] for row in rows],
+    }[name]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(wanted() if rows else [])
+    if name != "token_records":
+        assert kept.dtypes == docs.dtypes and set(kept.collect()) <= set(docs.collect())

@@ -5,6 +5,7 @@ sampling rates to fit one marginal after the other until all hold together. That
 in relative entropy, that meets the targets. Everything here is DataFrame expressions.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -77,7 +78,8 @@ def rake(cells: DataFrame, mix: Mix) -> DataFrame:
 
     A value that cannot supply its target gives all it has, and the others of its column make up for it in proportion.
     Raking ends when no marginal is off by more than ``tolerance`` of its target. Targets that contradict each other
-    end it when the rates stop moving, with the last column fitting best; ``marginals`` shows what was reached.
+    end it when the rates stop moving, with the last column fitting best. A warning then says so, and ``marginals``
+    shows what was reached.
     """
     cells = materialize(cells)
     n_cells, total = cells.agg(F.count("*"), F.sum("n_tokens")).first()
@@ -104,6 +106,8 @@ def rake(cells: DataFrame, mix: Mix) -> DataFrame:
         worst, moved = state.agg(F.max("misfit"), F.max(F.abs(rate - F.col("earlier")))).first()
         if worst <= mix.tolerance or moved <= mix.tolerance * mix.token_share:
             break
+    if worst > mix.tolerance:
+        logging.getLogger(__name__).warning("the targets were not met: a marginal is off by %.3g%%", 100 * worst)
     return state.select(*cells.columns, rate.alias("rate"))
 
 

@@ -25,6 +25,9 @@ def describe(docs: DataFrame, keywords: Mapping[str, str] = KEYWORDS) -> DataFra
 
     Tokens are runs of letters or digits, and runs of other visible characters. The topic is the one with the most
     distinct keywords in the text, the first by name on a tie, and ``general`` for a text without any.
+
+    A null or empty text has no tokens, and long texts count whole. Every row comes back, also a repeated one or one
+    with a null id, source or language, and an empty table gives none. Other columns are ignored.
     """
     tokens = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"), 0)
     split = docs.select(doc_id(), "source", "lang", tokens.alias("tokens"))
