@@ -2,6 +2,8 @@
 
 import json
 import os
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -52,6 +54,18 @@ def land_all(data_dir: Path, tables: dict[str, list[dict]]) -> str:
     return str(data_dir)
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Corrupt ``files`` on purpose for one block, so that a job fails if it reads any of them."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"not parquet")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
@@ -104,6 +118,16 @@ def response(fetch_id: int, quote: str, seconds: float, payload: list | str | No
     return request | {"http_status": 200, "payload": text} | values
 
 
+def snapshot_frame(seq: int, bid: float, quote: str = "AAA", channel: int = 7, spread: float = 0.125, **values) -> dict:
+    """A frame with one level on each side. By default it has the id ``seq`` and arrives in turn."""
+    book = {"currencyPair": f"USDT_{quote}", "orderBook": [{f"{bid + spread:.8f}": "1"}, {f"{bid:.8f}": "1"}]}
+    return feed_frame(seq, [channel, seq, [["i", book]]], market=f"USDT_{quote}") | values
+
+
+def change(number: int, version: int, op: str = "update", **values) -> dict:
+    return {"trade_id": number, "version": version, "op": op, "changed_at": at()} | values
+
+
 def feed_frame(frame_id: int, payload: list | str | None, **values) -> dict:
     text = json.dumps(payload, separators=(",", ":")) if isinstance(payload, list) else payload
     return {"frame_id": frame_id, "market": "USDT_AAA", "received_at": at(frame_id), "payload": text} | values
