@@ -15,7 +15,7 @@ from tests.rows import at, candle, dicts, frame_of, tick, tuples
 from trendlake.operators import tuning
 from trendlake.operators.candles import traded_series
 from trendlake.plain_sql import plain_sql
-from trendlake.plans.research import walk_forward_tuning
+from trendlake.plans.research import candle_walk_forward
 from trendlake.plans.trading import trading_loop
 from trendlake.settings import PRODUCTION
 from trendlake.sources.landing import read_input
@@ -138,7 +138,7 @@ def test_no_choice_depends_on_its_own_day_or_a_later_one(spark, sample_dir, tmp_
         factor = f"if({time} >= TIMESTAMPTZ '2024-03-04 00:00:00+00', 1.001, 1)"
         changed = ", ".join(f"{column} * {factor} AS {column}" for column in columns)
         pq.write_table(run_sql(sample_dir, f"SELECT * REPLACE ({changed}) FROM {name}"), tmp_path / f"{name}.parquet")
-    reports = (walk_forward_tuning(spark, folder) for folder in (sample_dir, str(tmp_path)))
+    reports = (candle_walk_forward(spark, folder) for folder in (sample_dir, str(tmp_path)))
     rounded = (report.withColumn("gain", F.round("train_gain", 12)) for report in reports)
     original, altered = (tuples(report, "day", *tuning.SETTINGS, "gain") for report in rounded)
     assert original[-2][0] == date(2024, 3, 4) and None not in original[-2]

@@ -45,7 +45,7 @@ def _each(values: tuple[float, ...]) -> Column:
     return F.explode(F.lit([float(value) for value in values]))
 
 
-def _signals(candles: DataFrame, grid: Grid, strategy: Strategy) -> DataFrame:
+def signals(candles: DataFrame, grid: Grid, strategy: Strategy) -> DataFrame:
     """The eligible trends under each frame that pass the loosest gates, dated at the end of their candle."""
     series = screen.screenable_series(candles, strategy)
     slices = Slices(series, ["quote"], ["timestamp"], behind=max(map(max, grid.frames)))
@@ -115,7 +115,7 @@ def trades_by_setting(candles: DataFrame, ticks: DataFrame, grid: Grid, strategy
     """
     series = traded_series(candles, strategy)
     variants = (
-        materialize(_signals(candles, grid, strategy))
+        materialize(signals(candles, grid, strategy))
         .withColumn("stop_loss", _each(grid.stop_losses))
         .withColumn("stop_factor", 1 - F.col("stop_loss"))
         .withColumn("target", F.col("average") * F.col("stop_factor"))

@@ -1,13 +1,14 @@
 """Studies and backtests of the strategy."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trendlake.functions.clock import utc_day
-from trendlake.operators import backtests, comovement, trends, tuning
-from trendlake.operators.candles import traded_series
+from trendlake.functions.clock import day_bounds, utc_day
+from trendlake.operators import backtests, comovement, daily_replay, trends, tuning
+from trendlake.operators.candles import traded_series, up_to
 from trendlake.session import materialize
 from trendlake.settings import DEFAULT_AS_OF, PRODUCTION, Strategy
 from trendlake.sources.landing import has_input
@@ -146,6 +147,34 @@ def candle_backtest(
 
 
 def walk_forward_tuning(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    grid: daily_replay.Candidates = daily_replay.Candidates(),
+    first_day: date = DEFAULT_AS_OF.date() - timedelta(days=4),
+    last_day: date = DEFAULT_AS_OF.date(),
+    live_from: date = DEFAULT_AS_OF.date(),
+    strategy: Strategy = PRODUCTION,
+) -> DataFrame:
+    """Choose windows, gates and the stop by their gain on all earlier days, and score each choice on its own day.
+
+    Each day is replayed by itself on recorded ticks: those of ``tick_archive`` before ``live_from`` and of ``ticks``
+    from then on. Every setting's result per day replaces ``tuning_scores``, and the choices ``tuning_choices``.
+    """
+    if first_day > last_day:
+        raise ValueError("first_day must not be after last_day")
+    warehouse, is_live = Warehouse(spark, data_dir, out_dir), F.col("ts") >= day_bounds(live_from)[0]
+    ticks, span = warehouse.input("ticks").filter(is_live), (day_bounds(first_day)[0], day_bounds(last_day)[1])
+    if has_input(spark, data_dir, "tick_archive"):
+        ticks = ticks.unionByName(warehouse.input("tick_archive").filter(~is_live))
+    candles, ticks = up_to(warehouse.read("candles"), span[1]), ticks.filter(F.col("ts").between(*span))
+    scores = daily_replay.daily_scores(candles, ticks, span, grid, strategy)
+    chosen = daily_replay.choices(warehouse.table("tuning_scores", daily_replay.SCORES).replace(scores))
+    return warehouse.table("tuning_choices", daily_replay.CHOICES).replace(chosen)
+
+
+def candle_walk_forward(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
@@ -155,7 +184,7 @@ def walk_forward_tuning(
     min_trades: int = 10,
     strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
-    """Choose windows, gates and the stop on past days, and score each choice on the following day.
+    """Choose windows, gates and the stop on a few past days over all stored history, also where no ticks were recorded.
 
     Trades run on ``ticks`` and, if it was landed, ``tick_archive``; elsewhere on ticks inferred from the candles.
     """
