@@ -14,8 +14,8 @@ _OUTCOME = pytest.StashKey[Future]()
 
 
 def _is_concurrent(item: pytest.Function) -> bool:
-    needs_the_process = {"monkeypatch", "capsys", "caplog"}.intersection(item.fixturenames)
-    return bool(item.get_closest_marker("concurrent")) and not (needs_the_process or hasattr(item.obj, "hypothesis"))
+    runs_alone = {"monkeypatch", "capsys", "caplog", "request"}.intersection(inspect.signature(item.obj).parameters)
+    return bool(item.get_closest_marker("concurrent")) and not (runs_alone or hasattr(item.obj, "hypothesis"))
 
 
 @pytest.fixture(autouse=True)
@@ -23,7 +23,8 @@ def _run_concurrent_tests(request, tmp_path_factory):
     """Run a module's ``concurrent`` tests several at a time, because one small job leaves most cores idle."""
 
     def arguments(item: pytest.Function) -> dict:
-        given = {"tmp_path": tmp_path_factory.mktemp("test")} | (item.callspec.params if hasattr(item, "callspec") else {})
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        given = parameters | {"tmp_path": tmp_path_factory.mktemp("test")}
         names = inspect.signature(item.obj).parameters
         return {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
 

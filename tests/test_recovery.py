@@ -12,9 +12,10 @@ from trendlake.plain_sql import plain_sql
 from trendlake.plans import books, ledger, screening, trading
 from trendlake.sources.warehouse import Warehouse
 
+pytestmark = pytest.mark.concurrent
 WRITERS = """
     book_feed_ingest candle_ingest candle_store_compaction fetch_cycle ledger_merge ratchet_targets trade_admission
-    trade_restart trade_tracking resubscribed_tracking
+    trade_restart trade_tracking resubscribed_tracking ledger_archive
 """.split()
 REJECTS = {
     "candle_ingest": ("raw_charts", f"SELECT fetch_id FROM ({plain_sql('chart_responses')}) WHERE error IS NOT NULL"),
@@ -101,7 +102,8 @@ def test_the_jobs_hand_a_trade_from_the_screen_to_its_exit(spark, tmp_path):
     assert tuples(ledger.trade_returns(spark, *folders), "return_ratio", "held_seconds") == [(127.25 / 127.625, 270)]
     assert trading.trade_admission(spark, *folders, as_of=at(480)).isEmpty()
     logged = tuples(Warehouse(spark, *folders).trade_events().read(), "ts", "event", "price")
-    assert logged == [(at(130), "entered", 127.625), (at(400), "closed", 127.25)]
+    raised = at(300), "raised", 127.625 * 0.995 * 1.0025
+    assert logged == [(at(130), "entered", 127.625), raised, (at(400), "closed", 127.25)]
 
     books.book_feed_ingest(spark, *folders)
     books.top_of_book_series(spark, *folders, recording="feed_events")

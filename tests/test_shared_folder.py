@@ -25,6 +25,8 @@ from trendlake.plans import books, ingest, ledger, loads, screening, steps, trad
 from trendlake.settings import PRODUCTION, Strategy
 from trendlake.sources.warehouse import Warehouse
 
+pytestmark = pytest.mark.concurrent
+
 
 def listing(fetch_id: int, seconds: int, quote: str) -> dict:
     return {"fetch_id": fetch_id, "run_at": at(seconds), "payload": f'{{"USDT_{quote}":{{"id":1}}}}'}
@@ -127,7 +129,7 @@ def test_tracking_resumes_from_the_last_loaded_snapshot(spark, tmp_path):
     land(tmp_path, "raw_frames", [feed_frame(3, [7, 3, [["o", 1, "100", "0"]]])])
     live = steps.resumed_positions(warehouse.ledger(), "raw_frames", PRODUCTION)
     assert tuples(trading.trade_tracking(spark, *folders), "status", "close") == [("closed", 99.9)]
-    assert set(tuples(loads.feed_events_for(warehouse, live), "seq")) == {(2,), (3,)}
+    assert set(tuples(loads.feed_events_for(warehouse.feed(), live), "seq")) == {(2,), (3,)}
 
 
 def test_an_inserted_coin_is_admitted_beside_the_standing_entries(spark, tmp_path):

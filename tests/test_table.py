@@ -10,11 +10,13 @@ from tests.rows import at, candle, frame_of, land_all, tuples, uptrend
 from trendlake.plans.ingest import compact_candles
 from trendlake.plans.screening import screen_funnel
 from trendlake.session import hadoop_path, scratch_folder, scratch_scope, shared_folder
+from trendlake.sources.commit_log import ConcurrentWriteError
 from trendlake.sources.compaction import same_rows
 from trendlake.sources.keyed_table import KeyedTable
-from trendlake.sources.table import ConcurrentWriteError, Table, run_id
+from trendlake.sources.table import Table, run_id
 from trendlake.sources.warehouse import Warehouse
 
+pytestmark = pytest.mark.concurrent
 SCHEMA = "id bigint, value string"
 
 

@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.plans import books, ingest, ledger, models, research, screening, trading
+from trendlake.plans import books, housekeeping, ingest, ledger, models, queue, research, screening, trading
 from trendlake.session import build_session
 from trendlake.sources.schemas import INPUTS
 from trendlake.sources.warehouse import RECORDINGS
@@ -20,9 +20,10 @@ from trendlake.streaming import candles as live_candles
 from trendlake.streaming import monitoring
 from trendlake.streaming import trading as live_trading
 
+_BATCH_MODULES = ingest, screening, queue, books, trading, ledger, housekeeping, research, models
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (ingest, screening, books, trading, ledger, research, models, live_candles, live_trading, monitoring)
+    for module in (*_BATCH_MODULES, live_candles, live_trading, monitoring)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -10,6 +10,7 @@ QUARTER_HOUR = 900
 HOUR = 3600
 DAY = 86400
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+END_OF_TIME = datetime.max.replace(tzinfo=UTC)
 LAST_MILLISECOND = 253_402_300_799_999  # the end of the year 9999
 NEVER = 2**63 - 1  # epoch microseconds after every timestamp
 

@@ -138,9 +138,13 @@ def subscribed_channels(frames: DataFrame) -> DataFrame:
 def kept_frames(frames: DataFrame, channels: DataFrame | None = None) -> DataFrame:
     """The data frames that count: on their market's channel, and the first to arrive with their ``seq``."""
     channels = measured(subscribed_channels(frames)) if channels is None else channels
-    arrival = F.row_number().over(Window.partitionBy("market", "seq").orderBy(*ARRIVAL_ORDER))
-    subscribed = frames.join(channels, ["market", "channel"], "left_semi")
-    return subscribed.withColumn("arrival", arrival).filter("arrival = 1").drop("arrival")
+    return first_of_each_seq(frames.join(channels, ["market", "channel"], "left_semi"))
+
+
+def first_of_each_seq(frames: DataFrame) -> DataFrame:
+    """The data frames that were the first to arrive with their ``seq`` on their channel."""
+    arrival = F.row_number().over(Window.partitionBy("market", "channel", "seq").orderBy(*ARRIVAL_ORDER))
+    return frames.filter("shape = 'data'").withColumn("arrival", arrival).filter("arrival = 1").drop("arrival")
 
 
 def frame_verdicts(frames: DataFrame) -> DataFrame:
@@ -175,10 +179,11 @@ def frame_messages(frames: DataFrame) -> DataFrame:
     ).withColumns({"kind": kind, "sent_at": F.when(has_time, F.timestamp_millis(last_text.try_cast("long")))})
 
 
-def book_events(frames: DataFrame) -> DataFrame:
+def book_events(frames: DataFrame, *traced: str) -> DataFrame:
     """Typed rows for the messages of ``frames``: one per snapshot level, and one for any other message.
 
-    A snapshot without levels keeps one empty row, because it still clears the book.
+    A snapshot without levels keeps one empty row, because it still clears the book. ``traced`` names columns of the
+    frames that the rows keep.
     """
     message = F.col("msg")
 
@@ -193,7 +198,7 @@ def book_events(frames: DataFrame) -> DataFrame:
         frame_messages(frames)
         .select("*", F.when(F.col("kind") == SNAPSHOT, _snapshot_levels(sides)).alias("levels"))
         .select("*", F.inline_outer("levels"))
-        .select(*MESSAGE_KEY, F.coalesce("sent_at", "received_at").alias("ts"), "kind", *level)
+        .select(*MESSAGE_KEY, F.coalesce("sent_at", "received_at").alias("ts"), "kind", *level, *traced)
     )
 
 

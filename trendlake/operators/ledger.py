@@ -8,6 +8,7 @@ from trendlake.settings import Strategy
 from trendlake.sources.schemas import TRADE_VALUES
 
 INSERT, UPDATE, DELETE = OPERATIONS = ("insert", "update", "delete")
+DELETED = "deleted"
 NOT_INSERTED = "not_inserted"  # why a record is no trade while only its updates have arrived
 
 
@@ -39,26 +40,28 @@ def net_changes(changes: DataFrame) -> DataFrame:
 
 
 def changed_rows(records: DataFrame, net: DataFrame) -> DataFrame:
-    """The ledger ``records`` that ``net`` changes touch, as they are afterwards. Null never overwrites.
+    """The ledger ``records`` that ``net`` changes alter, as they are afterwards. Null never overwrites.
 
     A column takes only a higher version than it has had, so a repeated write never undoes what another job wrote
     since. Updates and deletes of an unknown id stay on record, to await its insert or to keep that from reviving it.
     """
     change = F.col("change")
-    values, versions = {}, []
+    values, versions, is_news = {}, [], F.isnull("known")
     for name in TRADE_VALUES:
         offered, applied = change[name]["version"], F.col("versions")[name]
-        values[name] = F.when(F.isnull(offered) | (offered <= applied), F.col(name)).otherwise(change[name]["value"])
+        is_newer = F.coalesce(offered > applied, F.isnotnull(offered))
+        values[name], is_news = F.when(is_newer, change[name]["value"]).otherwise(F.col(name)), is_news | is_newer
         versions.append(F.greatest(offered, applied).alias(name))
     awaits_insert = (F.isnull("known") | (F.col("removed") == NOT_INSERTED)) & ~change["inserted"]
     removed = F.coalesce(
         F.nullif("removed", F.lit(NOT_INSERTED)),
-        F.when(change["deleted"], "deleted"),
+        F.when(change["deleted"], DELETED),
         F.when(awaits_insert, NOT_INSERTED),
     )
     return (
         net.select("id", F.struct("inserted", "deleted", *TRADE_VALUES).alias("change"))
         .join(records.withColumn("known", F.lit(True)), "id", "left")
+        .filter(is_news | ~removed.eqNullSafe(F.col("removed")))
         .withColumns(values | {"versions": F.struct(*versions), "removed": removed})
         .select(records.columns)
     )

@@ -64,7 +64,8 @@ def short_of_history(recent: DataFrame, unclosed: DataFrame, first_run: datetime
     """The quotes for which cycles from ``first_run`` on may need older candles than the ``recent`` traded ones.
 
     Those are the quotes that could be complete but lack a whole long frame, and those of ``unclosed`` trades that have
-    no recent candle. Only candles without a ``run_at``, which were stored beforehand, are sure to be seen.
+    no recent candle. Only candles without a ``run_at``, which were stored beforehand, are sure to be seen. ``lacking``
+    is the most older candles that can matter.
     """
     sure = F.count_if((F.col("timestamp") <= first_run) & F.isnull("run_at"))
     is_short = (sure < strategy.long_rows) & (F.count("timestamp") >= strategy.min_candles)
@@ -72,9 +73,8 @@ def short_of_history(recent: DataFrame, unclosed: DataFrame, first_run: datetime
     return (
         recent.unionByName(unclosed.select("quote", "id"), allowMissingColumns=True)
         .groupBy("quote")
-        .agg((is_short | is_unpriced).alias("needs_more"))
-        .filter("needs_more")
-        .select("quote")
+        .agg(F.when(is_short, strategy.long_rows - sure).when(is_unpriced, 1).alias("lacking"))
+        .filter(F.isnotnull("lacking"))
     )
 
 

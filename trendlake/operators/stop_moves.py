@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlake.operators import tracking
 from trendlake.operators.slices import Slices, nearest, total
-from trendlake.operators.stops import ENTRY, TRAIL
+from trendlake.operators.stops import ENTRY, RAISE, TRAIL
 from trendlake.sources.schemas import MESSAGE_ORDER
 
 STORED = "stored"
@@ -21,6 +21,30 @@ def history(live: DataFrame, followed: DataFrame) -> DataFrame:
     starts = live.selectExpr("id", "0 AS stage", f"'{STORED}' AS cause", "target", "since AS ts")
     moves = followed.filter(F.isnotnull("move")).select("id", F.lit(1).alias("stage"), "move.*")
     ends = followed.filter(F.isnull("move")).select("id", F.lit(2).alias("stage"), tracking.ended_at().alias("ts"))
+    return _numbered(starts, moves, ends)
+
+
+def logged(records: DataFrame, events: DataFrame) -> DataFrame:
+    """``history`` for the followed ones among ledger ``records``, from the ``events`` that tracking and cycles logged.
+
+    A raise counts from its instant, and a trade's history begins no earlier than the time from which it saw ticks.
+    """
+    followed = records.filter(F.isnotnull("since")).select("id", "since", F.col("target").alias("last_target"))
+    began_with = events.groupBy("id").agg(F.min_by("stored_target", "version").alias("target"))
+    starts = followed.join(began_with, "id", "left").selectExpr(
+        "id", "0 AS stage", f"'{STORED}' AS cause", "coalesce(target, last_target) AS target", "since AS ts"
+    )
+    event = F.col("event")
+    cause = F.when(event == "entered", ENTRY).when(event == "stop_moved", TRAIL).when(event.startswith("raise"), RAISE)
+    # Raises have no tick, and those of one instant are ordered by their version.
+    place = {"seq": F.when(cause != RAISE, F.col("seq")), "msg_idx": F.coalesce("msg_idx", "version")}
+    told = events.join(followed, "id").withColumns(place | {"cause": cause, "ts": F.greatest("ts", "since")})
+    moves = told.dropna(subset="cause").select("id", F.lit(1).alias("stage"), "cause", "target", "ts", *MESSAGE_ORDER)
+    ends = followed.join(told.filter(F.isnull("cause")), "id", "left").select("id", F.lit(2).alias("stage"), "ts")
+    return _numbered(starts, moves, ends)
+
+
+def _numbered(starts: DataFrame, moves: DataFrame, ends: DataFrame) -> DataFrame:
     steps = moves.unionByName(starts, allowMissingColumns=True).unionByName(ends, allowMissingColumns=True)
     slices = Slices(steps, ["id"], ["stage", "ts", *MESSAGE_ORDER])
     counted = slices.running(slices.tag(steps), inclusive=True, step=total(F.lit(1)))

@@ -48,6 +48,7 @@ class Positions:
     last_seq: np.ndarray  # the last message offered
     last_msg_idx: np.ndarray
     seen_until: np.ndarray  # the latest time among the ticks offered
+    raised_through: np.ndarray  # if set, the raises that apply are those with a higher index, whatever their time
 
 
 @dataclass
@@ -94,8 +95,9 @@ class Advance:
         wait_for_snapshot: bool,
         live: tuple[str, ...] = LIVE,
         moves: list[tuple[np.ndarray, ...]] | None = None,
+        least_move: float = LEAST_MOVE,
     ):
-        self.held, self.tape, self.end = held, tape, end
+        self.held, self.tape, self.end, self.least_move = held, tape, end, least_move
         self.strategy, self.wait_for_snapshot, self.live, self.moves = strategy, wait_for_snapshot, live, moves
         self.raises = np.append(np.flatnonzero(tape.is_raise), len(tape.ts))
         self.blocks = _Blocks(tape)
@@ -138,7 +140,9 @@ class Advance:
         """Apply a raise if one is next, then at most ``width`` ticks, stopping at the next raise or block."""
         held, tape = self.held, self.tape
         at = self.at[who]
-        raised = who[tape.is_raise[at] & (tape.ts[at] > held.since[who])]
+        through = held.raised_through[who]
+        is_due = np.where(through == UNSET, tape.ts[at] > held.since[who], tape.msg_idx[at] > through)
+        raised = who[tape.is_raise[at] & is_due]
         floor = held.stop_factor[raised] * tape.bid[self.at[raised]]
         before = held.target[raised]
         held.target[raised] = np.fmax(floor, self.strategy.rise_factor * before)
@@ -205,7 +209,7 @@ class Advance:
 
     def _record(self, cause: str, who: np.ndarray, places: np.ndarray, after: np.ndarray, before) -> None:
         if self.moves is not None:
-            moved = ~(np.abs(after - before) <= LEAST_MOVE * np.abs(before))
+            moved = ~(np.abs(after - before) <= self.least_move * np.abs(before))
             movers = np.broadcast_to(who, moved.shape)[moved]
             self.moves.append((movers, places[moved], after[moved], np.full(len(movers), cause)))
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.prices import entry_spread, exit_spread, market_name, positive
-from trendlake.operators import skipping
+from trendlake.operators import skipping, stops
 from trendlake.operators.book import is_snapshot
 from trendlake.operators.bundles import group_ranges, group_starts, map_bundles, numbers, ordered
 from trendlake.operators.slices import Slices
@@ -34,7 +34,8 @@ from trendlake.sources.schemas import MESSAGE_ORDER, column_types
 STATE = column_types(
     "status string, since timestamp, stop_factor double, target double, open_at timestamp, open double, "
     "highest_bid double, updated_at timestamp, close_at timestamp, close double, last_bid double, paused boolean, "
-    "waited bigint, decided_at timestamp, decided_bid double, last_seq bigint, last_msg_idx int, seen_until timestamp"
+    "waited bigint, decided_at timestamp, decided_bid double, last_seq bigint, last_msg_idx int, seen_until timestamp, "
+    "raised_through int"
 )
 OUTCOME = ("id", "status", "open_at", "open", "target", "highest_bid", "updated_at", "close_at", "close")
 
@@ -54,6 +55,7 @@ class Manner:
     wait_for_snapshot: bool = False  # after waiting on a wide spread, judge a position only from the next snapshot on
     while_in: tuple[str, ...] = LIVE  # the statuses in which a position is followed further
     with_moves: bool = False  # add a copy of a position for each move of its stop, told in the column ``move``
+    least_move: float = stops.LEAST_MOVE  # a change of the stop by no more than this share is no move
 
 
 def positions(rows: DataFrame, strategy: Strategy) -> DataFrame:
@@ -89,31 +91,38 @@ def ended_at() -> Column:
 
 
 def happenings(followed: DataFrame) -> DataFrame:
-    """What happened to trades that were followed ``with_moves``: each ``event`` with its time ``ts`` and ``price``.
+    """What happened to trades that were followed ``with_moves`` from a ``stored_target``, as rows of the event log.
 
-    An event is 'entered', 'too_low', 'too_high', 'closed', or 'stop_moved' at each tick that dragged the stop up.
+    An ``event`` is 'entered', 'too_low', 'too_high', 'closed', 'stop_moved' at each tick that dragged the stop up, or
+    'raise_replayed'.
     """
-    status, is_rejected = F.col("status"), F.col("status").isin(*REJECTED)
-
-    def event(name: Column | str, ts: str, price: str) -> Column:
-        return F.struct(F.lit(name).alias("event"), F.col(ts).alias("ts"), F.col(price).alias("price"))
-
-    outcomes = F.array(
-        F.when(is_rejected, event(status, "decided_at", "decided_bid")),
-        F.when(F.isnotnull("decided_at") & ~is_rejected, event("entered", "open_at", "open")),
-        F.when(status == CLOSED, event(CLOSED, "close_at", "close")),
+    status, cause = F.col("status"), F.col("move.cause")
+
+    def event(name: Column, *columns: str) -> Column:
+        names = "event", "ts", "price", "target", *MESSAGE_ORDER
+        return F.struct(*(value.alias(field) for value, field in zip((name, *map(F.col, columns)), names)))
+
+    last_tick, move = ("target", "last_seq", "last_msg_idx"), ("move.target", "move.seq", "move.msg_idx")
+    moved = F.when(cause == TRAIL, "stop_moved").otherwise("raise_replayed")
+    told = (
+        F.when(cause == stops.ENTRY, event(F.lit("entered"), "move.ts", "open", *move))
+        .when(F.isnotnull("move"), event(moved, "move.ts", "move.target", *move))
+        .when(status == CLOSED, event(status, "close_at", "close", *last_tick))
+        .when(status.isin(*REJECTED), event(status, "decided_at", "decided_bid", *last_tick))
     )
-    trailed = F.array(event("stop_moved", "move.ts", "move.target"))
-    events = F.when(F.isnull("move"), F.array_compact(outcomes)).when(F.col("move.cause") == TRAIL, trailed)
-    return followed.select("id", "market", F.inline(events))
+    return followed.withColumn("told", told).dropna(subset="told").select("id", "market", "told.*", "stored_target")
 
 
-def follow(live: DataFrame, ticks: DataFrame, strategy: Strategy, **manner) -> DataFrame:
+def follow(
+    live: DataFrame, ticks: DataFrame, strategy: Strategy, raises: DataFrame | None = None, **manner
+) -> DataFrame:
     """Advance each position, by itself, over ticks in message order. The result can be followed further.
 
-    Messages at or before the last one that a position was offered are ignored.
+    Messages at or before the last one that a position was offered are ignored. ``raises`` are as for
+    ``follow_in_time``, but each has its own ``seq`` and ``msg_idx``, and applies to the positions that are
+    ``raised_through`` a lower index.
     """
-    return _follow(live, _tick_events(ticks, strategy), MESSAGE_ORDER, strategy, Manner(**manner))
+    return _follow(live, _events(ticks, raises, strategy), MESSAGE_ORDER, strategy, Manner(**manner))
 
 
 def follow_in_time(
@@ -123,13 +132,16 @@ def follow_in_time(
 
     A raise comes before the ticks of its instant and applies to positions that began strictly earlier.
     """
-    events = _tick_events(ticks, strategy)
-    if raises is not None:
-        raised = raises.select("market", "ts", F.col("average").alias("bid"))
-        constants = {"seq": UNSET, "msg_idx": 0} | {name: name == "is_raise" for name in _FLAGS}
-        raised = raised.withColumns({name: F.lit(value) for name, value in constants.items()})
-        events = events.unionByName(raised, allowMissingColumns=True)
-    return _follow(live, events, ("ts", *MESSAGE_ORDER), strategy, Manner(**manner))
+    placed = None if raises is None else raises.withColumns({"seq": F.lit(UNSET), "msg_idx": F.lit(0)})
+    return _follow(live, _events(ticks, placed, strategy), ("ts", *MESSAGE_ORDER), strategy, Manner(**manner))
+
+
+def _events(ticks: DataFrame, raises: DataFrame | None, strategy: Strategy) -> DataFrame:
+    if raises is None:
+        return _tick_events(ticks, strategy)
+    flags = (F.lit(name == "is_raise").alias(name) for name in _FLAGS)
+    raised = raises.select("market", "ts", *MESSAGE_ORDER, F.col("average").alias("bid"), *flags)
+    return _tick_events(ticks, strategy).unionByName(raised, allowMissingColumns=True)
 
 
 def _tick_events(ticks: DataFrame, strategy: Strategy) -> DataFrame:
@@ -205,7 +217,7 @@ def _advance_bundle(
         # The last message offered marks a place only in message order.
         held.last_seq[:] = held.last_msg_idx[:] = UNSET
     moves = [] if manner.with_moves else None
-    Advance(held, start, end, tape, strategy, manner.wait_for_snapshot, manner.while_in, moves).run()
+    Advance(held, start, end, tape, strategy, manner.wait_for_snapshot, manner.while_in, moves, manner.least_move).run()
     changed = {name: _from_state(getattr(held, name), live[name].type) for name in STATE}
     advanced = pa.table(dict(zip(live.column_names, live.columns)) | changed)
     return pa.concat_tables([advanced, _move_rows(advanced, events, moves)]) if moves else advanced

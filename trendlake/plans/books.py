@@ -45,10 +45,12 @@ def feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def book_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the snapshot levels, deltas and other messages of newly landed frames to ``feed_events`` and return it."""
-    warehouse = Warehouse(spark, data_dir, out_dir)
-    loads.load_feed(warehouse)
-    return warehouse.recording("feed_events").read()
+    """Add the snapshot levels, deltas and other messages of newly landed frames to ``feed_events`` and return it.
+
+    The table does not depend on the order in which files land. A late frame that arrived before the stored ones takes
+    its ``seq``, or its market's subscription, from them.
+    """
+    return loads.load_feed(Warehouse(spark, data_dir, out_dir)).read()
 
 
 def book_state(

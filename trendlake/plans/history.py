@@ -1,18 +1,19 @@
 """Reading no more of the candle store than a job needs."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import from_micros
+from trendlake.functions.clock import day_bounds, days_of, utc_day
 from trendlake.operators import screen
-from trendlake.operators.candles import newest, only_quotes, traded_series
+from trendlake.operators.candles import newest, only_quotes, traded_series, up_to
 from trendlake.operators.ledger import is_unclosed
 from trendlake.session import materialize, measured
 from trendlake.settings import Strategy
 from trendlake.sources.candle_store import CandleStore
+from trendlake.sources.schemas import CANDLE_KEY
 
 _FEW_QUOTES = 1000
 
@@ -27,21 +28,24 @@ def latest_candles(
 ) -> DataFrame:
     """Traded candles up to ``as_of`` that hold the newest ``rows`` of every quote, or of ``quotes``, however old.
 
-    The last few days are read, and earlier ones only for the quotes that have too few candles there and older ones.
-    With ``usable``, only the candles that meet this condition count.
+    The last few days are read, and of earlier ones only those on which a quote has the candles that it still lacks.
+    With ``usable``, only the candles that meet this condition count. A store without stored extents is simply scanned,
+    since making them would take a scan too.
     """
 
     def wanted(table: DataFrame) -> DataFrame:
         return table if quotes is None else only_quotes(table, quotes)
 
     def counting(candles: DataFrame) -> DataFrame:
-        return candles if usable is None else candles.filter(usable)
+        return traded_series(candles if usable is None else candles.filter(usable), strategy)
 
-    since = as_of - 2 * strategy.lookback
-    recent = counting(traded_series(store.read((since, as_of)), strategy))
-    complete = recent.groupBy("quote").count().filter(F.col("count") >= rows)
-    needy = wanted(traded_series(store.extents(), strategy)).join(complete, "quote", "left_anti")
-    older = _older(store, needy, since, strategy, only_newest=rows == 1 and usable is None)
+    if not store.has_extents:
+        return wanted(counting(up_to(store.read(), as_of)))
+    since = _recent_since(as_of, strategy)
+    recent = counting(store.read((since, as_of)))
+    needy = _lacking(wanted(traded_series(store.extents(), strategy)), recent, rows)
+    # The counts do not tell which candles are usable, so then every day of a needy quote is read.
+    older = _older(store, needy if usable is None else needy.withColumn("lacking", F.lit(2**62)), since)
     return wanted(recent) if older is None else wanted(recent).unionByName(counting(older))
 
 
@@ -53,33 +57,58 @@ def cycle_candles(
     fetched: DataFrame | None = None,
 ) -> DataFrame:
     """All the candles that the cycles at ``runs`` depend on, among the stored ones and those newly ``fetched``."""
-    since = runs[0] - 2 * strategy.lookback
-    stored = store.read((since, runs[-1])).withColumn("run_at", F.lit(None).cast("timestamp"))
-    recent = traded_series(stored if fetched is None else stored.unionByName(fetched), strategy)
+    since = _recent_since(runs[0], strategy)
+    stored = traded_series(store.read((since, runs[-1])), strategy).withColumn("run_at", F.lit(None).cast("timestamp"))
+    recent = stored if fetched is None else stored.unionByName(traded_series(fetched, strategy))
     short = screen.short_of_history(recent, trades.filter(is_unclosed(strategy)), runs[0], strategy)
-    needy = only_quotes(traded_series(store.extents(), strategy), short)
-    if (older := _older(store, needy, since, strategy, only_newest=strategy.long_rows == 1)) is None:
+    if (older := _older(store, traded_series(store.extents(), strategy).join(short, "quote"), since)) is None:
         return recent
     # A cycle passes over its candles several times, but should reach back into the history only once.
-    needed = materialize(newest(older, ["quote"], strategy.long_rows).drop("age"))
+    needed = materialize(newest(traded_series(older, strategy), ["quote"], strategy.long_rows).drop("age"))
     return recent.unionByName(needed, allowMissingColumns=True)
 
 
-def _older(
-    store: CandleStore, needy: DataFrame, since: datetime, strategy: Strategy, only_newest: bool
-) -> DataFrame | None:
-    """The candles before ``since`` of the series whose extents are ``needy``, or None if these have none."""
-    last = F.least(F.unix_micros("newest"), F.unix_micros(F.lit(since)) - 1)
-    first = F.when(F.lit(only_newest) & (F.col("newest") < since), last).otherwise(F.unix_micros("first"))
-    needy = needy.filter(F.col("first") < since).select("quote", first.alias("first"), last.alias("last"))
+def newest_times(store: CandleStore, markets: DataFrame, as_of: datetime, strategy: Strategy) -> DataFrame:
+    """Keys of traded candles, among them the newest by ``as_of`` of each of ``markets`` that has one.
+
+    The extents answer this. Candles are read only for the markets that have some both by ``as_of`` and after it.
+    """
+    if not store.has_extents:
+        return store.read().select(*CANDLE_KEY)
+    extents = materialize(only_quotes(traded_series(store.extents().drop("days"), strategy), markets))
+    known = extents.withColumnRenamed("newest", "timestamp").select(*CANDLE_KEY)
+    if (ahead := extents.filter((F.col("first") <= as_of) & (F.col("newest") > as_of))).isEmpty():
+        return known
+    return known.union(latest_candles(store, as_of, 1, strategy, ahead).select(*CANDLE_KEY))
+
+
+def _recent_since(as_of: datetime, strategy: Strategy) -> datetime:
+    return day_bounds((as_of - 2 * strategy.lookback).astimezone(UTC).date())[0]
+
+
+def _lacking(extents: DataFrame, recent: DataFrame, rows: int) -> DataFrame:
+    counted = extents.join(recent.groupBy("quote").count(), "quote", "left")
+    return counted.withColumn("lacking", rows - F.nvl("count", F.lit(0))).filter("lacking > 0")
+
+
+def _older(store: CandleStore, needy: DataFrame, since: datetime) -> DataFrame | None:
+    """The days before ``since`` with the newest candles that each of the extents ``needy`` is ``lacking``, if any."""
+    needy = needy.filter(F.col("first") < since).select("quote", _needed_days(since).alias("days"))
     if not (few := needy.take(_FEW_QUOTES + 1)):
         return None
     if len(few) <= _FEW_QUOTES:
-        span = min(row["first"] for row in few), max(row["last"] for row in few)
         # Unlike a join, a list of names lets the scan skip the other quotes' row groups.
-        older = store.read(tuple(map(from_micros, span))).filter(F.col("quote").isin([row.quote for row in few]))
-    else:
-        needy = measured(needy)
-        span = needy.agg(F.min("first"), F.max("last")).first()
-        older = only_quotes(store.read(tuple(map(from_micros, span))), needy)
-    return traded_series(older, strategy)
+        days = {day for row in few for day in row.days}
+        return store.read_days(days).filter(F.col("quote").isin([row.quote for row in few]))
+    needy = measured(needy)
+    return only_quotes(store.read_days(days_of(needy, F.explode("days"))), needy)
+
+
+def _needed_days(since: datetime) -> Column:
+    """Sum a series' counts backwards from ``since``. If they run out first, any earlier day may be needed."""
+    older = F.filter("days", lambda entry: entry["day"] < since.date())
+    enough, oldest = F.get(older, 0)["newer"] + F.col("lacking"), F.element_at("days", -1)
+    counted = F.filter(older, lambda entry: entry["newer"] < enough)["day"]
+    first, last = utc_day("first"), F.least(oldest["day"], F.lit(since.date())) - 1
+    is_covered = (first > last) | (oldest["newer"] + oldest["candles"] >= enough)
+    return F.when(is_covered, counted).otherwise(F.concat(counted, F.sequence(first, last)))

@@ -34,11 +34,15 @@ def resume_cursors(
     as_of: datetime = DEFAULT_FIRST_REFRESH,
     strategy: Strategy = PRODUCTION,
 ) -> DataFrame:
-    """Plan the next fetch: the time range that each listed market still needs."""
+    """Plan the next fetch: the time range that each listed market still needs.
+
+    Once a load or cycle has stored the series' extents, no candle is read unless a listed market has some after
+    ``as_of``.
+    """
     warehouse = Warehouse(spark, data_dir, out_dir)
     documents = tickers.parse_market_lists(warehouse.input("raw_tickers").filter(F.col("run_at") <= as_of))
     markets = tickers.listed_markets(documents, strategy.base)
-    newest = history.latest_candles(warehouse.stored_candles(), as_of, 1, strategy)
+    newest = history.newest_times(warehouse.stored_candles(), markets, as_of, strategy)
     return candles.fetch_ranges(markets, newest, as_of, strategy)
 
 
@@ -58,13 +62,13 @@ def ingest_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def candle_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the candles of newly landed responses to the store and return it. The first write of a candle wins."""
     warehouse = Warehouse(spark, data_dir, out_dir)
-    loads.load_candles(warehouse)
+    loads.load_candles(warehouse, with_report=False)
     return warehouse.candles().read()
 
 
 def candle_catch_up(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load like ``candle_ingest``, and return what every load so far did to each series and its high-water mark."""
-    return loads.load_candles(Warehouse(spark, data_dir, out_dir)).read()
+    """Load like ``candle_ingest``, and return what each load of this job did to each series and its high-water mark."""
+    return loads.load_candles(Warehouse(spark, data_dir, out_dir))
 
 
 def fetch_cycle(

@@ -5,10 +5,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.operators import fills, performance, trade_ticks
-from trendlake.operators.ledger import changed_rows, net_changes, unusable_changes
+from trendlake.operators import fills, performance, stop_moves, tracking, trade_ticks
+from trendlake.plans import steps
+from trendlake.session import materialize
 from trendlake.settings import DEFAULT_AS_OF, PRODUCTION, Strategy
-from trendlake.sources.schemas import TRADE_VALUES
 from trendlake.sources.warehouse import Warehouse
 
 
@@ -19,11 +19,16 @@ def ledger_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     merged before is not applied again, so it never undoes a later raise.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    ledger, changes = warehouse.ledger(), warehouse.input("trade_changes")
-    records = ledger.read()
-    warehouse.reject("trade_changes", unusable_changes(records, changes))
-    ledger.upsert(changed_rows(records, net_changes(changes)))
-    return ledger.trades().select("id", *TRADE_VALUES)
+    ledger = warehouse.ledger()
+    steps.merge_changes(warehouse, ledger)
+    return ledger.all_trades()
+
+
+def restated_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List each time that late frames changed a trade, with the ``load_no`` of the feed and its old and new values."""
+    replays = Warehouse(spark, data_dir, out_dir).ledger().log("trade_replays").read()
+    values = (f"{side}.{name} AS {side}_{name}" for name in tracking.OUTCOME[1:] for side in ("old", "new"))
+    return replays.filter("old != new").selectExpr("id", "market", "load_no", *values)
 
 
 def ledger_audit(
@@ -70,15 +75,21 @@ def target_as_of(
 ) -> DataFrame:
     """Audit live trades by pairing each of their ticks with the stop that was on record at that moment.
 
-    ``stops`` names that record: the landed 'trade_changes', or the 'stop_history' that the job of this name wrote.
+    ``stops`` names that record: the landed 'trade_changes', the 'trade_events' that tracking and the cycles logged, or
+    the 'stop_history' that the job of this name wrote.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
     ticks = warehouse.read(recording)
     if stops == "trade_changes":
         return trade_ticks.against_written_stops(warehouse.input("trades"), warehouse.input(stops), ticks)
-    if stops != "stop_history" or (moves := warehouse.stop_history()).is_new:
-        raise ValueError("stops must be 'trade_changes', or 'stop_history' once that has been written")
-    return trade_ticks.against_stop_history(warehouse.ledger().read(), moves.read(), ticks)
+    records = warehouse.ledger().all_records()
+    if stops == "trade_events":
+        moves = materialize(stop_moves.logged(records, materialize(warehouse.trade_events().read())))
+    elif stops == "stop_history" and not warehouse.stop_history().is_new:
+        moves = warehouse.stop_history().read()
+    else:
+        raise ValueError("stops must be 'trade_changes', 'trade_events', or 'stop_history' once that has been written")
+    return trade_ticks.against_stop_history(records, moves, ticks)
 
 
 def trade_returns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

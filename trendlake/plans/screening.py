@@ -7,9 +7,9 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import day_bounds
+from trendlake.functions.clock import END_OF_TIME, day_bounds, time_span
 from trendlake.functions.prices import positive
-from trendlake.operators import indicators, screen, smoothing
+from trendlake.operators import indicators, screen, smoothing, validity
 from trendlake.operators.candles import only_quotes, traded_series, up_to, with_mid_price_turnover
 from trendlake.plans import history, steps
 from trendlake.session import materialize, measured
@@ -202,21 +202,34 @@ def shortlist_insert(
 ) -> DataFrame:
     """Put one coin on the standing shortlist by hand, with ``price`` as its target, and return the list as read back.
 
-    It needs no candles and passes no screen. A quote that is on the list already is refused, with a warning and a
-    ``reason`` in ``shortlist_inserts``, and its entry stays. Repeating an insert changes nothing.
+    It needs no candles and passes no screen, and it stands until it is read or the next list begins. An insert that is
+    not in the returned list was refused, with a warning and a ``reason`` in ``shortlist_inserts``: its quote is
+    'already_listed', was 'already_read' for this instant, or was 'inserted_later' on this list. Repeating an insert
+    changes nothing.
     """
     if not quote or not 0 < price < math.inf:
         raise ValueError("an insert needs a quote and a positive price")
     warehouse = Warehouse(spark, data_dir, out_dir)
-    is_free = steps.standing_shortlist(warehouse, as_of).filter(F.col("quote") == quote).isEmpty()
     inserts = warehouse.shortlist_inserts()
-    values = quote, as_of, price, price, 1, None if is_free else "already_listed"
-    entry = spark.range(1, numPartitions=1).select(*map(F.lit, values)).toDF(*inserts.columns)
-    if reason := inserts.append(entry, run_id("insert", quote, as_of)).select("reason").first().reason:
+    reason = _refusal(warehouse, quote, as_of)
+    entry = spark.range(1, numPartitions=1).select(*map(F.lit, (quote, as_of, price, price, 1, reason)))
+    inserts.append(entry.toDF(*inserts.columns), run_id("insert", quote, as_of, float(price)))
+    if reason:
         logger.warning("%s was not inserted: %s", quote, reason)
     return steps.standing_shortlist(warehouse, as_of)
 
 
+def _refusal(warehouse: Warehouse, quote: str, as_of: datetime) -> str | None:
+    is_ours, lists = F.col("quote") == quote, warehouse.shortlist()
+    if not steps.standing_shortlist(warehouse, as_of).filter(is_ours).isEmpty():
+        return validity.ALREADY_LISTED
+    if not warehouse.shortlist_reads(with_landed=False).read((as_of, as_of)).filter(is_ours).isEmpty():
+        return validity.ALREADY_READ
+    next_insert, _ = time_span(steps.unread_inserts(warehouse, (as_of, END_OF_TIME)).filter(is_ours), "timestamp")
+    is_on_this_list = next_insert > as_of and lists.in_force(next_insert)[0] <= as_of
+    return validity.INSERTED_LATER if is_on_this_list else None
+
+
 def watchlist_volumes(
     spark: SparkSession,
     data_dir: str,

@@ -1,25 +1,27 @@
 """Steps that several batch and streaming jobs share. Repeating any of them changes nothing."""
 
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import days_of, time_span, utc_day
+from trendlake.functions.clock import days_of, utc_day
 from trendlake.operators import book_replay, charts, frames, ratchet, screen, tickers, tracking
 from trendlake.operators.admission import unread
-from trendlake.operators.ledger import is_unclosed
+from trendlake.operators.ledger import changed_rows, is_unclosed, net_changes, unusable_changes
 from trendlake.operators.stops import CLOSED, OPEN, PENDING, REJECTED
 from trendlake.plans import history
 from trendlake.session import alongside, materialize
 from trendlake.settings import Strategy
 from trendlake.sources.landing import spread
+from trendlake.sources.ledger_store import Ledger
 from trendlake.sources.schemas import CANDLE_KEY
-from trendlake.sources.table import Table, part_of, run_id
-from trendlake.sources.warehouse import EventLog, Ledger, Warehouse
+from trendlake.sources.table import Table, run_id
+from trendlake.sources.warehouse import Warehouse
+
+TRACKING = "follow"
 
 
 def _without_good_payloads(parsed: DataFrame) -> DataFrame:
@@ -66,9 +68,27 @@ def cycle_id(as_of: datetime, strategy: Strategy) -> str:
     return run_id("cycle", strategy.base, strategy.period, as_of)
 
 
+def newest_prices(warehouse: Warehouse, ledger: Ledger, as_of: datetime, strategy: Strategy) -> DataFrame:
+    """Candles that hold the newest one by ``as_of`` of every market with an unclosed trade."""
+    unclosed = ledger.trades().filter(is_unclosed(strategy))
+    return history.latest_candles(warehouse.stored_candles(), as_of, 1, strategy, unclosed)
+
+
 def raise_stops(ledger: Ledger, candles: DataFrame, as_of: datetime, strategy: Strategy) -> DataFrame:
-    """Write the raised stops to the ledger and return those trades."""
-    return ledger.upsert(ratchet.raise_once(ledger.trades(), candles, as_of, strategy), cycle_id(as_of, strategy))
+    """Write the raised stops to the ledger, unless that was done for ``as_of``, and return those trades."""
+    if not ledger.has_run(run := cycle_id(as_of, strategy)):
+        raised = materialize(ratchet.raise_once(ledger.trades(), candles, as_of, strategy))
+        ledger.write(raised, {"trade_events": ratchet.raise_events(raised, as_of)}, run)
+    return ledger.written_by(run)
+
+
+def merge_changes(warehouse: Warehouse, ledger: Ledger) -> None:
+    """Write the trades that the landed changes alter, in either tier, and quarantine the changes that are unusable."""
+    changes = warehouse.input("trade_changes")
+    records = ledger.all_records(near=changes.withColumnRenamed("trade_id", "id"))
+    with alongside(warehouse.spark, warehouse.reject, "trade_changes", unusable_changes(records, changes)):
+        if not (changed := materialize(changed_rows(records, net_changes(changes)))).isEmpty():
+            ledger.upsert(changed)
 
 
 def refresh(warehouse: Warehouse, as_of: datetime, strategy: Strategy) -> DataFrame:
@@ -83,25 +103,26 @@ def refresh(warehouse: Warehouse, as_of: datetime, strategy: Strategy) -> DataFr
 
 
 def standing_shortlist(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """The unread entries of the newest list by ``as_of`` and those inserted since, with that as their ``origin``."""
-    table = warehouse.shortlist()
-    queue = table.read().filter(F.col("timestamp") <= as_of)
-    listed_at = table.listed_at or time_span(queue, "timestamp")[1]
-    standing = unread(queue.filter(F.col("timestamp") == listed_at), warehouse.shortlist_reads().read())
-    inserted = unread_inserts(warehouse).filter(F.col("timestamp").between(listed_at, as_of))
-    inserted = inserted.join(standing, "quote", "left_anti").withColumn("origin", F.lit("inserted"))
-    return standing.withColumn("origin", F.lit("standing")).unionByName(inserted)
+    """The unread entries of the newest list by ``as_of`` and those inserted since, with that as their ``origin``.
+
+    Lists and inserts of later instants make no difference.
+    """
+    listed_at, entries = warehouse.shortlist().in_force(as_of)
+    standing = unread(entries, warehouse.shortlist_reads().read((listed_at, listed_at)))
+    inserted = unread_inserts(warehouse, (listed_at, as_of)).withColumn("origin", F.lit("inserted"))
+    return standing.withColumn("origin", F.lit("standing")).unionByName(inserted.join(standing, "quote", "left_anti"))
 
 
-def unread_inserts(warehouse: Warehouse) -> DataFrame:
-    accepted = warehouse.shortlist_inserts().read().filter(F.isnull("reason")).drop("reason")
-    return unread(accepted, warehouse.shortlist_reads(with_landed=False).read())
+def unread_inserts(warehouse: Warehouse, span: tuple[datetime, datetime]) -> DataFrame:
+    accepted = warehouse.shortlist_inserts().read(span).filter(F.isnull("reason")).drop("reason")
+    return unread(accepted, warehouse.shortlist_reads(with_landed=False).read(span))
 
 
 def resumed_positions(ledger: Ledger, recording: str, strategy: Strategy) -> DataFrame:
     """The unclosed trades as positions in ``recording``. One that followed another goes on from its last write."""
     is_same = F.col("recording") == recording
-    cursor = {name: F.when(is_same, F.col(name)) for name in ("since", "paused", "last_seq", "last_msg_idx")}
+    place = "since", "paused", "feed_load", "last_seq", "last_msg_idx"
+    cursor = {name: F.when(is_same, F.col(name)) for name in place}
     unclosed = ledger.trades().filter(is_unclosed(strategy)).withColumns(cursor | {"recording": F.lit(recording)})
     return tracking.trade_positions(unclosed, strategy)
 
@@ -115,28 +136,41 @@ def track(
     *,
     choose: Callable[[DataFrame], DataFrame] = lambda positions: positions,
     wait_for_snapshot: bool = False,
-) -> DataFrame:
+) -> DataFrame | None:
     """Follow the ledger's unclosed trades over ``ticks`` of a ``recording``, log what happens, and update the ledger.
 
-    Returns the written records. ``choose`` may narrow the trades down. A rejected trade is removed from the ledger,
-    with its status as the reason.
+    ``choose`` may narrow the trades down. Given a ``run``, it returns the records that this run wrote.
     """
-    ledger, run = warehouse.ledger(), f"{EventLog.TRACKING}-{run or uuid.uuid4().hex}"
-    if not ledger.has_run(run):
-        live, attempt = choose(resumed_positions(ledger, recording, strategy)), part_of(run)
-        followed = tracking.follow(live, ticks, strategy, wait_for_snapshot=wait_for_snapshot, with_moves=True)
-        followed = materialize(followed, warehouse.spark)
-        warehouse.trade_events().append(tracking.happenings(followed), attempt)
-        removed = F.when(F.col("status").isin(*REJECTED), F.col("status"))
-        ledger.upsert(followed.filter(F.isnull("move")).withColumn("removed", removed), attempt)
-    return ledger.written_by(run)
+    ledger, own_run = warehouse.ledger(), f"{TRACKING}-{run}" if run else TRACKING
+    if not (run and ledger.has_run(own_run)):
+        live = choose(resumed_positions(ledger, recording, strategy))
+        followed = follow_and_trace(live, ticks, strategy, wait_for_snapshot=wait_for_snapshot)
+        ledger.write(final_records(followed), {"trade_events": tracking.happenings(followed)}, own_run)
+    return ledger.written_by(own_run) if run else None
+
+
+def follow_and_trace(live: DataFrame, ticks: DataFrame, strategy: Strategy, **manner) -> DataFrame:
+    """Follow positions once, keeping all that the event log tells about them."""
+    starts = live.withColumn("stored_target", F.col("target"))
+    return materialize(tracking.follow(starts, ticks, strategy, with_moves=True, **manner), live.sparkSession)
+
+
+def final_records(followed: DataFrame) -> DataFrame:
+    """Followed positions as ledger records. A rejected trade is removed, with its status as the reason."""
+    removed = F.when(F.col("status").isin(*REJECTED), F.col("status"))
+    return followed.filter(F.isnull("move")).withColumn("removed", removed)
+
+
+def status() -> Column:
+    """The status of a ledger record, or the reason why it was removed."""
+    existing = F.when(F.isnotnull("close_at"), CLOSED).when(F.isnotnull("open"), OPEN).otherwise(PENDING)
+    return F.coalesce("removed", existing)
 
 
 def tracked_outcomes(records: DataFrame, strategy: Strategy) -> DataFrame:
     """The status and values of the ledger records that tracking has followed or still has to."""
-    status = F.when(F.isnotnull("close_at"), CLOSED).when(F.isnotnull("open"), OPEN).otherwise(PENDING)
     return (
         records.filter(F.isnotnull("since") | (is_unclosed(strategy) & F.isnull("removed")))
-        .withColumn("status", F.coalesce("removed", status))
+        .withColumn("status", status())
         .select(*tracking.OUTCOME)
     )

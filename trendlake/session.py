@@ -40,6 +40,21 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in ``folder``, if it exists. They come as one text, since each call to the JVM is slow."""
+    file_system, location = hadoop_path(spark, folder)
+    if not file_system.exists(location):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    listing = getattr(spark._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\r\n")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\r\n") if path)
+
+
+def bytes_in(spark: SparkSession, folder: str) -> int:
+    file_system, location = hadoop_path(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach: ``spark.checkpoint.dir``, or a temporary one on a single machine."""
     context = spark.sparkContext

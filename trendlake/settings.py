@@ -90,6 +90,7 @@ DEFAULT_AS_OF = datetime(2024, 3, 5, 12, tzinfo=UTC)
 DEFAULT_ADMISSION_AT = DEFAULT_AS_OF + timedelta(minutes=2)
 DEFAULT_FIRST_REFRESH = DEFAULT_AS_OF + timedelta(minutes=5)
 DEFAULT_RESTART_AT = DEFAULT_AS_OF + timedelta(minutes=30)
+DEFAULT_ARCHIVE_CUTOFF = DEFAULT_AS_OF + timedelta(hours=1)
 DEFAULT_LAST_REFRESH = DEFAULT_AS_OF + timedelta(hours=2)
 DEFAULT_BOOK_AS_OF = DEFAULT_AS_OF - timedelta(days=1)
 DEFAULT_TRAIN_UNTIL = DEFAULT_AS_OF.replace(hour=0)

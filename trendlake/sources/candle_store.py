@@ -3,53 +3,92 @@
 import uuid
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlake.functions.clock import utc_day
+from trendlake.sources.commit_log import NOTHING, Commit, ConcurrentWriteError
 from trendlake.sources.schemas import CANDLE_LAYOUT, CANDLES, SERIES_KEY
-from trendlake.sources.table import Commit, ConcurrentWriteError, Table
+from trendlake.sources.table import Table
 
-EXTENTS = "base string, quote string, period int, first timestamp, newest timestamp"
-_OPENING = "0"  # sorts before the number of every commit
+EXTENTS = (
+    "base string, quote string, period int, first timestamp, newest timestamp, "
+    "days array<struct<day:date,candles:bigint,newer:bigint>>"
+)
+COUNTED_CANDLES = 1000
 
 
 class CandleStore(Table):
-    """Append-only candles, with the ``first`` and ``newest`` timestamp of every series stored beside them.
+    """Append-only candles, with the extents of every series stored beside them.
 
-    Stored extents are named after the commit and the opening files that they cover. Whatever they do not cover is
-    scanned, so they are right even if a writer stopped before it could update them.
+    Extents are the ``first`` and ``newest`` timestamp, and the ``days`` that hold the newest ``COUNTED_CANDLES``,
+    latest first. Each day has its number of ``candles`` and that of all ``newer`` days. Stored extents are named after
+    the version and the opening files that they cover. Whatever they do not cover is scanned, so they are right even if
+    a writer stopped before it could update them.
     """
 
     def __init__(self, spark: SparkSession, path: str, opening: DataFrame | None):
         super().__init__(spark, path, CANDLES, opening=opening, time_column="timestamp", sort_by=CANDLE_LAYOUT)
 
+    @property
+    def has_extents(self) -> bool:
+        """Whether ``extents`` can be had without a scan of all candles."""
+        return self._covered(self._stored_extents()) is not None
+
     def extents(self) -> DataFrame:
-        stored, prefix = self._stored_extents(), self._extents_run("")
-        numbers = {run.removeprefix(prefix) for run in stored.runs}
-        covered = max(numbers.intersection(self._numbers()), default=None)
-        rows = self._scan([commit for commit in self._commits if commit.number > covered]) if covered else self.read()
-        known = rows.select(*SERIES_KEY, *(F.col("timestamp").alias(name) for name in ("first", "newest")))
-        if covered:
-            known = known.unionByName(stored.written_by(prefix + covered))
-        return known.groupBy(*SERIES_KEY).agg(F.min("first").alias("first"), F.max("newest").alias("newest"))
+        stored = self._stored_extents()
+        if (covered := self._covered(stored)) is None:
+            return _summed(_counted(self.read()))
+        added = [commit for commit in self._commits if int(commit.number) > covered and commit.replaces == NOTHING]
+        known = stored.written_by(self._extents_run(covered))
+        if not added:
+            return known
+        known_days = known.select(*SERIES_KEY, "first", "newest", F.inline("days")).drop("newer")
+        return _summed(_counted(self._scan(added)).unionByName(known_days))
 
     def save_extents(self) -> None:
         """Bring the stored extents up to date, unless they are, or another job is doing so."""
-        stored, run = self._stored_extents(), self._extents_run(self._numbers()[-1])
-        if not stored.has_run(run):
+        stored = self._stored_extents()
+        if self._covered(stored) != self.version:
             with suppress(ConcurrentWriteError):
-                stored.replace(self.extents(), run)
+                stored.replace(self.extents(), self._extents_run(self.version))
 
     def _publish(self, commit: Commit) -> None:
         super()._publish(commit)
         self.save_extents()
 
-    def _numbers(self) -> list[str]:
-        return [_OPENING, *(commit.number for commit in self._commits)]
+    def _covered(self, stored: Table) -> int | None:
+        """The newest version that has stored extents and after which all commits are still listed."""
+        prefix, listed, version = self._extents_run(""), {int(commit.number) for commit in self._commits}, self.version
+        while f"{prefix}{version}" not in stored.listed_runs:
+            if version not in listed:
+                return None
+            version -= 1
+        return version
 
     def _stored_extents(self) -> Table:
         return Table(self.spark, f"{self.path}_extents", EXTENTS)
 
-    def _extents_run(self, number: str) -> str:
+    def _extents_run(self, version: int | str) -> str:
         files = sorted(self._opening.inputFiles()) if self._reads_opening() else []
-        return f"{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(files)).hex}-{number}"
+        return f"{uuid.uuid5(uuid.NAMESPACE_URL, ' '.join(files)).hex}-v{version}"
+
+
+def _counted(candles: DataFrame) -> DataFrame:
+    reach = F.min("timestamp").alias("first"), F.max("timestamp").alias("newest")
+    return candles.groupBy(*SERIES_KEY, utc_day("timestamp").alias("day")).agg(*reach, F.count("*").alias("candles"))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    """Extents from ``counts`` per series and day, of which there may be several for one day."""
+    reach = F.min("first").alias("first"), F.max("newest").alias("newest")
+    newer = F.sum("candles").over(Window.partitionBy(*SERIES_KEY).orderBy(F.desc("day"))) - F.col("candles")
+    counted = F.when(F.col("newer") < COUNTED_CANDLES, F.struct("day", "candles", "newer"))
+    return (
+        counts.repartition(*SERIES_KEY)
+        .groupBy(*SERIES_KEY, "day")
+        .agg(*reach, F.sum("candles").alias("candles"))
+        .withColumn("newer", newer)
+        .groupBy(*SERIES_KEY)
+        .agg(*reach, F.sort_array(F.collect_list(counted), asc=False).alias("days"))
+    )

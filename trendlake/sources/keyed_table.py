@@ -1,12 +1,13 @@
 """Tables that are updated by key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.clock import days_of
-from trendlake.sources.table import NOTHING, Commit, Days, Table, part_of
+from trendlake.sources.commit_log import NOTHING, Commit
+from trendlake.sources.table import Days, Table, part_of
 
 _MERGE = "merge"
 
@@ -28,15 +29,15 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema, **options)
         self.key, self._exists = list(key), exists
 
-    def upsert(self, rows: DataFrame, run: str | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, run: str | None = None, *, check: Callable | None = None) -> DataFrame:
         """Replace the rows of every key in ``rows`` unless ``run`` has written already. Returns what the run wrote."""
-        written = self.append(rows, run)
-        if len(self._upserts() if self.time_column else self._live_commits()) > self.MAX_UPSERTS:
-            self._merge()
-        return written
+        return self.append(rows, run, check=check)
 
-    def _merge(self) -> None:
+    def fold(self) -> None:
         """A merge commit stands in for all upserts before it."""
+        if len(self._upserts() if self.time_column else self._live_commits()) <= self.MAX_UPSERTS:
+            return
+        self._record_runs()
         upserts = self._scan(self._upserts())
         if self.time_column:
             for day in days_of(upserts, "day"):

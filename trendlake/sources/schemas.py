@@ -19,7 +19,12 @@ _TRADE_VALUES = (
 )
 TRADES = f"id bigint, {_TRADE_VALUES}"
 TRADE_CHANGES = f"trade_id bigint, version int, op string, changed_at timestamp, {_TRADE_VALUES}"
-TRADE_EVENTS = "id bigint, market string, event string, ts timestamp, price double"
+# ``target`` is the stop after an event and ``stored_target`` that before its run. A raise also has the candle price
+# that it used, and the load and ``seq`` of the feed up to which the trade had been followed.
+TRADE_EVENTS = (
+    "id bigint, market string, event string, ts timestamp, price double, target double, stored_target double, "
+    "seq bigint, msg_idx int, average double, feed_load int"
+)
 STOP_HISTORY = (
     "id bigint, move_no bigint, cause string, target double, valid_from timestamp, valid_to timestamp, "
     "seq bigint, msg_idx int"

@@ -1,15 +1,15 @@
 """Output tables: Parquet folders that readers see only once they are whole.
 
-Every write goes to a new folder, ``commit=<name>``. It is published by claiming the table's next number, which only
-one writer can do, and is listed by an empty marker in ``_published``. Nothing is overwritten or deleted, so a
-failed write leaves the table as it was. The marker is named after the run that wrote it, so a retried run finds its
-own write and does not repeat it.
+Every write goes to a new folder, ``commit=<name>``, so a failed one leaves the table as it was. A write is named after
+its run, and a retried run does not repeat it. Before writes are merged or left to expire, their runs are stored as rows
+of the table ``_runs``, so that this still holds afterwards.
 """
 
 import copy
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Sequence
+from contextlib import suppress
 from datetime import UTC, date, datetime
 from itertools import takewhile
 from typing import NamedTuple, Self
@@ -18,38 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.clock import day_bounds, days_of, utc_day
-from trendlake.session import hadoop_path
+from trendlake.session import bytes_in, hadoop_path, names_in
+from trendlake.sources.commit_log import EVERYTHING, NOTHING, Commit, CommitLog, ConcurrentWriteError, number_after
 from trendlake.sources.schemas import column_types
 
-NOTHING, EVERYTHING = "nothing", "everything"
-RUN_TIME = "%Y%m%dT%H%M%S%f"
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job published to the table after this one had read it. Running the job again is safe."""
-
-
-class Commit(NamedTuple):
-    """One write. Its marker's name is these fields, joined by dots."""
-
-    number: str
-    replaces: str  # NOTHING, EVERYTHING or an ISO day
-    first_day: str  # of its rows; empty if it has none or is not partitioned by day
-    last_day: str
-    run: str
-    attempt: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.number}.{self.run}.{self.attempt}"
-
-    def is_by(self, run: str) -> bool:
-        return self.run == run or self.run.startswith(f"{run}--")
-
-    def days(self) -> Iterator[str]:
-        if self.first_day:
-            first, last = (date.fromisoformat(day).toordinal() for day in (self.first_day, self.last_day))
-            yield from (date.fromordinal(day).isoformat() for day in range(first, last + 1))
+_RUN_TIME = "%Y%m%dT%H%M%S%f"
+_UNNAMED = "write"
 
 
 class Days(NamedTuple):
@@ -69,7 +43,7 @@ class Days(NamedTuple):
 
 def run_id(*parts: object) -> str:
     """A run's id, from whatever tells it apart from other runs."""
-    texts = (part.astimezone(UTC).strftime(RUN_TIME) if isinstance(part, datetime) else str(part) for part in parts)
+    texts = (part.astimezone(UTC).strftime(_RUN_TIME) if isinstance(part, datetime) else str(part) for part in parts)
     return "-".join(re.sub(r"\W", lambda odd: f"~{ord(odd[0]):x}", text, flags=re.ASCII) for text in texts)
 
 
@@ -86,6 +60,9 @@ class Table:
     ``shards`` lets that many tasks share a day that would fit in one file.
     """
 
+    FOLDED_APPENDS, FOLDED_BYTES = 12, 4 << 30  # so many appends of one age become one, unless they are larger
+    RECENT_COMMITS = 32  # these do not expire, for the sake of running readers and of retries
+
     def __init__(
         self,
         spark: SparkSession,
@@ -97,26 +74,34 @@ class Table:
         sort_by: Sequence[str] = (),
         shards: int = 1,
     ):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.columns = list(column_types(schema))
-        self.time_column = time_column
-        self._opening = opening
-        self._sort_by = sort_by
-        self._shards = shards
-        self._commits = self._list_commits()
+        self.spark, self.path, self.schema = spark, path, schema
+        self.columns, self.time_column = list(column_types(schema)), time_column
+        self._opening, self._sort_by, self._shards = opening, sort_by, shards
+        self._log = CommitLog(spark, path)
+        self._commits, self._own_folders, self._recorded = self._log.read(), set(), {_UNNAMED}
 
     @property
     def is_new(self) -> bool:
         return self._opening is None and not self._commits
 
     @property
-    def runs(self) -> set[str]:
+    def version(self) -> int:
+        """How many writes the table has had."""
+        return int(number_after(self._commits)) - 1
+
+    @property
+    def listed_runs(self) -> set[str]:
         return {commit.run for commit in self._commits}
 
     def has_run(self, run: str) -> bool:
-        return any(commit.is_by(run) for commit in self._commits)
+        return bool(self.applied({run}))
+
+    def applied(self, runs: set[str]) -> set[str]:
+        """Those of ``runs`` that have ever written to the table."""
+        unknown = {run for run in runs if not any(commit.is_by(run) for commit in self._commits)}
+        if unknown and not (record := self._run_record()).is_new:
+            unknown -= {row.run for row in record.read().filter(F.col("run").isin(unknown)).collect()}
+        return runs - unknown
 
     def read(self, span: tuple[datetime, datetime] | None = None) -> DataFrame:
         """All rows, or those whose time lies in the inclusive ``span``."""
@@ -133,30 +118,32 @@ class Table:
         return self._current(Days(first, last, days)).filter(is_inside).select(self.columns)
 
     def before(self, run: str) -> Self:
-        """The table as it stood before ``run`` wrote to it, for reading."""
+        """The table as it stood before a recent ``run`` wrote to it, for reading."""
         return self._view(list(takewhile(lambda commit: not commit.is_by(run), self._commits)))
 
     def written_by(self, run: str) -> DataFrame:
+        """What ``run`` wrote, until that expires."""
         return self._scan([commit for commit in self._commits if commit.is_by(run)]).select(self.columns)
 
-    def append(self, rows: DataFrame, run: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, run: str | None = None, *, check: Callable | None = None) -> DataFrame:
         """Add ``rows`` unless ``run`` has written already. Returns what the run wrote."""
-        return self._commit(rows, run, NOTHING)
+        written = self._commit(rows, run, NOTHING, check)
+        with suppress(ConcurrentWriteError):
+            self.fold()
+        return written
 
     def append_new(self, rows: DataFrame, key: Sequence[str], run: str | None = None) -> DataFrame:
         """Add the rows whose ``key`` is not stored. If it holds the time column, only the rows' days are searched."""
         if self.is_new:
             return self.append(rows, run)
-        stored = self.read_days(days_of(rows, utc_day(self.time_column))) if self.time_column in key else self.read()
+        days = days_of(rows, utc_day(self.time_column)) if self.time_column in key else {None}
+        if not days:
+            return self._conform(rows)
+        stored = self.read() if None in days else self.read_days(days)
         return self.append(rows.join(stored, list(key), "left_anti"), run)
 
     def replace(
-        self,
-        rows: DataFrame,
-        run: str | None = None,
-        *,
-        day: date | None = None,
-        check: Callable[[Self], None] | None = None,
+        self, rows: DataFrame, run: str | None = None, *, day: date | None = None, check: Callable | None = None
     ) -> DataFrame:
         """Replace all rows, or those of one ``day``. ``check`` sees the outcome before readers do, and may raise."""
         if day is None:
@@ -164,9 +151,22 @@ class Table:
         return self._commit(rows.filter(utc_day(self.time_column) == day), run, day.isoformat(), check)
 
     def live_folders(self) -> list[str]:
-        """The folders that readers depend on. A retention policy may expire any other, together with its marker."""
+        """The folders that hold the current rows."""
         return [self._folder(commit) for commit in self._live_commits()]
 
+    def expire(self, recent: int = 0) -> None:
+        """Let the writes expire that were superseded ``recent`` commits ago. They are no longer listed or read."""
+        if older := self._commits[: max(len(self._commits) - recent, 0)]:
+            self._record_runs()
+            self._commits = sorted({*self._view(older)._live_commits(), *self._commits[len(older) - 1 :]})
+            self._log.restart(older[-1].number, self._commits)
+
+    def delete_own_expired(self) -> None:
+        """Delete the expired folders that this object wrote. Those of other runs are left to the storage's owner."""
+        for folder in self._own_folders.intersection(self._log.expired()):
+            file_system, location = hadoop_path(self.spark, folder)
+            file_system.delete(location, True)
+
     def _view(self, commits: list[Commit]) -> Self:
         view = copy.copy(self)
         view._commits = commits
@@ -175,47 +175,52 @@ class Table:
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/commit={commit.name}"
 
-    def _names_in(self, folder: str) -> list[str]:
-        file_system, location = hadoop_path(self.spark, folder)
-        entries = file_system.listStatus(location) if file_system.exists(location) else []
-        return sorted(entry.getPath().getName() for entry in entries)
+    def _run_record(self) -> "Table":
+        return Table(self.spark, f"{self.path}/_runs", "run string")
 
-    def _list_commits(self) -> list[Commit]:
-        commits = [Commit(*name.split(".")) for name in self._names_in(f"{self.path}/_published")]
-        # A writer may have stopped between its claim and its marker.
-        while claimed := self._claimant(_number_after(commits)):
-            self._touch(f"_published/{'.'.join(claimed)}")
-            commits.append(claimed)
-        return commits
+    def _record_runs(self) -> None:
+        if runs := {name for run in self.listed_runs for name in (run, run.split("--")[0])} - self._recorded:
+            named = self.spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit(" ".join(runs)), " ")))
+            record = self._run_record()
+            record.replace(record.read().union(named).distinct().sortWithinPartitions("run"))
+            self._recorded |= runs
 
     def _live_commits(self) -> list[Commit]:
-        """The commits since the last full replacement, without those whose days have all been replaced since."""
-        live, replaced_days = [], set()
+        """The commits since the last full replacement, without those folded or whose days were all replaced since."""
+        live, replaced_days, below = [], set(), number_after(self._commits)
         for commit in reversed(self._commits):
             if commit.replaces == EVERYTHING:
                 return [commit, *reversed(live)]
-            days = commit.days() if commit.replaces == NOTHING else [commit.replaces]
-            if not self.time_column or any(day not in replaced_days for day in days):
+            if commit.number < below and (not self.time_column or any(d not in replaced_days for d in commit.days())):
                 live.append(commit)
             replaced_days.add(commit.replaces)
+            below = min(below, commit.first_number)
         return live[::-1]
 
+    def fold(self) -> None:
+        """Merge the last appends once enough of them have been folded equally often, so that few folders are read."""
+        while len(last := self._live_commits()[-self.FOLDED_APPENDS :]) == self.FOLDED_APPENDS:
+            are_alike = all(commit.appends and commit.folds == last[0].folds for commit in last)
+            if not are_alike or sum(bytes_in(self.spark, self._folder(commit)) for commit in last) > self.FOLDED_BYTES:
+                return
+            rows = self._view(last)._current(None).filter("commit != ''").hint("rebalance")
+            self._commit(rows, None, "~" * (last[0].folds + 1) + last[0].first_number)
+
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = f"{self.schema}, commit string" + (", day date" if self.time_column else "")
         if not commits:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in column_types(schema).items()]
-            return self.spark.range(1).select(nulls).limit(0)
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in column_types(schema).items())
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, commits))
 
     def _current(self, days: Days | None) -> DataFrame:
         """The rows, of all or some ``days``, that no later write has replaced, each with the name of its commit."""
-        live = self._live_commits()
-        rows = self._scan(list(filter(days.may_be_in, live)) if days else live)
+        live = [commit for commit in self._live_commits() if not days or days.may_be_in(commit)]
+        rows = self._scan(live)
         if self._reads_opening():
             day = {"day": utc_day(self.time_column)} if self.time_column else {}
             rows = rows.unionByName(self._conform(self._opening).withColumns({"commit": F.lit("")} | day))
-        rewritten = {commit.replaces: commit.name for commit in live if commit.replaces not in (NOTHING, EVERYTHING)}
-        if rewritten:
+        if rewritten := {commit.replaces: commit.name for commit in live if commit.replaces_day}:
             newest = F.map_from_arrays(F.lit(list(rewritten)), F.lit(list(rewritten.values())))
             oldest_valid = F.coalesce(F.try_element_at(newest, F.col("day").cast("string")), F.lit(""))
             rows = rows.filter(F.col("commit") >= oldest_valid)
@@ -225,24 +230,27 @@ class Table:
         return self._opening is not None and all(commit.replaces != EVERYTHING for commit in self._commits)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in column_types(self.schema).items())
-        )
+        casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in column_types(self.schema).items())
+        return rows.selectExpr(*casts)
 
-    def _commit(
-        self, rows: DataFrame, run: str | None, replaces: str, check: Callable[[Self], None] | None = None
-    ) -> DataFrame:
-        run = run or uuid.uuid4().hex
-        if not re.fullmatch(r"[\w~-]+", run, re.ASCII):
+    def _commit(self, rows: DataFrame, run: str | None, replaces: str, check: Callable | None = None) -> DataFrame:
+        if run and not re.fullmatch(r"[\w~-]+", run, re.ASCII):
             raise ValueError(f"{run!r} cannot be part of a folder name; build run ids with run_id()")
-        if not self.has_run(run):
-            commit = Commit(_number_after(self._commits), replaces, "", "", run, uuid.uuid4().hex[:8])
-            self._write(self._conform(rows), self._folder(commit))
-            commit = self._with_days(commit)
-            if check:
-                check(self._view([*self._commits, commit]))
-            self._publish(commit)
-        return self.written_by(run)
+        if run and "--" not in run and self.has_run(run):
+            return self.written_by(run)
+        if not run and replaces != NOTHING:
+            self._record_runs()
+        commit = Commit(number_after(self._commits), replaces, "", "", run or _UNNAMED, uuid.uuid4().hex[:12])
+        self._write(self._conform(rows), self._folder(commit))
+        self._own_folders.add(self._folder(commit))
+        commit = self._with_days(commit)
+        if check:
+            check(self._view([*self._commits, commit]))
+        self._publish(commit)
+        if len(self._commits) - len(self._live_commits()) > 4 * self.RECENT_COMMITS:
+            with suppress(ConcurrentWriteError):
+                self.expire(self.RECENT_COMMITS)
+        return self._scan([commit]).select(self.columns)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         if not self.time_column:
@@ -256,31 +264,12 @@ class Table:
         rows.write.partitionBy("day").parquet(folder)
 
     def _with_days(self, commit: Commit) -> Commit:
-        names = self._names_in(self._folder(commit)) if self.time_column else []
-        days = [name.removeprefix("day=") for name in names if name.startswith("day=")]
+        names = names_in(self.spark, self._folder(commit)) if self.time_column else []
+        days = [commit.replaces] if commit.replaces_day else [name[4:] for name in names if name.startswith("day=")]
         if not all(re.fullmatch(r"[1-9]\d{3}-\d\d-\d\d", day) for day in days):
             days = [date.min.isoformat(), date.max.isoformat()]
         return commit._replace(first_day=days[0], last_day=days[-1]) if days else commit
 
     def _publish(self, commit: Commit) -> None:
-        """Claim the commit's number by renaming a folder to it. A loser's stays, or lands inside the winner's."""
-        self._touch(f"_claims/_{commit.attempt}/{'.'.join(commit)}")
-        file_system, draft = hadoop_path(self.spark, f"{self.path}/_claims/_{commit.attempt}")
-        file_system.rename(draft, hadoop_path(self.spark, f"{self.path}/_claims/{commit.number}")[1])
-        if self._claimant(commit.number) != commit:
-            raise ConcurrentWriteError(f"{self.path} changed while this job was working on it")
-        self._touch(f"_published/{'.'.join(commit)}")
+        self._log.publish(commit)
         self._commits.append(commit)
-
-    def _claimant(self, number: str) -> Commit | None:
-        names = self._names_in(f"{self.path}/_claims/{number}")
-        return next((Commit(*name.split(".")) for name in names if name.startswith(number)), None)
-
-    def _touch(self, name: str) -> None:
-        # An empty folder serves as well as an empty file, and two writers can make the same one without harm.
-        file_system, location = hadoop_path(self.spark, f"{self.path}/{name}")
-        file_system.mkdirs(location)
-
-
-def _number_after(commits: Sequence[Commit]) -> str:
-    return f"{int(commits[-1].number) + 1 if commits else 1:010d}"

@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,80 +10,24 @@ from pyspark.sql import functions as F
 from trendlake.session import scratch_folder
 from trendlake.sources import schemas
 from trendlake.sources.candle_store import CandleStore
+from trendlake.sources.feed_store import FEED_LAYOUT, FeedStore
 from trendlake.sources.keyed_table import KeyedTable
 from trendlake.sources.landing import has_input, read_input
-from trendlake.sources.table import RUN_TIME, Commit, Table, part_of, run_id
-
-# Beyond a trade's own columns: why it was removed, the shortlist run that it came from, where in which recording
-# tracking stands, and the version of the logged write that set each column.
-_BOOKKEEPING = (
-    "removed string, listed_at timestamp, since timestamp, last_bid double, paused boolean, recording string, "
-    f"last_seq bigint, last_msg_idx int, versions struct<{','.join(f'{name}:int' for name in schemas.TRADE_VALUES)}>"
-)
+from trendlake.sources.ledger_store import Ledger, TradeEvents
+from trendlake.sources.shortlist_store import Shortlist
+from trendlake.sources.table import Table
+
 # The recordings that jobs derive, and their schemas. The seq values of any two recordings are unrelated.
 RECORDINGS = {"feed_events": schemas.BOOK_EVENTS, "replayed_ticks": schemas.TICKS, "live_ticks": schemas.TICKS}
-_FEED_LAYOUT = {"time_column": "ts", "sort_by": schemas.MESSAGE_KEY, "shards": 32}
+# Each key starts with the time by whose day the quarantine is partitioned.
 _QUARANTINE_KEYS = {
-    "raw_tickers": ["fetch_id"],
-    "raw_charts": ["fetch_id"],
-    "raw_frames": ["frame_id"],
-    "trade_changes": ["trade_id", "version"],
+    "raw_tickers": ["run_at", "fetch_id"],
+    "raw_charts": ["run_at", "fetch_id"],
+    "raw_frames": ["received_at", "frame_id"],
+    "trade_changes": ["changed_at", "trade_id", "version"],
 }
 
 
-class Ledger(KeyedTable):
-    """Every trade that ever had an id. Deleted and rejected ones stay on record, with the reason in ``removed``."""
-
-    def __init__(self, spark: SparkSession, path: str, opening: DataFrame | None):
-        super().__init__(spark, path, f"{schemas.TRADES}, {_BOOKKEEPING}", ["id"], opening=opening)
-
-    def trades(self) -> DataFrame:
-        """The records of the trades that exist."""
-        return self.read().filter(F.isnull("removed"))
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """New trades need only the columns that they have values for."""
-        unset = {name: F.lit(None) for name in self.columns if name not in rows.columns}
-        return super()._conform(rows.withColumns(unset))
-
-
-class EventLog(Table):
-    """What happened to trades. Events are written ahead of the ledger, and count once the same run has written that."""
-
-    TRACKING = "follow"
-
-    def __init__(self, spark: SparkSession, path: str, ledger: Ledger):
-        super().__init__(spark, path, schemas.TRADE_EVENTS, time_column="ts")
-        self._confirmed = ledger.runs
-
-    def _live_commits(self) -> list[Commit]:
-        live = super()._live_commits()
-        return [commit for commit in live if commit.run in self._confirmed or not commit.run.startswith(self.TRACKING)]
-
-
-class Shortlist(Table):
-    """One list for every instant at which one was made, even an empty one. That of the latest instant stands."""
-
-    def publish(self, entries: DataFrame, as_of: datetime, **options) -> DataFrame:
-        """Store the list of ``as_of``, in place of any made for that instant before, and return it as read back."""
-        return self.replace(entries, part_of(run_id("list", as_of)), **options)
-
-    def at(self, as_of: datetime) -> DataFrame:
-        """The list that was published for ``as_of``."""
-        return self.written_by(self._lists()[as_of].run)
-
-    @property
-    def listed_at(self) -> datetime | None:
-        return max(self._lists(), default=None)
-
-    def _lists(self) -> dict[datetime, Commit]:
-        stamps = {commit.run.split("-")[1]: commit for commit in self._commits if commit.run.startswith("list-")}
-        return {datetime.strptime(stamp, RUN_TIME).replace(tzinfo=UTC): commit for stamp, commit in stamps.items()}
-
-    def _live_commits(self) -> list[Commit]:
-        return [lists[max(lists)]] if (lists := self._lists()) else super()._live_commits()
-
-
 class Warehouse:
     """Input tables in ``data_dir``, which are never written to, and maintained tables in ``out_dir``.
 
@@ -110,13 +53,15 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The candles or trades as the jobs have left them, a recording that a job derived, or else a landed table."""
+        if name == "feed_events":
+            self._existing((feed := self.feed()).channels)
+            return feed.read()
         if name in RECORDINGS:
             return self._existing(self.recording(name)).read()
         maintained = {"candles": self.candles, "trades": self.ledger}
         if name not in maintained or self._out_dir is None or (table := maintained[name]()).is_new:
             return self.input(name)
-        rows = table.trades() if isinstance(table, Ledger) else table.read()
-        return rows.select(*schemas.column_types(schemas.INPUTS[name]))
+        return table.all_trades() if isinstance(table, Ledger) else table.read()
 
     def table(self, name: str, schema: str, **options) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", schema, **options)
@@ -132,32 +77,40 @@ class Warehouse:
         return self._existing(self.candles())
 
     def ledger(self) -> Ledger:
-        return Ledger(self.spark, f"{self.folder}/ledger", self._opening("trades"))
+        return Ledger(self.spark, self.folder, self._opening("trades"))
 
-    def trade_events(self) -> EventLog:
-        return EventLog(self.spark, f"{self.folder}/trade_events", self.ledger())
+    def trade_events(self) -> TradeEvents:
+        return TradeEvents(self.ledger())
 
     def stop_history(self) -> KeyedTable:
         return self.keyed_table("stop_history", schemas.STOP_HISTORY, ["id"])
 
     def shortlist(self) -> Shortlist:
-        opening = self._opening("shortlist_entries")
-        return Shortlist(self.spark, f"{self.folder}/shortlist", schemas.SHORTLIST, opening=opening)
+        return Shortlist(self.spark, f"{self.folder}/shortlist", self._opening("shortlist_entries"))
 
     def shortlist_inserts(self) -> Table:
         """Entries made by hand, which stand beside the list until the next one. Refused ones have a ``reason``."""
-        return self.table("shortlist_inserts", f"{schemas.SHORTLIST}, reason string")
+        return self.table("shortlist_inserts", f"{schemas.SHORTLIST}, reason string", time_column="timestamp")
 
     def shortlist_reads(self, with_landed: bool = True) -> Table:
         opening = self._opening("shortlist_reads") if with_landed else None
-        return self.table("shortlist_reads", schemas.SHORTLIST_READS, opening=opening)
+        return self.table("shortlist_reads", schemas.SHORTLIST_READS, opening=opening, time_column="timestamp")
+
+    def shortlist_validity(self) -> Table:
+        schema = f"{schemas.SHORTLIST}, between_runs boolean, fate string, valid_to timestamp, reason string"
+        return self.table("shortlist_validity", schema, time_column="timestamp", sort_by=["timestamp"])
+
+    def feed(self) -> FeedStore:
+        return FeedStore(self.spark, self.folder)
 
     def recording(self, name: str) -> Table:
-        return self.table(name, RECORDINGS[name], **_FEED_LAYOUT)
+        """A table of derived ticks."""
+        return self.table(name, schemas.TICKS, **FEED_LAYOUT)
 
     def quarantine(self, source: str) -> Table:
         """The rejected rows of the input table ``source``, each with its ``reason``."""
-        return self.table(f"quarantine/{source}", f"{schemas.INPUTS[source]}, reason string")
+        schema = f"{schemas.INPUTS[source]}, reason string"
+        return self.table(f"quarantine/{source}", schema, time_column=_QUARANTINE_KEYS[source][0])
 
     def reject(self, source: str, rows: DataFrame, reason: str = "reason") -> None:
         """Quarantine the ``rows`` of ``source`` whose column ``reason`` is set, unless they are quarantined already."""

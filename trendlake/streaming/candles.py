@@ -61,7 +61,8 @@ def _run_cycles(warehouse: Warehouse, responses: DataFrame, runs: list[datetime]
     candles = history.cycle_candles(store, ledger.trades(), runs, strategy, new_candles)
     standings = materialize(screen.standings_by_run(candles, runs, strategy))
     entries = screen.shortlist(standings, strategy).withColumn("run_at", F.col("timestamp"))
-    due = [instant for instant in runs if not ledger.has_run(steps.cycle_id(instant, strategy))]
+    applied = ledger.applied({steps.cycle_id(instant, strategy) for instant in runs})
+    due = [instant for instant in runs if steps.cycle_id(instant, strategy) not in applied]
     prices = standings.filter(F.col("as_of").isin(due))
     raised = materialize(ratchet.raise_by_run(ledger.trades(), prices, runs, strategy))
     stops = raised.groupBy("run_at", "quote").agg(F.max("target").alias("trade_target"))
@@ -75,7 +76,10 @@ def _run_cycles(warehouse: Warehouse, responses: DataFrame, runs: list[datetime]
     warehouse.table("cycle_reports", CYCLE_REPORTS).append(entries.join(stops, ["run_at", "quote"], "full"), run)
     shortlist = warehouse.shortlist()
     for instant in runs:
-        ledger.upsert(raised.filter(F.col("run_at") == instant), steps.cycle_id(instant, strategy))
+        if instant in due:
+            moved = raised.filter((F.col("run_at") == instant) & F.isnotnull("stored_target"))
+            logged = {"trade_events": ratchet.raise_events(moved, instant)}
+            ledger.write(moved, logged, steps.cycle_id(instant, strategy))
         shortlist.publish(entries.filter(F.col("run_at") == instant), instant)
     store.append(new_candles)
     warehouse.table("cycles", CYCLES).append(counts, run)

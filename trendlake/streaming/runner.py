@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from trendlake.session import scratch_scope
+from trendlake.sources.commit_log import ConcurrentWriteError
 from trendlake.sources.landing import stream_input
-from trendlake.sources.table import ConcurrentWriteError, run_id
+from trendlake.sources.table import run_id
 from trendlake.sources.warehouse import Warehouse
 
 

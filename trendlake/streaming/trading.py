@@ -139,16 +139,14 @@ def stream_ledger_upsert(
     """
     warehouse, market = Warehouse(spark, data_dir, out_dir), ["base", "quote"]
     summary = warehouse.keyed_table("position_summary", POSITION_SUMMARY, market, exists="n_open IS NOT NULL")
-    summary.replace(position_summary(warehouse.ledger().trades()))
+    summary.replace(position_summary(warehouse.ledger().all_trades()))
 
     def handle(batch: DataFrame, run: str) -> None:
         ledger, net = warehouse.ledger(), materialize(net_changes(batch), spark)
-        # Ids rise with time, so their range lets the scan skip the old trades' row groups.
-        is_near = F.col("id").between(*net.agg(F.min("id"), F.max("id")).first())
-        before = ledger.before(run).read().filter(is_near).join(net, "id", "left_semi")
+        before = ledger.before(run).all_records(near=net).join(net, "id", "left_semi")
         after = ledger.upsert(changed_rows(before, net), run)
         touched = measured(before.select(market).union(after.select(market)).dropna().distinct())
-        sums = position_summary(ledger.trades().join(touched, market, "left_semi"))
+        sums = position_summary(ledger.all_trades().join(touched, market, "left_semi"))
         summary.upsert(touched.join(sums, market, "left"), run)
 
     run_stream(warehouse, "ledger_changes", arrivals(warehouse, "trade_changes", pace), handle, pace)
