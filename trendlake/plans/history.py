@@ -57,9 +57,15 @@ def cycle_candles(
     fetched: DataFrame | None = None,
 ) -> DataFrame:
     """All the candles that the cycles at ``runs`` depend on, among the stored ones and those newly ``fetched``."""
+
+    def with_fetched(stored: DataFrame) -> DataFrame:
+        stored = stored.withColumn("run_at", F.lit(None).cast("timestamp"))
+        return traded_series(stored if fetched is None else stored.unionByName(fetched), strategy)
+
+    if not store.has_extents:
+        return with_fetched(up_to(store.read(), runs[-1]))
     since = _recent_since(runs[0], strategy)
-    stored = traded_series(store.read((since, runs[-1])), strategy).withColumn("run_at", F.lit(None).cast("timestamp"))
-    recent = stored if fetched is None else stored.unionByName(traded_series(fetched, strategy))
+    recent = with_fetched(store.read((since, runs[-1])))
     short = screen.short_of_history(recent, trades.filter(is_unclosed(strategy)), runs[0], strategy)
     if (older := _older(store, traded_series(store.extents(), strategy).join(short, "quote"), since)) is None:
         return recent

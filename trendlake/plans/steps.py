@@ -94,9 +94,11 @@ def merge_changes(warehouse: Warehouse, ledger: Ledger) -> None:
 def refresh(warehouse: Warehouse, as_of: datetime, strategy: Strategy) -> DataFrame:
     """Raise the stops unless that was done for ``as_of``, publish its shortlist anew and return that as read back."""
     store, ledger = warehouse.stored_candles(), warehouse.ledger()
-    store.save_extents()
     candles = history.cycle_candles(store, ledger.trades(), [as_of], strategy)
-    with alongside(warehouse.spark, raise_stops, ledger, candles, as_of, strategy) as raising:
+    with (
+        alongside(warehouse.spark, store.save_extents),
+        alongside(warehouse.spark, raise_stops, ledger, candles, as_of, strategy) as raising,
+    ):
         entries = screen.shortlist(screen.standings(candles, as_of, strategy), strategy)
         # Readers see the new list only once the stops are raised.
         return warehouse.shortlist().publish(entries, as_of, check=lambda _: raising.result())
