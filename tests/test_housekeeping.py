@@ -196,5 +196,5 @@ def test_candles_of_unlisted_markets_are_parked_until_a_list_names_a_new_one(spa
         before = set(tmp_path.glob("out/**/commit=*"))
         ingest.fetch_cycle(spark, *folders, as_of=at(900))
     written = {folder.parent.name for folder in set(tmp_path.glob("out/**/commit=*")) - before}
-    assert written == {"ledger", "trade_events", "shortlist"}
+    assert written == {"ledger", "trade_events", "raise_runs", "shortlist"}
     assert cycle(1200, "A", "BB") == [("A", 1), ("BB", 3)]

@@ -49,6 +49,14 @@ def latest_candles(
     return wanted(recent) if older is None else wanted(recent).unionByName(counting(older))
 
 
+def newest_during(
+    store: CandleStore, quotes: DataFrame, span: tuple[datetime, datetime], strategy: Strategy
+) -> DataFrame:
+    """Traded candles that hold the newest one of each of ``quotes`` at every instant of ``span``."""
+    during = only_quotes(traded_series(store.read(span), strategy), quotes)
+    return latest_candles(store, span[0], 1, strategy, quotes).unionByName(during)
+
+
 def cycle_candles(
     store: CandleStore,
     trades: DataFrame,

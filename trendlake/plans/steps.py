@@ -78,10 +78,18 @@ def raise_stops(ledger: Ledger, candles: DataFrame, as_of: datetime, strategy: S
     """Write the raised stops to the ledger, unless that was done for ``as_of``, and return those trades."""
     if not ledger.has_run(run := cycle_id(as_of, strategy)):
         raised = materialize(ratchet.raise_once(ledger.trades(), candles, as_of, strategy))
-        ledger.write(raised, {"trade_events": ratchet.raise_events(raised, as_of)}, run)
+        write_raised(ledger, raised, as_of, strategy)
     return ledger.written_by(run)
 
 
+def write_raised(ledger: Ledger, raised: DataFrame, as_of: datetime, strategy: Strategy) -> None:
+    """Write the trades that were ``raised`` for ``as_of``, and log both their moves and that instant."""
+    told = {"base": F.lit(strategy.base), "period": F.lit(strategy.period), "timestamp": F.lit(as_of)}
+    instant = ledger.spark.range(1, numPartitions=1).withColumns(told)
+    logged = {"trade_events": ratchet.raise_events(raised, as_of), "raise_runs": instant}
+    ledger.write(raised, logged, cycle_id(as_of, strategy))
+
+
 def merge_changes(warehouse: Warehouse, ledger: Ledger) -> None:
     """Write the trades that the landed changes alter, in either tier, and quarantine the changes that are unusable."""
     changes = warehouse.input("trade_changes")

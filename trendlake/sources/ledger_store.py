@@ -27,6 +27,7 @@ _OUTCOME = (
 # Each log's columns and the time by which it is partitioned. All rows also get the ledger ``version`` that they led to.
 _LOGS = {
     "trade_events": (schemas.TRADE_EVENTS, "ts"),
+    "raise_runs": ("base string, period int, timestamp timestamp", None),
     "trade_replays": (f"id bigint, market string, load_no int, rewound_to int, old {_OUTCOME}, new {_OUTCOME}", None),
     "savepoints": (f"{RECORDS}, market string, taken_at int, load_no int, reached_seq bigint", None),
 }

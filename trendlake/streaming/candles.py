@@ -9,7 +9,7 @@ from trendlake.functions.clock import time_span
 from trendlake.operators import charts, indicators, ratchet, screen
 from trendlake.operators.candles import newest
 from trendlake.plans import history, steps
-from trendlake.session import materialize
+from trendlake.session import alongside, materialize
 from trendlake.settings import PRODUCTION, Strategy
 from trendlake.sources.schemas import CANDLE_KEY, CANDLES, SERIES_KEY
 from trendlake.sources.warehouse import Warehouse
@@ -75,12 +75,15 @@ def _run_cycles(warehouse: Warehouse, responses: DataFrame, runs: list[datetime]
 
     warehouse.table("cycle_reports", CYCLE_REPORTS).append(entries.join(stops, ["run_at", "quote"], "full"), run)
     shortlist = warehouse.shortlist()
-    for instant in runs:
+
+    def write_stops(instant: datetime) -> None:
         if instant in due:
             moved = raised.filter((F.col("run_at") == instant) & F.isnotnull("stored_target"))
-            logged = {"trade_events": ratchet.raise_events(moved, instant)}
-            ledger.write(moved, logged, steps.cycle_id(instant, strategy))
-        shortlist.publish(entries.filter(F.col("run_at") == instant), instant)
+            steps.write_raised(ledger, moved, instant, strategy)
+
+    for instant in runs:
+        with alongside(warehouse.spark, write_stops, instant) as raising:
+            shortlist.publish(entries.filter(F.col("run_at") == instant), instant, check=lambda _: raising.result())
     store.append(new_candles)
     warehouse.table("cycles", CYCLES).append(counts, run)
 
