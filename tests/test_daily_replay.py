@@ -9,7 +9,7 @@ import pytest
 
 from tests.by_hand import HandTrade
 from tests.compare import run_sql
-from tests.rows import tuples
+from tests.rows import land_all, tuples
 from trendlake.functions.clock import day_bounds
 from trendlake.operators import daily_replay
 from trendlake.plain_sql import plain_sql
@@ -65,6 +65,11 @@ def test_every_setting_trades_each_day_as_it_would_alone(spark, sample_dir, tmp_
     assert tuples(chosen, "day") == [(day,) for day in DAYS[1:]]
 
 
+def test_without_any_trade_every_day_gets_the_smallest_setting(spark, tmp_path):
+    chosen = walk_forward_tuning(spark, land_all(tmp_path, {"candles": [], "ticks": []}))
+    assert tuples(chosen, *chosen.columns) == [(day, 5, 100, 3000, 0.04, 50, 0, 0, 0) for day in DAYS[1:]]
+
+
 def test_a_day_gets_the_best_setting_of_all_days_before_and_ties_go_to_smaller_values(spark):
     gains = {50: (1.0, -1.0, 9.0), 100: (1.0 + 5e-10, -0.5, 0.25)}
     rows = [(DAYS[day], 5, 100, 1.0, 1.0, bps, day, gains[bps][day]) for bps in gains for day in range(3)]

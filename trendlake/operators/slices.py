@@ -44,6 +44,10 @@ def highest(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def lowest(value: Column | str) -> Running:
+    return Running(value, F.min, F.least)
+
+
 def nearest(value: Column | str) -> Running:
     """The closest value that is not null."""
     return Running(value, _last_set, F.coalesce)

@@ -5,13 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import shifted
+from trendlake.functions.clock import shifted, time_cell
 from trendlake.functions.prices import bid_moved, entry_spread, exit_spread, market_name, positive
 from trendlake.operators import tracking
 from trendlake.operators.book import position
-from trendlake.operators.intervals import aggregate_during, join_crowded, join_during
+from trendlake.operators.intervals import aggregate_during, aggregate_in_boxes, join_crowded, join_during
 from trendlake.operators.ledger import DELETE, INSERT, is_settled, is_unclosed
-from trendlake.operators.slices import Slices, highest, nearest
+from trendlake.operators.slices import Slices, highest, lowest, nearest, total
 from trendlake.operators.stops import OPEN, PENDING, REJECTED
 from trendlake.operators.ticks import quotes, two_sided
 from trendlake.session import measured
@@ -19,6 +19,7 @@ from trendlake.settings import Strategy
 from trendlake.sources.schemas import MESSAGE_KEY, MESSAGE_ORDER
 
 _INSTANT = timedelta(microseconds=1)
+_FEW_ENTRIES = 16  # of one market in one admission interval; so many are simply paired with their ticks
 
 
 def _lives(trades: DataFrame) -> DataFrame:
@@ -180,22 +181,29 @@ def _against_stops(spans: DataFrame, ticks: DataFrame) -> DataFrame:
 
 def entry_chances(entries: DataFrame, distinct_ticks: DataFrame, strategy: Strategy) -> DataFrame:
     """For each shortlist entry, the two-sided ticks of one admission interval and those at which it could enter."""
-    waits = entries.select(
-        "quote",
-        "target",
-        market_name(F.lit(strategy.base)).alias("market"),
-        F.col("timestamp").alias("start"),
-        shifted("timestamp", timedelta(seconds=strategy.admission_seconds) - _INSTANT).alias("end"),
-    )
+    seconds, quoted, key = strategy.admission_seconds, two_sided(distinct_ticks), ["quote", "timestamp"]
+    waits = entries.select(*key, "target", market_name(F.lit(strategy.base)).alias("market")).withColumns(
+        {"start": F.col("timestamp"), "interval": time_cell("timestamp", seconds)}
+    )
+    crowds = measured(waits.groupBy("market", "interval").count().filter(F.col("count") > _FEW_ENTRIES))
+    few, many = (waits.join(crowds, ["market", "interval"], how) for how in ("left_anti", "left_semi"))
+    chances = _chances_by_pairs(few, quoted, strategy)
+    if not crowds.isEmpty():
+        chances = chances.unionByName(_chances_by_ranges(many, quoted, strategy))
+    return entries.select(key).join(chances, key, "left").fillna(0, ["n_ticks", "n_enterable"])
+
+
+def _chances_by_pairs(waits: DataFrame, quoted: DataFrame, strategy: Strategy) -> DataFrame:
+    end = shifted("start", timedelta(seconds=strategy.admission_seconds) - _INSTANT)
     enterable = (
         positive("target")
         & (F.col("bid") >= F.col("target"))
         & (F.try_divide("bid", "target") <= strategy.entry_ceiling)
         & (entry_spread() <= strategy.max_spread)
     )
-    chances = (
-        join_crowded(waits, two_sided(distinct_ticks), strategy.admission_seconds)
-        .groupBy("quote", F.col("start").alias("timestamp"))
+    return (
+        join_crowded(waits.withColumn("end", end), quoted, strategy.admission_seconds)
+        .groupBy("quote", "timestamp")
         .agg(
             F.count("*").alias("n_ticks"),
             F.count_if(enterable).alias("n_enterable"),
@@ -203,5 +211,24 @@ def entry_chances(entries: DataFrame, distinct_ticks: DataFrame, strategy: Strat
             F.min(F.when(enterable, F.col("ask"))).alias("best_ask"),
         )
     )
-    key = ["quote", "timestamp"]
-    return entries.select(key).join(chances, key, "left").fillna(0, ["n_ticks", "n_enterable"])
+
+
+def _chances_by_ranges(waits: DataFrame, quoted: DataFrame, strategy: Strategy) -> DataFrame:
+    """Each entry asks for two boxes of time and bid: that of all bids, and that of the bids at which it could enter."""
+    # The rule divides, so the highest bid that meets it is sought among the doubles next to the product.
+    product = F.col("target") * strategy.entry_ceiling
+    nearby = F.array(*(product + product * (step * 2.0**-54) for step in range(-8, 9)))
+    high = F.array_max(F.filter(nearby, lambda bid: F.try_divide(bid, "target") <= strategy.entry_ceiling))
+    all_bids = waits.withColumns({"low": F.lit(0.0), "high": F.lit(float("inf"))})
+    boxes = waits.filter(positive("target")).withColumns({"low": F.col("target"), "high": high}).unionByName(all_bids)
+    is_narrow = entry_spread() <= strategy.max_spread
+    values = {
+        "n_ticks": total(F.lit(1)),
+        "n_enterable": total(is_narrow.cast("int")),
+        "first_enterable_at": lowest(F.when(is_narrow, F.col("ts"))),
+        "best_ask": lowest(F.when(is_narrow, F.col("ask"))),
+    }
+    boxes = boxes.withColumn("id", F.struct("quote", "timestamp", (F.col("low") == 0).alias("has_all")))
+    sums = aggregate_in_boxes(boxes, quoted.withColumn("price", F.col("bid")), strategy.admission_seconds, **values)
+    answers = (F.max(F.when(F.col("id.has_all") == (name == "n_ticks"), F.col(name))).alias(name) for name in values)
+    return sums.groupBy("id.quote", "id.timestamp").agg(*answers)
