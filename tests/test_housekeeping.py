@@ -109,7 +109,7 @@ def test_no_stop_is_raised_twice_and_no_event_lost_once_old_writes_are_gone(spar
         folders = without_expired(spark, *folders)
     else:
         compact(table := Warehouse(spark, *folders).ledger())
-        superseded = {str(path) for path in Path(table.path).glob("**/*000000000[12]*") if "_runs" not in path.parts}
+        superseded = set(map(str, Path(table.path).glob("**/*000000000[12]*")))
         folders = folders[0], copy_without(folders[1], superseded)
     assert len(list(Path(folders[1]).glob("ledger/commit=*"))) == 1
 

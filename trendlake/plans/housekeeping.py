@@ -66,11 +66,12 @@ def expired_paths(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Jobs cost the same whether or not that happens. A job that is already running may still be reading a listed path.
     """
     folder = Warehouse(spark, data_dir, out_dir).folder
-    tables, paths = [], []
-    for table in _tables_in(spark, folder):
-        expired = CommitLog(spark, table).expired()
-        tables, paths = tables + [table.removeprefix(f"{folder}/")] * len(expired), paths + expired
-    return spark.createDataFrame(pa.table({"table": pa.array(tables, "string"), "path": pa.array(paths, "string")}))
+    rows = [
+        {"table": table.removeprefix(f"{folder}/"), "path": path}
+        for table in _tables_in(spark, folder)
+        for path in CommitLog(spark, table).expired()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema({"table": pa.string(), "path": pa.string()})))
 
 
 def _archive(warehouse: Warehouse, ledger: Ledger, cutoff: datetime) -> None:
@@ -94,7 +95,7 @@ def _tiers(ledger: Ledger) -> DataFrame:
 def _tables_in(spark: SparkSession, folder: str, depth: int = 3) -> Iterator[str]:
     names = names_in(spark, folder)
     if "_claims" in names:
-        yield from (folder, f"{folder}/_runs")
+        yield folder
     elif depth:
         for name in set(names).difference(("checkpoints", "models")):
             yield from _tables_in(spark, f"{folder}/{name}", depth - 1)

@@ -2,7 +2,7 @@
 
 Every write goes to a new folder, ``commit=<name>``, so a failed one leaves the table as it was. A write is named after
 its run, and a retried run does not repeat it. Before writes are merged or left to expire, their runs are stored as rows
-of the table ``_runs``, so that this still holds afterwards.
+of a table ``<name>_applied`` beside it, so that this still holds afterwards.
 """
 
 import copy
@@ -176,7 +176,7 @@ class Table:
         return f"{self.path}/commit={commit.name}"
 
     def _run_record(self) -> "Table":
-        return Table(self.spark, f"{self.path}/_runs", "run string")
+        return Table(self.spark, f"{self.path}_applied", "run string")
 
     def _record_runs(self) -> None:
         if runs := {name for run in self.listed_runs for name in (run, run.split("--")[0])} - self._recorded:
