@@ -40,8 +40,8 @@ class Fitting:
     weight_penalty: float = 0.5  # on the absolute weights
     # On half the squared factors. Were it lower, the six terms of one word would pair up in place of a weight.
     factor_penalty: float = 3.0
-    rounds: int = 6
-    terms_per_round: int = 200
+    stages: int = 6
+    terms_per_stage: int = 200
     seed: int = 0
 
 
@@ -64,7 +64,7 @@ class Machine:
 def fit(bags: Bags, hashes: np.ndarray, labels: np.ndarray, shares: np.ndarray, fitting: Fitting) -> Machine:
     """Fit a machine to rows whose terms are places in ``hashes``. Each row counts with its share of one example.
 
-    Every round admits the terms that best explain the errors so far, fits all parameters anew and drops the terms that
+    Every stage admits the terms that best explain the errors so far, fits all parameters anew and drops the terms that
     the penalties have emptied. A term is tried only once.
     """
     random, tried = np.random.default_rng(fitting.seed), np.zeros(len(hashes), bool)
@@ -72,7 +72,7 @@ def fit(bags: Bags, hashes: np.ndarray, labels: np.ndarray, shares: np.ndarray,
     active, parameters = np.zeros(0, int), np.zeros((0, 1 + fitting.rank))
     bias = np.log((shares @ labels + 0.5) / (shares @ (1 - labels) + 1))
     chances = np.full(bags.size, 1 / (1 + np.exp(-bias)))
-    for _ in range(fitting.rounds):
+    for _ in range(fitting.stages):
         errors, spreads = shares * (labels - chances), shares * chances * (1 - chances)
         evidence = _evidence(_sums(bags, errors, len(hashes)), _sums(bags, spreads, len(hashes)))
         # Beside a term that still explains errors by itself, any other would look like its partner.
@@ -82,7 +82,7 @@ def fit(bags: Bags, hashes: np.ndarray, labels: np.ndarray, shares: np.ndarray,
         promising = np.flatnonzero((evidence > 0) & ~tried)
         if not len(promising):
             break
-        admitted = promising[np.lexsort((hashes[promising], -evidence[promising]))][: fitting.terms_per_round]
+        admitted = promising[np.lexsort((hashes[promising], -evidence[promising]))][: fitting.terms_per_stage]
         tried[admitted], active = True, np.append(active, admitted)
         active = active[np.argsort(hashes[active])]
         start = random.normal(0, 0.1, (len(active), 1 + fitting.rank))

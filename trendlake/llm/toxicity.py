@@ -6,7 +6,7 @@ the words without an ending of up to four letters, so that the forms of an infle
 Terms are hashed to 32 bits, and a term's value rises with its count from 1 towards 3, so length alone adds little.
 
 The executors turn a bounded sample of labelled texts into terms, on which the model is fitted. Scoring is one scan of
-the corpus without a shuffle, and a model has at most ``rounds * terms_per_round`` terms.
+the corpus without a shuffle, and a model has at most ``stages * terms_per_stage`` terms.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
