@@ -98,6 +98,19 @@ def test_only_a_new_write_changes_an_archived_trade_and_none_revives_a_deleted_o
     assert tuples(housekeeping.archive_trades(spark, *folders), "id", "day") == [(1, at().date()), (2, at(-DAY).date())]
 
 
+def test_a_merge_reads_only_the_new_writes_and_ends_like_one_over_all(spark, tmp_path):
+    first = [change(1, 2, target=2.0), change(2, 2, target=7.0), change(3, 2, "delete")]
+    late = [change(1, 1, target=1.5, open=3.0), change(2, 1, "insert", target=6.0, open=8.0), change(3, 1, "insert")]
+    folders = land_all(tmp_path, {"trades": [trade(1, "AAA", 1)], "trade_changes": first}), str(tmp_path / "out")
+    assert tuples(ledger.ledger_merge(spark, *folders), "id", "target", "open") == [(1, 2, None)]
+    with unreadable(tmp_path.glob("trade_changes.parquet/*")):
+        land(tmp_path, "trade_changes", late)
+        merged = [tuples(ledger.ledger_merge(spark, *folders), "id", "target", "open") for _ in range(2)]
+    at_once = tuples(ledger.ledger_merge(spark, folders[0]), "id", "target", "open")
+    assert merged[0] == merged[1] == at_once == [(1, 2, 3), (2, 7, 8)]
+    assert Warehouse(spark, *folders).ledger().version == 2
+
+
 @pytest.mark.parametrize("policy", ["expired paths", "all but the live folders"])
 def test_no_stop_is_raised_twice_and_no_event_lost_once_old_writes_are_gone(spark, tmp_path, policy):
     tables = {"trades": [trade(1, "AAA", 99.5)], "candles": [candle("AAA", 0, 1)]}

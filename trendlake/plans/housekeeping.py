@@ -53,7 +53,7 @@ def ledger_archive(
         ledger = warehouse.ledger()
         if not ledger.has_run(steps.cycle_id(as_of, strategy)):
             steps.raise_stops(ledger, steps.newest_prices(warehouse, ledger, as_of, strategy), as_of, strategy)
-        steps.merge_changes(warehouse, ledger)
+        steps.merge_changes(warehouse, ledger, warehouse.input("trade_changes"))
         return ledger
 
     _archive(warehouse, caught_up(), cutoff)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.operators import fills, performance, stop_moves, tracking, trade_ticks
-from trendlake.plans import steps
+from trendlake.plans import loads
 from trendlake.session import materialize
 from trendlake.settings import DEFAULT_AS_OF, PRODUCTION, Strategy
 from trendlake.sources.warehouse import Warehouse
@@ -16,12 +16,11 @@ def ledger_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Merge the logged inserts, partial updates and deletes into the ledger and return its trades.
 
     Changes with an unknown operation or trade are quarantined, and deleted ids stay on record. A write that was
-    merged before is not applied again, so it never undoes a later raise.
+    merged before is not applied again, so it never undoes a later raise. A later run reads only the new files.
     """
     warehouse = Warehouse(spark, data_dir, out_dir)
-    ledger = warehouse.ledger()
-    steps.merge_changes(warehouse, ledger)
-    return ledger.all_trades()
+    loads.load_changes(warehouse)
+    return warehouse.ledger().all_trades()
 
 
 def restated_trades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

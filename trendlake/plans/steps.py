@@ -90,9 +90,8 @@ def write_raised(ledger: Ledger, raised: DataFrame, as_of: datetime, strategy: S
     ledger.write(raised, logged, cycle_id(as_of, strategy))
 
 
-def merge_changes(warehouse: Warehouse, ledger: Ledger) -> None:
-    """Write the trades that the landed changes alter, in either tier, and quarantine the changes that are unusable."""
-    changes = warehouse.input("trade_changes")
+def merge_changes(warehouse: Warehouse, ledger: Ledger, changes: DataFrame) -> None:
+    """Write the trades that ``changes`` alter, in either tier, and quarantine the changes that are unusable."""
     records = ledger.all_records(near=changes.withColumnRenamed("trade_id", "id"))
     with alongside(warehouse.spark, warehouse.reject, "trade_changes", unusable_changes(records, changes)):
         if not (changed := materialize(changed_rows(records, net_changes(changes)))).isEmpty():
