@@ -1,10 +1,15 @@
 """Jobs open only the days of the candle store that their results depend on."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tests.rows import at, candle, frame_of, land, trade, tuples, unreadable, uptrend
+from trendlake.operators import screen
 from trendlake.plans import history, ingest, screening
+from trendlake.settings import PRODUCTION
 from trendlake.sources.compaction import compact
+from trendlake.sources.landing import read_input
 from trendlake.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.concurrent
@@ -70,3 +75,21 @@ def test_cursors_need_no_candle_unless_a_listed_market_has_later_ones(spark, tmp
     with unreadable(files_outside(tmp_path, range(5))):
         cursors = tuples(ingest.resume_cursors(spark, *folders, as_of=at(-1)), "quote", "start_at")
     assert cursors[:2] == [("GONE", at(900 - 400 * DAY)), ("LIVE", at())]
+
+
+def test_a_long_replay_reads_the_history_for_its_first_runs_only(spark, tmp_path):
+    groups = [[at(-3 * DAY), at(-3 * DAY + 300)], [at(-2 * DAY), at(-DAY)], [at(-DAY + 1)], [at(), at(5 * DAY)]]
+    land(tmp_path, "candles", [*dead_coins(), *uptrend("NEW", 250), *uptrend("BACKFILLED", 600)])
+    # One coin's candles are all fetched at once, and of the others one an hour comes a day late.
+    late = F.when(F.unix_seconds("timestamp") % 3600 == 0, F.timestamp_seconds(F.unix_seconds("timestamp") + DAY))
+    run_at = F.when(F.col("quote") == "BACKFILLED", at(-DAY)).otherwise(late)
+    candles = read_input(spark, str(tmp_path), "candles").withColumn("run_at", run_at)
+
+    def without_history_after_the_first():
+        yield groups[0]
+        with unreadable(tmp_path.glob("candles.parquet/*")):
+            yield from groups[1:]
+
+    replayed = history.replayed_standings(candles, without_history_after_the_first(), PRODUCTION)
+    assert_same_rows(replayed, screen.standings_by_run(candles, sum(groups, []), PRODUCTION))
+    assert history.replayed_standings(candles, [], PRODUCTION).isEmpty()

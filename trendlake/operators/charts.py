@@ -84,12 +84,6 @@ def kept_versions(versions: DataFrame) -> DataFrame:
     return versions.withColumn("place", place).filter("place = 1").select("run_at", *CANDLE_COLUMNS)
 
 
-def with_fetched(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """The stored candles, with a null ``run_at``, and the first versions of the fetched ones that are new."""
-    new = first_versions(responses).join(stored, list(CANDLE_KEY), "left_anti")
-    return stored.unionByName(new, allowMissingColumns=True)
-
-
 def run_groups(responses: DataFrame, after: datetime | None = None) -> Iterator[list[datetime]]:
     """The distinct ``run_at`` values later than ``after``, in order, a few dozen at a time."""
     while True:

@@ -1,12 +1,13 @@
 """Reading no more of the candle store than a job needs."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import day_bounds, days_of, utc_day
+from trendlake.functions.clock import EPOCH, day_bounds, days_of, utc_day
 from trendlake.operators import screen
 from trendlake.operators.candles import newest, only_quotes, traded_series, up_to
 from trendlake.operators.ledger import is_unclosed
@@ -82,6 +83,27 @@ def cycle_candles(
     return recent.unionByName(needed, allowMissingColumns=True)
 
 
+def replayed_standings(candles: DataFrame, run_groups: Iterable[Sequence[datetime]], strategy: Strategy) -> DataFrame:
+    """``screen.standings_by_run`` for any number of ascending groups of runs.
+
+    Only the first group reads the history. Each later one gets the few candles per quote that the group before hands
+    on, and those that became visible since, so it costs the same however long the replay has run.
+    """
+    seen = F.col("seen_at")
+    series = traded_series(candles, strategy).withColumn("seen_at", F.greatest("timestamp", "run_at"))
+    standings = []
+    for runs in run_groups:
+        if not standings:
+            reached, known = runs[0], series.filter(seen <= runs[0])
+            arriving = materialize(series.filter(seen > reached).orderBy(seen))
+        in_lookback = F.col("timestamp") > runs[0] - strategy.lookback
+        older = newest(known.filter(~in_lookback), ["quote"], strategy.long_rows).drop("age")
+        handed_on = materialize(known.filter(in_lookback).unionByName(older))
+        reached, known = runs[-1], handed_on.unionByName(arriving.filter((seen > reached) & (seen <= runs[-1])))
+        standings.append(materialize(screen.standings_by_run(known.drop("seen_at"), runs, strategy)))
+    return reduce(DataFrame.unionByName, standings or [screen.standings(candles, EPOCH, strategy).limit(0)])
+
+
 def newest_times(store: CandleStore, markets: DataFrame, as_of: datetime, strategy: Strategy) -> DataFrame:
     """Keys of traded candles, among them the newest by ``as_of`` of each of ``markets`` that has one.
 
