@@ -105,6 +105,13 @@ def test_records_round_trip_in_id_order_and_shuffled(spark, encode, tmp_path):
     assert first == again != other
 
 
+def test_no_id_is_mistaken_for_a_missing_one(spark, tmp_path):
+    ids = [None, -(2**63), 0, 2**63 - 1]
+    token_records.write_records(documents(spark, [(number, "text") for number in ids]), str(tmp_path))
+    for read in (token_records.read_records, token_records.read_index):
+        assert [row.doc_id for row in read(spark, str(tmp_path)).orderBy("start").collect()] == ids
+
+
 def test_the_sample_is_summarised_from_its_files(spark, encode, sample_dir):
     start, expected = 0, []
     for row in read_table(spark, sample_dir, "documents").orderBy("doc_id").collect():

@@ -4,8 +4,8 @@ A dataset folder holds ``part-*.rec`` files, a ``.idx`` file beside each, and a
 last and lists them. All numbers are little-endian.
 
 * record: ``u64 length, u32 masked CRC-32 of the length, payload, u32 masked CRC-32 of the payload``
-* payload: ``i64 doc_id, u8 bytes per id``, then the ids as u16, or as u32 if the vocabulary needs it
-* index entry: ``i64 doc_id, u64 offset of the record, u64 ids before it in the file``
+* payload: ``i64 doc_id, u8 has an id, u8 bytes per id``, then the ids as u16, or as u32 if the vocabulary needs it
+* index entry: ``i64 doc_id, u8 has an id, u64 offset of the record, u64 ids before it in the file``
 
 Checksums are rotated and offset ("masked"), because the plain CRC of data that embeds CRCs detects errors poorly.
 """
@@ -28,9 +28,10 @@ from trendlake.llm.encoding import ENCODING_CHUNK_BYTES, Encoder, share_tokenize
 from trendlake.session import hadoop_path, materialize
 
 MANIFEST = "file string, n_records bigint, n_tokens bigint, start bigint"
-_INDEX_ENTRY, _LENGTH, _CHECKSUM, _SEQUENCE = "<qQQ", "<Q", "<I", "<qB"
+_INDEX_ENTRY, _LENGTH, _CHECKSUM, _SEQUENCE = "<q?QQ", "<Q", "<I", "<q?B"
 _MASK_OFFSET = 0xA282EAD8
-_NULL_ID = -(2**63)
+
+Record = tuple[int | None, np.ndarray]
 
 
 class CorruptRecordError(ValueError):
@@ -55,13 +56,13 @@ def write_records(
         raise FileExistsError(f"{folder} holds token records already")
     tokenizer, uri = share_tokenizer(spark, tokenizer_path), tasks.task_uri(spark, folder)
 
-    def sequences(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    def sequences(chunks: Iterator[pa.RecordBatch]) -> Iterator[Record]:
         encoder = Encoder(tokenizer)
         id_type = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 2**16 else "<u4"
         for chunk in chunks:
             ids, offsets = encoder.encode(chunk["text"])
             ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
-            doc_ids = chunk["doc_id"].fill_null(_NULL_ID).to_pylist()
+            doc_ids = chunk["doc_id"].to_pylist()
             yield from zip(doc_ids, np.split(ended, offsets[1:-1] + np.arange(1, len(chunk))))
 
     def write_partition(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -114,8 +115,8 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     def read_files(files: Iterator[tuple]) -> Iterator[tuple]:
         for file, _, _, start in files:
             with tasks.open_stream(f"{uri}/{file}.idx") as stream:
-                for doc_id, offset, before in struct.iter_unpack(_INDEX_ENTRY, stream.read()):
-                    yield None if doc_id == _NULL_ID else doc_id, start + before, file, offset
+                for doc_id, has_id, offset, before in struct.iter_unpack(_INDEX_ENTRY, stream.read()):
+                    yield doc_id if has_id else None, start + before, file, offset
 
     files = tasks.one_task_per_file(read_manifest(spark, folder))
     return tasks.map_rows(files, read_files, "doc_id bigint, start bigint, file string, offset bigint")
@@ -141,13 +142,13 @@ def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
     return tasks.map_rows(shares, fetch, "draw bigint, doc_id bigint, ids array<int>").sortWithinPartitions("draw")
 
 
-def read_record(stream) -> tuple[int | None, np.ndarray]:
+def read_record(stream) -> Record:
     """The ``doc_id`` and ids of the record at which a binary ``stream`` stands. Training code may call this too."""
     (length,) = struct.unpack(_LENGTH, _read_checked(stream, struct.calcsize(_LENGTH)))
     payload = _read_checked(stream, length)
-    doc_id, width = struct.unpack_from(_SEQUENCE, payload)
+    doc_id, has_id, width = struct.unpack_from(_SEQUENCE, payload)
     ids = np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(_SEQUENCE))
-    return None if doc_id == _NULL_ID else doc_id, ids
+    return doc_id if has_id else None, ids
 
 
 def _read_checked(stream, size: int) -> bytes:
@@ -162,14 +163,15 @@ def _masked_crc(data: bytes) -> bytes:
     return struct.pack(_CHECKSUM, ((crc >> 15 | crc << 17) + _MASK_OFFSET) & 0xFFFFFFFF)
 
 
-def _write_file(stem: str, sequences: Iterator[tuple[int, np.ndarray]], file_bytes: int) -> tuple[int, int]:
+def _write_file(stem: str, sequences: Iterator[Record], file_bytes: int) -> tuple[int, int]:
     """Take ``sequences`` until the file is full, and return how many records and ids it got."""
     offset = n_records = n_tokens = 0
     with tasks.new_file(f"{stem}.idx") as index, tasks.new_file(f"{stem}.rec") as records:
         for doc_id, ids in sequences:
-            payload = struct.pack(_SEQUENCE, doc_id, ids.itemsize) + ids.tobytes()
+            owner = doc_id or 0, doc_id is not None
+            payload = struct.pack(_SEQUENCE, *owner, ids.itemsize) + ids.tobytes()
             length = struct.pack(_LENGTH, len(payload))
-            index.write(struct.pack(_INDEX_ENTRY, doc_id, offset, n_tokens))
+            index.write(struct.pack(_INDEX_ENTRY, *owner, offset, n_tokens))
             offset += records.write(length + _masked_crc(length) + payload + _masked_crc(payload))
             n_records, n_tokens = n_records + 1, n_tokens + len(ids)
             if offset >= file_bytes:
