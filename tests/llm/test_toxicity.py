@@ -123,3 +123,21 @@ def test_training_on_odd_rows_and_on_none(spark):
     untaught = toxicity.train(docs.limit(0), labels)
     assert [row.score for row in toxicity.score(docs, untaught).collect()] == pytest.approx([1 / 3] * len(ODD_ROWS))
     assert toxicity.score(docs.limit(0), untaught).isEmpty()
+
+
+def test_operating_points_equal_counting_at_each_threshold(spark):
+    # Scores such as 0.29 and 0.57 lie on a threshold, but fall just short of a whole number when multiplied by 100.
+    judged = [(number, number / 200, int(number % 7 < number / 40)) for number in range(200)]
+    odd_scores = [(5, 0.0), (None, 0.5), (900, 0.5), (901, None)]
+    odd_labels = [(199, 0), (None, 1), (900, 2), (901, 1)]
+    scores = spark.createDataFrame([row[:2] for row in judged] + odd_scores, "doc_id bigint, score double")
+    labels = spark.createDataFrame([row[::2] for row in judged] + odd_labels, "doc_id bigint, toxic int")
+    toxic, expected = sum(label for *_, label in judged), []
+    for threshold in (step / 100 for step in range(101)):
+        flagged = [label for _, score, label in judged if score >= threshold]
+        caught, wrong = flagged.count(1), flagged.count(0)
+        precision = caught / len(flagged) if flagged else None
+        expected.append((threshold, caught, wrong, precision, caught / toxic, wrong / (len(judged) - toxic)))
+    assert sorted(map(tuple, toxicity.operating_points(scores, labels).collect())) == expected
+    nothing = toxicity.operating_points(scores.limit(0), labels, steps=1).collect()
+    assert sorted(map(tuple, nothing)) == [(threshold, 0, 0, None, None, None) for threshold in (0, 1)]

@@ -51,9 +51,7 @@ def train(
     terms together. A document with both labels is toxic, and null ids and other labels are ignored. Copies and near
     copies together count as one example. Without any labels, every text scores one third.
     """
-    is_toxic = F.col("toxic").try_cast("int")
-    known = labels.filter(is_toxic.isin(0, 1)).groupBy(doc_id()).agg(F.max(is_toxic).alias("label"))
-    chosen = known.dropna().withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_rows)
+    chosen = _verdicts(labels).withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_rows)
     labelled = texts(docs).join(F.broadcast(chosen), "doc_id").select("draw", "label", "text")
     examples = materialize(_term_lists(labelled))
 
@@ -80,6 +78,37 @@ def score(docs: DataFrame, model: Machine) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def operating_points(scores: DataFrame, labels: DataFrame, steps: int = 100) -> DataFrame:
+    """What flagging from each ``threshold`` on would do to the labelled documents, for choosing a cutoff.
+
+    The thresholds are 0 to 1 in so many ``steps``. Each has the toxic documents ``caught``, the clean ones
+    ``wrongly_flagged``, and the ``precision``, ``recall`` and ``false_positive_rate``, which are null where nothing
+    divides them. Pass only labels that the model was not fitted on; they are read as in ``train``, and all count. Rows
+    that share an id are one document with their highest score. Null ids and scores and other columns are ignored.
+    """
+    if steps < 1:
+        raise ValueError("steps must be at least 1")
+    judged = scores.groupBy(doc_id()).agg(F.max("score").alias("score")).dropna().join(_verdicts(labels), "doc_id")
+    # The product may round across a whole number, so the comparison with the threshold itself decides.
+    nearest = F.round(F.col("score") * steps).cast("bigint")
+    step = nearest - (F.col("score") < nearest / steps).cast("bigint")
+    every_step = scores.sparkSession.range(steps + 1, numPartitions=1).select(F.col("id").alias("step"))
+    both = judged.select(step.alias("step"), "label").unionByName(every_step, allowMissingColumns=True)
+    counts = both.groupBy("step").agg(F.expr("count_if(label = 1) AS toxic"), F.expr("count_if(label = 0) AS clean"))
+
+    # These windows see one row per threshold, not per document.
+    everything = Window.partitionBy(F.isnull("step"))
+    caught, wrong = (F.sum(kind).over(everything.orderBy(F.desc("step"))) for kind in ("toxic", "clean"))
+    return counts.select(
+        (F.col("step") / steps).alias("threshold"),
+        caught.alias("caught"),
+        wrong.alias("wrongly_flagged"),
+        F.try_divide(caught, caught + wrong).alias("precision"),
+        F.try_divide(caught, F.sum("toxic").over(everything)).alias("recall"),
+        F.try_divide(wrong, F.sum("clean").over(everything)).alias("false_positive_rate"),
+    )
+
+
 def save(spark: SparkSession, model: Machine, path: str) -> None:
     """Write ``model`` as a new Parquet table."""
     rows = zip(model.terms.tolist(), model.weights.tolist(), model.factors.tolist())
@@ -105,6 +134,11 @@ def term_counts(batch: pa.Array, model: Machine | None = None) -> tuple[np.ndarr
     return entries >> 32, entries.astype(np.uint32), counts
 
 
+def _verdicts(labels: DataFrame) -> DataFrame:
+    is_toxic = F.col("toxic").try_cast("int")
+    return labels.filter(is_toxic.isin(0, 1)).groupBy(doc_id()).agg(F.max(is_toxic).alias("label")).dropna()
+
+
 def _word_terms(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hash of each whole word and then of each of its stems, with whether the word is long enough to have it."""
     data, offsets = utf8_bytes(vocabulary)
