@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import shifted, utc_day
+from trendlake.functions.clock import DAY, shifted, time_cell, utc_day
 from trendlake.operators import ratchet, tracking, tuning
 from trendlake.operators.admission import one_at_a_time
 from trendlake.operators.candles import only_quotes, traded_series
@@ -88,20 +88,27 @@ def _followed(
     variants = signals.withColumn("stop_bps", F.explode(F.lit(list(grid.stops_bps))))
     keep = 1 - F.col("stop_bps") / 10_000
     entries = variants.withColumns({"stop_factor": keep, "target": keep * F.col("average")})
-    live = _by_day(tracking.entry_positions(entries, strategy), "timestamp")
+    live = tracking.entry_positions(entries, strategy)
 
-    series = only_quotes(traded_series(candles, strategy), signals)
+    # Nothing before a day's first signal reaches a trade, and a raise after its last tick can end none.
+    firsts = live.groupBy("market", "day", "quote").agg(F.min("since").alias("first"))
+    lasts = ticks.groupBy("market", utc_day("ts").alias("day")).agg(F.max("ts").alias("last"))
+    sessions = measured(firsts.join(lasts, ["market", "day"]))
+
+    def in_session(rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("day", utc_day("ts")).join(sessions, ["market", "day"])
+        return materialize(_by_day(dated.filter("ts BETWEEN first AND last").select(rows.columns), "ts"))
+
+    series = only_quotes(traded_series(candles, strategy), sessions)
     known = series.withColumn("timestamp", shifted("timestamp", timedelta(seconds=strategy.period)))
-    schedule = ratchet.raise_schedule(known, *span, strategy)
-    markets = measured(live.select("market").distinct())
-    recorded, raises = (_by_day(rows, "ts").join(markets, "market", "left_semi") for rows in (ticks, schedule))
-    followed = tracking.follow_in_time(live, recorded, strategy, materialize(raises))
+    recorded, raises = ticks.drop("bid_size", "ask_size"), ratchet.raise_schedule(known, *span, strategy)
+    followed = tracking.follow_in_time(_by_day(live, "timestamp"), in_session(recorded), strategy, in_session(raises))
     results = {"ended_at": tracking.ended_at(), "gain": F.col("last_bid") / F.col("open") - 1}
     return followed.withColumns(results).select("day", "market", "timestamp", "frames", "stop_bps", *results)
 
 
 def _by_day(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("market", F.concat_ws(" ", utc_day(time), "market"))
+    return rows.withColumn("market", F.concat_ws(" ", time_cell(time, DAY), "market"))
 
 
 def _gates(grid: Candidates) -> Column:

@@ -4,6 +4,7 @@ Frames count rows, not time: they span gaps, include candles without prices and
 Null values are skipped, and an aggregate over none is null.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -75,17 +76,40 @@ def series_slices(candles: DataFrame, keys: Sequence[str], strategy: Strategy, a
     return Slices(candles, keys, ["timestamp"], behind=max(strategy.long_rows - 1, 1), ahead=ahead)
 
 
+def names_under(variant: Strategy) -> dict[str, str]:
+    """The column in which ``rolling`` gives each indicator of a variant. Variants with equal frames share it."""
+    medium = variant.medium_rows
+    frames = {"ma_short": variant.short_rows, "ma_long": f"{medium}_{variant.long_rows}"}
+    return {name: f"{name}_{frames.get(name, medium)}" for name in INDICATORS}
+
+
+def _with_variants(candles: DataFrame, window: WindowSpec, variants: Sequence[Strategy]) -> DataFrame:
+    lengths, recent = defaultdict(dict), defaultdict(dict)
+    for variant in variants:
+        names, medium = names_under(variant), variant.medium_rows
+        lengths[medium] |= {names["ma_med"]: medium, names["ma_long"]: variant.long_rows}
+        recent[medium] |= {names[name]: value for name, value in _recent_indicators(sliding(window), variant).items()}
+    for medium in lengths:
+        candles = with_means(candles, window, lengths[medium], **recent[medium])
+    return candles
+
+
 def rolling(
     candles: DataFrame,
     slices: Slices,
     strategy: Strategy,
+    variants: Sequence[Strategy] = (),
     **more: Callable[[WindowSpec], Column],
 ) -> DataFrame:
-    """Add the indicators at every candle, and any ``more`` columns over the same window."""
+    """Add the indicators at every candle, and any ``more`` columns over the same window.
+
+    Those of ``variants`` are added in the same pass; see ``names_under``. A frame that several have is summed once.
+    """
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
         extra = {name: column(window) for name, column in more.items()}
         lengths = {"ma_med": strategy.medium_rows, "ma_long": strategy.long_rows}
+        rows = _with_variants(rows, window, variants)
         return with_means(rows, window, lengths, **_recent_indicators(sliding(window), strategy), **extra)
 
     return slices.rolling(candles, compute)

@@ -16,6 +16,8 @@ from trendlake.operators.slices import Slices, count_leading, highest, numbered
 from trendlake.session import materialize
 from trendlake.settings import Strategy
 
+FRAME_SETTINGS = ("short_rows", "medium_rows", "long_rows")
+
 
 def is_screenable(strategy: Strategy) -> Column:
     """Whether the quote is neither a stablecoin nor a leveraged token. Case matters."""
@@ -165,19 +167,30 @@ def screenable_series(candles: DataFrame, strategy: Strategy) -> DataFrame:
     return traded_series(candles, strategy).filter(is_screenable(strategy))
 
 
-def eligible_trends(series: DataFrame, slices: Slices, strategy: Strategy) -> DataFrame:
+def eligible_trends(series: DataFrame, slices: Slices, strategy: Strategy, *others: Strategy) -> DataFrame:
     """Every screenable candle at which its quote was eligible and trending, with the indicators as they stood then.
 
     The lookback is complete if the oldest candle that it needs lies inside it, and priced high enough if the latest
     tiny price lies outside it. That replaces two sliding frames over time by a lag and a running maximum.
+
+    ``others`` differ from the strategy only in their frames, and are judged in the same pass. A candle has one row for
+    each of these under which it qualifies, with its ``FRAME_SETTINGS``.
     """
-    oldest_needed = F.lag("timestamp", max(strategy.min_candles - 1, 0))
-    rolled = indicators.rolling(slices.tag(series), slices, strategy, oldest_needed=oldest_needed.over)
+    variants = strategy, *others
+    oldest = {f"oldest_{each.long_rows}": F.lag("timestamp", max(each.min_candles - 1, 0)).over for each in variants}
+    rolled = indicators.rolling(slices.tag(series), slices, strategy, variants, **oldest).drop(*indicators.INDICATORS)
     tiny_at = F.when(F.col("average") <= strategy.min_price, F.col("timestamp"))
-    horizon = shifted("timestamp", -strategy.lookback)
-    is_eligible = (F.col("oldest_needed") > horizon) & (F.isnull("tiny_at") | (F.col("tiny_at") <= horizon))
+
+    def trend_under(variant: Strategy) -> Column:
+        names = indicators.names_under(variant)
+        oldest_needed, horizon = F.col(f"oldest_{variant.long_rows}"), shifted("timestamp", -variant.lookback)
+        is_eligible = (oldest_needed > horizon) & (F.isnull("tiny_at") | (F.col("tiny_at") <= horizon))
+        is_trending = indicators.trending(names["ma_short"], names["ma_med"], names["ma_long"])
+        frame = (F.lit(getattr(variant, name)).alias(name) for name in FRAME_SETTINGS)
+        return F.when(is_eligible & is_trending, F.struct(*frame, *(F.col(names[name]).alias(name) for name in names)))
+
     judged = slices.running(rolled, inclusive=True, summarise=series, tiny_at=highest(tiny_at))
-    return judged.filter(is_eligible & indicators.trending())
+    return judged.select("*", F.inline(F.array(*map(trend_under, variants)))).filter(F.isnotnull("short_rows"))
 
 
 def past_shortlists(candles: DataFrame, strategy: Strategy, since: datetime | None = None) -> DataFrame:

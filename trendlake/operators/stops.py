@@ -79,6 +79,10 @@ def _previous(values: np.ndarray, marks: np.ndarray, start: np.ndarray) -> np.nd
     return np.take_along_axis(np.column_stack([start, values]), np.maximum.accumulate(columns, axis=1), axis=1)
 
 
+def _batches(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + _POSITIONS_PER_STEP] for start in range(0, len(rows), _POSITIONS_PER_STEP)]
+
+
 class Advance:
     """Moves each of ``held`` over its own range of ``tape``, from ``start`` up to ``end``, while it is ``live``.
 
@@ -116,8 +120,7 @@ class Advance:
         held, tape = self.held, self.tape
         live, width = np.flatnonzero(self.at < self.end), 2
         while len(live):
-            for who in np.array_split(live, len(live) // _POSITIONS_PER_STEP + 1):
-                self._step(who, width)
+            self._step(live, width)
             live = live[np.isin(held.status[live], self.live) & (self.at[live] < self.end[live])]
             width = min(4 * width, BLOCK_TICKS)
 
@@ -151,16 +154,27 @@ class Advance:
         at = at + tape.is_raise[at]
         limits = [at + width, (at // BLOCK_TICKS + 1) * BLOCK_TICKS, self.raises[self.raises.searchsorted(at)]]
         self.at[who] = np.minimum.reduce([*limits, self.end[who]])
-        ticks = at[:, None] + np.arange(width)
+        # Between frequent raises there are few ticks or none, so positions with about equally many share a matrix.
+        counts = self.at[who] - at
+        reading = np.flatnonzero(counts > 0)
+        for rows in _batches(reading[counts[reading].argsort(kind="stable")]):
+            self._read(who[rows], at[rows, None] + np.arange(counts[rows[-1]]))
+        at_block = who[(self.at[who] % BLOCK_TICKS == 0) & (self.at[who] + BLOCK_TICKS <= self.end[who])]
+        may_pass = self.blocks.earliest[self.at[at_block] // BLOCK_TICKS] >= held.since[at_block]
+        for passing in _batches(at_block[may_pass & (held.status[at_block] == OPEN)]):
+            self._pass_quiet_blocks(passing)
+
+    def _read(self, who: np.ndarray, ticks: np.ndarray) -> None:
+        """Apply each row of ``ticks`` to its position, up to the place at which that is to stand next."""
+        held, tape = self.held, self.tape
         inside = ticks < self.at[who, None]
         ticks *= inside
         seen = inside & tape.tradable[ticks] & (tape.ts[ticks] >= held.since[who, None])
 
         pending = held.status[who] == PENDING
-        self._check_entry(who[pending], ticks[pending], seen[pending])
-        self._trail(who[~pending], ticks[~pending], seen[~pending])
-        at_block = (self.at[who] % BLOCK_TICKS == 0) & (self.at[who] + BLOCK_TICKS <= self.end[who])
-        self._pass_quiet_blocks(who[at_block & (held.status[who] == OPEN)])
+        for rule, rows in ((self._check_entry, pending), (self._trail, ~pending)):
+            if rows.any():
+                rule(who[rows], ticks[rows], seen[rows])
 
     def _check_entry(self, who: np.ndarray, ticks: np.ndarray, seen: np.ndarray) -> None:
         """Reject or open each position at its first judged tick that does not just wait."""

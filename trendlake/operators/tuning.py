@@ -19,12 +19,12 @@ from trendlake.operators import screen, tracking
 from trendlake.operators.admission import one_at_a_time
 from trendlake.operators.candles import traded_series
 from trendlake.operators.frames import DELTA
+from trendlake.operators.screen import FRAME_SETTINGS
 from trendlake.operators.slices import Slices
 from trendlake.operators.ticks import two_sided
 from trendlake.session import materialize, measured
 from trendlake.settings import Strategy
 
-FRAME_SETTINGS = ("short_rows", "medium_rows", "long_rows")
 SETTINGS = (*FRAME_SETTINGS, "min_turnover", "max_volatility", "stop_loss")
 
 
@@ -49,19 +49,11 @@ def signals(candles: DataFrame, grid: Grid, strategy: Strategy) -> DataFrame:
     """The eligible trends under each frame that pass the loosest gates, dated at the end of their candle."""
     series = screen.screenable_series(candles, strategy)
     slices = Slices(series, ["quote"], ["timestamp"], behind=max(map(max, grid.frames)))
-
-    def under(frame: tuple[int, int, int]) -> DataFrame:
-        rows = dict(zip(FRAME_SETTINGS, frame))
-        trends = screen.eligible_trends(series, slices, dataclasses.replace(strategy, **rows))
-        return materialize(
-            trends.filter(F.col("base_volume_med") > min(grid.min_turnovers))
-            .filter(F.col("volatility_med") < max(grid.max_volatilities))
-            .select("quote", "timestamp", "average", "base_volume_med", "volatility_med")
-            .withColumns({name: F.lit(count) for name, count in rows.items()})
-        )
-
+    variants = [dataclasses.replace(strategy, **dict(zip(FRAME_SETTINGS, frame))) for frame in grid.frames]
     return (
-        reduce(DataFrame.unionByName, map(under, grid.frames))
+        screen.eligible_trends(series, slices, *variants)
+        .filter(F.col("base_volume_med") > min(grid.min_turnovers))
+        .filter(F.col("volatility_med") < max(grid.max_volatilities))
         .groupBy("quote", shifted("timestamp", timedelta(seconds=strategy.period)).alias("timestamp"), "average")
         .agg(F.collect_list(F.struct(*FRAME_SETTINGS, "base_volume_med", "volatility_med")).alias("frames"))
     )
