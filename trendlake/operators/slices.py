@@ -21,6 +21,7 @@ DEFAULT_SLICE_ROWS = 100_000
 # Slices grow rather than outnumber this, which bounds every table with a row per slice and makes it safe to broadcast.
 MAX_SLICES = 250_000
 SAMPLES_PER_SLICE = 32
+_FEW_NAMES = 1000
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -79,14 +80,18 @@ class Slices:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], behind: int = 0, ahead: int = 0):
         self.keys, self.order = list(keys), list(order)
         self.behind, self.ahead = behind, ahead
-        row_count, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+        name = F.col(keys[0]) if keys and dict(rows.dtypes)[keys[0]] == "string" else F.lit("")
+        large = F.slice(F.collect_set(F.when(F.col("count") > slice_rows(rows.sparkSession), name)), 1, _FEW_NAMES + 1)
+        row_count, largest, names = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count"), large).first()
+        # Unlike a join with the cuts, a list of names lets a scan skip the rows of all small groups.
+        self._may_be_cut = name.isin(names) if 0 < len(names) <= _FEW_NAMES else F.lit(True)
         self.row_count = row_count or 0
         self.size = max(slice_rows(rows.sparkSession), behind + 1, ahead + 1, math.ceil(self.row_count / MAX_SLICES))
         self.split = (largest or 0) > 2 * self.size
         self.partition = [*keys, "slice"] if self.split else self.keys
         self.most_slices, self._has_crowds = 1, False
         if self.split:
-            self._choose_cuts(rows)
+            self._choose_cuts(rows.filter(self._may_be_cut))
 
     def _choose_cuts(self, rows: DataFrame) -> None:
         """Cut at every n-th row of a sample. Each slice then has n rows or more, enough to lend to a neighbour."""
@@ -117,6 +122,10 @@ class Slices:
         rows = rows.withColumn("last_slice", F.coalesce(F.array_size("_cuts"), F.lit(0)))
         return count_leading(rows, "slice", "_cuts", lambda cut: cut <= position, self.most_slices).drop("_cuts")
 
+    def only_cut(self, tagged: DataFrame) -> DataFrame:
+        """The ``tagged`` rows of the groups that have several slices."""
+        return tagged.filter(self._may_be_cut & (F.col("last_slice") > 0))
+
     def thinned(self, rows: DataFrame) -> DataFrame:
         """Drop repeated rows if the sample found so many copies of one that they would overfill a slice."""
         return rows.distinct() if self._has_crowds else rows

@@ -165,7 +165,7 @@ def _follow(
     if not slices.split:
         return _through_slice(slices.tag(live), events, slices, compute).select(columns)
 
-    busy, outlines = events.filter("last_slice > 0"), None
+    busy, outlines = slices.only_cut(events), None
     goes_on = F.isnull("move") & F.col("status").isin(*manner.while_in) & (F.col("slice") < F.col("last_slice"))
     passes = [materialize(_through_slice(skipping.place(live, busy, slices), events, slices, compute))]
     while markets := passes[-1].filter(goes_on).select("market").distinct().take(_FEW_MARKETS + 1):

@@ -6,6 +6,7 @@ with the setting that did best on the days before it.
 """
 
 import dataclasses
+import math
 import operator
 from datetime import timedelta
 from functools import reduce
@@ -13,14 +14,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.clock import MICROS, floor_time, shifted, utc_day
+from trendlake.functions.clock import MICROS, floor_div, shifted, time_cell, utc_day
 from trendlake.functions.prices import market_name, positive
 from trendlake.operators import screen, tracking
 from trendlake.operators.admission import one_at_a_time
 from trendlake.operators.candles import traded_series
 from trendlake.operators.frames import DELTA
 from trendlake.operators.screen import FRAME_SETTINGS
-from trendlake.operators.slices import Slices
+from trendlake.operators.slices import Slices, nearest
 from trendlake.operators.ticks import two_sided
 from trendlake.session import materialize, measured
 from trendlake.settings import Strategy
@@ -65,22 +66,34 @@ def price_path(series: DataFrame, ticks: DataFrame, strategy: Strategy) -> DataF
     Those have a negative ``seq``. They walk from the open over the extreme that lies against the candle's direction
     and the other extreme to the close, at a constant spread of half the allowed one. No tick depends on a later one.
     """
-    period = timedelta(seconds=strategy.period)
-    by_cell = two_sided(ticks).groupBy("market", floor_time("ts", strategy.period).alias("cell"))
+    by_cell = two_sided(ticks).groupBy("market", time_cell("ts", strategy.period).alias("cell"))
     heard = by_cell.agg(F.min("ts").alias("heard_at"))
-    covered = heard.withColumn("cell", F.explode(F.array("cell", shifted("cell", period))))
-    covered = covered.groupBy("market", "cell").agg(F.min("heard_at").alias("heard_at"))
+    # A candle off the grid reaches into the next cell, so each cell also tells when that one was covered.
+    covered = (
+        heard.withColumn("back", F.explode(F.lit([-1, 0, 1])))
+        .groupBy("market", (F.col("cell") + F.col("back")).alias("cell"))
+        .agg(
+            F.min(F.when(F.col("back") >= 0, F.col("heard_at"))).alias("heard_at"),
+            F.min(F.when(F.col("back") <= 0, F.col("heard_at"))).alias("next_heard_at"),
+        )
+    )
+    prices = "open", "high", "low", "close"
+    sound = materialize(
+        series.filter(positive(*prices) & (F.col("high") >= F.col("low")))
+        .withColumns({"market": market_name(), "cell": time_cell("timestamp", strategy.period)})
+        .join(covered, ["market", "cell"], "left")
+        .select("market", "timestamp", *prices, "heard_at", "next_heard_at")
+    )
+    in_first_cell = time_cell("ts", strategy.period) == time_cell("timestamp", strategy.period)
     rose = F.col("close") >= F.col("open")
     path = F.when(rose, F.array("open", "low", "high", "close")).otherwise(F.array("open", "high", "low", "close"))
     micros = F.unix_micros("timestamp") + F.col("msg_idx").cast("long") * (strategy.period * MICROS // 4)
     half_spread = strategy.max_spread / 4
     inferred = (
-        series.filter(positive("open", "high", "low", "close") & (F.col("high") >= F.col("low")))
-        .select(market_name().alias("market"), "timestamp", F.posexplode(path).alias("msg_idx", "price"))
+        sound.select("*", F.posexplode(path).alias("msg_idx", "price"))
         .withColumn("seq", F.unix_micros("timestamp") - 2**62)
         .withColumns({"ts": F.timestamp_micros(micros), "kind": F.lit(DELTA)})
-        .withColumn("cell", floor_time("ts", strategy.period))
-        .join(covered, ["market", "cell"], "left")
+        .withColumn("heard_at", F.when(in_first_cell, F.col("heard_at")).otherwise(F.col("next_heard_at")))
         .filter("heard_at IS NULL OR ts < heard_at")
         .withColumns({"bid": F.col("price") * (1 - half_spread), "ask": F.col("price") * (1 + half_spread)})
     )
@@ -90,31 +103,39 @@ def price_path(series: DataFrame, ticks: DataFrame, strategy: Strategy) -> DataF
 
 def _raises(series: DataFrame, strategy: Strategy) -> DataFrame:
     """One raise per market at each refresh that has a candle finished within the last period, from the newest one."""
-    delays = list(range(strategy.period, 2 * strategy.period, strategy.refresh_seconds))
-    due = F.unix_micros("timestamp") + F.col("delay").cast("long") * MICROS
-    next_refresh = F.timestamp_micros(due + F.pmod(-due, F.lit(strategy.refresh_seconds * MICROS)))
+    step, refreshes = strategy.refresh_seconds * MICROS, math.ceil(strategy.period / strategy.refresh_seconds)
+    first_run = -floor_div(-F.unix_micros("timestamp") - strategy.period * MICROS, step)
+    dated = series.select(market_name().alias("market"), "timestamp", "average", first_run.alias("run"))
+    paired = Slices(dated, ["market"], ["timestamp"]).running(dated, backwards=True, next_run=nearest("run"))
+    runs = F.least(F.col("next_run") - F.col("run"), F.lit(refreshes)).alias("runs")
     return (
-        series.withColumn("delay", F.explode(F.lit(delays)))
-        .groupBy(market_name().alias("market"), next_refresh.alias("ts"))
-        .agg(F.max_by("average", "timestamp").alias("average"))
+        materialize(paired.select("market", "average", "run", runs).filter("runs > 0"))
+        .withColumn("run", F.explode(F.sequence("run", F.col("run") + F.col("runs") - 1)))
+        .select("market", F.timestamp_micros(F.col("run") * step).alias("ts"), "average")
     )
 
 
+def _reaching(series: DataFrame, entries: DataFrame, strategy: Strategy) -> DataFrame:
+    """The candles whose ticks or raises can fall at or after the first of their quote's ``entries``."""
+    reach = timedelta(seconds=2 * strategy.period + strategy.refresh_seconds)
+    starts = measured(entries.groupBy("quote").agg(shifted(F.min("timestamp"), -reach).alias("start")))
+    return series.join(starts, "quote").filter("timestamp >= start").select(series.columns)
+
+
 def trades_by_setting(candles: DataFrame, ticks: DataFrame, grid: Grid, strategy: Strategy) -> DataFrame:
     """The trades of every setting, with their ``gain``, null while open, and if an ``inferred`` tick ended them.
 
     A signal is followed once per stop, not per setting.
     """
-    series = traded_series(candles, strategy)
+    entries = materialize(signals(candles, grid, strategy))
+    series = _reaching(traded_series(candles, strategy), entries, strategy)
     variants = (
-        materialize(signals(candles, grid, strategy))
-        .withColumn("stop_loss", _each(grid.stop_losses))
+        entries.withColumn("stop_loss", _each(grid.stop_losses))
         .withColumn("stop_factor", 1 - F.col("stop_loss"))
         .withColumn("target", F.col("average") * F.col("stop_factor"))
     )
-    path = materialize(price_path(series, ticks, strategy))
     live = tracking.entry_positions(variants, strategy)
-    followed = tracking.follow_in_time(live, path, strategy, materialize(_raises(series, strategy)))
+    followed = tracking.follow_in_time(live, price_path(series, ticks, strategy), strategy, _raises(series, strategy))
     gain = F.try_divide("close", "open") - 1
     results = {"ended_at": tracking.ended_at(), "gain": gain, "inferred": F.col("last_seq") < 0}
     outcomes = followed.withColumns(results)
