@@ -7,7 +7,9 @@ Results are those of one window over the whole group. If no group is oversized,
 """
 
 import math
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -131,8 +133,15 @@ class Slices:
         return rows.distinct() if self._has_crowds else rows
 
     def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop repeated rows and tag the others, in the same shuffle that the windows after it need."""
-        return self.tag(self.thinned(rows)).repartition(*self.partition).distinct()
+        """Drop repeated rows and tag the others, in the same shuffle and sort that the windows after it need.
+
+        Copies are neighbours in that sort. A plain ``distinct`` would hold all of a task's rows in two hash tables too.
+        """
+        values = [*self.order, *(name for name in rows.columns if name not in (*self.partition, *self.order))]
+        window = Window.partitionBy(*self.partition).orderBy(*values)
+        as_before = (F.lag(name).over(window).eqNullSafe(F.col(name)) for name in values)
+        is_copy = reduce(operator.and_, as_before, F.row_number().over(window) > 1)
+        return self.tag(self.thinned(rows)).withColumn("_is_copy", is_copy).filter(~F.col("_is_copy")).drop("_is_copy")
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Compute costly rows only once if ``running`` is going to pass over them twice."""
